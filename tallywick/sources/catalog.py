@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -54,9 +56,14 @@ class CatalogTable:
 def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Run a query in Spark SQL over ``tables``, which it knows by their keyword names.
 
-    The names exist for this query only, so they neither clash with nor replace the session's views.
+    The names are views only while the query is analysed. A session view of the same name is put back afterwards.
     """
-    names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{i}}})" for i, name in enumerate(tables))
-    body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    frames = {f"table_{i}": table for i, table in enumerate(tables.values())}
-    return spark.sql(f"WITH {names} (\n{body}\n)", **frames) if tables else spark.sql(query)
+    with ExitStack() as restore:
+        for name, table in tables.items():
+            try:
+                table.createTempView(name)
+                restore.callback(spark.catalog.dropTempView, name)
+            except AnalysisException:
+                restore.callback(spark.table(name).createOrReplaceTempView, name)
+                table.createOrReplaceTempView(name)
+        return spark.sql(query)

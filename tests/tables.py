@@ -10,7 +10,9 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def load(data_dir, name: str) -> pd.DataFrame:
@@ -26,6 +28,17 @@ def write_rows(folder: Path, name: str, rows: list[tuple], like: str) -> str:
     return str(folder)
 
 
+def rows_frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A DataFrame of hand-made rows in which NaN stays NaN."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def columns_frame(spark: SparkSession, **columns) -> DataFrame:
+    return spark.createDataFrame(pa.table(columns))
+
+
 def run_duckdb(data_dir, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -48,9 +61,8 @@ def report(folder: Path) -> dict:
 
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float) and not math.isnan(value)], [
-        value is None for value in row
-    ]
+    rounded = [float(f"{value:.7g}") for value in row if isinstance(value, float) and not math.isnan(value)]
+    return exact, rounded, [value is None for value in row]
 
 
 def _same(a, b) -> bool:
