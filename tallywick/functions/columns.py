@@ -24,6 +24,11 @@ def as_columns(columns: Iterable[ColumnOrName]) -> list[Column]:
     return [as_column(column) for column in columns]
 
 
+def double_vector(names: Iterable[str]) -> Column:
+    """The named columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
+
+
 def double_sql(value: float | None) -> str:
     """SQL text for exactly this double. ``None`` and NaN, which mark an undefined statistic, give null."""
     if value is None or math.isnan(value):

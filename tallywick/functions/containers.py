@@ -11,14 +11,18 @@ from tallywick.functions.columns import ColumnOrName, as_column
 def build_map(keys: ColumnOrName, values: ColumnOrName) -> Column:
     """Pair two arrays into a map, up to the shorter one. The last of equal keys wins; null keys are skipped."""
     keys, values = as_column(keys), as_column(values)
-    length = F.least(F.array_size(keys), F.array_size(values))
-    paired = F.slice(keys, 1, length)
-    distinct = F.array_compact(F.array_distinct(paired))
+    pairs = F.zip_with(keys, values, lambda key, value: F.struct(key.alias("key"), value.alias("value")))
+    pairs = F.slice(pairs, 1, F.least(F.array_size(keys), F.array_size(values)))
+    ordered = F.sort_array(F.transform(pairs, lambda pair, i: F.struct(pair["key"].alias("key"), i, pair.alias("pair"))))
 
-    def last_value(key: Column) -> Column:
-        return F.get(values, (length - F.array_position(F.reverse(paired), key)).cast("int"))
+    def last_of_each_key(entries: Column) -> Column:
+        def is_last(entry: Column, i: Column) -> Column:
+            return entry["key"].isNotNull() & ~entry["key"].eqNullSafe(F.get(entries, i + 1)["key"])
 
-    return F.when(values.isNotNull(), F.map_from_arrays(distinct, F.transform(distinct, last_value)))
+        return F.filter(entries, is_last)["pair"]
+
+    # Passing the sorted array through a lambda names it, so that it is not sorted anew for every entry.
+    return F.map_from_entries(F.transform(F.array(ordered), last_of_each_key)[0])
 
 
 def entries_above(mapping: ColumnOrName, threshold: float) -> Column:

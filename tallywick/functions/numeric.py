@@ -45,6 +45,16 @@ def all_finite(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} BETWEEN -{largest} AND {largest}" for name in names) or "true")
 
 
+def is_sound_vector(name: str, width: int) -> Column:
+    """A filter for arrays of exactly ``width`` finite numbers."""
+    vector = quoted(name)
+    # A null element makes the search for minus infinity null, and NaN sorts above infinity.
+    return F.expr(
+        f"array_size({vector}) = {width} AND NOT array_contains({vector}, float('-inf')) "
+        f"AND array_max({vector}) < float('inf')"
+    )
+
+
 def finite(column: ColumnOrName) -> Column:
     """The value, or null in place of NaN and the infinities."""
     value = as_column(column)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,11 +43,15 @@ def keyword_category(
     Keywords also match inside a word unless ``whole_words`` is set.
     """
     text = F.lower(as_column(column))
-    boundary = r"\b" if whole_words else ""
+
+    def mentions(keywords: Sequence[str]) -> Column:
+        if whole_words:
+            return text.rlike(rf"\b(?:{'|'.join(map(re.escape, keywords))})\b")
+        return reduce(or_, [F.contains(text, F.lit(keyword)) for keyword in keywords])
+
     category = F.when(text.isNull(), None)
     for name, keywords in rules.items():
-        alternatives = "|".join(map(re.escape, keywords))
-        category = category.when(text.rlike(f"{boundary}(?:{alternatives}){boundary}"), name)
+        category = category.when(mentions(keywords), name)
     return category.otherwise(default)
 
 

@@ -81,10 +81,10 @@ def density_clusters(
     nodes = checkpoint(counts.union(dense_cells.select("radius", "node", "size")))
     links = contacts.select("radius", "a", "b").union(_dense_links(members, dense_cells, grid))
     for end in ("a", "b"):
-        links = lookup_join(links, nodes.toDF("radius", end, f"{end}_neighbours"), ["radius", end])
+        links = links.join(nodes.toDF("radius", end, f"{end}_neighbours"), ["radius", end])
 
     setting = F.explode(F.lit(list(min_samples))).alias("min_samples")
-    links = links.select("*", setting).where("a != b AND b_neighbours >= min_samples")
+    links = checkpoint(links).select("*", setting).where("a != b AND b_neighbours >= min_samples")
     by = ["radius", "min_samples"]
     states = nodes.select("*", setting).withColumn("is_core", F.expr("neighbours >= min_samples"))
     components = connected_components(links.where("a_neighbours >= min_samples"), by)

@@ -76,18 +76,19 @@ def descend_linear(sums: Moments, scaling: Scaling, descent: Descent) -> tuple[L
 
 
 class Epoch(NamedTuple):
-    """Loss and accuracy on all rows after an epoch, and the norm of the last weight gradient as applied."""
+    """Loss and accuracy on all rows after an epoch, the norm of the last weight gradient as applied, and the model."""
 
     epoch: int
     loss: float
     accuracy: float
     grad_norm: float
+    model: LinearModel
 
 
 def descend_logistic(
     blocks: Blocks, scaling: Scaling, descent: Descent, batches: int = 1, seed: int = 42, look_ahead: int | None = None
-) -> tuple[LinearModel, list[Epoch]]:
-    """Descent on the mean log loss, in ``batches`` pseudo-random batches per epoch: the model and its history.
+) -> list[Epoch]:
+    """Descent on the mean log loss, in ``batches`` pseudo-random batches per epoch, with a record per epoch.
 
     Clipping scales the gradients of weights and bias together.
 
@@ -98,20 +99,19 @@ def descend_logistic(
     """
     if look_ahead is None:
         look_ahead = _LOOK_AHEAD_STEPS if blocks.rows_per_core <= _LOOK_AHEAD_ROWS_PER_CORE else 1
-    history, point = [], np.zeros(len(scaling.centre) + 1)
-    for point, epoch in _epochs(blocks, scaling, descent, batches, seed, look_ahead):
+    history = []
+    for epoch in _epochs(blocks, scaling, descent, batches, seed, look_ahead):
         if not math.isfinite(epoch.loss):
             raise Diverged(f"the loss is not finite in epoch {epoch.epoch}")
         history.append(epoch)
         if len(history) > 1 and abs(epoch.loss - history[-2].loss) < descent.tolerance:
             break
-    return LinearModel(scaling, point[:-1], float(point[-1])), history
+    return history
 
 
 def _epochs(
     blocks: Blocks, scaling: Scaling, descent: Descent, batches: int, seed: int, look_ahead: int
-) -> Iterator[tuple[np.ndarray, Epoch]]:
-    """The point after each epoch, with that epoch's record."""
+) -> Iterator[Epoch]:
     shrink = np.append(np.full(len(scaling.centre), descent.penalty / max(blocks.rows, 1)), 0.0)
     last_step = descent.epochs * batches
 
@@ -136,7 +136,8 @@ def _epochs(
                 epoch, batch = divmod(first + offset, batches)
                 if epoch and not batch:
                     loss = losses[offset] / blocks.rows + shrink @ point**2 / 2
-                    yield point, Epoch(epoch - 1, float(loss), float(hits[offset] / blocks.rows), norm)
+                    model = LinearModel(scaling, point[:-1], float(point[-1]))
+                    yield Epoch(epoch - 1, float(loss), float(hits[offset] / blocks.rows), norm, model)
                 settled, norm = settled + 1, applied
             path.append(point)
             point = following

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import double_sql, quoted
@@ -100,11 +100,19 @@ def fit_kmeans(blocks: Blocks, counts: Sequence[int], tolerance: float = 1e-3, s
     return centres
 
 
-def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
-    """A struct of the row's ``squared_distance`` to the nearest centre and that centre's number, ``cluster``."""
+def with_clusters(df: DataFrame, features: Sequence[str], solutions: Sequence[np.ndarray]) -> DataFrame:
+    """A copy of each row per set of centres, with their number ``k``, the nearest one and the distance to it."""
+    most = max(map(len, solutions))
+    padded = np.array([np.pad(each, ((0, most - len(each)), (0, 0)), constant_values=np.inf) for each in solutions])
 
-    def distance(centre: np.ndarray) -> str:
-        return " + ".join(f"pow({quoted(name)} - {double_sql(value)}, 2)" for name, value in zip(features, centre))
+    def distance(centre: int) -> str:
+        coordinates = (f"array({', '.join(map(double_sql, axis))})[_solution]" for axis in padded[:, centre].T)
+        gaps = [f"({quoted(name)} - {coordinate})" for name, coordinate in zip(features, coordinates, strict=True)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    options = [f"struct({distance(centre)} AS squared_distance, {i} AS cluster)" for i, centre in enumerate(centres)]
-    return F.expr(f"array_min(array({', '.join(options)}))")
+    copies = df.select("*", F.posexplode(F.lit(list(map(len, solutions)))).alias("_solution", "k"))
+    return copies.withColumn("_distances", F.expr(f"array({', '.join(map(distance, range(most)))})")).selectExpr(
+        "* EXCEPT (_solution, _distances)",
+        "int(array_position(_distances, array_min(_distances))) - 1 AS cluster",
+        "array_min(_distances) AS squared_distance",
+    )

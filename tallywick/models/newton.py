@@ -7,6 +7,7 @@ this to a few hundred parameters per model.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -66,7 +67,7 @@ def minimise(
 ) -> list[np.ndarray]:
     """The parameters at each problem's optimum.
 
-    A problem is finished by a last step once that step promises less than ``tolerance`` per unit of row weight.
+    A problem is finished by a last step once that step promises less than ``tolerance`` times the objective.
     """
     starts = starts or [np.zeros(len(problem.penalty)) for problem in problems]
     searches = [_Search(start, np.zeros(len(start))) for start in starts]
@@ -76,6 +77,8 @@ def minimise(
             break
         totals = blocks.reduce(_kernel([(problem, search.point + search.step) for problem, search in unfinished]))
         unfinished = [pair for pair, total in zip(unfinished, totals) if _advance(*pair, total, tolerance)]
+    if unfinished:
+        warnings.warn(f"{len(unfinished)} fits did not converge in {_MOST_PASSES} passes", RuntimeWarning, stacklevel=2)
     return [search.point for search in searches]
 
 
@@ -114,7 +117,7 @@ def _advance(problem: Problem, search: _Search, total: np.ndarray, tolerance: fl
     unit = np.sqrt(np.where(np.diag(hessian) > 0, np.diag(hessian), 1.0))
     step = -np.linalg.solve(hessian / np.outer(unit, unit) + 1e-12 * np.eye(size), gradient / unit) / unit
     search.point, search.objective, search.step, search.slope = trial, objective, step, gradient @ step
-    if -search.slope > tolerance * weight:
+    if -search.slope > tolerance * max(objective, 1e-3 * weight):
         return True
     search.point = trial + step
     return False

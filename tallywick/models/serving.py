@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.columns import as_column, holds
+from tallywick.functions.columns import as_column
 from tallywick.functions.numeric import is_finite
 from tallywick.models.artifacts import ServedModel, ThresholdPolicy
 
@@ -15,8 +15,9 @@ from tallywick.models.artifacts import ServedModel, ThresholdPolicy
 MAX_BODY_BYTES = 8192
 MAGNITUDE_LIMIT = 1e6
 
-_ENVELOPE = "array<struct<schema_version: variant, features: variant, _seal: variant>>"
-_NUMBER_LIST = r"^ARRAY<(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
+# A variant keeps its JSON type, which tells the string "1.0" from the number.
+_ENVELOPE = "array<struct<schema_version: variant, features: array<double>, _seal: string>>"
+_STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def validate_requests(df: DataFrame, body: str, schema_version: Column | str, width: Column | int) -> DataFrame:
@@ -32,25 +33,19 @@ def validate_requests(df: DataFrame, body: str, schema_version: Column | str, wi
     # list items, and is whole only if the second one, which depends on the body and cannot be forged, is reached.
     seal = F.xxhash64(text).cast("string")
     envelope = F.when(~too_large, F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')))
-    items = df.withColumn("_items", F.from_json(envelope, _ENVELOPE, {"allowSingleQuotes": "false"}))
-
-    # Variants keep the JSON types, which tell a number from a quoted number.
-    version, values = F.expr("get(_items, 0).schema_version"), F.expr("get(_items, 0).features")
-    typed = (
-        F.expr("array_size(_items) = 2")
-        & (F.expr("try_cast(get(_items, 1)._seal AS string)") == seal)
-        & (F.schema_of_variant(version) == "STRING")
-        & F.schema_of_variant(values).rlike(_NUMBER_LIST)
-    )
-    parsed = items.withColumns(
-        {"_version": version.try_cast("string"), "features": F.when(typed, values.try_cast("array<double>"))}
-    )
-
+    items = df.withColumn("_items", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+    version = F.expr("get(_items, 0).schema_version")
+    whole = F.expr("array_size(_items) = 2") & (F.expr("get(_items, 1)._seal") == seal)
+    features = F.when(whole & (F.schema_of_variant(version) == "STRING"), F.expr("get(_items, 0).features"))
+    parsed = items.withColumns({"_version": version.try_cast("string"), "features": features})
+
+    # The reader refuses quoted numbers other than "NaN" and the infinities, so only those need a second look.
+    list_type = F.schema_of_variant(F.from_json(text, "features variant", _STRICT_JSON)["features"])
     largest = F.expr("greatest(abs(array_max(features)), abs(array_min(features)))")
     error = (
         F.when(too_large, "too_large")
-        .when(~holds(F.expr("array_size(array_compact(features)) = array_size(features)")), "malformed")
-        .when(~is_finite(largest), "not_finite")
+        .when(F.expr("get(sort_array(features), 0) IS NULL"), "malformed")
+        .when(~is_finite(largest), F.when(list_type == "ARRAY<DOUBLE>", "not_finite").otherwise("malformed"))
         .when(F.col("_version") != schema_version, "wrong_version")
         .when(F.array_size("features") != width, "wrong_length")
         .when(largest >= MAGNITUDE_LIMIT, "magnitude")

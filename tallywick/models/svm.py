@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 
 from tallywick.functions.columns import as_columns
 from tallywick.models.linear import LinearModel, Scaling
-from tallywick.models.newton import Problem, RowWeights, logistic_terms, minimise
+from tallywick.models.newton import Problem, RowWeights, minimise
 from tallywick.operators.blocks import Block, Blocks
 from tallywick.operators.splits import shuffled
 
-# The widths of the rounded corner. The last one bounds the excess over the least hinge objective by 0.0006 per row.
-_SMOOTHING = (0.25, 0.05, 0.01, 0.002)
+# How far each smooth loss lies above the hinge at its corner. The last one bounds the error per row.
+_SMOOTHING = (0.5, 0.125, 0.03, 0.008, 0.002)
 _LANDMARKS = 96
 _KEPT_SPECTRUM = 1e-7
 
@@ -95,13 +95,12 @@ def draw_landmarks(df: DataFrame, features: Sequence[str], key: str, count: int
 
 
 def _hinge_terms(smoothing: float, design: np.ndarray, y: np.ndarray, weights: np.ndarray, point: np.ndarray):
+    """The hinge ``max(t, 0)`` is replaced by the hyperbola ``(t + sqrt(t^2 + 4 smoothing^2)) / 2``."""
     side = 2.0 * y - 1
-    loss, pressure = logistic_terms((1 - side * (design @ point)) / smoothing)
-    bend = pressure * (1 - pressure)
-    near = np.flatnonzero(bend > 1e-8)
-    edge = design.take(near, axis=0)
-    hessian = (edge.T * ((weights * bend).take(near) / smoothing)) @ edge
-    return smoothing * (weights @ loss), -(weights * pressure * side) @ design, hessian
+    shortfall = 1 - side * (design @ point)
+    root = np.sqrt(shortfall * shortfall + 4 * smoothing**2)
+    slope, bend = (1 + shortfall / root) / 2, 2 * smoothing**2 / (root * root * root)
+    return weights @ (shortfall + root) / 2, -(weights * slope * side) @ design, (design.T * (weights * bend)) @ design
 
 
 def fit_margins(blocks: Blocks, fits: Sequence[Margin]) -> list[LinearModel | KernelModel]:
@@ -114,7 +113,7 @@ def fit_margins(blocks: Blocks, fits: Sequence[Margin]) -> list[LinearModel | Ke
 
     points = None
     for smoothing in _SMOOTHING:
-        points = minimise(blocks, [problem(fit, smoothing) for fit in fits], points, tolerance=smoothing * 1e-3)
+        points = minimise(blocks, [problem(fit, smoothing) for fit in fits], points, tolerance=smoothing / 25)
     return [
         (LinearModel if isinstance(fit.features, Scaling) else KernelModel)(fit.features, point[:-1], float(point[-1]))
         for fit, point in zip(fits, points)

@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
-from tallywick.functions.columns import ColumnOrName, as_column, quoted
+from tallywick.functions.columns import ColumnOrName, as_column, double_vector
 from tallywick.session import checkpoint, ship_by_value, shuffle_width
 
 # A block has the feature matrix ``x`` and one more array per named field, all with a row per table row.
 Block = SimpleNamespace
 Features = Sequence[str] | Column
+Kernel = Callable[[Block], Any]
+Merge = Callable[[Any, Any], Any]
 
 _BLOCK_ROWS = 32_768
 _FEWEST_ROWS_PER_TASK = 4_096
@@ -55,11 +57,11 @@ def row_uniforms(keys: np.ndarray, *seed: int) -> np.ndarray:
     return ((state >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52
 
 
-def summarise(df: DataFrame, features: Features, kernel: Callable[[Block], Any], **fields: ColumnOrName) -> Any:
-    """The sum of ``kernel`` over ``df`` in one pass, or ``None`` without rows."""
+def summarise(df: DataFrame, features: Features, kernel: Kernel, merge: Merge = add, **fields: ColumnOrName) -> Any:
+    """One pass over ``df``: the results of ``kernel`` for all blocks, merged; ``None`` without rows."""
     names = list(fields)
-    partials = _merged(_numeric(df, features, fields), lambda batches: map(kernel, _gather(batches, names)), add)
-    return _total(partials, partials.rdd.getNumPartitions(), add)
+    partials = _merged(_numeric(df, features, fields), lambda batches: map(kernel, _gather(batches, names)), merge)
+    return _total(partials, partials.rdd.getNumPartitions(), merge)
 
 
 def matrix_column(function: Callable[[np.ndarray], np.ndarray], features: Features, vector: bool = False) -> Column:
@@ -130,7 +132,7 @@ class Blocks:
     def __exit__(self, *_: object) -> None:
         self._frame.unpersist()
 
-    def reduce(self, kernel: Callable[[Block], Any], merge: Callable[[Any, Any], Any] = add) -> Any:
+    def reduce(self, kernel: Kernel, merge: Merge = add) -> Any:
         """One pass: the results of ``kernel`` for all blocks, merged."""
         if not self.rows:
             raise ValueError("there are no rows to fit on")
@@ -148,9 +150,7 @@ class Blocks:
 
 
 def _as_array(features: Features) -> Column:
-    if isinstance(features, Column):
-        return features.cast("array<double>")
-    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
+    return features.cast("array<double>") if isinstance(features, Column) else double_vector(features)
 
 
 def _numeric(df: DataFrame, features: Features, fields: dict[str, ColumnOrName]) -> DataFrame:
@@ -195,7 +195,7 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return (_load(payload.as_buffer()) for batch in batches for payload in batch.column("payload"))
 
 
-def _merged(df: DataFrame, results: Callable[[Iterator], Iterator], merge: Callable) -> DataFrame:
+def _merged(df: DataFrame, results: Callable[[Iterator], Iterator], merge: Merge) -> DataFrame:
     """At most one row per task, holding the merge of its results."""
     ship_by_value()
 
@@ -207,7 +207,7 @@ def _merged(df: DataFrame, results: Callable[[Iterator], Iterator], merge: Calla
     return df.mapInArrow(task, _PAYLOAD)
 
 
-def _total(partials: DataFrame, tasks: int, merge: Callable) -> Any:
+def _total(partials: DataFrame, tasks: int, merge: Merge) -> Any:
     while tasks > _MERGE_FAN_IN:
         tasks = math.ceil(tasks / _MERGE_FAN_IN)
         partials = _merged(partials.repartitionById(tasks, F.spark_partition_id()), _unpack, merge)

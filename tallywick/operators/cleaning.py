@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Literal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.columns import as_column, as_columns, double_sql, holds, quoted, sort_key
+from tallywick.functions.columns import as_column, as_columns, double_sql, holds, quoted, sort_key, text_at
 from tallywick.functions.numeric import finite, is_finite
 from tallywick.operators.quantiles import quantiles
 from tallywick.operators.reshaping import columns_of_kind, finite_cells, melt
+from tallywick.session import concurrently
 
 Strategy = Literal["mean", "median", "mode"]
 
@@ -93,6 +96,15 @@ def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     return found
 
 
+def _means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    return dict(zip(columns, df.agg(*[F.avg(finite(name)) for name in columns]).first()))
+
+
+def _medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    (medians,) = quantiles(df, columns, [0.5]).tolist()
+    return {name: None if np.isnan(median) else median for name, median in zip(columns, medians)}
+
+
 @dataclass(frozen=True)
 class Imputer:
     """Fitted fill values. Numbers that are not finite count as missing; a column without values stays null."""
@@ -102,17 +114,14 @@ class Imputer:
 
     @classmethod
     def fit(cls, df: DataFrame, strategies: Mapping[str, Strategy]) -> Imputer:
-        wanted = {"mean": [], "median": [], "mode": []}
+        statistics = {"mean": _means, "median": _medians, "mode": modes}
+        wanted = defaultdict(list)
         for name, strategy in strategies.items():
-            if strategy not in wanted:
+            if strategy not in statistics:
                 raise ValueError(f"unknown strategy {strategy!r} for {name}")
             wanted[strategy].append(name)
-        fills = modes(df, wanted["mode"])
-        for name, median in zip(wanted["median"], quantiles(df, wanted["median"], [0.5])[0].tolist()):
-            fills[name] = None if np.isnan(median) else median
-        if wanted["mean"]:
-            fills.update(zip(wanted["mean"], df.agg(*[F.avg(finite(name)) for name in wanted["mean"]]).first()))
-        return cls(fills, strategies)
+        found = concurrently(df.sparkSession, *[partial(statistics[each], df, names) for each, names in wanted.items()])
+        return cls({name: fill for fills in found for name, fill in fills.items()}, strategies)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the gaps. A mode keeps the column's type, while a mean or median makes it a double."""
@@ -124,15 +133,25 @@ class Imputer:
         return df.withColumns(filled)
 
 
+def parse_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column: how many values are ``present``, how many of them are ``not_numeric``, and the first such."""
+    distinct = melt(df, columns, as_type="string").groupBy("feature", "value").count()
+    counts = distinct.withColumn("bad", F.expr("if(try_cast(value AS double) IS NULL, value, NULL)")).groupBy("feature")
+    counts = counts.agg(
+        F.expr("sum(nvl2(value, count, 0)) AS present"),
+        F.expr("sum(nvl2(bad, count, 0)) AS not_numeric"),
+        F.expr("min(bad) AS example"),
+    )
+    return counts.select(text_at(columns, "feature").alias("column_name"), "present", "not_numeric", "example")
+
+
 def to_numeric(df: DataFrame, columns: Sequence[str], errors: Literal["coerce", "ignore"] = "coerce") -> DataFrame:
     """Convert columns to doubles: ``coerce`` makes bad values null, ``ignore`` leaves their whole column alone."""
     if errors not in ("coerce", "ignore"):
         raise ValueError(f"unknown way to treat errors: {errors!r}")
-    converted = {name: as_column(name).try_cast("double") for name in columns}
-    if errors == "ignore":
-        failed = [F.count_if(as_column(name).isNotNull() & number.isNull()) for name, number in converted.items()]
-        converted = {name: converted[name] for name, count in zip(columns, df.agg(*failed).first()) if not count}
-    return df.withColumns(converted)
+    spared = parse_counts(df, columns).where("not_numeric > 0").collect() if errors == "ignore" else []
+    converted = set(columns) - {row.column_name for row in spared}
+    return df.withColumns({name: as_column(name).try_cast("double") for name in converted})
 
 
 @dataclass(frozen=True)

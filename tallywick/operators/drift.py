@@ -78,16 +78,16 @@ def population_stability(
     Production values outside the training range fall in no bin. Since that can hide drift, they are counted as
     ``unbinned``. Shares are raised to at least ``floor``.
     """
-    binned = {}
-    for name, column in zip(features, quantiles(train, features, [i / bins for i in range(bins + 1)]).T):
-        edges = [double_sql(edge) for edge in accumulate(column, lambda last, edge: edge if edge > last else last + _EDGE_STEP)]
-        passed = " + ".join(f"int({quoted(name)} >= {edge})" for edge in edges[:-1])
-        binned[name] = F.expr(f"if({quoted(name)} BETWEEN {edges[0]} AND {edges[-1]}, {passed}, NULL)")
+    cuts = quantiles(train, features, [i / bins for i in range(bins + 1)])
+    rising = accumulate(cuts, lambda last, edges: np.where(edges > last, edges, last + _EDGE_STEP))
+    first, *inner, last = (number_at(edges, "feature") for edges in rising)
+    value = F.col("value")
+    position = F.when(value.between(first, last), sum(((value >= edge).cast("int") for edge in inner), F.lit(0)))
 
     def side(df: DataFrame, is_production: bool) -> DataFrame:
-        return df.select(*as_columns(features), F.lit(is_production).alias("_production"))
+        return melt(df, features).withColumn("_production", F.lit(is_production))
 
-    cells = melt(side(train, False).union(side(production, True)).withColumns(binned), features, ["_production"], "int")
+    cells = side(train, False).union(side(production, True)).withColumn("value", position)
     counts = cells.groupBy("feature", "value").agg(
         F.expr("count_if(_production) AS p"), F.expr("count_if(NOT _production) AS q")
     )

@@ -137,9 +137,10 @@ class Roc:
 
     def __init__(self, df: DataFrame, label: ColumnOrName, score: ColumnOrName, by: Sequence[str] = ()):
         tied = scored_rows(df, label, score, by).groupBy(*as_columns(by), "score")
-        counts = tied.agg(F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg"))
+        counts = checkpoint(tied.agg(F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg")))
         amounts = {"pos": F.col("pos"), "neg": F.col("neg"), "scores": F.lit(1)}
         self._by = list(map(quoted, by))
+        self._totals = counts.groupBy(self._by).agg(*[F.sum(value).alias(name) for name, value in amounts.items()])
         self._steps = running_totals(counts, [-F.col("score")], amounts, by)
 
     def area(self) -> DataFrame:
@@ -152,20 +153,18 @@ class Roc:
 
     def points(self) -> DataFrame:
         """One point per distinct score, counting the rows strictly above it, and a last one at minus infinity."""
-        points = self._steps.selectExpr(
-            "*",
-            "stack(2, scores_before, score, pos_before, neg_before, "
-            "if(scores_before + 1 = scores_total, scores_total, NULL), double('-inf'), pos_total, neg_total) "
-            "AS (point, threshold, tp, fp)",
+        above = self._steps.selectExpr(
+            *self._by, "scores_before AS point", "score", "pos_before", "neg_before", "pos_total", "neg_total"
         )
-        return points.where("point IS NOT NULL").selectExpr(
+        last = self._totals.selectExpr(*self._by, "scores", "double('-inf')", "pos", "neg", "pos", "neg")
+        return above.union(last).selectExpr(
             *self._by,
-            "point",
-            "threshold",
-            "tp",
-            "fp",
-            "coalesce(try_divide(tp, pos_total), 0) AS tpr",
-            "coalesce(try_divide(fp, neg_total), 0) AS fpr",
+            "coalesce(point, 0) AS point",
+            "score AS threshold",
+            "coalesce(pos_before, 0) AS tp",
+            "coalesce(neg_before, 0) AS fp",
+            "coalesce(try_divide(pos_before, pos_total), 0) AS tpr",
+            "coalesce(try_divide(neg_before, neg_total), 0) AS fpr",
         )
 
 

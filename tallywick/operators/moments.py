@@ -8,12 +8,16 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tallywick.functions.columns import ColumnOrName
-from tallywick.operators.blocks import Block, Features, summarise
+from tallywick.operators.blocks import Block, Features, add, summarise
+from tallywick.operators.bounded import TooManyRows
 from tallywick.operators.scaling import usable_divisor
 
+_MOST_GROUPS = 100_000
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -69,9 +73,16 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: ColumnOrName) -> di
     """The moments of each of a few non-null groups, such as folds, from one pass. An absent group is empty."""
 
     def kernel(block: Block) -> dict[object, Moments]:
-        return {key: Moments.of(block.x[block.group == key]) for key in set(block.group.tolist())}
+        groups = pd.Series(block.group).groupby(block.group).indices
+        return {key: Moments.of(block.x[rows]) for key, rows in groups.items()}
+
+    def merge(left: dict, right: dict) -> dict:
+        merged = add(left, right)
+        if len(merged) > _MOST_GROUPS:
+            raise TooManyRows(f"more than {_MOST_GROUPS} groups of moments")
+        return merged
 
-    return defaultdict(lambda: Moments.empty(len(columns)), summarise(df, columns, kernel, group=group) or {})
+    return defaultdict(lambda: Moments.empty(len(columns)), summarise(df, columns, kernel, merge, group=group) or {})
 
 
 def leave_each_out(parts: Sequence[Moments]) -> list[Moments]:

@@ -6,10 +6,10 @@ Every ``order`` is a list of expressions that sort ascending, nulls first. Negat
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -68,10 +68,9 @@ def competition_rank(
 
     ``size`` names a further column for the number of rows in the group.
     """
-    counted = running_totals(df, order, {"_rows": F.lit(1)}, by).withColumn(name, F.col("_rows_before") + 1)
-    if size:
-        counted = counted.withColumn(size, F.col("_rows_total"))
-    return counted.drop("_rows_before", "_rows_total")
+    counted = _scan(df, order, by, {"_rows": F.lit(1)}, lambda _, window: F.rank().over(window) - 1)
+    added = {name: F.col("_rows_before") + 1, **({size: F.col("_rows_total")} if size else {})}
+    return counted.withColumns(added).drop("_rows_before", "_rows_total")
 
 
 def running_totals(
@@ -79,43 +78,60 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<name>_before`` and ``<name>_total`` for each of the whole-number ``counts``.
 
-    The first sums over the group's rows that sort strictly earlier, the second over the whole group.
+    The first sums over the group's earlier rows, the second over the whole group. Rows that would tie must have
+    been summed into one.
+    """
+
+    def earlier(amount: str, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(amount)
+
+    return _scan(df, order, by, counts, earlier)
+
+
+def _scan(
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    by: Sequence[str],
+    counts: Mapping[str, Column],
+    earlier: Callable[[str, WindowSpec], Column],
+) -> DataFrame:
+    """Running and overall sums of ``counts``, where ``earlier`` gives the running sum within a window.
 
     Sampled keys cut the sort order into ranges, each of which is scanned by a window of its own; what earlier
     ranges hold is then carried in from a table with at most two rows per range. Rows that equal a sampled key
     form a range of ties. They need no sorting and are spread over all tasks, which takes care of hot keys.
     """
     rows = checkpoint(df)
-    key = sort_key([*by, *order])
+    keyed = rows.withColumn("_sort_key", sort_key([*by, *order]))
+    keyed = keyed.withColumn("_sort_key", F.col("_sort_key").cast(keyed.schema["_sort_key"].dataType.toNullable()))
     group_hash = F.xxhash64(*as_columns(by)) if by else F.lit(0)
-    bounds, depth, cut_groups = _sample_bounds(rows, key, group_hash)
+    bounds, depth, cut_groups = _sample_bounds(keyed, group_hash)
     amounts = {f"_count{i}": count.cast("bigint") for i, count in enumerate(counts.values())}
-    ranged = _with_range(rows.withColumns({"_sort_key": key, **amounts}), bounds, depth)
+    ranged = _with_range(keyed.withColumns(amounts), bounds, depth)
 
     carried = _carried_totals(ranged.where(group_hash.isin(cut_groups)), by, list(amounts))
     salt = F.pmod(F.xxhash64(*as_columns(df.columns)), F.lit(shuffle_width(df.sparkSession)))
-    piece = Window.partitionBy("_range", F.when(F.col("_range") % 2 == 1, salt), *as_columns(by))
-    ordered = piece.orderBy(as_columns(order))
-    peers = ordered.rangeBetween(Window.currentRow, Window.currentRow)
+    ordering = {f"_order{i}": column for i, column in enumerate(as_columns(order))}
+    ranged = ranged.withColumns({"_salt": F.when(F.expr("_range % 2 = 1"), salt), **ordering})
+    window = Window.partitionBy("_range", "_salt", *as_columns(by)).orderBy(*ordering)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inside, results = {}, []
     for name, amount in zip(counts, amounts):
-        inside[f"{amount}_earlier"] = F.sum(amount).over(ordered) - F.sum(amount).over(peers)
-        inside[f"{amount}_piece"] = F.sum(amount).over(piece)
+        inside |= {f"{amount}_earlier": earlier(amount, window), f"{amount}_range": F.sum(amount).over(whole)}
         results.append(F.expr(f"{amount}_earlier + coalesce({amount}_before, 0)").alias(f"{name}_before"))
-        results.append(F.expr(f"coalesce({amount}_total, {amount}_piece)").alias(f"{name}_total"))
+        results.append(F.expr(f"coalesce({amount}_total, {amount}_range)").alias(f"{name}_total"))
     joined = join_on(ranged.withColumns(inside), F.broadcast(carried), ["_range", *by], "left", null_safe=True)
     return joined.select(*as_columns(df.columns), *results)
 
 
-def _sample_bounds(rows: DataFrame, key: Column, group_hash: Column) -> tuple[Column, int, list[int]]:
+def _sample_bounds(keyed: DataFrame, group_hash: Column) -> tuple[Column, int, list[int]]:
     """A sorted literal array of sampled keys, the depth of a search in it, and the hashes of their groups."""
-    total = max(rows.count(), 1)
-    wanted = min(_RANGES_PER_TASK * shuffle_width(rows.sparkSession), _MOST_RANGES, 8 + total // _SMALLEST_RANGE)
-    sample = rows.select(key.alias("key"), group_hash.alias("group")).sample(min(1.0, wanted / total), seed=0)
-    text, size, groups = sample.selectExpr(
-        "to_json(sort_array(collect_set(key)))", "count(*)", "collect_set(group)"
-    ).first()
-    return F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType)), size.bit_length(), groups
+    total = max(keyed.count(), 1)
+    wanted = min(_RANGES_PER_TASK * shuffle_width(keyed.sparkSession), _MOST_RANGES, 8 + total // _SMALLEST_RANGE)
+    sample = keyed.sample(min(1.0, wanted / total), seed=0)
+    keys = F.to_json(F.sort_array(F.collect_set("_sort_key")))
+    text, size, groups = sample.agg(keys, F.count("*"), F.collect_set(group_hash)).first()
+    return F.from_json(F.lit(text), ArrayType(keyed.schema["_sort_key"].dataType)), size.bit_length(), groups
 
 
 def _with_range(rows: DataFrame, bounds: Column, depth: int) -> DataFrame:
@@ -123,7 +139,7 @@ def _with_range(rows: DataFrame, bounds: Column, depth: int) -> DataFrame:
     rows = rows.withColumns({"_bounds": bounds, "_range": F.lit(0)})
     for step in (1 << level for level in reversed(range(depth))):
         passed = f"_sort_key > get(_bounds, _range + {step - 1})"
-        rows = rows.withColumn("_range", F.expr(f"if({passed}, _range + {step}, _range)"))
+        rows = rows.withColumn("_range", F.expr(f"if({passed}, _range | {step}, _range)"))
     tied = "_sort_key <=> get(_bounds, _range)"
     return rows.withColumn("_range", F.expr(f"2 * _range + int({tied})")).drop("_bounds", "_sort_key")
 

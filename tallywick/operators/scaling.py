@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
+from functools import reduce
 from typing import Any, ClassVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.columns import as_column, double_sql, holds, quoted
-from tallywick.functions.numeric import all_finite
+from tallywick.functions.columns import double_sql, number_at, quoted
 from tallywick.operators.quantiles import quantiles
+from tallywick.operators.reshaping import melt
 from tallywick.sources.files import read_json, write_json
 
 SMALLEST_DIVISOR = 1e-12
@@ -124,6 +125,11 @@ class MinMaxScaler(Step):
         scaled = _shifted_sql(columns, self.min, self.scale).values()
         return [F.expr(f"int({sql} NOT BETWEEN 0D AND 1D)") for sql in scaled]
 
+    def clip_counts(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """For each ``feature`` of the step's input, how many values scale to outside [0, 1] and are ``clipped``."""
+        scaled = (F.col("value") - number_at(self.min, "feature")) / number_at(self.scale, "feature")
+        return melt(df, columns).groupBy("feature").agg(F.count_if(~scaled.between(0, 1)).alias("clipped"))
+
     def _learn(self, df, columns):
         low, high = _statistics(df, columns, "min", "max")
         return low, high, usable_divisor(high - low, self.eps)
@@ -194,18 +200,9 @@ class TransformChain:
             rows = fitted[-1].transform(rows, self.columns)
         return replace(self, steps=fitted)
 
-    def transform(self, df: DataFrame, clipped: str | None = None) -> DataFrame:
-        """Transform the columns in place. ``clipped`` names an added array: how often each value was clipped."""
-        rows = self._guarded(df)
-        if clipped:
-            rows = rows.withColumn(clipped, F.array_repeat(F.lit(0), len(self.columns)))
-        for step in self.steps:
-            step.check(len(self.columns))
-            if clipped and isinstance(step, MinMaxScaler) and step.clip:
-                counts = [F.get(clipped, i) + flag for i, flag in enumerate(step.outside(self.columns))]
-                rows = rows.withColumn(clipped, F.array(counts))
-            rows = step.transform(rows, self.columns)
-        return rows
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Transform the columns in place."""
+        return reduce(lambda rows, step: step.transform(rows, self.columns), self.steps, self._guarded(df))
 
     def to_dict(self) -> dict[str, Any]:
         tags = {step_type: tag for tag, step_type in _STEP_TAGS.items()}
@@ -235,8 +232,7 @@ class TransformChain:
         return cls.from_dict(read_json(spark, path), columns)
 
     def _guarded(self, df: DataFrame) -> DataFrame:
-        def checked(name: str) -> Column:
-            value = F.when(holds(all_finite([name])), as_column(name).cast("double"))
-            return value.otherwise(F.raise_error(f"{name} is not finite"))
-
-        return df.withColumns({name: checked(name) for name in self.columns})
+        # One check per row keeps the generated code small. Adding its result makes every column depend on it.
+        zero = " + ".join(f"{quoted(name)} * 0D" for name in self.columns)
+        checked = df.withColumn("_zero", F.expr(f"if({zero} = 0, 0D, raise_error('a feature is not finite'))"))
+        return checked.withColumns({name: F.expr(f"{quoted(name)} + _zero") for name in self.columns}).drop("_zero")

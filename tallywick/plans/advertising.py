@@ -83,9 +83,10 @@ def ad_metrics_export(spark: SparkSession, data_dir: str, output_dir: str | None
     """Check the ads for gaps and content repeats, add their rounded ratios and export them as CSV."""
     out = JobOutput(spark, "ad_metrics_export", output_dir)
     ads = read_table(spark, data_dir, "ads")
-    out.report(**quality_summary(count_copies(ads.drop("ad_id"))))
     enriched = with_ad_metrics(ads)
-    out.csv("ad_metrics", enriched)
+    out.report(
+        quality=lambda: quality_summary(count_copies(ads.drop("ad_id"))), export=lambda: out.csv("ad_metrics", enriched)
+    )
     return enriched
 
 

@@ -63,8 +63,8 @@ def claim_model_training(spark: SparkSession, data_dir: str, output_dir: str | N
 
     scored = claims.withColumn("probability", model.probability(INPUTS))
     out.report(
-        feature_ranking=anova_f(train, INPUTS, "attorney").collect(),
-        test_accuracy=accuracy(rows_of(scored, TEST), "attorney", predicted("probability")).first()[0],
+        feature_ranking=anova_f(train, INPUTS, "attorney"),
+        test_accuracy=lambda: accuracy(rows_of(scored, TEST), "attorney", predicted("probability")).first()[0],
     )
     return scored
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.models.descent import Descent, descend_logistic
+from tallywick.models.descent import Descent, Epoch, descend_logistic
 from tallywick.models.linear import LinearModel, Scaling, cosine, largest_weights
 from tallywick.models.logistic import block_moments, fit_logistic_models, fit_multinomial, logistic_problem
 from tallywick.operators.blocks import Blocks, matrix_column
-from tallywick.operators.bounded import collect_bounded, local_frame
+from tallywick.operators.bounded import local_frame
 from tallywick.operators.drift import percentile_drift, range_violations
 from tallywick.operators.evaluation import (
     Roc,
@@ -33,6 +33,7 @@ from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
 
 __all__ = [
+    "descent_roc_history",
     "logistic_descent_history",
     "logistic_feed_influence",
     "minibatch_logistic_model",
@@ -43,6 +44,9 @@ __all__ = [
 # Where features are clipped to blunt extreme rows, they stay within this many deviations of the mean.
 FEATURE_CLIP = 8
 
+# Smaller batches are so noisy that descent at a fixed rate stays away from the optimum.
+_SMALLEST_BATCH = 64
+
 
 def _production_scores(rows: DataFrame, models: Mapping[str, LinearModel], name: str) -> DataFrame:
     scores = {key: model.probability(FEATURES) for key, model in models.items()}
@@ -53,22 +57,43 @@ def _quality(scored: DataFrame, name: str) -> DataFrame:
     return score_summary(scored, "y_true", "score", [name]).join(Roc(scored, "y_true", "score", [name]).area(), name)
 
 
+def _full_batch_descent(train: DataFrame) -> list[Epoch]:
+    with Blocks(train, FEATURES, y="y_true") as blocks:
+        scaling = Scaling.standard(*block_moments(blocks)).clipped(-FEATURE_CLIP, FEATURE_CLIP)
+        return descend_logistic(blocks, scaling, Descent(rate=0.1, epochs=800, tolerance=1e-6, penalty=0.1, clip=10.0))
+
+
+def _epoch_table(spark: SparkSession, history: Sequence[Epoch]) -> DataFrame:
+    rows = [(each.epoch, each.loss, each.accuracy, each.grad_norm) for each in history]
+    return local_frame(spark, rows, "epoch int, loss double, accuracy double, grad_norm double")
+
+
 def logistic_descent_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a logistic model by full-batch descent with feature and gradient clipping, and log every epoch.
 
     Reports the final model and its ROC area on the training rows.
     """
     train = in_stage(labelled_rows(spark, data_dir), TRAIN)
-    with Blocks(train, FEATURES, y="y_true") as blocks:
-        scaling = Scaling.standard(*block_moments(blocks)).clipped(-FEATURE_CLIP, FEATURE_CLIP)
-        descent = Descent(rate=0.1, epochs=800, tolerance=1e-6, penalty=0.1, clip=10.0)
-        model, history = descend_logistic(blocks, scaling, descent)
-    area = Roc(train, "y_true", model.probability(FEATURES)).area().first()[0]
-    JobOutput(spark, "logistic_descent_history", output_dir).report(coefficients=model.coefficients(FEATURES), roc_auc=area)
-    return local_frame(spark, history, "epoch int, loss double, accuracy double, grad_norm double")
+    history = _full_batch_descent(train)
+    model = history[-1].model
+    JobOutput(spark, "logistic_descent_history", output_dir).report(
+        coefficients=model.coefficients(FEATURES),
+        roc_auc=Roc(train, "y_true", model.probability(FEATURES)).area().first()[0],
+    )
+    return _epoch_table(spark, history)
+
+
+def descent_roc_history(spark: SparkSession, data_dir: str, epochs: Sequence[int] = (0, 3, 10, 30, 100)) -> DataFrame:
+    """Follow the ROC area on both stages along the full-batch logistic descent: after ``epochs`` and at its end."""
+    rows = labelled_rows(spark, data_dir)
+    history = _full_batch_descent(in_stage(rows, TRAIN))
+    margins = {each.epoch: each.model.margin(FEATURES) for each in history if each.epoch in epochs or each is history[-1]}
+    return Roc(stack_variants(rows, margins, "epoch", "margin"), "y_true", "margin", ["epoch", "stage"]).area()
 
 
-def minibatch_logistic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 16) -> DataFrame:
+def minibatch_logistic_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_batches: int = 16
+) -> DataFrame:
     """Train a logistic model by shuffled mini-batch descent, and score the rows of both stages.
 
     Reports every epoch, the quality in production, and the cosine between these weights and the exact optimum's.
@@ -77,14 +102,15 @@ def minibatch_logistic_model(spark: SparkSession, data_dir: str, output_dir: str
     with Blocks(in_stage(rows, TRAIN), FEATURES, key="row_id", y="y_true") as blocks:
         scaling = Scaling.standard(*block_moments(blocks))
         descent = Descent(rate=0.1, epochs=1_000, tolerance=1e-5, penalty=1.0)
-        model, history = descend_logistic(blocks, scaling, descent, batches)
+        history = descend_logistic(blocks, scaling, descent, max(2, min(blocks.rows // _SMALLEST_BATCH, most_batches)))
+        model = history[-1].model
         (optimum,) = fit_logistic_models(blocks, [logistic_problem(scaling, descent.penalty)], [model])
     scored = rows.select("row_id", "stage", "y_true", model.probability(FEATURES).alias("probability"))
     scored = scored.withColumn("prediction", predicted("probability"))
     JobOutput(spark, "minibatch_logistic_model", output_dir).report(
-        epochs=[epoch._asdict() for epoch in history],
-        prod_accuracy=accuracy(in_stage(scored, PROD), "y_true", "prediction").first()[0],
-        prod_roc_auc=Roc(in_stage(scored, PROD), "y_true", "probability").area().first()[0],
+        epochs=_epoch_table(spark, history),
+        prod_accuracy=lambda: accuracy(in_stage(scored, PROD), "y_true", "prediction").first()[0],
+        prod_roc_auc=lambda: Roc(in_stage(scored, PROD), "y_true", "probability").area().first()[0],
         cosine_to_optimum=cosine(model.weights, optimum.weights),
     )
     return scored
@@ -148,9 +174,9 @@ def scaler_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
     quality = checkpoint(_quality(scored, "scaler"))
     errors = error_breakdown(scored, "y_true", "score", "extreme", ["scaler"])
     JobOutput(spark, "scaler_comparison", output_dir).report(
-        confusion=quality.select("scaler", "tn", "fp", "fn", "tp").collect(),
+        confusion=quality.select("scaler", "tn", "fp", "fn", "tp"),
         largest_weights={name: largest_weights(FEATURES, model.weights) for name, model in models.items()},
-        extreme_error_rate={row.scaler: row.extreme_error_rate for row in errors.collect()},
+        extreme_error_rate=lambda: {row.scaler: row.extreme_error_rate for row in errors.collect()},
     )
     transforms = local_frame(
         spark,
@@ -178,8 +204,8 @@ def multiclass_logistic_model(spark: SparkSession, data_dir: str, output_dir: st
     JobOutput(spark, "multiclass_logistic_model", output_dir).report(
         prod_accuracy=macro.accuracy,
         prod_macro_f1=macro.f1,
-        prod_log_loss=labelled.agg(F.avg(-F.ln(F.greatest(of_truth, F.lit(1e-15))))).first()[0],
-        prod_confusion=sorted(collect_bounded(confusion, "pairs of classes")),
+        prod_log_loss=lambda: labelled.agg(F.avg(-F.ln(F.greatest(of_truth, F.lit(1e-15))))).first()[0],
+        prod_confusion=confusion.orderBy("label", "prediction"),
         largest_mean_weights=largest_weights(FEATURES, np.abs(model.weights).mean(axis=0)),
     )
     listed = scored.select("row_id", F.posexplode("chances").alias("position", "probability"))

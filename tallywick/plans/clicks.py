@@ -64,8 +64,8 @@ def click_model_training(spark: SparkSession, data_dir: str, output_dir: str | N
     scored = scored.withColumn("prediction", predicted("probability"))
     JobOutput(spark, "click_model_training", output_dir).report(
         coefficients=model.coefficients(BEHAVIOUR),
-        quality={row.split: row for row in score_summary(scored, "label", "probability", ["split"]).collect()},
-        test_classes=class_report(confusion_matrix(rows_of(scored, TEST), "label", "prediction"), [0, 1]).collect(),
+        quality=score_summary(scored, "label", "probability", ["split"]).orderBy("split"),
+        test_classes=class_report(confusion_matrix(rows_of(scored, TEST), "label", "prediction"), [0, 1]),
     )
     return scored
 

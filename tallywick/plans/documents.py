@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.functions.containers import build_map, entries_above, top_entries
 from tallywick.functions.text import words
 from tallywick.sources.tables import read_table
 
-__all__ = ["distinct_words_in_order", "word_frequency"]
+__all__ = ["distinct_words_in_order", "longest_words", "word_frequency"]
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +22,15 @@ def distinct_words_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's different words in the order in which they first appear."""
     documents = read_table(spark, data_dir, "documents", spread=True).select("doc_id", words("text").alias("words"))
     return documents.selectExpr("doc_id", "size(words) AS word_count", "array_distinct(words) AS distinct_words")
+
+
+def longest_words(spark: SparkSession, data_dir: str, longer_than: int = 10, count: int = 3) -> DataFrame:
+    """Map each document's words to their lengths; count the long ones and list the longest, ties by code point."""
+    documents = read_table(spark, data_dir, "documents", spread=True)
+    documents = documents.select("doc_id", F.array_distinct(words("text")).alias("words"))
+    maps = documents.withColumn("lengths", build_map("words", F.transform("words", lambda word: F.length(word))))
+    return maps.select(
+        "doc_id",
+        F.size(entries_above("lengths", longer_than)).alias("long_words"),
+        top_entries("lengths", count)["key"].alias("longest"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import number_at
-from tallywick.functions.numeric import is_finite
+from tallywick.functions.numeric import is_sound_vector
 from tallywick.models.logistic import fit_multinomial
 from tallywick.models.pca import PrincipalComponents
 from tallywick.operators.blocks import matrix_column
@@ -22,8 +22,7 @@ WIDTH = 64
 
 
 def _sound_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    sound = (F.array_size("embedding") == WIDTH) & F.forall("embedding", lambda value: is_finite(value))
-    return read_table(spark, data_dir, "embeddings").where(sound)
+    return read_table(spark, data_dir, "embeddings").where(is_sound_vector("embedding", WIDTH))
 
 
 def principal_components(spark: SparkSession, data_dir: str, components: int = 10) -> DataFrame:

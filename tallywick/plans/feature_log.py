@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.numeric import all_finite
+from tallywick.functions.numeric import all_finite, is_sound_vector
 from tallywick.sources.tables import read_table
 
 WIDTH = 8
@@ -19,7 +19,7 @@ TRAIN, PROD = "train", "prod"
 def with_features(log: DataFrame) -> DataFrame:
     """The sound rows of a batch or stream, with their features as the columns ``f0`` to ``f7``."""
     cells = [f"get(features, {i}) AS {name}" for i, name in enumerate(FEATURES)]
-    return log.where(f"array_size(features) = {WIDTH}").selectExpr("* EXCEPT (features)", *cells).where(all_finite(FEATURES))
+    return log.where(is_sound_vector("features", WIDTH)).selectExpr("* EXCEPT (features)", *cells)
 
 
 def sound_rows(spark: SparkSession, data_dir: str) -> DataFrame:

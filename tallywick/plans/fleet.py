@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.columns import number_at
 from tallywick.functions.numeric import all_finite
 from tallywick.models.density import dbscan, density_clusters
-from tallywick.models.kmeans import fit_kmeans, nearest_centre
+from tallywick.models.kmeans import fit_kmeans, with_clusters
 from tallywick.models.linear import Scaling
 from tallywick.models.logistic import block_moments
 from tallywick.models.silhouette import mean_silhouette
@@ -60,10 +60,8 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def _segments(spark: SparkSession, data_dir: str, counts: Sequence[int]) -> tuple[dict[int, np.ndarray], DataFrame]:
     """The centres for each ``k``, and every point once per ``k`` with its ``cluster`` and ``squared_distance``."""
     with Blocks(_points(spark, data_dir), HABITS, key=KEY) as blocks:
-        centres = dict(zip(counts, fit_kmeans(blocks, counts, tolerance=0.004)))
-    nearest = {k: nearest_centre(HABITS, each) for k, each in centres.items()}
-    points = stack_variants(_points(spark, data_dir, spread=len(counts) > 1), nearest, "k", "nearest")
-    return centres, points.select(KEY, *HABITS, "k", "nearest.*")
+        centres = fit_kmeans(blocks, counts, tolerance=0.004)
+    return dict(zip(counts, centres)), with_clusters(_points(spark, data_dir, spread=len(counts) > 1), HABITS, centres)
 
 
 def driver_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 3) -> DataFrame:

@@ -12,7 +12,7 @@ from tallywick.operators.cleaning import Fences, drop_content_repeats
 from tallywick.operators.evaluation import regression_metrics
 from tallywick.operators.moments import moments
 from tallywick.operators.profiling import correlations, densities, describe, histograms
-from tallywick.operators.selection import screen_regressors
+from tallywick.operators.selection import screen_regressors, simple_regressions
 from tallywick.operators.splits import TRAIN, rows_of, with_holdout
 from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
@@ -21,6 +21,7 @@ from tallywick.sources.tables import read_table
 __all__ = [
     "correlation_matrix",
     "density_curves",
+    "home_price_lines",
     "home_price_regression",
     "numeric_histograms",
     "regression_feature_screen",
@@ -60,6 +61,11 @@ def regression_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_regressors(_clean_homes(spark, data_dir), TRAITS, "price")
 
 
+def home_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a straight line of price on each trait alone, with its slope, intercept and R2."""
+    return simple_regressions(read_table(spark, data_dir, "homes"), TRAITS, "price")
+
+
 def home_price_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Regress the price of complete, distinct homes on five traits, and give each home's prediction and residual.
 

@@ -11,6 +11,7 @@ from tallywick.operators.cleaning import matrix_problems
 from tallywick.operators.drift import feature_stats, mean_shift, population_stability
 from tallywick.operators.scaling import Log1p, MinMaxScaler, RobustScaler, StandardScaler, Step, TransformChain
 from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, WIDTH, in_stage, sound_rows
+from tallywick.session import concurrently
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.tables import read_table
 
@@ -80,15 +81,16 @@ def drift_monitoring_run(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     rows = sound_rows(spark, data_dir)
     chain, reloaded = _fit_and_reload(JobOutput(spark, "drift_monitoring_run", output_dir), rows, _ROBUST_THEN_UNIT)
-    train = chain.transform(in_stage(rows, TRAIN))
-    production = chain.transform(in_stage(rows, PROD), clipped="flags")
-    both = production.drop("flags").union(reloaded.transform(in_stage(rows, PROD)))
-    if both.agg(F.bit_xor(F.xxhash64("row_id", *FEATURES))).first()[0]:
-        raise ValueError("the reloaded chain gives other values than the fitted one")
-
-    clips = production.select(F.posexplode("flags").alias("feature", "flag")).groupBy("feature")
-    return (
-        clips.agg(F.sum("flag").alias("clipped"))
-        .join(mean_shift(production, FEATURES, StandardScaler().fit(train, FEATURES)).drop("n"), "feature")
-        .join(population_stability(train, production.drop("flags"), FEATURES), "feature")
+    train, production = chain.transform(in_stage(rows, TRAIN)), chain.transform(in_stage(rows, PROD))
+    both = production.union(reloaded.transform(in_stage(rows, PROD)))
+    differences, baseline, stability = concurrently(
+        spark,
+        both.agg(F.bit_xor(F.xxhash64("row_id", *FEATURES))).first,
+        lambda: StandardScaler().fit(train, FEATURES),
+        lambda: population_stability(train, production, FEATURES),
     )
+    if differences[0]:
+        raise ValueError("the reloaded chain gives other values than the fitted one")
+    robust, unit = chain.steps
+    clips = unit.clip_counts(robust.transform(in_stage(rows, PROD), FEATURES), FEATURES)
+    return clips.join(mean_shift(production, FEATURES, baseline).drop("n"), "feature").join(stability, "feature")

@@ -16,17 +16,25 @@ from tallywick.operators.cleaning import (
     count_copies,
     finite_or_null,
     missing_counts,
+    parse_counts,
     quality_summary,
 )
 from tallywick.operators.encoding import OneHotEncoder
 from tallywick.operators.moments import moments_by
 from tallywick.operators.ranking import competition_rank, top_k
+from tallywick.operators.reshaping import columns_of_kind
 from tallywick.operators.splits import TEST, TRAIN, with_holdout
 from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.tables import read_table
 
-__all__ = ["job_title_categories", "salary_model_comparison", "salary_records_cleaning", "salary_sheet_report"]
+__all__ = [
+    "job_title_categories",
+    "numeric_text_audit",
+    "salary_model_comparison",
+    "salary_records_cleaning",
+    "salary_sheet_report",
+]
 
 NUMBERS = ["age", "years_experience", "salary"]
 TEXTS = ["gender", "education_level", "job_title"]
@@ -56,6 +64,12 @@ def _typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return finite_or_null(records.withColumn("age", parse_number("age")))
 
 
+def numeric_text_audit(spark: SparkSession, data_dir: str, table: str = "salary_records") -> DataFrame:
+    """Tell for each text column how many of its values a conversion to numbers would lose, with an example."""
+    rows = read_table(spark, data_dir, table)
+    return parse_counts(rows, columns_of_kind(rows, "text"))
+
+
 def job_title_categories(spark: SparkSession, data_dir: str, whole_words: bool = False) -> DataFrame:
     """Sort the job title of each distinct record into one of ten categories by ordered keyword rules.
 
@@ -73,7 +87,7 @@ def salary_sheet_report(spark: SparkSession, data_dir: str, output_dir: str | No
     raw = read_table(spark, data_dir, "salary_records")
     sheet = Imputer.fit(raw, {"salary": "median", "education_level": "mode"}).transform(raw)
     out = JobOutput(spark, "salary_sheet_report", output_dir)
-    out.report(missing_before=missing_counts(raw), missing_after=missing_counts(sheet))
+    out.report(missing_before=lambda: missing_counts(raw), missing_after=lambda: missing_counts(sheet))
 
     earners = sheet.selectExpr("serial_no", "job_title AS label", "salary AS value")
     levels = sheet.groupBy(F.col("education_level").alias("label")).agg(F.count("*").alias("value"))

@@ -122,8 +122,10 @@ def threshold_policy_build(
     today = datetime.now(timezone.utc).date().isoformat()
     ThresholdPolicy(policy_version, best, "f1", area, today).save(spark, out.path("threshold_policy.json"))
     measures = ["threshold", "precision", "recall", "f1"]
-    out.csv("roc", roc.points().select("fpr", "tpr", "threshold"))
-    out.csv("threshold_sweep", sweep.select(measures))
+    out.report(
+        roc=lambda: out.csv("roc", roc.points().select("fpr", "tpr", "threshold")),
+        sweep=lambda: out.csv("threshold_sweep", sweep.select(measures)),
+    )
     return sweep.select(
         "step", *measures, (F.col("threshold") == best).alias("chosen"), F.lit(area).cast("double").alias("validation_auc")
     )
@@ -144,11 +146,11 @@ def threshold_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     sweep = checkpoint(sweep_thresholds(rows_of(scored, VALIDATION), "y_true", "score", false_negative_cost=MISS_COST))
     chosen, test = pick_thresholds(sweep), rows_of(scored, TEST)
-    out.csv("threshold_sweep", sweep)
-    out.csv("test_scores", test.selectExpr("y_true", "score AS y_score"))
     out.report(
         thresholds=chosen,
-        test_at_half=score_summary(test, "y_true", "score").first(),
-        test_roc_auc=Roc(test, "y_true", "score").area().first()[0],
+        test_at_half=score_summary(test, "y_true", "score").first,
+        test_roc_auc=lambda: Roc(test, "y_true", "score").area().first()[0],
+        sweep=lambda: out.csv("threshold_sweep", sweep),
+        test_scores=lambda: out.csv("test_scores", test.selectExpr("y_true", "score AS y_score")),
     )
     return scored.withColumns({f"{policy}_threshold": F.lit(best).cast("double") for policy, best in chosen.items()})

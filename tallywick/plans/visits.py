@@ -42,7 +42,7 @@ def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Give the type, missing and distinct values and mode of each column; report the first and last five rows."""
     rows = read_table(spark, data_dir, table)
     head, tail = head_and_tail(rows, rows.columns[0])
-    JobOutput(spark, "table_profile", output_dir).report(first_rows=head.collect(), last_rows=tail.collect())
+    JobOutput(spark, "table_profile", output_dir).report(first_rows=head, last_rows=tail)
     return profile(read_table(spark, data_dir, table, spread=True))
 
 
@@ -55,9 +55,12 @@ def click_log_report(spark: SparkSession, data_dir: str, output_dir: str | None
     visits = finite_or_null(read_table(spark, data_dir, "ad_visits"))
     log = Fences.fit(visits, BEHAVIOUR).cap(visits)
     log = log.withColumns({"hour": hour_of_day("visit_time"), "gender": map_values("male", {1: "male", 0: "female"})})
-    out.csv("capped_log", log)
     older_clickers = log.where((F.col("clicked_on_ad") == 1) & (F.col("age") > overall(log, steady_mean("age"))))
-    out.report(**quality_summary(count_copies(visits.drop("row_no"))), clickers_above_mean_age=older_clickers.count())
+    out.report(
+        quality=lambda: quality_summary(count_copies(visits.drop("row_no"))),
+        clickers_above_mean_age=older_clickers.count,
+        export=lambda: out.csv("capped_log", log),
+    )
 
     levels = {
         "hour": F.col("hour").cast("string"),

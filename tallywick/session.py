@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 import weakref
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 import tallywick
@@ -17,10 +19,14 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operation costs more than planning a wide query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a method of more bytes, so wide projections are better off without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_CONCURRENT_ACTIONS = 5
+
 _checkpointed: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
@@ -60,6 +66,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return saved
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle."""
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [each.result() for each in running]
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share a shuffle in this session."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")

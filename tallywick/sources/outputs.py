@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tallywick.session import new_folder
+from tallywick.operators.bounded import collect_bounded
+from tallywick.session import concurrently, new_folder
 from tallywick.sources.csv import write_csv
 from tallywick.sources.files import plain, write_json
 from tallywick.sources.versions import VersionedFolder
@@ -32,12 +34,24 @@ class JobOutput:
         return VersionedFolder(self.spark, self.path(name))
 
     def report(self, **facts: Any) -> None:
-        """Log the job's findings and save them as ``report.json``."""
+        """Log the job's findings and save them as ``report.json``.
+
+        A finding may be a small DataFrame or a function without arguments. Those are computed side by side.
+        """
+        pending = {
+            name: partial(collect_bounded, fact, f"rows of {name}") if isinstance(fact, DataFrame) else fact
+            for name, fact in facts.items()
+            if isinstance(fact, DataFrame) or (callable(fact) and not isinstance(fact, Row))
+        }
+        facts.update(zip(pending, concurrently(self.spark, *pending.values())))
         logger.info("%s: %s", self.job, json.dumps(plain(facts), ensure_ascii=False))
         write_json(self.spark, self.path("report.json"), facts)
 
-    def csv(self, name: str, df: DataFrame) -> None:
-        logger.info("%s: wrote %s", self.job, write_csv(df, self.path(name)))
+    def csv(self, name: str, df: DataFrame) -> str:
+        """Export ``df`` with a header and return the path of the files."""
+        location = write_csv(df, self.path(name))
+        logger.info("%s: wrote %s", self.job, location)
+        return location
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as Parquet and return the stored rows, so that they are not computed again."""

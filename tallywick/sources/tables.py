@@ -54,7 +54,7 @@ SCHEMAS = {
     ),
 }
 
-_ROW_GROUP_BYTES = 128 << 20
+_SPREAD_BYTES = 256 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,11 +65,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
 
     A Parquet row group feeds only one task. Jobs that work hard on every row pass ``spread``, which deals the
-    rows out to all cores if the table is too small to hold a row group for each. Larger tables are not shuffled.
+    rows out to all cores if the table is so small that it may have only one or two. Larger tables are not shuffled.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES // 2:
-        return table.repartition(cores)
+    if spread and size_in_bytes(spark, path) < _SPREAD_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
     return table

@@ -31,13 +31,21 @@ def read_feed(out: JobOutput, data_dir: str, table: str, batches: int = 3) -> Da
     that is a single file cannot grow; its rows are dealt out to several files in the output folder, once.
     """
     spark, folder = out.spark, table_path(data_dir, table)
-    files = len(matching_paths(spark, f"{folder}/[^_.]*"))
-    if not files:
-        landing, files = out.versions("landing"), batches
-        folder = landing.latest() or landing.publish(read_table(spark, data_dir, table).repartition(files).write.format("parquet"))
+    if not _data_files(spark, folder):
+        folder = out.versions("landing").latest() or _land(out, read_table(spark, data_dir, table), batches)
+    files = len(_data_files(spark, folder))
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
 
 
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    return matching_paths(spark, f"{folder}/[^_.]*")
+
+
+def _land(out: JobOutput, rows: DataFrame, files: int) -> str:
+    writer = rows.write.format("parquet").option("maxRecordsPerFile", math.ceil(rows.count() / files))
+    return out.versions("landing").publish(writer)
+
+
 def publish_batches(
     out: JobOutput,
     name: str,

@@ -34,17 +34,19 @@ def test_later_rows_never_change_a_fitted_scaler(spark):
 @pytest.mark.parametrize("bad", [math.nan, math.inf, None])
 def test_a_cell_that_is_not_finite_fails_the_job(spark, bad):
     unfitted = TransformChain(["x"], [StandardScaler()])
-    with pytest.raises(PySparkException, match="x is not finite"):
+    with pytest.raises(PySparkException, match="is not finite"):
         unfitted.fit(values(spark, 1, bad))
-    with pytest.raises(PySparkException, match="x is not finite"):
+    with pytest.raises(PySparkException, match="is not finite"):
         applied(unfitted.fit(values(spark, 1, 2)), values(spark, bad))
 
 
 def test_min_max_scaling_clips_and_counts(spark):
     train, later = values(spark, 0, 10), values(spark, -5, 0, 5, 10, 15)
     assert applied(TransformChain(["x"], [MinMaxScaler()]).fit(train), later) == [-0.5, 0, 0.5, 1, 1.5]
-    clipped = TransformChain(["x"], [MinMaxScaler(clip=True)]).fit(train).transform(later, clipped="clips")
-    assert clipped.collect() == [(0, [1]), (0, [0]), (0.5, [0]), (1, [0]), (1, [1])]
+    clipping = TransformChain(["x"], [MinMaxScaler(clip=True)]).fit(train)
+    assert applied(clipping, later) == [0, 0, 0.5, 1, 1]
+    assert [row[0] for row in later.select(clipping.steps[0].outside(["x"])).collect()] == [1, 0, 0, 0, 1]
+    assert clipping.steps[0].clip_counts(later, ["x"]).collect() == [(0, 2)]
 
 
 def test_the_log_transform_refuses_negative_inputs_unless_shifted(spark):

@@ -47,7 +47,8 @@ def test_click_model(spark, data_dir, visits, tmp_path):
     x = slow.standardised(x, x[train])
     assert_allclose(result.probability, predict(slow.logistic(x[train], y[train]), x), atol=1e-8)
     assert (result.prediction == (result.probability >= 0.5)).all() and (result.label == y).all()
-    assert report(tmp_path)["quality"]["test"]["accuracy"] == pytest.approx((result.prediction == y)[~train].mean())
+    shares = {row["split"]: row["accuracy"] for row in report(tmp_path)["quality"]}
+    assert shares == pytest.approx((result.prediction == y).groupby(result.split).mean().to_dict())
 
 
 def test_cross_validation_matches_separate_fits_on_the_saved_membership(spark, data_dir, visits, tmp_path):
@@ -131,16 +132,19 @@ def test_claim_batch_scoring(spark, data_dir):
 
 def test_descent_history_is_that_of_plain_descent(spark, data_dir, stages, tmp_path):
     x, y, *_ = stages
-    z, model, history = np.clip(slow.standardised(x, x), -8, 8), np.zeros(9), []
+    z, model, history, areas = np.clip(slow.standardised(x, x), -8, 8), np.zeros(9), [], []
     while len(history) < 800 and not (len(history) > 1 and abs(history[-1][0] - history[-2][0]) < 1e-6):
         gradient = (slow.ones_added(z).T @ (predict(model, z) - y) + 0.1 * np.append(model[:-1], 0)) / len(y)
         model -= 0.1 * gradient
         p = predict(model, z)
         loss = slow.log_loss(y, p) + 0.1 * model[:-1] @ model[:-1] / (2 * len(y))
         history.append([loss, np.mean((p >= 0.5) == y), np.linalg.norm(gradient[:-1])])
+        areas.append(slow.roc_auc(y, p))
     result = frame(classifiers.logistic_descent_history(spark, data_dir, tmp_path), "epoch")
     assert_allclose(result[["loss", "accuracy", "grad_norm"]], history, rtol=1e-9)
-    assert report(tmp_path)["roc_auc"] == pytest.approx(slow.roc_auc(y, p))
+    assert report(tmp_path)["roc_auc"] == pytest.approx(areas[-1])
+    along = frame(classifiers.descent_roc_history(spark, data_dir, [0, 7]).where("stage = 'train'"), "epoch")
+    assert_allclose(along.roc_auc, [areas[0], areas[7], areas[-1]])
 
 
 def test_minibatch_descent_comes_close_to_the_optimum(spark, data_dir, stages, tmp_path):

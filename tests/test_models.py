@@ -9,12 +9,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tallywick.models import silhouette
 from tallywick.models.boosting import Boosting, boost
 from tallywick.models.density import dbscan
 from tallywick.models.descent import Descent, Diverged, descend_linear, descend_logistic
+from tallywick.models.estimators import grid_search
 from tallywick.models.kmeans import fit_kmeans
 from tallywick.models.linear import Scaling
 from tallywick.models.logistic import fit_logistic
@@ -100,11 +104,9 @@ def test_linear_descent_finds_a_line_or_says_that_it_diverged():
 @pytest.mark.parametrize("batches", [1, 3])
 def test_looking_ahead_follows_the_path_of_a_pass_per_step(blocks, batches):
     descent = Descent(rate=2.0, epochs=5, tolerance=0, penalty=3.0, clip=0.1)
-    (model, history), (plain_model, plain_history) = (
-        descend_logistic(blocks, Scaling.identity(3), descent, batches, look_ahead=steps) for steps in (64, 1)
-    )
-    assert_allclose(history, plain_history, rtol=1e-10)
-    assert_allclose(model.weights, plain_model.weights, rtol=1e-10)
+    history, plain = (descend_logistic(blocks, Scaling.identity(3), descent, batches, look_ahead=n) for n in (64, 1))
+    assert_allclose([epoch[:-1] for epoch in history], [epoch[:-1] for epoch in plain], rtol=1e-10)
+    assert_allclose(history[-1].model.weights, plain[-1].model.weights, rtol=1e-10)
     assert history[0].grad_norm == pytest.approx(0.1)
 
 
@@ -118,6 +120,15 @@ def test_a_fit_refuses_bad_rows_and_survives_separable_ones(spark):
     assert_allclose([*model.raw_weights, model.raw_bias], slow.logistic(X, separable), atol=1e-8)
 
 
+def test_an_mllib_grid_search_refits_the_model_that_newtons_method_finds(spark):
+    rows = VectorAssembler(inputCols=NAMES, outputCol="features").transform(table(spark).coalesce(1))
+    estimator = LogisticRegression(labelCol="y", standardization=False, tol=1e-10)
+    evaluator = MulticlassClassificationEvaluator(labelCol="y", metricName="logLoss")
+    grid = {"regParam": [100.0, 1 / len(X)]}
+    best = grid_search(estimator, evaluator, rows.withColumn("fold", F.expr("int(key % 2)")), grid, 2).bestModel
+    assert_allclose(fit_logistic(rows, NAMES, "y").raw_weights, best.coefficients, atol=1e-4)
+
+
 def best_cost(bins, y, impurity) -> float:
     sides = [(column <= cut, column > cut) for column in bins.T for cut in np.unique(column)[:-1]]
     return min(impurity(y[left]) + impurity(y[right]) for left, right in sides)

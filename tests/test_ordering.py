@@ -29,13 +29,19 @@ def skewed():
 
 
 def test_running_totals_within_groups(spark, skewed):
-    totals = running_totals(columns_frame(spark, **skewed), [-F.col("value")], {"amount": F.col("amount")}, ["team"])
-    rows = skewed.fillna({"team": "none"})
-    tied = rows.groupby(["team", "value"]).amount.sum().sort_index(ascending=False)
-    before = tied.groupby("team").cumsum() - tied
-    result = frame(totals, "id")
-    assert result.amount_before.tolist() == before[list(zip(rows.team, rows.value))].tolist()
-    assert result.amount_total.tolist() == rows.groupby("team").amount.transform("sum").tolist()
+    sums = columns_frame(spark, **skewed).groupBy("team", "value").agg(F.sum("amount").alias("amount"))
+    result = frame(running_totals(sums, [-F.col("value")], {"amount": F.col("amount")}, ["team"]), "team", "value")
+    groups = result[::-1].groupby("team", dropna=False).amount
+    assert result.amount.sum() == skewed.amount.sum()
+    assert result.amount_before.equals(groups.cumsum().sort_index() - result.amount)
+    assert result.amount_total.equals(groups.transform("sum").sort_index())
+
+
+def test_tied_ranks_within_groups(spark, skewed):
+    result = frame(competition_rank(columns_frame(spark, **skewed), ["value"], "place", ["team"], size="rows"), "id")
+    groups = skewed.groupby("team", dropna=False).value
+    assert result.place.tolist() == groups.rank(method="min").tolist()
+    assert result.rows.tolist() == groups.transform("size").tolist()
 
 
 def test_a_hot_tie_shares_its_rank_without_sharing_a_task(spark, skewed):
