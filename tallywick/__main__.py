@@ -33,7 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="the folder for the result, exports, models and report")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument(
-        "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job parameter, as JSON or text"
+        "--set",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a job parameter, as JSON or text",
     )
     options = parser.parse_args(arguments)
     if options.list:

@@ -13,7 +13,7 @@ def build_map(keys: ColumnOrName, values: ColumnOrName) -> Column:
     keys, values = as_column(keys), as_column(values)
     pairs = F.zip_with(keys, values, lambda key, value: F.struct(key.alias("key"), value.alias("value")))
     pairs = F.slice(pairs, 1, F.least(F.array_size(keys), F.array_size(values)))
-    ordered = F.sort_array(F.transform(pairs, lambda pair, i: F.struct(pair["key"].alias("key"), i, pair.alias("pair"))))
+    numbered = F.transform(pairs, lambda pair, i: F.struct(pair["key"].alias("key"), i, pair.alias("pair")))
 
     def last_of_each_key(entries: Column) -> Column:
         def is_last(entry: Column, i: Column) -> Column:
@@ -22,7 +22,7 @@ def build_map(keys: ColumnOrName, values: ColumnOrName) -> Column:
         return F.filter(entries, is_last)["pair"]
 
     # Passing the sorted array through a lambda names it, so that it is not sorted anew for every entry.
-    return F.map_from_entries(F.transform(F.array(ordered), last_of_each_key)[0])
+    return F.map_from_entries(F.transform(F.array(F.sort_array(numbered)), last_of_each_key)[0])
 
 
 def entries_above(mapping: ColumnOrName, threshold: float) -> Column:

@@ -57,7 +57,8 @@ class DensityClusters:
             F.expr(" + ".join(f"var_pop({axis})" for axis in self.axes)).alias("spread"),
             *[F.avg(axis).alias(axis) for axis in self.axes],
         )
-        return patches.join(self.labels, ["radius", "node"]).select("radius", "min_samples", "label", "weight", "spread", *self.axes)
+        labelled = patches.join(self.labels, ["radius", "node"])
+        return labelled.select("radius", "min_samples", "label", "weight", "spread", *self.axes)
 
 
 def density_clusters(
@@ -83,17 +84,23 @@ def density_clusters(
     for end in ("a", "b"):
         links = links.join(nodes.toDF("radius", end, f"{end}_neighbours"), ["radius", end])
 
-    setting = F.explode(F.lit(list(min_samples))).alias("min_samples")
-    links = checkpoint(links).select("*", setting).where("a != b AND b_neighbours >= min_samples")
-    by = ["radius", "min_samples"]
-    states = nodes.select("*", setting).withColumn("is_core", F.expr("neighbours >= min_samples"))
-    components = connected_components(links.where("a_neighbours >= min_samples"), by)
-    cores = states.where("is_core").join(components, [*by, "node"], "left")
+    return DensityClusters(members, _node_labels(nodes, checkpoint(links), min_samples), grid.each("x{i}"))
+
+
+def _node_labels(nodes: DataFrame, links: DataFrame, min_samples: Sequence[int]) -> DataFrame:
+    """Label the core nodes by the components of their links, and every other node by the core nodes it links to."""
+    by, setting = ["radius", "min_samples"], F.explode(F.lit(list(min_samples))).alias("min_samples")
+    nodes = nodes.select("*", setting).withColumn("is_core", F.expr("neighbours >= min_samples"))
+    to_core = links.select("*", setting).where("a != b AND b_neighbours >= min_samples")
+    from_core = F.expr("a_neighbours >= min_samples")
+
+    cores = nodes.where("is_core").join(connected_components(to_core.where(from_core), by), [*by, "node"], "left")
     cores = checkpoint(cores.select(*by, "node", "is_core", F.coalesce("component", "node").alias("label")))
-    reached = links.where("a_neighbours < min_samples").join(cores.withColumnRenamed("node", "b"), [*by, "b"])
-    others = states.where("NOT is_core").select(*by, "node", F.lit(None).alias("label"))
-    others = others.union(reached.select(*by, "a", "label")).groupBy(*by, "node")
-    return DensityClusters(members, cores.union(others.agg(F.lit(False), F.min("label"))), grid.each("x{i}"))
+
+    offers = to_core.where(~from_core).join(cores.withColumnRenamed("node", "b"), [*by, "b"])
+    borders = offers.groupBy(*by, F.col("a").alias("node")).agg(F.min("label").alias("label"))
+    others = nodes.where("NOT is_core").join(borders, [*by, "node"], "left")
+    return checkpoint(cores.union(others.select(cores.columns)))
 
 
 def dbscan(df: DataFrame, features: Sequence[str], key: str, radius: float, min_samples: int) -> DataFrame:
@@ -132,10 +139,12 @@ class _Grid:
             and (not one_way or offset > (0,) * self.width)
         ]
         copies = df.withColumn("offset", F.expr(f"explode(array({', '.join(offsets)}))"))
-        return copies.withColumns({f"cell{i}": F.expr(f"cell{i} + offset[{i}]") for i in range(self.width)}).drop("offset")
+        moved = {f"cell{i}": F.expr(f"cell{i} + offset[{i}]") for i in range(self.width)}
+        return copies.withColumns(moved).drop("offset")
 
     def box_aggregates(self) -> list[Column]:
-        return list(map(F.expr, ["count(*) AS size", *self.each("min(x{i}) AS low{i}"), *self.each("max(x{i}) AS high{i}")]))
+        corners = [*self.each("min(x{i}) AS low{i}"), *self.each("max(x{i}) AS high{i}")]
+        return [F.count("*").alias("size"), *map(F.expr, corners)]
 
     def box(self) -> Column:
         return F.struct("node", "size", *self.each("low{i}"), *self.each("high{i}"))

@@ -126,12 +126,14 @@ def _epochs(
     while first <= last_step:
         kernel = _path_kernel(scaling, np.array(guesses), first, batches, seed, look_ahead > 1)
         sizes, gradients, hessians, losses, hits = blocks.reduce(kernel)
+        # Walk on from the first guess, which is always right. ``settled`` counts the points that are now final.
         point, path, settled = guesses[0], [], 0
         while len(path) - settled < look_ahead and first + len(path) <= last_step:
             offset = len(path)
             nearest = min(offset, len(guesses) - 1)
             miss = point - guesses[nearest]
-            following, applied = stepped(point, (gradients[nearest] + hessians[nearest] @ miss) / max(sizes[nearest], 1))
+            corrected = (gradients[nearest] + hessians[nearest] @ miss) / max(sizes[nearest], 1)
+            following, applied = stepped(point, corrected)
             if settled == offset == nearest and np.abs(miss).max() <= _SAME_POINT:
                 epoch, batch = divmod(first + offset, batches)
                 if epoch and not batch:
@@ -141,6 +143,8 @@ def _epochs(
                 settled, norm = settled + 1, applied
             path.append(point)
             point = following
+        if not settled:
+            raise Diverged(f"the weights are not finite in epoch {first // batches}")
         first, guesses = first + settled, path[settled:]
 
 

@@ -89,13 +89,13 @@ def fit_kmeans(blocks: Blocks, counts: Sequence[int], tolerance: float = 1e-3, s
     summary = candidates + _moves(sums)
     centres = [_best_start(summary, sums[:, 0], k, np.random.default_rng([seed, k])) for k in counts]
 
-    moving = dict(enumerate(centres))
+    moving, negligible = dict(enumerate(centres)), tolerance * spread.divisor
     for _ in range(_MOST_ITERATIONS):
         if not moving:
             break
         totals = blocks.reduce(lambda block, now=moving: {i: _offset_sums(block.x, each) for i, each in now.items()})
         moves = {i: _moves(total) for i, total in totals.items()}
-        moving = {i: centres[i] + move for i, move in moves.items() if (np.abs(move) > tolerance * spread.divisor).any()}
+        moving = {i: centres[i] + move for i, move in moves.items() if (np.abs(move) > negligible).any()}
         centres = [moving.get(i, each) for i, each in enumerate(centres)]
     return centres
 

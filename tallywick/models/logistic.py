@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.columns import as_column
 from tallywick.models.linear import LinearModel, Scaling
-from tallywick.models.newton import FeatureMap, Problem, RowWeights, logistic_terms, minimise, with_intercept
+from tallywick.models.newton import FeatureMap, Problem, RowWeights, logistic_terms, minimise
 from tallywick.operators.blocks import Block, Blocks, Features
 from tallywick.operators.bounded import collect_bounded
 from tallywick.operators.moments import Moments

@@ -82,7 +82,8 @@ def apply_policies(df: DataFrame, policies: Sequence[ThresholdPolicy], received:
     """
 
     def terms(policy: ThresholdPolicy) -> Column:
-        return F.struct(F.lit(float(policy.threshold)).alias("threshold"), F.lit(policy.policy_version).alias("version"))
+        threshold, version = F.lit(float(policy.threshold)), F.lit(policy.policy_version)
+        return F.struct(threshold.alias("threshold"), version.alias("version"))
 
     first, *later = sorted(policies, key=lambda policy: policy.start)
     applied = terms(first)

@@ -25,7 +25,12 @@ _PATCHES_PER_TILE = 20_000
 
 
 def mean_silhouette(
-    df: DataFrame, features: Sequence[str], cluster: str, by: Sequence[str], weight: str | None = None, spread: str | None = None
+    df: DataFrame,
+    features: Sequence[str],
+    cluster: str,
+    by: Sequence[str],
+    weight: str | None = None,
+    spread: str | None = None,
 ) -> DataFrame:
     """The ``silhouette`` of each labelling in ``by``. It is null with one cluster, and a lone row scores 0.
 
@@ -106,7 +111,12 @@ def _mean_distances(patches: DataFrame, axes: Sequence[str], by: Sequence[str])
 
 
 def _distances_to_clusters(
-    probes: np.ndarray, targets: np.ndarray, cluster: np.ndarray, centre: np.ndarray, weight: np.ndarray, spread: np.ndarray
+    probes: np.ndarray,
+    targets: np.ndarray,
+    cluster: np.ndarray,
+    centre: np.ndarray,
+    weight: np.ndarray,
+    spread: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean distance to the probe's own cluster and to the nearest other one; infinite where there is none."""
     apart = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(centre[probes].T, centre[targets].T))

@@ -89,7 +89,9 @@ class Margin(NamedTuple):
     rows: RowWeights | None = None
 
 
-def draw_landmarks(df: DataFrame, features: Sequence[str], key: str, count: int = _LANDMARKS, seed: int = 7) -> np.ndarray:
+def draw_landmarks(
+    df: DataFrame, features: Sequence[str], key: str, count: int = _LANDMARKS, seed: int = 7
+) -> np.ndarray:
     """The features of ``count`` repeatably drawn rows."""
     return np.array(df.orderBy(shuffled([key], seed)).limit(count).select(as_columns(features)).collect(), dtype=float)
 

@@ -1,21 +1,20 @@
-"""Classification trees and forests, grown from histograms of binned features.
+"""Classification trees by the hundred, for searches, grown from histograms of binned features.
 
-All trees advance one level per pass, be they the members of a forest or the candidates and folds of a search.
-Random draws are functions of a row's ``key``, so the trees do not depend on how the table is partitioned.
+All trees advance one level per pass, whichever candidate, fold or forest they belong to. Random draws are functions
+of a row's ``key``, so the trees do not depend on how the table is partitioned.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallywick.functions.columns import double_sql, quoted
 from tallywick.models.newton import RowWeights
 from tallywick.operators.blocks import Block, Blocks, row_uniforms
 from tallywick.operators.quantiles import quantiles
@@ -65,10 +64,8 @@ class Tree:
 
     @classmethod
     def stump(cls, max_depth: int) -> Tree:
-        return cls(np.zeros(1 << max_depth, np.int16), np.full(1 << max_depth, _LEAF, np.uint8), np.zeros(2 << max_depth))
-
-    def is_leaf(self, node: int) -> bool:
-        return node >= len(self.cut) or self.cut[node] == _LEAF
+        inner = 1 << max_depth
+        return cls(np.zeros(inner, np.int16), np.full(inner, _LEAF, np.uint8), np.zeros(2 * inner))
 
     def set_value(self, nodes: np.ndarray | int, values: np.ndarray | float) -> None:
         """Set the value of nodes of one level."""
@@ -91,24 +88,6 @@ class Tree:
         """The predictions of the tree cut to one level, two levels, and so on."""
         return (self.predict(bins, levels) for levels in range(1, max(self.depth, 1) + 1))
 
-    def nodes(self, root: int = 1) -> Iterator[int]:
-        yield root
-        if not self.is_leaf(root):
-            yield from self.nodes(2 * root)
-            yield from self.nodes(2 * root + 1)
-
-    def leaf_column(self, binning: Binning, features: Sequence[str]) -> Column:
-        """The tree's rules as an expression for the leaf that a row reaches."""
-
-        def rules(node: int) -> str:
-            if self.is_leaf(node):
-                return str(node)
-            feature = self.feature[node]
-            test = f"{quoted(features[feature])} <= {double_sql(binning.thresholds[feature][self.cut[node]])}"
-            return f"if({test}, {rules(2 * node)}, {rules(2 * node + 1)})"
-
-        return F.expr(rules(1))
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -134,59 +113,55 @@ def bootstrap(share: float, *seed: int, among: RowWeights | None = None) -> RowW
     return weights
 
 
-def grow_trees(blocks: Blocks, binning: Binning, settings: Sequence[TreeSettings]) -> list[Tree]:
-    """Grow trees on blocks prepared by ``binning.apply``. A node's value is its weighted share of rows with ``y`` 1."""
-    width, bins = len(binning.sizes), max(binning.sizes)
-    trees = [Tree.stump(each.max_depth) for each in settings]
-    growing = {index: np.array([1]) for index in range(len(trees))}
-    for level in range(max(each.max_depth for each in settings)):
-        work = []
-        for index, nodes in growing.items():
-            random = np.random.default_rng([settings[index].seed, level])
-            drawn = random.random((len(nodes), width)).argsort(axis=1)[:, : settings[index].features_per_split]
-            work.append((index, nodes, np.sort(drawn, axis=1), random))
-        growing = {}
-        for batch in _within_budget(work, 2 * bins):
-            requests = [(trees[index], settings[index].rows, nodes, drawn) for index, nodes, drawn, _ in batch]
-            histograms = blocks.reduce(_histogram_kernel(requests, level, bins))
-            for (index, nodes, drawn, random), histogram in zip(batch, histograms):
-                children = _split(trees[index], settings[index], nodes, drawn, histogram, random)
-                if len(children) and level + 1 < settings[index].max_depth:
-                    growing[index] = children
-    return trees
-
-
-def _within_budget(work: Sequence[tuple], cells_per_candidate: int) -> Iterator[list[tuple]]:
-    batch, cells = [], 0
-    for item in work:
-        if cells >= _HISTOGRAM_CELLS:
-            yield batch
-            batch, cells = [], 0
-        batch.append(item)
-        cells += item[2].size * cells_per_candidate
-    if batch:
-        yield batch
+@dataclass(frozen=True, eq=False)
+class _Frontier:
+    """A tree's open ``nodes`` on one level, with a row of ``candidates``, the features to try, for each."""
 
+    tree: Tree
+    settings: TreeSettings
+    level: int
+    nodes: np.ndarray
+    candidates: np.ndarray
 
-def _histogram_kernel(requests: Sequence[tuple], level: int, bins: int) -> Callable[[Block], list[np.ndarray]]:
-    """Per tree, the row weight by open node, candidate feature, bin and label."""
+    @classmethod
+    def draw(cls, tree: Tree, settings: TreeSettings, level: int, nodes: np.ndarray, width: int) -> _Frontier:
+        shuffled = np.random.default_rng([settings.seed, level]).random((len(nodes), width)).argsort(axis=1)
+        return cls(tree, settings, level, nodes, np.sort(shuffled[:, : settings.features_per_split], axis=1))
 
-    def histogram(block: Block, tree: Tree, rows: RowWeights | None, nodes: np.ndarray, drawn: np.ndarray):
-        weights = rows(block) if rows else np.ones(len(block.y))
+    def histogram(self, block: Block, bins: int) -> np.ndarray:
+        """The block's row weight by label, open node, candidate feature and bin."""
+        weights = self.settings.rows(block) if self.settings.rows else np.ones(len(block.y))
         used = np.flatnonzero(weights)
         x, weights = block.x.take(used, axis=0), weights.take(used).astype(float)
-        # Rows in finished leaves are counted in a spare slot that is cut off at the end.
-        slots = np.full(2 << level, len(nodes))
-        slots[nodes] = np.arange(len(nodes))
-        slot = slots.take(tree.route(x, level))
-        cell, row_starts = (2 * slot + block.y.take(used)) * bins, np.arange(0, x.size, x.shape[1])
-        counts = [
-            np.bincount(cell + x.ravel().take(row_starts + feature.take(slot, mode="clip")), weights, 2 * bins * (len(nodes) + 1))
-            for feature in drawn.T
-        ]
-        return np.array(counts, dtype=float).reshape(-1, len(nodes) + 1, 2, bins)[:, :-1].transpose(2, 1, 0, 3)
+        # Rows in finished leaves are counted in a spare last slot, which is cut off at the end.
+        spare = len(self.nodes)
+        slots = np.full(2 << self.level, spare)
+        slots[self.nodes] = np.arange(spare)
+        slot = slots.take(self.tree.route(x, self.level))
+        first_cell = (2 * slot + block.y.take(used)) * bins
+        row_starts, counts = np.arange(0, x.size, x.shape[1]), []
+        for feature_of_slot in self.candidates.T:
+            own_bin = x.ravel().take(row_starts + feature_of_slot.take(slot, mode="clip"))
+            counts.append(np.bincount(first_cell + own_bin, weights, (spare + 1) * 2 * bins))
+        return np.array(counts, dtype=float).reshape(-1, spare + 1, 2, bins)[:, :spare].transpose(2, 1, 0, 3)
 
-    return lambda block: [histogram(block, *request) for request in requests]
+
+def grow_trees(blocks: Blocks, binning: Binning, settings: Sequence[TreeSettings]) -> list[Tree]:
+    """Grow trees on blocks prepared by ``binning.apply``. A node's value is its weighted share of rows with ``y`` 1."""
+    width, bins = len(binning.sizes), max(binning.sizes)
+    trees = [Tree.stump(each.max_depth) for each in settings]
+    waiting = deque(_Frontier.draw(tree, each, 0, np.array([1]), width) for tree, each in zip(trees, settings))
+    while waiting:
+        batch, cells = [], 0
+        while waiting and cells < _HISTOGRAM_CELLS:
+            batch.append(waiting.popleft())
+            cells += batch[-1].candidates.size * 2 * bins
+        histograms = blocks.reduce(lambda block, batch=batch: [frontier.histogram(block, bins) for frontier in batch])
+        for frontier, histogram in zip(batch, histograms):
+            children = _split(frontier, histogram)
+            if len(children) and frontier.level + 1 < frontier.settings.max_depth:
+                waiting.append(_Frontier.draw(frontier.tree, frontier.settings, frontier.level + 1, children, width))
+    return trees
 
 
 def _impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
@@ -197,16 +172,16 @@ def _impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
     return -(counts * np.log(np.where(counts > 0, counts / total, 1.0))).sum(axis=0)
 
 
-def _split(
-    tree: Tree, settings: TreeSettings, nodes: np.ndarray, drawn: np.ndarray, histogram: np.ndarray, random
-) -> np.ndarray:
-    """Split the open ``nodes`` by a histogram over (label, node, candidate, bin); return their impure children."""
+def _split(frontier: _Frontier, histogram: np.ndarray) -> np.ndarray:
+    """Split the open nodes by their summed histogram, and return those of their children that are impure."""
+    tree, settings, nodes = frontier.tree, frontier.settings, frontier.nodes
     left = histogram.cumsum(axis=-1)
     total = left[..., -1:]
     right = total - left
     tree.set_value(nodes, total[1, :, 0, 0] / np.maximum(total[:, :, 0, 0].sum(axis=0), 1e-300))
     allowed = left.any(axis=0) & right.any(axis=0) & total.all(axis=0)
     if settings.splitter == "random":
+        random = np.random.default_rng([settings.seed, frontier.level, 1])
         lots = np.where(allowed, random.random(allowed.shape), -1.0)
         allowed &= lots == lots.max(axis=-1, keepdims=True)
     cost = np.where(allowed, _impurity(left, settings.criterion) + _impurity(right, settings.criterion), np.inf)
@@ -214,7 +189,7 @@ def _split(
     if not slot.size:
         return slot
     candidate, cut = np.divmod(cost[slot].reshape(len(slot), -1).argmin(axis=1), cost.shape[-1])
-    tree.feature[nodes[slot]], tree.cut[nodes[slot]] = drawn[slot, candidate], cut
+    tree.feature[nodes[slot]], tree.cut[nodes[slot]] = frontier.candidates[slot, candidate], cut
     tree.depth += 1
     children = np.concatenate([2 * nodes[slot], 2 * nodes[slot] + 1])
     counts = np.concatenate([side[:, slot, candidate, cut] for side in (left, right)], axis=1)
@@ -223,7 +198,12 @@ def _split(
 
 
 def forest_settings(
-    trees: int, max_depth: int, features_per_split: int, row_share: float, among: RowWeights | None = None, seed: int = 42
+    trees: int,
+    max_depth: int,
+    features_per_split: int,
+    row_share: float,
+    among: RowWeights | None = None,
+    seed: int = 42,
 ) -> list[TreeSettings]:
     """A random forest: each tree has its own bootstrap draw and its own random features at every split."""
     return [
@@ -239,7 +219,6 @@ def forest_settings(
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    binning: Binning
     trees: Sequence[Tree]
 
     def staged_scores(self, bins: np.ndarray) -> Iterator[np.ndarray]:
@@ -248,7 +227,3 @@ class Forest:
         for count, tree in enumerate(self.trees, start=1):
             total = total + tree.predict(bins)
             yield total / count
-
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        bins = self.binning.apply(x)
-        return sum(tree.predict(bins) for tree in self.trees) / len(self.trees)

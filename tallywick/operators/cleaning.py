@@ -129,7 +129,8 @@ class Imputer:
         filled = {}
         for name, fill in self.fills.items():
             data_type = df.schema[name].dataType if self.strategies[name] == "mode" else "double"
-            filled[name] = F.coalesce(finite(name) if name in floating else as_column(name), F.lit(fill).cast(data_type))
+            present = finite(name) if name in floating else as_column(name)
+            filled[name] = F.coalesce(present, F.lit(fill).cast(data_type))
         return df.withColumns(filled)
 
 

@@ -57,7 +57,9 @@ def mean_shift(
     return shifts.withColumn("shifted", F.abs("mean_z") >= z_threshold)
 
 
-def range_violations(df: DataFrame, features: Sequence[str], lows: Sequence[float], highs: Sequence[float]) -> DataFrame:
+def range_violations(
+    df: DataFrame, features: Sequence[str], lows: Sequence[float], highs: Sequence[float]
+) -> DataFrame:
     """How many values of each feature were ``seen``, and lay strictly ``below`` and ``above`` its range.
 
     ``df`` may be a stream. Every feature has a row, even before any value has arrived.

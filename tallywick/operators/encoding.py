@@ -97,5 +97,7 @@ class OneHotEncoder:
         return outputs
 
     def transform(self, df: DataFrame) -> DataFrame:
-        flags = {name: as_column(column).eqNullSafe(level).cast("int") for name, (column, level) in self.outputs.items()}
+        flags = {
+            name: as_column(column).eqNullSafe(level).cast("int") for name, (column, level) in self.outputs.items()
+        }
         return df.withColumns(flags).drop(*self.levels)

@@ -89,5 +89,6 @@ def claim_batch_scoring(
     claims = read_table(spark, data_dir, "claimants")
     if model_dir is None:
         model_dir = JobOutput(spark, "claim_batch_scoring", output_dir).path("claim_model")
-        save_scaled_model(spark, model_dir, _fit(claims.where(F.expr("attorney IN (0, 1)") & all_finite(INPUTS))), INPUTS)
+        complete = claims.where(F.expr("attorney IN (0, 1)") & all_finite(INPUTS))
+        save_scaled_model(spark, model_dir, _fit(complete), INPUTS)
     return score_claims(finite_or_null(claims.drop("attorney")).distinct(), model_dir)

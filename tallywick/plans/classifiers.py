@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.functions.recode import map_values
 from tallywick.models.descent import Descent, Epoch, descend_logistic
 from tallywick.models.linear import LinearModel, Scaling, cosine, largest_weights
 from tallywick.models.logistic import block_moments, fit_logistic_models, fit_multinomial, logistic_problem
@@ -24,12 +25,12 @@ from tallywick.operators.evaluation import (
     predicted,
     score_summary,
 )
-from tallywick.operators.moments import moments
+from tallywick.operators.moments import Moments, moments
 from tallywick.operators.quantiles import quantiles
 from tallywick.operators.reshaping import stack_variants
 from tallywick.operators.scaling import usable_divisor
 from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, WIDTH, in_stage, labelled_rows, sound_rows
-from tallywick.session import checkpoint
+from tallywick.session import checkpoint, concurrently
 from tallywick.sources.outputs import JobOutput
 
 __all__ = [
@@ -87,7 +88,8 @@ def descent_roc_history(spark: SparkSession, data_dir: str, epochs: Sequence[int
     """Follow the ROC area on both stages along the full-batch logistic descent: after ``epochs`` and at its end."""
     rows = labelled_rows(spark, data_dir)
     history = _full_batch_descent(in_stage(rows, TRAIN))
-    margins = {each.epoch: each.model.margin(FEATURES) for each in history if each.epoch in epochs or each is history[-1]}
+    wanted = {*epochs, history[-1].epoch}
+    margins = {each.epoch: each.model.margin(FEATURES) for each in history if each.epoch in wanted}
     return Roc(stack_variants(rows, margins, "epoch", "margin"), "y_true", "margin", ["epoch", "stage"]).area()
 
 
@@ -131,9 +133,33 @@ def logistic_feed_influence(spark: SparkSession, data_dir: str, suspect_feed: st
             "defended": logistic_problem(scaling.clipped(-FEATURE_CLIP, FEATURE_CLIP), 0.1),
         }
         models = dict(zip(problems, fit_logistic_models(blocks, list(problems.values()))))
-    sizes = local_frame(spark, zip(models, (trusted.count, blocks.rows, blocks.rows)), "model string, train_rows bigint")
+    counts = (trusted.count, blocks.rows, blocks.rows)
+    sizes = local_frame(spark, zip(models, counts), "model string, train_rows bigint")
     quality = _quality(_production_scores(rows, models, "model"), "model")
-    return sizes.join(quality, "model", "left").select("model", "train_rows", "accuracy", "roc_auc", "log_loss", "brier")
+    return sizes.join(quality.select("model", "accuracy", "roc_auc", "log_loss", "brier"), "model", "left")
+
+
+def _scaler_effects(
+    production: DataFrame, scalers: Mapping[str, Scaling], train: Moments, percentile: Mapping[int, np.ndarray]
+) -> DataFrame:
+    """Per scaler: the mean and deviation of all scaled training cells, the percentiles' drift and the clip count."""
+    compared = (5, 50, 95)
+    # Scaling carries percentiles along, but clipping can change what lies between two neighbouring values.
+    unit = {f"unit_{name}": F.expr(sql) for name, sql in zip(FEATURES, scalers["minmax"].sql(FEATURES))}
+    found = quantiles(production.withColumns(unit), [*FEATURES, *unit], [percent / 100 for percent in compared])
+    earlier, (later, later_clipped) = np.array([percentile[percent] for percent in compared]), np.hsplit(found, 2)
+    violations = range_violations(production, FEATURES, percentile[0], percentile[100])
+    outside = violations.agg(F.expr("sum(below + above)")).first()[0]
+
+    effects = []
+    for name, scaler in scalers.items():
+        means = (train.mean - scaler.centre) / scaler.scale
+        deviation = np.sqrt((np.diag(train.covariance) / scaler.scale**2).mean() + means.var())
+        clips = scaler.lower is not None
+        drift = percentile_drift(scaler.apply(earlier), later_clipped if clips else scaler.apply(later))
+        effects.append((name, round(means.mean(), 6) + 0.0, deviation, drift, outside if clips else None))
+    schema = "scaler string, train_mean double, train_std double, percentile_drift double, clip_count bigint"
+    return local_frame(production.sparkSession, effects, schema)
 
 
 def scaler_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,47 +169,36 @@ def scaler_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
     matrix, its largest weights and how many of its errors lie at feature extremes.
     """
     rows = labelled_rows(spark, data_dir)
-    train, production = in_stage(rows, TRAIN), in_stage(rows, PROD)
-    low, p1, p5, q1, median, q3, p95, p99, high = quantiles(train, FEATURES, [0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 1])
+    train, percents = in_stage(rows, TRAIN), (0, 1, 5, 25, 50, 75, 95, 99, 100)
+    percentile = dict(zip(percents, quantiles(train, FEATURES, [percent / 100 for percent in percents])))
     with Blocks(train, FEATURES, y="y_true") as blocks:
         (sums,) = block_moments(blocks)
         scalers = {
             "none": Scaling.identity(WIDTH),
             "standard": Scaling.standard(sums),
-            "robust": Scaling(median, usable_divisor(q3 - q1)),
-            "minmax": Scaling(low, usable_divisor(high - low)).clipped(0, 1),
+            "robust": Scaling(percentile[50], usable_divisor(percentile[75] - percentile[25])),
+            "minmax": Scaling(percentile[0], usable_divisor(percentile[100] - percentile[0])).clipped(0, 1),
         }
-        problems = map(logistic_problem, {**scalers, "none": Scaling.centred(sums)}.values())
-        models = dict(zip(scalers, fit_logistic_models(blocks, list(problems))))
+        problems = [logistic_problem(scaler) for scaler in {**scalers, "none": Scaling.centred(sums)}.values()]
+        models = dict(zip(scalers, fit_logistic_models(blocks, problems)))
 
-    # Scaling carries percentiles along, but clipping can change what lies between two neighbouring values.
-    unit = {f"unit_{name}": F.expr(sql) for name, sql in zip(FEATURES, scalers["minmax"].sql(FEATURES))}
-    later, later_unit = np.hsplit(quantiles(production.withColumns(unit), [*FEATURES, *unit], [0.05, 0.5, 0.95]), 2)
-    outside = range_violations(production, FEATURES, low, high).agg(F.expr("sum(below + above)")).first()[0]
-    diagnostics = []
-    for name, scaler in scalers.items():
-        means = (sums.mean - scaler.centre) / scaler.scale
-        deviation = np.sqrt((np.diag(sums.covariance) / scaler.scale**2).mean() + means.var())
-        clips = name == "minmax"
-        drift = percentile_drift(scaler.apply(np.array([p5, median, p95])), later_unit if clips else scaler.apply(later))
-        norm = np.linalg.norm(models[name].weights)
-        diagnostics.append((name, norm, round(means.mean(), 6) + 0.0, deviation, drift, outside if clips else None))
-
-    scored = _production_scores(rows.withColumn("extreme", outside_ranges(FEATURES, p1, p99)), models, "scaler")
-    scored = checkpoint(scored.select("scaler", "y_true", "score", "extreme"))
-    quality = checkpoint(_quality(scored, "scaler"))
-    errors = error_breakdown(scored, "y_true", "score", "extreme", ["scaler"])
+    flagged = rows.withColumn("extreme", outside_ranges(FEATURES, percentile[1], percentile[99]))
+    scored = checkpoint(_production_scores(flagged, models, "scaler").select("scaler", "y_true", "score", "extreme"))
+    quality, effects, errors = concurrently(
+        spark,
+        lambda: checkpoint(_quality(scored, "scaler")),
+        lambda: _scaler_effects(in_stage(rows, PROD), scalers, sums, percentile),
+        error_breakdown(scored, "y_true", "score", "extreme", ["scaler"]).collect,
+    )
     JobOutput(spark, "scaler_comparison", output_dir).report(
         confusion=quality.select("scaler", "tn", "fp", "fn", "tp"),
         largest_weights={name: largest_weights(FEATURES, model.weights) for name, model in models.items()},
-        extreme_error_rate=lambda: {row.scaler: row.extreme_error_rate for row in errors.collect()},
+        extreme_error_rate={row.scaler: row.extreme_error_rate for row in errors},
     )
-    transforms = local_frame(
-        spark,
-        diagnostics,
-        "scaler string, coef_norm double, train_mean double, train_std double, percentile_drift double, clip_count bigint",
+    norm = map_values("scaler", {name: float(np.linalg.norm(model.weights)) for name, model in models.items()})
+    return effects.join(quality, "scaler", "left").select(
+        "scaler", "accuracy", "roc_auc", "log_loss", norm.alias("coef_norm"), *effects.columns[1:]
     )
-    return transforms.join(quality, "scaler", "left").select("scaler", "accuracy", "roc_auc", "log_loss", *transforms.columns[1:])
 
 
 def multiclass_logistic_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

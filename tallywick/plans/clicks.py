@@ -40,8 +40,8 @@ TEST_SHARE = 0.2
 
 
 def _labelled_visits(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    visits = read_table(spark, data_dir, "ad_visits", spread).where(all_finite(BEHAVIOUR)).where("clicked_on_ad IN (0, 1)")
-    return visits.select("row_no", F.col("clicked_on_ad").alias("label"), *BEHAVIOUR)
+    visits = read_table(spark, data_dir, "ad_visits", spread).withColumnRenamed("clicked_on_ad", "label")
+    return visits.where(all_finite(BEHAVIOUR)).where("label IN (0, 1)").select("row_no", "label", *BEHAVIOUR)
 
 
 def anova_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +101,19 @@ def resampling_assignments(spark: SparkSession, data_dir: str, seed: int = SEED)
     )
 
 
+def _test_set_bits(splits: Sequence[tuple[str, int]]) -> Column:
+    """A number whose bit ``i`` tells whether a row of ``with_resampling`` is in the test set of split ``i``."""
+    tests = [f"{name} = {i}" if name.endswith("kfold") else f"substr({name}, {i + 1}, 1) = '1'" for name, i in splits]
+    return F.expr(" | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests)))
+
+
+def _training_fences(visits: DataFrame, splits: int) -> list[Fences]:
+    """The outlier fences of each split's training rows, all from the same passes."""
+    copies = visits.withColumn("split", F.expr(f"explode(sequence(0, {splits - 1}))"))
+    quartiles = quantiles_by(copies.where("getbit(tests, split) = 0"), BEHAVIOUR, [0.25, 0.75], ["split"])
+    return [Fences(BEHAVIOUR, *quartiles[(split,)]) for split in range(splits)]
+
+
 def _in_test_set(split: int, wanted: bool) -> RowWeights:
     return lambda block: (block.tests >> split & 1) == wanted
 
@@ -113,14 +126,11 @@ def click_cross_validation(spark: SparkSession, data_dir: str, output_dir: str |
     """
     out = JobOutput(spark, "click_cross_validation", output_dir)
     splits = [(scheme, number) for scheme, count in SCHEMES.items() for number in range(count)]
-    tested = [f"{name} = {i}" if name.endswith("kfold") else f"substr({name}, {i + 1}, 1) = '1'" for name, i in splits]
     visits = checkpoint(with_resampling(_labelled_visits(spark, data_dir, spread=True), "row_no", "label"))
     out.table("test_membership", visits.select("row_no", *SCHEMES))
-    visits = visits.withColumn("tests", F.expr(" + ".join(f"if({test}, {1 << i}L, 0L)" for i, test in enumerate(tested))))
+    visits = visits.withColumn("tests", _test_set_bits(splits))
 
-    training = visits.withColumn("split", F.expr(f"explode(sequence(0, {len(splits) - 1}))")).where("getbit(tests, split) = 0")
-    quartiles = quantiles_by(training, BEHAVIOUR, [0.25, 0.75], ["split"])
-    fences = [Fences(BEHAVIOUR, *quartiles[(i,)]) for i in range(len(splits))]
+    fences = _training_fences(visits, len(splits))
     with Blocks(visits, BEHAVIOUR, y="label", tests="tests") as blocks:
         raw = Scaling.centred(*block_moments(blocks))
         problems = [
@@ -141,7 +151,9 @@ def click_cross_validation(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def logistic_penalty_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None, fold_count: int = 5) -> DataFrame:
+def logistic_penalty_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fold_count: int = 5
+) -> DataFrame:
     """Choose the click model's inverse penalty ``c`` among ten by stratified cross-validation on consecutive folds.
 
     Reports the coefficients of the chosen model, refitted on all visits.
@@ -152,7 +164,9 @@ def logistic_penalty_selection(spark: SparkSession, data_dir: str, output_dir: s
     training = [outside_fold(each) for each in (*range(fold_count), HELD_OUT)]
     with Blocks(visits, BEHAVIOUR, y="label", fold=fold) as blocks:
         scalings = map(Scaling.standard, block_moments(blocks, *training))
-        problems = [logistic_problem(scaling, 1 / c, rows) for scaling, rows in zip(scalings, training) for c in strengths]
+        problems = [
+            logistic_problem(scaling, 1 / c, rows) for scaling, rows in zip(scalings, training) for c in strengths
+        ]
         models = fit_logistic_models(blocks, problems)
         tested, refits = models[: -len(strengths)], models[-len(strengths) :]
         _, shares = accuracies(blocks, [(model, in_fold(i // len(strengths))) for i, model in enumerate(tested)])

@@ -38,18 +38,26 @@ def principal_components(spark: SparkSession, data_dir: str, components: int = 1
     )
 
 
-def pca_multiclass_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, components: int = 10) -> DataFrame:
+def pca_multiclass_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, components: int = 10
+) -> DataFrame:
     """Classify the labelled vectors by a multinomial model on their leading principal components.
 
     Components and model both come from the training rows. Reports the test accuracy and the explained variance.
     """
-    vectors, vector = with_holdout(_sound_vectors(spark, data_dir).where("label IS NOT NULL"), ["vec_id"]), F.col("embedding")
-    pca = PrincipalComponents.fit(moments(rows_of(vectors, TRAIN), vector, WIDTH), components)
-    model = fit_multinomial(rows_of(vectors, TRAIN), vector, "label", pca, components)
+    vectors = with_holdout(_sound_vectors(spark, data_dir).where("label IS NOT NULL"), ["vec_id"])
+    train, vector = rows_of(vectors, TRAIN), F.col("embedding")
+    pca = PrincipalComponents.fit(moments(train, vector, WIDTH), components)
+    model = fit_multinomial(train, vector, "label", pca, components)
     scored = vectors.withColumn("chances", matrix_column(model.probabilities, vector, vector=True)).select(
-        "vec_id", "label", "split", model.likeliest("chances").alias("prediction"), F.array_max("chances").alias("probability")
+        "vec_id",
+        "label",
+        "split",
+        model.likeliest("chances").alias("prediction"),
+        F.array_max("chances").alias("probability"),
     )
     JobOutput(spark, "pca_multiclass_model", output_dir).report(
-        test_accuracy=accuracy(rows_of(scored, TEST), "label", "prediction").first()[0], explained_ratio=pca.explained_ratio
+        test_accuracy=accuracy(rows_of(scored, TEST), "label", "prediction").first()[0],
+        explained_ratio=pca.explained_ratio,
     )
     return scored

@@ -17,7 +17,15 @@ from tallywick.models.kmeans import fit_kmeans, with_clusters
 from tallywick.models.linear import Scaling
 from tallywick.models.logistic import block_moments
 from tallywick.models.silhouette import mean_silhouette
-from tallywick.models.svm import Kernel, KernelFeatures, KernelModel, Margin, draw_landmarks, fit_margins, kernel_accuracies
+from tallywick.models.svm import (
+    Kernel,
+    KernelFeatures,
+    KernelModel,
+    Margin,
+    draw_landmarks,
+    fit_margins,
+    kernel_accuracies,
+)
 from tallywick.models.tuning import HELD_OUT, best_position, in_fold, outside_fold, search_results
 from tallywick.operators.blocks import Blocks, matrix_column
 from tallywick.operators.bounded import local_frame
@@ -101,7 +109,10 @@ def driver_density_clusters(spark: SparkSession, data_dir: str, radius: float =
 
 
 def density_parameter_search(
-    spark: SparkSession, data_dir: str, eps_tenths: Sequence[int] = range(1, 7), min_samples: Sequence[int] = range(1, 11)
+    spark: SparkSession,
+    data_dir: str,
+    eps_tenths: Sequence[int] = range(1, 7),
+    min_samples: Sequence[int] = range(1, 11),
 ) -> DataFrame:
     """Try a grid of radii and neighbour counts for density clustering, and choose the pair with the best silhouette.
 
@@ -113,7 +124,10 @@ def density_parameter_search(
     counts = patches.groupBy(by).agg(F.count_distinct("label"), F.expr("sum(if(label IS NULL, weight, 0))"))
     scores = mean_silhouette(patches, found.axes, "label", by, "weight", "spread")
     measured = {row[:2]: row[2:] for row in counts.join(scores, by).collect()}
-    grid = [(tenths, count, *measured.get((tenths / 10, count), (0, 0, None))) for tenths, count in product(eps_tenths, min_samples)]
+    grid = [
+        (tenths, count, *measured.get((tenths / 10, count), (0, 0, None)))
+        for tenths, count in product(eps_tenths, min_samples)
+    ]
     chosen = best_position(np.array([row[-1] for row in grid], dtype=float))
     return local_frame(
         spark,
@@ -145,7 +159,8 @@ def kernel_svm_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     models = _fit_kernels(rows_of(rows, TRAIN), kernels)
     margins = {kernel.name: matrix_column(model.margins, HABITS) for kernel, model in zip(kernels, models)}
     scored = stack_variants(rows.withColumns(margins), {name: F.col(name) for name in margins}, "kernel", "margin")
-    scored = scored.select("kernel", KEY, "label", "split", "margin", predicted("margin", 0.0, strict=True).alias("prediction"))
+    scored = scored.select("kernel", KEY, "label", "split", "margin")
+    scored = scored.withColumn("prediction", predicted("margin", 0.0, strict=True))
     shares = accuracy(rows_of(scored, TEST), "label", "prediction", by=["kernel"])
     JobOutput(spark, "kernel_svm_comparison", output_dir).report(test_accuracy=dict(shares.collect()))
     return scored
@@ -162,9 +177,11 @@ def svm_grid_search(spark: SparkSession, data_dir: str, gamma: float = 0.06, fol
         runs = list(product(mappings, penalties, folds))
         models = fit_margins(blocks, [Margin(mapping, c, outside_fold(fold)) for mapping, c, fold in runs])
         shares = kernel_accuracies(blocks, [(model, in_fold(fold)) for model, (*_, fold) in zip(models, runs)])
+    # One row per candidate, in the order of preference on ties, and one column per fold.
     shares = shares.reshape(len(names), len(penalties), -1).transpose(1, 0, 2).reshape(-1, len(folds))
     results = search_results([(name, c) for c, name in product(penalties, names)], shares)
-    return local_frame(spark, results, "kernel string, c int, mean_accuracy double, chosen boolean, test_accuracy double")
+    schema = "kernel string, c int, mean_accuracy double, chosen boolean, test_accuracy double"
+    return local_frame(spark, results, schema)
 
 
 def decision_region_grid(spark: SparkSession, data_dir: str, step: float = 0.02) -> DataFrame:

@@ -35,8 +35,8 @@ def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, column in PRIMARY_KEYS
     ]
     for (table, column), (parent, parent_column) in FOREIGN_KEYS.items():
-        orphans = orphan_keys(read_table(spark, data_dir, table), column, read_table(spark, data_dir, parent), parent_column)
-        findings.append(labelled(orphans, table, column, "orphan"))
+        children, parents = read_table(spark, data_dir, table), read_table(spark, data_dir, parent)
+        findings.append(labelled(orphan_keys(children, column, parents, parent_column), table, column, "orphan"))
     return reduce(DataFrame.union, findings).select("table_name", "column_name", "key_value", "problem", "row_count")
 
 

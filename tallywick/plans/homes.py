@@ -77,7 +77,8 @@ def home_price_regression(spark: SparkSession, data_dir: str, output_dir: str |
     homes = with_holdout(checkpoint(_clean_homes(spark, data_dir)), ["row_no"])
     homes = Fences.fit(rows_of(homes, TRAIN), capped).cap(homes)
     sums = moments(rows_of(homes, TRAIN), [*features, "price"])
-    model = least_squares(sums, Scaling.standard(features_of(sums), [name in ("living_area", "age") for name in features]))
+    scaling = Scaling.standard(features_of(sums), only=[name in ("living_area", "age") for name in features])
+    model = least_squares(sums, scaling)
     scored = homes.select("row_no", "split", "price", model.margin(features).alias("prediction"))
     errors = regression_metrics(scored, "price", "prediction", len(features), by=["split"]).collect()
     out = JobOutput(spark, "home_price_regression", output_dir)

@@ -238,7 +238,9 @@ def ridge_alpha_selection(
     return local_frame(spark, rows, "candidate int, alpha double, mean_r2 double, chosen boolean, test_r2 double")
 
 
-def elastic_net_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None, fold_count: int = 5) -> DataFrame:
+def elastic_net_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fold_count: int = 5
+) -> DataFrame:
     """Choose the elastic net's mix among seven and its penalty along a path of 100, by cross-validated error.
 
     Reports the production R2 of the chosen pair, refitted on all training rows.
@@ -254,7 +256,10 @@ def elastic_net_selection(spark: SparkSession, data_dir: str, output_dir: str |
         tenths, _, alpha, _ = grid[chosen]
         model = elastic_net(train, alpha, tenths / 10)
         JobOutput(spark, "elastic_net_selection", output_dir).report(
-            alpha=alpha, l1_ratio=tenths / 10, coefficients=model.coefficients(FEATURES), prod_r2=r_squared(model, production)
+            alpha=alpha,
+            l1_ratio=tenths / 10,
+            coefficients=model.coefficients(FEATURES),
+            prod_r2=r_squared(model, production),
         )
     rows = [(*point, i == chosen) for i, point in enumerate(grid)]
     return local_frame(spark, rows, "l1_tenths int, step int, alpha double, mean_mse double, chosen boolean")

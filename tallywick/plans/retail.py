@@ -85,8 +85,8 @@ def retail_top_customers(spark: SparkSession, data_dir: str, count: int = 15) ->
     customers = pairs.groupBy("customer_id").agg(F.expr("string(NULL) AS country"), F.sum("cents").alias("cents"))
 
     def best(totals: DataFrame, scope: str) -> DataFrame:
-        leaders = top_k(totals, [-F.col("cents"), "customer_id", "country"], count)
-        return leaders.selectExpr(f"'{scope}' AS scope", "place", "customer_id", "country", "cents / 100 AS total_sales")
+        leaders = top_k(totals, [-F.col("cents"), "customer_id", "country"], count).withColumn("scope", F.lit(scope))
+        return leaders.selectExpr("scope", "place", "customer_id", "country", "cents / 100 AS total_sales")
 
     return best(customers, "customer").union(best(pairs, "customer_country"))
 
@@ -120,7 +120,8 @@ def customer_price_maps(spark: SparkSession, data_dir: str, threshold: float = 1
     Lines are first reduced to one per customer and product, so a map never outgrows the product range.
     """
     lines = read_table(spark, data_dir, "retail_lines").where(F.isnotnull("customer_id") & all_finite(["unit_price"]))
-    last = last_by_key(lines, ["customer_id", "stock_code"], ["invoice_date", "invoice_no", "unit_price"], ["unit_price"])
+    recency = ["invoice_date", "invoice_no", "unit_price"]
+    last = last_by_key(lines, ["customer_id", "stock_code"], recency, values=["unit_price"])
     prices = F.map_from_entries(F.collect_list(F.struct("stock_code", "unit_price")))
     maps = last.groupBy("customer_id").agg(prices.alias("prices")).withColumn("top", top_entries("prices", count))
     return maps.select(

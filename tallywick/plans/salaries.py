@@ -138,8 +138,9 @@ def salary_model_comparison(spark: SparkSession, data_dir: str, output_dir: str
     line = least_squares(sums[TRAIN].select([0, -1]))
 
     tested = {"full": (full, sums[TEST]), "line": (line, sums[TEST].select([0, -1])), "ridge": (shrunk, sums[TEST])}
+    errors = {name: {"r2": r_squared(*pair), "rmse": mean_squared_error(*pair) ** 0.5} for name, pair in tested.items()}
     JobOutput(spark, "salary_model_comparison", output_dir).report(
-        test={name: {"r2": r_squared(*pair), "rmse": mean_squared_error(*pair) ** 0.5} for name, pair in tested.items()},
+        test=errors,
         full_coefficients=dict(sorted(zip(features, full.weights), key=lambda item: -item[1])),
         line={"slope": line.weights[0], "intercept": line.bias},
     )

@@ -25,7 +25,16 @@ from tallywick.operators.evaluation import (
 )
 from tallywick.operators.splits import TEST, VALIDATION, Cut, assign_parts, rows_of, shuffled
 from tallywick.operators.thresholds import grid_auc, pick_thresholds, sweep_thresholds
-from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, in_stage, labelled_rows, logged_scores, sound_rows, with_features
+from tallywick.plans.feature_log import (
+    FEATURES,
+    PROD,
+    TRAIN,
+    in_stage,
+    labelled_rows,
+    logged_scores,
+    sound_rows,
+    with_features,
+)
 from tallywick.plans.serving import LOGISTIC_MODEL, served_file
 from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
@@ -48,9 +57,10 @@ MISS_COST = 10
 
 def threshold_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate the logged scores at 501 thresholds, mark the best for recall, cost and F1, and export the sweep."""
-    sweep = checkpoint(sweep_thresholds(logged_scores(spark, data_dir), "y_true", "y_score", false_negative_cost=MISS_COST))
-    marks = {f"best_for_{policy}": F.col("threshold").eqNullSafe(best) for policy, best in pick_thresholds(sweep).items()}
-    marked = sweep.withColumns(marks)
+    scores = logged_scores(spark, data_dir)
+    sweep = checkpoint(sweep_thresholds(scores, "y_true", "y_score", false_negative_cost=MISS_COST))
+    chosen = pick_thresholds(sweep)
+    marked = sweep.withColumns({f"best_for_{name}": F.col("threshold").eqNullSafe(chosen[name]) for name in chosen})
     JobOutput(spark, "threshold_sweep", output_dir).csv("threshold_sweep", marked)
     return marked
 
@@ -105,7 +115,11 @@ def margin_robustness(
 
 
 def threshold_policy_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None, policy_version: str = "1.0"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    policy_version: str = "1.0",
 ) -> DataFrame:
     """Score the labelled rows with the served model, and publish the best of 19 thresholds by F1.
 
@@ -127,7 +141,10 @@ def threshold_policy_build(
         sweep=lambda: out.csv("threshold_sweep", sweep.select(measures)),
     )
     return sweep.select(
-        "step", *measures, (F.col("threshold") == best).alias("chosen"), F.lit(area).cast("double").alias("validation_auc")
+        "step",
+        *measures,
+        (F.col("threshold") == best).alias("chosen"),
+        F.lit(area).cast("double").alias("validation_auc"),
     )
 
 

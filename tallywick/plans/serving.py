@@ -66,5 +66,8 @@ def logistic_request_scoring(
     scored = score_requests(_requests(spark, data_dir, ["logistic"]), "body", served)
     answers = scored.select("request_id", "accepted", sigmoid("margin").alias("probability")).distinct()
     return apply_policies(answers, [policy]).select(
-        *answers.columns, "label", F.when(F.col("accepted"), served.model_version).alias("model_version"), "threshold_version"
+        *answers.columns,
+        "label",
+        F.when(F.col("accepted"), served.model_version).alias("model_version"),
+        "threshold_version",
     )

@@ -17,5 +17,5 @@ SELECT *,
            AND row_number() OVER (ORDER BY efficiency_score DESC NULLS LAST, cost DESC, campaign) = 1 AS to_scale,
        efficiency_score IS NOT NULL
            AND row_number() OVER (ORDER BY efficiency_score NULLS LAST, cost DESC, campaign) = 1 AS to_pause,
-       CASE WHEN ctr < 0.01 THEN 'pause' WHEN ctr > 0.05 THEN 'scale' WHEN ctr IS NOT NULL THEN 'review' END AS ctr_action
+       CASE WHEN ctr < 0.01 THEN 'pause' WHEN ctr <= 0.05 THEN 'review' WHEN ctr > 0.05 THEN 'scale' END AS ctr_action
 FROM rated

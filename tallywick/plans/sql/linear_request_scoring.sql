@@ -3,7 +3,8 @@ WITH bodies AS (
     FROM score_requests
 ),
 parsed AS (
-    SELECT *, json_type(document, '$.features[*]') AS types, json_extract_string(document, '$.schema_version') AS version,
+    SELECT *, json_type(document, '$.features[*]') AS types,
+           json_extract_string(document, '$.schema_version') AS version,
            try_cast(json_extract_string(document, '$.features[*]') AS DOUBLE[]) AS features
     FROM bodies
 ),

@@ -15,7 +15,8 @@ sections AS (
     FROM sheet
     QUALIFY place <= 5
     UNION ALL
-    SELECT 'education', row_number() OVER (ORDER BY count(*) DESC, education_level NULLS LAST), education_level, count(*)
+    SELECT 'education', row_number() OVER (ORDER BY count(*) DESC, education_level NULLS LAST),
+           education_level, count(*)
     FROM sheet
     GROUP BY education_level
     UNION ALL

@@ -112,10 +112,11 @@ def employee_pay_comparisons(spark: SparkSession, data_dir: str, colleague: str
     employees = read_table(spark, data_dir, "employees").select("emp_id", "emp_name", "dept", "salary")
     paid = employees.where(all_finite(["salary"]))
     means = paid.groupBy("dept").agg(steady_mean("salary").alias("dept_mean"))
+    namesakes = employees.where(F.col("emp_name") == colleague)
     benchmarks = {
         "above_dept": F.col("dept_mean"),
         "above_company": overall(paid, steady_mean("salary")),
-        "above_colleague": overall(employees.where(F.col("emp_name") == colleague), F.min_by(finite("salary"), "emp_id")),
+        "above_colleague": overall(namesakes, F.min_by(finite("salary"), "emp_id")),
     }
     flags = {name: holds(F.col("salary") > benchmark) for name, benchmark in benchmarks.items()}
     return lookup_join(paid, means, ["dept"], "left").withColumns(flags).where(" OR ".join(flags)).drop("dept_mean")
@@ -129,8 +130,10 @@ def employee_record_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     records = checkpoint(_distinct_records(spark, data_dir).where("emp_id IS NOT NULL"))
     means = records.groupBy("emp_id").agg(F.avg("recorded_salary").alias("mean_recorded"), F.lit(True).alias("listed"))
     employees = read_table(spark, data_dir, "employees").select("emp_id", "emp_name", "city")
-    people = checkpoint(with_group_aggregates(employees, ["city"], city_headcount=F.count("*")).join(means, "emp_id", "left"))
-    listing = lookup_join(records, people, ["emp_id"]).unionByName(people.where("listed IS NULL"), allowMissingColumns=True)
+    counted = with_group_aggregates(employees, ["city"], city_headcount=F.count("*"))
+    people = checkpoint(counted.join(means, "emp_id", "left"))
+    unlisted = people.where("listed IS NULL")
+    listing = lookup_join(records, people, ["emp_id"]).unionByName(unlisted, allowMissingColumns=True)
     return listing.select(
         "emp_id",
         "serial_no",

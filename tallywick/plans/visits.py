@@ -38,7 +38,9 @@ CSV_HEADER = [
 ]
 
 
-def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "ad_visits") -> DataFrame:
+def table_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "ad_visits"
+) -> DataFrame:
     """Give the type, missing and distinct values and mode of each column; report the first and last five rows."""
     rows = read_table(spark, data_dir, table)
     head, tail = head_and_tail(rows, rows.columns[0])
@@ -80,13 +82,18 @@ def click_log_report(spark: SparkSession, data_dir: str, output_dir: str | None
             F.expr("avg(area_income) AS mean_income"),
         )
     )
-    peak_hour = is_first(groups, [-F.col("clicks"), F.col("level").try_cast("int")], F.expr("dimension = 'hour'"))
-    longest = is_first(groups, [-F.col("mean_time"), "level"], F.expr("dimension = 'country' AND mean_time IS NOT NULL"))
-    return groups.withColumn("is_top", peak_hour | longest)
+    hours, countries = F.expr("dimension = 'hour'"), F.expr("dimension = 'country' AND mean_time IS NOT NULL")
+    peak_hour = is_first(groups, [-F.col("clicks"), F.col("level").try_cast("int")], among=hours)
+    longest_stay = is_first(groups, [-F.col("mean_time"), "level"], among=countries)
+    return groups.withColumn("is_top", peak_hour | longest_stay)
 
 
 def visit_csv_round_trip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, infer_types: bool = False, drop_index: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    infer_types: bool = False,
+    drop_index: bool = False,
 ) -> DataFrame:
     """Export the click log as CSV, replacing any earlier export, and return what the files give when read back."""
     out = JobOutput(spark, "visit_csv_round_trip", output_dir)

@@ -18,7 +18,9 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 # State that grows with the rows is kept off the heap.
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -33,8 +35,8 @@ def read_feed(out: JobOutput, data_dir: str, table: str, batches: int = 3) -> Da
     spark, folder = out.spark, table_path(data_dir, table)
     if not _data_files(spark, folder):
         folder = out.versions("landing").latest() or _land(out, read_table(spark, data_dir, table), batches)
-    files = len(_data_files(spark, folder))
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    files_per_batch = math.ceil(len(_data_files(spark, folder)) / batches)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def _data_files(spark: SparkSession, folder: str) -> list[str]:

@@ -77,7 +77,11 @@ def _policies(spark: SparkSession, policy_dir: str | None) -> list[ThresholdPoli
 
 
 def stream_request_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None, policy_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    policy_dir: str | None = None,
 ) -> DataFrame:
     """Answer each request to the logistic service once, under the policy that was in effect when it was received.
 

@@ -129,7 +129,9 @@ def distances(a, b):
 def silhouette(points, labels) -> float:
     _, own, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     membership = np.eye(len(sizes))[own]
-    sums = np.vstack([distances(chunk, points) @ membership for chunk in np.array_split(points, 1 + len(points) // 200)])
+    sums = np.vstack(
+        [distances(chunk, points) @ membership for chunk in np.array_split(points, 1 + len(points) // 200)]
+    )
     a = sums[np.arange(len(own)), own] / np.maximum(sizes[own] - 1, 1)
     b = np.where(membership > 0, np.inf, sums / sizes).min(axis=1)
     return np.where(sizes[own] > 1, (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0).mean()

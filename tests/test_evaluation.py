@@ -16,7 +16,15 @@ from tallywick.operators.evaluation import Roc, class_report, confusion_matrix,
 from tallywick.operators.thresholds import grid_auc, pick_thresholds, sweep_thresholds
 from tests.tables import columns_frame, frame, rows_frame
 
-MODEL = {"model_version": "1", "schema_version": "v", "n_features": 2, "weights": [2, -1], "bias": -0.4, "mu": [1, 0], "sigma": [2, 1]}
+MODEL = {
+    "model_version": "1",
+    "schema_version": "v",
+    "n_features": 2,
+    "weights": [2, -1],
+    "bias": -0.4,
+    "mu": [1, 0],
+    "sigma": [2, 1],
+}
 
 
 def test_scores_on_and_beside_every_threshold_fall_on_the_right_side(spark):
@@ -33,7 +41,8 @@ def test_tied_scores_count_half_and_one_class_has_no_area(spark):
     assert dict(roc.area().collect()) == {"tied": 0.75, "lone": None}
     lone = frame(roc.points().where("model = 'lone'"), "point")
     assert lone[["threshold", "tpr", "fpr"]].to_numpy().tolist() == [[0.7, 0, 0], [0.2, 0.5, 0], [-math.inf, 1, 0]]
-    assert dict(grid_auc(sweep_thresholds(rows, "y", "p", 10, ["model"]), ["model"]).collect()) == {"tied": 0.75, "lone": None}
+    found = dict(grid_auc(sweep_thresholds(rows, "y", "p", 10, ["model"]), ["model"]).collect())
+    assert found == {"tied": 0.75, "lone": None}
 
 
 def test_a_sweep_without_rows_meets_no_recall_target(spark):
@@ -59,12 +68,15 @@ def test_each_request_gets_the_first_rule_that_it_breaks(spark):
 
     sound = body("[1, 2]")
     cases = {
-        None: [sound, f"\n {sound} ", sound.ljust(8192), body("[-999999.9, 1e-400]", rest=', "extra": {"features": []}')],
+        None: [
+            sound, f"\n {sound} ", sound.ljust(8192), body("[-999999.9, 1e-400]", rest=', "extra": {"features": []}')
+        ],
         "too_large": [sound.ljust(8193), body("[1, 2]", rest=f', "note": "{"é" * 4100}"')],
         "malformed": [
             *(None, "", "null", "7", '"text"', f"[{sound}]", sound[:-1], sound.replace('"', "'")),
             *(sound + tail for tail in (" x", "]", "}", ",{}", sound, ',{"_seal":"1"}]')),
-            *map(body, ("[]", "null", "3", '["1", 2]', '["NaN", 2]', "[null, 2]", "[null]", "[true, 2]", "[[1], 2]", "[01, 2]")),
+            *map(body, ("[]", "null", "3", '["1", 2]', '["NaN", 2]', '["Infinity"]', '[NaN, "NaN"]')),
+            *map(body, ("[null, 2]", "[null]", "[NaN, null]", "[true, 2]", "[[1], 2]", "[01, 2]", '["", 2]')),
             *(body("[1, 2]", version) for version in ("1.0", "null", '["v"]')),
         ],
         "not_finite": [body("[NaN]", '"w"'), body("[1, Infinity]"), body("[-Infinity, 1]"), body("[1e999, 1]")],
@@ -72,14 +84,17 @@ def test_each_request_gets_the_first_rule_that_it_breaks(spark):
         "wrong_length": [body("[1e7]"), body("[1, 2, 3]")],
         "magnitude": [body("[1e6, 0]"), body("[0, -1000000]"), body(f"[{'9' * 50}, 0.{'1' * 37}]")],
     }
-    rows = rows_frame(spark, [(text, error) for error, texts in cases.items() for text in texts], "body string, expected string")
+    rows = rows_frame(
+        spark, [(text, error) for error, texts in cases.items() for text in texts], "body string, expected string"
+    )
     assert validate_requests(rows, "body", "v", 2).where("NOT error <=> expected").collect() == []
 
 
 def test_scoring_follows_the_file_and_rejects_an_overflow(spark):
     bodies = [(json.dumps({"schema_version": "v", "features": features}),) for features in ([1, 0], [5, 1e5], [1])]
     served = ServedModel.parse(json.dumps({**MODEL, "sigma": [2, 1e-305]}).encode())
-    result = score_requests(rows_frame(spark, bodies, "body string"), "body", served).select("accepted", "error", sigmoid("margin"))
+    scored = score_requests(rows_frame(spark, bodies, "body string"), "body", served)
+    result = scored.select("accepted", "error", sigmoid("margin"))
     assert result.collect() == [
         (True, None, pytest.approx(0.401312, abs=1e-6)),
         (False, "prediction_not_finite", None),
@@ -89,7 +104,15 @@ def test_scoring_follows_the_file_and_rejects_an_overflow(spark):
 
 @pytest.mark.parametrize(
     "change",
-    [{"bias": None}, {"n_features": 3}, {"n_features": 0}, {"mu": [1]}, {"sigma": [1, 0]}, {"weights": [1, math.nan]}, {"bias": "1"}],
+    [
+        {"bias": None},
+        {"n_features": 3},
+        {"n_features": 0},
+        {"mu": [1]},
+        {"sigma": [1, 0]},
+        {"weights": [1, math.nan]},
+        {"bias": "1"},
+    ],
 )
 def test_a_flawed_model_file_is_refused(change):
     with pytest.raises(InvalidArtifact):
@@ -103,7 +126,9 @@ def test_a_flawed_model_is_not_exported(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("change", [{"threshold": 1.01}, {"threshold": math.nan}, {"policy_version": None}, {"effective_from": "soon"}])
+@pytest.mark.parametrize(
+    "change", [{"threshold": 1.01}, {"threshold": math.nan}, {"policy_version": None}, {"effective_from": "soon"}]
+)
 def test_a_flawed_policy_is_refused(change):
     assert ThresholdPolicy.parse(b'{"policy_version": "1", "threshold": 0}').metric_used == "unknown"
     with pytest.raises(InvalidArtifact):

@@ -78,7 +78,7 @@ def test_a_saved_chain_gives_the_same_rows_and_is_checked_on_loading(spark, tmp_
 
 @pytest.mark.parametrize("literal_levels", [1_000, 1])
 def test_ordinal_codes_follow_code_points_however_many_levels_there_are(spark, literal_levels):
-    texts = ["b", "B", "\U0001f600", "￮", None, "unseen"]
+    texts = ["b", "B", "\U0001f600", "\uffee", None, "unseen"]
     rows = rows_frame(spark, list(enumerate(texts)), "id int, `the level` string")
     encoder = OrdinalEncoder.fit(rows.where("id < 5"), ["the level"], literal_levels)
     assert frame(encoder.transform(rows), "id")["the level"].tolist() == [1, 0, 3, 2, -1, -1]
@@ -101,9 +101,15 @@ def test_drift_beyond_the_training_range_is_not_hidden(spark):
 
 
 def test_undefined_feature_scores_are_missing_and_rank_last(spark):
-    rows = rows_frame(spark, [(0, 1, 0.1), (0, 3, 0.1), (1, 5, 0.1), (1, 7, 0.1)], "label int, useful double, flat double")
+    rows = rows_frame(
+        spark, [(0, 1, 0.1), (0, 3, 0.1), (1, 5, 0.1), (1, 7, 0.1)], "label int, useful double, flat double"
+    )
     assert anova_f(rows, ["useful", "flat"], "label").collect() == [("useful", 4, 8, 1), ("flat", 4, None, 2)]
     a, b, c = np.random.default_rng(0).normal(size=(3, 50))
     assert np.isnan(variance_inflation(Moments.of(np.column_stack([a, b, a - b, c])))).tolist() == [True] * 3 + [False]
-    assert np.isnan(regression_f(Moments.of(np.column_stack([a, b, np.ones(50), 2 * a])))).tolist() == [True, False, True]
-    assert_allclose(variance_inflation(Moments.of(np.column_stack([a + 9, b])), centred=True), 1 / (1 - np.corrcoef(a, b)[0, 1] ** 2))
+    found = np.isnan(regression_f(Moments.of(np.column_stack([a, b, np.ones(50), 2 * a])))).tolist()
+    assert found == [True, False, True]
+    assert_allclose(
+        variance_inflation(Moments.of(np.column_stack([a + 9, b])), centred=True),
+        1 / (1 - np.corrcoef(a, b)[0, 1] ** 2),
+    )

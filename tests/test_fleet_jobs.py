@@ -49,7 +49,9 @@ def test_choosing_k(spark, data_dir, points):
         assert clusters["size"].tolist() == np.bincount(distance.argmin(axis=1)).tolist()
         assert_allclose(clusters.inertia, (distance.min(axis=1) ** 2).sum())
         assert clusters.inertia.max() <= 1.15 * slow.least_inertia(points, k)
-        assert_allclose(clusters.silhouette, slow.silhouette(points, distance.argmin(axis=1)) if k > 1 else np.nan, atol=0.005)
+        assert_allclose(
+            clusters.silhouette, slow.silhouette(points, distance.argmin(axis=1)) if k > 1 else np.nan, atol=0.005
+        )
 
 
 def test_density_clusters_are_exact(spark, data_dir, points):
@@ -69,7 +71,9 @@ def test_density_search(spark, data_dir, points):
             cluster, _ = slow.dbscan(neighbours, row.min_samples)
             assert (row.clusters, row.noise_points) == (cluster.max() + 1, (cluster < 0).sum())
             if row.min_samples in (1, 4, 10):
-                assert_allclose(row.silhouette, slow.silhouette(scaled, cluster) if np.ptp(cluster) else np.nan, atol=0.005)
+                assert_allclose(
+                    row.silhouette, slow.silhouette(scaled, cluster) if np.ptp(cluster) else np.nan, atol=0.005
+                )
 
 
 def test_linear_svm_is_near_the_least_objective(spark, data_dir, labelled):
@@ -98,7 +102,8 @@ def test_only_the_radial_kernel_separates_the_flag(spark, data_dir, labelled, tm
 def test_svm_grid_search(spark, data_dir):
     result = frame(fleet.svm_grid_search(spark, data_dir), "c", "kernel")
     assert len(result) == 40
-    assert result.index[result.chosen].tolist() == result.test_accuracy.dropna().index.tolist() == [result.mean_accuracy.idxmax()]
+    assert result.index[result.chosen].tolist() == [result.mean_accuracy.idxmax()]
+    assert result.chosen.equals(result.test_accuracy.notna())
     assert result.test_accuracy.max() >= 0.80
 
 

@@ -42,7 +42,8 @@ def test_division_by_zero_and_null(spark):
 
 
 def test_rounding(apply):
-    assert apply(lambda c: round_half_even(c, 2), [520 / 320, 203 / 200, 0.375, None], "double") == [1.62, 1.01, 0.38, None]
+    found = apply(lambda c: round_half_even(c, 2), [520 / 320, 203 / 200, 0.375, None], "double")
+    assert found == [1.62, 1.01, 0.38, None]
     assert apply(cents, [0.125, -0.125, 19.99, 0.0, math.nan, math.inf], "double") == [13, -13, 1999, 0, None, None]
 
 
@@ -64,26 +65,29 @@ def test_normal_quantiles_reach_far_into_both_tails(apply):
 
 
 def test_text_is_split_and_stripped_at_unicode_white_space(apply):
-    texts = ["  Big\tData　\n", "a​b", " ", None]
-    assert apply(lambda c: clean_text(c, {"\t": "_"}), texts, "string") == ["big_data", "a​b", "", None]
-    assert apply(words, texts, "string") == [["Big", "Data"], ["a​b"], [], []]
+    texts = ["\u00a0 Big\tData\u3000\n", "a\u200bb", " ", None]
+    assert apply(lambda c: clean_text(c, {"\t": "_"}), texts, "string") == ["big_data", "a\u200bb", "", None]
+    assert apply(words, texts, "string") == [["Big", "Data"], ["a\u200bb"], [], []]
 
 
 def test_only_plain_numbers_are_read(apply):
-    texts = [" 41 ", "+41.5", "-0.5", "41 yrs", "1e3", "NaN", ".5", "41\n", "٤١", "", None]
+    texts = [" 41 ", "+41.5", "-0.5", "41 yrs", "1e3", "NaN", ".5", "41\n", "\u0664\u0661", "", None]
     assert apply(parse_number, texts, "string") == [41, 41.5, -0.5] + [None] * 8
 
 
 def test_only_real_times_have_an_hour(apply):
     skipped_by_daylight_saving = "2025-03-09 02:30:00"
-    texts = [skipped_by_daylight_saving, "2025-02-30 10:15:00", "2025-03-04 24:00:00", "2025-3-4 5:00:00", "2025-03-04", ""]
+    texts = [
+        skipped_by_daylight_saving, "2025-02-30 10:15:00", "2025-03-04 24:00:00", "2025-3-4 5:00:00", "2025-03-04", ""
+    ]
     assert apply(hour_of_day, texts, "string") == [2] + [None] * 5
 
 
 def test_keywords_match_inside_words_unless_told_otherwise(apply):
     rules, titles = {"top": ["cto"], "next": ["director", "r&d (lab)"]}, ["DIRECTOR", "Group CTO", "cook", None]
     assert apply(lambda c: keyword_category(c, rules, "other"), titles, "string") == ["top", "top", "other", None]
-    assert apply(lambda c: keyword_category(c, rules, "other", True), titles, "string") == ["next", "top", "other", None]
+    found = apply(lambda c: keyword_category(c, rules, "other", True), titles, "string")
+    assert found == ["next", "top", "other", None]
 
 
 def test_recoding(apply):
@@ -91,12 +95,14 @@ def test_recoding(apply):
     assert apply(lambda c: map_values(c, {"Yes": 1}, default=0), texts, "string") == [1, 0, 0, 0]
     assert apply(lambda c: replace_values(c, {"?": None, "yes": "Yes"}), texts, "string") == ["Yes", "Yes", None, None]
     bands = [Band("low", 1), Band("medium", 2, closed=True)]
-    assert apply(lambda c: band_label(c, bands, "high"), [0, 1, 2, 3, None], "int") == ["low", "medium", "medium", "high", None]
+    found = apply(lambda c: band_label(c, bands, "high"), [0, 1, 2, 3, None], "int")
+    assert found == ["low", "medium", "medium", "high", None]
 
 
 def test_maps_from_lists_and_their_entries(spark):
     lists = [(["a", "b", "a", None, "c", "d"], [1, 5, 3, 4, 5]), ([], [1]), (["a"], None)]
-    maps = rows_frame(spark, lists, "keys array<string>, values array<int>").select(build_map("keys", "values").alias("m"))
+    rows = rows_frame(spark, lists, "keys array<string>, values array<int>")
+    maps = rows.select(build_map("keys", "values").alias("m"))
     assert maps.select(F.col("m"), entries_above("m", 3), top_entries("m", 2)).collect() == [
         ({"a": 3, "b": 5, "c": 5}, {"b": 5, "c": 5}, [("b", 5), ("c", 5)]),
         ({}, {}, []),

@@ -19,7 +19,7 @@ HOT_KEYS = {"campaign", "customer_id", "dept", "city", "o_custkey", "emp_id", "y
 WITH_COPIES = {"retail_lines", "claimants", "salary_records", "score_requests"}
 
 # Made-up awkward text.
-ODD_TEXTS = ["", " ", " pad \t", 'a,"b"\\', "line\r\nbreak\rend\n", "#", "\U0001f600", "￮", "null"]
+ODD_TEXTS = ["", " ", "\u00a0pad\u2003\t", 'a,"b"\\', "line\r\nbreak\rend\n", "#", "\U0001f600", "\uffee", "null"]
 
 
 def roughened(table: pa.Table, copies: bool, random: np.random.Generator) -> pa.Table:
@@ -61,5 +61,7 @@ def test_job_equals_its_sql_and_stays_distributed(spark, rough_dir, capsys, name
 
 
 @pytest.mark.parametrize("name", ["employee_pay_comparisons", "employee_record_listing", "campaign_box_statistics"])
-def test_job_gives_the_same_when_its_lookups_are_too_large_to_broadcast(spark, rough_dir, nothing_fits_a_broadcast, name):
+def test_job_gives_the_same_when_its_lookups_are_too_large_to_broadcast(
+    spark, rough_dir, nothing_fits_a_broadcast, name
+):
     assert_same_rows(all_jobs()[name](spark, rough_dir).toArrow(), run_duckdb(rough_dir, equivalent_sql()[name]))

@@ -95,7 +95,9 @@ def test_penalty_selection(spark, data_dir, visits, tmp_path):
         assert row.mean_accuracy == pytest.approx(np.mean(shares), rel=1e-12)
     assert result.index[result.chosen].tolist() == [result.mean_accuracy.idxmax()]
     refit = report(tmp_path)
-    assert_allclose(list(refit["coefficients"].values()), slow.logistic(slow.standardised(x, x), y, 1 / refit["c"]), atol=1e-8)
+    assert_allclose(
+        list(refit["coefficients"].values()), slow.logistic(slow.standardised(x, x), y, 1 / refit["c"]), atol=1e-8
+    )
 
 
 def test_a_trained_claim_model_scores_the_same_from_its_files(spark, data_dir, tmp_path):
@@ -123,7 +125,9 @@ def test_claim_batch_scoring(spark, data_dir):
     assert len(result) == len(rows.drop(columns="attorney").drop_duplicates())
 
     def inputs(part):
-        return np.column_stack([part[claims.FLAGS], slow.standardised(part[claims.AMOUNTS], train[claims.AMOUNTS].to_numpy())])
+        return np.column_stack(
+            [part[claims.FLAGS], slow.standardised(part[claims.AMOUNTS], train[claims.AMOUNTS].to_numpy())]
+        )
 
     expected = predict(slow.logistic(inputs(train), train.attorney.to_numpy()), inputs(result))
     assert_allclose(result.probability, expected, atol=1e-9)
@@ -157,7 +161,9 @@ def test_minibatch_descent_comes_close_to_the_optimum(spark, data_dir, stages, t
         return slow.log_loss(y, predict(point, z)) + point[:-1] @ point[:-1] / (2 * len(y))
 
     assert loss(model) <= 1.005 * loss(slow.logistic(z, y))
-    assert_allclose(result.probability[result.stage == "prod"], predict(model, slow.standardised(later_x, x)), atol=1e-7)
+    assert_allclose(
+        result.probability[result.stage == "prod"], predict(model, slow.standardised(later_x, x)), atol=1e-7
+    )
     assert report(tmp_path)["epochs"][-1]["loss"] == pytest.approx(loss(model))
 
 
@@ -167,7 +173,9 @@ def test_feed_influence(spark, data_dir, stages):
     trusted = (log.feed[log.stage == "train"] != "manual_upload").to_numpy()
     result = frame(classifiers.logistic_feed_influence(spark, data_dir), "model").set_index("model")
     everything = np.ones(len(y), bool)
-    for name, rows, penalty, limit in (("clean", trusted, 1, np.inf), ("exposed", everything, 0, np.inf), ("defended", everything, 0.1, 8)):
+    for name, rows, penalty, limit in (
+        ("clean", trusted, 1, np.inf), ("exposed", everything, 0, np.inf), ("defended", everything, 0.1, 8)
+    ):
         z, later_z = (np.clip(slow.standardised(part, x[rows]), -limit, limit) for part in (x[rows], later_x))
         p = predict(slow.logistic(z, y[rows], penalty), later_z)
         assert_allclose(result.loc[name], [rows.sum(), *quality(later_y, p), np.mean((p - later_y) ** 2)], rtol=1e-8)
@@ -223,7 +231,9 @@ def test_multiclass_probabilities(spark, data_dir, tmp_path):
     assert result.class_id.tolist() == classes.tolist() * prod.sum()
     assert_allclose(result.probability, expected.ravel(), atol=1e-9)
     truth = log.y_class[prod]
-    assert report(tmp_path)["prod_accuracy"] == pytest.approx((classes[expected.argmax(axis=1)] == truth)[truth.notna()].mean())
+    assert report(tmp_path)["prod_accuracy"] == pytest.approx(
+        (classes[expected.argmax(axis=1)] == truth)[truth.notna()].mean()
+    )
 
 
 def sound_embeddings(data_dir) -> pd.DataFrame:

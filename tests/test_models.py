@@ -145,11 +145,12 @@ def entropy(y) -> float:
 def test_every_split_of_a_tree_is_the_best_one(binned):
     packed, binning = binned
     bins = binning.apply(X)
-    for tree, impurity in zip(grow_trees(packed, binning, [TreeSettings(4), TreeSettings(3, "entropy")]), (gini, entropy)):
-        for node in tree.nodes():
+    trees = grow_trees(packed, binning, [TreeSettings(4), TreeSettings(3, "entropy")])
+    for tree, impurity in zip(trees, (gini, entropy)):
+        for node in (int(node) for level in range(tree.depth + 1) for node in np.unique(tree.route(bins, level))):
             rows = tree.route(bins, node.bit_length() - 1) == node
             assert tree.value[node] == pytest.approx(Y[rows].mean())
-            if not tree.is_leaf(node):
+            if node < len(tree.cut) and np.ptp(Y[rows]):
                 left = bins[:, tree.feature[node]] <= tree.cut[node]
                 cost = impurity(Y[rows & left]) + impurity(Y[rows & ~left])
                 assert cost == pytest.approx(best_cost(bins[rows], Y[rows], impurity))
@@ -235,7 +236,9 @@ def test_the_hinge_objective_is_reached_in_degenerate_cases(spark, labels):
     assert slow.hinge_objective(np.append(model.weights, model.bias), X, y) <= 1.005 * slow.least_hinge_objective(X, y)
 
 
-@pytest.mark.parametrize(("kernel", "error"), [(Kernel("linear"), 1e-12), (Kernel("poly", 0.5), 1e-10), (Kernel("rbf", 0.5), 1e-3)])
+@pytest.mark.parametrize(
+    ("kernel", "error"), [(Kernel("linear"), 1e-12), (Kernel("poly", 0.5), 1e-10), (Kernel("rbf", 0.5), 1e-3)]
+)
 def test_landmark_features_reproduce_the_kernel(kernel, error):
     x = X[:, [0, 2]]
     features = KernelFeatures.around(kernel, Scaling.identity(2), x[:96]).apply(x)
@@ -264,7 +267,8 @@ def test_components_of_graphs_too_large_for_one_task(spark):
 def test_density_clusters_that_almost_touch(spark):
     along = np.linspace(0, 3, 250)
     lines = [np.column_stack([along - gap, along + gap]) / np.sqrt(2) for gap in (0, 1.0001, 2.0, 3.9)]
-    between_two_clusters, copies, far = [[-2.95 / np.sqrt(2) - 0.21, 2.95 / np.sqrt(2) - 0.21]], [[9.0, 9.0]] * 300, [[1e6, 0]]
+    between_two_clusters = [[-2.95 / np.sqrt(2) - 0.21, 2.95 / np.sqrt(2) - 0.21]]
+    copies, far = [[9.0, 9.0]] * 300, [[1e6, 0]]
     x = np.random.default_rng(4).permutation(np.vstack([*lines, between_two_clusters, copies, far]))
     cluster, core = slow.dbscan(slow.neighbour_lists(x, 1.0), 12)
     result = frame(dbscan(table(spark, x, np.zeros(len(x))), NAMES[:2], "key", 1.0, 12), "key")
@@ -276,6 +280,8 @@ def test_silhouettes_of_awkward_clusterings_across_several_tiles(spark, monkeypa
     monkeypatch.setattr(silhouette, "_PATCHES_PER_TILE", 150)
     x = X[:, :2] * 1e-3 + np.where(KEYS < 3, 1e3, 0)[:, None] + np.where(KEYS % 2, 4e-3, 0)[:, None]
     labellings = [KEYS % 2, np.where(KEYS < 9, KEYS + 2, KEYS % 2), KEYS % 7, np.zeros(len(x), int)]
-    rows = columns_frame(spark, run=np.repeat(range(4), len(x)), label=np.concatenate(labellings), **dict(zip("ab", np.tile(x.T, 4))))
+    rows = columns_frame(
+        spark, run=np.repeat(range(4), len(x)), label=np.concatenate(labellings), **dict(zip("ab", np.tile(x.T, 4)))
+    )
     result = frame(silhouette.mean_silhouette(rows, ["a", "b"], "label", ["run"]), "run")
     assert_allclose(result.silhouette, [*(slow.silhouette(x, labels) for labels in labellings[:3]), np.nan], atol=0.005)

@@ -21,7 +21,9 @@ from tests.tables import columns_frame, frame, rows_frame
 def skewed():
     """A third of the rows share one group and one value; there is a null group and many tiny ones."""
     random, size = np.random.default_rng(3), 9_000
-    rows = pd.DataFrame({"id": np.arange(size), "team": random.zipf(1.4, size).astype(str), "amount": random.integers(0, 9, size)})
+    rows = pd.DataFrame(
+        {"id": np.arange(size), "team": random.zipf(1.4, size).astype(str), "amount": random.integers(0, 9, size)}
+    )
     rows["value"] = random.normal(size=size).round(2)
     rows.loc[::3, ["team", "value"]] = "1", 0.25
     rows.loc[1::10, "team"] = None
@@ -62,7 +64,9 @@ def test_ranking_nothing_and_nulls(spark):
 
 
 def test_top_rows_and_second_largest(spark):
-    rows = rows_frame(spark, [("a", x) for x in (1, 4, 3, 2, 7, 7, 6, None)] + [("b", 5), ("b", 5)], "team string, x int")
+    rows = rows_frame(
+        spark, [("a", x) for x in (1, 4, 3, 2, 7, 7, 6, None)] + [("b", 5), ("b", 5)], "team string, x int"
+    )
     present = rows.dropna()
     assert top_k(present, [-F.col("x")], 3).collect() == [(1, "a", 7), (2, "a", 7), (3, "a", 6)]
     assert sorted(top_k_per_group(present, ["team"], ["x"]).collect()) == [("a", 1, 1), ("b", 5, 1)]
@@ -86,9 +90,13 @@ def test_quantiles_are_exact_however_deep_they_have_to_zoom(spark, monkeypatch):
 
 
 def test_quantiles_of_columns_and_groups_without_values(spark):
-    rows = rows_frame(spark, [(None, 1.0, None), (None, 2.0, None), ("a", 5.0, math.nan)], "team string, x double, y double")
+    rows = rows_frame(
+        spark, [(None, 1.0, None), (None, 2.0, None), ("a", 5.0, math.nan)], "team string, x double, y double"
+    )
     found = quantiles_by(rows, ["x", "y"], [0.5], ["team"])
-    assert_allclose([found[key][0] for key in [(None,), ("a",), ("absent",)]], [[1.5, np.nan], [5, np.nan], [np.nan] * 2])
+    assert_allclose(
+        [found[key][0] for key in [(None,), ("a",), ("absent",)]], [[1.5, np.nan], [5, np.nan], [np.nan] * 2]
+    )
     assert np.isnan(quantiles(rows.limit(0), ["x"], [0.5])).all()
     with pytest.raises(ValueError, match="probabilities"):
         quantiles(rows, ["x"], [50])
@@ -98,7 +106,9 @@ def test_quantiles_of_many_groups(spark, skewed):
     counts = columns_frame(spark, **skewed).groupBy("team", "value").count()
     result = frame(grouped_quantiles(counts, "value", ["team"], low=0.1, middle=0.5), "team")
     groups = skewed.groupby("team", dropna=False).value
-    assert_allclose(result[["n", "low", "middle"]].T, [groups.size(), groups.quantile(0.1), groups.median()], atol=1e-12)
+    assert_allclose(
+        result[["n", "low", "middle"]].T, [groups.size(), groups.quantile(0.1), groups.median()], atol=1e-12
+    )
 
 
 def test_splits_depend_on_the_seed_but_not_on_the_layout(spark, skewed):

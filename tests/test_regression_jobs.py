@@ -61,13 +61,18 @@ def test_feature_screen(spark, data_dir, clean_homes):
 
 def test_salary_models(spark, data_dir, tmp_path):
     records = load(data_dir, "salary_records").drop_duplicates("serial_no").sort_values("serial_no")
-    records["age"] = pd.to_numeric(records.age.where(records.age.str.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", na=False)))
+    records["age"] = pd.to_numeric(
+        records.age.where(records.age.str.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", na=False))
+    )
     numbers = records[salaries.NUMBERS].where(np.isfinite)
     numbers = numbers.fillna(numbers.mean())
     texts = records[salaries.TEXTS].apply(lambda column: column.fillna(slow.commonest(column)))
     texts["education_level"] = texts.education_level.str.strip().str.lower().replace("master's degree", "master's")
     texts["job_title"] = [
-        next((name for name, words in salaries.JOB_CATEGORIES.items() if any(w in title for w in words)), "Operations_Other")
+        next(
+            (name for name, words in salaries.JOB_CATEGORIES.items() if any(w in title for w in words)),
+            "Operations_Other",
+        )
         for title in texts.job_title.str.lower()
     ]
     result = frame(salaries.salary_model_comparison(spark, data_dir, tmp_path), "serial_no")
@@ -96,7 +101,8 @@ def test_holdout_report(spark, data_dir, stages):
         "adjusted_r2": 1 - (1 - r2) * (n - 1) / (n - 9),
         "line_r2": slow.r2(slow.ridge(x[:, :1], y), later_x[:, :1], later_y),
     }
-    assert dict(items(regressions.regression_holdout_report(spark, data_dir), "item")) == pytest.approx(expected, rel=1e-9)
+    found = dict(items(regressions.regression_holdout_report(spark, data_dir), "item"))
+    assert found == pytest.approx(expected, rel=1e-9)
 
 
 def test_residuals_with_their_normal_quantiles_and_spread(spark, data_dir, stages, tmp_path):
@@ -120,7 +126,11 @@ def test_penalised_fits(spark, data_dir, stages):
     raw, y, later_x, later_y = stages
     x = slow.capped(raw, raw)
     result = items(regressions.penalized_regression_fits(spark, data_dir), "model", "item")
-    models = {"lasso": slow.elastic_net(x, y, 1, 1), "ridge": slow.ridge(x, y, 1), "elastic_net": slow.elastic_net(x, y, 1, 0.5)}
+    models = {
+        "lasso": slow.elastic_net(x, y, 1, 1),
+        "ridge": slow.ridge(x, y, 1),
+        "elastic_net": slow.elastic_net(x, y, 1, 0.5),
+    }
     for name, model in models.items():
         assert_allclose(result[name][WEIGHTS], model, rtol=1e-8, atol=1e-12 if name == "ridge" else 0)
         assert result[name]["test_r2"] == pytest.approx(slow.r2(model, slow.capped(later_x, raw), later_y))
@@ -168,7 +178,9 @@ def test_closed_form_and_descents(spark, data_dir, stages):
     assert result["descent_raw"].isna().all() and len(result["descent_raw"]) == 10
     scaled, _ = descend(slow.standardised(x, x), y, 0.2, 10_000, 1e-12, halved=False)
     weights = scaled[:-1] / slow.divisor(x.std(axis=0))
-    assert_allclose(result["descent_standardized"][WEIGHTS], [*weights, scaled[-1] - weights @ x.mean(axis=0)], atol=1e-4)
+    assert_allclose(
+        result["descent_standardized"][WEIGHTS], [*weights, scaled[-1] - weights @ x.mean(axis=0)], atol=1e-4
+    )
 
 
 def test_feed_influence(spark, data_dir, stages):
@@ -212,9 +224,15 @@ def test_elastic_net_selection(spark, data_dir, stages, tmp_path):
     assert_allclose(result.alpha, largest / (result.l1_tenths / 10) * 0.001 ** (result.step / 99))
     for row in result[result.step.isin([0, 30, 66, 99])].itertuples():
         errors = [
-            slow.mse(slow.elastic_net(np.delete(x, fold, 0), np.delete(y, fold), row.alpha, row.l1_tenths / 10), x[fold], y[fold])
+            slow.mse(
+                slow.elastic_net(np.delete(x, fold, 0), np.delete(y, fold), row.alpha, row.l1_tenths / 10),
+                x[fold],
+                y[fold],
+            )
             for fold in np.array_split(np.arange(len(y)), 5)
         ]
         assert row.mean_mse == pytest.approx(np.mean(errors), rel=1e-9)
     refit = report(tmp_path)
-    assert refit["prod_r2"] == pytest.approx(slow.r2(slow.elastic_net(x, y, refit["alpha"], refit["l1_ratio"]), later_x, later_y))
+    assert refit["prod_r2"] == pytest.approx(
+        slow.r2(slow.elastic_net(x, y, refit["alpha"], refit["l1_ratio"]), later_x, later_y)
+    )

@@ -62,7 +62,8 @@ def test_the_country_report_accounts_for_every_dropped_line(spark, data_dir, tmp
 
 
 def test_approximate_quantiles_keep_their_rank_error(spark, data_dir):
-    ads, result = load(data_dir, "ads"), frame(advertising.approximate_quantiles(spark, data_dir), "column_name", "percent")
+    ads = load(data_dir, "ads")
+    result = frame(advertising.approximate_quantiles(spark, data_dir), "column_name", "percent")
     assert len(result) == 21
     for row in result.itertuples():
         assert row.n == ads[row.column_name].count()
@@ -111,7 +112,8 @@ def test_exporting_the_click_log_again_replaces_its_rows(spark, data_dir, tmp_pa
     again = visits.visit_csv_round_trip(spark, data_dir, tmp_path, infer_types=True, drop_index=True)
     assert again.count() == len(first) and again.columns == list(first.columns[1:])
     assert dict(again.dtypes)["area_income"] == "double"
-    assert {path.read_text().split("\n")[0] for path in tmp_path.glob("click_log/*/*.csv")} == {",".join(visits.CSV_HEADER)}
+    found = {path.read_text().split("\n")[0] for path in tmp_path.glob("click_log/*/*.csv")}
+    assert found == {",".join(visits.CSV_HEADER)}
 
 
 def test_a_built_policy_is_served(spark, data_dir, tmp_path):

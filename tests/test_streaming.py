@@ -77,5 +77,7 @@ def test_a_new_policy_is_taken_up_while_the_stream_runs(spark, data_dir, tmp_pat
         return publish(self, writer, number)
 
     monkeypatch.setattr(VersionedFolder, "publish", publish_and_change_policy)
-    answers = frame(jobs.stream_request_scoring(spark, folder, tmp_path / "out", policy_dir=str(tmp_path)), "request_id")
+    answers = frame(
+        jobs.stream_request_scoring(spark, folder, tmp_path / "out", policy_dir=str(tmp_path)), "request_id"
+    )
     assert answers.groupby(["threshold_version", "label"]).size().to_dict() == {("old", 1): 10, ("new", 0): 20}

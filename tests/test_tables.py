@@ -21,13 +21,17 @@ from tests.tables import frame, rows_frame
 
 
 def test_null_and_nan_are_the_same_gap(spark):
-    rows = rows_frame(spark, [("a", None), ("a", math.nan), ("", math.inf), (None, 1.0)], "`the name` string, `x.y` double")
+    rows = rows_frame(
+        spark, [("a", None), ("a", math.nan), ("", math.inf), (None, 1.0)], "`the name` string, `x.y` double"
+    )
     assert quality_summary(count_copies(rows)) == {"rows": 4, "repeated_rows": 1, "missing": {"the name": 1, "x.y": 2}}
     assert rows.where(~has_missing(rows)).collect() == [("", math.inf)]
 
 
 def test_filling_by_mean_median_and_mode(spark):
-    values = [(1.0, 1, 9, "b", None), (2.0, 2, 3, "a", None), (math.inf, 10, None, None, None), (None, None, None, None, None)]
+    values = [
+        (1.0, 1, 9, "b", None), (2.0, 2, 3, "a", None), (math.inf, 10, None, None, None), (None, None, None, None, None)
+    ]
     rows = rows_frame(spark, values, "a double, b int, c int, d string, e double")
     imputer = Imputer.fit(rows, {"a": "mean", "b": "median", "c": "mode", "d": "mode", "e": "median"})
     assert imputer.transform(rows).collect()[2:] == [(1.5, 10, 3, "a", None), (1.5, 2, 3, "a", None)]
@@ -50,7 +54,9 @@ def test_fences_cap_one_outlier_and_keep_gaps(spark):
 
 
 def test_profiles_of_constant_and_empty_columns(spark):
-    rows = rows_frame(spark, [(1.0, 0.1, None), (3.0, 0.1, math.nan), (None, 0.1, None)], "`a b` double, same double, none double")
+    rows = rows_frame(
+        spark, [(1.0, 0.1, None), (3.0, 0.1, math.nan), (None, 0.1, None)], "`a b` double, same double, none double"
+    )
     summary = {row.column_name: row for row in describe(rows).collect()}
     assert summary["a b"][1:] == (2, 2, 2, math.sqrt(2), 1, 1.5, 2, 2.5, 3, 2, 1)
     assert summary["same"].variance == 0 and summary["none"][1:] == (0,) + (None,) * 10
@@ -74,9 +80,13 @@ def test_a_summary_that_outgrows_its_limit_is_refused_not_cut(spark):
 
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_hot_keys_stay_out_of_the_shuffle_of_a_large_join(spark, nothing_fits_a_broadcast, null_safe):
-    facts = spark.range(0, 9_000, 1, 6).selectExpr("id", "CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN NULL ELSE id END AS key")
+    facts = spark.range(0, 9_000, 1, 6).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN NULL ELSE id END AS key"
+    )
     lookup = spark.range(-1, 4_000).selectExpr("nullif(id, -1) AS key", "id * 10 AS value")
-    result = frame(lookup_join(facts, lookup, ["key"], "left", null_safe).withColumn("task", F.spark_partition_id()), "id")
+    result = frame(
+        lookup_join(facts, lookup, ["key"], "left", null_safe).withColumn("task", F.spark_partition_id()), "id"
+    )
     expected = (result.key * 10).where(result.key < 4_000).mask(result.key.isna() & null_safe, -10)
     assert len(result) == 9_000 and result.value.equals(expected)
     assert result.task[result.key == 2].nunique() == result.task[result.key.isna()].nunique() == 6
@@ -90,7 +100,9 @@ def test_merging_keyed_tables(spark):
 
 
 def test_a_catalog_table_through_its_life(spark, tmp_path):
-    table = CatalogTable.create(spark, "pupils", StructType.fromDDL("id int, name string"), f"{tmp_path}/it's here", [(1, "a")])
+    table = CatalogTable.create(
+        spark, "pupils", StructType.fromDDL("id int, name string"), f"{tmp_path}/it's here", [(1, "a")]
+    )
     table.insert(rows_frame(spark, [(2, "b")], "x int, y string"))
     table.insert(rows_frame(spark, [("ignored", 3)], "name string, id int"), ["id"])
     table.add_column("score", "double")
@@ -108,7 +120,9 @@ def test_sql_keeps_its_order_and_leaves_session_views_alone(spark):
 
 
 def test_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
-    texts = ['"', '""', "\\", '\\"', "a,b", " pad ", "\n", "\r", "a\r\nb", "#note", "\tx", "null", "\U0001f600", "x" * 70_000]
+    texts = [
+        '"', '""', "\\", '\\"', "a,b", " pad ", "\n", "\r", "a\r\nb", "#note", "\tx", "null", "\U0001f600", "x" * 70_000
+    ]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.inf, -math.inf]
     rows = [(text, i, numbers[i % len(numbers)]) for i, text in enumerate(texts)]
     schema = "text string, id int, x double"
