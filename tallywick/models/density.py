@@ -22,7 +22,7 @@ from tallywick.functions.columns import double_array, double_sql, quoted
 from tallywick.operators.components import connected_components
 from tallywick.operators.joins import lookup_join
 from tallywick.operators.ranking import competition_rank
-from tallywick.session import checkpoint
+from tallywick.session import checkpoint, concurrently
 
 NOISE = -1
 
@@ -77,10 +77,12 @@ def density_clusters(
     members = checkpoint(members.withColumn("node", F.expr("if(dense, node, key)")))
     dense_cells = cells.where(is_dense)
 
-    contacts = checkpoint(_contacts(members, grid))
+    contacts, dense_links = concurrently(
+        df.sparkSession, lambda: checkpoint(_contacts(members, grid)), lambda: _dense_links(members, dense_cells, grid)
+    )
     counts = contacts.groupBy("radius", F.col("a").alias("node")).agg(F.sum("count").alias("neighbours"))
     nodes = checkpoint(counts.union(dense_cells.select("radius", "node", "size")))
-    links = contacts.select("radius", "a", "b").union(_dense_links(members, dense_cells, grid))
+    links = contacts.select("radius", "a", "b").union(dense_links)
     for end in ("a", "b"):
         links = links.join(nodes.toDF("radius", end, f"{end}_neighbours"), ["radius", end])
 

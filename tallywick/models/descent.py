@@ -47,6 +47,8 @@ def descend_linear(sums: Moments, scaling: Scaling, descent: Descent) -> tuple[L
     The loss is a quadratic whose coefficients are the moments, so no epoch needs the rows again. The gradient
     of the bias is clipped on its own.
     """
+    if not sums.count:
+        raise ValueError("there are no rows to fit on")
     best = least_squares(sums, scaling)
     optimum, floor = np.append(best.weights, best.bias), mean_squared_error(best, sums) / 2
     mean = np.append((sums.mean[:-1] - scaling.centre) / scaling.scale, 1.0)

@@ -22,8 +22,9 @@ def features_of(sums: Moments) -> Moments:
 
 
 def from_raw_weights(sums: Moments, raw: np.ndarray, scaling: Scaling | None = None) -> LinearModel:
-    """The model with these weights on raw features whose residuals average zero."""
+    """The model with these weights on raw features whose residuals average zero. Without rows it is all NaN."""
     scaling = scaling or Scaling.identity(len(raw))
+    raw = raw if sums.count else np.full(len(raw), np.nan)
     return LinearModel(scaling, raw * scaling.scale, float(sums.mean[-1] - raw @ (sums.mean[:-1] - scaling.centre)))
 
 
@@ -81,7 +82,7 @@ def elastic_net(
     width = len(sums.mean) - 1
     curvature = sums.covariance[:-1, :-1] + alpha * (1 - l1_ratio) * np.eye(width)
     pull, shrink = sums.covariance[:-1, -1], alpha * l1_ratio
-    weights = np.zeros(width) if start is None else start.copy()
+    weights = np.zeros(width) if start is None else np.nan_to_num(start)
     signs = np.sign(weights)
     for _ in range(100 * width):
         active = np.flatnonzero(signs)

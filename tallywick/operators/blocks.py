@@ -31,7 +31,6 @@ Kernel = Callable[[Block], Any]
 Merge = Callable[[Any, Any], Any]
 
 _BLOCK_ROWS = 32_768
-_FEWEST_ROWS_PER_TASK = 4_096
 _WELL_SPREAD_ROWS_PER_CORE = 2_000_000
 _MERGE_FAN_IN = 32
 _PAYLOAD = StructType([StructField("payload", BinaryType())])
@@ -90,18 +89,20 @@ class Blocks:
         features: Features,
         mixed: bool = False,
         prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
+        task_rows: int = 4_096,
         **fields: ColumnOrName,
     ):
         """``prepare`` turns the raw feature matrix into the one that is stored.
 
-        With ``mixed``, every block is a pseudo-random sample that depends only on the field ``key``.
+        With ``mixed``, every block is a pseudo-random sample that depends only on the field ``key``. A small table
+        is dealt out to the cores, but to none fewer than ``task_rows`` rows, since every task costs time in each pass.
         """
         ship_by_value()
         names, rows = list(fields), _numeric(df, features, fields)
         cores = df.sparkSession.sparkContext.defaultParallelism
         self.rows = rows.count()
         self.rows_per_core = self.rows / cores
-        worthwhile_tasks = max(1, self.rows // _FEWEST_ROWS_PER_TASK)
+        worthwhile_tasks = max(1, self.rows // task_rows)
 
         def store(block: Block) -> pa.RecordBatch:
             block.x = prepare(block.x)

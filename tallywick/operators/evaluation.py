@@ -76,6 +76,11 @@ def accuracy(df: DataFrame, label: ColumnOrName, prediction: ColumnOrName, by: S
     return rows.groupBy(as_columns(by)).agg(F.expr("avg(int(label = score)) AS accuracy"))
 
 
+def overall_accuracy(df: DataFrame, label: ColumnOrName, prediction: ColumnOrName) -> float | None:
+    """The accuracy on all rows, as a number."""
+    return accuracy(df, label, prediction).first().accuracy
+
+
 def confusion_matrix(df: DataFrame, label: ColumnOrName, prediction: ColumnOrName) -> DataFrame:
     """The ``count`` of each pair of ``label`` and ``prediction`` that occurs, for any number of classes."""
     return df.groupBy(as_column(label).alias("label"), as_column(prediction).alias("prediction")).count()
@@ -168,6 +173,11 @@ class Roc:
         )
 
 
+def roc_area(df: DataFrame, label: ColumnOrName, score: ColumnOrName) -> float | None:
+    """The ROC area of all rows, as a number."""
+    return Roc(df, label, score).area().first().roc_auc
+
+
 def calibration(df: DataFrame, label: ColumnOrName, score: ColumnOrName, bins: int = 10) -> DataFrame:
     """Count, mean score and positive rate of each non-empty, equal-width, left-closed bin of scores."""
     rows = scored_rows(df, label, clamp(score, _CALIBRATION_MARGIN, 1 - _CALIBRATION_MARGIN))

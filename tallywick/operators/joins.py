@@ -7,14 +7,15 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tallywick.functions.columns import ColumnOrName, as_column, as_columns, quoted
-from tallywick.operators.reshaping import columns_of_kind
 from tallywick.session import checkpoint
 
 BROADCAST_SETTING = "spark.tallywick.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
 _HOT_SHARE = 0.001
+_VARIABLE_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:
@@ -70,6 +71,7 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null
 
 
 def _measured_bytes(df: DataFrame) -> int:
-    fixed = 16 + 8 * df.schema.simpleString().count(":")
-    texts = "".join(f" + coalesce(octet_length({quoted(name)}), 0)" for name in columns_of_kind(df, "text"))
-    return df.selectExpr(f"coalesce(sum({fixed}L{texts}), 0)").first()[0]
+    """Eight bytes per cell, plus the length of every value of variable size."""
+    variable = [field.name for field in df.schema if isinstance(field.dataType, _VARIABLE_SIZE)]
+    lengths = "".join(f" + coalesce(octet_length(string({quoted(name)})), 0)" for name in variable)
+    return df.selectExpr(f"coalesce(sum({8 * (1 + len(df.columns))}L{lengths}), 0)").first()[0]

@@ -23,9 +23,10 @@ from tallywick.operators.joins import join_on
 from tallywick.operators.ranking import running_totals
 from tallywick.operators.reshaping import finite_cells
 
-_BINS_PER_OCTAVE = 16
-_BINS_PER_PASS = 400_000
-_MOST_BINS = 4_000_000
+_BINS_PER_OCTAVE = 32
+_BINS_PER_BRACKET = 8_192
+_BINS_PER_PASS = 200_000
+_MOST_BINS = 2_000_000
 
 # The reciprocal of the rank error of approximate quantiles.
 _SKETCH_ACCURACY = 4_000
@@ -105,7 +106,7 @@ def _zoom(series: tuple, start: int, ranks: Sequence[int], bins: Sequence[np.nda
 
 def _refine(cells: DataFrame, series: Sequence[str], brackets: Sequence[_Bracket]) -> list[_Bracket]:
     """Cut every bracket into equal parts, or into its distinct values if it holds few."""
-    parts = max(16, min(_BINS_PER_PASS // len(brackets), 1 << 16))
+    parts = max(16, min(_BINS_PER_PASS // len(brackets), _BINS_PER_BRACKET))
     value_type = cells.schema["value"].dataType
     added = {"_bracket": IntegerType(), "_low": value_type, "_high": value_type, "_few": BooleanType()}
     bounds = local_frame(
@@ -116,7 +117,7 @@ def _refine(cells: DataFrame, series: Sequence[str], brackets: Sequence[_Bracket
     inside = join_on(cells, F.broadcast(bounds), series, "inner", null_safe=True).where("value BETWEEN _low AND _high")
     cuts = [
         F.expr("if(_few, value, NULL)"),
-        F.expr(f"if(_few, 0, floor((value - _low) / (_high - _low) * {min(parts, 4096)}))"),
+        F.expr(f"if(_few, 0, floor((value - _low) / (_high - _low) * {parts}))"),
     ]
     histograms = _histograms(inside, ["_bracket"], cuts)
     return [

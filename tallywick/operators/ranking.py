@@ -19,7 +19,7 @@ from tallywick.operators.joins import join_on, overall
 from tallywick.session import checkpoint, shuffle_width
 
 _RANGES_PER_TASK = 8
-_MOST_RANGES = 100_000
+_MOST_RANGES = 30_000
 _SMALLEST_RANGE = 500
 
 

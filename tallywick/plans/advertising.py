@@ -52,7 +52,7 @@ def with_ad_metrics(ads: DataFrame) -> DataFrame:
     return ads.withColumns({name: round_half_even(ratio, PLACES[name]) for name, ratio in ratios.items()})
 
 
-def scorecard(ads: DataFrame) -> DataFrame:
+def scorecard(ads: DataFrame, low_ctr: float = LOW_CTR, high_ctr: float = HIGH_CTR) -> DataFrame:
     """The totals, ratios, spend share and recommendations of each named campaign."""
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in MEASURES]
     totals = ads.where("campaign IS NOT NULL").groupBy("campaign").agg(*sums)
@@ -63,7 +63,7 @@ def scorecard(ads: DataFrame) -> DataFrame:
             "spend_share": share_of_total(campaigns, "cost"),
             "to_scale": is_first(campaigns, [-score, larger_cost, "campaign"], among=score.isNotNull()),
             "to_pause": is_first(campaigns, [score, larger_cost, "campaign"], among=score.isNotNull()),
-            "ctr_action": band_label("ctr", [Band("pause", LOW_CTR), Band("review", HIGH_CTR, closed=True)], "scale"),
+            "ctr_action": band_label("ctr", [Band("pause", low_ctr), Band("review", high_ctr, closed=True)], "scale"),
         }
     )
 

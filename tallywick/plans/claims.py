@@ -16,7 +16,7 @@ from tallywick.models.linear import LinearModel, Scaling
 from tallywick.models.logistic import block_moments, fit_logistic_models, logistic_problem
 from tallywick.operators.blocks import Blocks
 from tallywick.operators.cleaning import Fences, Imputer, finite_or_null
-from tallywick.operators.evaluation import accuracy, predicted
+from tallywick.operators.evaluation import overall_accuracy, predicted
 from tallywick.operators.reshaping import columns_of_kind
 from tallywick.operators.selection import anova_f
 from tallywick.operators.splits import TEST, TRAIN, rows_of, with_holdout
@@ -64,7 +64,7 @@ def claim_model_training(spark: SparkSession, data_dir: str, output_dir: str | N
     scored = claims.withColumn("probability", model.probability(INPUTS))
     out.report(
         feature_ranking=anova_f(train, INPUTS, "attorney"),
-        test_accuracy=lambda: accuracy(rows_of(scored, TEST), "attorney", predicted("probability")).first()[0],
+        test_accuracy=lambda: overall_accuracy(rows_of(scored, TEST), "attorney", predicted("probability")),
     )
     return scored
 

@@ -17,12 +17,13 @@ from tallywick.operators.bounded import local_frame
 from tallywick.operators.drift import percentile_drift, range_violations
 from tallywick.operators.evaluation import (
     Roc,
-    accuracy,
     class_report,
     confusion_matrix,
     error_breakdown,
     outside_ranges,
+    overall_accuracy,
     predicted,
+    roc_area,
     score_summary,
 )
 from tallywick.operators.moments import Moments, moments
@@ -79,7 +80,7 @@ def logistic_descent_history(spark: SparkSession, data_dir: str, output_dir: str
     model = history[-1].model
     JobOutput(spark, "logistic_descent_history", output_dir).report(
         coefficients=model.coefficients(FEATURES),
-        roc_auc=Roc(train, "y_true", model.probability(FEATURES)).area().first()[0],
+        roc_auc=roc_area(train, "y_true", model.probability(FEATURES)),
     )
     return _epoch_table(spark, history)
 
@@ -111,8 +112,8 @@ def minibatch_logistic_model(
     scored = scored.withColumn("prediction", predicted("probability"))
     JobOutput(spark, "minibatch_logistic_model", output_dir).report(
         epochs=_epoch_table(spark, history),
-        prod_accuracy=lambda: accuracy(in_stage(scored, PROD), "y_true", "prediction").first()[0],
-        prod_roc_auc=lambda: Roc(in_stage(scored, PROD), "y_true", "probability").area().first()[0],
+        prod_accuracy=lambda: overall_accuracy(in_stage(scored, PROD), "y_true", "prediction"),
+        prod_roc_auc=lambda: roc_area(in_stage(scored, PROD), "y_true", "probability"),
         cosine_to_optimum=cosine(model.weights, optimum.weights),
     )
     return scored

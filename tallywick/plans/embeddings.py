@@ -10,7 +10,7 @@ from tallywick.functions.numeric import is_sound_vector
 from tallywick.models.logistic import fit_multinomial
 from tallywick.models.pca import PrincipalComponents
 from tallywick.operators.blocks import matrix_column
-from tallywick.operators.evaluation import accuracy
+from tallywick.operators.evaluation import overall_accuracy
 from tallywick.operators.moments import moments
 from tallywick.operators.splits import TEST, TRAIN, rows_of, with_holdout
 from tallywick.sources.outputs import JobOutput
@@ -57,7 +57,7 @@ def pca_multiclass_model(
         F.array_max("chances").alias("probability"),
     )
     JobOutput(spark, "pca_multiclass_model", output_dir).report(
-        test_accuracy=accuracy(rows_of(scored, TEST), "label", "prediction").first()[0],
+        test_accuracy=overall_accuracy(rows_of(scored, TEST), "label", "prediction"),
         explained_ratio=pca.explained_ratio,
     )
     return scored

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallywick.operators.evaluation import accuracy, predicted
+from tallywick.operators.evaluation import overall_accuracy, predicted
 from tallywick.operators.splits import TEST, rows_of
 from tallywick.sources.outputs import JobOutput
 
@@ -14,5 +14,5 @@ from tallywick.sources.outputs import JobOutput
 def predict_and_report(out: JobOutput, scored: DataFrame, score: str, above: float = 0.5, **facts: Any) -> DataFrame:
     """Add ``prediction``, 1 for a score strictly ``above`` the cut, and report its accuracy on the test rows."""
     rows = scored.withColumn("prediction", predicted(score, above, strict=True))
-    out.report(test_accuracy=accuracy(rows_of(rows, TEST), "label", "prediction").first()[0], **facts)
+    out.report(test_accuracy=overall_accuracy(rows_of(rows, TEST), "label", "prediction"), **facts)
     return rows

@@ -1,6 +1,7 @@
 """Customers, countries and data quality of an online shop's invoice lines.
 
-Sales are summed unit prices, whatever the quantity, and are exact in cents.
+Sales are exact in cents. They sum the SQL expression ``amount``: by default the unit price alone, whatever the
+quantity. Pass ``quantity * unit_price`` for revenue.
 """
 
 from __future__ import annotations
@@ -29,12 +30,12 @@ __all__ = [
 ]
 
 
-def _customer_country_totals(lines: DataFrame) -> DataFrame:
+def _customer_country_totals(lines: DataFrame, amount: str) -> DataFrame:
     """Per customer, country and list of ``gaps``: all ``rows``, and the number and sales of the distinct ``lines``."""
     distinct = count_copies(lines).withColumn("gaps", missing_columns(lines))
     return checkpoint(
         distinct.groupBy("customer_id", "country", "gaps").agg(
-            F.sum("copies").alias("rows"), F.count("*").alias("lines"), F.sum(cents("unit_price")).alias("cents")
+            F.sum("copies").alias("rows"), F.count("*").alias("lines"), F.sum(cents(F.expr(amount))).alias("cents")
         )
     )
 
@@ -43,13 +44,15 @@ def _missing_per_column(patterns: Sequence[Row], columns: Sequence[str]) -> dict
     return {name: sum(row.rows for row in patterns if name in row.gaps.split(",")) for name in columns}
 
 
-def retail_country_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retail_country_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, amount: str = "unit_price"
+) -> DataFrame:
     """Total the complete, distinct lines per country, with each country's biggest and most frequent customer.
 
     Reports what the cleaning dropped. Ties go to the lowest customer id and the first country.
     """
     lines = finite_or_null(read_table(spark, data_dir, "retail_lines"))
-    totals = _customer_country_totals(lines)
+    totals = _customer_country_totals(lines, amount)
     patterns = totals.groupBy("gaps").agg(F.sum("rows").alias("rows"), F.sum("lines").alias("lines")).collect()
     complete = [row for row in patterns if not row.gaps]
     JobOutput(spark, "retail_country_report", output_dir).report(
@@ -78,10 +81,10 @@ def retail_country_report(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def retail_top_customers(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+def retail_top_customers(spark: SparkSession, data_dir: str, count: int = 15, amount: str = "unit_price") -> DataFrame:
     """List the best customers by their complete, distinct lines: overall, and as customer-country pairs."""
     lines = finite_or_null(read_table(spark, data_dir, "retail_lines"))
-    pairs = _customer_country_totals(lines.where(~has_missing(lines)))
+    pairs = _customer_country_totals(lines.where(~has_missing(lines)), amount)
     customers = pairs.groupBy("customer_id").agg(F.expr("string(NULL) AS country"), F.sum("cents").alias("cents"))
 
     def best(totals: DataFrame, scope: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tallywick.operators.evaluation import (
     confusion_matrix,
     error_breakdown,
     predicted,
+    roc_area,
     score_summary,
 )
 from tallywick.operators.splits import TEST, VALIDATION, Cut, assign_parts, rows_of, shuffled
@@ -166,7 +167,7 @@ def threshold_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     out.report(
         thresholds=chosen,
         test_at_half=score_summary(test, "y_true", "score").first,
-        test_roc_auc=lambda: Roc(test, "y_true", "score").area().first()[0],
+        test_roc_auc=lambda: roc_area(test, "y_true", "score"),
         sweep=lambda: out.csv("threshold_sweep", sweep),
         test_scores=lambda: out.csv("test_scores", test.selectExpr("y_true", "score AS y_score")),
     )

@@ -16,15 +16,6 @@ from tallywick.sources.versions import VersionedFolder
 # State of a few rows gains nothing from a store per shuffle partition, and every store costs time in each batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
-# State that grows with the rows is kept off the heap.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_feed(out: JobOutput, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """The table as a stream under its declared schema, whose present files arrive in about ``batches`` batches.

@@ -17,9 +17,11 @@ from tallywick.operators.merging import merge_sum
 from tallywick.operators.scaling import MinMaxScaler, StandardScaler, Step, TransformChain
 from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, in_stage, sound_rows, with_features
 from tallywick.plans.serving import LOGISTIC_MODEL, POLICIES, served_file
+from tallywick.session import checkpoint
 from tallywick.sources.files import matching_paths
 from tallywick.sources.outputs import JobOutput
-from tallywick.streaming.feeds import LARGE_STATE, SMALL_STATE, publish_batches, read_feed
+from tallywick.sources.versions import VersionedFolder
+from tallywick.streaming.feeds import SMALL_STATE, publish_batches, read_feed
 
 __all__ = ["stream_clip_counter", "stream_customer_totals", "stream_daily_drift", "stream_request_scoring"]
 
@@ -76,6 +78,17 @@ def _policies(spark: SparkSession, policy_dir: str | None) -> list[ThresholdPoli
     return [ThresholdPolicy.load(spark, path) for path in paths]
 
 
+def _unanswered(batch: DataFrame, answers: VersionedFolder) -> DataFrame:
+    """The distinct requests of a batch that have no answer yet."""
+    requests, earlier = checkpoint(batch.distinct()), answers.published()
+    if not earlier:
+        return requests
+    # The range of the batch's ids lets the scan skip all older files by their statistics.
+    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
+    known = answers.spark.read.schema("request_id bigint").parquet(*earlier)
+    return requests.join(known.where(F.col("request_id").between(lowest, highest)), "request_id", "left_anti")
+
+
 def stream_request_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -86,15 +99,16 @@ def stream_request_scoring(
     """Answer each request to the logistic service once, under the policy that was in effect when it was received.
 
     The policy files are read and checked anew for every batch, so a new one takes effect without a restart.
-    The ids of answered requests are the stream's state; each batch's answers are a version of ``answers``.
+    Each batch's answers are a version of ``answers``. Requests that an earlier version holds are left out, so the
+    stream itself keeps no state.
     """
     out = JobOutput(spark, "stream_request_scoring", output_dir)
     served = ServedModel.parse(served_file(spark, model_path, LOGISTIC_MODEL))
-    requests = read_feed(out, data_dir, "score_requests").where("service = 'logistic'").dropDuplicates(["request_id"])
-    scored = score_requests(requests, "body", served)
-    scored = scored.select("request_id", "received_at", "accepted", sigmoid("margin").alias("probability"))
+    requests = read_feed(out, data_dir, "score_requests").where("service = 'logistic'")
 
-    def label(batch: DataFrame) -> DataFrame:
-        return apply_policies(batch, _policies(spark, policy_dir))
+    def answer(batch: DataFrame) -> DataFrame:
+        scored = score_requests(_unanswered(batch, out.versions("answers")), "body", served)
+        scored = scored.select("request_id", "received_at", "accepted", sigmoid("margin").alias("probability"))
+        return apply_policies(scored, _policies(spark, policy_dir))
 
-    return spark.read.parquet(*publish_batches(out, "answers", scored, finish=label, settings=LARGE_STATE).published())
+    return spark.read.parquet(*publish_batches(out, "answers", requests, finish=answer).published())

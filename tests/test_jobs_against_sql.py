@@ -18,12 +18,17 @@ ALWAYS_FILLED = {"invoice_date", "stock_code", "recorded_at", "feed", "observed_
 HOT_KEYS = {"campaign", "customer_id", "dept", "city", "o_custkey", "emp_id", "y_score", "clicks"}
 WITH_COPIES = {"retail_lines", "claimants", "salary_records", "score_requests"}
 
+# Rows that share one of these ids must stay exact copies, so they are altered only once.
+IDS_OF_COPIES = {"serial_no", "request_id"}
+
 # Made-up awkward text.
 ODD_TEXTS = ["", " ", "\u00a0pad\u2003\t", 'a,"b"\\', "line\r\nbreak\rend\n", "#", "\U0001f600", "\uffee", "null"]
 
 
 def roughened(table: pa.Table, copies: bool, random: np.random.Generator) -> pa.Table:
     """The table with nulls, non-finite numbers, awkward text, keys that hold a third of the rows, and copies."""
+    if table.column_names[0] in IDS_OF_COPIES:
+        table = table.take(np.unique(table.column(0), return_index=True)[1])
     columns = table.to_pydict()
     for field in list(table.schema)[1:]:
         values = columns[field.name]

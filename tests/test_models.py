@@ -110,6 +110,16 @@ def test_looking_ahead_follows_the_path_of_a_pass_per_step(blocks, batches):
     assert history[0].grad_norm == pytest.approx(0.1)
 
 
+def test_blocks_outlive_their_cache_and_their_source(spark, tmp_path):
+    table(spark).write.parquet(f"{tmp_path}/rows")
+    with Blocks(spark.read.parquet(f"{tmp_path}/rows"), NAMES, y="y") as packed:
+        packed.update(lambda block: {"twice": 2 * block.y})
+        spark.catalog.clearCache()
+        for path in tmp_path.glob("rows/*.parquet"):
+            path.write_bytes(b"")
+        assert packed.reduce(lambda block: block.twice.sum()) == 2 * Y.sum()
+
+
 def test_a_fit_refuses_bad_rows_and_survives_separable_ones(spark):
     with pytest.raises(Exception, match="labels must be 0 or 1"):
         fit_logistic(table(spark, y=Y * 2), NAMES, "y")
