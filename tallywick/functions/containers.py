@@ -22,7 +22,10 @@ def build_map(keys: ColumnOrName, values: ColumnOrName) -> Column:
         return F.filter(entries, is_last)["pair"]
 
     # Passing the sorted array through a lambda names it, so that it is not sorted anew for every entry.
-    return F.map_from_entries(F.transform(F.array(F.sort_array(numbered)), last_of_each_key)[0])
+    general = F.map_from_entries(F.transform(F.array(F.sort_array(numbered)), last_of_each_key)[0])
+    size = F.array_size(keys)
+    one_to_one = (F.array_size(values) == size) & (F.array_size(F.array_except(keys, F.array(F.lit(None)))) == size)
+    return F.when(one_to_one, F.map_from_arrays(keys, values)).otherwise(general)
 
 
 def entries_above(mapping: ColumnOrName, threshold: float) -> Column:
@@ -32,7 +35,7 @@ def entries_above(mapping: ColumnOrName, threshold: float) -> Column:
 
 def top_entries(mapping: ColumnOrName, count: int) -> Column:
     """The ``count`` largest entries as an array of ``(key, value)``, by value descending and then by key."""
-    ordered = F.array_sort(
+    ordered = F.sort_array(
         F.transform(
             F.map_entries(F.map_filter(as_column(mapping), lambda _, value: value.isNotNull())),
             lambda entry: F.struct((-entry["value"]).alias("descending"), entry.alias("entry")),

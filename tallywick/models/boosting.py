@@ -19,15 +19,17 @@ from tallywick.models.newton import RowWeights
 from tallywick.models.trees import Binning, Tree
 from tallywick.operators.blocks import Block, Blocks, row_uniforms
 
-# Derivatives are whole multiples of this, so that their sums, and with them the splits, do not depend on order.
+# Derivatives are whole multiples of this. Sums over billions of rows are then exact, whatever their order.
 _GRAIN = 2.0**-20
 
 # Beyond these sizes, joint histograms cost more than the passes that they save.
 _JOINT_ROWS_PER_CORE = 400_000
 _JOINT_FEATURES = 16
+_JOINT_TRIPLE_BINS = 64
 
-# Summed derivatives for each set of features, with an axis per feature and a last axis for the two derivatives.
-Joints = Mapping[tuple[int, ...], np.ndarray]
+# Margins are stored anew once a pass routes this many rows per core through newer trees, within these limits on trees.
+_REPLAYED_ROWS_PER_CORE = 400_000
+_REPLAYED_TREES = (4, 25)
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def boost(
 
     odds = np.maximum(blocks.reduce(label_counts), 0.5)
     models = [BoostedTrees(binning, float(np.log(positive / negative))) for negative, positive in odds]
-    stored, refresh = 0, int(np.clip(400_000 / (blocks.rows_per_core * len(models)), 4, 25))
+    stored, refresh = 0, int(np.clip(_REPLAYED_ROWS_PER_CORE / (blocks.rows_per_core * len(models)), *_REPLAYED_TREES))
     for stage in range(max(each.stages for each in settings)):
         if stage - stored >= refresh:
             margins = [_margins(model, index, stored) for index, model in enumerate(models)]
@@ -110,7 +112,7 @@ def boost(
 
 
 def _levels_per_pass(blocks: Blocks, binning: Binning, settings: Boosting) -> int:
-    if settings.features_per_split == 1 and max(binning.sizes) <= 64:
+    if settings.features_per_split == 1 and max(binning.sizes) <= _JOINT_TRIPLE_BINS:
         return 3
     return 2 if blocks.rows_per_core <= _JOINT_ROWS_PER_CORE and len(binning.sizes) <= _JOINT_FEATURES else 1
 
@@ -136,6 +138,7 @@ def _derivatives(block: Block, margin: np.ndarray, settings: Boosting, stage: in
     chance = settings.row_share / (1 - settings.top_share)
     sampled = (lots < chance).astype(float)
     if settings.top_share and used.size:
+        # A tiny random addition breaks the many ties between gradients.
         size = np.abs(derivatives[0]) + row_uniforms(block.key.take(used), settings.seed, stage, 1) * _GRAIN
         sampled = np.where(size >= np.quantile(size, 1 - settings.top_share), 1.0, sampled / chance)
     seen = np.flatnonzero(sampled)
@@ -150,6 +153,27 @@ def _feature_sets(paths: frozenset[tuple[tuple[int, ...], ...]]) -> list[tuple[i
     return sorted(tuple(sorted(each)) for each in sets if not any(each < other for other in sets))
 
 
+@dataclass(frozen=True)
+class _Joints:
+    """A node's summed derivatives per set of features, with an axis per feature and a last one for the two sums."""
+
+    histograms: Mapping[tuple[int, ...], np.ndarray]
+
+    def of(self, feature: int) -> np.ndarray:
+        """The histogram of one feature."""
+        features, joint = next(item for item in self.histograms.items() if feature in item[0])
+        return joint.sum(axis=tuple(axis for axis, other in enumerate(features) if other != feature))
+
+    def where(self, feature: int, kept: np.ndarray) -> _Joints:
+        """The histograms that involve ``feature``, over the rows in its ``kept`` bins."""
+        restricted = {}
+        for features, joint in self.histograms.items():
+            if feature in features:
+                later_axes = len(features) - features.index(feature)
+                restricted[features] = joint * kept.reshape(-1, *[1] * later_axes)
+        return _Joints(restricted)
+
+
 class _Grower:
     """One tree in the making. ``open`` lists the nodes of the level that the next pass starts from."""
 
@@ -200,31 +224,33 @@ class _Grower:
             joints[features], position = total[:, position:end].T.reshape(*shape, 2), end
         self.open, self.level = [], self.level + levels
         for slot, node in enumerate(nodes):
-            self._grow(node, {features: joint[slot] for features, joint in joints.items()}, levels)
+            self._grow(node, _Joints({features: joint[slot] for features, joint in joints.items()}), levels)
 
-    def _grow(self, node: int, joints: Joints, levels: int) -> None:
-        candidates = self.candidates[node]
-        left = np.concatenate([_marginal(joints, feature).cumsum(axis=0) for feature in candidates])
+    def _grow(self, node: int, joints: _Joints, levels: int) -> None:
+        """Split ``node`` if that gains anything, and go on for as many ``levels`` as its histograms reach."""
+        features = self.candidates[node]
+        splits = [(feature, cut) for feature in features for cut in range(self.sizes[feature])]
+        left = np.concatenate([joints.of(feature).cumsum(axis=0) for feature in features])
         total = left[-1]
         right = total - left
         self.tree.set_value(node, self._leaf_value(total))
+
         allowed = np.minimum(left[:, 1], right[:, 1]) >= max(self.settings.min_hessian, _GRAIN)
         gains = np.where(allowed, self._score(left) + self._score(right) - self._score(total), 0.0)
-        best = int(gains.argmax())
+        best = gains.argmax()
         if gains[best] <= _GRAIN:
             return
-        starts = np.cumsum([0, *(self.sizes[feature] for feature in candidates)])
-        chosen = int(np.searchsorted(starts, best, side="right")) - 1
-        feature, cut = candidates[chosen], best - starts[chosen]
+        feature, cut = splits[best]
         self.tree.feature[node], self.tree.cut[node] = feature, cut
         self.tree.depth = max(self.tree.depth, node.bit_length())
+
         goes_left = np.arange(self.sizes[feature]) <= cut
         for child, sums, kept in ((2 * node, left[best], goes_left), (2 * node + 1, right[best], ~goes_left)):
             self.tree.set_value(child, self._leaf_value(sums))
-            if child >= len(self.candidates) or sums[1] < 2 * self.settings.min_hessian:
+            if node.bit_length() == self.settings.max_depth or sums[1] < 2 * self.settings.min_hessian:
                 continue
             if levels > 1:
-                self._grow(child, _restricted(joints, feature, kept), levels - 1)
+                self._grow(child, joints.where(feature, kept), levels - 1)
             else:
                 self.open.append(child)
 
@@ -236,17 +262,3 @@ class _Grower:
 
     def _leaf_value(self, sums: np.ndarray) -> float:
         return -self.settings.rate * self._pull(sums) / max(sums[1] + self.settings.l2, _GRAIN)
-
-
-def _marginal(joints: Joints, feature: int) -> np.ndarray:
-    features, joint = next(item for item in joints.items() if feature in item[0])
-    return joint.sum(axis=tuple(axis for axis, other in enumerate(features) if other != feature))
-
-
-def _restricted(joints: Joints, feature: int, kept: np.ndarray) -> Joints:
-    """The histograms that involve ``feature``, over the rows in its ``kept`` bins."""
-    return {
-        features: joint * kept.reshape(-1, *[1] * (len(features) - features.index(feature)))
-        for features, joint in joints.items()
-        if feature in features
-    }

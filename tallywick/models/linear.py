@@ -52,10 +52,14 @@ class Scaling:
                 for value, low, high in zip(values, self.lower, self.upper, strict=True)
             ]
         return [
-            f"(({value} - {double_sql(centre)}) / {double_sql(scale)})"
+            value if (centre, scale) == (0, 1) else f"(({value} - {double_sql(centre)}) / {double_sql(scale)})"
             for value, centre, scale in zip(values, self.centre, self.scale, strict=True)
         ]
 
+    def columns(self, names: Sequence[str], prefix: str = "") -> dict[str, Column]:
+        """The scaled features, named like the raw ones behind ``prefix``."""
+        return {prefix + name: F.expr(sql) for name, sql in zip(names, self.sql(names))}
+
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
@@ -65,6 +69,11 @@ class LinearModel:
     weights: np.ndarray
     bias: float
 
+    @property
+    def features(self) -> Scaling:
+        """What maps raw features to the inputs of the weights, under the name that other models use for it."""
+        return self.scaling
+
     @property
     def raw_weights(self) -> np.ndarray:
         return self.weights / self.scaling.scale

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.columns import as_column
 from tallywick.models.linear import LinearModel, Scaling
 from tallywick.models.newton import FeatureMap, Problem, RowWeights, logistic_terms, minimise
-from tallywick.operators.blocks import Block, Blocks, Features
+from tallywick.operators.blocks import Blocks, Features
 from tallywick.operators.bounded import collect_bounded
 from tallywick.operators.moments import Moments
 
@@ -68,22 +68,6 @@ def fit_logistic(
         return fit_logistic_models(blocks, [logistic_problem(scaling, penalty)])[0]
 
 
-def accuracies(blocks: Blocks, trials: Sequence[tuple[LinearModel, RowWeights]]) -> tuple[np.ndarray, np.ndarray]:
-    """For each model and subset of rows: how many rows it has, and the share of them predicted rightly at 0.5."""
-
-    def kernel(block: Block) -> np.ndarray:
-        counts, scored, correct = [], None, None
-        for model, rows in trials:
-            if model is not scored:
-                scored, correct = model, (model.scaling.apply(block.x) @ model.weights + model.bias >= 0) == block.y
-            chosen = rows(block)
-            counts.append((np.count_nonzero(chosen), np.count_nonzero(correct & chosen)))
-        return np.array(counts)
-
-    sizes, hits = blocks.reduce(kernel).T
-    return sizes, hits / np.where(sizes > 0, sizes, np.nan)
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)

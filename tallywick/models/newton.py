@@ -10,6 +10,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Protocol
 
 import numpy as np
@@ -84,24 +85,28 @@ def minimise(
 
 def _kernel(trials: Sequence[tuple[Problem, np.ndarray]]) -> Callable[[Block], list[np.ndarray]]:
     def kernel(block: Block) -> list[np.ndarray]:
-        totals, mapped_by, mapped = [], None, None
-        for problem, point in trials:
-            if problem.features is not mapped_by:
-                mapped_by, mapped = problem.features, with_intercept(problem.features.apply(block.x))
-            design, y, weights = mapped, block.y, np.ones(len(mapped))
-            if problem.rows:
-                weights = problem.rows(block)
-                used = np.flatnonzero(weights)
-                design, y, weights = design.take(used, axis=0), y.take(used), weights.take(used).astype(float)
-            if problem.columns is not None:
-                design = design.take(np.append(problem.columns, -1), axis=1)
-            loss, gradient, hessian = problem.loss(design, y, weights, point)
-            totals.append(np.concatenate([[weights.sum(), loss], gradient, hessian.ravel()]))
+        totals = []
+        for features, sharing in groupby(trials, key=lambda trial: trial[0].features):
+            design = with_intercept(features.apply(block.x))
+            totals += [_terms(problem, point, design, block) for problem, point in sharing]
         return totals
 
     return kernel
 
 
+def _terms(problem: Problem, point: np.ndarray, design: np.ndarray, block: Block) -> np.ndarray:
+    """The block's row weight, loss, gradient and Hessian in one flat array."""
+    y, weights = block.y, np.ones(len(design))
+    if problem.rows:
+        weights = problem.rows(block)
+        used = np.flatnonzero(weights)
+        design, y, weights = design.take(used, axis=0), y.take(used), weights.take(used).astype(float)
+    if problem.columns is not None:
+        design = design.take(np.append(problem.columns, -1), axis=1)
+    loss, gradient, hessian = problem.loss(design, y, weights, point)
+    return np.concatenate([[weights.sum(), loss], gradient, hessian.ravel()])
+
+
 def _advance(problem: Problem, search: _Search, total: np.ndarray, tolerance: float) -> bool:
     """Accept or shorten the step that was tried, and tell whether another pass is needed."""
     size = len(search.point)

@@ -47,7 +47,8 @@ def mean_silhouette(
     distances = _mean_distances(checkpoint(_patches(rows, axes, by)), axes, by)
     per_patch = distances.groupBy(*by, "patch", "weight").agg(F.min("own").alias("a"), F.min("other").alias("b"))
     score = "if(b IS NULL, NULL, coalesce(try_divide(b - a, greatest(a, b)), 0))"
-    return per_patch.groupBy(*by).agg(F.expr(f"sum(weight * {score}) / sum(weight) AS silhouette"))
+    # Rounding lets equal labellings tie exactly, whatever order their sums were taken in.
+    return per_patch.groupBy(*by).agg(F.expr(f"round(sum(weight * {score}) / sum(weight), 6) AS silhouette"))
 
 
 def _summary(axes: Sequence[str], prefix: str = "") -> list:

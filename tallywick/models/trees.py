@@ -69,9 +69,8 @@ class Tree:
 
     def set_value(self, nodes: np.ndarray | int, values: np.ndarray | float) -> None:
         """Set the value of nodes of one level."""
-        while np.size(nodes) and np.max(nodes) < len(self.value):
-            self.value[nodes] = values
-            nodes = nodes * 2
+        for level in range((len(self.value) - 1).bit_length() - int(np.max(nodes)).bit_length() + 1):
+            self.value[nodes << level] = values
 
     def route(self, bins: np.ndarray, levels: int | None = None) -> np.ndarray:
         """The node that each row reaches after ``levels`` steps, by default after all."""

@@ -114,7 +114,8 @@ def _refine(cells: DataFrame, series: Sequence[str], brackets: Sequence[_Bracket
         [(*each.series, i, each.low, each.high, each.count <= parts) for i, each in enumerate(brackets)],
         StructType([cells.schema[name] for name in series] + [StructField(*item) for item in added.items()]),
     )
-    inside = join_on(cells, F.broadcast(bounds), series, "inner", null_safe=True).where("value BETWEEN _low AND _high")
+    null_safe = any(None in bracket.series for bracket in brackets)
+    inside = join_on(cells, F.broadcast(bounds), series, "inner", null_safe).where("value BETWEEN _low AND _high")
     cuts = [
         F.expr("if(_few, value, NULL)"),
         F.expr(f"if(_few, 0, floor((value - _low) / (_high - _low) * {parts}))"),

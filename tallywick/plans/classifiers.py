@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -89,9 +90,13 @@ def descent_roc_history(spark: SparkSession, data_dir: str, epochs: Sequence[int
     """Follow the ROC area on both stages along the full-batch logistic descent: after ``epochs`` and at its end."""
     rows = labelled_rows(spark, data_dir)
     history = _full_batch_descent(in_stage(rows, TRAIN))
-    wanted = {*epochs, history[-1].epoch}
-    margins = {each.epoch: each.model.margin(FEATURES) for each in history if each.epoch in wanted}
-    return Roc(stack_variants(rows, margins, "epoch", "margin"), "y_true", "margin", ["epoch", "stage"]).area()
+    scaled = rows.withColumns(history[-1].model.scaling.columns(FEATURES))
+    margins = {
+        each.epoch: replace(each.model, scaling=Scaling.identity(WIDTH)).margin(FEATURES)
+        for each in history
+        if each.epoch in epochs or each is history[-1]
+    }
+    return Roc(stack_variants(scaled, margins, "epoch", "margin"), "y_true", "margin", ["epoch", "stage"]).area()
 
 
 def minibatch_logistic_model(
@@ -146,7 +151,7 @@ def _scaler_effects(
     """Per scaler: the mean and deviation of all scaled training cells, the percentiles' drift and the clip count."""
     compared = (5, 50, 95)
     # Scaling carries percentiles along, but clipping can change what lies between two neighbouring values.
-    unit = {f"unit_{name}": F.expr(sql) for name, sql in zip(FEATURES, scalers["minmax"].sql(FEATURES))}
+    unit = scalers["minmax"].columns(FEATURES, prefix="unit_")
     found = quantiles(production.withColumns(unit), [*FEATURES, *unit], [percent / 100 for percent in compared])
     earlier, (later, later_clipped) = np.array([percentile[percent] for percent in compared]), np.hsplit(found, 2)
     violations = range_violations(production, FEATURES, percentile[0], percentile[100])

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.numeric import all_finite
 from tallywick.models.linear import Scaling
-from tallywick.models.logistic import accuracies, block_moments, fit_logistic_models, logistic_problem
+from tallywick.models.logistic import block_moments, fit_logistic_models, logistic_problem
 from tallywick.models.newton import RowWeights
-from tallywick.models.tuning import HELD_OUT, best_position, in_fold, outside_fold
+from tallywick.models.tuning import HELD_OUT, accuracies, best_position, in_fold, outside_fold
 from tallywick.operators.blocks import Blocks
 from tallywick.operators.bounded import local_frame
 from tallywick.operators.cleaning import Fences

@@ -17,16 +17,8 @@ from tallywick.models.kmeans import fit_kmeans, with_clusters
 from tallywick.models.linear import Scaling
 from tallywick.models.logistic import block_moments
 from tallywick.models.silhouette import mean_silhouette
-from tallywick.models.svm import (
-    Kernel,
-    KernelFeatures,
-    KernelModel,
-    Margin,
-    draw_landmarks,
-    fit_margins,
-    kernel_accuracies,
-)
-from tallywick.models.tuning import HELD_OUT, best_position, in_fold, outside_fold, search_results
+from tallywick.models.svm import Kernel, KernelFeatures, KernelModel, Margin, draw_landmarks, fit_margins
+from tallywick.models.tuning import HELD_OUT, accuracies, best_position, in_fold, outside_fold, search_results
 from tallywick.operators.blocks import Blocks, matrix_column
 from tallywick.operators.bounded import local_frame
 from tallywick.operators.evaluation import accuracy, predicted
@@ -176,7 +168,8 @@ def svm_grid_search(spark: SparkSession, data_dir: str, gamma: float = 0.06, fol
         mappings = [KernelFeatures.around(Kernel(name, gamma), scaling, landmarks) for name in names]
         runs = list(product(mappings, penalties, folds))
         models = fit_margins(blocks, [Margin(mapping, c, outside_fold(fold)) for mapping, c, fold in runs])
-        shares = kernel_accuracies(blocks, [(model, in_fold(fold)) for model, (*_, fold) in zip(models, runs)])
+        trials = [(model, in_fold(fold)) for model, (*_, fold) in zip(models, runs)]
+        _, shares = accuracies(blocks, trials, strict=True)
     # One row per candidate, in the order of preference on ties, and one column per fold.
     shares = shares.reshape(len(names), len(penalties), -1).transpose(1, 0, 2).reshape(-1, len(folds))
     results = search_results([(name, c) for c, name in product(penalties, names)], shares)

@@ -18,6 +18,11 @@ def _resolve(spark: SparkSession, path: str):
     return (system.getRawFileSystem() if system.getUri().getScheme() == "file" else system), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _resolve(spark, path)
     if not system.exists(location):

@@ -18,7 +18,7 @@ from tallywick.operators.scaling import MinMaxScaler, StandardScaler, Step, Tran
 from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, in_stage, sound_rows, with_features
 from tallywick.plans.serving import LOGISTIC_MODEL, POLICIES, served_file
 from tallywick.session import checkpoint
-from tallywick.sources.files import matching_paths
+from tallywick.sources.files import exists, matching_paths
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.versions import VersionedFolder
 from tallywick.streaming.feeds import SMALL_STATE, publish_batches, read_feed
@@ -29,7 +29,7 @@ __all__ = ["stream_clip_counter", "stream_customer_totals", "stream_daily_drift"
 def _baseline(out: JobOutput, data_dir: str, step: Step) -> Step:
     """``step`` fitted on the training stage by the job's first run. Later runs load it, so it never moves."""
     path = out.path("baseline.json")
-    if not matching_paths(out.spark, path):
+    if not exists(out.spark, path):
         TransformChain(FEATURES, [step]).fit(in_stage(sound_rows(out.spark, data_dir), TRAIN)).save(out.spark, path)
     return TransformChain.load(out.spark, path, FEATURES).steps[0]
 

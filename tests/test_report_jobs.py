@@ -42,6 +42,14 @@ def test_the_command_line_writes_the_scorecard_of_a_small_account(spark, data_di
     assert VersionedFolder(spark, f"{tmp_path}/out/result").read().count() == 5
 
 
+def test_an_input_table_may_be_a_csv_file(spark, tmp_path):
+    (tmp_path / "ads.csv").write_text("id,campaign,clicks,impressions,cost\n1,a,320,10000,520\n2,,0,0,\n")
+    assert sorted(advertising.ad_metrics_export(spark, str(tmp_path)).collect()) == [
+        (1, "a", 320, 10000, 520, 0.032, 1.62, 52),
+        (2, None, 0, 0, None, 0, 0, 0),
+    ]
+
+
 def test_the_command_line_lists_jobs_and_refuses_unknown_parameters(capsys):
     main(["--list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
