@@ -15,9 +15,7 @@ from tallywick.models.regression import least_squares, mean_squared_error
 from tallywick.operators.blocks import Block, Blocks, row_uniforms
 from tallywick.operators.moments import Moments
 
-# Up to this many rows per core, starting a job costs more than a few extra evaluations of a step.
-_LOOK_AHEAD_ROWS_PER_CORE = 250_000
-_LOOK_AHEAD_STEPS = 256
+# A guess this close to the true point counts as right.
 _SAME_POINT = 1e-12
 
 
@@ -88,19 +86,17 @@ class Epoch(NamedTuple):
 
 
 def descend_logistic(
-    blocks: Blocks, scaling: Scaling, descent: Descent, batches: int = 1, seed: int = 42, look_ahead: int | None = None
+    blocks: Blocks, scaling: Scaling, descent: Descent, batches: int = 1, seed: int = 42, look_ahead: int = 256
 ) -> list[Epoch]:
     """Descent on the mean log loss, in ``batches`` pseudo-random batches per epoch, with a record per epoch.
 
     Clipping scales the gradients of weights and bias together.
 
-    Plain descent needs a Spark job per step. Where jobs are short, one pass instead measures gradient and Hessian
-    at guesses for the next ``look_ahead`` points. Steps from correctly guessed points are final; the Hessians
-    correct the other guesses, which converge quadratically. The path is that of plain descent in about a
-    fiftieth of the passes.
+    Plain descent needs a pass over the table for every step. Here, one pass measures gradient and Hessian at
+    guesses for the next ``look_ahead`` points. Steps from correctly guessed points are final; the Hessians correct
+    the other guesses, which converge quadratically. The path is that of plain descent in about a fiftieth of the
+    passes, for about five times the arithmetic.
     """
-    if look_ahead is None:
-        look_ahead = _LOOK_AHEAD_STEPS if blocks.rows_per_core <= _LOOK_AHEAD_ROWS_PER_CORE else 1
     history = []
     for epoch in _epochs(blocks, scaling, descent, batches, seed, look_ahead):
         if not math.isfinite(epoch.loss):
@@ -126,7 +122,7 @@ def _epochs(
 
     first, guesses, norm = 0, [np.zeros(len(shrink))], 0.0
     while first <= last_step:
-        kernel = _path_kernel(scaling, np.array(guesses), first, batches, seed, look_ahead > 1)
+        kernel = _path_kernel(scaling, np.array(guesses), first, batches, seed)
         sizes, gradients, hessians, losses, hits = blocks.reduce(kernel)
         # Walk on from the first guess, which is always right. ``settled`` counts the points that are now final.
         point, path, settled = guesses[0], [], 0
@@ -151,7 +147,7 @@ def _epochs(
 
 
 def _path_kernel(
-    scaling: Scaling, points: np.ndarray, first: int, batches: int, seed: int, with_hessians: bool
+    scaling: Scaling, points: np.ndarray, first: int, batches: int, seed: int
 ) -> Callable[[Block], list[np.ndarray]]:
     """At each point: size, gradient and Hessian of its step's batch and, between epochs, all rows' loss and hits."""
 
@@ -174,8 +170,7 @@ def _path_kernel(
                 x, y = design.take(chosen, axis=0), block.y.take(chosen)
                 _, probability = logistic_terms(x @ point)
             sizes[i], gradients[i] = len(y), (probability - y) @ x
-            if with_hessians:
-                hessians[i] = (x.T * (probability * (1 - probability))) @ x
+            hessians[i] = (x.T * (probability * (1 - probability))) @ x
         return [sizes, gradients, hessians, losses, hits]
 
     return kernel

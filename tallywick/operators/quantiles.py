@@ -51,6 +51,13 @@ class _Bracket:
     count: int
     ranks: list[int]
 
+    def take_known(self) -> dict[int, float | int]:
+        """Remove the wanted ranks whose value is one of the two ends, and return those values."""
+        ends = {self.start: self.low, self.start + self.count - 1: self.high}
+        known = {rank: ends.get(rank, self.low) for rank in self.ranks if rank in ends or self.low == self.high}
+        self.ranks = [rank for rank in self.ranks if rank not in known]
+        return known
+
 
 def order_statistics(
     cells: DataFrame, series: Sequence[str], ranks: Callable[[tuple, int], Iterable[int]]
@@ -58,7 +65,7 @@ def order_statistics(
     """The finite ``value`` at each of ``ranks(key, count)``, for each of a limited number of series.
 
     A first pass counts the values in bins on a logarithmic scale. Every further pass cuts only the bins that hold
-    a wanted rank, until such a bin holds a single distinct value. Only bin counts are shuffled. A trillion rows
+    a wanted rank, until that rank lies at an end of its bin. Only bin counts are shuffled. A trillion rows
     take about four passes, and columns of few distinct values take one.
     """
     octave = F.expr(f"2 * floor(log2(abs(double(value))) * {_BINS_PER_OCTAVE}) + int(value > 0)")
@@ -68,8 +75,8 @@ def order_statistics(
         brackets += _zoom(key, 0, sorted(set(ranks(key, found[key].count))), bins)
     while True:
         for bracket in brackets:
-            found[bracket.series].values.update(dict.fromkeys(bracket.ranks, bracket.low))
-        brackets = [bracket for bracket in brackets if bracket.low < bracket.high]
+            found[bracket.series].values.update(bracket.take_known())
+        brackets = [bracket for bracket in brackets if bracket.ranks]
         if not brackets:
             return found
         brackets = _refine(cells, series, brackets)

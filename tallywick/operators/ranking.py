@@ -62,13 +62,20 @@ def second_largest(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
 
 
 def competition_rank(
-    df: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = (), size: str | None = None
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    by: Sequence[str] = (),
+    size: str | None = None,
+    rescan: bool = False,
 ) -> DataFrame:
     """Add ``name``: one plus the number of the group's rows that sort strictly earlier, so ties share a rank.
 
-    ``size`` names a further column for the number of rows in the group.
+    ``size`` names a further column for the number of rows in the group. The rows are needed several times, so they
+    are checkpointed, unless ``rescan`` says that they come straight from files.
     """
-    counted = _scan(df, order, by, {"_rows": F.lit(1)}, lambda _, window: F.rank().over(window) - 1)
+    rows = df if rescan else checkpoint(df)
+    counted = _scan(rows, order, by, {"_rows": F.lit(1)}, lambda _, window: F.rank().over(window) - 1)
     added = {name: F.col("_rows_before") + 1, **({size: F.col("_rows_total")} if size else {})}
     return counted.withColumns(added).drop("_rows_before", "_rows_total")
 
@@ -85,7 +92,7 @@ def running_totals(
     def earlier(amount: str, window: WindowSpec) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(amount)
 
-    return _scan(df, order, by, counts, earlier)
+    return _scan(checkpoint(df), order, by, counts, earlier)
 
 
 def _scan(
@@ -101,8 +108,7 @@ def _scan(
     ranges hold is then carried in from a table with at most two rows per range. Rows that equal a sampled key
     form a range of ties. They need no sorting and are spread over all tasks, which takes care of hot keys.
     """
-    rows = checkpoint(df)
-    keyed = rows.withColumn("_sort_key", sort_key([*by, *order]))
+    keyed = df.withColumn("_sort_key", sort_key([*by, *order]))
     keyed = keyed.withColumn("_sort_key", F.col("_sort_key").cast(keyed.schema["_sort_key"].dataType.toNullable()))
     group_hash = F.xxhash64(*as_columns(by)) if by else F.lit(0)
     bounds, depth, cut_groups = _sample_bounds(keyed, group_hash)

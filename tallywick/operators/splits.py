@@ -10,16 +10,19 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.columns import as_column, as_columns
+from tallywick.functions.columns import as_column, as_columns, text_at
+from tallywick.operators.bounded import TooManyRows, collect_bounded
 from tallywick.operators.quantiles import order_statistics
 from tallywick.operators.ranking import competition_rank
 
 SEED = 42
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
+_FEW_CLASSES = 32
 
 
 @dataclass(frozen=True)
@@ -51,13 +54,20 @@ def leading(order: Column, share: float, stratified: bool = False, rounding: Cal
     return Cut(order, lambda n: [rounding(n * _exact(share))], stratified)
 
 
+def holdout(key: Sequence[str], share: float, stratified: bool = False, seed: int = SEED) -> Cut:
+    """Part 0 holds a pseudo-random ``share`` of the rows, rounded up."""
+    # Order statistics are found soonest near zero, so the hashes are shifted to put the expected cut there.
+    expected_cut = int((_exact(share) - Fraction(1, 2)) * 2**63)
+    return leading(F.shiftright(shuffled(key, seed), 1) - expected_cut, share, stratified)
+
+
 def folds(order: Column, count: int, stratified: bool = False) -> Cut:
     """``count`` consecutive folds, the first ``n mod count`` of them one row larger."""
     return Cut(order, lambda n: [i * (n // count) + min(i, n % count) for i in range(1, count)], stratified)
 
 
 def assign_parts(df: DataFrame, cuts: Sequence[Cut], label: str | None = None) -> list[Column]:
-    """For each cut, an expression for the part of a row of ``df``. All cuts share the same passes."""
+    """For each cut, an expression for the part of a row of ``df``, which has a few classes. Cuts share passes."""
     if label is None and any(cut.stratified for cut in cuts):
         raise ValueError("a stratified cut needs a label")
     row_class = as_column(label) if label else F.lit(0)
@@ -81,7 +91,7 @@ def with_holdout(
     df: DataFrame, key: Sequence[str], test_share: float = 0.2, label: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: 'test' for ``test_share`` of the rows, or of each ``label``, rounded up; else 'train'."""
-    (part,) = assign_parts(df, [leading(shuffled(key, seed), test_share, stratified=label is not None)], label)
+    (part,) = assign_parts(df, [holdout(key, test_share, stratified=label is not None, seed=seed)], label)
     return df.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN))
 
 
@@ -109,19 +119,22 @@ def with_three_way_split(
 ) -> DataFrame:
     """Add ``class_rows`` and ``split``: the two shares of each class, rounded down, and 'train' for the rest.
 
-    The rows are ranked within their class, so there may be any number of classes. Null is a class too.
+    Null is a class too. Beyond a few classes the rows are ranked by a shuffle, with the same outcome.
     """
-
-    def rows_in(share: float) -> Column:
-        return F.expr(f"class_rows * {_exact(share).numerator} div {_exact(share).denominator}")
-
-    ranked = competition_rank(df, [shuffled(key, seed)], "_rank", by=[label] if label else [], size="class_rows")
-    split = (
-        F.when(F.col("_rank") <= rows_in(test_share), TEST)
-        .when(F.col("_rank") <= rows_in(test_share) + rows_in(validation_share), VALIDATION)
-        .otherwise(TRAIN)
-    )
-    return ranked.withColumn("split", split).drop("_rank")
+    order, row_class = shuffled(key, seed), as_column(label) if label else F.lit("all")
+    shares = [_exact(test_share), _exact(validation_share)]
+    try:
+        sizes = collect_bounded(df.groupBy(row_class).count(), "classes", _FEW_CLASSES)
+    except TooManyRows:
+        df = competition_rank(df, [order], "_rank", by=[label], size="class_rows")
+        ends = accumulate(F.expr(f"class_rows * {share.numerator} div {share.denominator}") for share in shares)
+        part = sum((F.col("_rank") > end).cast("int") for end in ends)
+    else:
+        cut = Cut(order, lambda n: list(accumulate(math.floor(n * share) for share in shares)), label is not None)
+        (part,) = assign_parts(df, [cut], label)
+        own_size = F.coalesce(*[F.when(row_class.eqNullSafe(value), size) for value, size in sizes], F.lit(0))
+        df = df.withColumn("class_rows", own_size.cast("bigint"))
+    return df.withColumn("split", text_at([TEST, VALIDATION, TRAIN], part)).drop("_rank")
 
 
 def rows_of(df: DataFrame, split: str) -> DataFrame:

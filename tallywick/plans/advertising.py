@@ -159,8 +159,8 @@ def campaign_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_efficiency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every complete ad against all others by click rate and then click cost; flag good and wasteful ads."""
     ads = read_table(spark, data_dir, "ads").where(" AND ".join(f"{name} IS NOT NULL" for name in MEASURES))
-    rated = checkpoint(ads.withColumns(_ratios(on_zero=0.0)).drop("clicks", "impressions"))
-    return competition_rank(rated, [-F.col("ctr"), "cpc"], "efficiency_rank").withColumns(
+    rated = ads.withColumns(_ratios(on_zero=0.0)).drop("clicks", "impressions")
+    return competition_rank(rated, [-F.col("ctr"), "cpc"], "efficiency_rank", rescan=True).withColumns(
         {
             "above_mean_ctr": F.col("ctr") > overall(rated, steady_mean("ctr")),
             "wasting": (F.col("ctr") < LOW_CTR) | (F.col("cpc") > HIGH_CPC),

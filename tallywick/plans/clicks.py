@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -20,7 +21,7 @@ from tallywick.operators.cleaning import Fences
 from tallywick.operators.evaluation import class_report, confusion_matrix, predicted, score_summary
 from tallywick.operators.quantiles import quantiles_by
 from tallywick.operators.selection import anova_f
-from tallywick.operators.splits import SEED, TEST, TRAIN, assign_parts, folds, leading, rows_of, shuffled, with_holdout
+from tallywick.operators.splits import SEED, TEST, TRAIN, assign_parts, folds, holdout, rows_of, shuffled, with_holdout
 from tallywick.plans.visits import BEHAVIOUR
 from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
@@ -72,14 +73,14 @@ def click_model_training(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def with_resampling(df: DataFrame, key: str, label: str, seed: int = SEED) -> DataFrame:
     """Add a column per scheme: the ``int`` fold for folds, and for hold-outs a '0' or '1' per test set."""
-    orders = (shuffled([key], seed + i) for i in range(sum(SCHEMES.values())))
+    seeds = itertools.count(seed)
     cuts = {}
     for scheme, count in SCHEMES.items():
         stratified = scheme.startswith("stratified")
         if scheme.endswith("kfold"):
-            cuts[scheme] = [folds(next(orders), count, stratified)]
+            cuts[scheme] = [folds(shuffled([key], next(seeds)), count, stratified)]
         else:
-            cuts[scheme] = [leading(next(orders), TEST_SHARE, stratified) for _ in range(count)]
+            cuts[scheme] = [holdout([key], TEST_SHARE, stratified, next(seeds)) for _ in range(count)]
     parts = iter(assign_parts(df, [cut for each in cuts.values() for cut in each], label))
 
     def membership(scheme: str, own: Sequence[Column]) -> Column:

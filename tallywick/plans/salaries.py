@@ -108,7 +108,7 @@ def salary_records_cleaning(spark: SparkSession, data_dir: str, output_dir: str
 
     Reports the missing values per column and the number of copies dropped.
     """
-    typed = checkpoint(_typed_records(spark, data_dir))
+    typed = _typed_records(spark, data_dir)
     distinct = checkpoint(count_copies(typed))
     JobOutput(spark, "salary_records_cleaning", output_dir).report(**quality_summary(distinct))
     filled = Imputer.fit(typed, _FILLS).transform(distinct.drop("copies"))

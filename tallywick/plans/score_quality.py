@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.functions.columns import text_at
 from tallywick.functions.numeric import clamp, sigmoid
 from tallywick.models.artifacts import ServedModel, ThresholdPolicy
 from tallywick.models.logistic import fit_logistic
@@ -158,7 +159,7 @@ def threshold_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     rows = labelled_rows(spark, data_dir)
     fifths = Cut(shuffled(["row_id"]), lambda n: [round(n / 5), 2 * round(n / 5)], stratified=True)
     (part,) = assign_parts(rows, [fifths], "y_true")
-    rows = rows.withColumn("split", F.get(F.lit([TEST, VALIDATION, TRAIN]), part))
+    rows = rows.withColumn("split", text_at([TEST, VALIDATION, TRAIN], part))
     score = fit_logistic(rows_of(rows, TRAIN), FEATURES, "y_true").probability(FEATURES)
     scored = out.table("splits", rows.select("row_id", "y_true", "split", score.alias("score")), partition_by=["split"])
 

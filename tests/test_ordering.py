@@ -121,10 +121,15 @@ def test_splits_depend_on_the_seed_but_not_on_the_layout(spark, skewed):
         assert (own.fold < 0).sum() == math.ceil(len(own) / 5) and np.ptp(np.bincount(own.fold[own.fold >= 0])) <= 1
 
 
-def test_three_way_split_of_many_classes(spark, skewed):
-    result = frame(with_three_way_split(columns_frame(spark, **skewed), ["id"], "team", 0.15, 0.15), "id")
+def test_three_way_split_is_the_same_for_few_and_for_many_classes(spark, skewed):
+    rows = columns_frame(spark, **skewed)
+    result = frame(with_three_way_split(rows, ["id"], "team", 0.15, 0.15), "id")
     for _, own in result.groupby("team", dropna=False):
         assert (own.split == "test").sum() == (own.split == "validation").sum() == len(own) * 15 // 100
+    few = frame(with_three_way_split(rows.where("team IS NULL OR team = '2'"), ["id"], "team", 0.15, 0.15), "id")
+    assert few.equals(result[result.id.isin(few.id)].reset_index(drop=True))
+    unlabelled = frame(with_three_way_split(rows, ["id"]), "id")
+    assert unlabelled.split.value_counts().to_dict() == {"train": 5_400, "validation": 1_800, "test": 1_800}
 
 
 def test_more_folds_than_rows_and_keys_beyond_double_precision(spark):
