@@ -7,6 +7,7 @@ refined by Lloyd's iteration on all rows.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -97,6 +98,8 @@ def fit_kmeans(blocks: Blocks, counts: Sequence[int], tolerance: float = 1e-3, s
         moves = {i: _moves(total) for i, total in totals.items()}
         moving = {i: centres[i] + move for i, move in moves.items() if (np.abs(move) > negligible).any()}
         centres = [moving.get(i, each) for i, each in enumerate(centres)]
+    if moving:
+        warnings.warn(f"k-means did not settle in {_MOST_ITERATIONS} iterations", RuntimeWarning, stacklevel=2)
     return centres
 
 

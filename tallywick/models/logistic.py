@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.columns import as_column
 from tallywick.models.linear import LinearModel, Scaling
-from tallywick.models.newton import FeatureMap, Problem, RowWeights, logistic_terms, minimise
+from tallywick.models.newton import FeatureMap, Problem, RowWeights, Terms, logistic_terms, minimise
 from tallywick.operators.blocks import Blocks, Features
 from tallywick.operators.bounded import collect_bounded
 from tallywick.operators.moments import Moments
@@ -22,7 +22,7 @@ from tallywick.operators.moments import Moments
 _MOST_CLASSES = 200
 
 
-def log_loss_terms(design: np.ndarray, y: np.ndarray, weights: np.ndarray, point: np.ndarray):
+def log_loss_terms(design: np.ndarray, y: np.ndarray, weights: np.ndarray, point: np.ndarray) -> Terms:
     if ((y != 0) & (y != 1)).any():
         raise ValueError("labels must be 0 or 1")
     logit = design @ point
@@ -106,7 +106,7 @@ def fit_multinomial(
     classes = np.array(sorted(row[0] for row in labels))
     size = width + 1
 
-    def cross_entropy_terms(design: np.ndarray, y: np.ndarray, weights: np.ndarray, point: np.ndarray):
+    def cross_entropy_terms(design: np.ndarray, y: np.ndarray, weights: np.ndarray, point: np.ndarray) -> Terms:
         probability = _softmax(design @ point.reshape(-1, size).T)
         truth = y[:, None] == classes
         spread = (probability[:, :, None] * design[:, None, :]).reshape(len(design), -1)

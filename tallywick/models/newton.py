@@ -20,6 +20,9 @@ from tallywick.operators.blocks import Block, Blocks
 # Gives each row of a block its weight in a fit. Zero or False leaves the row out.
 RowWeights = Callable[[Block], np.ndarray]
 
+# A summed loss with its gradient and its Hessian.
+Terms = tuple[float, np.ndarray, np.ndarray]
+
 _MOST_PASSES = 60
 
 
@@ -36,7 +39,7 @@ class Problem:
     holds the mapped features, or the chosen ``columns`` of them, and a last column of ones.
     """
 
-    loss: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
+    loss: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Terms]
     features: FeatureMap
     penalty: np.ndarray
     rows: RowWeights | None = None

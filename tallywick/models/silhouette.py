@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import quoted
@@ -21,7 +21,7 @@ from tallywick.session import checkpoint, ship_by_value
 # A cell's side is this share of the half-width of the square around the centre whose outer shell it lies in.
 _CELL_SHARE = 0.25
 _INNERMOST_SHELL = 1 / 16
-_PATCHES_PER_TILE = 20_000
+_PATCHES_PER_TILE = 8_000
 
 
 def mean_silhouette(
@@ -51,7 +51,7 @@ def mean_silhouette(
     return per_patch.groupBy(*by).agg(F.expr(f"round(sum(weight * {score}) / sum(weight), 6) AS silhouette"))
 
 
-def _summary(axes: Sequence[str], prefix: str = "") -> list:
+def _summary(axes: Sequence[str], prefix: str = "") -> list[Column]:
     """Aggregates for the weight, the centre and the mean squared distance from it."""
     means = {axis: f"sum(weight * {axis}) / sum(weight)" for axis in axes}
     second = f"sum(weight * (spread + {' + '.join(f'{axis} * {axis}' for axis in axes)})) / sum(weight)"
@@ -61,6 +61,7 @@ def _summary(axes: Sequence[str], prefix: str = "") -> list:
 
 
 def _patches(rows: DataFrame, axes: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Group each cluster's rows by grid cell. Cells double in size with each doubling of the distance to the centre."""
     keys = [*by, "cluster"]
     placed = lookup_join(rows, rows.groupBy(keys).agg(*_summary(axes, "cluster_")), keys, null_safe=True)
     placed = placed.withColumns({axis: F.expr(f"{axis} - cluster_{axis}") for axis in axes})
@@ -86,6 +87,7 @@ def _mean_distances(patches: DataFrame, axes: Sequence[str], by: Sequence[str])
     ship_by_value()
     tiles = 1 + (patches.groupBy(*by).count().agg(F.max("count")).first()[0] or 0) // _PATCHES_PER_TILE
     tile = f"pmod(cluster, {tiles})"
+    # Every two tiles, and every tile with itself, meet in one task.
     meetings = patches.selectExpr("*", f"explode(sequence(0L, {tiles - 1}L)) AS met").selectExpr(
         "* EXCEPT (met)", f"{tile} AS tile", f"least({tile}, met) AS low_tile", f"greatest({tile}, met) AS high_tile"
     )
@@ -123,7 +125,7 @@ def _distances_to_clusters(
     apart = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(centre[probes].T, centre[targets].T))
     blur = np.add.outer(spread[probes], spread[targets])
     square = apart + blur
-    # The root of the mean squared distance, less the second-order term of its expansion for two round patches.
+    # The root of the mean squared distance, less the second-order term of its expansion for two circular patches.
     blurred = blur / np.maximum(square, 1e-300)
     distance = np.sqrt(square) * (1 - blurred * (2 - blurred) / (4 * centre.shape[1]))
     names, starts = np.unique(cluster[targets], return_index=True)

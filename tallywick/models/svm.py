@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tallywick.functions.columns import as_columns
 from tallywick.models.linear import LinearModel, Scaling
-from tallywick.models.newton import Problem, RowWeights, minimise
+from tallywick.models.newton import Problem, RowWeights, Terms, minimise
 from tallywick.operators.blocks import Blocks
 from tallywick.operators.splits import shuffled
 
@@ -96,7 +96,7 @@ def draw_landmarks(
     return np.array(df.orderBy(shuffled([key], seed)).limit(count).select(as_columns(features)).collect(), dtype=float)
 
 
-def _hinge_terms(smoothing: float, design: np.ndarray, y: np.ndarray, weights: np.ndarray, point: np.ndarray):
+def hinge_terms(smoothing: float, design: np.ndarray, y: np.ndarray, weights: np.ndarray, point: np.ndarray) -> Terms:
     """The hinge ``max(t, 0)`` is replaced by the hyperbola ``(t + sqrt(t^2 + 4 smoothing^2)) / 2``."""
     side = 2.0 * y - 1
     shortfall = 1 - side * (design @ point)
@@ -111,7 +111,7 @@ def fit_margins(blocks: Blocks, fits: Sequence[Margin]) -> list[LinearModel | Ke
     def problem(fit: Margin, smoothing: float) -> Problem:
         width = len(fit.features.centre) if isinstance(fit.features, Scaling) else fit.features.basis.shape[1]
         penalty = np.append(np.full(width, 1 / fit.c), 0.0)
-        return Problem(partial(_hinge_terms, smoothing), fit.features, penalty, fit.rows)
+        return Problem(partial(hinge_terms, smoothing), fit.features, penalty, fit.rows)
 
     points = None
     for smoothing in _SMOOTHING:

@@ -20,7 +20,7 @@ from tallywick.operators.blocks import Block, Blocks, row_uniforms
 from tallywick.operators.quantiles import quantiles
 
 _LEAF = 255
-_HISTOGRAM_CELLS = 16_000_000
+_HISTOGRAM_CELLS = 2_000_000
 
 
 @dataclass(frozen=True, eq=False)

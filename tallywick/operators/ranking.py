@@ -152,6 +152,7 @@ def _with_range(rows: DataFrame, bounds: Column, depth: int) -> DataFrame:
 
 def _carried_totals(ranged: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For each range of a group that is cut by a bound: the sums over its earlier ranges and over all of them."""
+    # A range can share only its first and its last group with other ranges, which bounds what is collected.
     sums = ranged.groupBy("_range", *as_columns(by)).sum(*amounts)
     width = 1 + len(by)
     pieces = defaultdict(list)

@@ -53,6 +53,7 @@ def retail_country_report(
     """
     lines = finite_or_null(read_table(spark, data_dir, "retail_lines"))
     totals = _customer_country_totals(lines, amount)
+    # Eight columns allow at most 256 patterns of gaps.
     patterns = totals.groupBy("gaps").agg(F.sum("rows").alias("rows"), F.sum("lines").alias("lines")).collect()
     complete = [row for row in patterns if not row.gaps]
     JobOutput(spark, "retail_country_report", output_dir).report(

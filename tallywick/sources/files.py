@@ -46,7 +46,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    statuses = system.globStatus(location)
+    if not statuses:
+        return []
+    # Joining in the JVM avoids a call into it per file.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

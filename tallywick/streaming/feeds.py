@@ -24,9 +24,11 @@ def read_feed(out: JobOutput, data_dir: str, table: str, batches: int = 3) -> Da
     that is a single file cannot grow; its rows are dealt out to several files in the output folder, once.
     """
     spark, folder = out.spark, table_path(data_dir, table)
-    if not _data_files(spark, folder):
+    files = _data_files(spark, folder)
+    if not files:
         folder = out.versions("landing").latest() or _land(out, read_table(spark, data_dir, table), batches)
-    files_per_batch = math.ceil(len(_data_files(spark, folder)) / batches)
+        files = _data_files(spark, folder)
+    files_per_batch = max(1, round(len(files) / batches))
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

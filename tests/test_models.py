@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -21,9 +22,9 @@ from tallywick.models.descent import Descent, Diverged, descend_linear, descend_
 from tallywick.models.estimators import grid_search
 from tallywick.models.kmeans import fit_kmeans
 from tallywick.models.linear import Scaling
-from tallywick.models.logistic import fit_logistic
+from tallywick.models.logistic import fit_logistic, log_loss_terms
 from tallywick.models.regression import elastic_net, least_squares
-from tallywick.models.svm import Kernel, KernelFeatures, Margin, fit_margins
+from tallywick.models.svm import Kernel, KernelFeatures, Margin, fit_margins, hinge_terms
 from tallywick.models.trees import Binning, TreeSettings, bootstrap, grow_trees
 from tallywick.models.voting import Bagging, fit_adaboost, fit_bagged
 from tallywick.operators import blocks as blocks_module
@@ -110,6 +111,15 @@ def test_looking_ahead_follows_the_path_of_a_pass_per_step(blocks, batches):
     assert history[0].grad_norm == pytest.approx(0.1)
 
 
+@pytest.mark.parametrize("terms", [log_loss_terms, partial(hinge_terms, 0.1)], ids=["log loss", "hinge"])
+def test_gradients_and_hessians_agree_with_finite_differences(terms):
+    at = partial(terms, slow.ones_added(X), Y, KEYS % 3)
+    point, nudges = np.array([0.3, -1.0, 2.0, 0.5]), 1e-6 * np.eye(4)
+    for order in (0, 1):
+        slopes = [(at(point + nudge)[order] - at(point - nudge)[order]) / 2e-6 for nudge in nudges]
+        assert_allclose(at(point)[order + 1], slopes, rtol=1e-5)
+
+
 def test_blocks_outlive_their_cache_and_their_source(spark, tmp_path):
     table(spark).write.parquet(f"{tmp_path}/rows")
     with Blocks(spark.read.parquet(f"{tmp_path}/rows"), NAMES, y="y") as packed:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 from statistics import NormalDist
 
 import numpy as np
@@ -13,7 +14,7 @@ from numpy.testing import assert_allclose
 from tallywick.models.artifacts import ServedModel
 from tallywick.plans import homes, regressions, salaries
 from tests import brute_force as slow
-from tests.tables import frame, load, report
+from tests.tables import frame, load, report, write_rows
 
 WEIGHTS = [*(f"w{i}" for i in range(8)), "bias"]
 
@@ -202,6 +203,12 @@ def test_feed_influence(spark, data_dir, stages):
         assert_allclose(values, [(feeds == feed).sum(), *shifts, *errors], rtol=1e-7)
 
 
+def test_influence_that_would_need_no_rows_is_null(spark, data_dir, tmp_path):
+    rows = [(i, datetime(2025, 1, 1), "train", "web", [float(i)] * 8, 2.0 * i, 0, 0, 0.5) for i in range(4)]
+    result = regressions.linear_feed_influence(spark, write_rows(tmp_path, "feature_log", rows, like=data_dir))
+    assert sorted(result.collect()) == [("web", penalty, 4, None, None, None, None) for penalty in (0, 1)]
+
+
 def test_ridge_selection(spark, data_dir, stages):
     x, y, later_x, later_y = stages
     result = frame(regressions.ridge_alpha_selection(spark, data_dir), "candidate")

@@ -10,10 +10,11 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pandas.testing import assert_frame_equal
 
 from tallywick.__main__ import main
 from tallywick.jobs import all_jobs
-from tallywick.plans import advertising, governance, homes, retail, score_quality, serving, staff, visits
+from tallywick.plans import advertising, governance, homes, orders, retail, score_quality, serving, staff, visits
 from tallywick.sources.versions import VersionedFolder
 from tests.tables import assert_same_rows, frame, load, report, run_duckdb, write_rows
 
@@ -69,6 +70,49 @@ def test_the_country_report_accounts_for_every_dropped_line(spark, data_dir, tmp
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "export", "columns"),
+    [
+        ("ad_metrics_export", "ad_metrics", ["ad_id", "campaign", "ctr", "cpc", "cpm"]),
+        ("store_cleaning_export", "cleaned_stores", ["income", "price", "shelve_loc", "high"]),
+        ("roc_curve_points", "roc", ["fpr", "tpr", "threshold"]),
+        ("threshold_sweep", "threshold_sweep", ["threshold", "f1", "best_for_cost"]),
+    ],
+)
+def test_an_export_holds_the_rows_of_the_result(spark, data_dir, tmp_path, name, export, columns):
+    result = frame(all_jobs()[name](spark, data_dir, tmp_path))
+    exported = pd.concat(pd.read_csv(path, float_precision="round_trip") for path in tmp_path.glob(f"{export}/*/*.csv"))
+    assert_frame_equal(
+        *(rows[columns].fillna(np.nan).sort_values(columns, ignore_index=True) for rows in (exported, result)),
+        check_dtype=False,
+        check_exact=True,
+    )
+    assert "store_no" not in exported
+
+
+def test_the_click_log_report_counts_gaps_repeats_and_older_clickers(spark, data_dir, tmp_path):
+    visits.click_log_report(spark, data_dir, tmp_path)
+    log = load(data_dir, "ad_visits").drop(columns="row_no").replace([np.inf, -np.inf], np.nan)
+    exported, found = pd.concat(map(pd.read_csv, tmp_path.glob("capped_log/*/*.csv"))), report(tmp_path)
+    assert found["quality"] == {
+        "rows": len(log), "repeated_rows": log.duplicated().sum(), "missing": log.isna().sum().to_dict()
+    }
+    assert found["clickers_above_mean_age"] == len(exported.query("clicked_on_ad == 1 and age > age.mean()"))
+    assert len(exported) == len(log) and {"hour", "gender"} <= set(exported)
+
+
+def test_the_order_report_names_the_largest_order(spark, data_dir, tmp_path):
+    orders.customer_order_report(spark, data_dir, tmp_path)
+    placed = load(data_dir, "orders")
+    placed = placed[placed.o_custkey.isin(load(data_dir, "customer").c_custkey)]
+    amounts = placed.o_totalprice
+    assert report(tmp_path) == {
+        "largest_order_customer": placed.o_custkey[amounts.idxmax()],
+        "largest_order": amounts.max(),
+        "largest_minus_mean_order": pytest.approx(amounts.max() - amounts.mean()),
+    }
+
+
 def test_approximate_quantiles_keep_their_rank_error(spark, data_dir):
     ads = load(data_dir, "ads")
     result = frame(advertising.approximate_quantiles(spark, data_dir), "column_name", "percent")
