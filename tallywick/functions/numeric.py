@@ -102,21 +102,18 @@ def sigmoid(logit: ColumnOrName) -> Column:
     return 1.0 / (1.0 + F.exp(F.negative(as_column(logit))))
 
 
-def _rational_sql(polynomials: Sequence[Sequence[float]], x: str) -> str:
-    return " / ".join(
-        reduce(lambda head, term: f"({head} * {x} + {term})", map(double_sql, coefficients))
-        for coefficients in polynomials
-    )
-
-
 def normal_quantile(name: str) -> Column:
     """The standard normal quantile of a column of probabilities strictly between 0 and 1."""
     p = quoted(name)
-    offset = f"({p} - 0.5D)"
-    depth = f"sqrt(-ln(least({p}, 1D - {p})))"
-    centre = _rational_sql(_QUANTILE_CENTRE, f"(0.180625D - {offset} * {offset})")
-    tail = _rational_sql(_QUANTILE_TAIL, f"({depth} - 1.6D)")
-    far_tail = _rational_sql(_QUANTILE_FAR_TAIL, f"({depth} - 5D)")
-    return F.expr(
-        f"if(abs({offset}) <= 0.425D, {offset} * {centre}, sign({offset}) * if({depth} <= 5D, {tail}, {far_tail}))"
-    )
+    offset, depth = f"({p} - 0.5D)", f"sqrt(-ln(least({p}, 1D - {p})))"
+    central = f"abs({offset}) <= 0.425D"
+    region = f"if({central}, 0, if({depth} <= 5D, 1, 2))"
+    x = f"if({central}, 0.180625D - {offset} * {offset}, {depth} - if({depth} <= 5D, 1.6D, 5D))"
+
+    # One polynomial that looks up its coefficients by region keeps the generated code small enough to be compiled.
+    def polynomial(by_region: Sequence[Sequence[float]]) -> str:
+        terms = [f"get(array({', '.join(map(double_sql, each))}), {region})" for each in zip(*by_region)]
+        return reduce(lambda head, term: f"({head} * {x} + {term})", terms)
+
+    numerator, denominator = map(polynomial, zip(_QUANTILE_CENTRE, _QUANTILE_TAIL, _QUANTILE_FAR_TAIL))
+    return F.expr(f"if({central}, {offset}, sign({offset})) * {numerator} / {denominator}")

@@ -296,6 +296,13 @@ def test_density_clusters_that_almost_touch(spark):
     assert result.cluster.tolist() == cluster.tolist() and result.is_core.tolist() == core.tolist()
 
 
+@pytest.mark.parametrize(("width", "radius"), [(1, 0.02), (3, 0.5)])
+def test_density_clusters_in_other_dimensions(spark, width, radius):
+    cluster, core = slow.dbscan(slow.neighbour_lists(X[:, :width], radius), 4)
+    result = frame(dbscan(table(spark), NAMES[:width], "key", radius, 4), "key")
+    assert result.cluster.tolist() == cluster.tolist() and result.is_core.tolist() == core.tolist()
+
+
 def test_silhouettes_of_awkward_clusterings_across_several_tiles(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "_PATCHES_PER_TILE", 150)
     x = X[:, :2] * 1e-3 + np.where(KEYS < 3, 1e3, 0)[:, None] + np.where(KEYS % 2, 4e-3, 0)[:, None]
