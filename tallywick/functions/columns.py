@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +56,11 @@ def sort_key(order: Iterable[ColumnOrName]) -> Column:
     return F.struct(*[as_column(column).alias(f"k{i}") for i, column in enumerate(order)])
 
 
+def is_among(name: str, numbers: Sequence[int]) -> Column:
+    """Like ``isin``, but without a call into the JVM for each of thousands of numbers."""
+    return F.expr(f"{quoted(name)} IN ({', '.join(f'{number}L' for number in numbers)})" if numbers else "false")
+
+
 def holds(condition: Column) -> Column:
     """``condition``, with null counted as false."""
     return F.coalesce(condition, F.lit(False))

@@ -42,6 +42,8 @@ def lookup_join(
     the rows of the at most 1,000 keys that are frequent in ``facts`` are broadcast. Their facts stay where they
     are and all other keys are joined by a shuffle, so no task receives a hot key whole.
     """
+    if facts.select(as_columns(on)).dtypes != lookup.select(as_columns(on)).dtypes:
+        raise TypeError(f"the keys {list(on)} must have the same types on both sides")
     lookup = checkpoint(lookup)
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     if _measured_bytes(lookup) <= limit:

@@ -5,22 +5,26 @@ Every ``order`` is a list of expressions that sort ascending, nulls first. Negat
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType
 
-from tallywick.functions.columns import ColumnOrName, as_column, as_columns, holds, sort_key
+from tallywick.functions.columns import ColumnOrName, as_column, as_columns, holds, is_among, sort_key
 from tallywick.operators.bounded import local_frame
-from tallywick.operators.joins import join_on, overall
+from tallywick.operators.joins import overall
 from tallywick.session import checkpoint, shuffle_width
 
 _RANGES_PER_TASK = 8
 _MOST_RANGES = 30_000
 _SMALLEST_RANGE = 500
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def is_first(df: DataFrame, order: Sequence[ColumnOrName], among: Column | None = None) -> Column:
@@ -108,17 +112,18 @@ def _scan(
     ranges hold is then carried in from a table with at most two rows per range. Rows that equal a sampled key
     form a range of ties. They need no sorting and are spread over all tasks, which takes care of hot keys.
     """
-    keyed = df.withColumn("_sort_key", sort_key([*by, *order]))
-    keyed = keyed.withColumn("_sort_key", F.col("_sort_key").cast(keyed.schema["_sort_key"].dataType.toNullable()))
-    group_hash = F.xxhash64(*as_columns(by)) if by else F.lit(0)
-    bounds, depth, cut_groups = _sample_bounds(keyed, group_hash)
     amounts = {f"_count{i}": count.cast("bigint") for i, count in enumerate(counts.values())}
-    ranged = _with_range(keyed.withColumns(amounts), bounds, depth)
-
-    carried = _carried_totals(ranged.where(group_hash.isin(cut_groups)), by, list(amounts))
-    salt = F.pmod(F.xxhash64(*as_columns(df.columns)), F.lit(shuffle_width(df.sparkSession)))
     ordering = {f"_order{i}": column for i, column in enumerate(as_columns(order))}
-    ranged = ranged.withColumns({"_salt": F.when(F.expr("_range % 2 = 1"), salt), **ordering})
+    group = F.xxhash64(F.lit(0), *as_columns(by), *map(F.isnull, as_columns(by)))
+    keyed = df.withColumns({"_sort_key": sort_key([*by, *order]), "_group": group, **amounts, **ordering})
+    keyed = keyed.withColumn("_sort_key", F.col("_sort_key").cast(keyed.schema["_sort_key"].dataType.toNullable()))
+    bounds, depth, cut_groups = _sample_bounds(keyed)
+    ranged = _with_range(keyed, bounds, depth)
+    carried = _carried_totals(ranged.where(is_among("_group", cut_groups)), list(amounts))
+
+    hashable = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
+    salt = F.pmod(F.xxhash64("_group", *as_columns(hashable)), F.lit(shuffle_width(df.sparkSession)))
+    ranged = ranged.withColumn("_salt", F.when(F.expr("_range % 2 = 1"), salt))
     window = Window.partitionBy("_range", "_salt", *as_columns(by)).orderBy(*ordering)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inside, results = {}, []
@@ -126,18 +131,19 @@ def _scan(
         inside |= {f"{amount}_earlier": earlier(amount, window), f"{amount}_range": F.sum(amount).over(whole)}
         results.append(F.expr(f"{amount}_earlier + coalesce({amount}_before, 0)").alias(f"{name}_before"))
         results.append(F.expr(f"coalesce({amount}_total, {amount}_range)").alias(f"{name}_total"))
-    joined = join_on(ranged.withColumns(inside), F.broadcast(carried), ["_range", *by], "left", null_safe=True)
+    joined = ranged.withColumns(inside).join(F.broadcast(carried), ["_range", "_group"], "left")
     return joined.select(*as_columns(df.columns), *results)
 
 
-def _sample_bounds(keyed: DataFrame, group_hash: Column) -> tuple[Column, int, list[int]]:
-    """A sorted literal array of sampled keys, the depth of a search in it, and the hashes of their groups."""
+def _sample_bounds(keyed: DataFrame) -> tuple[Column, int, list[int]]:
+    """A sorted literal array of sampled keys, the depth of a search in it, and the groups of those keys."""
     total = max(keyed.count(), 1)
     wanted = min(_RANGES_PER_TASK * shuffle_width(keyed.sparkSession), _MOST_RANGES, 8 + total // _SMALLEST_RANGE)
     sample = keyed.sample(min(1.0, wanted / total), seed=0)
-    keys = F.to_json(F.sort_array(F.collect_set("_sort_key")))
-    text, size, groups = sample.agg(keys, F.count("*"), F.collect_set(group_hash)).first()
-    return F.from_json(F.lit(text), ArrayType(keyed.schema["_sort_key"].dataType)), size.bit_length(), groups
+    keys = F.to_json(F.sort_array(F.collect_set("_sort_key")), _LOSSLESS_JSON)
+    text, size, groups = sample.agg(keys, F.count("*"), F.collect_set("_group")).first()
+    bounds = F.from_json(F.lit(text), ArrayType(keyed.schema["_sort_key"].dataType), _LOSSLESS_JSON)
+    return bounds, size.bit_length(), groups
 
 
 def _with_range(rows: DataFrame, bounds: Column, depth: int) -> DataFrame:
@@ -150,18 +156,14 @@ def _with_range(rows: DataFrame, bounds: Column, depth: int) -> DataFrame:
     return rows.withColumn("_range", F.expr(f"2 * _range + int({tied})")).drop("_bounds", "_sort_key")
 
 
-def _carried_totals(ranged: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def _carried_totals(ranged: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """For each range of a group that is cut by a bound: the sums over its earlier ranges and over all of them."""
     # A range can share only its first and its last group with other ranges, which bounds what is collected.
-    sums = ranged.groupBy("_range", *as_columns(by)).sum(*amounts)
-    width = 1 + len(by)
-    pieces = defaultdict(list)
-    for row in sorted(sums.collect(), key=lambda row: row[0]):
-        pieces[row[1:width]].append(row)
+    pieces = sorted(ranged.groupBy("_group", "_range").sum(*amounts).collect())
     carried = []
-    for group in pieces.values():
-        own = np.array([row[width:] for row in group], dtype=np.int64)
-        total = own.sum(axis=0).tolist()
-        carried += [(*row[:width], *before, *total) for row, before in zip(group, (own.cumsum(axis=0) - own).tolist())]
-    added = [StructField(f"{amount}_{part}", LongType()) for part in ("before", "total") for amount in amounts]
-    return local_frame(ranged.sparkSession, carried, StructType(sums.schema.fields[:width] + added))
+    for _, rows in groupby(pieces, key=lambda row: row[0]):
+        keys, own = np.hsplit(np.array(list(rows), dtype=np.int64), [2])
+        total = np.broadcast_to(own.sum(axis=0), own.shape)
+        carried += np.hstack([keys, own.cumsum(axis=0) - own, total]).tolist()
+    sums = ", ".join(f"{amount}_{part} bigint" for part in ("before", "total") for amount in amounts)
+    return local_frame(ranged.sparkSession, carried, f"_group bigint, _range int, {sums}")

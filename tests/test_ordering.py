@@ -57,6 +57,18 @@ def test_a_hot_tie_shares_its_rank_without_sharing_a_task(spark, skewed):
     assert result.task[result.value == 0.25].nunique() > 3
 
 
+def test_groups_of_any_type_stay_whole_across_ranges(spark):
+    rows = spark.range(1_200).selectExpr(
+        "id",
+        "timestamp_micros(id % 2) AS instant",
+        "if(id % 3 = 0, double('NaN'), NULL) AS a",
+        "if(id % 3 = 1, double('NaN'), NULL) AS b",
+        "map('carried', id) AS other",
+    )
+    result = frame(competition_rank(rows, ["id"], "place", by=["instant", "a", "b"]).select("id", "place"), "id")
+    assert result.place.tolist() == (result.id // 6 + 1).tolist()
+
+
 def test_ranking_nothing_and_nulls(spark):
     assert competition_rank(rows_frame(spark, [], "x double"), ["x"], "place").collect() == []
     rows = rows_frame(spark, [(math.inf,), (None,), (-0.0,), (0.0,), (None,), (-math.inf,)], "x double")

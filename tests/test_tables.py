@@ -92,6 +92,11 @@ def test_hot_keys_stay_out_of_the_shuffle_of_a_large_join(spark, nothing_fits_a_
     assert result.task[result.key == 2].nunique() == result.task[result.key.isna()].nunique() == 6
 
 
+def test_a_lookup_with_another_key_type_is_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_merging_keyed_tables(spark):
     table = rows_frame(spark, [(1, "kept", 10), (2, "changed", 20)], "id int, name string, pay bigint")
     updates = rows_frame(spark, [(2, None), (3, 30)], "id int, pay bigint")
