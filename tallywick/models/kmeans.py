@@ -28,7 +28,11 @@ def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([_squared_distances(x[i : i + 2048], centres).argmin(axis=1) for i in range(0, len(x), 2048)])
+    """Each row's nearest centre, by a matrix product. Measuring from among the centres keeps that precise."""
+    origin = centres[len(centres) // 2]
+    x, centres = x - origin, centres - origin
+    halves = (centres * centres).sum(axis=1) / 2
+    return np.concatenate([(halves - x[i : i + 1024] @ centres.T).argmin(axis=1) for i in range(0, len(x), 1024)])
 
 
 def _offset_sums(x: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
@@ -68,8 +72,10 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
         for _ in range(k):
             centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
             odds = weights * _squared_distances(points, centres).min(axis=1)
-        for _ in range(25):
-            centres = centres + _moves(_offset_sums(points, centres, weights))
+        for _ in range(_MOST_ITERATIONS):
+            before, centres = centres, centres + _moves(_offset_sums(points, centres, weights))
+            if np.abs(centres - before).max() <= 1e-9 * np.ptp(points):
+                break
         runs.append((weights @ _squared_distances(points, centres).min(axis=1), centres))
     best = min(runs, key=lambda run: run[0])[1]
     return best[np.lexsort(best.T[::-1])]
@@ -87,8 +93,9 @@ def fit_kmeans(blocks: Blocks, counts: Sequence[int], tolerance: float = 1e-3, s
         if not len(drawn) or len(candidates) >= 8 * max(counts):
             break
     sums, spread = blocks.reduce(lambda block: (_offset_sums(block.x, candidates), Moments.of(block.x)))
-    summary = candidates + _moves(sums)
-    centres = [_best_start(summary, sums[:, 0], k, np.random.default_rng([seed, k])) for k in counts]
+    used = sums[:, 0] > 0
+    summary, weights = (candidates + _moves(sums))[used], sums[used, 0]
+    centres = [_best_start(summary, weights, k, np.random.default_rng([seed, k])) for k in counts]
 
     moving, negligible = dict(enumerate(centres)), tolerance * spread.divisor
     for _ in range(_MOST_ITERATIONS):

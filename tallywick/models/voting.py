@@ -105,14 +105,13 @@ def fit_adaboost(
     A member that errs on half the weight or more is discarded and ends its ensemble. A perfect one decides alone.
     """
     ensembles = [WeightedVote() for _ in subsets]
-    nothing = LinearModel(scaling, np.zeros(len(scaling.centre)), 0.0)
     unfinished = list(zip(ensembles, subsets))
     for _ in range(stages):
         if not unfinished:
             break
         weights = [ensemble.row_weights(subset) for ensemble, subset in unfinished]
         problems = [logistic_problem(scaling, rows=rows) for rows in weights]
-        members = fit_logistic_models(blocks, problems, [nothing] * len(problems), _MEMBER_TOLERANCE)
+        members = fit_logistic_models(blocks, problems, tolerance=_MEMBER_TOLERANCE)
         continuing = []
         for (ensemble, subset), member, error in zip(unfinished, members, _weighted_errors(blocks, members, weights)):
             if error == 0:

@@ -26,7 +26,7 @@ from tallywick.operators.reshaping import stack_variants
 from tallywick.operators.scaling import MinMaxScaler, StandardScaler
 from tallywick.operators.splits import TEST, TRAIN, rows_of, with_holdout, with_holdout_and_folds
 from tallywick.plans.predictions import predict_and_report
-from tallywick.session import checkpoint
+from tallywick.session import checkpoint, concurrently
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.tables import read_table
 
@@ -68,8 +68,8 @@ def driver_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Segment the fleet into ``k`` groups by k-means on the raw features; report the inertia and the silhouette."""
     centres, points = _segments(spark, data_dir, [k])
     JobOutput(spark, "driver_kmeans", output_dir).report(
-        inertia=points.agg(F.sum("squared_distance")).first()[0],
-        silhouette=mean_silhouette(points, HABITS, "cluster", ["k"]).first().silhouette,
+        inertia=lambda: points.agg(F.sum("squared_distance")).first()[0],
+        silhouette=lambda: mean_silhouette(points, HABITS, "cluster", ["k"]).first().silhouette,
     )
     distance, speed = (number_at(values, "cluster") for values in centres[k].T)
     return points.select(KEY, "cluster", distance.alias("centre_dist"), speed.alias("centre_speed"), "squared_distance")
@@ -78,10 +78,13 @@ def driver_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def driver_choose_k(spark: SparkSession, data_dir: str, most_clusters: int = 10) -> DataFrame:
     """Run k-means for every count from one up, and choose the count with the best silhouette."""
     centres, points = _segments(spark, data_dir, range(1, most_clusters + 1))
-    totals = points.groupBy("k", "cluster").agg(F.count("*"), F.sum("squared_distance")).collect()
-    sizes = {(k, cluster): size for k, cluster, size, _ in totals}
-    inertia = {k: sum(row[3] for row in totals if row.k == k) for k in centres}
-    silhouettes = dict(mean_silhouette(points.where("k > 1"), HABITS, "cluster", ["k"]).collect())
+    totals, silhouettes = concurrently(
+        spark,
+        points.groupBy("k", "cluster").agg(F.count("*").alias("size"), F.sum("squared_distance").alias("cost")).collect,
+        lambda: dict(mean_silhouette(points.where("k > 1"), HABITS, "cluster", ["k"]).collect()),
+    )
+    sizes = {(row.k, row.cluster): row.size for row in totals}
+    inertia = {k: sum(row.cost for row in totals if row.k == k) for k in centres}
     chosen = best_position(np.array([silhouettes.get(k) for k in centres], dtype=float))
     return local_frame(
         spark,
