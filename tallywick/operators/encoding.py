@@ -16,7 +16,6 @@ from tallywick.operators.reshaping import melt
 from tallywick.session import checkpoint
 
 _LITERAL_LEVELS = 1_000
-UNKNOWN_CODE = -1
 
 
 def _distinct_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,10 +53,11 @@ class OrdinalEncoder:
         """Encode the columns in place. With ``refuse_unseen``, text that was not fitted fails the job."""
 
         def code(name: str, place: Column) -> Column:
-            known = F.when(place > 0, place - 1)
-            if refuse_unseen:
-                known = known.when(as_column(name).isNotNull(), F.raise_error(f"unseen level in {name}"))
-            return known.otherwise(UNKNOWN_CODE).cast("int")
+            position = (F.coalesce(place, F.lit(0)) - 1).cast("int")
+            if not refuse_unseen:
+                return position
+            unseen = (position < 0) & as_column(name).isNotNull()
+            return F.when(unseen, F.raise_error(f"unseen level in {name}")).otherwise(position)
 
         if self.levels is not None:
             places = {

@@ -6,6 +6,7 @@ zooming in with histograms, and quantiles of many groups by a distributed runnin
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
@@ -13,7 +14,7 @@ from dataclasses import dataclass, field
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
@@ -25,7 +26,7 @@ from tallywick.operators.reshaping import finite_cells
 
 _BINS_PER_OCTAVE = 32
 _BINS_PER_BRACKET = 8_192
-_BINS_PER_PASS = 200_000
+_BINS_PER_PASS = 400_000
 _MOST_BINS = 2_000_000
 
 # The reciprocal of the rank error of approximate quantiles.
@@ -51,6 +52,11 @@ class _Bracket:
     count: int
     ranks: list[int]
 
+    @classmethod
+    def of_bin(cls, series: tuple, ranks: Sequence[int], end: int, count: int, low: float, high: float) -> _Bracket:
+        """The bin whose values come just before rank ``end``, with those of ``ranks`` that fall in it."""
+        return cls(series, low, high, end - count, count, [rank for rank in ranks if end - count <= rank < end])
+
     def take_known(self) -> dict[int, float | int]:
         """Remove the wanted ranks whose value is one of the two ends, and return those values."""
         ends = {self.start: self.low, self.start + self.count - 1: self.high}
@@ -68,11 +74,13 @@ def order_statistics(
     a wanted rank, until that rank lies at an end of its bin. Only bin counts are shuffled. A trillion rows
     take about four passes, and columns of few distinct values take one.
     """
-    octave = F.expr(f"2 * floor(log2(abs(double(value))) * {_BINS_PER_OCTAVE}) + int(value > 0)")
     found, brackets = {}, []
-    for key, bins in _histograms(cells, series, [octave]).items():
-        found[key] = Ranked(int(bins[0].sum()))
-        brackets += _zoom(key, 0, sorted(set(ranks(key, found[key].count))), bins)
+    for key, (counts, lows, highs) in _coarse_histograms(cells, series).items():
+        ends = counts.cumsum()
+        found[key] = Ranked(int(ends[-1]))
+        wanted = sorted(set(ranks(key, found[key].count)))
+        for i in np.unique(np.searchsorted(ends, wanted, side="right")):
+            brackets.append(_Bracket.of_bin(key, wanted, int(ends[i]), int(counts[i]), lows[i].item(), highs[i].item()))
     while True:
         for bracket in brackets:
             found[bracket.series].values.update(bracket.take_known())
@@ -82,37 +90,30 @@ def order_statistics(
         brackets = _refine(cells, series, brackets)
 
 
-def _histograms(cells: DataFrame, keys: Sequence[str], bins: Sequence[Column]) -> dict[tuple, list[np.ndarray]]:
-    """For each key the counts, minima and maxima of its bins, in ascending order."""
-    summary = cells.groupBy(*as_columns(keys), *[column.alias(f"_bin{i}") for i, column in enumerate(bins)]).agg(
+def _bins(cells: DataFrame, keys: Sequence[str], *cuts: str) -> DataFrame:
+    """The count, minimum and maximum of the values in each bin of each key. ``cuts`` are SQL that names the bin."""
+    summary = cells.groupBy(*as_columns(keys), *map(F.expr, cuts)).agg(
         F.count("*").alias("_count"), F.min("value").alias("_min"), F.max("value").alias("_max")
     )
-    table = summary.select(*as_columns(keys), "_count", "_min", "_max").limit(_MOST_BINS + 1).toArrow()
+    return summary.select(*as_columns(keys), "_count", "_min", "_max")
+
+
+def _coarse_histograms(cells: DataFrame, series: Sequence[str]) -> dict[tuple, list[np.ndarray]]:
+    """For each series the counts, minima and maxima of its logarithmic bins, in ascending order."""
+    octave = f"2 * floor(log2(abs(double(value))) * {_BINS_PER_OCTAVE}) + int(value > 0)"
+    table = _bins(cells, series, octave).limit(_MOST_BINS + 1).toArrow()
     if table.num_rows > _MOST_BINS:
         raise TooManyRows("too many series for order statistics; use grouped_quantiles")
     table = table.sort_by("_min")
     members = defaultdict(list)
-    for position, key in enumerate(zip(*(table[name].to_pylist() for name in keys))):
+    for position, key in enumerate(zip(*(table[name].to_pylist() for name in series))):
         members[key].append(position)
     columns = [table[name].to_numpy() for name in ("_count", "_min", "_max")]
     return {key: [column[positions] for column in columns] for key, positions in members.items()}
 
 
-def _zoom(series: tuple, start: int, ranks: Sequence[int], bins: Sequence[np.ndarray]) -> list[_Bracket]:
-    """The bins that hold ``ranks``."""
-    counts, lows, highs = bins
-    ends = start + counts.cumsum()
-    held = defaultdict(list)
-    for rank, index in zip(ranks, np.searchsorted(ends, ranks, side="right")):
-        held[index].append(rank)
-    return [
-        _Bracket(series, lows[i].item(), highs[i].item(), int(ends[i] - counts[i]), int(counts[i]), wanted)
-        for i, wanted in held.items()
-    ]
-
-
 def _refine(cells: DataFrame, series: Sequence[str], brackets: Sequence[_Bracket]) -> list[_Bracket]:
-    """Cut every bracket into equal parts, or into its distinct values if it holds few."""
+    """Cut every bracket into equal parts, or into its values if it holds few, and fetch those with a wanted rank."""
     parts = max(16, min(_BINS_PER_PASS // len(brackets), _BINS_PER_BRACKET))
     value_type = cells.schema["value"].dataType
     added = {"_bracket": IntegerType(), "_low": value_type, "_high": value_type, "_few": BooleanType()}
@@ -123,15 +124,16 @@ def _refine(cells: DataFrame, series: Sequence[str], brackets: Sequence[_Bracket
     )
     null_safe = any(None in bracket.series for bracket in brackets)
     inside = join_on(cells, F.broadcast(bounds), series, "inner", null_safe).where("value BETWEEN _low AND _high")
-    cuts = [
-        F.expr("if(_few, value, NULL)"),
-        F.expr(f"if(_few, 0, floor((value - _low) / (_high - _low) * {parts}))"),
-    ]
-    histograms = _histograms(inside, ["_bracket"], cuts)
+    part = f"if(_few, 0, floor((value - _low) / (_high - _low) * {parts}))"
+    bins = _bins(inside, ["_bracket"], "if(_few, value, NULL)", part)
+
+    offsets = json.dumps([[rank - each.start for rank in each.ranks] for each in brackets])
+    wanted = F.get(F.from_json(F.lit(offsets), "array<array<bigint>>"), "_bracket")
+    counted = bins.withColumn("_end", F.sum("_count").over(Window.partitionBy("_bracket").orderBy("_min")))
+    holds_one = F.exists(wanted, lambda offset: (offset >= F.expr("_end - _count")) & (offset < F.col("_end")))
     return [
-        finer
-        for i, bracket in enumerate(brackets)
-        for finer in _zoom(bracket.series, bracket.start, bracket.ranks, histograms[(i,)])
+        _Bracket.of_bin(brackets[i].series, brackets[i].ranks, brackets[i].start + end, count, low, high)
+        for i, count, low, high, end in counted.where(holds_one).collect()
     ]
 
 
