@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tallywick.functions.columns import ColumnOrName, as_column, as_columns, quoted
-from tallywick.session import checkpoint
+from tallywick.functions.columns import ColumnOrName, as_column, as_columns, is_among, quoted
+from tallywick.session import checkpoint, shuffle_width
 
 BROADCAST_SETTING = "spark.tallywick.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
-_HOT_SHARE = 0.001
+_LOWEST_HOT_SHARE = 0.0001
 _VARIABLE_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -38,21 +38,37 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a table that holds one or a few rows per key. Keys have the same types on both sides.
 
-    The lookup is measured first and broadcast if it fits ``spark.tallywick.broadcastBytes``. Beyond that, only
-    the rows of the at most 1,000 keys that are frequent in ``facts`` are broadcast. Their facts stay where they
-    are and all other keys are joined by a shuffle, so no task receives a hot key whole.
+    The lookup is measured first and broadcast if it fits ``spark.tallywick.broadcastBytes``. Beyond that this is
+    a ``salted_join``.
     """
-    if facts.select(as_columns(on)).dtypes != lookup.select(as_columns(on)).dtypes:
-        raise TypeError(f"the keys {list(on)} must have the same types on both sides")
+    _require_equal_types(facts, lookup, on)
     lookup = checkpoint(lookup)
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     if _measured_bytes(lookup) <= limit:
         return join_on(facts, F.broadcast(lookup), on, how, null_safe)
-    key_hash = F.xxhash64(*as_columns(on))
-    is_hot = key_hash.isin(facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
-    hot = join_on(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), on, how, null_safe)
-    others = join_on(facts.where(~is_hot), lookup.where(~is_hot).hint("merge"), on, how, null_safe)
-    return hot.unionByName(others)
+    return salted_join(facts, lookup.hint("merge"), on, how, null_safe)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join two tables of any size without sending all facts of a frequent key to one task.
+
+    A key is hot if it holds half of what one task of the shuffle should get. The facts of a hot key are spread
+    over the tasks by the partition that they come from, and its lookup rows are repeated to meet them.
+    The keys of ``facts`` are read once more to find the hot ones, so save facts that are costly to compute.
+    """
+    _require_equal_types(facts, lookup, on)
+    width = shuffle_width(facts.sparkSession)
+    facts, lookup = (side.withColumn("_salt", F.xxhash64(*as_columns(on))) for side in (facts, lookup))
+    is_hot = is_among("_salt", facts.freqItems(["_salt"], max(0.5 / width, _LOWEST_HOT_SHARE)).first()[0])
+    facts = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))
+    return join_on(facts, lookup, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
 def with_group_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -72,6 +88,11 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _require_equal_types(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> None:
+    if facts.select(as_columns(on)).dtypes != lookup.select(as_columns(on)).dtypes:
+        raise TypeError(f"the keys {list(on)} must have the same types on both sides")
+
+
 def _measured_bytes(df: DataFrame) -> int:
     """Eight bytes per cell, plus the length of every value of variable size."""
     variable = [field.name for field in df.schema if isinstance(field.dataType, _VARIABLE_SIZE)]

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
+import sys
 import uuid
-import weakref
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -12,8 +12,6 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-import tallywick
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,9 +23,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_CONCURRENT_ACTIONS = 5
+LOCAL_FOLDER_VARIABLE = "TALLYWICK_LOCAL_FOLDER"
 
-_checkpointed: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_CONCURRENT_ACTIONS = 5
+_SAVED_MARK = "_tallywick_saved"
 
 
 def build_session(
@@ -39,13 +38,16 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``, which every executor must be able to reach.
+
+    Without the setting it is a folder in the warehouse, unless the session is local and the caller names another
+    in the environment variable ``TALLYWICK_LOCAL_FOLDER``.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tallywick-")
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallywick-shared"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -58,12 +60,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of executors."""
-    if df in _checkpointed:
+    if _SAVED_MARK in vars(df):
         return df
     shared_folder(df.sparkSession)
-    saved = df.checkpoint()
-    _checkpointed.add(saved)
-    return saved
+    return _marked_saved(df.checkpoint())
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that Spark knows the size and reads only the columns it needs."""
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return _marked_saved(df.sparkSession.read.schema(df.schema).parquet(folder))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -83,4 +90,9 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def ship_by_value() -> None:
     """Send this package's code along with each Python task, so that executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(tallywick)
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
+def _marked_saved(df: DataFrame) -> DataFrame:
+    setattr(df, _SAVED_MARK, True)
+    return df
