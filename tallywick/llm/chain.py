@@ -16,10 +16,11 @@ _REMEMBERED_STEPS = 10
 
 @dataclass(frozen=True)
 class BinaryChain:
-    """The score of a tagging is 0 for tag 0 throughout. Each word with tag 1 adds its own weight and a bias, and
-    each two neighbours that both have tag 1 add a transition weight. With two tags, other transitions add nothing new.
+    """A tagging scores 0 if all tags are 0. A word with tag 1 adds a bias and the weights of its features, and two
+    neighbours that both have tag 1 add a transition weight.
 
-    ``weights`` holds one number per word of ``vocabulary``, then one for all other words, the bias and the transition.
+    ``weights`` holds a number per feature in ``vocabulary``, then one for all others, the bias and the transition.
+    Texts are given as a ``Ragged`` whose values have a row of feature hashes for each word.
     """
 
     vocabulary: np.ndarray
@@ -27,15 +28,15 @@ class BinaryChain:
 
     @classmethod
     def fit(cls, words: Ragged, tags: np.ndarray, penalty: float = 0.02, max_steps: int = 200) -> BinaryChain:
-        """Maximise the conditional likelihood of ``tags`` less a squared penalty, by L-BFGS. Raises unless it converges.
+        """Maximise the conditional likelihood of ``tags`` less a squared penalty, or raise ``ArithmeticError``.
 
-        Only words that have tag 1 somewhere get a weight of their own.
+        Only features that occur with tag 1 get a weight of their own.
         """
         model = cls(np.unique(words.values[tags]), np.empty(0))
         slots, follows, size = model._slots(words), _follows(words), len(model.vocabulary) + 1
 
         def counts(tagged: np.ndarray, both: np.ndarray) -> np.ndarray:
-            return np.append(np.bincount(slots, tagged, size), [tagged.sum(), both.sum()])
+            return np.append(sum(np.bincount(each, tagged, size) for each in slots), [tagged.sum(), both.sum()])
 
         observed = counts(tags, tags & np.roll(tags, 1) & follows)
 
@@ -45,7 +46,7 @@ class BinaryChain:
             gradient = counts(tagged, both) - observed + penalty * weights
             return loss, gradient, counts(tagged * (1 - tagged), both * (1 - both)) + penalty
 
-        untagged = np.bincount(slots, minlength=size) - observed[:size]
+        untagged = np.bincount(slots.ravel(), minlength=size) - observed[:size]
         start = np.append(np.log((observed[:size] + 0.1) / (untagged + 0.1)), [0.0, 0.0])
         return replace(model, weights=_minimise(objective, start, max_steps))
 
@@ -54,8 +55,9 @@ class BinaryChain:
         return self._forward_backward(self._slots(words), _follows(words))[0]
 
     def _slots(self, words: Ragged) -> np.ndarray:
-        found = pc.index_in(pa.array(words.values), pa.array(self.vocabulary))
-        return found.fill_null(len(self.vocabulary)).to_numpy()
+        """For each kind of feature and each word, the position of its weight."""
+        found = pc.index_in(pa.array(words.values.T.ravel()), pa.array(self.vocabulary))
+        return found.fill_null(len(self.vocabulary)).to_numpy().astype(np.intp).reshape(words.values.T.shape)
 
     def _forward_backward(self, slots: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """The chances of tag 1 at each word, of tag 1 there and just before, and the log of the partition function.
@@ -63,8 +65,8 @@ class BinaryChain:
         All texts form one chain. No transition weight applies at a text's first word, which makes them independent.
         """
         *_, bias, transition = self.weights
-        steps = np.ones((2, 2, len(slots)))
-        steps[0, 1] = np.exp(self.weights[:-2] + bias)[slots]
+        steps = np.ones((2, 2, len(follows)))
+        steps[0, 1] = np.exp(bias) * np.exp(self.weights[:-2])[slots].prod(axis=0)
         steps[1, 1] = steps[0, 1] * np.where(follows, np.exp(transition), 1.0)
         before = _messages(steps)
         after = _messages(steps.transpose(1, 0, 2)[..., ::-1])[:, ::-1]

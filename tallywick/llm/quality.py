@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -47,11 +48,16 @@ class CompressionClassifier:
         lack a class, every text gets the smoothed share of label 1 as its score, and 0.5 if there are no labels.
         """
         sample = LabelledSample.draw(docs, labels, label_column, max_rows, max_bytes, id_column, text_column)
+        return cls.from_sample(sample, dictionary_bytes)
+
+    @classmethod
+    def from_sample(cls, sample: LabelledSample, dictionary_bytes: int) -> CompressionClassifier:
         texts = np.array([text.encode() for text in sample.texts], dtype=object)
         folds, gains = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
 
         def build(among: np.ndarray) -> tuple[bytes, bytes]:
-            return tuple(_dictionary(texts[among & (sample.labels == label)], dictionary_bytes) for label in (0, 1))
+            telling, labels = _without_shared_lines(texts[among]), sample.labels[among]
+            return tuple(_dictionary(telling[labels == label], dictionary_bytes) for label in (0, 1))
 
         for fold in range(_FOLDS):
             gains[folds == fold] = _gains(texts[folds == fold], build(folds != fold))
@@ -73,6 +79,13 @@ class CompressionClassifier:
         return pa.StructArray.from_arrays([gains, scores], ["compression_gain", "score"])
 
 
+def _without_shared_lines(texts: Sequence[bytes]) -> np.ndarray:
+    """Boilerplate says nothing about quality, but would win the first places in whichever dictionary saw it."""
+    split = [text.split(b"\n") for text in texts]
+    holders = Counter(line for lines in split for line in set(lines))
+    return np.array([b"\n".join(line for line in lines if holders[line] == 1) for lines in split], dtype=object)
+
+
 def _pieces(text: bytes) -> list[bytes]:
     return [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
 

@@ -13,13 +13,12 @@ from tallywick.llm.chain import BinaryChain
 from tallywick.llm.frames import map_texts, slices, with_fields
 from tallywick.llm.ragged import Ragged, offsets_of
 from tallywick.llm.training import Calibration, LabelledSample
-from tallywick.llm.words import Words, tally
+from tallywick.llm.words import Words, shingles, tally
 
 _RESULT = "toxic_words double, score double, toxic_spans array<struct<start: long, end: long>>"
-_BLAME_STEPS = 60
-# Every word is taken to occur in this many further clean documents, so that rare words are not blamed by chance.
-_UNSEEN_CLEAN_DOCUMENTS = 1.5
-_UNEXPLAINED_CHANCE = 0.003
+_STEM_BYTES = 6
+_MIN_PRECISION = 0.4
+_SKETCH_SHINGLES = 16
 
 
 @dataclass(frozen=True)
@@ -35,23 +34,27 @@ class ToxicSpanTagger:
         label_column: str = "toxic",
         max_rows: int = 4000,
         max_bytes: int = 4 << 20,
-        min_blame: float = 0.1,
+        min_evidence: float = 8.0,
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> ToxicSpanTagger:
         """Fit on a sample that holds, for each label, at most ``max_rows`` texts and ``max_bytes``.
 
         The labels mark documents, but the chain learns from labelled words. A word in a toxic document is
-        labelled toxic if, by itself, it makes a document toxic with a chance of at least ``min_blame``.
+        labelled toxic if it or its stem goes with toxic documents by a log-likelihood ratio of ``min_evidence``.
         If the labels lack a class, every text gets the smoothed share of label 1, and 0.5 if there are no labels.
         """
         sample = LabelledSample.draw(docs, labels, label_column, max_rows, max_bytes, id_column, text_column)
+        return cls.from_sample(sample, min_evidence)
+
+    @classmethod
+    def from_sample(cls, sample: LabelledSample, min_evidence: float) -> ToxicSpanTagger:
         texts = pa.array(sample.texts, pa.string())
-        parts = [Words.normalised(texts[part]).hashes for part in slices(texts)]
+        parts = [_features(Words.normalised(texts[part])) for part in slices(texts)]
         lengths = np.concatenate([part.lengths() for part in parts])
         words = Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
-        blamed = _blamed_words(words, sample, min_blame) if sample.has_both_classes() else words.values[:0]
-        chain = BinaryChain.fit(words, np.isin(words.values, blamed) & (sample.labels == 1)[words.owners()])
+        blamed = _blamed_features(words, sample, min_evidence) if sample.has_both_classes() else words.values[:0]
+        chain = BinaryChain.fit(words, np.isin(words.values, blamed).any(axis=1) & (sample.labels == 1)[words.owners()])
         expected = np.bincount(words.owners(), chain.marginals(words), len(words))
         return cls(chain, Calibration.fit(_measures(expected, lengths), sample))
 
@@ -68,30 +71,41 @@ class ToxicSpanTagger:
 
     def _tag(self, texts: pa.Array) -> pa.Array:
         words = Words.normalised(texts)
-        marginals, owners = self.chain.marginals(words.hashes), words.hashes.owners()
+        marginals, owners = self.chain.marginals(_features(words)), words.hashes.owners()
         expected = np.bincount(owners, marginals, len(texts)).astype(float)
         scores = self.calibration(_measures(expected, words.hashes.lengths()))
         spans = _spans(words, owners, np.flatnonzero(marginals > 0.5))
         return pa.StructArray.from_arrays([expected, scores, spans], ["toxic_words", "score", "toxic_spans"])
 
 
-def _blamed_words(words: Ragged, sample: LabelledSample, min_blame: float) -> np.ndarray:
-    """Fit a noisy-OR model by expectation maximisation: each word of a document may make it toxic on its own.
-
-    Words compete for the blame, so the harmless words of a toxic text are cleared however often it was copied.
-    """
-    distinct = tally(words)[0]
-    vocabulary, word = np.unique(distinct.values, return_inverse=True)
-    document, weights = distinct.owners(), sample.weights()
-    weights /= weights[sample.labels == 1][0]
-    holders = np.bincount(word, weights[document]) + _UNSEEN_CLEAN_DOCUMENTS * weights[sample.labels == 0][0]
-    is_toxic = sample.labels[document] == 1
-    word, document = word[is_toxic], document[is_toxic]
-    blame = np.full(len(vocabulary), 0.01)
-    for _ in range(_BLAME_STEPS):
-        chance = 1 - (1 - _UNEXPLAINED_CHANCE) * np.exp(np.bincount(document, np.log1p(-blame)[word]))
-        blame *= np.bincount(word, 1 / chance[document], len(vocabulary)) / holders
-    return vocabulary[blame >= min_blame]
+def _features(words: Words) -> Ragged:
+    """Each word and its stem, by which the chain knows forms of a toxic word that the labelled texts lack."""
+    return Ragged(np.stack([words.hashes.values, words.prefix_hashes(_STEM_BYTES)]).T, words.hashes.offsets)
+
+
+def _blamed_features(words: Ragged, sample: LabelledSample, min_evidence: float) -> np.ndarray:
+    """The features whose documents are often toxic, and more often than chance explains (Dunning, 1993)."""
+    counted = _originals(Ragged(words.values[:, 0], words.offsets), sample.labels)
+    distinct = tally(Ragged(words.values.ravel(), words.offsets * words.values.shape[1]))[0]
+    vocabulary, feature = np.unique(distinct.values, return_inverse=True)
+    classes = np.array([counted & (sample.labels == label) for label in (0, 1)])
+    holders = np.array([np.bincount(feature, each[distinct.owners()]) for each in classes])
+    sizes = classes.sum(axis=1, keepdims=True)
+    by_chance = np.maximum(holders.sum(axis=0), 1) * sizes / sizes.sum()
+    evidence = (holders * np.log(np.maximum(holders, 1) / by_chance)).sum(axis=0)
+    clean, toxic = holders / sizes * [[1 - sample.prior], [sample.prior]]
+    is_telling = (holders[1] > by_chance[1]) & (toxic >= _MIN_PRECISION * (clean + toxic))
+    return vocabulary[is_telling & (evidence >= min_evidence)]
+
+
+def _originals(words: Ragged, labels: np.ndarray) -> np.ndarray:
+    """Which texts are no near copy of an earlier one. Copies would make every rare word of a toxic text suspect."""
+    distinct, seen, is_original = tally(shingles(words))[0], (set(), set()), []
+    for row, label in enumerate(labels):
+        sketch = set(distinct[row][:_SKETCH_SHINGLES].tolist())
+        is_original.append(2 * len(sketch & seen[label]) <= len(sketch))
+        seen[label].update(sketch)
+    return np.array(is_original)
 
 
 def _measures(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -69,6 +69,10 @@ class Words:
         hashes = _hash_ranges(text.values, starts, ends - starts)
         return cls(text, starts, ends, Ragged(hashes, np.searchsorted(starts, text.offsets)))
 
+    def prefix_hashes(self, size: int) -> np.ndarray:
+        """A hash of the first ``size`` bytes of each word, which differs from the hash of a word of just those."""
+        return ~_hash_ranges(self.text.values, self.starts, np.minimum(self.ends - self.starts, size))
+
     def continuation_bytes(self) -> np.ndarray:
         """The positions of the bytes that do not begin a code point."""
         return np.flatnonzero((self.text.values & 0xC0) == 0x80)
