@@ -63,7 +63,8 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     Every step hooks a node's lower neighbours to the lowest of them and lets the node skip to its grandparent
     (Liu and Tarjan, 2019). Steps are aggregates and joins only, so no task holds a whole component.
     """
-    edges = stored(edges.selectExpr("greatest(node, root) AS node", "least(node, root) AS root").distinct(), "edges")
+    downward = edges.where("node != root").selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
+    edges = stored(downward.distinct(), "edges")
     while True:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         hooks = edges.join(parents, "node").where("root != parent").selectExpr("root", "parent", "true")
