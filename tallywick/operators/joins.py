@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -14,7 +15,7 @@ from tallywick.session import checkpoint, shuffle_width
 
 BROADCAST_SETTING = "spark.tallywick.broadcastBytes"
 _BROADCAST_BYTES = 32 << 20
-_LOWEST_HOT_SHARE = 0.0001
+_MOST_HOT_KEYS = 10_000
 _VARIABLE_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -58,17 +59,27 @@ def salted_join(
 ) -> DataFrame:
     """Join two tables of any size without sending all facts of a frequent key to one task.
 
-    A key is hot if it holds half of what one task of the shuffle should get. The facts of a hot key are spread
-    over the tasks by the partition that they come from, and its lookup rows are repeated to meet them.
+    A key is hot if it holds more than half of what one task of the shuffle should get. Its facts are spread over
+    enough tasks by the partition that they come from, and its lookup rows are repeated to meet them.
     The keys of ``facts`` are read once more to find the hot ones, so save facts that are costly to compute.
     """
     _require_equal_types(facts, lookup, on)
-    width = shuffle_width(facts.sparkSession)
     facts, lookup = (side.withColumn("_salt", F.xxhash64(*as_columns(on))) for side in (facts, lookup))
-    is_hot = is_among("_salt", facts.freqItems(["_salt"], max(0.5 / width, _LOWEST_HOT_SHARE)).first()[0])
-    facts = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))
-    return join_on(facts, lookup, [*on, "_salt"], how, null_safe).drop("_salt")
+    if hot := _hot_keys(facts):
+        listed = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[_salt]")
+        salts = F.when(is_among("_salt", list(hot)), listed).otherwise(1)
+        facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_on(facts, lookup, [*on, "_salt"], how, null_safe).drop("_salt")
+    return join_on(facts.drop("_salt"), lookup.drop("_salt"), on, how, null_safe)
+
+
+def _hot_keys(facts: DataFrame) -> dict[int, int]:
+    """The hashes of the hot keys, each with the number of tasks that it needs, from a sketch of bounded size."""
+    shares = 2 * shuffle_width(facts.sparkSession)
+    most = min(shares, _MOST_HOT_KEYS)
+    rows, top = facts.selectExpr("count(*)", f"approx_top_k(_salt, {most}, {16 * most})").first()
+    return {key: math.ceil(count * shares / rows) for key, count in top if count > max(rows / shares, 1)}
 
 
 def with_group_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
