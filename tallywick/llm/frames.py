@@ -49,11 +49,20 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def co_partitioned(findings: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as one that grows with the corpus.
+
+    Spark then neither broadcasts it on the strength of its compressed size nor sorts the wide side, and the plan
+    is the same for a corpus of any size.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def attach(df: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """``df`` with the row of ``findings`` whose ``key`` matches as the struct column ``name``, null without one."""
     key_name = spare_name(df, "key")
     right = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(name))
-    return df.withColumn(key_name, key).join(right, key_name, "left").drop(key_name)
+    return df.withColumn(key_name, key).join(co_partitioned(right), key_name, "left").drop(key_name)
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

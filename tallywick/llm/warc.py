@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import as_column
-from tallywick.llm.frames import in_batches, map_rows
+from tallywick.llm.frames import co_partitioned, in_batches, map_rows
 from tallywick.llm.seekable import FrameReader, FrameWriter
 from tallywick.operators.joins import salted_join
 from tallywick.session import shuffle_width, stored
@@ -80,7 +80,7 @@ class WarcArchive:
         lowest, highest = F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")
         originals = digests.groupBy("digest").agg(lowest, highest).where("refers_to < last").drop("last")
         revisits = salted_join(digests, originals, ["digest"]).where("page_id != refers_to").distinct()
-        records = rows.join(stored(revisits, "revisits"), ["page_id", "digest"], "left").selectExpr(
+        records = rows.join(co_partitioned(stored(revisits, "revisits")), ["page_id", "digest"], "left").selectExpr(
             "page_id", "url", "digest", "refers_to", "octet_length(payload)", "if(refers_to IS NULL, payload, X'')"
         )
         date = (fetched_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
