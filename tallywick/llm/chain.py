@@ -19,7 +19,7 @@ class BinaryChain:
     """A tagging scores 0 if all tags are 0. A word with tag 1 adds a bias and the weights of its features, and two
     neighbours that both have tag 1 add a transition weight.
 
-    ``weights`` holds a number per feature in ``vocabulary``, then one for all others, the bias and the transition.
+    ``weights`` holds a number per feature in ``vocabulary``, then the bias and the transition. Others weigh 0.
     Texts are given as a ``Ragged`` whose values have a row of feature hashes for each word.
     """
 
@@ -33,10 +33,11 @@ class BinaryChain:
         Only features that occur with tag 1 get a weight of their own.
         """
         model = cls(np.unique(words.values[tags]), np.empty(0))
-        slots, follows, size = model._slots(words), _follows(words), len(model.vocabulary) + 1
+        slots, follows, size = model._slots(words), _follows(words), len(model.vocabulary)
 
         def counts(tagged: np.ndarray, both: np.ndarray) -> np.ndarray:
-            return np.append(sum(np.bincount(each, tagged, size) for each in slots), [tagged.sum(), both.sum()])
+            by_feature = sum(np.bincount(each, tagged, size)[:size] for each in slots)
+            return np.append(by_feature, [tagged.sum(), both.sum()])
 
         observed = counts(tags, tags & np.roll(tags, 1) & follows)
 
@@ -46,8 +47,10 @@ class BinaryChain:
             gradient = counts(tagged, both) - observed + penalty * weights
             return loss, gradient, counts(tagged * (1 - tagged), both * (1 - both)) + penalty
 
-        untagged = np.bincount(slots.ravel(), minlength=size) - observed[:size]
-        start = np.append(np.log((observed[:size] + 0.1) / (untagged + 0.1)), [0.0, 0.0])
+        # The search starts where each feature has its share of the log odds that it was seen with.
+        bias = np.log((tags.sum() + 0.1) / (len(tags) - tags.sum() + 0.1))
+        untagged = np.bincount(slots.ravel(), minlength=size)[:size] - observed[:size]
+        start = np.append((np.log((observed[:size] + 0.1) / (untagged + 0.1)) - bias) / len(slots), [bias, 0.0])
         return replace(model, weights=_minimise(objective, start, max_steps))
 
     def marginals(self, words: Ragged) -> np.ndarray:
@@ -66,7 +69,7 @@ class BinaryChain:
         """
         *_, bias, transition = self.weights
         steps = np.ones((2, 2, len(follows)))
-        steps[0, 1] = np.exp(bias) * np.exp(self.weights[:-2])[slots].prod(axis=0)
+        steps[0, 1] = np.exp(bias) * np.append(np.exp(self.weights[:-2]), 1.0)[slots].prod(axis=0)
         steps[1, 1] = steps[0, 1] * np.where(follows, np.exp(transition), 1.0)
         before = _messages(steps)
         after = _messages(steps.transpose(1, 0, 2)[..., ::-1])[:, ::-1]

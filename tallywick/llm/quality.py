@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -56,7 +57,7 @@ class CompressionClassifier:
         folds, gains = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
 
         def build(among: np.ndarray) -> tuple[bytes, bytes]:
-            telling, labels = _without_shared_lines(texts[among]), sample.labels[among]
+            telling, labels = _without_shared_sentences(texts[among]), sample.labels[among]
             return tuple(_dictionary(telling[labels == label], dictionary_bytes) for label in (0, 1))
 
         for fold in range(_FOLDS):
@@ -79,11 +80,11 @@ class CompressionClassifier:
         return pa.StructArray.from_arrays([gains, scores], ["compression_gain", "score"])
 
 
-def _without_shared_lines(texts: Sequence[bytes]) -> np.ndarray:
+def _without_shared_sentences(texts: Sequence[bytes]) -> np.ndarray:
     """Boilerplate says nothing about quality, but would win the first places in whichever dictionary saw it."""
-    split = [text.split(b"\n") for text in texts]
-    holders = Counter(line for lines in split for line in set(lines))
-    return np.array([b"\n".join(line for line in lines if holders[line] == 1) for lines in split], dtype=object)
+    split = [re.findall(rb"[^.\n]*.?", text, re.DOTALL) for text in texts]
+    holders = Counter(sentence for sentences in split for sentence in set(sentences))
+    return np.array([b"".join(each for each in sentences if holders[each] == 1) for sentences in split], dtype=object)
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -109,8 +110,9 @@ def _gains(texts: Sequence[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndar
 
 
 def _measures(gains: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
-    """The gain in percent with its long tails drawn in, and how much of the divisor is mere damping."""
-    return np.column_stack([np.arcsinh(100 * gains), _DAMPING_BYTES / _damped_sizes(texts)])
+    """The gain in percent with its long tails drawn in, and the doubt that takes its place in short texts."""
+    doubt = _DAMPING_BYTES / _damped_sizes(texts)
+    return np.column_stack([(1 - doubt) * np.arcsinh(100 * gains), doubt])
 
 
 def _damped_sizes(texts: Sequence[bytes]) -> np.ndarray:
