@@ -39,6 +39,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 _ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in _UNSHOWN}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A single digit belongs to a name such as col2. More digits number the page or the item.
+_FIRST_NAME = re.compile(r"[A-Za-z]+(?:\d(?!\d))?|\Z")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -134,4 +136,4 @@ def _describe(attributes: str) -> tuple[str, bool]:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return words[0] if words else "", is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    return _FIRST_NAME.search(names)[0], is_hidden or not _FURNITURE_WORDS.isdisjoint(words)

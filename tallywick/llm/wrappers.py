@@ -41,6 +41,10 @@ class Texts(NamedTuple):
             self.page_hash if self.page_hash == other.page_hash else None,
         )
 
+    @property
+    def is_links(self) -> bool:
+        return 2 * self.link_chars > self.chars
+
     @property
     def is_constant(self) -> bool:
         """Whether the text belongs to the template: it was always the same, and on pages that are not copies."""
@@ -89,11 +93,11 @@ class Term:
 def page_expression(page: Element) -> tuple[Term, list[str]]:
     """The expression that fits only this page and others with more or fewer repeats, and the page's texts."""
     blocks: list[str] = []
-    page_hash = xxh3_64_intdigest(max(_texts_of(page), key=len, default="").encode())
+    page_hash = xxh3_64_intdigest("\n".join(_own_texts(page)).encode())
 
     def convert(node: Element | Text) -> Term:
         if isinstance(node, Element):
-            return Term(node.tag, node.label, _fold([convert(child) for child in node.children]), None, node.is_furniture)
+            return Term(node.tag, node.label, _fold(list(map(convert, node.children))), None, node.is_furniture)
         blocks.append(node.text)
         texts = Texts(1, len(node.text), node.link_chars, xxh3_64_intdigest(node.text.encode()), page_hash)
         return Term(_TEXT, _TEXT, texts=texts, blocks=[len(blocks) - 1])
@@ -161,7 +165,7 @@ def _fold(terms: list[Term]) -> list[Term]:
     for size in range(1, _LONGEST_GROUP + 1):
         if len(terms) < 2 * size:
             break
-        shapes = [(term.label, term.tag in _GENERIC and [inner.label for inner in term.body]) for term in terms]
+        shapes = [(term.label, term.tag in _GENERIC and list(map(_build, term.body))) for term in terms]
         folded, start = [], 0
         while start < len(terms):
             end, body = start + size, terms[start : start + size]
@@ -177,6 +181,10 @@ def _fold(terms: list[Term]) -> list[Term]:
     return terms
 
 
+def _build(term: Term) -> tuple:
+    return term.label, term.texts and term.texts.is_links
+
+
 def _group(body: Sequence[Term]) -> Term:
     return Term(_GROUP, f"({' '.join(term.label for term in body)})", body)
 
@@ -189,10 +197,10 @@ def _fields(term: Term) -> list:
     return [term.tag, term.label, term.body, term.texts, term.is_furniture, term.is_optional, term.is_repeated]
 
 
-def _texts_of(page: Element) -> Iterator[str]:
-    pending = [page]
-    while pending:
-        if isinstance(node := pending.pop(), Text):
+def _own_texts(page: Element) -> Iterator[str]:
+    """The texts by which copies of a page are known. Their menus and adverts may differ."""
+    for node in page.children:
+        if isinstance(node, Element):
+            yield from () if node.is_furniture else _own_texts(node)
+        elif 2 * node.link_chars <= len(node.text):
             yield node.text
-        else:
-            pending.extend(node.children)
