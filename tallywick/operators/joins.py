@@ -39,15 +39,24 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a table that holds one or a few rows per key. Keys have the same types on both sides.
 
-    The lookup is measured first and broadcast if it fits ``spark.tallywick.broadcastBytes``. Beyond that this is
-    a ``salted_join``.
+    The lookup is measured first and broadcast if it fits ``spark.tallywick.broadcastBytes``. Beyond that, only the
+    rows of the keys that are hot in ``facts`` are broadcast. Their facts stay where they are and all other keys
+    are joined by a shuffle. Should even those rows measure over 32 MiB, this is a ``salted_join``.
+    Beyond the first limit ``facts`` is read several times, so save facts that are costly to compute.
     """
     _require_equal_types(facts, lookup, on)
     lookup = checkpoint(lookup)
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     if _measured_bytes(lookup) <= limit:
         return join_on(facts, F.broadcast(lookup), on, how, null_safe)
-    return salted_join(facts, lookup.hint("merge"), on, how, null_safe)
+    facts, lookup = _with_key_hash(facts, on), _with_key_hash(lookup, on)
+    hot = _hot_keys(facts)
+    is_hot = is_among("_hash", list(hot))
+    if not hot or _measured_bytes(lookup.where(is_hot)) > _BROADCAST_BYTES:
+        return _join_with_salts(facts, lookup.hint("merge"), hot, on, how, null_safe)
+    in_place = join_on(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), on, how, null_safe)
+    others = join_on(facts.where(~is_hot), lookup.where(~is_hot).hint("merge"), on, how, null_safe)
+    return in_place.drop("_hash").unionByName(others.drop("_hash"))
 
 
 def salted_join(
@@ -57,31 +66,39 @@ def salted_join(
     how: Literal["inner", "left"] = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join two tables of any size without sending all facts of a frequent key to one task.
+    """Join two tables of any size without sending all facts of a hot key to one task.
 
-    A key is hot if it holds more than half of what one task of the shuffle should get. Its facts are spread over
-    enough tasks by the partition that they come from, and its lookup rows are repeated to meet them.
-    The keys of ``facts`` are read once more to find the hot ones, so save facts that are costly to compute.
+    The facts of a hot key are spread over enough tasks by the partition that they come from, and its lookup rows
+    are repeated to meet them. The keys of ``facts`` are read once more to find the hot ones.
     """
     _require_equal_types(facts, lookup, on)
-    facts, lookup = (side.withColumn("_salt", F.xxhash64(*as_columns(on))) for side in (facts, lookup))
-    if hot := _hot_keys(facts):
-        listed = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[_salt]")
-        salts = F.when(is_among("_salt", list(hot)), listed).otherwise(1)
-        facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return join_on(facts, lookup, [*on, "_salt"], how, null_safe).drop("_salt")
-    return join_on(facts.drop("_salt"), lookup.drop("_salt"), on, how, null_safe)
+    facts, lookup = _with_key_hash(facts, on), _with_key_hash(lookup, on)
+    return _join_with_salts(facts, lookup, _hot_keys(facts), on, how, null_safe)
+
+
+def _with_key_hash(df: DataFrame, on: Sequence[str]) -> DataFrame:
+    return df.withColumn("_hash", F.xxhash64(*as_columns(on)))
 
 
 def _hot_keys(facts: DataFrame) -> dict[int, int]:
-    """The hashes of the hot keys, each with the number of tasks that it needs, from a sketch of bounded size."""
+    """The hashes of the keys that hold over half a shuffle task's share, each with the number of tasks it needs."""
     shares = 2 * shuffle_width(facts.sparkSession)
     most = min(shares, _MOST_HOT_KEYS)
-    rows, top = facts.selectExpr("count(*)", f"approx_top_k(_salt, {most}, {16 * most})").first()
+    rows, top = facts.selectExpr("count(*)", f"approx_top_k(_hash, {most}, {16 * most})").first()
     return {key: math.ceil(count * shares / rows) for key, count in top if count > max(rows / shares, 1)}
 
 
+def _join_with_salts(
+    facts: DataFrame, lookup: DataFrame, hot: dict[int, int], on: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    if hot:
+        listed = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[_hash]")
+        salts, on = F.when(is_among("_hash", list(hot)), listed).otherwise(1), [*on, "_salt"]
+        facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(facts.drop("_hash"), lookup.drop("_hash"), on, how, null_safe).drop("_salt")
+
+
 def with_group_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of its group to every row, null being a group of its own.
 
