@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.llm.frames import map_rows
-from tallywick.operators.joins import lookup_join
+from tallywick.operators.joins import lookup_join, salted_join
 from tallywick.session import shuffle_width, stored
 
 # Takes the payloads of a tile. The function it returns picks, among some positions, those that a position links to.
@@ -44,10 +44,10 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_members: int
     first_pass = sized.withColumn("rank", (~is_anchor).cast("int")).withColumn("tile", F.explode(tiles))
     edges = stored(_link_tiles(first_pass, matcher), "edges")
 
-    crowd_edges = lookup_join(edges, crowded, ["group"])
-    support = crowd_edges.groupBy("group", "root").count()
+    support = lookup_join(edges, crowded, ["group"]).groupBy("group", "root").count()
     popular = support.groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
-    settled = lookup_join(edges, popular, ["group", "root"]).selectExpr("group", "node", "true AS settled").distinct()
+    reached = lookup_join(edges, popular, ["group", "root"]).selectExpr("group", "explode(array(node, root)) AS node")
+    settled = reached.distinct().withColumn("settled", F.lit(True))
     crowd = stored(sized.where("blocks > 1").join(settled, ["group", "node"], "left").fillna(False), "crowd")
     layout = crowd.groupBy("group").agg(
         _blocks("if(settled, 0, load)").alias("loose_blocks"),
@@ -68,7 +68,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     while True:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         hooks = edges.join(parents, "node").where("root != parent").selectExpr("root", "parent", "true")
-        skips = parents.join(parents.toDF("parent", "grandparent"), "parent", "left").selectExpr(
+        skips = salted_join(parents, parents.toDF("parent", "grandparent"), ["parent"], "left").selectExpr(
             "node", "coalesce(grandparent, parent) AS root", "grandparent IS NOT NULL AS moved"
         )
         step = stored(skips.union(hooks).groupBy("node", "root").agg(F.max("moved").alias("moved")), "edges")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.llm.frames import map_texts, row_key, spare_name, text_of, with_fields
+from tallywick.llm.frames import co_partitioned, map_texts, row_key, spare_name, text_of, with_fields
 from tallywick.llm.linking import BLOCK_MEMBERS, link_within_groups, lowest_connected
 from tallywick.llm.probminhash import fewest_agreements, probability_jaccard, shared_weight, signatures
 from tallywick.llm.ragged import Ragged, offsets_of
@@ -66,7 +66,7 @@ class NearDuplicates:
         key = spare_name(docs, "key")
         keepers = self._classify(docs)[1].where("is_root").select(F.col("first").alias(key))
         keyed = docs.withColumn(key, row_key(self.id_column, self.text_column))
-        return keyed.join(keepers, key, "semi").dropDuplicates([key]).drop(key)
+        return keyed.join(co_partitioned(keepers), key, "semi").dropDuplicates([key]).drop(key)
 
     def _classify(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The ``key`` and ``digest`` of each row, and for each digest its class's ``first`` key and size."""
@@ -79,10 +79,10 @@ class NearDuplicates:
         copies = rows.groupBy("digest").agg(lowest, F.count("*").alias("copies"))
         copies = stored(copies.withColumn("node", F.col("lowest.node")), "copies")
 
-        families = self._families(rows.join(copies.select("node"), "node", "semi"))
-        wanted = stored(families.join(copies, "node").select("group", "node", "lowest.key"), "families")
+        families = self._families(rows.join(co_partitioned(copies.select("node")), "node", "semi"))
+        wanted = stored(copies.join(co_partitioned(families), "node").select("group", "node", "lowest.key"), "families")
         payload = map_texts("text", self._shingles, "binary").alias("payload")
-        members = texts.join(wanted, "key").select("group", "node", payload)
+        members = texts.join(co_partitioned(wanted), "key").select("group", "node", payload)
         roots = lowest_connected(link_within_groups(members, self._exact_matcher, self.block_members))
 
         rooted = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -96,7 +96,8 @@ class NearDuplicates:
         nodes = stored(nodes.select("node", "signature", "buckets"), "nodes")
         entries = nodes.select("node", F.explode("buckets").alias("group"))
         shared = entries.groupBy("group").count().where("count > 1").select("group")
-        members = entries.join(shared, "group", "semi").join(nodes.selectExpr("node", "signature AS payload"), "node")
+        colliding = salted_join(entries, co_partitioned(shared), ["group"])
+        members = nodes.selectExpr("node", "signature AS payload").join(co_partitioned(colliding), "node")
         needed = fewest_agreements(self.bands * self.band_rows, self.threshold, _FILTER_MISS_CHANCE)
         roots = lowest_connected(link_within_groups(members, partial(_signature_matcher, needed), self.block_members))
         return roots.selectExpr("root AS group", "explode(array(node, root)) AS node").distinct()
