@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, as_column, double_sql, holds, quoted
 
+CENTS = "decimal(38,0)"
+
 # Numerator and denominator coefficients, highest power first, of the three rational approximations
 # to the normal quantile in Wichura, "Algorithm AS 241" (1988).
 _QUANTILE_CENTRE = (
@@ -80,9 +82,16 @@ def round_half_even(column: ColumnOrName, places: int) -> Column:
 
 
 def cents(column: ColumnOrName) -> Column:
-    """A finite amount in whole cents, halves away from zero. Sums of cents do not depend on row order."""
-    amount = finite(column)
-    return (amount * 100 + F.signum(amount) * 0.5).cast("bigint")
+    """An amount in whole cents as a decimal, whose sums are exact and do not depend on row order.
+
+    Half cents, judged by the amount as it is written, round away from zero. Null unless the amount is below 1e33.
+    """
+    amount = as_column(column)
+    nearest = F.rint(amount * 100)
+    # Going through the decimal digits is slow, and needed only for huge amounts and those close to half a cent.
+    is_clear = (F.abs(amount) < 1e9) & (F.abs(amount * 100 - nearest) < 0.49)
+    by_digits = finite(amount).try_cast("decimal(35,2)") * F.lit(100).cast("decimal(3,0)")
+    return F.when(is_clear, nearest.cast("bigint").cast(CENTS)).otherwise(by_digits.cast(CENTS))
 
 
 def clamp(column: ColumnOrName, lower: Column | float, upper: Column | float) -> Column:

@@ -4,12 +4,15 @@ Splits and leaves use first and second derivatives (Chen and Guestrin, 2016); sa
 al. (2017). Boosting is sequential, so the number of passes decides its speed. A pass therefore gathers joint
 histograms of the features that a path through the next levels could test, which settles two or three levels of
 the tree at once and gives the same tree as a pass per level.
+
+The binned features are written once. Each row's margin is a cached column that Spark derives from them and the
+trees so far, so there is no state to save and none to lose.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from itertools import product
 
@@ -22,14 +25,9 @@ from tallywick.operators.blocks import Block, Blocks, row_uniforms
 # Derivatives are whole multiples of this. Sums over billions of rows are then exact, whatever their order.
 _GRAIN = 2.0**-20
 
-# Beyond these sizes, joint histograms cost more than the passes that they save.
-_JOINT_ROWS_PER_CORE = 400_000
-_JOINT_FEATURES = 16
-_JOINT_TRIPLE_BINS = 64
-
-# Margins are stored anew once a pass routes this many rows per core through newer trees, within these limits on trees.
-_REPLAYED_ROWS_PER_CORE = 400_000
-_REPLAYED_TREES = (4, 25)
+# The cached margins are derived anew after this many trees. Until then, each pass applies the newer trees itself.
+_REPLAYED_TREES = 8
+_GRADIENT_BINS = 4_096
 
 
 @dataclass(frozen=True)
@@ -38,7 +36,7 @@ class Boosting:
 
     Each tree sees about ``row_share`` of the ``rows``, drawn at random. With ``top_share`` it also sees that share
     with the largest gradients; the drawn rows then come from the others and are weighted up to stand for them.
-    This needs mixed blocks, since each block finds its own largest gradients.
+    ``levels_per_pass`` does not change the trees. Set it to 1 for tables with more than a few dozen features.
     """
 
     stages: int = 100
@@ -52,6 +50,7 @@ class Boosting:
     top_share: float = 0.0
     rows: RowWeights | None = None
     seed: int = 42
+    levels_per_pass: int = 2
 
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
@@ -71,79 +70,92 @@ class BoostedTrees:
             margin = margin + tree.predict(bins)
             yield _logistic(margin)
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        bins = self.binning.apply(x)
-        return _logistic(self.start + sum(tree.predict(bins) for tree in self.trees))
+    def margins(self, bins: np.ndarray) -> np.ndarray:
+        return sum((tree.predict(bins) for tree in self.trees), np.full(len(bins), self.start))
 
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
+        return _logistic(self.margins(self.binning.apply(x)))
 
-def boost(
-    blocks: Blocks, binning: Binning, settings: Sequence[Boosting], levels_per_pass: int | None = None
-) -> list[BoostedTrees]:
-    """Fit all models in shared passes over binned blocks with the fields ``key`` and ``y``.
 
-    The blocks store each row's margin. Trees that are newer than the stored margins are applied on the fly, and
-    are folded in once that costs more than rewriting the blocks.
-    """
+def boost(blocks: Blocks, binning: Binning, settings: Sequence[Boosting]) -> list[BoostedTrees]:
+    """Fit all models in shared passes over the rows of ``binning.blocks`` with the fields ``key`` and ``y``."""
 
     def label_counts(block: Block) -> np.ndarray:
         return np.array([np.bincount(block.y, each.rows(block) if each.rows else None, 2) for each in settings])
 
     odds = np.maximum(blocks.reduce(label_counts), 0.5)
     models = [BoostedTrees(binning, float(np.log(positive / negative))) for negative, positive in odds]
-    stored, refresh = 0, int(np.clip(_REPLAYED_ROWS_PER_CORE / (blocks.rows_per_core * len(models)), *_REPLAYED_TREES))
-    for stage in range(max(each.stages for each in settings)):
-        if stage - stored >= refresh:
-            margins = [_margins(model, index, stored) for index, model in enumerate(models)]
-            blocks.update(lambda block, margins=margins: {"margins": [margin(block) for margin in margins]})
-            stored = stage
-        growers = {
-            index: _Grower(each, binning.sizes, stage, levels_per_pass or _levels_per_pass(blocks, binning, each))
-            for index, each in enumerate(settings)
-            if stage < each.stages
-        }
-        while unfinished := {index: grower for index, grower in growers.items() if grower.open}:
-            kernels = [grower.kernel(_margins(models[index], index, stored)) for index, grower in unfinished.items()]
+    cached = 0
+    for number in range(max(each.stages for each in settings)):
+        if number - cached == _REPLAYED_TREES:
+            blocks.derive("margins", lambda bins: np.column_stack([model.margins(bins) for model in models]))
+            cached = number
+        active = [index for index, each in enumerate(settings) if number < each.stages]
+        stages = [Stage(settings[index], number, _margins(models[index], index, cached)) for index in active]
+        growers = [_Grower(stage, binning.sizes) for stage in with_cutoffs(blocks, stages)]
+        while unfinished := [grower for grower in growers if grower.open]:
+            kernels = [grower.kernel() for grower in unfinished]
             totals = blocks.reduce(lambda block, kernels=kernels: [kernel(block) for kernel in kernels])
-            for grower, total in zip(unfinished.values(), totals):
+            for grower, total in zip(unfinished, totals):
                 grower.advance(total)
-        for index, grower in growers.items():
+        for index, grower in zip(active, growers):
             models[index].trees.append(grower.tree)
     return models
 
 
-def _levels_per_pass(blocks: Blocks, binning: Binning, settings: Boosting) -> int:
-    if settings.features_per_split == 1 and max(binning.sizes) <= _JOINT_TRIPLE_BINS:
-        return 3
-    return 2 if blocks.rows_per_core <= _JOINT_ROWS_PER_CORE and len(binning.sizes) <= _JOINT_FEATURES else 1
-
-
-def _margins(model: BoostedTrees, index: int, stored: int) -> Callable[[Block], np.ndarray]:
-    """The current margins of a block whose stored ones cover the first ``stored`` trees."""
-    start, newer = model.start, model.trees[stored:]
+def _margins(model: BoostedTrees, index: int, cached: int) -> Callable[[Block], np.ndarray]:
+    """The current margins of a block whose cached ones cover the first ``cached`` trees."""
+    start, newer = model.start, model.trees[cached:]
 
     def margins(block: Block) -> np.ndarray:
-        base = block.margins[index] if stored else np.full(len(block.y), start)
+        base = block.margins[:, index] if cached else np.full(len(block.y), start)
         return sum((tree.predict(block.x) for tree in newer), base)
 
     return margins
 
 
-def _derivatives(block: Block, margin: np.ndarray, settings: Boosting, stage: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that this stage's tree sees, and their weighted first and second derivatives."""
-    weights = settings.rows(block) if settings.rows else np.ones(len(margin))
-    used = np.flatnonzero(weights)
-    probability = _logistic(margin.take(used))
-    derivatives = np.array([probability - block.y.take(used), probability * (1 - probability)])
-    lots = row_uniforms(block.key.take(used), settings.seed, stage)
-    chance = settings.row_share / (1 - settings.top_share)
-    sampled = (lots < chance).astype(float)
-    if settings.top_share and used.size:
-        # A tiny random addition breaks the many ties between gradients.
-        size = np.abs(derivatives[0]) + row_uniforms(block.key.take(used), settings.seed, stage, 1) * _GRAIN
-        sampled = np.where(size >= np.quantile(size, 1 - settings.top_share), 1.0, sampled / chance)
-    seen = np.flatnonzero(sampled)
-    weighted = derivatives.take(seen, axis=1) * (sampled * weights.take(used)).take(seen)
-    return used.take(seen), np.rint(weighted / _GRAIN) * _GRAIN
+@dataclass(frozen=True)
+class Stage:
+    """The rows and derivatives that one tree is grown on. Rows whose hardness reaches ``cutoff`` are always used."""
+
+    settings: Boosting
+    number: int
+    margins: Callable[[Block], np.ndarray]
+    cutoff: float = np.inf
+
+    def derivatives(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the rows that the tree sees, and their weighted first and second derivatives."""
+        probability, settings = _logistic(self.margins(block)), self.settings
+        chance = settings.row_share / (1 - settings.top_share)
+        weights = (row_uniforms(block.key, settings.seed, self.number) < chance).astype(float)
+        if settings.top_share:
+            weights = np.where(self._hardness(block, probability) >= self.cutoff, 1.0, weights / chance)
+        if settings.rows:
+            weights *= settings.rows(block)
+        seen = np.flatnonzero(weights)
+        weighted = (np.array([probability - block.y, probability * (1 - probability)]) * weights).take(seen, axis=1)
+        return seen, np.rint(weighted / _GRAIN) * _GRAIN
+
+    def hardness_counts(self, block: Block) -> np.ndarray:
+        bins = self._hardness(block, _logistic(self.margins(block))).astype(np.intp)
+        return np.bincount(bins, self.settings.rows(block) if self.settings.rows else None, _GRADIENT_BINS + 2)
+
+    def _hardness(self, block: Block, probability: np.ndarray) -> np.ndarray:
+        """The bin of the gradient's size. A random fraction breaks the many ties evenly."""
+        lots = row_uniforms(block.key, self.settings.seed, self.number, 1)
+        return np.floor(np.abs(probability - block.y) * _GRADIENT_BINS) + lots
+
+
+def with_cutoffs(blocks: Blocks, stages: Sequence[Stage]) -> Sequence[Stage]:
+    """The stages with the hardness that their ``top_share`` of all rows reaches, from a summed histogram."""
+    if not any(stage.settings.top_share for stage in stages):
+        return stages
+    found = []
+    for stage, counts in zip(stages, blocks.reduce(lambda block: [stage.hardness_counts(block) for stage in stages])):
+        below = np.append(0, counts.cumsum())
+        cutoff = np.interp((1 - stage.settings.top_share) * below[-1], below, np.arange(len(below)))
+        found.append(replace(stage, cutoff=float(cutoff)))
+    return found
 
 
 @lru_cache(maxsize=64)
@@ -161,7 +173,8 @@ class _Joints:
 
     def of(self, feature: int) -> np.ndarray:
         """The histogram of one feature."""
-        features, joint = next(item for item in self.histograms.items() if feature in item[0])
+        holding = (item for item in self.histograms.items() if feature in item[0])
+        features, joint = min(holding, key=lambda item: item[1].size)
         return joint.sum(axis=tuple(axis for axis, other in enumerate(features) if other != feature))
 
     def where(self, feature: int, kept: np.ndarray) -> _Joints:
@@ -175,31 +188,36 @@ class _Joints:
 
 
 class _Grower:
-    """One tree in the making. ``open`` lists the nodes of the level that the next pass starts from."""
+    """One tree in the making. ``open`` lists the nodes of the level that the next pass starts from.
+
+    Here the root is node 1 and node ``i`` has the children ``2i`` and ``2i + 1``, so that a node has its candidate
+    features before it exists. ``places`` gives each node's position in the tree.
+    """
 
-    def __init__(self, settings: Boosting, sizes: Sequence[int], stage: int, levels_per_pass: int):
-        self.settings, self.sizes, self.stage, self.levels_per_pass = settings, sizes, stage, levels_per_pass
-        self.tree, self.open, self.level = Tree.stump(settings.max_depth), [1], 0
-        lots = np.random.default_rng([settings.seed, stage]).random((1 << settings.max_depth, len(sizes)))
+    def __init__(self, stage: Stage, sizes: Sequence[int]):
+        self.stage, self.settings, self.sizes = stage, stage.settings, sizes
+        self.tree, self.places, self.open, self.level = Tree(), {1: 0}, [1], 0
+        settings = stage.settings
+        lots = np.random.default_rng([settings.seed, stage.number]).random((1 << settings.max_depth, len(sizes)))
         self.candidates = list(map(tuple, np.sort(lots.argsort(axis=1)[:, : settings.features_per_split]).tolist()))
 
     @property
     def _levels(self) -> int:
-        return min(self.levels_per_pass, self.settings.max_depth - self.level)
+        return min(self.settings.levels_per_pass, self.settings.max_depth - self.level)
 
     def _sets(self) -> list[tuple[int, ...]]:
         below = self._levels - 1
         ends = [(node << below) + i for node in self.open for i in range(1 << below)]
         return _feature_sets(frozenset(tuple(self.candidates[end >> up] for up in range(below + 1)) for end in ends))
 
-    def kernel(self, margins: Callable[[Block], np.ndarray]) -> Callable[[Block], np.ndarray]:
+    def kernel(self) -> Callable[[Block], np.ndarray]:
         """Gives the joint histograms of all open nodes, one after the other, with a row per derivative."""
-        settings, stage, tree, level, sizes = self.settings, self.stage, self.tree, self.level, self.sizes
-        sets, count, slots = self._sets(), len(self.open), np.full(2 << level, -1)
-        slots[self.open] = np.arange(count)
+        stage, tree, level, sizes = self.stage, self.tree, self.level, self.sizes
+        sets, count, slots = self._sets(), len(self.open), np.full(len(tree.left), -1)
+        slots[[self.places[node] for node in self.open]] = np.arange(count)
 
         def kernel(block: Block) -> np.ndarray:
-            seen, derivatives = _derivatives(block, margins(block), settings, stage)
+            seen, derivatives = stage.derivatives(block)
             x = block.x.take(seen, axis=0)
             slot = slots.take(tree.route(x, level))
             live = np.flatnonzero(slot >= 0)
@@ -233,7 +251,7 @@ class _Grower:
         left = np.concatenate([joints.of(feature).cumsum(axis=0) for feature in features])
         total = left[-1]
         right = total - left
-        self.tree.set_value(node, self._leaf_value(total))
+        self.tree.value[self.places[node]] = self._leaf_value(total)
 
         allowed = np.minimum(left[:, 1], right[:, 1]) >= max(self.settings.min_hessian, _GRAIN)
         gains = np.where(allowed, self._score(left) + self._score(right) - self._score(total), 0.0)
@@ -241,12 +259,12 @@ class _Grower:
         if gains[best] <= _GRAIN:
             return
         feature, cut = splits[best]
-        self.tree.feature[node], self.tree.cut[node] = feature, cut
-        self.tree.depth = max(self.tree.depth, node.bit_length())
+        values = [self._leaf_value(left[best]), self._leaf_value(right[best])]
+        children = self.tree.split([self.places[node]], node.bit_length() - 1, [feature], [cut], values)
+        self.places[2 * node], self.places[2 * node + 1] = children
 
         goes_left = np.arange(self.sizes[feature]) <= cut
         for child, sums, kept in ((2 * node, left[best], goes_left), (2 * node + 1, right[best], ~goes_left)):
-            self.tree.set_value(child, self._leaf_value(sums))
             if node.bit_length() == self.settings.max_depth or sums[1] < 2 * self.settings.min_hessian:
                 continue
             if levels > 1:

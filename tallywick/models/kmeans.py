@@ -7,7 +7,6 @@ refined by Lloyd's iteration on all rows.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import double_sql, quoted
+from tallywick.models.newton import NotConverged
 from tallywick.operators.blocks import Block, Blocks, row_uniforms
 from tallywick.operators.moments import Moments
 
@@ -81,10 +81,13 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
     return best[np.lexsort(best.T[::-1])]
 
 
-def fit_kmeans(blocks: Blocks, counts: Sequence[int], tolerance: float = 1e-3, seed: int = 42) -> list[np.ndarray]:
+def fit_kmeans(
+    blocks: Blocks, counts: Sequence[int], tolerance: float = 1e-3, seed: int = 42, max_passes: int = _MOST_ITERATIONS
+) -> list[np.ndarray]:
     """The centres for each cluster count, from blocks with the field ``key``.
 
-    Each centre lies within ``tolerance`` feature deviations of the mean of its rows.
+    Each centre lies within ``tolerance`` feature deviations of the mean of its rows. If that takes more than
+    ``max_passes``, ``NotConverged`` is raised.
     """
     candidates = _draw_candidates(blocks, None, seed, 0)
     for draw in range(1, max(counts) + 1):
@@ -98,7 +101,7 @@ def fit_kmeans(blocks: Blocks, counts: Sequence[int], tolerance: float = 1e-3, s
     centres = [_best_start(summary, weights, k, np.random.default_rng([seed, k])) for k in counts]
 
     moving, negligible = dict(enumerate(centres)), tolerance * spread.divisor
-    for _ in range(_MOST_ITERATIONS):
+    for _ in range(max_passes):
         if not moving:
             break
         totals = blocks.reduce(lambda block, now=moving: {i: _offset_sums(block.x, each) for i, each in now.items()})
@@ -106,7 +109,7 @@ def fit_kmeans(blocks: Blocks, counts: Sequence[int], tolerance: float = 1e-3, s
         moving = {i: centres[i] + move for i, move in moves.items() if (np.abs(move) > negligible).any()}
         centres = [moving.get(i, each) for i, each in enumerate(centres)]
     if moving:
-        warnings.warn(f"k-means did not settle in {_MOST_ITERATIONS} iterations", RuntimeWarning, stacklevel=2)
+        raise NotConverged(f"k-means did not settle in {max_passes} passes")
     return centres
 
 

@@ -7,7 +7,6 @@ this to a few hundred parameters per model.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -23,7 +22,9 @@ RowWeights = Callable[[Block], np.ndarray]
 # A summed loss with its gradient and its Hessian.
 Terms = tuple[float, np.ndarray, np.ndarray]
 
-_MOST_PASSES = 60
+
+class NotConverged(ArithmeticError):
+    """A fit did not settle within the passes that it was allowed."""
 
 
 class FeatureMap(Protocol):
@@ -67,22 +68,26 @@ class _Search:
 
 
 def minimise(
-    blocks: Blocks, problems: Sequence[Problem], starts: Sequence[np.ndarray] | None = None, tolerance: float = 1e-11
+    blocks: Blocks,
+    problems: Sequence[Problem],
+    starts: Sequence[np.ndarray] | None = None,
+    tolerance: float = 1e-11,
+    max_passes: int = 200,
 ) -> list[np.ndarray]:
-    """The parameters at each problem's optimum.
+    """The parameters at each problem's optimum. Raises ``NotConverged`` after ``max_passes``.
 
     A problem is finished by a last step once that step promises less than ``tolerance`` times the objective.
     """
     starts = starts or [np.zeros(len(problem.penalty)) for problem in problems]
     searches = [_Search(start, np.zeros(len(start))) for start in starts]
     unfinished = list(zip(problems, searches))
-    for _ in range(_MOST_PASSES):
+    for _ in range(max_passes):
         if not unfinished:
             break
         totals = blocks.reduce(_kernel([(problem, search.point + search.step) for problem, search in unfinished]))
         unfinished = [pair for pair, total in zip(unfinished, totals) if _advance(*pair, total, tolerance)]
     if unfinished:
-        warnings.warn(f"{len(unfinished)} fits did not converge in {_MOST_PASSES} passes", RuntimeWarning, stacklevel=2)
+        raise NotConverged(f"{len(unfinished)} fits did not converge in {max_passes} passes")
     return [search.point for search in searches]
 
 

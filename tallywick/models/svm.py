@@ -21,9 +21,10 @@ from tallywick.models.newton import Problem, RowWeights, Terms, minimise
 from tallywick.operators.blocks import Blocks
 from tallywick.operators.splits import shuffled
 
+LANDMARKS = 96
+
 # How far each smooth loss lies above the hinge at its corner. The last one bounds the error per row.
 _SMOOTHING = (0.5, 0.125, 0.03, 0.008, 0.002)
-_LANDMARKS = 96
 _KEPT_SPECTRUM = 1e-7
 
 
@@ -90,7 +91,7 @@ class Margin(NamedTuple):
 
 
 def draw_landmarks(
-    df: DataFrame, features: Sequence[str], key: str, count: int = _LANDMARKS, seed: int = 7
+    df: DataFrame, features: Sequence[str], key: str, count: int = LANDMARKS, seed: int = 7
 ) -> np.ndarray:
     """The features of ``count`` repeatably drawn rows."""
     return np.array(df.orderBy(shuffled([key], seed)).limit(count).select(as_columns(features)).collect(), dtype=float)

@@ -9,18 +9,20 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallywick.functions.columns import ColumnOrName, double_sql, quoted
 from tallywick.models.newton import RowWeights
 from tallywick.operators.blocks import Block, Blocks, row_uniforms
 from tallywick.operators.quantiles import quantiles
 
 _LEAF = 255
-_HISTOGRAM_CELLS = 2_000_000
+_HISTOGRAM_CELLS = 3_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,36 +50,47 @@ class Binning:
     def apply(self, x: np.ndarray) -> np.ndarray:
         return np.column_stack([np.searchsorted(*pair) for pair in zip(self.thresholds, x.T)]).astype(np.uint8)
 
+    def blocks(self, df: DataFrame, features: Sequence[str], **fields: ColumnOrName) -> Blocks:
+        """The rows to grow trees on, with each feature replaced by its bin."""
+        bins = {
+            name: F.expr(" + ".join(["0", *(f"int({quoted(name)} > {double_sql(cut)})" for cut in cuts)]))
+            for name, cuts in zip(features, self.thresholds, strict=True)
+        }
+        return Blocks(df.withColumns(bins), features, "smallint", **fields)
+
 
 @dataclass(eq=False)
 class Tree:
-    """A binary tree in arrays. The root is node 1, and node ``i`` has the children ``2i`` and ``2i + 1``.
+    """A binary tree with an array entry per node that exists. The root is node 0.
 
-    A row goes right if its bin of ``feature`` exceeds ``cut``. A leaf has a cut that no bin exceeds and passes its
-    ``value`` down its left side, so that all rows can take the same number of steps.
+    A row goes to the node ``left``, or to the one after it if its bin of ``feature`` exceeds ``cut``. A leaf is its
+    own left child and has a cut that no bin exceeds, so that all rows can take the same number of steps.
     """
 
-    feature: np.ndarray
-    cut: np.ndarray
-    value: np.ndarray
+    feature: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int16))
+    cut: np.ndarray = field(default_factory=lambda: np.full(1, _LEAF, np.uint8))
+    left: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int32))
+    value: np.ndarray = field(default_factory=lambda: np.zeros(1))
     depth: int = 0
 
-    @classmethod
-    def stump(cls, max_depth: int) -> Tree:
-        inner = 1 << max_depth
-        return cls(np.zeros(inner, np.int16), np.full(inner, _LEAF, np.uint8), np.zeros(2 * inner))
-
-    def set_value(self, nodes: np.ndarray | int, values: np.ndarray | float) -> None:
-        """Set the value of nodes of one level."""
-        for level in range((len(self.value) - 1).bit_length() - int(np.max(nodes)).bit_length() + 1):
-            self.value[nodes << level] = values
+    def split(
+        self, nodes: Sequence[int], level: int, features: Sequence[int], cuts: Sequence[int], values: Sequence[float]
+    ) -> np.ndarray:
+        """Give each of these leaves of one level two children, with the next two ``values``, and return them."""
+        children = np.arange(len(self.left), len(self.left) + len(values), dtype=np.int32)
+        self.feature[nodes], self.cut[nodes], self.left[nodes] = features, cuts, children[::2]
+        self.feature = np.concatenate([self.feature, np.zeros(len(children), np.int16)])
+        self.cut = np.concatenate([self.cut, np.full(len(children), _LEAF, np.uint8)])
+        self.left, self.value = np.concatenate([self.left, children]), np.concatenate([self.value, values])
+        self.depth = max(self.depth, level + 1)
+        return children
 
     def route(self, bins: np.ndarray, levels: int | None = None) -> np.ndarray:
         """The node that each row reaches after ``levels`` steps, by default after all."""
-        nodes, flat = np.ones(len(bins), np.intp), bins.ravel()
-        row_starts = np.arange(0, flat.size, bins.shape[1])
+        nodes, flat, left = np.zeros(len(bins), np.intp), bins.ravel(), self.left.astype(np.intp)
+        row_starts, feature = np.arange(0, flat.size, bins.shape[1]), self.feature.astype(np.intp)
         for _ in range(self.depth if levels is None else levels):
-            nodes += nodes + (flat.take(row_starts + self.feature.take(nodes)) > self.cut.take(nodes))
+            nodes = left.take(nodes) + (flat.take(row_starts + feature.take(nodes)) > self.cut.take(nodes))
         return nodes
 
     def predict(self, bins: np.ndarray, levels: int | None = None) -> np.ndarray:
@@ -105,8 +118,7 @@ def bootstrap(share: float, *seed: int, among: RowWeights | None = None) -> RowW
     limits = np.cumsum([math.exp(-share) * share**count / math.factorial(count) for count in range(8 + int(4 * share))])
 
     def weights(block: Block) -> np.ndarray:
-        uniforms = row_uniforms(block.key, *seed)
-        counts = sum((uniforms > limit).view(np.uint8) for limit in limits)
+        counts = limits.searchsorted(row_uniforms(block.key, *seed))
         return counts * among(block) if among else counts
 
     return weights
@@ -134,7 +146,7 @@ class _Frontier:
         x, weights = block.x.take(used, axis=0), weights.take(used).astype(float)
         # Rows in finished leaves are counted in a spare last slot, which is cut off at the end.
         spare = len(self.nodes)
-        slots = np.full(2 << self.level, spare)
+        slots = np.full(len(self.tree.left), spare)
         slots[self.nodes] = np.arange(spare)
         slot = slots.take(self.tree.route(x, self.level))
         first_cell = (2 * slot + block.y.take(used)) * bins
@@ -146,10 +158,10 @@ class _Frontier:
 
 
 def grow_trees(blocks: Blocks, binning: Binning, settings: Sequence[TreeSettings]) -> list[Tree]:
-    """Grow trees on blocks prepared by ``binning.apply``. A node's value is its weighted share of rows with ``y`` 1."""
+    """Grow trees on the rows of ``binning.blocks``. A node's value is its weighted share of rows with ``y`` 1."""
     width, bins = len(binning.sizes), max(binning.sizes)
-    trees = [Tree.stump(each.max_depth) for each in settings]
-    waiting = deque(_Frontier.draw(tree, each, 0, np.array([1]), width) for tree, each in zip(trees, settings))
+    trees = [Tree() for _ in settings]
+    waiting = deque(_Frontier.draw(tree, each, 0, np.array([0]), width) for tree, each in zip(trees, settings))
     while waiting:
         batch, cells = [], 0
         while waiting and cells < _HISTOGRAM_CELLS:
@@ -175,24 +187,27 @@ def _split(frontier: _Frontier, histogram: np.ndarray) -> np.ndarray:
     """Split the open nodes by their summed histogram, and return those of their children that are impure."""
     tree, settings, nodes = frontier.tree, frontier.settings, frontier.nodes
     left = histogram.cumsum(axis=-1)
-    total = left[..., -1:]
-    right = total - left
-    tree.set_value(nodes, total[1, :, 0, 0] / np.maximum(total[:, :, 0, 0].sum(axis=0), 1e-300))
-    allowed = left.any(axis=0) & right.any(axis=0) & total.all(axis=0)
+    total, weight = left[:, :, 0, -1], left[0] + left[1]
+    tree.value[nodes] = total[1] / np.maximum(total.sum(axis=0), 1e-300)
+    allowed = (weight < weight[..., -1:]) & total.all(axis=0)[:, None, None]
     if settings.splitter == "random":
         random = np.random.default_rng([settings.seed, frontier.level, 1])
-        lots = np.where(allowed, random.random(allowed.shape), -1.0)
-        allowed &= lots == lots.max(axis=-1, keepdims=True)
-    cost = np.where(allowed, _impurity(left, settings.criterion) + _impurity(right, settings.criterion), np.inf)
+        lots = np.where(allowed & (weight > 0), random.random(allowed.shape), -1.0)
+        allowed = (lots >= 0) & (lots == lots.max(axis=-1, keepdims=True))
+    else:
+        # A cut after an empty bin repeats the cut before it, and most bins of a deep node are empty.
+        allowed &= histogram.any(axis=0)
     slot = np.flatnonzero(allowed.any(axis=(1, 2)))
     if not slot.size:
         return slot
-    candidate, cut = np.divmod(cost[slot].reshape(len(slot), -1).argmin(axis=1), cost.shape[-1])
-    tree.feature[nodes[slot]], tree.cut[nodes[slot]] = frontier.candidates[slot, candidate], cut
-    tree.depth += 1
-    children = np.concatenate([2 * nodes[slot], 2 * nodes[slot] + 1])
-    counts = np.concatenate([side[:, slot, candidate, cut] for side in (left, right)], axis=1)
-    tree.set_value(children, counts[1] / counts.sum(axis=0))
+    tried, cost = np.nonzero(allowed), np.full(allowed.shape, np.inf)
+    sides = np.array([left[0][tried], left[1][tried]])
+    cost[tried] = _impurity(sides, settings.criterion) + _impurity(total[:, tried[0]] - sides, settings.criterion)
+    candidate, cut = np.divmod(cost.reshape(len(nodes), -1).argmin(axis=1)[slot], cost.shape[-1])
+    chosen = left[:, slot, candidate, cut]
+    counts = np.stack([chosen, total[:, slot] - chosen], axis=-1).reshape(2, -1)
+    shares = counts[1] / counts.sum(axis=0)
+    children = tree.split(nodes[slot], frontier.level, frontier.candidates[slot, candidate], cut, shares)
     return children[counts.all(axis=0)]
 
 

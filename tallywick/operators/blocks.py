@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from types import SimpleNamespace
 from typing import Any
 
@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
-from tallywick.functions.columns import ColumnOrName, as_column, double_vector
-from tallywick.session import checkpoint, ship_by_value, shuffle_width
+from tallywick.functions.columns import ColumnOrName, as_column, double_vector, quoted
+from tallywick.session import ship_by_value, stored
 
 # A block has the feature matrix ``x`` and one more array per named field, all with a row per table row.
 Block = SimpleNamespace
@@ -31,7 +31,6 @@ Kernel = Callable[[Block], Any]
 Merge = Callable[[Any, Any], Any]
 
 _BLOCK_ROWS = 32_768
-_WELL_SPREAD_ROWS_PER_CORE = 2_000_000
 _MERGE_FAN_IN = 32
 _PAYLOAD = StructType([StructField("payload", BinaryType())])
 
@@ -58,9 +57,8 @@ def row_uniforms(keys: np.ndarray, *seed: int) -> np.ndarray:
 
 def summarise(df: DataFrame, features: Features, kernel: Kernel, merge: Merge = add, **fields: ColumnOrName) -> Any:
     """One pass over ``df``: the results of ``kernel`` for all blocks, merged; ``None`` without rows."""
-    names = list(fields)
-    partials = _merged(_numeric(df, features, fields), lambda batches: map(kernel, _gather(batches, names)), merge)
-    return _total(partials, partials.rdd.getNumPartitions(), merge)
+    rows = _numeric(df, features, fields)
+    return _reduce(rows, rows.rdd.getNumPartitions(), list(fields), kernel, merge)
 
 
 def matrix_column(function: Callable[[np.ndarray], np.ndarray], features: Features, vector: bool = False) -> Column:
@@ -77,96 +75,76 @@ def matrix_column(function: Callable[[np.ndarray], np.ndarray], features: Featur
 
 
 class Blocks:
-    """A table packed into blocks once, for fits that pass over it many times. Use it in a ``with`` statement.
+    """The columns that a fit passes over many times. Use it in a ``with`` statement.
 
-    The blocks are checkpointed to the shared folder and cached. Tasks keep no state between passes, so the loss
-    of an executor costs only the reading of its blocks.
+    They are written once, as an ordinary Parquet table in the shared folder, and cached. Tasks keep no state
+    between passes, so the loss of an executor costs only the reading of its part of that table.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        features: Features,
-        mixed: bool = False,
-        prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
-        task_rows: int = 4_096,
-        **fields: ColumnOrName,
-    ):
-        """``prepare`` turns the raw feature matrix into the one that is stored.
-
-        With ``mixed``, every block is a pseudo-random sample that depends only on the field ``key``. A small table
-        is dealt out to the cores, but to none fewer than ``task_rows`` rows, since every task costs time in each pass.
-        """
-        ship_by_value()
-        names, rows = list(fields), _numeric(df, features, fields)
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        self.rows = rows.count()
-        self.rows_per_core = self.rows / cores
-        worthwhile_tasks = max(1, self.rows // task_rows)
-
-        def store(block: Block) -> pa.RecordBatch:
-            block.x = prepare(block.x)
-            return _pack(block)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(store, _gather(batches, names))
-
-        def pack_sample(sample: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([store(_block(sample.sort_by("key"), names))])
-
-        if mixed:
-            samples = max(math.ceil(self.rows / _BLOCK_ROWS), min(worthwhile_tasks, 8))
-            tasks = min(samples, max(cores, shuffle_width(df.sparkSession)))
-            rows = rows.withColumn("_sample", F.pmod(F.xxhash64("key"), F.lit(samples)).cast("int"))
-            packed = rows.repartitionById(tasks, "_sample").groupBy("_sample").applyInArrow(pack_sample, _PAYLOAD)
-        elif self.rows_per_core < _WELL_SPREAD_ROWS_PER_CORE:
-            packed = rows.repartition(min(cores, worthwhile_tasks)).mapInArrow(pack, _PAYLOAD)
-        else:
-            packed = rows.mapInArrow(pack, _PAYLOAD)
-        saved = checkpoint(packed)
-        self._tasks = saved.rdd.getNumPartitions()
-        self._frame = saved.persist()
+    def __init__(self, df: DataFrame, features: Features, as_type: str = "double", **fields: ColumnOrName):
+        self._fields = list(fields)
+        self._table = stored(_numeric(df, features, fields, as_type), "training-rows")
+        self._tasks = self._table.rdd.getNumPartitions()
+        self._cached = self._table.persist()
 
     def __enter__(self) -> Blocks:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._frame.unpersist()
+        self._cached.unpersist()
+
+    @cached_property
+    def rows(self) -> int:
+        return self._cached.count()
 
     def reduce(self, kernel: Kernel, merge: Merge = add) -> Any:
         """One pass: the results of ``kernel`` for all blocks, merged."""
-        if not self.rows:
+        total = _reduce(self._cached, self._tasks, self._fields, kernel, merge)
+        if total is None:
             raise ValueError("there are no rows to fit on")
-        return _total(_merged(self._frame, lambda batches: map(kernel, _unpack(batches)), merge), self._tasks, merge)
+        return total
 
-    def update(self, change: Callable[[Block], dict[str, np.ndarray]]) -> None:
-        """Add or replace fields of every block."""
+    def derive(self, name: str, function: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Cache the matrix that ``function`` gives for the features as the field ``name``, in place of an earlier one.
 
-        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_pack(Block(**{**vars(block), **change(block)})) for block in _unpack(batches))
-
-        updated = checkpoint(self._frame.mapInArrow(repack, _PAYLOAD)).persist()
-        self._frame.unpersist()
-        self._frame = updated
+        Nothing is written. Spark computes a lost part again from the stored features.
+        """
+        features = self._table.drop(*self._fields).columns
+        self._cached.unpersist()
+        self._cached = self._table.withColumn(name, matrix_column(function, features, vector=True)).persist()
+        self._fields = self._cached.columns[len(features) :]
 
 
 def _as_array(features: Features) -> Column:
     return features.cast("array<double>") if isinstance(features, Column) else double_vector(features)
 
 
-def _numeric(df: DataFrame, features: Features, fields: dict[str, ColumnOrName]) -> DataFrame:
-    return df.select(_as_array(features).alias("x"), *[as_column(value).alias(name) for name, value in fields.items()])
+def _numeric(df: DataFrame, features: Features, fields: dict[str, ColumnOrName], as_type: str = "double") -> DataFrame:
+    """The features, as a column each or as the one array that they came in, and then the fields."""
+    if isinstance(features, Column):
+        inputs = [features.cast(f"array<{as_type}>").alias("_x")]
+    else:
+        inputs = [F.expr(f"cast({quoted(name)} AS {as_type}) AS _x{i}") for i, name in enumerate(features)]
+    return df.select(*inputs, *[as_column(value).alias(name) for name, value in fields.items()])
 
 
 def _matrix(rows: pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
+def _values(column: pa.ChunkedArray) -> np.ndarray:
+    return _matrix(column.combine_chunks()) if pa.types.is_list(column.type) else column.to_numpy()
+
+
 def _block(table: pa.Table, names: Sequence[str]) -> Block:
-    x = _matrix(table["x"].combine_chunks())
+    x = np.column_stack([_values(column) for column in table.drop_columns(names).columns])
     if not np.isfinite(x).all():
         raise ValueError("features must not be null, NaN or infinite")
-    return Block(x=x, **{name: table[name].to_numpy() for name in names})
+    return Block(x=x, **{name: _values(table[name]) for name in names})
+
+
+def _reduce(rows: DataFrame, tasks: int, names: Sequence[str], kernel: Kernel, merge: Merge) -> Any:
+    return _total(_merged(rows, lambda batches: map(kernel, _gather(batches, names)), merge), tasks, merge)
 
 
 def _gather(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[Block]:

@@ -40,8 +40,8 @@ SCHEMES = {"shuffle": 10, "stratified_shuffle": 10, "kfold": 10, "stratified_kfo
 TEST_SHARE = 0.2
 
 
-def _labelled_visits(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    visits = read_table(spark, data_dir, "ad_visits", spread).withColumnRenamed("clicked_on_ad", "label")
+def _labelled_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    visits = read_table(spark, data_dir, "ad_visits").withColumnRenamed("clicked_on_ad", "label")
     return visits.where(all_finite(BEHAVIOUR)).where("label IN (0, 1)").select("row_no", "label", *BEHAVIOUR)
 
 
@@ -91,7 +91,7 @@ def with_resampling(df: DataFrame, key: str, label: str, seed: int = SEED) -> Da
 
 def resampling_assignments(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Assign each labelled visit to cross-validation folds and to repeated hold-outs, plain and stratified."""
-    visits = read_table(spark, data_dir, "ad_visits", spread=True).selectExpr("row_no", "clicked_on_ad AS label")
+    visits = read_table(spark, data_dir, "ad_visits").selectExpr("row_no", "clicked_on_ad AS label")
     return with_resampling(visits.where("label IS NOT NULL"), "row_no", "label", seed).selectExpr(
         "row_no",
         "label",
@@ -127,7 +127,7 @@ def click_cross_validation(spark: SparkSession, data_dir: str, output_dir: str |
     """
     out = JobOutput(spark, "click_cross_validation", output_dir)
     splits = [(scheme, number) for scheme, count in SCHEMES.items() for number in range(count)]
-    visits = checkpoint(with_resampling(_labelled_visits(spark, data_dir, spread=True), "row_no", "label"))
+    visits = checkpoint(with_resampling(_labelled_visits(spark, data_dir), "row_no", "label"))
     out.table("test_membership", visits.select("row_no", *SCHEMES))
     visits = visits.withColumn("tests", _test_set_bits(splits))
 

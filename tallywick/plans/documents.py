@@ -14,19 +14,19 @@ __all__ = ["distinct_words_in_order", "longest_words", "word_frequency"]
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word of the corpus and give its length in code points."""
-    occurrences = read_table(spark, data_dir, "documents", spread=True).select(F.explode(words("text")).alias("word"))
+    occurrences = read_table(spark, data_dir, "documents").select(F.explode(words("text")).alias("word"))
     return occurrences.groupBy("word").agg(F.count("*").alias("frequency"), F.length("word").alias("length"))
 
 
 def distinct_words_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's different words in the order in which they first appear."""
-    documents = read_table(spark, data_dir, "documents", spread=True).select("doc_id", words("text").alias("words"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", words("text").alias("words"))
     return documents.selectExpr("doc_id", "size(words) AS word_count", "array_distinct(words) AS distinct_words")
 
 
 def longest_words(spark: SparkSession, data_dir: str, longer_than: int = 10, count: int = 3) -> DataFrame:
     """Map each document's words to their lengths; count the long ones and list the longest, ties by code point."""
-    documents = read_table(spark, data_dir, "documents", spread=True)
+    documents = read_table(spark, data_dir, "documents")
     documents = documents.select("doc_id", F.array_distinct(words("text")).alias("words"))
     maps = documents.withColumn("lengths", build_map("words", F.transform("words", lambda word: F.length(word))))
     return maps.select(

@@ -17,7 +17,7 @@ from tallywick.models.kmeans import fit_kmeans, with_clusters
 from tallywick.models.linear import Scaling
 from tallywick.models.logistic import block_moments
 from tallywick.models.silhouette import mean_silhouette
-from tallywick.models.svm import Kernel, KernelFeatures, KernelModel, Margin, draw_landmarks, fit_margins
+from tallywick.models.svm import LANDMARKS, Kernel, KernelFeatures, KernelModel, Margin, draw_landmarks, fit_margins
 from tallywick.models.tuning import HELD_OUT, accuracies, best_position, in_fold, outside_fold, search_results
 from tallywick.operators.blocks import Blocks, matrix_column
 from tallywick.operators.bounded import local_frame
@@ -45,12 +45,12 @@ KEY = "driver_id"
 HABITS = ["mean_dist_day", "mean_over_speed_perc"]
 
 
-def _points(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "drivers", spread).where(all_finite(HABITS))
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "drivers").where(all_finite(HABITS))
 
 
-def _standardised_points(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return StandardScaler().fit(_points(spark, data_dir), HABITS).transform(_points(spark, data_dir, spread), HABITS)
+def _standardised_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return StandardScaler().fit(_points(spark, data_dir), HABITS).transform(_points(spark, data_dir), HABITS)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def _segments(spark: SparkSession, data_dir: str, counts: Sequence[int]) -> tupl
     """The centres for each ``k``, and every point once per ``k`` with its ``cluster`` and ``squared_distance``."""
     with Blocks(_points(spark, data_dir), HABITS, key=KEY) as blocks:
         centres = fit_kmeans(blocks, counts, tolerance=0.004)
-    return dict(zip(counts, centres)), with_clusters(_points(spark, data_dir, spread=len(counts) > 1), HABITS, centres)
+    return dict(zip(counts, centres)), with_clusters(_points(spark, data_dir), HABITS, centres)
 
 
 def driver_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 3) -> DataFrame:
@@ -113,7 +113,7 @@ def density_parameter_search(
 
     The silhouette counts all noise as one more cluster.
     """
-    points = _standardised_points(spark, data_dir, spread=True)
+    points = _standardised_points(spark, data_dir)
     found = density_clusters(points, HABITS, KEY, [tenths / 10 for tenths in eps_tenths], min_samples)
     by, patches = ["radius", "min_samples"], checkpoint(found.labelled_patches())
     counts = patches.groupBy(by).agg(F.count_distinct("label"), F.expr("sum(if(label IS NULL, weight, 0))"))
@@ -140,18 +140,23 @@ def linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return predict_and_report(JobOutput(spark, "linear_svm", output_dir), scored, "margin", above=0.0)
 
 
-def _fit_kernels(train: DataFrame, kernels: Sequence[Kernel]) -> list[KernelModel]:
-    landmarks = draw_landmarks(train, HABITS, KEY)
+def _fit_kernels(train: DataFrame, kernels: Sequence[Kernel], landmark_count: int) -> list[KernelModel]:
+    landmarks = draw_landmarks(train, HABITS, KEY, landmark_count)
     with Blocks(train, HABITS, y="label") as blocks:
         scaling = Scaling.standard(*block_moments(blocks))
         return fit_margins(blocks, [Margin(KernelFeatures.around(kernel, scaling, landmarks)) for kernel in kernels])
 
 
-def kernel_svm_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict the flag with polynomial, radial and sigmoid kernels, and report each one's held-out accuracy."""
+def kernel_svm_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landmarks: int = LANDMARKS
+) -> DataFrame:
+    """Predict the flag with polynomial, radial and sigmoid kernels, and report each one's held-out accuracy.
+
+    Every training row enters the fit. More ``landmarks`` approximate the kernels more closely.
+    """
     kernels = [Kernel("poly", 0.5), Kernel("rbf", 0.5), Kernel("sigmoid", 0.06)]
     rows = with_holdout(_labelled(spark, data_dir), [KEY], label="label")
-    models = _fit_kernels(rows_of(rows, TRAIN), kernels)
+    models = _fit_kernels(rows_of(rows, TRAIN), kernels, landmarks)
     margins = {kernel.name: matrix_column(model.margins, HABITS) for kernel, model in zip(kernels, models)}
     scored = stack_variants(rows.withColumns(margins), {name: F.col(name) for name in margins}, "kernel", "margin")
     scored = scored.select("kernel", KEY, "label", "split", "margin")
@@ -161,29 +166,36 @@ def kernel_svm_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     return scored
 
 
-def svm_grid_search(spark: SparkSession, data_dir: str, gamma: float = 0.06, fold_count: int = 5) -> DataFrame:
+def svm_grid_search(
+    spark: SparkSession, data_dir: str, gamma: float = 0.06, fold_count: int = 5, landmarks: int = LANDMARKS
+) -> DataFrame:
     """Choose among four kernels and ten penalties by cross-validation, and test the refitted winner."""
-    names, penalties, folds = ["linear", "poly", "rbf", "sigmoid"], range(1, 11), [*range(fold_count), HELD_OUT]
+    names, penalties = ["linear", "poly", "rbf", "sigmoid"], range(1, 11)
+    candidates = [(name, c) for c, name in product(penalties, names)]
     rows = with_holdout_and_folds(_labelled(spark, data_dir), [KEY], "label", fold_count)
-    landmarks = draw_landmarks(rows_of(rows, TRAIN), HABITS, KEY)
+    drawn = draw_landmarks(rows_of(rows, TRAIN), HABITS, KEY, landmarks)
+
+    def tested(runs: Sequence[tuple[str, int, int]]) -> np.ndarray:
+        models = fit_margins(blocks, [Margin(mappings[name], c, outside_fold(fold)) for name, c, fold in runs])
+        return accuracies(blocks, [(model, in_fold(fold)) for model, (*_, fold) in zip(models, runs)], strict=True)[1]
+
     with Blocks(rows, HABITS, y="label", fold="fold") as blocks:
         scaling = Scaling.standard(*block_moments(blocks, outside_fold(HELD_OUT)))
-        mappings = [KernelFeatures.around(Kernel(name, gamma), scaling, landmarks) for name in names]
-        runs = list(product(mappings, penalties, folds))
-        models = fit_margins(blocks, [Margin(mapping, c, outside_fold(fold)) for mapping, c, fold in runs])
-        trials = [(model, in_fold(fold)) for model, (*_, fold) in zip(models, runs)]
-        _, shares = accuracies(blocks, trials, strict=True)
-    # One row per candidate, in the order of preference on ties, and one column per fold.
-    shares = shares.reshape(len(names), len(penalties), -1).transpose(1, 0, 2).reshape(-1, len(folds))
-    results = search_results([(name, c) for c, name in product(penalties, names)], shares)
+        mappings = {name: KernelFeatures.around(Kernel(name, gamma), scaling, drawn) for name in names}
+        shares = tested(list(product(names, penalties, range(fold_count))))
+        # One row per candidate, in the order of preference on ties, and one column per fold.
+        shares = shares.reshape(len(names), len(penalties), -1).transpose(1, 0, 2).reshape(-1, fold_count)
+        results = search_results(candidates, shares, lambda winner: tested([(*candidates[winner], HELD_OUT)]).item())
     schema = "kernel string, c int, mean_accuracy double, chosen boolean, test_accuracy double"
     return local_frame(spark, results, schema)
 
 
-def decision_region_grid(spark: SparkSession, data_dir: str, step: float = 0.02) -> DataFrame:
+def decision_region_grid(
+    spark: SparkSession, data_dir: str, step: float = 0.02, landmarks: int = LANDMARKS
+) -> DataFrame:
     """Map a radial-kernel classifier's decision on a fine grid that reaches one deviation beyond the data."""
     rows = _labelled(spark, data_dir)
-    (model,) = _fit_kernels(rows, [Kernel("rbf", 0.5)])
+    (model,) = _fit_kernels(rows, [Kernel("rbf", 0.5)], landmarks)
     scaling, extent = model.features.scaling, MinMaxScaler().fit(rows, HABITS)
     low, high = scaling.apply(np.array(extent.min)) - 1, scaling.apply(np.array(extent.max)) + 1
     columns, lines = (math.ceil(length / step) + 1 for length in high - low)

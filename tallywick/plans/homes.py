@@ -43,7 +43,7 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of measures over the homes that have both."""
-    return correlations(read_table(spark, data_dir, "homes", spread=True), MEASURES)
+    return correlations(read_table(spark, data_dir, "homes"), MEASURES)
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:

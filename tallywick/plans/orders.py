@@ -38,19 +38,20 @@ def customer_order_report(spark: SparkSession, data_dir: str, output_dir: str |
     findings = customers.agg(
         F.min_by("c_custkey", by_largest).alias("largest_order_customer"),
         F.expr("max(largest) / 100 AS largest_order"),
-        F.expr("(max(largest) - try_divide(sum(cents), sum(amounts))) / 100 AS largest_minus_mean_order"),
+        F.expr("(max(largest) - try_divide(double(sum(cents)), sum(amounts))) / 100 AS largest_minus_mean_order"),
     )
     JobOutput(spark, "customer_order_report", output_dir).report(**findings.first().asDict())
 
     ordered = F.col("order_count") > 0
+    spend = F.col("cents").cast("double")
     return with_group_aggregates(customers, ["n_name"], nation_cents=F.sum("cents")).select(
         "c_custkey",
         "n_name",
         "order_count",
         (~ordered).alias("never_ordered"),
-        F.expr("cents / 100 AS total_spend"),
+        F.expr("double(cents) / 100 AS total_spend"),
         F.expr("largest / 100 AS largest_order"),
-        F.expr("nation_cents / 100 AS nation_spend"),
-        holds(F.col("cents") > overall(customers.where(ordered), steady_mean("cents"))).alias("above_mean"),
+        F.expr("double(nation_cents) / 100 AS nation_spend"),
+        holds(spend > overall(customers.where(ordered), steady_mean(spend))).alias("above_mean"),
         leading_place(customers, [-F.col("cents"), "c_custkey"], 2, ordered).alias("top_place"),
     )

@@ -67,9 +67,9 @@ def retail_country_report(
         .groupBy("country")
         .agg(
             F.sum("lines").alias("lines"),
-            (F.sum("cents") / 100).alias("total_sales"),
+            (F.sum("cents").cast("double") / 100).alias("total_sales"),
             F.min_by("customer_id", sort_key([-F.col("cents"), "customer_id"])).alias("top_spender"),
-            (F.max("cents") / 100).alias("top_spend"),
+            (F.max("cents").cast("double") / 100).alias("top_spend"),
             F.min_by("customer_id", sort_key([-F.col("lines"), "customer_id"])).alias("top_buyer"),
             F.max("lines").alias("top_lines"),
         )
@@ -90,7 +90,7 @@ def retail_top_customers(spark: SparkSession, data_dir: str, count: int = 15, am
 
     def best(totals: DataFrame, scope: str) -> DataFrame:
         leaders = top_k(totals, [-F.col("cents"), "customer_id", "country"], count).withColumn("scope", F.lit(scope))
-        return leaders.selectExpr("scope", "place", "customer_id", "country", "cents / 100 AS total_sales")
+        return leaders.selectExpr("scope", "place", "customer_id", "country", "double(cents) / 100 AS total_sales")
 
     return best(customers, "customer").union(best(pairs, "customer_country"))
 

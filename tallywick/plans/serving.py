@@ -30,7 +30,7 @@ def served_file(spark: SparkSession, path: str | None, packaged: str) -> bytes:
 
 
 def _requests(spark: SparkSession, data_dir: str, services: Sequence[str]) -> DataFrame:
-    return read_table(spark, data_dir, "score_requests", spread=True).where(F.col("service").isin(*services))
+    return read_table(spark, data_dir, "score_requests").where(F.col("service").isin(*services))
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def table_profile(
     rows = read_table(spark, data_dir, table)
     head, tail = head_and_tail(rows, rows.columns[0])
     JobOutput(spark, "table_profile", output_dir).report(first_rows=head, last_rows=tail)
-    return profile(read_table(spark, data_dir, table, spread=True))
+    return profile(read_table(spark, data_dir, table))
 
 
 def click_log_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,9 +95,12 @@ def visit_csv_round_trip(
     infer_types: bool = False,
     drop_index: bool = False,
 ) -> DataFrame:
-    """Export the click log as CSV, replacing any earlier export, and return what the files give when read back."""
+    """Export the click log as CSV, replacing any earlier export, and return what the files give when read back.
+
+    An earlier export is superseded, not deleted. The report's ``export`` is the folder with the current files.
+    """
     out = JobOutput(spark, "visit_csv_round_trip", output_dir)
-    visits = read_table(spark, data_dir, "ad_visits", spread=True)
-    out.csv("click_log", visits.toDF(*CSV_HEADER))
+    visits = read_table(spark, data_dir, "ad_visits")
+    out.report(export=out.csv("click_log", visits.toDF(*CSV_HEADER)))
     loaded = read_csv(spark, out.path("click_log"), None if infer_types else SCHEMAS["ad_visits"], drop_index)
     return loaded.toDF(*visits.columns[drop_index:])

@@ -60,9 +60,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def file_state(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size and the time of the last change, by which to notice that a file was replaced."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    size, status = system.getContentSummary(location).getLength(), system.getFileStatus(location)
+    return {"bytes": size, "modified": status.getModificationTime()}
 
 
 def plain(value: Any) -> Any:

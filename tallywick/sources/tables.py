@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.sources.csv import read_csv
-from tallywick.sources.files import exists, size_in_bytes
+from tallywick.sources.files import exists
 
 SCHEMAS = {
     "ads": "ad_id bigint, campaign string, clicks bigint, impressions bigint, cost bigint",
@@ -55,25 +55,20 @@ SCHEMAS = {
     ),
 }
 
-_SPREAD_BYTES = 256 << 20
-
 
 def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.{extension}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, or failing that ``<name>.csv``, under its schema.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, or failing that ``<name>.csv``, under its schema."""
+    path = stored_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
 
-    A Parquet row group feeds only one task. Jobs that work hard on every row pass ``spread``, which deals the
-    rows out to all cores if the table is so small that it may have only one or two. Larger tables are not shuffled.
-    """
-    path = table_path(data_dir, name)
-    sheet = table_path(data_dir, name, "csv")
-    if exists(spark, sheet) and not exists(spark, path):
-        path, table = sheet, read_csv(spark, sheet, SCHEMAS[name])
-    else:
-        table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread and size_in_bytes(spark, path) < _SPREAD_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path that ``read_table`` reads."""
+    path, sheet = table_path(data_dir, name), table_path(data_dir, name, "csv")
+    return sheet if exists(spark, sheet) and not exists(spark, path) else path

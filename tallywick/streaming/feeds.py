@@ -8,66 +8,71 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.sources.files import matching_paths
+from tallywick.sources.files import file_state, matching_paths, read_json, write_json
 from tallywick.sources.outputs import JobOutput
-from tallywick.sources.tables import SCHEMAS, read_table, table_path
+from tallywick.sources.tables import SCHEMAS, read_table, stored_path, table_path
 from tallywick.sources.versions import VersionedFolder
 
+BATCH_BYTES = 1 << 30
+_FEWEST_LANDED_FILES = 3
+_SOURCE_STATE = "_source.json"
+
 # State of a few rows gains nothing from a store per shuffle partition, and every store costs time in each batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
-def read_feed(out: JobOutput, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """The table as a stream under its declared schema, whose present files arrive in about ``batches`` batches.
-
-    A table that is a folder is followed where it lies, so files added later are picked up by the next run. A table
-    that is a single file cannot grow; its rows are dealt out to several files in the output folder, once.
-    """
-    spark, folder = out.spark, table_path(data_dir, table)
-    files = _data_files(spark, folder)
-    if not files:
-        folder = out.versions("landing").latest() or _land(out, read_table(spark, data_dir, table), batches)
-        files = _data_files(spark, folder)
-    files_per_batch = max(1, round(len(files) / batches))
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
+class ChangedInput(ValueError):
+    """A table that a stream has taken in whole is no longer what it was."""
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    return matching_paths(spark, f"{folder}/[^_.]*")
 
+def read_feed(out: JobOutput, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The table as a stream under its declared schema, in batches of about ``batch_bytes`` at most.
 
-def _land(out: JobOutput, rows: DataFrame, files: int) -> str:
-    writer = rows.write.format("parquet").option("maxRecordsPerFile", math.ceil(rows.count() / files))
-    return out.versions("landing").publish(writer)
-
-
-def publish_batches(
+    A table that is a folder is followed where it lies, so files added later are picked up by the next run. The
+    rows of a single file are dealt out once, to several files in the output folder that make a batch each. Nothing
+    tells which rows of such a file are new, so a later run raises ``ChangedInput`` if it has changed.
+    """
+    spark, folder = out.spark, table_path(data_dir, table)
+    reader, landed = spark.readStream.schema(SCHEMAS[table]), out.versions("landing").latest()
+    if not landed and matching_paths(spark, f"{folder}/[^_.]*"):
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    state = file_state(spark, stored_path(spark, data_dir, table))
+    if not landed:
+        rows, files = read_table(spark, data_dir, table), max(_FEWEST_LANDED_FILES, state["bytes"] / batch_bytes)
+        writer = rows.write.format("parquet").option("maxRecordsPerFile", math.ceil(rows.count() / files))
+        landed = out.versions("landing").publish(
+            writer, complete=lambda target: write_json(spark, f"{target}/{_SOURCE_STATE}", state)
+        )
+    if read_json(spark, f"{landed}/{_SOURCE_STATE}") != state:
+        raise ChangedInput(f"{table} has changed; deliver it as a folder of files, or start in a new output folder")
+    return reader.option("maxFilesPerTrigger", 1).parquet(landed)
+
+
+def run_batches(
     out: JobOutput,
-    name: str,
     stream: DataFrame,
+    folder: VersionedFolder,
+    publish: Callable[[DataFrame, int], object],
     mode: str = "append",
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     settings: Mapping[str, str] | None = None,
-) -> VersionedFolder:
-    """Run ``stream`` over what has arrived, and publish ``finish(batch)`` as the version with the batch's number.
+) -> None:
+    """Run ``stream`` over what has arrived. ``publish(batch, number)`` must publish that version of ``folder``.
 
     A batch that Spark replays after a stop finds its version published and leaves it alone, so each batch takes
     effect exactly once.
     """
-    folder = out.versions(name)
 
-    def publish(batch: DataFrame, number: int) -> None:
+    def publish_once(batch: DataFrame, number: int) -> None:
         if folder.version(number):
             # A replayed batch must still be computed, or the stream's state would not move past it.
             batch.write.format("noop").mode("append").save()
         else:
-            folder.publish(finish(batch).write.format("parquet"), number)
+            publish(batch, number)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(publish_once).trigger(availableNow=True)
     with _session_settings(out.spark, settings or {}):
         query = writer.option("checkpointLocation", out.path("checkpoint")).start()
     query.awaitTermination()
-    return folder
 
 
 @contextmanager

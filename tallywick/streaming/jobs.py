@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.numeric import all_finite, cents, sigmoid
+from tallywick.functions.numeric import CENTS, all_finite, cents, sigmoid
 from tallywick.models.artifacts import InvalidArtifact, ServedModel, ThresholdPolicy
 from tallywick.models.serving import apply_policies, score_requests
 from tallywick.operators.drift import mean_shift, range_violations
@@ -20,11 +20,18 @@ from tallywick.plans.serving import LOGISTIC_MODEL, POLICIES, served_file
 from tallywick.session import checkpoint
 from tallywick.sources.files import exists, matching_paths
 from tallywick.sources.outputs import JobOutput
-from tallywick.sources.versions import VersionedFolder
-from tallywick.streaming.feeds import SMALL_STATE, publish_batches, read_feed
+from tallywick.sources.versions import PartitionedTable
+from tallywick.streaming.feeds import BATCH_BYTES, SMALL_STATE, read_feed, run_batches
 
 __all__ = ["stream_clip_counter", "stream_customer_totals", "stream_daily_drift", "stream_request_scoring"]
 
+# Neighbouring ids share a bucket, since customers who joined at the same time tend to be active at the same time.
+_CUSTOMER_BUCKET = "pmod(customer_id DIV 4096, 1024)"
+_ANSWERS = (
+    "request_id bigint, received_at timestamp_ntz, accepted boolean, probability double, label int, "
+    "threshold_version string"
+)
+
 
 def _baseline(out: JobOutput, data_dir: str, step: Step) -> Step:
     """``step`` fitted on the training stage by the job's first run. Later runs load it, so it never moves."""
@@ -34,39 +41,61 @@ def _baseline(out: JobOutput, data_dir: str, step: Step) -> Step:
     return TransformChain.load(out.spark, path, FEATURES).steps[0]
 
 
-def _production_feed(out: JobOutput, data_dir: str) -> DataFrame:
-    return in_stage(with_features(read_feed(out, data_dir, "feature_log")), PROD)
+def _production_feed(out: JobOutput, data_dir: str, batch_bytes: int) -> DataFrame:
+    return in_stage(with_features(read_feed(out, data_dir, "feature_log", batch_bytes)), PROD)
+
+
+def _keep_current(out: JobOutput, name: str, summary: DataFrame) -> DataFrame:
+    """Publish a small streaming aggregate whole after every batch, and return its last state."""
+    folder = out.versions(name)
+
+    def publish(batch: DataFrame, number: int) -> None:
+        folder.publish(batch.write.format("parquet"), number)
+
+    run_batches(out, summary, folder, publish, "complete", SMALL_STATE)
+    return folder.read(summary.schema)
 
 
-def stream_clip_counter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clip_counter(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep running counts of each feature's production values below and above its training range."""
     out = JobOutput(spark, "stream_clip_counter", output_dir)
     limits = _baseline(out, data_dir, MinMaxScaler())
-    counts = range_violations(_production_feed(out, data_dir), FEATURES, limits.min, limits.max)
-    return publish_batches(out, "counts", counts, "complete", settings=SMALL_STATE).read(counts.schema)
+    counts = range_violations(_production_feed(out, data_dir, batch_bytes), FEATURES, limits.min, limits.max)
+    return _keep_current(out, "counts", counts)
 
 
-def stream_daily_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep a daily report of how far each production feature lies from its training mean and spread."""
     out = JobOutput(spark, "stream_daily_drift", output_dir)
     baseline = _baseline(out, data_dir, StandardScaler())
-    dated = _production_feed(out, data_dir).withColumn("day", F.col("observed_at").cast("date"))
-    report = mean_shift(dated, FEATURES, baseline, by=["day"])
-    return publish_batches(out, "daily_drift", report, "complete", settings=SMALL_STATE).read(report.schema)
+    dated = _production_feed(out, data_dir, batch_bytes).withColumn("day", F.col("observed_at").cast("date"))
+    return _keep_current(out, "daily_drift", mean_shift(dated, FEATURES, baseline, by=["day"]))
 
 
-def stream_customer_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a stored table of each customer's lines and sales, merging in the totals of every arriving batch."""
+def stream_customer_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Keep a stored table of each customer's lines and sales, merging in the totals of every arriving batch.
+
+    A batch reads and rewrites only the buckets of its own customers.
+    """
     out = JobOutput(spark, "stream_customer_totals", output_dir)
-    stored, schema = out.versions("totals"), "customer_id bigint, lines bigint, cents bigint"
-    lines = read_feed(out, data_dir, "retail_lines").where(F.isnotnull("customer_id") & all_finite(["unit_price"]))
-    amounts = lines.select("customer_id", F.expr("1L AS lines"), cents("unit_price").alias("cents"))
+    schema = f"customer_id bigint, lines bigint, cents {CENTS}"
+    totals = PartitionedTable(out.versions("totals"), schema, F.expr(_CUSTOMER_BUCKET))
+    lines = read_feed(out, data_dir, "retail_lines", batch_bytes)
+    priced = lines.where(F.isnotnull("customer_id") & all_finite(["unit_price"]))
+    amounts = priced.select("customer_id", cents("unit_price").alias("cents"))
 
-    def merge(batch: DataFrame) -> DataFrame:
-        return merge_sum(batch, stored.read(schema) if stored.latest() else batch.limit(0), ["customer_id"])
+    def merge(batch: DataFrame, number: int) -> None:
+        added = checkpoint(batch.groupBy("customer_id").agg(F.count("*").alias("lines"), F.sum("cents").alias("cents")))
+        totals.publish(merge_sum(added, totals.read(totals.parts_of(added)), ["customer_id"]), number, replace=True)
 
-    totals = publish_batches(out, "totals", amounts, finish=merge).read(schema)
-    return totals.selectExpr("customer_id", "lines", "cents / 100 AS total_sales")
+    run_batches(out, amounts, totals.folder, merge)
+    return totals.read().selectExpr("customer_id", "lines", "double(cents) / 100 AS total_sales")
 
 
 def _policies(spark: SparkSession, policy_dir: str | None) -> list[ThresholdPolicy]:
@@ -78,15 +107,13 @@ def _policies(spark: SparkSession, policy_dir: str | None) -> list[ThresholdPoli
     return [ThresholdPolicy.load(spark, path) for path in paths]
 
 
-def _unanswered(batch: DataFrame, answers: VersionedFolder) -> DataFrame:
-    """The distinct requests of a batch that have no answer yet."""
-    requests, earlier = checkpoint(batch.distinct()), answers.published()
-    if not earlier:
-        return requests
-    # The range of the batch's ids lets the scan skip all older files by their statistics.
+def _unanswered(batch: DataFrame, answers: PartitionedTable) -> DataFrame:
+    """The distinct requests of a batch that have no answer yet. Copies of a request share its day of receipt."""
+    requests = checkpoint(batch.distinct())
+    # Within those days, the range of the batch's ids lets the scan skip most files by their statistics.
     lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    known = answers.spark.read.schema("request_id bigint").parquet(*earlier)
-    return requests.join(known.where(F.col("request_id").between(lowest, highest)), "request_id", "left_anti")
+    known = answers.read(answers.parts_of(requests)).where(F.col("request_id").between(lowest, highest))
+    return requests.join(known, "request_id", "left_anti")
 
 
 def stream_request_scoring(
@@ -95,20 +122,23 @@ def stream_request_scoring(
     output_dir: str | None = None,
     model_path: str | None = None,
     policy_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Answer each request to the logistic service once, under the policy that was in effect when it was received.
 
     The policy files are read and checked anew for every batch, so a new one takes effect without a restart.
-    Each batch's answers are a version of ``answers``. Requests that an earlier version holds are left out, so the
-    stream itself keeps no state.
+    Answers are stored by day of receipt. A batch looks up only its own days to leave out what was answered before,
+    so the stream itself keeps no state.
     """
     out = JobOutput(spark, "stream_request_scoring", output_dir)
     served = ServedModel.parse(served_file(spark, model_path, LOGISTIC_MODEL))
-    requests = read_feed(out, data_dir, "score_requests").where("service = 'logistic'")
+    requests = read_feed(out, data_dir, "score_requests", batch_bytes).where("service = 'logistic'")
+    answers = PartitionedTable(out.versions("answers"), _ANSWERS, F.expr("unix_date(date(received_at))"))
 
-    def answer(batch: DataFrame) -> DataFrame:
-        scored = score_requests(_unanswered(batch, out.versions("answers")), "body", served)
+    def answer(batch: DataFrame, number: int) -> None:
+        scored = score_requests(_unanswered(batch, answers), "body", served)
         scored = scored.select("request_id", "received_at", "accepted", sigmoid("margin").alias("probability"))
-        return apply_policies(scored, _policies(spark, policy_dir))
+        answers.publish(apply_policies(scored, _policies(spark, policy_dir)), number, replace=False)
 
-    return spark.read.parquet(*publish_batches(out, "answers", requests, finish=answer).published())
+    run_batches(out, requests, answers.folder, answer)
+    return answers.read()

@@ -45,6 +45,7 @@ def test_rounding(apply):
     found = apply(lambda c: round_half_even(c, 2), [520 / 320, 203 / 200, 0.375, None], "double")
     assert found == [1.62, 1.01, 0.38, None]
     assert apply(cents, [0.125, -0.125, 19.99, 0.0, math.nan, math.inf], "double") == [13, -13, 1999, 0, None, None]
+    assert apply(cents, [0.285, 1.115, -1.005, 0.2849999, 1e17], "double") == [29, 112, -101, 28, 10**19]
 
 
 def test_finite_values_and_limits(apply):

@@ -11,18 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from tallywick.models import silhouette
-from tallywick.models.boosting import Boosting, boost
+from tallywick.models import boosting, silhouette
+from tallywick.models.boosting import Boosting, Stage, boost, with_cutoffs
 from tallywick.models.density import dbscan
 from tallywick.models.descent import Descent, Diverged, descend_linear, descend_logistic
-from tallywick.models.estimators import grid_search
 from tallywick.models.kmeans import fit_kmeans
 from tallywick.models.linear import Scaling
-from tallywick.models.logistic import fit_logistic, log_loss_terms
+from tallywick.models.logistic import fit_logistic, log_loss_terms, logistic_problem
+from tallywick.models.newton import NotConverged, minimise
 from tallywick.models.regression import elastic_net, least_squares
 from tallywick.models.svm import Kernel, KernelFeatures, Margin, fit_margins, hinge_terms
 from tallywick.models.trees import Binning, TreeSettings, bootstrap, grow_trees
@@ -47,14 +46,14 @@ def table(spark, x=X, y=Y):
 
 @pytest.fixture(scope="module")
 def blocks(spark):
-    with Blocks(table(spark), NAMES, key="key", y="y") as packed:
+    with Blocks(table(spark).coalesce(2), NAMES, key="key", y="y") as packed:
         yield packed
 
 
 @pytest.fixture(scope="module")
 def binned(spark):
     binning = Binning.fit(table(spark), NAMES, bins=8)
-    with Blocks(table(spark), NAMES, mixed=True, prepare=binning.apply, key="key", y="y") as packed:
+    with binning.blocks(table(spark).coalesce(2), NAMES, key="key", y="y") as packed:
         yield packed, binning
 
 
@@ -123,11 +122,11 @@ def test_gradients_and_hessians_agree_with_finite_differences(terms):
 def test_blocks_outlive_their_cache_and_their_source(spark, tmp_path):
     table(spark).write.parquet(f"{tmp_path}/rows")
     with Blocks(spark.read.parquet(f"{tmp_path}/rows"), NAMES, y="y") as packed:
-        packed.update(lambda block: {"twice": 2 * block.y})
+        packed.derive("twice", lambda x: 2 * x)
         spark.catalog.clearCache()
         for path in tmp_path.glob("rows/*.parquet"):
             path.write_bytes(b"")
-        assert packed.reduce(lambda block: block.twice.sum()) == 2 * Y.sum()
+        assert packed.reduce(lambda block: block.y @ block.twice) == pytest.approx(2 * Y @ X)
 
 
 def test_a_fit_refuses_bad_rows_and_survives_separable_ones(spark):
@@ -140,13 +139,17 @@ def test_a_fit_refuses_bad_rows_and_survives_separable_ones(spark):
     assert_allclose([*model.raw_weights, model.raw_bias], slow.logistic(X, separable), atol=1e-8)
 
 
-def test_an_mllib_grid_search_refits_the_model_that_newtons_method_finds(spark):
+def test_newtons_method_finds_the_model_that_mllib_finds(spark):
     rows = VectorAssembler(inputCols=NAMES, outputCol="features").transform(table(spark).coalesce(1))
-    estimator = LogisticRegression(labelCol="y", standardization=False, tol=1e-10)
-    evaluator = MulticlassClassificationEvaluator(labelCol="y", metricName="logLoss")
-    grid = {"regParam": [100.0, 1 / len(X)]}
-    best = grid_search(estimator, evaluator, rows.withColumn("fold", F.expr("int(key % 2)")), grid, 2).bestModel
-    assert_allclose(fit_logistic(rows, NAMES, "y").raw_weights, best.coefficients, atol=1e-4)
+    model = LogisticRegression(labelCol="y", standardization=False, tol=1e-10, regParam=1 / len(X)).fit(rows)
+    assert_allclose(fit_logistic(rows, NAMES, "y").raw_weights, model.coefficients, atol=1e-4)
+
+
+def test_a_fit_that_runs_out_of_passes_raises(blocks):
+    with pytest.raises(NotConverged):
+        minimise(blocks, [logistic_problem(Scaling.identity(3))], max_passes=2)
+    with pytest.raises(NotConverged):
+        fit_kmeans(blocks, [5], tolerance=1e-12, max_passes=1)
 
 
 def best_cost(bins, y, impurity) -> float:
@@ -166,11 +169,12 @@ def test_every_split_of_a_tree_is_the_best_one(binned):
     packed, binning = binned
     bins = binning.apply(X)
     trees = grow_trees(packed, binning, [TreeSettings(4), TreeSettings(3, "entropy")])
+    assert [tree.depth for tree in trees] == [4, 3]
     for tree, impurity in zip(trees, (gini, entropy)):
-        for node in (int(node) for level in range(tree.depth + 1) for node in np.unique(tree.route(bins, level))):
-            rows = tree.route(bins, node.bit_length() - 1) == node
+        for level, node in ((level, node) for level in range(tree.depth + 1) for node in set(tree.route(bins, level))):
+            rows = tree.route(bins, level) == node
             assert tree.value[node] == pytest.approx(Y[rows].mean())
-            if node < len(tree.cut) and np.ptp(Y[rows]):
+            if level < tree.depth and np.ptp(Y[rows]):
                 left = bins[:, tree.feature[node]] <= tree.cut[node]
                 cost = impurity(Y[rows & left]) + impurity(Y[rows & ~left])
                 assert cost == pytest.approx(best_cost(bins[rows], Y[rows], impurity))
@@ -217,13 +221,29 @@ def test_boosting_gives_the_same_trees_at_any_number_of_levels_per_pass(binned,
     packed, binning = binned
     stochastic = Boosting(stages=6, rate=0.5, max_depth=3, features_per_split=1, row_share=0.9)
     setups = [stochastic, replace(stochastic, features_per_split=2, top_share=0.2, row_share=0.3)]
-    together = boost(packed, binning, setups, levels_per_pass=3)
-    # With this many rows per core, margins are also stored every few trees.
-    monkeypatch.setattr(packed, "rows_per_core", 10**9)
-    for one, other in zip(together, boost(packed, binning, setups, levels_per_pass=1)):
+    together = boost(packed, binning, [replace(each, levels_per_pass=3) for each in setups])
+    # The second fit also caches its margins twice on the way.
+    monkeypatch.setattr(boosting, "_REPLAYED_TREES", 2)
+    for one, other in zip(together, boost(packed, binning, [replace(each, levels_per_pass=1) for each in setups])):
         assert one.probabilities(X).tolist() == other.probabilities(X).tolist()
 
 
+def test_gradient_sampling_keeps_the_hardest_fifth_of_the_whole_table_and_weights_up_three_tenths(spark):
+    def margins(block):
+        return block.key // 2_500 - 4.0
+
+    # Gradients rise with the key in eight tied steps, so all hard rows lie in the last partition.
+    rows, whole = spark.range(0, 20_000, 1, 4), Block(key=np.arange(20_000), y=np.zeros(20_000, int))
+    with Blocks(rows, ["id"], key="id", y=F.lit(0)) as packed:
+        (stage,) = with_cutoffs(packed, [Stage(Boosting(top_share=0.2, row_share=0.3), 0, margins)])
+    seen, (gradients, _) = stage.derivatives(whole)
+    weights = gradients / slow.sigmoid(margins(whole)[seen])
+    is_hard = np.isclose(weights, 1, atol=1e-3)
+    assert_allclose(weights[~is_hard], 0.8 / 0.3, atol=1e-3)
+    assert_allclose([is_hard.sum() / 20_000, (~is_hard).sum() / 20_000], [0.2, 0.3], atol=0.01)
+    assert seen[is_hard].min() >= 15_000 and (seen[is_hard] >= 17_500).sum() == 2_500
+
+
 def test_a_bagged_member_equals_a_fit_on_its_drawn_rows_and_features(blocks):
     (model,) = fit_bagged(blocks, Scaling.identity(3), [Bagging(members=2, features=3, row_share=0.8, seed=5)])
     expected = []

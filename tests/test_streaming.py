@@ -13,8 +13,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywick.jobs import equivalent_sql
-from tallywick.sources.versions import VersionedFolder
+from tallywick.sources.versions import PartitionedTable, VersionedFolder
 from tallywick.streaming import jobs
+from tallywick.streaming.feeds import ChangedInput
 from tests.tables import assert_same_rows, frame, run_duckdb, write_rows
 
 
@@ -45,8 +46,8 @@ def test_a_stopped_stream_resumes_and_counts_each_row_once(spark, data_root, tmp
     # The first run dies at the worst moment: after publishing a batch, but before Spark has recorded that.
     publish = VersionedFolder.publish
 
-    def publish_and_die(self, writer, number=None):
-        publish(self, writer, number)
+    def publish_and_die(self, writer, number=None, complete=None):
+        publish(self, writer, number, complete)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -70,14 +71,48 @@ def test_a_new_policy_is_taken_up_while_the_stream_runs(spark, data_dir, tmp_pat
     (tmp_path / "old.json").write_text(json.dumps({"policy_version": "old", "threshold": 0.1}))
     publish = VersionedFolder.publish
 
-    def publish_and_change_policy(self, writer, number=None):
+    def publish_and_change_policy(self, writer, number=None, complete=None):
         if number == 0:
             newer = {"policy_version": "new", "threshold": 0.9, "effective_from": "2025-03-19"}
             (tmp_path / "new.json").write_text(json.dumps(newer))
-        return publish(self, writer, number)
+        return publish(self, writer, number, complete)
 
     monkeypatch.setattr(VersionedFolder, "publish", publish_and_change_policy)
     answers = frame(
         jobs.stream_request_scoring(spark, folder, tmp_path / "out", policy_dir=str(tmp_path)), "request_id"
     )
     assert answers.groupby(["threshold_version", "label"]).size().to_dict() == {("old", 1): 10, ("new", 0): 20}
+
+
+def test_a_single_file_that_has_grown_is_refused(spark, data_dir, tmp_path):
+    lines = pq.read_table(f"{data_dir}/retail_lines.parquet")
+    pq.write_table(lines.slice(0, 9), tmp_path / "retail_lines.parquet")
+    first, again = (jobs.stream_customer_totals(spark, tmp_path, tmp_path / "out").toArrow() for _ in range(2))
+    assert_same_rows(again, first)
+    pq.write_table(lines.slice(0, 20), tmp_path / "retail_lines.parquet")
+    with pytest.raises(ChangedInput):
+        jobs.stream_customer_totals(spark, tmp_path, tmp_path / "out")
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "batches"),
+    [(jobs.stream_customer_totals, "retail_lines", 20), (jobs.stream_request_scoring, "score_requests", 6)],
+)
+def test_a_batch_reads_only_the_parts_that_it_touches(spark, data_dir, tmp_path, monkeypatch, job, name, batches):
+    # Made-up rows, one to a file. Each customer bucket and each day comes up twice.
+    for number in range(batches):
+        day = datetime(2025, 3, 1 + number // 2)
+        line, request = (number, "A", "a", 1, day, 1.5, 10_000 * day.day, "X"), (day.day, day, "logistic", "{}")
+        folder = write_rows(tmp_path / "row", name, [line if name == "retail_lines" else request], like=data_dir)
+        deliver(tmp_path / "in", name, pq.read_table(f"{folder}/{name}.parquet"), f"{number:02d}")
+    read, files_read = PartitionedTable.read, []
+
+    def counting_read(self, parts=None):
+        rows = read(self, parts)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", counting_read)
+    result = job(spark, tmp_path / "in", tmp_path / "out", batch_bytes=1)
+    assert sorted(files_read) == [0] * (batches // 2) + [1] * (batches // 2) + [batches // 2]
+    assert_same_rows(result.toArrow(), run_duckdb(tmp_path / "in", equivalent_sql()[job.__name__]))
