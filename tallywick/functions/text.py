@@ -11,9 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import ColumnOrName, as_column
+from tallywick.functions.numeric import finite
 
 _WHITE_SPACE = r"\p{IsWhite_Space}"
 _PLAIN_NUMBER = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
+_DECIMAL = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_INFINITY = r"(?i)^[+-]?inf(?:inity)?\z"
 _DATE_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
@@ -65,3 +68,13 @@ def hour_of_day(column: ColumnOrName) -> Column:
     """The hour of a real time written ``yyyy-MM-dd HH:mm:ss``, else null. No time zone is involved."""
     text = as_column(column)
     return F.when(text.rlike(_DATE_AND_TIME), F.hour(text.try_cast("timestamp_ntz")))
+
+
+def parse_double(column: ColumnOrName) -> Column:
+    """Read a decimal number with an optional exponent and ASCII padding, or a bare 'inf' or 'infinity'.
+
+    Any other text gives null: 'NaN', '1,000' and '1d', and also a number too large for a double.
+    """
+    text = as_column(column)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL), finite(number)).when(text.rlike(_INFINITY), number)

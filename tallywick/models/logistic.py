@@ -102,6 +102,13 @@ def fit_multinomial(
     df: DataFrame, features: Features, label: str, mapping: FeatureMap, width: int, penalty: float = 1.0
 ) -> MultinomialModel:
     """Minimise the summed cross-entropy plus ``penalty / 2`` times all squared weights, on ``width`` mapped inputs."""
+    return fit_multinomial_models(df, features, label, [mapping], width, penalty)[0]
+
+
+def fit_multinomial_models(
+    df: DataFrame, features: Features, label: str, mappings: Sequence[FeatureMap], width: int, penalty: float = 1.0
+) -> list[MultinomialModel]:
+    """``fit_multinomial`` under each of several mappings, in shared passes."""
     labels = collect_bounded(df.select(as_column(label)).distinct(), "classes", _MOST_CLASSES)
     classes = np.array(sorted(row[0] for row in labels))
     size = width + 1
@@ -119,6 +126,6 @@ def fit_multinomial(
 
     penalties = np.tile(np.append(np.full(width, float(penalty)), 0.0), len(classes))
     with Blocks(df, features, y=label) as blocks:
-        (point,) = minimise(blocks, [Problem(cross_entropy_terms, mapping, penalties)])
-    table = point.reshape(-1, size)
-    return MultinomialModel(mapping, classes, table[:, :-1], table[:, -1])
+        points = minimise(blocks, [Problem(cross_entropy_terms, mapping, penalties) for mapping in mappings])
+    tables = [point.reshape(-1, size) for point in points]
+    return [MultinomialModel(mapping, classes, table[:, :-1], table[:, -1]) for mapping, table in zip(mappings, tables)]

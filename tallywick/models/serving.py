@@ -18,6 +18,9 @@ MAGNITUDE_LIMIT = 1e6
 # A variant keeps its JSON type, which tells the string "1.0" from the number.
 _ENVELOPE = "array<struct<schema_version: variant, features: array<double>, _seal: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Besides NaN, Infinity and -Infinity, Spark's reader takes +Infinity, +INF and -INF for numbers.
+_FOREIGN_NUMBER = r"\+I|-IN"
 
 
 def validate_requests(df: DataFrame, body: str, schema_version: Column | str, width: Column | int) -> DataFrame:
@@ -32,7 +35,9 @@ def validate_requests(df: DataFrame, body: str, schema_version: Column | str, wi
     # Spark's JSON reader ignores whatever follows a complete value. The body is therefore read as the first of two
     # list items, and is whole only if the second one, which depends on the body and cannot be forged, is reached.
     seal = F.xxhash64(text).cast("string")
-    envelope = F.when(~too_large, F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')))
+    is_suspect = text.contains("+I") | text.contains("-IN")
+    is_foreign = is_suspect & F.regexp_replace(text, _JSON_STRING, "").rlike(_FOREIGN_NUMBER)
+    envelope = F.when(~too_large & ~is_foreign, F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')))
     items = df.withColumn("_items", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
     version = F.expr("get(_items, 0).schema_version")
     whole = F.expr("array_size(_items) = 2") & (F.expr("get(_items, 1)._seal") == seal)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.columns import as_column, as_columns, double_sql, holds, quoted, sort_key, text_at
 from tallywick.functions.numeric import finite, is_finite
+from tallywick.functions.text import parse_double
 from tallywick.operators.quantiles import quantiles
 from tallywick.operators.reshaping import columns_of_kind, finite_cells, melt
 from tallywick.session import concurrently
@@ -135,9 +136,13 @@ class Imputer:
 
 
 def parse_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column: how many values are ``present``, how many of them are ``not_numeric``, and the first such."""
-    distinct = melt(df, columns, as_type="string").groupBy("feature", "value").count()
-    counts = distinct.withColumn("bad", F.expr("if(try_cast(value AS double) IS NULL, value, NULL)")).groupBy("feature")
+    """Per text column: how many values are ``present``, how many of them are ``not_numeric``, and the first such.
+
+    The empty string is missing, like null.
+    """
+    cells = melt(df, columns, as_type="string").withColumn("value", F.expr("nullif(value, '')"))
+    distinct = cells.groupBy("feature", "value").count()
+    counts = distinct.withColumn("bad", F.when(parse_double("value").isNull(), F.col("value"))).groupBy("feature")
     counts = counts.agg(
         F.expr("sum(nvl2(value, count, 0)) AS present"),
         F.expr("sum(nvl2(bad, count, 0)) AS not_numeric"),
@@ -152,7 +157,7 @@ def to_numeric(df: DataFrame, columns: Sequence[str], errors: Literal["coerce",
         raise ValueError(f"unknown way to treat errors: {errors!r}")
     spared = parse_counts(df, columns).where("not_numeric > 0").collect() if errors == "ignore" else []
     converted = set(columns) - {row.column_name for row in spared}
-    return df.withColumns({name: as_column(name).try_cast("double") for name in converted})
+    return df.withColumns({name: parse_double(name) for name in converted})
 
 
 @dataclass(frozen=True)

@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallywick.functions.columns import as_columns, double_sql, number_at, quoted
+from tallywick.functions.columns import as_column, as_columns, double_sql, number_at, quoted
 from tallywick.operators.bounded import local_frame
 from tallywick.operators.joins import join_on
-from tallywick.operators.quantiles import quantiles, quantiles_by
+from tallywick.operators.quantiles import quantiles_by
 from tallywick.operators.reshaping import finite_cells, melt
-from tallywick.operators.scaling import StandardScaler
+from tallywick.operators.scaling import StandardScaler, usable_divisor
 
 _EDGE_STEP = 1e-12
 
@@ -72,34 +72,61 @@ def range_violations(
     return df.selectExpr(f"array({', '.join(counters)}) AS counters").select(F.inline("counters"))
 
 
-def population_stability(
-    train: DataFrame, production: DataFrame, features: Sequence[str], bins: int = 10, floor: float = 1e-6
+def drift_report(
+    rows: DataFrame,
+    features: Sequence[str],
+    is_production: Column,
+    edges: np.ndarray,
+    floor: float = 1e-6,
+    z_threshold: float = 3.0,
+    **flags: Sequence[Column],
 ) -> DataFrame:
-    """The population stability index, ``psi``, of each feature over bins between the training quantiles.
+    """Compare the production rows with the other, training rows in one pass. Every feature gets a row.
 
-    Production values outside the training range fall in no bin. Since that can hide drift, they are counted as
-    ``unbinned``. Shares are raised to at least ``floor``.
+    Gives ``mean_z``, ``std_ratio`` and ``shifted`` as ``mean_shift`` does, and the population stability index,
+    ``psi``, over the bins between ``edges``, which has a column per feature. Shares are raised to at least
+    ``floor``. Production values outside all bins could hide drift, so they are counted as ``unbinned``.
+    Each of ``flags`` holds a condition per feature, and counts the production rows that meet it.
+    Without rows on both sides the measures are null.
     """
-    cuts = quantiles(train, features, [i / bins for i in range(bins + 1)])
-    rising = accumulate(cuts, lambda last, edges: np.where(edges > last, edges, last + _EDGE_STEP))
-    first, *inner, last = (number_at(edges, "feature") for edges in rising)
+    rising = accumulate(edges, lambda last, cuts: np.where(cuts > last, cuts, last + _EDGE_STEP))
+    first, *inner, last = (number_at(cuts, "feature") for cuts in rising)
     value = F.col("value")
     position = F.when(value.between(first, last), sum(((value >= edge).cast("int") for edge in inner), F.lit(0)))
-
-    def side(df: DataFrame, is_production: bool) -> DataFrame:
-        return melt(df, features).withColumn("_production", F.lit(is_production))
-
-    cells = side(train, False).union(side(production, True)).withColumn("value", position)
-    counts = cells.groupBy("feature", "value").agg(
-        F.expr("count_if(_production) AS p"), F.expr("count_if(NOT _production) AS q")
-    )
-    peers = Window.partitionBy("feature", F.isnull("value"))
-    p, q = (F.greatest(F.try_divide(name, F.sum(name).over(peers)), F.lit(floor)) for name in ("p", "q"))
-    return (
-        counts.withColumn("term", (p - q) * F.ln(p / q))
-        .groupBy("feature")
-        .agg(F.expr("sum(if(value IS NULL, 0, term)) AS psi"), F.expr("sum(if(value IS NULL, p, 0)) AS unbinned"))
+    cells = [
+        F.struct(as_column(name).cast("double").alias("value"), *[each[i].alias(flag) for flag, each in flags.items()])
+        for i, name in enumerate(features)
+    ]
+    sides = (
+        rows.select(is_production.alias("production"), F.posexplode(F.array(cells)).alias("feature", "cell"))
+        .select("production", "feature", "cell.*")
+        .withColumn("bin", position)
+        .groupBy("feature", "production")
+        .agg(
+            F.avg("value").alias("mean"),
+            F.stddev_pop("value").alias("deviation"),
+            F.expr(f"array({', '.join(f'count_if(bin = {i})' for i in range(len(edges) - 1))}) AS counts"),
+            F.count_if(F.isnull("bin")).alias("unbinned"),
+            *[F.count_if(flag).alias(flag) for flag in flags],
+        )
     )
+    found = {(side.feature, side.production): side for side in sides.collect()}
+
+    def compared(train: Row | None, production: Row | None) -> tuple:
+        if not (train and production):
+            return (None,) * 4
+        deviation = float(usable_divisor(train.deviation))
+        mean_z = (production.mean - train.mean) / deviation
+        p, q = (np.maximum(np.divide(side.counts, max(sum(side.counts), 1)), floor) for side in (production, train))
+        return mean_z, production.deviation / deviation, abs(mean_z) >= z_threshold, (p - q) @ np.log(p / q)
+
+    report = []
+    for feature in range(len(features)):
+        train, production = found.get((feature, False)), found.get((feature, True))
+        counts = [production[name] if production else 0 for name in ("unbinned", *flags)]
+        report.append((feature, *compared(train, production), *counts))
+    schema = "feature int, mean_z double, std_ratio double, shifted boolean, psi double, unbinned bigint"
+    return local_frame(rows.sparkSession, report, ", ".join([schema, *(f"{flag} bigint" for flag in flags)]))
 
 
 def percentile_drift(train: np.ndarray, production: np.ndarray) -> float:

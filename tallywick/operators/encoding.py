@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import as_column, as_columns
-from tallywick.operators.bounded import TooManyRows, collect_bounded
+from tallywick.operators.bounded import TooManyRows, collect_bounded, local_frame
 from tallywick.operators.joins import lookup_join
 from tallywick.operators.ranking import competition_rank
 from tallywick.operators.reshaping import melt
 from tallywick.session import checkpoint
 
+DUMMY_LEVELS = 4_000
 _LITERAL_LEVELS = 1_000
 
 
@@ -79,8 +80,12 @@ class OneHotEncoder:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], drop_first: bool = False) -> OneHotEncoder:
-        return cls({name: levels[1:] if drop_first else levels for name, levels in fit_levels(df, columns).items()})
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], drop_first: bool = False, max_levels: int = DUMMY_LEVELS
+    ) -> OneHotEncoder:
+        """Raises ``TooManyRows`` beyond ``max_levels`` in all. A linear fit needs memory for their square."""
+        found = fit_levels(df, columns, max_levels)
+        return cls({name: levels[1:] if drop_first else levels for name, levels in found.items()})
 
     @property
     def outputs(self) -> dict[str, tuple[str, str]]:
@@ -101,3 +106,13 @@ class OneHotEncoder:
             name: as_column(column).eqNullSafe(level).cast("int") for name, (column, level) in self.outputs.items()
         }
         return df.withColumns(flags).drop(*self.levels)
+
+    def transform_sparse(self, df: DataFrame) -> DataFrame:
+        """Replace each text by the position among ``outputs`` of the one dummy that it sets, or by -1 for none."""
+        listed = list(self.outputs.values())
+        for name in self.levels:
+            own = [(level, position) for position, (column, level) in enumerate(listed) if column == name]
+            positions = F.broadcast(local_frame(df.sparkSession, own, "_level string, _position int"))
+            joined = df.join(positions, as_column(name) == F.col("_level"), "left")
+            df = joined.withColumn(name, F.coalesce("_position", F.lit(-1))).drop("_level", "_position")
+        return df

@@ -41,6 +41,16 @@ class Moments:
         centred = shifted - mean
         return cls(len(x), x[0] + mean, centred.T @ centred)
 
+    @classmethod
+    def of_sparse(cls, positions: np.ndarray, dummies: int, x: np.ndarray) -> Moments:
+        """The moments of ``dummies`` 0/1 columns followed by ``x``. A row has 1 at its ``positions``, -1 aside."""
+        dense, slots, size = cls.of(x), positions.T.astype(np.intp) + 1, dummies + 1
+        pairs = np.bincount((slots[:, None] * size + slots).ravel(), minlength=size**2).reshape(size, size)[1:, 1:]
+        counts = pairs.diagonal()
+        cross = np.array([sum(np.bincount(slot, column, size) for slot in slots)[1:] for column in (x - dense.mean).T])
+        scatter = np.block([[pairs - np.outer(counts, counts) / len(x), cross.T], [cross, dense.scatter]])
+        return cls(len(x), np.append(counts / len(x), dense.mean), scatter)
+
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         if not (self.count and other.count):
@@ -69,12 +79,20 @@ def moments(df: DataFrame, features: Features, width: int | None = None) -> Mome
     return summarise(df, features, lambda block: Moments.of(block.x)) or Moments.empty(width or len(features))
 
 
-def moments_by(df: DataFrame, columns: Sequence[str], group: ColumnOrName) -> dict[object, Moments]:
-    """The moments of each of a few non-null groups, such as folds, from one pass. An absent group is empty."""
+def moments_by(
+    df: DataFrame, columns: Sequence[str], group: ColumnOrName, sparse: Sequence[str] = (), dummies: int = 0
+) -> dict[object, Moments]:
+    """The moments of each of a few non-null groups, such as folds, from one pass. An absent group is empty.
+
+    The columns ``sparse`` hold positions among ``dummies`` 0/1 columns, which come before ``columns`` in the result.
+    """
+
+    def of(x: np.ndarray) -> Moments:
+        return Moments.of_sparse(x[:, : len(sparse)], dummies, x[:, len(sparse) :]) if sparse else Moments.of(x)
 
     def kernel(block: Block) -> dict[object, Moments]:
         groups = pd.Series(block.group).groupby(block.group).indices
-        return {key: Moments.of(block.x[rows]) for key, rows in groups.items()}
+        return {key: of(block.x[rows]) for key, rows in groups.items()}
 
     def merge(left: dict, right: dict) -> dict:
         merged = add(left, right)
@@ -82,7 +100,8 @@ def moments_by(df: DataFrame, columns: Sequence[str], group: ColumnOrName) -> di
             raise TooManyRows(f"more than {_MOST_GROUPS} groups of moments")
         return merged
 
-    return defaultdict(lambda: Moments.empty(len(columns)), summarise(df, columns, kernel, merge, group=group) or {})
+    found = summarise(df, [*sparse, *columns], kernel, merge, group=group)
+    return defaultdict(lambda: Moments.empty(dummies + len(columns)), found or {})
 
 
 def leave_each_out(parts: Sequence[Moments]) -> list[Moments]:

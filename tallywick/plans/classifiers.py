@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from tallywick.functions.recode import map_values
 from tallywick.models.descent import Descent, Epoch, descend_logistic
 from tallywick.models.linear import LinearModel, Scaling, cosine, largest_weights
-from tallywick.models.logistic import block_moments, fit_logistic_models, fit_multinomial, logistic_problem
-from tallywick.operators.blocks import Blocks, matrix_column
+from tallywick.models.logistic import (
+    block_moments,
+    fit_logistic_models,
+    fit_multinomial,
+    fit_multinomial_models,
+    logistic_problem,
+)
+from tallywick.models.newton import logistic_terms
+from tallywick.operators.blocks import Block, Blocks, matrix_column, summarise
 from tallywick.operators.bounded import local_frame
 from tallywick.operators.drift import percentile_drift, range_violations
 from tallywick.operators.evaluation import (
@@ -37,18 +44,19 @@ from tallywick.sources.outputs import JobOutput
 
 __all__ = [
     "descent_roc_history",
+    "epoch_roc_areas",
     "logistic_descent_history",
     "logistic_feed_influence",
     "minibatch_logistic_model",
     "multiclass_logistic_model",
+    "multiclass_scaler_study",
     "scaler_comparison",
 ]
 
 # Where features are clipped to blunt extreme rows, they stay within this many deviations of the mean.
 FEATURE_CLIP = 8
 
-# Smaller batches are so noisy that descent at a fixed rate stays away from the optimum.
-_SMALLEST_BATCH = 64
+_PERCENTS = (0, 1, 5, 25, 50, 75, 95, 99, 100)
 
 
 def _production_scores(rows: DataFrame, models: Mapping[str, LinearModel], name: str) -> DataFrame:
@@ -99,18 +107,42 @@ def descent_roc_history(spark: SparkSession, data_dir: str, epochs: Sequence[int
     return Roc(stack_variants(scaled, margins, "epoch", "margin"), "y_true", "margin", ["epoch", "stage"]).area()
 
 
+def epoch_roc_areas(spark: SparkSession, data_dir: str, bins: int = 1_024) -> DataFrame:
+    """Give the training ROC area after every epoch of the full-batch logistic descent, from one more pass.
+
+    Scores are counted in ``bins`` equal bins and pairs within a bin count half. The exact area differs by at most
+    ``max_error``.
+    """
+    train = in_stage(labelled_rows(spark, data_dir), TRAIN)
+    history = _full_batch_descent(train)
+    scaling, models = history[-1].model.scaling, [(each.model.weights, each.model.bias) for each in history]
+
+    def histograms(block: Block) -> np.ndarray:
+        x = scaling.apply(block.x)
+        scores = (logistic_terms(x @ weights + bias)[1] for weights, bias in models)
+        cells = (np.minimum((each * bins).astype(np.intp), bins - 1) + bins * block.y for each in scores)
+        return np.array([np.bincount(each, minlength=2 * bins) for each in cells], dtype=float)
+
+    negatives, positives = np.hsplit(summarise(train, FEATURES, histograms, y="y_true"), 2)
+    pairs = negatives[0].sum() * positives[0].sum() or np.nan
+    half_ties = (positives * negatives).sum(axis=1) / pairs / 2
+    areas = (positives * negatives.cumsum(axis=1)).sum(axis=1) / pairs - half_ties
+    return local_frame(spark, zip(range(len(history)), areas, half_ties), "epoch int, roc_auc double, max_error double")
+
+
 def minibatch_logistic_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_batches: int = 16
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 4
 ) -> DataFrame:
     """Train a logistic model by shuffled mini-batch descent, and score the rows of both stages.
 
+    Every epoch deals the rows anew into ``batches`` batches, whatever the size of the table.
     Reports every epoch, the quality in production, and the cosine between these weights and the exact optimum's.
     """
     rows = labelled_rows(spark, data_dir).where(F.col("stage").isin(TRAIN, PROD))
     with Blocks(in_stage(rows, TRAIN), FEATURES, key="row_id", y="y_true") as blocks:
         scaling = Scaling.standard(*block_moments(blocks))
         descent = Descent(rate=0.1, epochs=1_000, tolerance=1e-5, penalty=1.0)
-        history = descend_logistic(blocks, scaling, descent, max(2, min(blocks.rows // _SMALLEST_BATCH, most_batches)))
+        history = descend_logistic(blocks, scaling, descent, batches)
         model = history[-1].model
         (optimum,) = fit_logistic_models(blocks, [logistic_problem(scaling, descent.penalty)], [model])
     scored = rows.select("row_id", "stage", "y_true", model.probability(FEATURES).alias("probability"))
@@ -145,6 +177,24 @@ def logistic_feed_influence(spark: SparkSession, data_dir: str, suspect_feed: st
     return sizes.join(quality.select("model", "accuracy", "roc_auc", "log_loss", "brier"), "model", "left")
 
 
+def _percentiles(train: DataFrame) -> dict[int, np.ndarray]:
+    return dict(zip(_PERCENTS, quantiles(train, FEATURES, [percent / 100 for percent in _PERCENTS])))
+
+
+def _scalers(train: Moments, percentile: Mapping[int, np.ndarray]) -> dict[str, Scaling]:
+    return {
+        "none": Scaling.identity(WIDTH),
+        "standard": Scaling.standard(train),
+        "robust": Scaling(percentile[50], usable_divisor(percentile[75] - percentile[25])),
+        "minmax": Scaling(percentile[0], usable_divisor(percentile[100] - percentile[0])).clipped(0, 1),
+    }
+
+
+def _for_fitting(scalers: Mapping[str, Scaling], train: Moments) -> list[Scaling]:
+    """Centring raw features changes no weight and no prediction, but keeps the solver accurate."""
+    return list({**scalers, "none": Scaling.centred(train)}.values())
+
+
 def _scaler_effects(
     production: DataFrame, scalers: Mapping[str, Scaling], train: Moments, percentile: Mapping[int, np.ndarray]
 ) -> DataFrame:
@@ -175,17 +225,12 @@ def scaler_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
     matrix, its largest weights and how many of its errors lie at feature extremes.
     """
     rows = labelled_rows(spark, data_dir)
-    train, percents = in_stage(rows, TRAIN), (0, 1, 5, 25, 50, 75, 95, 99, 100)
-    percentile = dict(zip(percents, quantiles(train, FEATURES, [percent / 100 for percent in percents])))
+    train = in_stage(rows, TRAIN)
+    percentile = _percentiles(train)
     with Blocks(train, FEATURES, y="y_true") as blocks:
         (sums,) = block_moments(blocks)
-        scalers = {
-            "none": Scaling.identity(WIDTH),
-            "standard": Scaling.standard(sums),
-            "robust": Scaling(percentile[50], usable_divisor(percentile[75] - percentile[25])),
-            "minmax": Scaling(percentile[0], usable_divisor(percentile[100] - percentile[0])).clipped(0, 1),
-        }
-        problems = [logistic_problem(scaler) for scaler in {**scalers, "none": Scaling.centred(sums)}.values()]
+        scalers = _scalers(sums, percentile)
+        problems = [logistic_problem(scaler) for scaler in _for_fitting(scalers, sums)]
         models = dict(zip(scalers, fit_logistic_models(blocks, problems)))
 
     flagged = rows.withColumn("extreme", outside_ranges(FEATURES, percentile[1], percentile[99]))
@@ -231,3 +276,66 @@ def multiclass_logistic_model(spark: SparkSession, data_dir: str, output_dir: st
     )
     listed = scored.select("row_id", F.posexplode("chances").alias("position", "probability"))
     return listed.select("row_id", model.class_at(F.col("position")).alias("class_id"), "probability")
+
+
+def multiclass_scaler_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the four scalings of ``scaler_comparison`` ahead of a model of ``y_class``, and analyse the errors.
+
+    Gives each model's production quality and the share of its errors that lie at feature extremes. Reports each
+    model's confusion matrix, errors and largest weights, and what its scaler does to the features.
+    """
+    rows = sound_rows(spark, data_dir).where("y_class IS NOT NULL")
+    train, production = in_stage(rows, TRAIN), in_stage(rows, PROD)
+    percentile, sums = concurrently(spark, lambda: _percentiles(train), lambda: moments(train, FEATURES))
+    scalers = _scalers(sums, percentile)
+    models = dict(zip(scalers, fit_multinomial_models(train, FEATURES, "y_class", _for_fitting(scalers, sums), WIDTH)))
+
+    chances = {name: matrix_column(model.probabilities, FEATURES, vector=True) for name, model in models.items()}
+    verdicts = {
+        name: F.struct(model.likeliest(name).alias("prediction"), model.probability_of(name, "y_class").alias("chance"))
+        for name, model in models.items()
+    }
+    scored = production.withColumns({**chances, "extreme": outside_ranges(FEATURES, percentile[1], percentile[99])})
+    confusion = checkpoint(
+        stack_variants(scored, verdicts, "scaler", "verdict")
+        .groupBy("scaler", F.col("y_class").alias("label"), "verdict.prediction")
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if("extreme").alias("extreme"),
+            F.sum("verdict.chance").alias("chance"),
+            F.expr("sum(-ln(greatest(verdict.chance, 1e-15))) AS loss"),
+        )
+    )
+    quality = confusion.groupBy("scaler").agg(
+        F.expr("sum(count) AS n"),
+        F.expr("sum(if(label = prediction, 0, count)) AS errors"),
+        F.expr("sum(if(label = prediction, 0, extreme)) AS extreme_errors"),
+        F.expr("sum(loss) / sum(count) AS log_loss"),
+        F.expr("sum(chance) / sum(count) AS mean_true_probability"),
+    )
+    # A cell counts once for its label and once for its prediction, so a right one counts twice, as F1 wants.
+    by_class = confusion.withColumn("class", F.explode(F.array("label", "prediction"))).groupBy("scaler", "class")
+    f1 = by_class.agg(F.expr("sum(if(label = prediction, count, 0)) / sum(count) AS f1"))
+    mean_weights = {name: np.abs(model.weights).mean(axis=0) for name, model in models.items()}
+    JobOutput(spark, "multiclass_scaler_study", output_dir).report(
+        confusion=confusion.select("scaler", "label", "prediction", "count").orderBy("scaler", "label", "prediction"),
+        errors=lambda: dict(quality.select("scaler", "errors").collect()),
+        largest_mean_weights={name: largest_weights(FEATURES, weights) for name, weights in mean_weights.items()},
+        scalers=lambda: _scaler_effects(production, scalers, sums, percentile).collect(),
+    )
+    norms = [(name, np.linalg.norm(model.weights)) for name, model in models.items()]
+    return (
+        local_frame(spark, norms, "scaler string, coef_norm double")
+        .join(quality, "scaler", "left")
+        .join(f1.groupBy("scaler").agg(F.avg("f1").alias("macro_f1")), "scaler", "left")
+        .selectExpr(
+            "scaler",
+            "coalesce(n, 0) AS n",
+            "(n - errors) / n AS accuracy",
+            "macro_f1",
+            "log_loss",
+            "coef_norm",
+            "mean_true_probability",
+            "extreme_errors / greatest(errors, 1) AS extreme_error_rate",
+        )
+    )

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators.merging import duplicate_keys, orphan_keys
-from tallywick.sources.catalog import run_sql
+from tallywick.session import concurrently
 from tallywick.sources.files import read_bytes
+from tallywick.sources.outputs import JobOutput
+from tallywick.sources.scripts import run_script
 from tallywick.sources.tables import read_table
 
-__all__ = ["ad_hoc_sql", "key_integrity_report"]
+__all__ = ["ad_hoc_sql", "key_integrity_report", "sql_script_answers"]
 
 PRIMARY_KEYS = [("claimants", "casenum"), ("salary_records", "serial_no"), ("employees", "emp_id")]
 FOREIGN_KEYS = {
@@ -46,12 +48,38 @@ def ad_hoc_sql(
     script_path: str | None = None,
     tables: Sequence[str] = ("ads", "employees", "salary_records"),
 ) -> DataFrame:
-    """Run an analyst's Spark SQL query over the named input tables.
+    """Run an analyst's Spark SQL script over the named input tables, and return its last result.
 
     The default script lists the campaigns, departments and employees that stand above the mean of their kind.
     """
-    if script_path:
-        script = read_bytes(spark, script_path).decode()
-    else:
-        script = files(__package__).joinpath("scripts", "above_their_peers.sql").read_text(encoding="utf-8")
-    return run_sql(spark, script, **{name: read_table(spark, data_dir, name) for name in tables})
+    script = read_bytes(spark, script_path).decode() if script_path else _bundled("above_their_peers.sql")
+    return _answers(spark, data_dir, script, tables)[-1]
+
+
+def sql_script_answers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    script: str | None = None,
+    tables: Sequence[str] = ("ads",),
+) -> DataFrame:
+    """Run a SQL script of many statements, given as text, and deliver the answer to every question in it.
+
+    The answers are stored as ``answer_1`` and so on, and returned one below the other, matched by column name.
+    The default script creates and fills a table of ads and asks eight questions about the campaigns.
+    """
+    out = JobOutput(spark, "sql_script_answers", output_dir)
+    answers = _answers(spark, data_dir, script or _bundled("campaign_questions.sql"), tables)
+    saves = [partial(out.table, f"answer_{number}", answer) for number, answer in enumerate(answers, start=1)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), concurrently(spark, *saves))
+
+
+def _bundled(name: str) -> str:
+    return files(__package__).joinpath("scripts", name).read_text(encoding="utf-8")
+
+
+def _answers(spark: SparkSession, data_dir: str, script: str, tables: Sequence[str]) -> list[DataFrame]:
+    answers = run_script(spark, script, {name: read_table(spark, data_dir, name) for name in tables})
+    if not answers:
+        raise ValueError("the script holds no query")
+    return answers

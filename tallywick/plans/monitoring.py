@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators.cleaning import matrix_problems
-from tallywick.operators.drift import feature_stats, mean_shift, population_stability
-from tallywick.operators.scaling import Log1p, MinMaxScaler, RobustScaler, StandardScaler, Step, TransformChain
+from tallywick.operators.drift import drift_report, feature_stats
+from tallywick.operators.quantiles import quantiles
+from tallywick.operators.scaling import (
+    Log1p,
+    MinMaxScaler,
+    RobustScaler,
+    StandardScaler,
+    TransformChain,
+    usable_divisor,
+)
 from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, WIDTH, in_stage, sound_rows
-from tallywick.session import concurrently
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.tables import read_table
 
@@ -23,14 +32,31 @@ __all__ = [
     "robust_minmax_features",
 ]
 
-_ROBUST_THEN_UNIT = (RobustScaler(), MinMaxScaler(clip=True))
+_DECILES = [i / 10 for i in range(11)]
 
 
-def _fit_and_reload(out: JobOutput, rows: DataFrame, steps: Sequence[Step]) -> tuple[TransformChain, TransformChain]:
-    """The chain as fitted, and as it comes back from ``chain.json``."""
-    chain = TransformChain(FEATURES, steps).fit(in_stage(rows, TRAIN))
+def _reloaded(out: JobOutput, chain: TransformChain) -> TransformChain:
+    """The chain as it comes back from ``chain.json``."""
     chain.save(out.spark, out.path("chain.json"))
-    return chain, TransformChain.load(out.spark, out.path("chain.json"), FEATURES)
+    return TransformChain.load(out.spark, out.path("chain.json"), FEATURES)
+
+
+def _robust_then_unit(rows: DataFrame, between: Sequence[float] = ()) -> tuple[TransformChain, np.ndarray]:
+    """Robust and then clipped min-max scaling, and the scaled training quantiles from 0 by way of ``between`` to 1.
+
+    Both steps keep the order of the values, so one search for quantiles of the raw features fits them both.
+    """
+    found = quantiles(in_stage(rows, TRAIN), FEATURES, [0.25, 0.5, 0.75, 0, *between, 1])
+    low, median, high, *others = np.nan_to_num(found)
+    iqr = usable_divisor(high - low)
+    halfway = (np.array(others) - median) / iqr
+    scale = usable_divisor(halfway[-1] - halfway[0])
+    extent = {"min": halfway[0].tolist(), "max": halfway[-1].tolist(), "scale": scale.tolist()}
+    steps = [
+        RobustScaler(n_features=WIDTH, median=median.tolist(), iqr=iqr.tolist()),
+        MinMaxScaler(n_features=WIDTH, clip=True, **extent),
+    ]
+    return TransformChain(FEATURES, steps), (halfway - halfway[0]) / scale
 
 
 def _renamed(prefix: str) -> list[str]:
@@ -56,7 +82,7 @@ def log_standardize_features(spark: SparkSession, data_dir: str, output_dir: str
     out = JobOutput(spark, "log_standardize_features", output_dir)
     rows = sound_rows(spark, data_dir).where(F.col(FEATURES[0]) >= 0)
     out.report(rejected_rows=read_table(spark, data_dir, "feature_log").count() - rows.count())
-    _, chain = _fit_and_reload(out, rows, [Log1p(columns=[0]), StandardScaler()])
+    chain = _reloaded(out, TransformChain(FEATURES, [Log1p(columns=[0]), StandardScaler()]).fit(in_stage(rows, TRAIN)))
     return chain.transform(rows).selectExpr("row_id", "stage", *_renamed("z"))
 
 
@@ -66,7 +92,7 @@ def robust_minmax_features(spark: SparkSession, data_dir: str, output_dir: str |
     ``clipped_cells`` counts the row's values that fell outside the training range.
     """
     rows = sound_rows(spark, data_dir)
-    _, chain = _fit_and_reload(JobOutput(spark, "robust_minmax_features", output_dir), rows, _ROBUST_THEN_UNIT)
+    chain = _reloaded(JobOutput(spark, "robust_minmax_features", output_dir), _robust_then_unit(rows)[0])
     robust, unit = chain.steps
     halfway = robust.transform(rows, FEATURES).selectExpr("*", *_renamed("r"))
     scaled = unit.transform(halfway.withColumn("clipped_cells", sum(unit.outside(FEATURES))), FEATURES)
@@ -79,18 +105,20 @@ def drift_monitoring_run(spark: SparkSession, data_dir: str, output_dir: str | N
     Gives the clipped values, the shift of the mean, the ratio of the spreads and the population stability index.
     The chain is saved, and the job fails unless the saved chain gives the same values.
     """
-    rows = sound_rows(spark, data_dir)
-    chain, reloaded = _fit_and_reload(JobOutput(spark, "drift_monitoring_run", output_dir), rows, _ROBUST_THEN_UNIT)
-    train, production = chain.transform(in_stage(rows, TRAIN)), chain.transform(in_stage(rows, PROD))
-    both = production.union(reloaded.transform(in_stage(rows, PROD)))
-    differences, baseline, stability = concurrently(
-        spark,
-        both.agg(F.bit_xor(F.xxhash64("row_id", *FEATURES))).first,
-        lambda: StandardScaler().fit(train, FEATURES),
-        lambda: population_stability(train, production, FEATURES),
+    rows = sound_rows(spark, data_dir).where(F.col("stage").isin(TRAIN, PROD))
+    chain, edges = _robust_then_unit(rows, _DECILES[1:-1])
+    again, halfway = ([f"{prefix}{i}" for i in range(WIDTH)] for prefix in "ar")
+    reloaded = replace(_reloaded(JobOutput(spark, "drift_monitoring_run", output_dir), chain), columns=again)
+    robust, unit = chain.steps
+    copies = rows.selectExpr("stage", *FEATURES, *_renamed("a"), *_renamed("r"))
+    report = drift_report(
+        robust.transform(reloaded.transform(chain.transform(copies)), halfway),
+        FEATURES,
+        F.col("stage") == PROD,
+        edges,
+        clipped=[flag == 1 for flag in unit.outside(halfway)],
+        differing=[F.col(name) != F.col(other) for name, other in zip(FEATURES, again)],
     )
-    if differences[0]:
+    if not report.where("differing > 0").isEmpty():
         raise ValueError("the reloaded chain gives other values than the fitted one")
-    robust, unit = chain.steps
-    clips = unit.clip_counts(robust.transform(in_stage(rows, PROD), FEATURES), FEATURES)
-    return clips.join(mean_shift(production, FEATURES, baseline).drop("n"), "feature").join(stability, "feature")
+    return report.select("feature", "clipped", "mean_z", "std_ratio", "shifted", "psi", "unbinned")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.numeric import steady_mean
+from tallywick.functions.columns import number_at
+from tallywick.functions.numeric import finite, steady_mean
 from tallywick.functions.recode import replace_values
 from tallywick.functions.text import clean_text, keyword_category, parse_number
-from tallywick.models.linear import Scaling
+from tallywick.models.linear import LinearModel, Scaling
 from tallywick.models.regression import features_of, least_squares, mean_squared_error, r_squared, ridge
 from tallywick.operators.cleaning import (
     Fences,
@@ -18,8 +21,9 @@ from tallywick.operators.cleaning import (
     missing_counts,
     parse_counts,
     quality_summary,
+    to_numeric,
 )
-from tallywick.operators.encoding import OneHotEncoder
+from tallywick.operators.encoding import DUMMY_LEVELS, OneHotEncoder
 from tallywick.operators.moments import moments_by
 from tallywick.operators.ranking import competition_rank, top_k
 from tallywick.operators.reshaping import columns_of_kind
@@ -31,6 +35,7 @@ from tallywick.sources.tables import read_table
 __all__ = [
     "job_title_categories",
     "numeric_text_audit",
+    "numeric_text_conversion",
     "salary_model_comparison",
     "salary_records_cleaning",
     "salary_sheet_report",
@@ -60,7 +65,7 @@ def job_category(title: str, whole_words: bool = False) -> Column:
 
 
 def _typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = read_table(spark, data_dir, "salary_records").drop("emp_id", "recorded_at")
+    records = read_table(spark, data_dir, "salary_records")
     return finite_or_null(records.withColumn("age", parse_number("age")))
 
 
@@ -70,6 +75,29 @@ def numeric_text_audit(spark: SparkSession, data_dir: str, table: str = "salary_
     return parse_counts(rows, columns_of_kind(rows, "text"))
 
 
+def numeric_text_conversion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, coerced: Sequence[str] = ("age",)
+) -> DataFrame:
+    """Convert the pay records' text to numbers in two modes, store both tables and show each value under both.
+
+    'coerce' converts the ``coerced`` columns and makes unreadable values null. 'ignore' converts just those text
+    columns in which every value is readable. A converted column X fills ``X_number``, any other ``X_text``.
+    """
+    out = JobOutput(spark, "numeric_text_conversion", output_dir)
+    records = read_table(spark, data_dir, "salary_records")
+    texts = columns_of_kind(records, "text")
+
+    def listing(mode: str, columns: Sequence[str]) -> DataFrame:
+        table = out.table(mode, to_numeric(records, columns, mode))
+        values = []
+        for name in texts:
+            number, text = ("NULL", name) if name in columns_of_kind(table, "text") else (name, "NULL")
+            values += [f"double({number}) AS {name}_number", f"string({text}) AS {name}_text"]
+        return table.selectExpr(f"'{mode}' AS mode", "serial_no", *values)
+
+    return listing("coerce", coerced).union(listing("ignore", texts))
+
+
 def job_title_categories(spark: SparkSession, data_dir: str, whole_words: bool = False) -> DataFrame:
     """Sort the job title of each distinct record into one of ten categories by ordered keyword rules.
 
@@ -111,44 +139,54 @@ def salary_records_cleaning(spark: SparkSession, data_dir: str, output_dir: str
     typed = _typed_records(spark, data_dir)
     distinct = checkpoint(count_copies(typed))
     JobOutput(spark, "salary_records_cleaning", output_dir).report(**quality_summary(distinct))
-    filled = Imputer.fit(typed, _FILLS).transform(distinct.drop("copies"))
+    filled = Imputer.fit(typed, _FILLS).transform(distinct.drop("copies", "emp_id", "recorded_at"))
     fences = Fences.fit(filled, ["salary"])
     return filled.withColumns({name: clean_text(name) for name in TEXTS}).withColumns(
         {"is_outlier": fences.is_outlier("salary"), "salary_capped": fences.capped("salary")}
     )
 
 
-def salary_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def salary_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_levels: int = DUMMY_LEVELS
+) -> DataFrame:
     """Predict each record's salary by a full linear model, by experience alone and by ridge regression.
 
     The features are age, experience, and dummies for gender, education and job category. Reports each model's
-    error on a held-out fifth, and the coefficients.
+    error on a held-out fifth, and the coefficients. Dummies stay sparse, so the work per row does not depend on
+    their number. The final solve needs memory for its square, and more than ``max_levels`` are refused.
     """
-    distinct = checkpoint(_typed_records(spark, data_dir).distinct())
+    distinct = checkpoint(_typed_records(spark, data_dir).drop("emp_id", "recorded_at").distinct())
     education = replace_values(clean_text("education_level"), {"master's degree": "master's"})
     filled = Imputer.fit(distinct, _FILLS).transform(distinct)
     tidy = checkpoint(filled.withColumns({"education_level": education, "job_title": job_category("job_title")}))
-    encoder = OneHotEncoder.fit(tidy, TEXTS, drop_first=True)
-    records = encoder.transform(with_holdout(tidy, ["serial_no"]))
+    encoder = OneHotEncoder.fit(tidy, TEXTS, drop_first=True, max_levels=max_levels)
+    records = encoder.transform_sparse(with_holdout(tidy, ["serial_no"]))
 
-    features = ["years_experience", "age", *encoder.outputs]
-    sums = moments_by(records, [*features, "salary"], "split")
+    measures, dummies = ["years_experience", "age"], len(encoder.outputs)
+    features = [*encoder.outputs, *measures]
+    sums = moments_by(records, [*measures, "salary"], "split", TEXTS, dummies)
     scaling = Scaling.standard(features_of(sums[TRAIN]), only=[name in NUMBERS for name in features])
     full, shrunk = least_squares(sums[TRAIN], scaling), ridge(sums[TRAIN], 1.0, scaling)
-    line = least_squares(sums[TRAIN].select([0, -1]))
+    line, line_test = least_squares(sums[TRAIN].select([dummies, -1])), sums[TEST].select([dummies, -1])
 
-    tested = {"full": (full, sums[TEST]), "line": (line, sums[TEST].select([0, -1])), "ridge": (shrunk, sums[TEST])}
+    tested = {"full": (full, sums[TEST]), "line": (line, line_test), "ridge": (shrunk, sums[TEST])}
     errors = {name: {"r2": r_squared(*pair), "rmse": mean_squared_error(*pair) ** 0.5} for name, pair in tested.items()}
     JobOutput(spark, "salary_model_comparison", output_dir).report(
         test=errors,
         full_coefficients=dict(sorted(zip(features, full.weights), key=lambda item: -item[1])),
         line={"slope": line.weights[0], "intercept": line.bias},
     )
+
+    def prediction(model: LinearModel) -> Column:
+        by_level = [number_at([0.0, *model.raw_weights[:dummies]], F.col(name) + 1) for name in TEXTS]
+        by_measure = [F.col(name) * float(weight) for name, weight in zip(measures, model.raw_weights[dummies:])]
+        return finite(sum([*by_level, *by_measure], F.lit(model.raw_bias)))
+
     return records.select(
         "serial_no",
         "split",
         "salary",
-        full.margin(features).alias("full_prediction"),
-        line.margin(features[:1]).alias("line_prediction"),
-        shrunk.margin(features).alias("ridge_prediction"),
+        prediction(full).alias("full_prediction"),
+        line.margin(measures[:1]).alias("line_prediction"),
+        prediction(shrunk).alias("ridge_prediction"),
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,14 +39,16 @@ def _distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("serial_no", "emp_id", finite("salary").alias("recorded_salary")).distinct()
 
 
-def employee_table_lifecycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def employee_table_lifecycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "staff_pay"
+) -> DataFrame:
     """Create and load a staff table, add a salary column, fill it from the pay records, and flag pay above the mean.
 
-    Reports the name, columns and types of the table, which stays in the catalog.
+    Reports the name, columns and types of the table, which stays in the catalog. A rerun takes over the name.
     """
     out = JobOutput(spark, "employee_table_lifecycle", output_dir)
     employees = read_table(spark, data_dir, "employees").drop("salary")
-    table = CatalogTable.create(spark, f"staff_{uuid.uuid4().hex[:12]}", employees.schema, out.path("staff"))
+    table = CatalogTable.create(spark, name, employees.schema, out.path("staff"))
     table.insert(employees, employees.columns)
     table.add_column("salary", "double")
     table.update(_latest_salaries(spark, data_dir).drop("serial_no"), key="emp_id")
@@ -149,4 +149,5 @@ def employee_record_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def pay_record_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct pay record with its employee's name and department, keeping records that nobody owns."""
     owners = read_table(spark, data_dir, "employees").selectExpr("emp_id", "emp_name", "dept", "true AS owned")
-    return lookup_join(_distinct_records(spark, data_dir), owners, ["emp_id"], "left").fillna(False, ["owned"])
+    records = checkpoint(_distinct_records(spark, data_dir))
+    return lookup_join(records, owners, ["emp_id"], "left").fillna(False, ["owned"])

@@ -1,12 +1,10 @@
-"""Typed tables in the session catalog, and analysts' SQL over named DataFrames."""
+"""Typed tables in the session catalog."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,6 +13,8 @@ from tallywick.operators.bounded import local_frame
 from tallywick.operators.merging import update_by_key
 from tallywick.sources.versions import VersionedFolder
 
+_DESCRIPTION = "A versioned table kept by tallywick"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -27,10 +27,19 @@ class CatalogTable:
     def create(
         cls, spark: SparkSession, name: str, schema: StructType, path: str, rows: Sequence[Sequence] = ()
     ) -> CatalogTable:
-        """Create the table under ``path``, empty or holding a few literal ``rows``."""
+        """Create the table under ``path``, empty or holding a few literal ``rows``.
+
+        If an earlier call made a table of this name, the name passes to the new table and the old files stay.
+        Any other table of this name is an error.
+        """
+        if spark.catalog.tableExists(quoted(name)):
+            earlier = spark.catalog.getTable(quoted(name))
+            if (earlier.description, earlier.tableType) != (_DESCRIPTION, "EXTERNAL"):
+                raise FileExistsError(f"the catalog holds another table named {name}")
+            spark.sql(f"DROP TABLE {quoted(name)}")
         folder = VersionedFolder(spark, path)
         location = folder.publish(local_frame(spark, rows, schema).write.format("parquet"))
-        spark.catalog.createTable(quoted(name), path=location, source="parquet", schema=schema)
+        spark.catalog.createTable(quoted(name), location, "parquet", schema, _DESCRIPTION)
         return cls(name, folder)
 
     def read(self) -> DataFrame:
@@ -51,19 +60,3 @@ class CatalogTable:
         location = self.folder.publish(update_by_key(self.read(), values, key).write.format("parquet"))
         escaped = location.replace("\\", "\\\\").replace("'", "\\'")
         self.folder.spark.sql(f"ALTER TABLE {quoted(self.name)} SET LOCATION '{escaped}'")
-
-
-def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Run a query in Spark SQL over ``tables``, which it knows by their keyword names.
-
-    The names are views only while the query is analysed. A session view of the same name is put back afterwards.
-    """
-    with ExitStack() as restore:
-        for name, table in tables.items():
-            try:
-                table.createTempView(name)
-                restore.callback(spark.catalog.dropTempView, name)
-            except AnalysisException:
-                restore.callback(spark.table(name).createOrReplaceTempView, name)
-                table.createOrReplaceTempView(name)
-        return spark.sql(query)

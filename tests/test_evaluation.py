@@ -78,9 +78,10 @@ def test_each_request_gets_the_first_rule_that_it_breaks(spark):
             *map(body, ("[]", "null", "3", '["1", 2]', '["NaN", 2]', '["Infinity"]', '[NaN, "NaN"]')),
             *map(body, ("[null, 2]", "[null]", "[NaN, null]", "[true, 2]", "[[1], 2]", "[01, 2]", '["", 2]')),
             *(body("[1, 2]", version) for version in ("1.0", "null", '["v"]')),
+            *map(body, ("[+INF, 2]", "[-INF, 2]", "[+Infinity, 2]", '[1, 2], "x": +INF', r'[1, 2], "\\": -INF')),
         ],
         "not_finite": [body("[NaN]", '"w"'), body("[1, Infinity]"), body("[-Infinity, 1]"), body("[1e999, 1]")],
-        "wrong_version": [body("[1]", '"V"'), body("[1, 2]", '"v "')],
+        "wrong_version": [body("[1]", '"V"'), body("[1, 2]", '"v "'), body("[1, 2]", r'"\" +INF"')],
         "wrong_length": [body("[1e7]"), body("[1, 2, 3]")],
         "magnitude": [body("[1e6, 0]"), body("[0, -1000000]"), body(f"[{'9' * 50}, 0.{'1' * 37}]")],
     }

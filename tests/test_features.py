@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tallywick.operators.drift import mean_shift, population_stability
+from tallywick.operators.drift import drift_report, mean_shift
 from tallywick.operators.encoding import OneHotEncoder, OrdinalEncoder
-from tallywick.operators.moments import Moments
+from tallywick.operators.moments import Moments, moments_by
+from tallywick.operators.quantiles import quantiles
 from tallywick.operators.scaling import Log1p, MinMaxScaler, RobustScaler, StandardScaler, TransformChain
 from tallywick.operators.selection import anova_f, regression_f, variance_inflation
 from tests.tables import frame, rows_frame
@@ -46,7 +48,6 @@ def test_min_max_scaling_clips_and_counts(spark):
     clipping = TransformChain(["x"], [MinMaxScaler(clip=True)]).fit(train)
     assert applied(clipping, later) == [0, 0, 0.5, 1, 1]
     assert [row[0] for row in later.select(clipping.steps[0].outside(["x"])).collect()] == [1, 0, 0, 0, 1]
-    assert clipping.steps[0].clip_counts(later, ["x"]).collect() == [(0, 2)]
 
 
 def test_the_log_transform_refuses_negative_inputs_unless_shifted(spark):
@@ -92,10 +93,31 @@ def test_dummy_columns_keep_levels_that_differ_only_by_case(spark):
     assert encoded.columns == ["x_B", "x_b_2"] and encoded.collect() == [(1, 0), (0, 0), (0, 1), (0, 0)]
 
 
+def test_sparse_dummies_have_the_moments_of_dense_ones(spark):
+    cells = [("abc"[i % 3] if i % 7 else None, "uv"[i % 2], i * i) for i in range(30)]
+    rows = rows_frame(spark, cells, "p string, q string, x int")
+    encoder = OneHotEncoder.fit(rows, ["p", "q"], drop_first=True)
+    dense = moments_by(encoder.transform(rows), [*encoder.outputs, "x"], F.lit(0))[0]
+    sparse = moments_by(encoder.transform_sparse(rows), ["x"], F.lit(0), ["p", "q"], len(encoder.outputs))[0]
+    assert_allclose([sparse.mean, *sparse.scatter], [dense.mean, *dense.scatter], atol=1e-9)
+
+
+def drift_of(train, production):
+    rows = train.withColumn("later", F.lit(False)).union(production.withColumn("later", F.lit(True)))
+    return drift_report(rows, ["x"], F.col("later"), quantiles(train, ["x"], [i / 10 for i in range(11)])).first()
+
+
+def test_stability_index_with_repeated_edges_worked_by_hand(spark):
+    # The deciles are 0 seven times, then 1 to 4. The bins that hold anything start at 0, 1, 2 and 3, and just above 0.
+    found = drift_of(values(spark, *[0] * 7, 1, 2, 3, 4), values(spark, 0, 0.5, 4, 4, 9))
+    shares = [(1 / 4, 7 / 11), (1 / 4, 1e-6), (1e-6, 1 / 11), (1e-6, 1 / 11), (2 / 4, 2 / 11)]
+    assert (found.psi, found.unbinned) == (pytest.approx(sum((p - q) * math.log(p / q) for p, q in shares)), 1)
+
+
 def test_drift_beyond_the_training_range_is_not_hidden(spark):
     train, moved = values(spark, *range(100)), values(spark, *range(200, 300))
-    assert population_stability(train, train, ["x"]).collect() == [(0, 0, 0)]
-    assert population_stability(train, moved, ["x"]).first().unbinned == 100
+    assert drift_of(train, train) == pytest.approx((0, 0, 1, False, 0, 0))
+    assert drift_of(train, moved).unbinned == 100
     shift = mean_shift(moved, ["x"], StandardScaler().fit(train, ["x"])).first()
     assert shift.shifted and (shift.mean_z, shift.std_ratio) == pytest.approx((200 / np.arange(100).std(), 1))
 

@@ -236,6 +236,40 @@ def test_multiclass_probabilities(spark, data_dir, tmp_path):
     )
 
 
+def test_multiclass_scaler_study(spark, data_dir, tmp_path):
+    log, x = slow.feature_log(data_dir)
+    train, prod = (((log.stage == stage) & log.y_class.notna()).to_numpy() for stage in ("train", "prod"))
+    low, rare, q1, median, q3, common, high = np.percentile(x[train], [0, 1, 25, 50, 75, 99, 100], axis=0)
+    scaled = {
+        "none": x - x[train].mean(axis=0),
+        "standard": slow.standardised(x, x[train]),
+        "robust": (x - median) / slow.divisor(q3 - q1),
+        "minmax": np.clip((x - low) / slow.divisor(high - low), 0, 1),
+    }
+    result = frame(classifiers.multiclass_scaler_study(spark, data_dir, tmp_path), "scaler").set_index("scaler")
+    truth, extreme = log.y_class.to_numpy()[prod], ((x < rare) | (x > common)).any(axis=1)[prod]
+    for name, z in scaled.items():
+        classes, model = slow.multinomial(z[train], log.y_class.to_numpy()[train])
+        chances = slow.softmax(slow.ones_added(z[prod]) @ model)
+        called, own = classes[chances.argmax(axis=1)], chances[truth[:, None] == classes]
+        wrong = called != truth
+        f1 = np.mean([2 * (~wrong & (truth == k)).sum() / ((truth == k).sum() + (called == k).sum()) for k in classes])
+        loss = -np.log(np.maximum(own, 1e-15)).mean()
+        measures = [1 - wrong.mean(), f1, loss, np.linalg.norm(model[:-1]), own.mean()]
+        assert_allclose(result.loc[name], [prod.sum(), *measures, extreme[wrong].mean()], rtol=1e-6)
+        assert report(tmp_path)["errors"][name] == wrong.sum()
+
+
+def test_every_epoch_has_a_roc_area_within_its_stated_error(spark, data_dir, stages):
+    x, y, *_ = stages
+    design, point = slow.ones_added(np.clip(slow.standardised(x, x), -8, 8)), np.zeros(9)
+    result = frame(classifiers.epoch_roc_areas(spark, data_dir), "epoch")
+    assert result.epoch.tolist() == list(range(len(result))) and len(result) > 100
+    for row in result.itertuples():
+        point = point - 0.1 * ((slow.sigmoid(design @ point) - y) @ design + np.append(0.1 * point[:-1], 0)) / len(y)
+        assert abs(row.roc_auc - slow.roc_auc(y, design @ point)) <= min(row.max_error, 0.002)
+
+
 def sound_embeddings(data_dir) -> pd.DataFrame:
     rows = load(data_dir, "embeddings").sort_values("vec_id")
     return rows[[vector is not None and len(vector) == 64 and np.isfinite(vector).all() for vector in rows.embedding]]

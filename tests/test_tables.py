@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 
 from tallywick.operators.bounded import TooManyRows, collect_bounded
 from tallywick.operators.cleaning import Fences, Imputer, count_copies, has_missing, quality_summary, to_numeric
-from tallywick.operators.joins import lookup_join
+from tallywick.operators.joins import lookup_join, salted_join
 from tallywick.operators.merging import merge_sum, upsert
 from tallywick.operators.profiling import correlations, densities, describe, head_and_tail, histograms, profile
-from tallywick.session import shared_folder
-from tallywick.sources.catalog import CatalogTable, run_sql
+from tallywick.session import LOCAL_FOLDER_VARIABLE, shared_folder
+from tallywick.sources.catalog import CatalogTable
 from tallywick.sources.csv import read_csv, write_csv
+from tallywick.sources.scripts import run_script, split_statements
 from tests.tables import frame, rows_frame
 
 
@@ -117,10 +118,45 @@ def test_a_catalog_table_through_its_life(spark, tmp_path):
     assert sorted(table.read().collect()) == [(1, "a", None), (2, "b", 5.0), (3, None, None)]
 
 
+def test_a_catalog_name_passes_only_between_tables_of_this_library(spark, tmp_path):
+    schema = StructType.fromDDL("id int")
+    first = CatalogTable.create(spark, "again", schema, f"{tmp_path}/first", [(1,)]).read()
+    assert CatalogTable.create(spark, "again", schema, f"{tmp_path}/second").read().isEmpty() and first.count() == 1
+    spark.range(1).write.saveAsTable("foreign_table")
+    with pytest.raises(FileExistsError):
+        CatalogTable.create(spark, "foreign_table", schema, f"{tmp_path}/third")
+
+
+def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark):
+    facts = spark.range(0, 9_000, 1, 12).selectExpr("if(id % 3 = 0, -1L, id) AS key")
+    joined = salted_join(facts, spark.range(-1, 4_500).toDF("key").withColumn("found", F.lit(1)), ["key"], "left")
+    assert joined.selectExpr("count(*)", "count(found)").first() == (9_000, 6_000)
+    assert "SPARK_PARTITION_ID" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_bare_semicolons_end_a_statement():
+    statements = [r"SELECT 'a;\';', r'\'", ' SELECT "b;" AS `c;` -- it\'s; here\n', " /* a /* b; */ c's; */ SELECT 2"]
+    assert split_statements(";".join(statements) + ";; -- the end;") == statements
+
+
+def test_a_script_answers_in_order_and_leaves_nothing_behind(spark):
+    script = """
+        CREATE TABLE kept (id BIGINT) USING parquet; CREATE TEMP VIEW sized AS SELECT count(*), ';' FROM kept;
+        SELECT * FROM sized; INSERT INTO kept SELECT * FROM given; -- and again;
+        SELECT * FROM sized
+    """
+    databases = spark.catalog.listDatabases()
+    for _ in range(2):
+        answers = run_script(spark, script, {"given": spark.range(3)})
+        assert [answer.collect() for answer in answers] == [[(0, ";")], [(3, ";")]]
+    assert spark.catalog.listDatabases() == databases and spark.catalog.currentDatabase() == "default"
+    assert not any(map(spark.catalog.tableExists, ("kept", "sized", "given")))
+
+
 def test_sql_keeps_its_order_and_leaves_session_views_alone(spark):
     spark.range(1).createOrReplaceTempView("numbers")
     query = "WITH odd AS (SELECT * FROM numbers WHERE id % 2 = 1) SELECT id, '{x};' FROM odd ORDER BY id DESC;"
-    assert run_sql(spark, query, numbers=spark.range(5)).collect() == [(3, "{x};"), (1, "{x};")]
+    assert run_script(spark, query, {"numbers": spark.range(5)})[0].collect() == [(3, "{x};"), (1, "{x};")]
     assert spark.table("numbers").count() == 1
 
 
@@ -142,8 +178,10 @@ def test_reading_a_foreign_csv_file_with_an_unnamed_index(spark, tmp_path):
     assert sheet.collect() == [(1.5, "two\nlines"), (None, "plain")]
 
 
-def test_a_cluster_must_name_its_shared_folder(spark):
+def test_a_cluster_never_gets_a_local_folder(spark, monkeypatch):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/local")
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+    for master, expected in (("yarn", "hdfs:/warehouse/tallywick-shared"), ("local[2]", "/local")):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+        session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/warehouse"}, sparkContext=context)
+        assert shared_folder(session) == expected
