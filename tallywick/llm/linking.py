@@ -30,31 +30,30 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_members: int
 
     A larger group is dealt into blocks, and a few of its members, the anchors, join every block. Whatever reaches
     the most popular anchor is connected already, so a huge group of near copies costs linear work. Only the
-    remaining members are then compared with all blocks of the group.
+    remaining members are then compared with all blocks of the group, which costs their number times its size.
     """
     load = F.greatest(F.lit(1 / block_members), F.octet_length("payload") / _BLOCK_BYTES)
-    members = stored(members.withColumn("load", load), "members")
-    crowded = stored(members.groupBy("group").agg(_blocks("load").alias("blocks")).where("blocks > 1"), "crowded")
+    members = stored(members, "members")
+    crowded = stored(members.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1"), "crowded")
     if crowded.isEmpty():
-        return _link_tiles(members.withColumns({"tile": F.lit(0), "rank": F.lit(0)}), matcher).drop("group")
+        return _link_tiles(members.withColumn("tile", F.lit(0)), matcher).select("node", "root")
 
-    sized = lookup_join(members, crowded, ["group"], "left").fillna({"blocks": 1})
+    own_block = _block_among("blocks")
     is_anchor = F.pmod(F.hash("node"), F.col("blocks") * _MEMBERS_PER_ANCHOR) == 0
-    tiles = F.when(is_anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block_among("blocks")))
-    first_pass = sized.withColumn("rank", (~is_anchor).cast("int")).withColumn("tile", F.explode(tiles))
-    edges = stored(_link_tiles(first_pass, matcher), "edges")
-
-    support = lookup_join(edges, crowded, ["group"]).groupBy("group", "root").count()
-    popular = support.groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
-    reached = lookup_join(edges, popular, ["group", "root"]).selectExpr("group", "explode(array(node, root)) AS node")
-    settled = reached.distinct().withColumn("settled", F.lit(True))
-    crowd = stored(sized.where("blocks > 1").join(settled, ["group", "node"], "left").fillna(False), "crowd")
-    layout = crowd.groupBy("group").agg(
-        _blocks("if(settled, 0, load)").alias("loose_blocks"),
-        F.greatest(_blocks("if(settled, load, 0)"), F.lit(1)).alias("settled_blocks"),
+    tiles = F.when(is_anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block))
+    dealt = lookup_join(members, crowded, ["group"], "left").fillna({"blocks": 1}).withColumn("tile", F.explode(tiles))
+    goes_on = (F.col("blocks") > 1) & (F.col("tile") == own_block)
+    first_pass = stored(_link_tiles(dealt, matcher, first=is_anchor, keep=goes_on), "edges")
+
+    crowd = first_pass.where("payload IS NOT NULL")
+    support = crowd.groupBy("group", "root").agg(F.sum(load).alias("load"))
+    layout = support.groupBy("group").agg(
+        F.max_by("root", F.struct("load", "root")).alias("popular"),
+        F.ceil(F.sum("load") - F.max("load")).alias("loose_blocks"),
+        F.ceil(F.max("load")).alias("settled_blocks"),
     )
-    second_pass = _pair_blocks(lookup_join(crowd, layout.where("loose_blocks > 0"), ["group"]))
-    return edges.unionByName(_link_tiles(second_pass, matcher)).drop("group")
+    second_pass = _link_tiles(_pair_blocks(lookup_join(crowd, layout.where("loose_blocks > 0"), ["group"])), matcher)
+    return first_pass.union(second_pass).select("node", "root")
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -63,22 +62,20 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     Every step hooks a node's lower neighbours to the lowest of them and lets the node skip to its grandparent
     (Liu and Tarjan, 2019). Steps are aggregates and joins only, so no task holds a whole component.
     """
-    downward = edges.where("node != root").selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-    edges = stored(downward.distinct(), "edges")
-    while True:
+    edges = edges.where("node != root").selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
+    while not _are_stars(edges := stored(edges.distinct(), "edges")):
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        hooks = edges.join(parents, "node").where("root != parent").selectExpr("root", "parent", "true")
-        skips = salted_join(parents, parents.toDF("parent", "grandparent"), ["parent"], "left").selectExpr(
-            "node", "coalesce(grandparent, parent) AS root", "grandparent IS NOT NULL AS moved"
+        hooked = salted_join(edges, parents.toDF("root", "grandparent"), ["root"], "left").join(parents, "node")
+        edges = hooked.selectExpr(
+            "if(root = parent, node, root) AS node", "if(root = parent, coalesce(grandparent, parent), parent) AS root"
         )
-        step = stored(skips.union(hooks).groupBy("node", "root").agg(F.max("moved").alias("moved")), "edges")
-        edges = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return edges
+    return edges
 
 
-def _blocks(load: str) -> Column:
-    return F.ceil(F.sum(F.expr(load)))
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a root has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
+    return ends.groupBy("node").agg(F.expr("max(has_root) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
 
 
 def _block_among(count: str) -> Column:
@@ -86,34 +83,48 @@ def _block_among(count: str) -> Column:
 
 
 def _pair_blocks(crowd: DataFrame) -> DataFrame:
-    """Make a tile of each two blocks of a group, unless both hold settled members."""
-    settled_block = F.col("loose_blocks") + _block_among("settled_blocks")
+    """Make a tile of each two blocks of a group, unless both hold members that have reached the popular anchor."""
+    settled = F.col("root") == F.col("popular")
+    block = F.when(settled, F.col("loose_blocks") + _block_among("settled_blocks"))
+    partners = F.col("loose_blocks") + F.when(settled, 0).otherwise(F.col("settled_blocks"))
     return (
-        crowd.withColumn("block", F.when(F.col("settled"), settled_block).otherwise(_block_among("loose_blocks")))
-        .withColumn("other", F.expr("explode(sequence(0, loose_blocks + if(settled, 0, settled_blocks) - 1))"))
+        crowd.withColumn("block", block.otherwise(_block_among("loose_blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where("other != block")
         .withColumn("tile", F.expr("least(block, other) * (loose_blocks + settled_blocks) + greatest(block, other)"))
-        .withColumn("rank", F.lit(0))
     )
 
 
-def _link_tiles(members: DataFrame, matcher: Matcher) -> DataFrame:
-    """Within each tile, an edge from every member to the first, by ``rank`` and node, that it is connected to."""
+def _link_tiles(
+    members: DataFrame, matcher: Matcher, first: Column | bool = False, keep: Column | bool = False
+) -> DataFrame:
+    """Within each tile, an edge from every member to the lowest that it is connected to, preferring ``first`` ones.
+
+    Members marked ``keep`` come back with their payload, and as their own root if they have no other.
+    """
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (group, _), tile in groupby(rows, itemgetter(0, 1)):
-            _, _, nodes, payloads = zip(*tile)
-            partners, is_open = matcher(payloads), np.ones(len(nodes), dtype=bool)
-            for root in range(len(nodes) - 1):
-                frontier = [root] if is_open[root] else []
-                is_open[root] = False
-                while frontier and len(candidates := np.flatnonzero(is_open)):
-                    found = partners(frontier.pop(), candidates)
-                    is_open[found] = False
-                    frontier.extend(found)
-                    yield from ((group, nodes[member], nodes[root]) for member in found)
+            _, _, nodes, payloads, kept = zip(*tile)
+            for member, root in enumerate(_roots(matcher, payloads)):
+                if kept[member] or root != member:
+                    yield group, nodes[member], nodes[root], payloads[member] if kept[member] else None
 
     # A fixed number of tasks, because tiles take far longer than their size would make Spark expect.
     tiles = members.repartition(shuffle_width(members.sparkSession), "group", "tile")
-    ordered = tiles.sortWithinPartitions("group", "tile", "rank", "node").select("group", "tile", "node", "payload")
-    return map_rows(ordered, link, "group long, node long, root long")
+    ordered = tiles.sortWithinPartitions("group", "tile", ~F.lit(first), "node")
+    rows = ordered.select("group", "tile", "node", "payload", F.lit(keep).alias("keep"))
+    return map_rows(rows, link, "group long, node long, root long, payload binary")
+
+
+def _roots(matcher: Matcher, payloads: Sequence[bytes]) -> list[int]:
+    """For each member the first one of its component. A member that has been reached is never compared again."""
+    partners, roots = matcher(payloads), np.full(len(payloads), -1)
+    for root in range(len(payloads)):
+        if roots[root] < 0:
+            roots[root], frontier = root, [root]
+            while frontier and len(unreached := np.flatnonzero(roots < 0)):
+                found = partners(frontier.pop(), unreached)
+                roots[found] = root
+                frontier.extend(found)
+    return roots.tolist()

@@ -56,20 +56,23 @@ class NearDuplicates:
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``: the id, ``class_id`` (the lowest id of its class) and ``class_size``."""
-        rows, classes = self._classify(docs)
+        rows, copies = self._classify(docs)
+        copies = stored(copies, "copies")
+        summary = copies.groupBy("root").agg(F.min("lowest.key.id").alias("class_id"), F.sum("copies").alias("size"))
+        classes = salted_join(copies.select("digest", "root"), summary, ["root"])
         return salted_join(rows, classes, ["digest"]).select(
-            F.col("key.id").alias(self.id_column), F.col("first.id").alias("class_id"), "class_size"
+            F.col("key.id").alias(self.id_column), "class_id", F.col("size").alias("class_size")
         )
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, unchanged: that with the lowest id, null last."""
         key = spare_name(docs, "key")
-        keepers = self._classify(docs)[1].where("is_root").select(F.col("first").alias(key))
+        keepers = self._classify(docs)[1].groupBy("root").agg(F.min("lowest")["key"].alias(key)).select(key)
         keyed = docs.withColumn(key, row_key(self.id_column, self.text_column))
         return keyed.join(co_partitioned(keepers), key, "semi").dropDuplicates([key]).drop(key)
 
     def _classify(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ``key`` and ``digest`` of each row, and for each digest its class's ``first`` key and size."""
+        """The ``key`` and ``digest`` of each row, and per digest its ``copies``, their ``lowest`` and a ``root``."""
         key = row_key(self.id_column, self.text_column)
         texts = docs.select(key.alias("key"), text_of(self.text_column).alias("text"))
         sketch = map_texts("text", self._sketch, "digest binary, signature binary, buckets array<long>")
@@ -84,12 +87,8 @@ class NearDuplicates:
         payload = map_texts("text", self._shingles, "binary").alias("payload")
         members = texts.join(co_partitioned(wanted), "key").select("group", "node", payload)
         roots = lowest_connected(link_within_groups(members, self._exact_matcher, self.block_members))
-
         rooted = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        summary = rooted.groupBy("root").agg(F.min("lowest")["key"].alias("first"), F.sum("copies").alias("class_size"))
-        classes = salted_join(rooted, summary, ["root"])
-        classes = classes.selectExpr("digest", "first", "class_size", "node = root AS is_root")
-        return rows.select("key", "digest"), stored(classes, "classes")
+        return rows.select("key", "digest"), rooted
 
     def _families(self, nodes: DataFrame) -> DataFrame:
         """The ``group`` of each ``node`` whose signature leaves a link possible. No link runs between two groups."""
