@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 
@@ -171,22 +172,32 @@ class _Joints:
 
     histograms: Mapping[tuple[int, ...], np.ndarray]
 
-    def of(self, feature: int) -> np.ndarray:
-        """The histogram of one feature."""
-        holding = (item for item in self.histograms.items() if feature in item[0])
-        features, joint = min(holding, key=lambda item: item[1].size)
-        return joint.sum(axis=tuple(axis for axis, other in enumerate(features) if other != feature))
+    def of(self, features: tuple[int, ...]) -> np.ndarray:
+        """The histograms of single features, one after the other."""
+        sources = _sources(tuple(self.histograms), features)
+        return np.concatenate([np.einsum(subscripts, self.histograms[held]) for held, subscripts in sources])
 
-    def where(self, feature: int, kept: np.ndarray) -> _Joints:
+    def where(self, feature: int, kept: slice) -> _Joints:
         """The histograms that involve ``feature``, over the rows in its ``kept`` bins."""
         restricted = {}
         for features, joint in self.histograms.items():
             if feature in features:
-                later_axes = len(features) - features.index(feature)
-                restricted[features] = joint * kept.reshape(-1, *[1] * later_axes)
+                part = (*[slice(None)] * features.index(feature), kept)
+                restricted[features] = np.zeros_like(joint)
+                restricted[features][part] = joint[part]
         return _Joints(restricted)
 
 
+@lru_cache(maxsize=4_096)
+def _sources(sets: tuple[tuple[int, ...], ...], features: tuple[int, ...]) -> list[tuple[tuple[int, ...], str]]:
+    """For each feature a set that holds it, and the subscripts that sum that set's histogram over the others."""
+    holders = [next(each for each in sets if feature in each) for feature in features]
+    return [
+        (held, f"{ascii_lowercase[: len(held)]}z->{ascii_lowercase[held.index(feature)]}z")
+        for feature, held in zip(features, holders)
+    ]
+
+
 class _Grower:
     """One tree in the making. ``open`` lists the nodes of the level that the next pass starts from.
 
@@ -223,13 +234,14 @@ class _Grower:
             live = np.flatnonzero(slot >= 0)
             slot, derivatives = slot.take(live), derivatives.take(live, axis=1)
             columns, histograms = x.take(live, axis=0).T.astype(np.intp, order="C"), ([], [])
-            for features in sets:
-                cell, cells = slot, count
-                for feature in features:
+            within_node = [slot * size + column for size, column in zip(sizes, columns)]
+            for first, *others in sets:
+                cell, cells = within_node[first], count * sizes[first]
+                for feature in others:
                     cell, cells = cell * sizes[feature] + columns[feature], cells * sizes[feature]
                 for histogram, derivative in zip(histograms, derivatives):
                     histogram.append(np.bincount(cell, derivative, cells))
-            return np.array([np.concatenate(histogram) for histogram in histograms], dtype=float)
+            return np.concatenate([*histograms[0], *histograms[1]], dtype=float).reshape(2, -1)
 
         return kernel
 
@@ -247,9 +259,10 @@ class _Grower:
     def _grow(self, node: int, joints: _Joints, levels: int) -> None:
         """Split ``node`` if that gains anything, and go on for as many ``levels`` as its histograms reach."""
         features = self.candidates[node]
-        splits = [(feature, cut) for feature in features for cut in range(self.sizes[feature])]
-        left = np.concatenate([joints.of(feature).cumsum(axis=0) for feature in features])
-        total = left[-1]
+        sizes = [self.sizes[feature] for feature in features]
+        running, owner = joints.of(features).cumsum(axis=0), np.repeat(np.arange(len(features)), sizes)
+        total = running[sizes[0] - 1]
+        left = running - owner[:, None] * total
         right = total - left
         self.tree.value[self.places[node]] = self._leaf_value(total)
 
@@ -258,13 +271,13 @@ class _Grower:
         best = gains.argmax()
         if gains[best] <= _GRAIN:
             return
-        feature, cut = splits[best]
+        feature, cut = features[owner[best]], best - sum(sizes[: owner[best]])
         values = [self._leaf_value(left[best]), self._leaf_value(right[best])]
         children = self.tree.split([self.places[node]], node.bit_length() - 1, [feature], [cut], values)
         self.places[2 * node], self.places[2 * node + 1] = children
 
-        goes_left = np.arange(self.sizes[feature]) <= cut
-        for child, sums, kept in ((2 * node, left[best], goes_left), (2 * node + 1, right[best], ~goes_left)):
+        sides = (2 * node, left[best], slice(cut + 1)), (2 * node + 1, right[best], slice(cut + 1, None))
+        for child, sums, kept in sides:
             if node.bit_length() == self.settings.max_depth or sums[1] < 2 * self.settings.min_hessian:
                 continue
             if levels > 1:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.columns import quoted
 from tallywick.operators.joins import lookup_join
-from tallywick.session import checkpoint, ship_by_value
+from tallywick.session import checkpoint, ship_package
 
 # A cell's side is this share of the half-width of the square around the centre whose outer shell it lies in.
 _CELL_SHARE = 0.25
@@ -84,7 +84,7 @@ def _mean_distances(patches: DataFrame, axes: Sequence[str], by: Sequence[str])
 
     A labelling is one tile unless it has too many patches for one task.
     """
-    ship_by_value()
+    ship_package()
     tiles = 1 + (patches.groupBy(*by).count().agg(F.max("count")).first()[0] or 0) // _PATCHES_PER_TILE
     tile = f"pmod(cluster, {tiles})"
     # Every two tiles, and every tile with itself, meet in one task.

@@ -10,6 +10,7 @@ import math
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -116,12 +117,12 @@ class TreeSettings:
 def bootstrap(share: float, *seed: int, among: RowWeights | None = None) -> RowWeights:
     """A draw with replacement of about ``share`` times as many rows as there are, as a Poisson count per row."""
     limits = np.cumsum([math.exp(-share) * share**count / math.factorial(count) for count in range(8 + int(4 * share))])
+    return partial(_drawn_counts, limits, seed, among)
 
-    def weights(block: Block) -> np.ndarray:
-        counts = limits.searchsorted(row_uniforms(block.key, *seed))
-        return counts * among(block) if among else counts
 
-    return weights
+def _drawn_counts(limits: np.ndarray, seed: Sequence[int], among: RowWeights | None, block: Block) -> np.ndarray:
+    counts = limits.searchsorted(row_uniforms(block.key, *seed))
+    return counts * among(block) if among else counts
 
 
 @dataclass(frozen=True, eq=False)
@@ -143,18 +144,15 @@ class _Frontier:
         """The block's row weight by label, open node, candidate feature and bin."""
         weights = self.settings.rows(block) if self.settings.rows else np.ones(len(block.y))
         used = np.flatnonzero(weights)
-        x, weights = block.x.take(used, axis=0), weights.take(used).astype(float)
-        # Rows in finished leaves are counted in a spare last slot, which is cut off at the end.
-        spare = len(self.nodes)
-        slots = np.full(len(self.tree.left), spare)
-        slots[self.nodes] = np.arange(spare)
+        x, slots = block.x.take(used, axis=0), np.full(len(self.tree.left), -1)
+        slots[self.nodes] = np.arange(len(self.nodes))
         slot = slots.take(self.tree.route(x, self.level))
-        first_cell = (2 * slot + block.y.take(used)) * bins
-        row_starts, counts = np.arange(0, x.size, x.shape[1]), []
-        for feature_of_slot in self.candidates.T:
-            own_bin = x.ravel().take(row_starts + feature_of_slot.take(slot, mode="clip"))
-            counts.append(np.bincount(first_cell + own_bin, weights, (spare + 1) * 2 * bins))
-        return np.array(counts, dtype=float).reshape(-1, spare + 1, 2, bins)[:, :spare].transpose(2, 1, 0, 3)
+        live = np.flatnonzero(slot >= 0)
+        used, slot, tried = used.take(live), slot.take(live), self.candidates.shape[1]
+        own_bins = x.ravel().take(live * x.shape[1] + self.candidates.T.take(slot, axis=1))
+        cells = ((block.y.take(used) * len(self.nodes) + slot) * tried + np.arange(tried)[:, None]) * bins + own_bins
+        counts = np.bincount(cells.ravel(), np.tile(weights.take(used), tried), 2 * self.candidates.size * bins)
+        return counts.astype(float, copy=False).reshape(2, *self.candidates.shape, bins)
 
 
 def grow_trees(blocks: Blocks, binning: Binning, settings: Sequence[TreeSettings]) -> list[Tree]:
@@ -186,7 +184,9 @@ def _impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
 def _split(frontier: _Frontier, histogram: np.ndarray) -> np.ndarray:
     """Split the open nodes by their summed histogram, and return those of their children that are impure."""
     tree, settings, nodes = frontier.tree, frontier.settings, frontier.nodes
-    left = histogram.cumsum(axis=-1)
+    # For so few bins, a product with a triangle of ones is much quicker than a running sum.
+    bins = histogram.shape[-1]
+    left = (histogram.reshape(-1, bins) @ np.tri(bins).T).reshape(histogram.shape)
     total, weight = left[:, :, 0, -1], left[0] + left[1]
     tree.value[nodes] = total[1] / np.maximum(total.sum(axis=0), 1e-300)
     allowed = (weight < weight[..., -1:]) & total.all(axis=0)[:, None, None]
@@ -196,13 +196,13 @@ def _split(frontier: _Frontier, histogram: np.ndarray) -> np.ndarray:
         allowed = (lots >= 0) & (lots == lots.max(axis=-1, keepdims=True))
     else:
         # A cut after an empty bin repeats the cut before it, and most bins of a deep node are empty.
-        allowed &= histogram.any(axis=0)
+        allowed &= histogram[0] + histogram[1] > 0
     slot = np.flatnonzero(allowed.any(axis=(1, 2)))
     if not slot.size:
         return slot
-    tried, cost = np.nonzero(allowed), np.full(allowed.shape, np.inf)
-    sides = np.array([left[0][tried], left[1][tried]])
-    cost[tried] = _impurity(sides, settings.criterion) + _impurity(total[:, tried[0]] - sides, settings.criterion)
+    tried, cost = np.flatnonzero(allowed), np.full(allowed.shape, np.inf)
+    sides, wholes = left.reshape(2, -1).take(tried, axis=1), total.take(tried // allowed[0].size, axis=1)
+    cost.put(tried, _impurity(sides, settings.criterion) + _impurity(wholes - sides, settings.criterion))
     candidate, cut = np.divmod(cost.reshape(len(nodes), -1).argmin(axis=1)[slot], cost.shape[-1])
     chosen = left[:, slot, candidate, cut]
     counts = np.stack([chosen, total[:, slot] - chosen], axis=-1).reshape(2, -1)

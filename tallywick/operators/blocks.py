@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
 from tallywick.functions.columns import ColumnOrName, as_column, double_vector, quoted
-from tallywick.session import ship_by_value, stored
+from tallywick.session import ship_package, stored
 
 # A block has the feature matrix ``x`` and one more array per named field, all with a row per table row.
 Block = SimpleNamespace
@@ -63,7 +63,7 @@ def summarise(df: DataFrame, features: Features, kernel: Kernel, merge: Merge =
 
 def matrix_column(function: Callable[[np.ndarray], np.ndarray], features: Features, vector: bool = False) -> Column:
     """A column of what ``function`` gives for the feature matrix: a double per row or, with ``vector``, several."""
-    ship_by_value()
+    ship_package()
 
     def apply(rows: pa.Array) -> pa.Array:
         values = np.asarray(function(_matrix(rows)), dtype=float)
@@ -176,7 +176,7 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
 
 def _merged(df: DataFrame, results: Callable[[Iterator], Iterator], merge: Merge) -> DataFrame:
     """At most one row per task, holding the merge of its results."""
-    ship_by_value()
+    ship_package()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = results(batches)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.operators.joins import lookup_join
-from tallywick.session import checkpoint, ship_by_value
+from tallywick.session import checkpoint, ship_package
 
 EDGES_PER_TASK = 2_000_000
 
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, by: Sequence[str], edges_per_task: in
     is merged into its neighbour of lowest hash, which shrinks the graph by a constant share each time (Bögeholz,
     Brand and Todor, 2020). What is left of each graph is then solved in one task.
     """
-    ship_by_value()
+    ship_package()
     edges = checkpoint(edges.select(*by, "a", "b"))
     members = None
     for seed in count():

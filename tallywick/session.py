@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import os
-import sys
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywick.sources.files import qualified, write_bytes
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,6 +32,8 @@ LOCAL_FOLDER_VARIABLE = "TALLYWICK_LOCAL_FOLDER"
 
 _CONCURRENT_ACTIONS = 5
 _SAVED_MARK = "_tallywick_saved"
+_SHIPPED_MARK = "_tallywick_shipped"
+_shipping = threading.Lock()
 
 
 def build_session(
@@ -88,9 +95,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
 
 
-def ship_by_value() -> None:
-    """Send this package's code along with each Python task, so that executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+def ship_package() -> None:
+    """Hand this package's code to the executors, once, so that they need not have it installed."""
+    context, package = SparkContext.getOrCreate(), Path(__file__).parent
+    with _shipping:
+        # A package that is not a folder came from an archive that was submitted with the job.
+        if _SHIPPED_MARK in vars(context) or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        spark = SparkSession.active()
+        path = qualified(spark, f"{new_folder(spark, 'code')}.zip")
+        write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+        setattr(context, _SHIPPED_MARK, True)
 
 
 def _marked_saved(df: DataFrame) -> DataFrame:
