@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from tallywick.jobs import all_jobs
@@ -24,10 +24,15 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] | None = None,
+    default_job: str = "campaign_scorecard",
+) -> None:
+    """Run one of ``jobs``, by default of the library's batch and streaming jobs."""
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="tallywick", description="Run an analytics job on Spark.")
-    parser.add_argument("job", nargs="?", default="campaign_scorecard", choices=jobs, metavar="JOB")
+    parser.add_argument("job", nargs="?", default=default_job, choices=jobs, metavar="JOB")
     parser.add_argument("--list", action="store_true", help="list the jobs and stop")
     parser.add_argument("--input", help="the folder that holds the input tables")
     parser.add_argument("--output", help="the folder for the result, exports, models and report")

@@ -74,7 +74,8 @@ def density_clusters(
     cells = checkpoint(points.groupBy(grid.cell).agg(F.min("key").alias("node"), *grid.box_aggregates()))
     is_dense = F.col("size") >= max(min_samples)
     members = lookup_join(points, cells.select(*grid.cell, "node", is_dense.alias("dense")), grid.cell)
-    members = checkpoint(members.withColumn("node", F.expr("if(dense, node, key)")))
+    # This has a row per point and radius. It is cheaper to derive from the points again than to store.
+    members = members.withColumn("node", F.expr("if(dense, node, key)"))
     dense_cells = cells.where(is_dense)
 
     contacts, dense_links = concurrently(
@@ -84,7 +85,7 @@ def density_clusters(
     nodes = checkpoint(counts.union(dense_cells.select("radius", "node", "size")))
     links = contacts.select("radius", "a", "b").union(dense_links)
     for end in ("a", "b"):
-        links = links.join(nodes.toDF("radius", end, f"{end}_neighbours"), ["radius", end])
+        links = lookup_join(links, nodes.toDF("radius", end, f"{end}_neighbours"), ["radius", end])
 
     return DensityClusters(members, _node_labels(nodes, checkpoint(links), min_samples), grid.each("x{i}"))
 
@@ -99,7 +100,7 @@ def _node_labels(nodes: DataFrame, links: DataFrame, min_samples: Sequence[int])
     cores = nodes.where("is_core").join(connected_components(to_core.where(from_core), by), [*by, "node"], "left")
     cores = checkpoint(cores.select(*by, "node", "is_core", F.coalesce("component", "node").alias("label")))
 
-    offers = to_core.where(~from_core).join(cores.withColumnRenamed("node", "b"), [*by, "b"])
+    offers = lookup_join(to_core.where(~from_core), cores.withColumnRenamed("node", "b"), [*by, "b"])
     borders = offers.groupBy(*by, F.col("a").alias("node")).agg(F.min("label").alias("label"))
     others = nodes.where("NOT is_core").join(borders, [*by, "node"], "left")
     return checkpoint(cores.union(others.select(cores.columns)))
@@ -189,6 +190,11 @@ def _dense_links(members: DataFrame, dense_cells: DataFrame, grid: _Grid) -> Dat
         if not undecided.count():
             return reduce(DataFrame.union, links).distinct()
         boxes = undecided.selectExpr("radius", "explode(array(a, b)) AS parent").distinct()
+        if len(links) == 1:
+            # Only the points of undecided nodes go on, so later rounds do not read the table again.
+            open_nodes = boxes.select("radius", "parent.node").distinct()
+            points = members.select("radius", "node", *grid.each("x{i}"))
+            members = checkpoint(lookup_join(points, open_nodes, ["radius", "node"]))
         inside = lookup_join(members, boxes.withColumn("node", F.col("parent.node")), ["radius", "node"])
         inside = inside.where(" AND ".join(grid.each("x{i} BETWEEN parent.low{i} AND parent.high{i}")))
         slices = grid.each(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from tallywick.functions.columns import as_column, as_columns, double_array, double_sql
+from tallywick.functions.columns import as_column, as_columns, double_array, double_sql, number_at, quoted
 from tallywick.operators.bounded import TooManyRows, local_frame
 from tallywick.operators.joins import join_on
 from tallywick.operators.ranking import running_totals
@@ -178,6 +178,45 @@ def quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[flo
     return result
 
 
+def quantiles_of_subsets(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], bits: str, subsets: int
+) -> np.ndarray:
+    """Exact ``quantiles`` for each of many overlapping subsets. Bit ``i`` of the column ``bits`` marks subset ``i``.
+
+    The quantile of a large pseudo-random subset lies close to that of all rows. Values below a narrow band around
+    the latter are merely counted, and only those in the band are repeated per subset. The band is widened until it
+    holds every wanted rank, so the result is exact for any subsets.
+    """
+    cells = finite_cells(df, columns, [bits]).withColumn("which", F.explode(F.lit(list(range(len(probabilities))))))
+    cells = cells.withColumn("series", F.col("which") * len(columns) + F.col("feature"))
+    tallies = F.expr(f"array({', '.join(f'sum(getbit({quoted(bits)}, {i}))' for i in range(subsets))})")
+    reach = 2 / math.sqrt(max(df.count(), 1)) + 2 / _SKETCH_ACCURACY
+    while True:
+        around = [min(max(p + side * reach, 0), 1) for side in (-1, 1) for p in probabilities]
+        low, high = (number_at(edges, "series") for edges in quantiles(df, columns, around, exact=False).reshape(2, -1))
+        zoned = cells.withColumn("zone", (F.col("value") >= low).cast("int") + (F.col("value") > high).cast("int"))
+        counts = np.zeros((3, len(probabilities) * len(columns), subsets), dtype=np.int64)
+        for zone, series, found in zoned.groupBy("zone", "series").agg(tallies).collect():
+            counts[zone, series] = found
+        places = {
+            key: _position(probabilities[key[0] // len(columns)], int(count)) - int(counts[0][key])
+            for key, count in np.ndenumerate(counts.sum(axis=0))
+            if count
+        }
+        if all(0 <= place <= counts[1][key] - 1 for key, place in places.items()):
+            break
+        reach *= 8
+
+    copies = zoned.where("zone = 1").withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(subsets - 1))))
+    members = copies.where(f"getbit({quoted(bits)}, subset) = 1")
+    ranks = {key: [math.floor(place), math.ceil(place)] for key, place in places.items()}
+    result = np.full(counts.shape[1:], np.nan)
+    for key, ranked in order_statistics(members, ["series", "subset"], lambda key, _: ranks[key]).items():
+        below, above = (ranked.values[rank] for rank in ranks[key])
+        result[key] = below + (above - below) * float(places[key] % 1)
+    return result.T.reshape(subsets, len(probabilities), len(columns))
+
+
 def sketch(column: str, probabilities: Sequence[float]) -> Column:
     """An aggregate that gives an array of approximate quantiles."""
     return F.percentile_approx(as_column(column), double_array(probabilities), _SKETCH_ACCURACY)

@@ -1,7 +1,8 @@
 """Hold-outs and folds of exact sizes that do not depend on row order or file layout.
 
 Rows are ordered by a hash of their key and cut at exact ranks. The keys at those ranks are looked up first,
-after which membership is a comparison with literals and the rows themselves are never shuffled.
+after which membership is a comparison with literals and the rows themselves are never shuffled. Only with many
+classes are the rows ranked by a shuffle instead, with the same outcome.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import as_column, as_columns, text_at
-from tallywick.operators.bounded import TooManyRows, collect_bounded
+from tallywick.operators.bounded import TooManyRows, collect_bounded, local_frame
 from tallywick.operators.quantiles import order_statistics
 from tallywick.operators.ranking import competition_rank
 
@@ -67,7 +68,10 @@ def folds(order: Column, count: int, stratified: bool = False) -> Cut:
 
 
 def assign_parts(df: DataFrame, cuts: Sequence[Cut], label: str | None = None) -> list[Column]:
-    """For each cut, an expression for the part of a row of ``df``, which has a few classes. Cuts share passes."""
+    """For each cut, an expression for the part of a row of ``df``, which has a few classes. Cuts share passes.
+
+    Raises ``TooManyRows`` for more classes than should be written into a plan. ``with_parts`` takes any number.
+    """
     if label is None and any(cut.stratified for cut in cuts):
         raise ValueError("a stratified cut needs a label")
     row_class = as_column(label) if label else F.lit(0)
@@ -75,24 +79,46 @@ def assign_parts(df: DataFrame, cuts: Sequence[Cut], label: str | None = None) -
     within_class = F.col("cut").isin([i for i, cut in enumerate(cuts) if cut.stratified])
     cells = df.select(row_class.alias("class"), orders).withColumn("class", F.when(within_class, F.col("class")))
 
+    classes = set()
+
     def starts(series: tuple, count: int) -> list[int]:
+        classes.add(series[1])
+        if len(classes - {None}) > _FEW_CLASSES:
+            raise TooManyRows(f"more than {_FEW_CLASSES} classes")
         return [end for end in cuts[series[0]].ends(count) if end < count]
 
     parts = [F.lit(0)] * len(cuts)
     for (index, value), ranked in order_statistics(cells, ["cut", "class"], starts).items():
         cut, part = cuts[index], F.lit(0)
-        for number, rank in enumerate(starts((index,), ranked.count), start=1):
+        for number, rank in enumerate(starts((index, value), ranked.count), start=1):
             part = F.when(cut.order >= ranked.values[rank], number).otherwise(part)
         parts[index] = F.when(row_class.eqNullSafe(value), part).otherwise(parts[index]) if cut.stratified else part
     return parts
 
 
+def with_parts(df: DataFrame, cuts: Sequence[Cut], label: str | None = None) -> tuple[DataFrame, list[Column]]:
+    """Like ``assign_parts``, with the rows that the expressions apply to. Drop their column ``_parts`` afterwards."""
+    try:
+        return df, assign_parts(df, cuts, label)
+    except TooManyRows:
+        rows = df.withColumn("_parts", F.array().cast("array<int>"))
+    # However many classes there are, n rows allow fewer than sqrt(2n) different class sizes.
+    sizes = df.groupBy(as_column(label)).count().select("count").distinct()
+    sizes = {df.count(), *(row[0] for row in collect_bounded(sizes, "class sizes"))}
+    for cut in cuts:
+        ends = local_frame(df.sparkSession, [(n, cut.ends(n)) for n in sizes], "_size bigint, _ends array<bigint>")
+        ranked = competition_rank(rows, [cut.order], "_rank", [label] if cut.stratified else [], size="_size")
+        parts = F.expr("array_append(_parts, size(filter(_ends, end -> _rank > end))) AS _parts")
+        rows = ranked.join(F.broadcast(ends), "_size").select(*as_columns(df.columns), parts)
+    return rows, [F.col("_parts")[i] for i in range(len(cuts))]
+
+
 def with_holdout(
     df: DataFrame, key: Sequence[str], test_share: float = 0.2, label: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: 'test' for ``test_share`` of the rows, or of each ``label``, rounded up; else 'train'."""
-    (part,) = assign_parts(df, [holdout(key, test_share, stratified=label is not None, seed=seed)], label)
-    return df.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN))
+    df, (part,) = with_parts(df, [holdout(key, test_share, stratified=label is not None, seed=seed)], label)
+    return df.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN)).drop("_parts")
 
 
 def with_holdout_and_folds(
@@ -105,8 +131,8 @@ def with_holdout_and_folds(
         (held_out,) = leading(order, test_share).ends(n)
         return [held_out, *(held_out + end for end in folds(order, count).ends(n - held_out))]
 
-    (part,) = assign_parts(df, [Cut(order, ends, stratified=True)], label)
-    return df.withColumn("fold", part - 1).withColumn("split", F.when(F.col("fold") < 0, TEST).otherwise(TRAIN))
+    df, (part,) = with_parts(df, [Cut(order, ends, stratified=True)], label)
+    return df.withColumns({"fold": part - 1, "split": F.when(part == 0, TEST).otherwise(TRAIN)}).drop("_parts")
 
 
 def with_three_way_split(

@@ -19,9 +19,9 @@ from tallywick.operators.blocks import Blocks
 from tallywick.operators.bounded import local_frame
 from tallywick.operators.cleaning import Fences
 from tallywick.operators.evaluation import class_report, confusion_matrix, predicted, score_summary
-from tallywick.operators.quantiles import quantiles_by
+from tallywick.operators.quantiles import quantiles_of_subsets
 from tallywick.operators.selection import anova_f
-from tallywick.operators.splits import SEED, TEST, TRAIN, assign_parts, folds, holdout, rows_of, shuffled, with_holdout
+from tallywick.operators.splits import SEED, TEST, TRAIN, folds, holdout, rows_of, shuffled, with_holdout, with_parts
 from tallywick.plans.visits import BEHAVIOUR
 from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
@@ -81,12 +81,14 @@ def with_resampling(df: DataFrame, key: str, label: str, seed: int = SEED) -> Da
             cuts[scheme] = [folds(shuffled([key], next(seeds)), count, stratified)]
         else:
             cuts[scheme] = [holdout([key], TEST_SHARE, stratified, next(seeds)) for _ in range(count)]
-    parts = iter(assign_parts(df, [cut for each in cuts.values() for cut in each], label))
+    rows, found = with_parts(df, [cut for each in cuts.values() for cut in each], label)
+    parts = iter(found)
 
     def membership(scheme: str, own: Sequence[Column]) -> Column:
         return own[0] if scheme.endswith("kfold") else F.concat(*[(1 - part).cast("string") for part in own])
 
-    return df.withColumns({scheme: membership(scheme, [next(parts) for _ in each]) for scheme, each in cuts.items()})
+    added = {scheme: membership(scheme, [next(parts) for _ in each]) for scheme, each in cuts.items()}
+    return rows.withColumns(added).drop("_parts")
 
 
 def resampling_assignments(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -110,9 +112,9 @@ def _test_set_bits(splits: Sequence[tuple[str, int]]) -> Column:
 
 def _training_fences(visits: DataFrame, splits: int) -> list[Fences]:
     """The outlier fences of each split's training rows, all from the same passes."""
-    copies = visits.withColumn("split", F.expr(f"explode(sequence(0, {splits - 1}))"))
-    quartiles = quantiles_by(copies.where("getbit(tests, split) = 0"), BEHAVIOUR, [0.25, 0.75], ["split"])
-    return [Fences(BEHAVIOUR, *quartiles[(split,)]) for split in range(splits)]
+    trained = visits.withColumn("trains", F.bitwise_not("tests"))
+    quartiles = quantiles_of_subsets(trained, BEHAVIOUR, [0.25, 0.75], "trains", splits)
+    return [Fences(BEHAVIOUR, *each) for each in quartiles]
 
 
 def _in_test_set(split: int, wanted: bool) -> RowWeights:

@@ -11,7 +11,8 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tallywick.operators import quantiles as quantiles_module
-from tallywick.operators.quantiles import grouped_quantiles, quantiles, quantiles_by
+from tallywick.operators import splits
+from tallywick.operators.quantiles import grouped_quantiles, quantiles, quantiles_by, quantiles_of_subsets
 from tallywick.operators.ranking import competition_rank, running_totals, second_largest, top_k, top_k_per_group
 from tallywick.operators.splits import assign_parts, folds, with_holdout, with_holdout_and_folds, with_three_way_split
 from tests.tables import columns_frame, frame, rows_frame
@@ -149,3 +150,18 @@ def test_more_folds_than_rows_and_keys_beyond_double_precision(spark):
     rows = rows_frame(spark, [(key,) for key in keys], "id bigint")
     (fold,) = assign_parts(rows, [folds(F.col("id"), 6)])
     assert [row[0] for row in rows.select(fold).collect()] == [2, 1, 0, 3]
+
+
+def test_folds_of_many_classes_equal_those_of_few(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("id", "nullif(id * id % 7, 0) AS label")
+    few = frame(with_holdout_and_folds(rows, ["id"], "label"), "id")
+    monkeypatch.setattr(splits, "_FEW_CLASSES", 1)
+    assert frame(with_holdout_and_folds(rows, ["id"], "label"), "id").equals(few)
+
+
+@pytest.mark.parametrize("bits", ["xxhash64(id)", "if(id > 900, 7, 1)"], ids=["random", "lopsided"])
+def test_quantiles_of_overlapping_subsets(spark, bits):
+    rows = spark.range(1_000).selectExpr("sqrt(id) AS a", "id % 5 AS b", f"{bits} AS bits")
+    table = frame(rows)
+    expected = [np.quantile(table[table.bits & 1 << i > 0][["a", "b"]], [0.25, 0.75], axis=0) for i in range(3)]
+    assert_allclose(quantiles_of_subsets(rows, ["a", "b"], [0.25, 0.75], "bits", 3), expected)
