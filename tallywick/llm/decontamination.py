@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import as_column
@@ -58,7 +58,7 @@ class BenchmarkSearch:
         total = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).first()[0] or 1
         shards = -(-total // self.shard_bytes)
 
-        def leaks(shard: int):
+        def leaks(shard: int) -> Column:
             table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
             index = _Index(table["item_id"].combine_chunks(), table["text"].combine_chunks(), self)
             return map_texts(self.text_column, index.search, returns)
@@ -128,7 +128,8 @@ class _Index:
             own = slice(bounds[row], bounds[row + 1])
             containment[own] = self._containment(items[own], np.sort(stream[row]))
         found = containment >= self.settings.threshold
-        leaks = pa.StructArray.from_arrays([self.ids.take(items[found]), containment[found]], ["item_id", "containment"])
+        columns = [self.ids.take(items[found]), containment[found]]
+        leaks = pa.StructArray.from_arrays(columns, ["item_id", "containment"])
         return pa.ListArray.from_arrays(np.searchsorted(rows[found], np.arange(len(texts) + 1)).astype(np.int32), leaks)
 
     def _candidates(self, stream: Ragged) -> Iterator[np.ndarray]:

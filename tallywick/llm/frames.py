@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallywick.functions.columns import ColumnOrName, as_column, as_columns
-from tallywick.session import ship_by_value
+from tallywick.session import ship_package
 
 SLICE_BYTES = 1 << 19
 _OUTPUT_BYTES = 4 << 20
@@ -75,7 +75,7 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_texts(column: ColumnOrName, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column with one value for each text. ``compute`` gets the texts in slices that fit the processor's cache."""
-    ship_by_value()
+    ship_package()
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
@@ -89,7 +89,7 @@ def map_rows(df: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[Sequen
 
     Arrays of numbers arrive as NumPy arrays.
     """
-    ship_by_value()
+    ship_package()
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -7,11 +7,12 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.llm.chat import format_conversations
 from tallywick.llm.decontamination import BenchmarkSearch
 from tallywick.llm.extraction import extract_main_text
 from tallywick.llm.lines import drop_repeated_lines, strip_host_boilerplate
 from tallywick.llm.near_duplicates import NearDuplicates
-from tallywick.llm.packing import pack_pieces, tokenize_pieces
+from tallywick.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from tallywick.llm.quality import CompressionClassifier
 from tallywick.llm.tables import read_corpus_table
 from tallywick.llm.text_measures import MEASURES, is_short_or_repetitive, with_text_measures
@@ -21,6 +22,20 @@ from tallywick.llm.warc import WarcArchive
 from tallywick.operators.joins import salted_join
 from tallywick.session import new_folder, stored
 
+__all__ = [
+    "benchmark_leaks",
+    "formatted_conversations",
+    "near_duplicate_classes",
+    "packed_piece_places",
+    "packed_sequences",
+    "page_archive_audit",
+    "page_main_texts",
+    "quality_rule_verdicts",
+    "quality_scores",
+    "repeated_line_removal",
+    "toxicity_scores",
+]
+
 END_OF_DOCUMENT_ID = 2
 # The number of folds, and the fold whose labels are never learned from.
 QUALITY_HOLDOUT = 3, 1
@@ -55,6 +70,11 @@ def page_archive_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
     return responses.union(salted_join(revisits, held, ["refers_to", "payload_digest"], "left").select(columns))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every conversation as training text, with its token ids and its loss mask."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which benchmark items it contains."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -92,6 +112,12 @@ def packed_piece_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(read_corpus_table(spark, data_dir, "documents"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and give the token ids of each sequence."""
+    pieces = tokenize_pieces(read_corpus_table(spark, data_dir, "documents"), END_OF_DOCUMENT_ID)
+    return assemble_sequences(pack_pieces(pieces))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and point at its toxic spans. A fifth of the labels is held out."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))

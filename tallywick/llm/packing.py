@@ -16,7 +16,7 @@ from tallywick.llm.ragged import Ragged, ranges
 from tallywick.llm.tokens import ENCODE_BYTES, Encoder, read_tokenizer
 from tallywick.operators.bounded import collect_bounded, local_frame
 from tallywick.operators.joins import lookup_join
-from tallywick.session import ship_by_value, shuffle_width, stored
+from tallywick.session import ship_package, shuffle_width, stored
 
 SEQUENCE_TOKENS = 1024
 
@@ -38,7 +38,7 @@ def tokenize_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    ship_by_value()
+    ship_package()
     definition = read_tokenizer(tokenizer_path)
     names = [id_column, "piece", "start", "length", "ids"]
 
