@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.__main__ import main
 from tallywick.functions.columns import as_columns
 from tallywick.llm.decontamination import BenchmarkSearch
 from tallywick.llm.jobs import fit_quality_classifier, place_pieces
@@ -71,3 +72,7 @@ def _restored(result: DataFrame, docs: DataFrame, **changed: Column) -> DataFram
     """The columns of ``docs`` again, with the text of ``result``."""
     changed["text"] = F.col("text")
     return result.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
+
+
+if __name__ == "__main__":
+    main(jobs={"pipeline": run}, default_job="pipeline")
