@@ -26,7 +26,7 @@ def customer_order_report(spark: SparkSession, data_dir: str, output_dir: str |
         F.count("*").alias("order_count"),
         F.count(amount).alias("amounts"),
         F.sum(amount).alias("cents"),
-        F.max(amount).alias("largest"),
+        F.max(amount).cast("double").alias("largest"),
     )
     nations = read_table(spark, data_dir, "nation").selectExpr("n_nationkey AS c_nationkey", "n_name")
     placed = lookup_join(read_table(spark, data_dir, "customer"), nations, ["c_nationkey"], "left")
