@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search (Zhu et al., 2016).
 
 MinHash estimates resemblance, and a short item hardly resembles the long document that contains it. Items are
-therefore partitioned by size, and each partition searches the document in overlapping windows of its own width.
-Within a partition, containment implies a known least resemblance, which fixes how many hashes it needs.
+therefore partitioned by size, and each partition searches the document in windows of its own width. Within a
+partition, containment implies a known least resemblance to the windows, which fixes how many hashes it needs.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ from tallywick.llm.ragged import Ragged, offsets_of, ranges
 from tallywick.llm.words import SHINGLE_WORDS, Words, mix, shingles, tally
 from tallywick.session import stored
 
-_SMALLEST_BLOCK = 16
+_NARROWEST_WINDOW = 16
 
 
 @dataclass(frozen=True)
 class BenchmarkSearch:
     """A document leaks an item if it holds at least ``threshold`` of the item's distinct word shingles.
 
-    Words are compared without case and punctuation. A leak whose shingles stand together, as in a quotation, is
+    Words are compared without case and punctuation. A leak, whether quoted in one piece or scattered, is
     overlooked with a chance of at most ``miss_chance``. Every candidate is verified exactly against the whole text.
 
     The items travel to the documents, which are not shuffled. A benchmark of more than ``shard_bytes`` of text is
@@ -82,9 +82,9 @@ class BenchmarkSearch:
 
 @dataclass(frozen=True)
 class _Partition:
-    """The items of up to ``block`` shingles. Row k of ``minima`` holds their sorted minima under hash k."""
+    """The items of up to ``width`` shingles. Row k of ``minima`` holds their sorted minima under hash k."""
 
-    block: int
+    width: int
     minima: np.ndarray
     items: np.ndarray
     may_hold: np.ndarray
@@ -95,20 +95,18 @@ class _Index:
 
     def __init__(self, ids: pa.Array, texts: pa.Array, settings: BenchmarkSearch):
         self.ids, self.settings = ids, settings
-        in_order = shingles(Words.normalised(texts).hashes, settings.shingle_words)
-        self.shingles = tally(in_order)[0]
-        lengths = in_order.lengths()
-        blocks = 1 << np.ceil(np.log2(np.maximum(lengths, _SMALLEST_BLOCK))).astype(np.int64)
+        self.shingles = tally(shingles(Words.normalised(texts).hashes, settings.shingle_words))[0]
+        sizes = self.shingles.lengths()
+        widths = 1 << np.ceil(np.log2(np.maximum(sizes, _NARROWEST_WINDOW))).astype(np.int64)
         self.partitions = [
-            self._partition(int(block), np.flatnonzero((blocks == block) & (lengths > 0)))
-            for block in np.unique(blocks[lengths > 0])
+            self._partition(int(width), np.flatnonzero((widths == width) & (sizes > 0)))
+            for width in np.unique(widths[sizes > 0])
         ]
 
-    def _partition(self, block: int, items: np.ndarray) -> _Partition:
+    def _partition(self, width: int, items: np.ndarray) -> _Partition:
         sizes = self.shingles.lengths()[items]
-        # A quotation lies within two neighbouring blocks, so the smallest item has at least this resemblance to them.
-        shared = self.settings.threshold * sizes.min()
-        resemblance = shared / (2 * block + sizes.min() - shared)
+        # A hash reveals a leak if a shared shingle is the least of the item's and of its window's shingles together.
+        resemblance = self.settings.threshold * sizes.min() / (sizes.min() + width - 1)
         count = math.ceil(math.log(self.settings.miss_chance) / math.log1p(-resemblance))
         values = self.shingles.values[ranges(self.shingles.offsets[items], sizes)].astype(np.uint32)
         starts = offsets_of(sizes)[:-1]
@@ -116,7 +114,7 @@ class _Index:
         order = np.argsort(minima, axis=1)
         may_hold = np.zeros(1 << min((128 * minima.size).bit_length(), 24), dtype=bool)
         may_hold[minima & (len(may_hold) - 1)] = True
-        return _Partition(block, np.take_along_axis(minima, order, 1), items[order].astype(np.int32), may_hold)
+        return _Partition(width, np.take_along_axis(minima, order, 1), items[order].astype(np.int32), may_hold)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it contains."""
@@ -135,28 +133,28 @@ class _Index:
     def _candidates(self, stream: Ragged) -> Iterator[np.ndarray]:
         """Pairs of text and item, each as one number, where a window and the item have the same minimum of a hash.
 
-        Windows run over all texts end to end. The text is the one in which the minimum lies.
+        Windows run over all texts end to end. The texts are those in which the minimum lies.
         """
         if not self.partitions or not len(stream.values):
             return
-        widest = self.partitions[-1].block
         values = stream.values.astype(np.uint32)
-        values = np.pad(values, (0, -len(values) % widest + widest), "edge")
-        by_block = np.ascontiguousarray(values.reshape(-1, _SMALLEST_BLOCK).T)
+        values = np.pad(values, (0, -len(values) % self.partitions[-1].width), "edge")
+        by_window = np.ascontiguousarray(values.reshape(-1, _NARROWEST_WINDOW).T)
         for number, factor in enumerate(_factors(max(len(part.minima) for part in self.partitions))):
-            block, minima = _SMALLEST_BLOCK, (by_block * factor).min(axis=0)
+            width, minima = _NARROWEST_WINDOW, (by_window * factor).min(axis=0)
             for part in (part for part in self.partitions if number < len(part.minima)):
-                while block < part.block:
-                    block, minima = 2 * block, np.minimum(minima[0::2], minima[1::2])
-                windows = np.minimum(minima[:-1], minima[1:])
-                likely = np.flatnonzero(part.may_hold.take(windows & (len(part.may_hold) - 1)))
-                firsts = part.minima[number].searchsorted(windows[likely])
-                counts = part.minima[number].searchsorted(windows[likely], "right") - firsts
-                if counts.any():
-                    starts = likely[counts > 0] * block
-                    places = starts + (values[starts[:, None] + np.arange(2 * block)] * factor).argmin(axis=1)
-                    rows = stream.offsets.searchsorted(np.minimum(places, len(stream.values) - 1), "right") - 1
-                    yield rows.repeat(counts[counts > 0]) * len(self.ids) + part.items[number][ranges(firsts, counts)]
+                while width < part.width:
+                    width, minima = 2 * width, np.minimum(minima[0::2], minima[1::2])
+                windows = np.flatnonzero(part.may_hold.take(minima & (len(part.may_hold) - 1)))
+                firsts = part.minima[number].searchsorted(minima[windows])
+                counts = part.minima[number].searchsorted(minima[windows], "right") - firsts
+                if len(hits := np.flatnonzero(counts)):
+                    windows, firsts, counts = windows[hits], firsts[hits], counts[hits]
+                    hit, within = np.nonzero(values.reshape(-1, width)[windows] * factor == minima[windows, None])
+                    places = np.minimum(windows[hit] * width + within, len(stream.values) - 1)
+                    rows = stream.offsets.searchsorted(places, "right") - 1
+                    items = part.items[number, ranges(firsts[hit], counts[hit])]
+                    yield rows.repeat(counts[hit]) * len(self.ids) + items
 
     def _containment(self, items: np.ndarray, held: np.ndarray) -> np.ndarray:
         """The share of each item's distinct shingles among the sorted shingles ``held``."""

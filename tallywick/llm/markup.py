@@ -38,6 +38,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 _ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in _UNSHOWN}
+# A class such as has-sidebar tells what is beside an element, not what it is.
+_LAYOUT_FLAG = re.compile(r"\b(?:has|no|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A single digit belongs to a name such as col2. More digits number the page or the item.
 _FIRST_NAME = re.compile(r"[A-Za-z]+(?:\d(?!\d))?|\Z")
@@ -133,7 +135,7 @@ class _Builder:
 def _describe(attributes: str) -> tuple[str, bool]:
     """The first word of the class, id or role, and whether the attributes mark the element as furniture or hide it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _LAYOUT_FLAG.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return _FIRST_NAME.search(names)[0], is_hidden or not _FURNITURE_WORDS.isdisjoint(words)

@@ -85,7 +85,7 @@ class NearDuplicates:
         families = self._families(rows.join(co_partitioned(copies.select("node")), "node", "semi"))
         wanted = stored(copies.join(co_partitioned(families), "node").select("group", "node", "lowest.key"), "families")
         payload = map_texts("text", self._shingles, "binary").alias("payload")
-        members = texts.join(co_partitioned(wanted), "key").select("group", "node", payload)
+        members = texts.join(co_partitioned(wanted), "key").dropDuplicates(["key"]).select("group", "node", payload)
         roots = lowest_connected(link_within_groups(members, self._exact_matcher, self.block_members))
         rooted = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         return rows.select("key", "digest"), rooted

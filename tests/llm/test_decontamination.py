@@ -19,6 +19,10 @@ def test_search_finds_what_comparing_all_pairs_finds(spark, shard_bytes):
         for edits in (0, 1, 4)
     ]
     texts += [f"{prose(3000, 300_000)} {items[2][1]}\n{items[7][1]}", prose(3001, 5000)]
+    items.append((40, "so tu " * 50_000))
+    parts = items[8][1].split()
+    texts += [f" {prose(3002, 700)} ".join(" ".join(parts[start : start + 8]) for start in range(0, 130, 4))]
+    texts += [f"{prose(3003, 300)} so tu so tu so tu", items[0][1], items[0][1]]
     wanted = {number: set(plain_shingles(text)) for number, text in items}
     expected = []
     for doc_id, held in enumerate(set(plain_shingles(text)) for text in texts):

@@ -21,9 +21,21 @@ from tests.llm.texts import edited, plain_shingles, prose, table, tuples, with_c
 from tests.tables import assert_same_rows, frame, load, run_duckdb
 
 
+@pytest.fixture(scope="module")
+def rough_dir(data_dir, tmp_path_factory):
+    """The sample documents and pages with nulls and empty texts, and with a third of the rows being one text."""
+    folder = tmp_path_factory.mktemp("corpus")
+    for name, text, other in (("documents", "text", "source"), ("pages", "html", "url")):
+        rows = load(data_dir, name)
+        rows.loc[::3, text] = rows[text][7]
+        rows.loc[1::40, text], rows.loc[2::40, text], rows.loc[::11, other] = None, "", None
+        pq.write_table(pa.Table.from_pandas(rows), folder / f"{name}.parquet")
+    return folder
+
+
 @pytest.mark.parametrize("job", [jobs.repeated_line_removal, jobs.page_archive_audit, jobs.quality_rule_verdicts])
-def test_jobs_agree_with_their_sql(spark, data_dir, job):
-    assert_same_rows(job(spark, data_dir).toArrow(), run_duckdb(data_dir, jobs.equivalent_sql(job.__name__)))
+def test_jobs_agree_with_their_sql(spark, rough_dir, job):
+    assert_same_rows(job(spark, rough_dir).toArrow(), run_duckdb(rough_dir, jobs.equivalent_sql(job.__name__)))
 
 
 @pytest.mark.parametrize(
