@@ -163,7 +163,7 @@ def logistic_penalty_selection(
     """
     strengths = 10.0 ** (-4 + 8 * np.arange(10) / 9)
     visits = _labelled_visits(spark, data_dir)
-    (fold,) = assign_parts(visits, [folds(F.col("row_no"), fold_count, stratified=True)], "label")
+    visits, (fold,) = with_parts(visits, [folds(F.col("row_no"), fold_count, stratified=True)], "label")
     training = [outside_fold(each) for each in (*range(fold_count), HELD_OUT)]
     with Blocks(visits, BEHAVIOUR, y="label", fold=fold) as blocks:
         scalings = map(Scaling.standard, block_moments(blocks, *training))
