@@ -159,20 +159,30 @@ def grow_trees(blocks: Blocks, binning: Binning, settings: Sequence[TreeSettings
     """Grow trees on the rows of ``binning.blocks``. A node's value is its weighted share of rows with ``y`` 1."""
     width, bins = len(binning.sizes), max(binning.sizes)
     trees = [Tree() for _ in settings]
-    waiting = deque(_Frontier.draw(tree, each, 0, np.array([0]), width) for tree, each in zip(trees, settings))
+    roots = (_Frontier.draw(tree, each, 0, np.array([0]), width) for tree, each in zip(trees, settings))
+    waiting = deque(enumerate(roots))
     while waiting:
-        batch, cells = [], 0
+        batch, cells = {}, 0
         while waiting and cells < _HISTOGRAM_CELLS:
-            batch.append(waiting.popleft())
-            cells += batch[-1].candidates.size * 2 * bins
-        histograms = blocks.reduce(lambda block, batch=batch: [frontier.histogram(block, bins) for frontier in batch])
-        for frontier, histogram in zip(batch, histograms):
-            children = _split(frontier, histogram)
+            number, frontier = waiting.popleft()
+            batch[number], cells = frontier, cells + frontier.candidates.size * 2 * bins
+        frontiers = list(batch.values())
+        grown = blocks.reduce(partial(_histograms, frontiers, bins), finish=partial(_grown, frontiers))
+        for (number, frontier), (tree, children) in zip(batch.items(), grown):
+            trees[number] = tree
             if len(children) and frontier.level + 1 < frontier.settings.max_depth:
-                waiting.append(_Frontier.draw(frontier.tree, frontier.settings, frontier.level + 1, children, width))
+                waiting.append((number, _Frontier.draw(tree, frontier.settings, frontier.level + 1, children, width)))
     return trees
 
 
+def _histograms(frontiers: Sequence[_Frontier], bins: int, block: Block) -> list[np.ndarray]:
+    return [frontier.histogram(block, bins) for frontier in frontiers]
+
+
+def _grown(frontiers: Sequence[_Frontier], histograms: Sequence[np.ndarray]) -> list[tuple[Tree, np.ndarray]]:
+    return [(frontier.tree, _split(frontier, histogram)) for frontier, histogram in zip(frontiers, histograms)]
+
+
 def _impurity(counts: np.ndarray, criterion: str) -> np.ndarray:
     """A node's impurity times its weight, from its weight per label."""
     total = np.maximum(counts[0] + counts[1], 1e-300)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from types import SimpleNamespace
 from typing import Any
 
@@ -97,9 +97,12 @@ class Blocks:
     def rows(self) -> int:
         return self._cached.count()
 
-    def reduce(self, kernel: Kernel, merge: Merge = add) -> Any:
-        """One pass: the results of ``kernel`` for all blocks, merged."""
-        total = _reduce(self._cached, self._tasks, self._fields, kernel, merge)
+    def reduce(self, kernel: Kernel, merge: Merge = add, finish: Callable | None = None) -> Any:
+        """One pass: the results of ``kernel`` for all blocks, merged.
+
+        With ``finish``, the total stays on an executor and only what ``finish`` makes of it comes back.
+        """
+        total = _reduce(self._cached, self._tasks, self._fields, kernel, merge, finish)
         if total is None:
             raise ValueError("there are no rows to fit on")
         return total
@@ -143,8 +146,19 @@ def _block(table: pa.Table, names: Sequence[str]) -> Block:
     return Block(x=x, **{name: _values(table[name]) for name in names})
 
 
-def _reduce(rows: DataFrame, tasks: int, names: Sequence[str], kernel: Kernel, merge: Merge) -> Any:
-    return _total(_merged(rows, lambda batches: map(kernel, _gather(batches, names)), merge), tasks, merge)
+def _reduce(
+    rows: DataFrame, tasks: int, names: Sequence[str], kernel: Kernel, merge: Merge, finish: Callable | None = None
+) -> Any:
+    results = partial(_kernel_results, kernel, names)
+    while tasks > (1 if finish else _MERGE_FAN_IN):
+        tasks = math.ceil(tasks / _MERGE_FAN_IN)
+        rows, results = _merged(rows, results, merge).repartitionById(tasks, F.spark_partition_id()), _unpack
+    partials = _merged(rows, results, merge, finish).collect()
+    return reduce(merge, (_load(row.payload) for row in partials)) if partials else None
+
+
+def _kernel_results(kernel: Kernel, names: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return map(kernel, _gather(batches, names))
 
 
 def _gather(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[Block]:
@@ -174,21 +188,16 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return (_load(payload.as_buffer()) for batch in batches for payload in batch.column("payload"))
 
 
-def _merged(df: DataFrame, results: Callable[[Iterator], Iterator], merge: Merge) -> DataFrame:
+def _merged(
+    df: DataFrame, results: Callable[[Iterator], Iterator], merge: Merge, finish: Callable | None = None
+) -> DataFrame:
     """At most one row per task, holding the merge of its results."""
     ship_package()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = results(batches)
         for first in remaining:
-            yield _pack(reduce(merge, remaining, first))
+            total = reduce(merge, remaining, first)
+            yield _pack(finish(total) if finish else total)
 
     return df.mapInArrow(task, _PAYLOAD)
-
-
-def _total(partials: DataFrame, tasks: int, merge: Merge) -> Any:
-    while tasks > _MERGE_FAN_IN:
-        tasks = math.ceil(tasks / _MERGE_FAN_IN)
-        partials = _merged(partials.repartitionById(tasks, F.spark_partition_id()), _unpack, merge)
-    rows = partials.collect()
-    return reduce(merge, (_load(row.payload) for row in rows)) if rows else None

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import sys
 import threading
 import uuid
 import zipfile
@@ -31,6 +32,7 @@ SESSION_DEFAULTS = {
 LOCAL_FOLDER_VARIABLE = "TALLYWICK_LOCAL_FOLDER"
 
 _CONCURRENT_ACTIONS = 5
+_THREAD_SWITCH_SECONDS = 1e-4
 _SAVED_MARK = "_tallywick_saved"
 _SHIPPED_MARK = "_tallywick_shipped"
 _shipping = threading.Lock()
@@ -84,9 +86,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [each.result() for each in running]
+    # An action makes a hundred short calls into the JVM, and after each it waits until a computing thread gives way.
+    usual = sys.getswitchinterval()
+    sys.setswitchinterval(_THREAD_SWITCH_SECONDS)
+    try:
+        with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+            running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+            return [each.result() for each in running]
+    finally:
+        sys.setswitchinterval(usual)
 
 
 def shuffle_width(spark: SparkSession) -> int:
