@@ -7,10 +7,11 @@ and only the total, whose size does not depend on the number of rows, reaches th
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
 from types import SimpleNamespace
 from typing import Any
 
@@ -195,9 +196,16 @@ def _merged(
     ship_package()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         remaining = results(batches)
         for first in remaining:
             total = reduce(merge, remaining, first)
             yield _pack(finish(total) if finish else total)
 
     return df.mapInArrow(task, _PAYLOAD)
+
+
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task. Searching all imported modules for it takes longer than a pass."""
+    gc.freeze()
