@@ -34,7 +34,7 @@ class ToxicSpanTagger:
         label_column: str = "toxic",
         max_rows: int = 4000,
         max_bytes: int = 4 << 20,
-        min_evidence: float = 8.0,
+        min_evidence: float | None = None,
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> ToxicSpanTagger:
@@ -42,13 +42,16 @@ class ToxicSpanTagger:
 
         The labels mark documents, but the chain learns from labelled words. A word in a toxic document is
         labelled toxic if it or its stem goes with toxic documents by a log-likelihood ratio of ``min_evidence``.
+        More texts offer more words that could pass by chance, so for n texts the default is ln(1.5 n).
         If the labels lack a class, every text gets the smoothed share of label 1, and 0.5 if there are no labels.
         """
         sample = LabelledSample.draw(docs, labels, label_column, max_rows, max_bytes, id_column, text_column)
         return cls.from_sample(sample, min_evidence)
 
     @classmethod
-    def from_sample(cls, sample: LabelledSample, min_evidence: float) -> ToxicSpanTagger:
+    def from_sample(cls, sample: LabelledSample, min_evidence: float | None = None) -> ToxicSpanTagger:
+        if min_evidence is None:
+            min_evidence = np.log(1.5 * max(len(sample.texts), 1))
         texts = pa.array(sample.texts, pa.string())
         parts = [_features(Words.normalised(texts[part])) for part in slices(texts)]
         lengths = np.concatenate([part.lengths() for part in parts])
