@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallywick.llm.frames import in_batches, map_rows, text_of, type_of
 from tallywick.llm.tokens import Encoder, read_tokenizer
@@ -33,15 +34,16 @@ _UNESCAPE = re.compile(rf"(?<=<)\\(?={_CONTROL})|\A\\(?=\\*\s)")
 _PARTS_PER_SECTION = 1 << 32
 _TURN_OVERHEAD = 32
 _ENCODE_CHARS = 1 << 20
+_READ_BACK = "n_turns long, said string, loss_chars long, taught string, formatted_chars long"
 
 
 def escape(text: str) -> str:
     """``text`` in a form that holds no control string. ``unescape`` restores it."""
-    return _ESCAPE.sub(r"\g<0>\\", text)
+    return _ESCAPE.sub(r"\g<0>\\", text) if "<" in text or _ESCAPE.match(text) else text
 
 
 def unescape(text: str) -> str:
-    return _UNESCAPE.sub("", text)
+    return _UNESCAPE.sub("", text) if "\\" in text else text
 
 
 def render(turns: Iterable[tuple[str, str]], loss_roles: Collection[str]) -> tuple[bytes, np.ndarray]:
@@ -74,10 +76,10 @@ def loss_mask(token_offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(ends, minlength=size))[:-1] > 0
 
 
-def learned_texts(encoder: Encoder, ids: np.ndarray, mask: np.ndarray) -> list[str]:
+def learned_texts(tokenizer: Tokenizer, ids: np.ndarray, mask: np.ndarray) -> list[str]:
     """What a model is taught to say: each run of tokens under the mask, decoded and unescaped."""
     bounds = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-    return [unescape(encoder.tokenizer.decode(ids[start:stop].tolist())) for start, stop in bounds]
+    return [unescape(tokenizer.decode(ids[start:stop].tolist())) for start, stop in bounds]
 
 
 def format_conversations(
@@ -121,35 +123,43 @@ def audit_conversations(formatted: DataFrame, tokenizer_path: str | None = None)
 
     Per ``conv_id``: ``n_turns`` and ``turns_sha256`` (of role, line break, text, line break for each turn) from
     parsing the text; ``loss_chars`` and ``loss_sha256`` from decoding the ids under the mask; ``formatted_chars``.
-    Whole conversations are digested in place. The parts of a cut one are streamed through one digest in order.
+    Whole conversations are digested in place, so only their digests are ever written. The parts of a cut one are
+    read back where they are and then streamed through one digest in order.
     """
-    definition = read_tokenizer(tokenizer_path)
-
-    def read_back(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = None
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            encoder = encoder or Encoder(definition)
-            said, learned, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
-            for _, text, ids, mask in parts:
-                turns, taught = parse(text), "".join(learned_texts(encoder, ids, mask))
-                said.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
-                learned.update(taught.encode())
-                n_turns += len(turns)
-                loss_chars += len(taught)
-                formatted_chars += len(text)
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
-
-    formatted = stored(formatted, "conversations")
-    cut = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = (
-        f"conv_id {type_of(formatted, 'conv_id')}, n_turns long, turns_sha256 string, loss_chars long, "
-        "loss_sha256 string, formatted_chars long"
-    )
-    of_whole, of_cut = (
-        map_rows(rows.select("conv_id", "text", "input_ids", "loss_mask"), read_back, schema)
-        for rows in (formatted.where("is_whole"), cut)
+    conv_id = f"conv_id {type_of(formatted, 'conv_id')}"
+    parts = map_rows(
+        formatted.select("conv_id", "part", "is_whole", "text", "input_ids", "loss_mask"),
+        partial(_read_back, read_tokenizer(tokenizer_path)),
+        f"{conv_id}, part long, is_whole boolean, {_READ_BACK}",
     )
-    return of_whole.union(of_cut)
+    parts = stored(parts, "conversations")
+    cut = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    of_cut = map_rows(cut.drop("part", "is_whole"), _digest_parts, f"{conv_id}, {_READ_BACK}")
+    digests = parts.where("is_whole").drop("part", "is_whole").union(of_cut)
+    return digests.withColumnsRenamed({"said": "turns_sha256", "taught": "loss_sha256"})
+
+
+def _read_back(definition: str, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """What each part says and teaches: as digests if it is a whole conversation, and otherwise as text."""
+    tokenizer = None
+    for conv_id, part, is_whole, text, ids, mask in rows:
+        tokenizer = tokenizer or Tokenizer.from_str(definition)
+        turns, taught = parse(text), "".join(learned_texts(tokenizer, ids, mask))
+        said, loss_chars = "".join(f"{role}\n{content}\n" for role, content in turns), len(taught)
+        if is_whole:
+            said, taught = sha256(said.encode()).hexdigest(), sha256(taught.encode()).hexdigest()
+        yield conv_id, part, is_whole, len(turns), said, loss_chars, taught, len(text)
+
+
+def _digest_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, parts in groupby(rows, itemgetter(0)):
+        said, taught, counts = sha256(), sha256(), np.zeros(3, dtype=np.int64)
+        for _, n_turns, said_here, loss_chars, taught_here, formatted_chars in parts:
+            said.update(said_here.encode())
+            taught.update(taught_here.encode())
+            counts += n_turns, loss_chars, formatted_chars
+        n_turns, loss_chars, formatted_chars = counts.tolist()
+        yield conv_id, n_turns, said.hexdigest(), loss_chars, taught.hexdigest(), formatted_chars
 
 
 def _format(definition: str, loss_roles: frozenset[str], max_part_chars: int, rows: Iterator[tuple]) -> Iterator[tuple]:

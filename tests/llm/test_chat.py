@@ -35,7 +35,7 @@ def test_any_turns_come_back_and_the_mask_covers_exactly_the_assistant(encoder,
     assert parse(text.decode()) == turns
     assert text.count(b"<turn>") == text.count(b"</turn>") == len(turns) and b"<|endoftext|>" not in text
     ids = encoder.encode(pa.array([text]))[0]
-    learned = learned_texts(encoder, ids, loss_mask(encoder.byte_offsets(ids), spans))
+    learned = learned_texts(encoder.tokenizer, ids, loss_mask(encoder.byte_offsets(ids), spans))
     assert learned == [content for role, content in turns if role == "assistant" and content]
 
 
