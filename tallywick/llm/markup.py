@@ -13,7 +13,9 @@ _BLOCKS = frozenset(
     "td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = frozenset("iframe noembed noframes noscript script style svg template textarea title".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
+_UNSHOWN = _RAW_TEXT | frozenset("audio canvas object svg template video".split())
 _DOCUMENT = frozenset("body head html".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 _CLOSED_BY_SIBLING = {
@@ -37,9 +39,11 @@ _TOKEN = re.compile(
     r"<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
-_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in _UNSHOWN}
+_TAGS_OF = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])([^<>]*)>?", re.IGNORECASE) for tag in _UNSHOWN}
 # A class such as has-sidebar tells what is beside an element, not what it is.
 _LAYOUT_FLAG = re.compile(r"\b(?:has|no|with)[-_]\S*")
+# A class such as entry-header names the article's own title, not the head of the site.
+_OWN_HEADER = re.compile(r"\b(article|entry|post|story)[-_]*header\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A single digit belongs to a name such as col2. More digits number the page or the item.
 _FIRST_NAME = re.compile(r"[A-Za-z]+(?:\d(?!\d))?|\Z")
@@ -65,8 +69,8 @@ class Element:
 
 
 def parse_page(html: str) -> Element:
-    """Inline markup is dissolved into the text. Comments, scripts, styles and the title are left out."""
-    builder, position = _Builder(), 0
+    """Inline markup is dissolved into the text. Comments, scripts, styles, media and the title are left out."""
+    builder, position, unclosed = _Builder(), 0, set()
     while token := _TOKEN.search(html, position):
         if token.start() > position:
             builder.add_text(html[position : token.start()])
@@ -75,7 +79,7 @@ def parse_page(html: str) -> Element:
         tag = tag and tag.lower()
         if tag in _UNSHOWN:
             if not closes and not attributes.endswith("/"):
-                position = end.end() if (end := _ENDS[tag].search(html, position)) else len(html)
+                position = _end_of_unshown(tag, html, position, unclosed)
         elif closes:
             builder.close(tag)
         elif tag and tag not in _DOCUMENT:
@@ -85,6 +89,25 @@ def parse_page(html: str) -> Element:
     return builder.path[0]
 
 
+def _end_of_unshown(tag: str, html: str, position: int, unclosed: set[str]) -> int:
+    """Where the element that was opened just before ``position`` ends.
+
+    Unclosed raw text takes the rest of the page, as in a browser. Any other unclosed element is taken to be empty,
+    and its tag is added to ``unclosed`` so that the page is not searched to its end again.
+    """
+    depth = 1
+    for match in () if tag in unclosed else _TAGS_OF[tag].finditer(html, position):
+        closes, attributes = match.groups()
+        if closes:
+            depth -= 1
+        elif tag not in _RAW_TEXT and not attributes.endswith("/"):
+            depth += 1
+        if not depth:
+            return match.end()
+    unclosed.add(tag)
+    return len(html) if tag in _RAW_TEXT else position
+
+
 class _Builder:
     def __init__(self) -> None:
         self.path = [Element("body", "body")]
@@ -108,8 +131,9 @@ class _Builder:
             self._pending.append(" " if tag in ("br", "hr") else "")
             return
         self._in_link |= tag == "a" and "href" in attributes.lower()
-        name, is_furniture = _describe(attributes) if attributes else ("", False)
-        if tag not in _BLOCKS and not is_furniture:
+        name, is_furniture = _describe(tag, attributes) if attributes else ("", False)
+        # Within preformatted text, a class such as comment only colours source code.
+        if tag not in _BLOCKS and (not is_furniture or self.path[-1].tag == "pre"):
             return
         self.end_text()
         while (tag in _BLOCKS and self.path[-1].tag == "p") or self.path[-1].tag in _CLOSED_BY_SIBLING.get(tag, ()):
@@ -132,10 +156,14 @@ class _Builder:
                 return
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """The first word of the class, id or role, and whether the attributes mark the element as furniture or hide it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _LAYOUT_FLAG.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    # A heading's id is an anchor made of its own words, such as side-effects.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = _OWN_HEADER.sub(r"\1", _LAYOUT_FLAG.sub("", " ".join(values.get(name, "") for name in naming)))
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    if tag in _HEADINGS:
+        words.discard("header")
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
     return _FIRST_NAME.search(names)[0], is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
