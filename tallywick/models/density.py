@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import double_array, double_sql, quoted
@@ -183,10 +183,12 @@ def _dense_links(members: DataFrame, dense_cells: DataFrame, grid: _Grid) -> Dat
     pairs = left.join(dense_cells.select(*grid.cell, grid.box().alias("b")), grid.cell).select("radius", "a", "b")
     links = []
     while True:
-        linked = F.max(F.expr(grid.must_touch())).over(Window.partitionBy("radius", "a.node", "b.node"))
-        judged = checkpoint(pairs.where(grid.may_touch()).withColumn("linked", linked))
-        links.append(judged.where("linked").select("radius", "a.node", "b.node").toDF("radius", "a", "b"))
-        undecided = judged.where("NOT linked")
+        near = checkpoint(pairs.where(grid.may_touch()).selectExpr("*", "a.node AS a_node", "b.node AS b_node"))
+        # Two nodes can have very many pairs of boxes, so these are never brought together in one task.
+        linked = near.where(grid.must_touch()).select("radius", "a_node", "b_node").distinct()
+        links.append(linked.toDF("radius", "a", "b"))
+        judged = lookup_join(near, linked.withColumn("linked", F.lit(True)), linked.columns, "left")
+        undecided = judged.where("linked IS NULL")
         if not undecided.count():
             return reduce(DataFrame.union, links).distinct()
         boxes = undecided.selectExpr("radius", "explode(array(a, b)) AS parent").distinct()

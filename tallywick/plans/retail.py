@@ -29,6 +29,8 @@ __all__ = [
     "retail_top_customers",
 ]
 
+_MAP_SLICES = 16
+
 
 def _customer_country_totals(lines: DataFrame, amount: str) -> DataFrame:
     """Per customer, country and list of ``gaps``: all ``rows``, and the number and sales of the distinct ``lines``."""
@@ -121,17 +123,18 @@ def approximate_outlier_capping(spark: SparkSession, data_dir: str) -> DataFrame
 def customer_price_maps(spark: SparkSession, data_dir: str, threshold: float = 10.0, count: int = 2) -> DataFrame:
     """Map each customer's products to the last price paid, and pick the entries above a threshold and the dearest.
 
-    Lines are first reduced to one per customer and product, so a map never outgrows the product range.
+    Lines are first reduced to one per customer and product, and a customer's map is built in slices of the product
+    range, which spread over the tasks. Only the entries that the slices pick are brought together.
     """
     lines = read_table(spark, data_dir, "retail_lines").where(F.isnotnull("customer_id") & all_finite(["unit_price"]))
     recency = ["invoice_date", "invoice_no", "unit_price"]
     last = last_by_key(lines, ["customer_id", "stock_code"], recency, values=["unit_price"])
     prices = F.map_from_entries(F.collect_list(F.struct("stock_code", "unit_price")))
-    maps = last.groupBy("customer_id").agg(prices.alias("prices")).withColumn("top", top_entries("prices", count))
-    return maps.select(
-        "customer_id",
-        F.size("prices").alias("entries"),
-        F.sort_array(F.map_keys(entries_above("prices", threshold))).alias("codes_above"),
-        F.col("top.key").alias("top_codes"),
-        F.col("top.value").alias("top_prices"),
+    product_slice = F.pmod(F.xxhash64("stock_code"), F.lit(_MAP_SLICES))
+    maps = last.groupBy("customer_id", product_slice).agg(prices.alias("prices"))
+    picked = maps.groupBy("customer_id").agg(
+        F.sum(F.size("prices")).cast("int").alias("entries"),
+        F.sort_array(F.flatten(F.collect_list(F.map_keys(entries_above("prices", threshold))))).alias("codes_above"),
+        top_entries(F.map_from_entries(F.flatten(F.collect_list(top_entries("prices", count)))), count).alias("top"),
     )
+    return picked.selectExpr("* EXCEPT (top)", "top.key AS top_codes", "top.value AS top_prices")
