@@ -8,6 +8,7 @@ refined by Lloyd's iteration on all rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +24,14 @@ _RESTARTS = 8
 _MOST_ITERATIONS = 300
 
 
+class Segmentation(NamedTuple):
+    """Cluster centres, the number of rows nearest to each, and the summed squared distances of all rows to theirs."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    inertia: float
+
+
 def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum(np.subtract.outer(a, b) ** 2 for a, b in zip(x.T, centres.T))
 
@@ -36,14 +45,15 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _offset_sums(x: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
-    """Per centre, the weight of its rows and their summed offsets from it."""
+    """Per centre, the weight of its rows, their summed offsets from it and their summed squared distances."""
     nearest = _nearest(x, centres)
-    columns = [np.ones(len(x)), *(x - centres[nearest]).T]
+    offsets = x - centres[nearest]
+    columns = [np.ones(len(x)), *offsets.T, np.einsum("ij,ij->i", offsets, offsets)]
     return np.column_stack([np.bincount(nearest, column * weights, len(centres)) for column in columns])
 
 
 def _moves(sums: np.ndarray) -> np.ndarray:
-    return sums[:, 1:] / np.maximum(sums[:, :1], 1)
+    return sums[:, 1:-1] / np.maximum(sums[:, :1], 1)
 
 
 def _draw_candidates(blocks: Blocks, known: np.ndarray | None, *seed: int) -> np.ndarray:
@@ -83,8 +93,8 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
 
 def fit_kmeans(
     blocks: Blocks, counts: Sequence[int], tolerance: float = 1e-3, seed: int = 42, max_passes: int = _MOST_ITERATIONS
-) -> list[np.ndarray]:
-    """The centres for each cluster count, from blocks with the field ``key``.
+) -> list[Segmentation]:
+    """The segmentation for each cluster count, from blocks with the field ``key``. Its last pass measures it.
 
     Each centre lies within ``tolerance`` feature deviations of the mean of its rows. If that takes more than
     ``max_passes``, ``NotConverged`` is raised.
@@ -100,17 +110,18 @@ def fit_kmeans(
     summary, weights = (candidates + _moves(sums))[used], sums[used, 0]
     centres = [_best_start(summary, weights, k, np.random.default_rng([seed, k])) for k in counts]
 
-    moving, negligible = dict(enumerate(centres)), tolerance * spread.divisor
+    moving, measured, negligible = dict(enumerate(centres)), {}, tolerance * spread.divisor
     for _ in range(max_passes):
         if not moving:
             break
         totals = blocks.reduce(lambda block, now=moving: {i: _offset_sums(block.x, each) for i, each in now.items()})
         moves = {i: _moves(total) for i, total in totals.items()}
-        moving = {i: centres[i] + move for i, move in moves.items() if (np.abs(move) > negligible).any()}
-        centres = [moving.get(i, each) for i, each in enumerate(centres)]
+        for i, total in totals.items():
+            measured[i] = Segmentation(moving[i], total[:, 0].astype(np.int64), float(total[:, -1].sum()))
+        moving = {i: moving[i] + move for i, move in moves.items() if (np.abs(move) > negligible).any()}
     if moving:
         raise NotConverged(f"k-means did not settle in {max_passes} passes")
-    return centres
+    return [measured[i] for i in range(len(centres))]
 
 
 def with_clusters(df: DataFrame, features: Sequence[str], solutions: Sequence[np.ndarray]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.columns import number_at
 from tallywick.functions.numeric import all_finite
 from tallywick.models.density import dbscan, density_clusters
-from tallywick.models.kmeans import fit_kmeans, with_clusters
+from tallywick.models.kmeans import Segmentation, fit_kmeans, with_clusters
 from tallywick.models.linear import Scaling
 from tallywick.models.logistic import block_moments
 from tallywick.models.silhouette import mean_silhouette
@@ -26,7 +26,7 @@ from tallywick.operators.reshaping import stack_variants
 from tallywick.operators.scaling import MinMaxScaler, StandardScaler
 from tallywick.operators.splits import TEST, TRAIN, rows_of, with_holdout, with_holdout_and_folds
 from tallywick.plans.predictions import predict_and_report
-from tallywick.session import checkpoint, concurrently
+from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.tables import read_table
 
@@ -57,41 +57,35 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _points(spark, data_dir).where("flagged IN (0, 1)").withColumnRenamed("flagged", "label")
 
 
-def _segments(spark: SparkSession, data_dir: str, counts: Sequence[int]) -> tuple[dict[int, np.ndarray], DataFrame]:
-    """The centres for each ``k``, and every point once per ``k`` with its ``cluster`` and ``squared_distance``."""
+def _segments(spark: SparkSession, data_dir: str, counts: Sequence[int]) -> tuple[dict[int, Segmentation], DataFrame]:
+    """The segments for each ``k``, and every point once per ``k`` with its ``cluster`` and ``squared_distance``."""
     with Blocks(_points(spark, data_dir), HABITS, key=KEY) as blocks:
-        centres = fit_kmeans(blocks, counts, tolerance=0.004)
-    return dict(zip(counts, centres)), with_clusters(_points(spark, data_dir), HABITS, centres)
+        fits = fit_kmeans(blocks, counts, tolerance=0.004)
+    return dict(zip(counts, fits)), with_clusters(_points(spark, data_dir), HABITS, [fit.centres for fit in fits])
 
 
 def driver_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 3) -> DataFrame:
     """Segment the fleet into ``k`` groups by k-means on the raw features; report the inertia and the silhouette."""
-    centres, points = _segments(spark, data_dir, [k])
+    fits, points = _segments(spark, data_dir, [k])
     JobOutput(spark, "driver_kmeans", output_dir).report(
-        inertia=lambda: points.agg(F.sum("squared_distance")).first()[0],
+        inertia=fits[k].inertia,
         silhouette=lambda: mean_silhouette(points, HABITS, "cluster", ["k"]).first().silhouette,
     )
-    distance, speed = (number_at(values, "cluster") for values in centres[k].T)
+    distance, speed = (number_at(values, "cluster") for values in fits[k].centres.T)
     return points.select(KEY, "cluster", distance.alias("centre_dist"), speed.alias("centre_speed"), "squared_distance")
 
 
 def driver_choose_k(spark: SparkSession, data_dir: str, most_clusters: int = 10) -> DataFrame:
     """Run k-means for every count from one up, and choose the count with the best silhouette."""
-    centres, points = _segments(spark, data_dir, range(1, most_clusters + 1))
-    totals, silhouettes = concurrently(
-        spark,
-        points.groupBy("k", "cluster").agg(F.count("*").alias("size"), F.sum("squared_distance").alias("cost")).collect,
-        lambda: dict(mean_silhouette(points.where("k > 1"), HABITS, "cluster", ["k"]).collect()),
-    )
-    sizes = {(row.k, row.cluster): row.size for row in totals}
-    inertia = {k: sum(row.cost for row in totals if row.k == k) for k in centres}
-    chosen = best_position(np.array([silhouettes.get(k) for k in centres], dtype=float))
+    fits, points = _segments(spark, data_dir, range(1, most_clusters + 1))
+    silhouettes = dict(mean_silhouette(points.where("k > 1"), HABITS, "cluster", ["k"]).collect())
+    chosen = best_position(np.array([silhouettes.get(k) for k in fits], dtype=float))
     return local_frame(
         spark,
         [
-            (k, cluster, *centre, sizes.get((k, cluster), 0), inertia[k], silhouettes.get(k), position == chosen)
-            for position, k in enumerate(centres)
-            for cluster, centre in enumerate(centres[k])
+            (k, cluster, *centre, int(fit.sizes[cluster]), fit.inertia, silhouettes.get(k), position == chosen)
+            for position, (k, fit) in enumerate(fits.items())
+            for cluster, centre in enumerate(fit.centres)
         ],
         "k int, cluster int, centre_dist double, centre_speed double, size bigint, inertia double, "
         "silhouette double, chosen boolean",

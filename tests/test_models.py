@@ -289,7 +289,16 @@ def test_kmeans_finds_rare_far_points_among_many_copies(spark):
     x = np.repeat([[0.0, 0, 0], [1, 0, 0], [500, 0, 0]], [500, 399, 1], axis=0)
     with Blocks(table(spark, x), NAMES, key="key") as packed:
         three, four = fit_kmeans(packed, [3, 4])
-    assert sorted(three[:, 0]) == [0, 1, 500] == sorted(set(four[:, 0])) and len(four) == 4
+    assert sorted(three.centres[:, 0]) == [0, 1, 500] == sorted(set(four.centres[:, 0])) and len(four.centres) == 4
+    assert sorted(three.sizes) == [1, 399, 500] and sorted(four.sizes) == [0, 1, 399, 500]
+    assert three.inertia == four.inertia == 0
+
+
+def test_kmeans_measures_the_centres_that_it_returns(blocks):
+    for fit in fit_kmeans(blocks, [1, 2, 5], tolerance=0.05):
+        distances = ((X[:, None] - fit.centres) ** 2).sum(axis=2)
+        assert fit.sizes.tolist() == np.bincount(distances.argmin(axis=1)).tolist()
+        assert_allclose(fit.inertia, distances.min(axis=1).sum())
 
 
 def test_components_of_graphs_too_large_for_one_task(spark):
