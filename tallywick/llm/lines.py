@@ -42,7 +42,7 @@ def drop_repeated_lines(
 def strip_host_boilerplate(
     docs: DataFrame,
     max_documents: int = 5,
-    max_host_share: float = 0.001,
+    max_host_share: float = 0.0,
     max_dropped_share: float = 0.5,
     min_chars_left: int = 50,
     id_column: str = "doc_id",
@@ -51,10 +51,11 @@ def strip_host_boilerplate(
 ) -> DataFrame:
     """Remove the lines that a host repeats across its documents, and mark documents that have little else.
 
-    A line goes if more than ``max_documents`` documents of its host hold it, and these are more than
-    ``max_host_share`` of the host's documents. Lines are compared without regard to case, spacing and the values
-    of digits. Adds ``n_lines``, ``n_dropped``, ``dropped_chars`` and ``depleted``, which is true if more than
-    ``max_dropped_share`` of the characters went or fewer than ``min_chars_left`` remain.
+    A line goes if more than ``max_documents`` documents of its host hold it, however large the host is. If
+    ``max_host_share`` is given, these must also be more than that share of the host's documents. Lines are compared
+    without regard to case, spacing and the values of digits. Adds ``n_lines``, ``n_dropped``, ``dropped_chars`` and
+    ``depleted``, which is true if more than ``max_dropped_share`` of the characters went or fewer than
+    ``min_chars_left`` remain.
 
     A null or empty text is one empty line and is depleted. Blank lines stay. The null host is a host of its own.
     Every row is returned, but rows that share an id, null included, count as one document.
@@ -62,13 +63,14 @@ def strip_host_boilerplate(
     key = row_key(id_column, text_column, host_column, as_column(host_column).isNull())
     texts = docs.select(key.alias("key"), as_column(host_column).alias("host"), text_of(text_column).alias("text"))
     lines, by = _hashed_lines(texts, _loose_key, 1), ["host", *_LINE]
-    ids = docs.select(as_column(host_column).alias("host"), F.struct(as_column(id_column).alias("id")).alias("key"))
-    hosts = _documents_per(ids, ["host"]).withColumnRenamed("documents", "host_documents")
     repeated = stored(_documents_per(lines, by).where(F.col("documents") > max_documents), "repeated-lines")
-    repeated = lookup_join(repeated, hosts, ["host"], null_safe=True)
-    boilerplate = repeated.where(F.col("documents") > max_host_share * F.col("host_documents")).select(by)
+    if max_host_share:
+        ids = texts.select("host", F.struct("key.id").alias("key"))
+        hosts = _documents_per(ids, ["host"]).withColumnRenamed("documents", "host_documents")
+        repeated = lookup_join(repeated, hosts, ["host"], null_safe=True)
+        repeated = repeated.where(F.col("documents") > max_host_share * F.col("host_documents"))
     dropped = (
-        lookup_join(lines, boilerplate, by, null_safe=True)
+        lookup_join(lines, repeated.select(by), by, null_safe=True)
         .groupBy("key")
         .agg(F.collect_set(F.struct("position", "chars")).alias("lines"))
         .selectExpr("key", "lines.position AS positions", "aggregate(lines.chars, 0L, (n, c) -> n + c + 1) AS chars")

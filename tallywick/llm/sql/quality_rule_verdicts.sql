@@ -1,7 +1,6 @@
 WITH docs AS (
     SELECT doc_id, source, coalesce(text, '') AS text,
-        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        count(*) OVER (PARTITION BY source) AS host_documents
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM docs
@@ -16,9 +15,9 @@ WITH docs AS (
     GROUP BY doc_id
 ), lines AS (
     SELECT *, lower(regexp_replace(trim(regexp_replace(line, '[\x20\x09-\x0D]+', ' ', 'g'), ' '), '[0-9]+', '0', 'g')) AS key
-    FROM (SELECT doc_id, source, host_documents, unnest(string_split(text, chr(10))) AS line FROM docs)
+    FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM docs)
 ), judged AS (
-    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, key) > greatest(5, 0.001 * host_documents) AS dropped
+    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, key) > 5 AS dropped
     FROM lines
     WHERE key <> ''
 ), by_line AS (

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import duckdb
+
+from tallywick.llm.jobs import equivalent_sql, quality_rule_verdicts
 from tallywick.llm.lines import drop_repeated_lines, strip_host_boilerplate
 from tallywick.llm.text_measures import MEASURES, is_short_or_repetitive, with_text_measures
 from tests.llm.texts import prose, table, tuples, with_clashes
@@ -66,6 +69,20 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert tuples(result.where("n_dropped > 0"), "doc_id") == [(10,), (11,), (12,)]
 
 
+def test_a_large_host_has_the_same_line_limit_as_a_small_one(spark, tmp_path):
+    texts = [prose(1, 80)] * 10 + [prose(2, 80)] * 6 + [prose(3, 80)] * 5
+    texts += [""] * (20_000 - len(texts))
+    docs = table(spark, [(number, text, "big") for number, text in enumerate(texts)], HOSTED)
+    docs = docs.selectExpr("*", "'en' AS lang", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(number, int(number < 16), 16 <= number < 21) for number in range(20_000)]
+    assert tuples(quality_rule_verdicts(spark, str(tmp_path)), "doc_id", "n_dropped", "kept") == expected
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow())
+        verdicts = database.sql(equivalent_sql("quality_rule_verdicts"))
+        assert sorted(verdicts.select("doc_id, n_dropped, kept").fetchall()) == expected
+
+
 def test_text_measures_worked_by_hand(spark):
     rows = [(1, "a b c d a b c"), (2, "x x x x"), (3, "é|#\n \né|#\n \né|# \n<\xa0>"), (4, None), (4, "")]
     rows += [(None, "a b"), (5, " ".join(map(str, range(200_000))))]
