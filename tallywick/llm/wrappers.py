@@ -122,6 +122,26 @@ def generalise(left: Term, right: Term) -> Term:
     )
 
 
+def text_places(expression: Term) -> Iterator[tuple[int, Term]]:
+    """Each text term with a hash of its place, by which pages are matched without a wrapper that covers them all.
+
+    A place is the path of labels from the root, each with its rank among the neighbours of that label. Groups are
+    no part of it, so a sequence has the same places whether or not a page repeats it.
+    """
+    pending = [(0, expression)]
+    while pending:
+        place, term = pending.pop()
+        if term.texts:
+            yield place, term
+        inside, ranks = list(reversed(term.body)), {}
+        while inside:
+            if (inner := inside.pop()).tag == _GROUP:
+                inside.extend(reversed(inner.body))
+            else:
+                rank = ranks[inner.label] = ranks.get(inner.label, 0) + 1
+                pending.append((xxh3_64_intdigest(f"{place} {rank} {inner.label}".encode()) >> 1, inner))
+
+
 def _align(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
     result, i, j = [], 0, 0
     while i < len(left) and j < len(right):
