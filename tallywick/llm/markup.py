@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -34,7 +36,6 @@ _FURNITURE_WORDS = frozenset(
     "subscribe toolbar widget".split()
 )
 
-_MAX_DEPTH = 60
 _TOKEN = re.compile(
     r"<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)", re.DOTALL
 )
@@ -67,6 +68,14 @@ class Element:
     is_furniture: bool = False
     children: list[Element | Text] = field(default_factory=list)
 
+    def walk(self) -> Iterator[Element | Text]:
+        """Each node before those inside it, from the end of the page to its start."""
+        pending: list[Element | Text] = [self]
+        while pending:
+            yield (node := pending.pop())
+            if isinstance(node, Element):
+                pending.extend(node.children)
+
 
 def parse_page(html: str) -> Element:
     """Inline markup is dissolved into the text. Comments, scripts, styles, media and the title are left out."""
@@ -111,6 +120,7 @@ def _end_of_unshown(tag: str, html: str, position: int, unclosed: set[str]) -> i
 class _Builder:
     def __init__(self) -> None:
         self.path = [Element("body", "body")]
+        self._open: dict[str, int] = defaultdict(int)
         self._pending: list[str] = []
         self._link_chars = 0
         self._in_link = False
@@ -137,23 +147,26 @@ class _Builder:
             return
         self.end_text()
         while (tag in _BLOCKS and self.path[-1].tag == "p") or self.path[-1].tag in _CLOSED_BY_SIBLING.get(tag, ()):
-            self.path.pop()
-        if len(self.path) < _MAX_DEPTH:
-            is_furniture |= tag in _FURNITURE_TAGS
-            element = Element(tag, f"{'!' * is_furniture}{tag}.{name}", is_furniture)
-            self.path[-1].children.append(element)
-            self.path.append(element)
+            self._pop()
+        is_furniture |= tag in _FURNITURE_TAGS
+        element = Element(tag, f"{'!' * is_furniture}{tag}.{name}", is_furniture)
+        self.path[-1].children.append(element)
+        self.path.append(element)
+        self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         self._in_link &= tag != "a"
         if tag in _BLOCKS:
             self.end_text()
-        for depth in range(len(self.path) - 1, 0, -1):
-            if self.path[depth].tag == tag:
-                self.end_text()
-                self._in_link &= tag not in _BLOCKS
-                del self.path[depth:]
-                return
+        if self._open[tag]:
+            self.end_text()
+            self._in_link &= tag not in _BLOCKS
+            while self.path[-1].tag != tag:
+                self._pop()
+            self._pop()
+
+    def _pop(self) -> None:
+        self._open[self.path.pop().tag] -= 1
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool]:

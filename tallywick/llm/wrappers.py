@@ -2,6 +2,7 @@
 
 A page becomes an expression by folding its repeats into groups. Two expressions are aligned from left to right.
 Where texts differ the result has a slot, and where tags differ it has a repeated or an optional group.
+Broken pages nest to any depth, so trees are walked with stacks and not by recursion.
 """
 
 from __future__ import annotations
@@ -65,61 +66,67 @@ class Term:
     blocks: list[int] | None = None
 
     def __str__(self) -> str:
-        if self.texts:
-            inner = "CONSTANT" if self.texts.is_constant else "SLOT"
-        else:
-            inner = " ".join(map(str, self.body))
-            inner = inner if self.tag == _GROUP else f"<{self.tag}>{inner}</{self.tag}>"
-        mark = ("", "?", "+", "*")[self.is_optional + 2 * self.is_repeated]
-        return f"({inner}){mark}" if mark else inner
+        written: list[str] = []
+        for term in reversed(list(self.walk())):
+            if term.texts:
+                inner = "CONSTANT" if term.texts.is_constant else "SLOT"
+            else:
+                inner = " ".join(take_last(written, len(term.body)))
+                inner = inner if term.tag == _GROUP else f"<{term.tag}>{inner}</{term.tag}>"
+            mark = ("", "?", "+", "*")[term.is_optional + 2 * term.is_repeated]
+            written.append(f"({inner}){mark}" if mark else inner)
+        return written[0]
 
     def walk(self) -> Iterator[Term]:
+        """Each term before those inside it, from right to left. Reversed, each term follows its whole body."""
         pending = [self]
         while pending:
             yield (term := pending.pop())
             pending.extend(term.body)
 
     def to_json(self) -> str:
-        return json.dumps(self, default=_fields, separators=(",", ":"))
+        return json.dumps(list(map(_fields, self.walk())), separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Term:
-        def build(tag: str, label: str, body: list, texts: list | None, *flags: bool) -> Term:
-            return cls(tag, label, [build(*term) for term in body], texts and Texts(*texts), *flags)
+        built: list[Term] = []
+        for tag, label, size, texts, *flags in reversed(json.loads(text)):
+            built.append(cls(tag, label, take_last(built, size), texts and Texts(*texts), *flags))
+        return built[0]
+
 
-        return build(*json.loads(text))
+def take_last(stack: list, count: int) -> list:
+    """Remove the last ``count`` items and return them in their order."""
+    start = len(stack) - count
+    taken = stack[start:]
+    del stack[start:]
+    return taken
 
 
 def page_expression(page: Element) -> tuple[Term, list[str]]:
     """The expression that fits only this page and others with more or fewer repeats, and the page's texts."""
     blocks: list[str] = []
+    built: list[Term] = []
     page_hash = xxh3_64_intdigest("\n".join(_own_texts(page)).encode())
-
-    def convert(node: Element | Text) -> Term:
+    for node in reversed(list(page.walk())):
         if isinstance(node, Element):
-            return Term(node.tag, node.label, _fold(list(map(convert, node.children))), None, node.is_furniture)
-        blocks.append(node.text)
-        texts = Texts(1, len(node.text), node.link_chars, xxh3_64_intdigest(node.text.encode()), page_hash)
-        return Term(_TEXT, _TEXT, texts=texts, blocks=[len(blocks) - 1])
-
-    return convert(page), blocks
+            body = _fold(take_last(built, len(node.children)))
+            built.append(Term(node.tag, node.label, body, None, node.is_furniture))
+        else:
+            texts = Texts(1, len(node.text), node.link_chars, xxh3_64_intdigest(node.text.encode()), page_hash)
+            built.append(Term(_TEXT, _TEXT, texts=texts, blocks=[len(blocks)]))
+            blocks.append(node.text)
+    return built[0], blocks
 
 
 def generalise(left: Term, right: Term) -> Term:
     """The expression that covers two terms of the same label. The blocks of both move into it."""
-    blocks = left.blocks or right.blocks
-    if left.blocks and right.blocks:
-        blocks.extend(right.blocks)
-    return Term(
-        left.tag,
-        left.label,
-        () if left.texts else _align(left.body, right.body),
-        left.texts and left.texts.plus(right.texts),
-        left.is_furniture,
-        left.is_optional or right.is_optional,
-        left.is_repeated or right.is_repeated,
-        blocks,
-    )
+    unaligned: list[tuple[Term, Term, Term]] = []
+    result = _merge(left, right, unaligned)
+    while unaligned:
+        merged, left, right = unaligned.pop()
+        merged.body = _align(left.body, right.body, unaligned)
+    return result
 
 
 def text_places(expression: Term) -> Iterator[tuple[int, Term]]:
@@ -142,17 +149,37 @@ def text_places(expression: Term) -> Iterator[tuple[int, Term]]:
                 pending.append((xxh3_64_intdigest(f"{place} {rank} {inner.label}".encode()) >> 1, inner))
 
 
-def _align(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
+def _merge(left: Term, right: Term, unaligned: list[tuple[Term, Term, Term]]) -> Term:
+    """One term for two, as yet without a body. It is listed in ``unaligned`` if it needs one."""
+    blocks = left.blocks or right.blocks
+    if left.blocks and right.blocks:
+        blocks.extend(right.blocks)
+    merged = Term(
+        left.tag,
+        left.label,
+        (),
+        left.texts and left.texts.plus(right.texts),
+        left.is_furniture,
+        left.is_optional or right.is_optional,
+        left.is_repeated or right.is_repeated,
+        blocks,
+    )
+    if not left.texts:
+        unaligned.append((merged, left, right))
+    return merged
+
+
+def _align(left: Sequence[Term], right: Sequence[Term], unaligned: list[tuple[Term, Term, Term]]) -> list[Term]:
     result, i, j = [], 0, 0
     while i < len(left) and j < len(right):
         if left[i].label == right[j].label:
-            result.append(generalise(left[i], right[j]))
+            result.append(_merge(left[i], right[j], unaligned))
             i, j = i + 1, j + 1
         elif once := _one_round(left[i], right, j):
-            result.append(generalise(left[i], once))
+            result.append(_merge(left[i], once, unaligned))
             i, j = i + 1, j + len(once.body)
         elif once := _one_round(right[j], left, i):
-            result.append(generalise(once, right[j]))
+            result.append(_merge(once, right[j], unaligned))
             i, j = i + len(once.body), j + 1
         elif _distance(left, i, right[j]) <= _distance(right, j, left[i]):
             result.append(_optional(left[i]))
@@ -214,13 +241,14 @@ def _optional(term: Term) -> Term:
 
 
 def _fields(term: Term) -> list:
-    return [term.tag, term.label, term.body, term.texts, term.is_furniture, term.is_optional, term.is_repeated]
+    return [term.tag, term.label, len(term.body), term.texts, term.is_furniture, term.is_optional, term.is_repeated]
 
 
 def _own_texts(page: Element) -> Iterator[str]:
     """The texts by which copies of a page are known. Their menus and adverts may differ."""
-    for node in page.children:
-        if isinstance(node, Element):
-            yield from () if node.is_furniture else _own_texts(node)
+    pending: list[Element | Text] = [page]
+    while pending:
+        if isinstance(node := pending.pop(), Element):
+            pending.extend(() if node.is_furniture else reversed(node.children))
         elif 2 * node.link_chars <= len(node.text):
             yield node.text
