@@ -36,8 +36,8 @@ class BenchmarkSearch:
     The items travel to the documents, which are not shuffled. A benchmark of more than ``shard_bytes`` of text is
     measured first and split into shards of about that size, each of which takes one pass over the documents.
 
-    Null and empty items and documents match nothing. An item of fewer than ``shingle_words`` words is found only
-    in a document that says nothing else. Repeated items are reported once.
+    Null and empty items and documents match nothing. An item of fewer than ``shingle_words`` words is one shingle
+    of its own length, and is found wherever a document has all its words in a row. Repeated items are reported once.
     """
 
     threshold: float = 0.8
@@ -91,12 +91,19 @@ class _Partition:
 
 
 class _Index:
-    """The size partitions of one shard of items."""
+    """The size partitions of one shard of items. Items shorter than a shingle are looked up exactly, by length."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, settings: BenchmarkSearch):
         self.ids, self.settings = ids, settings
-        self.shingles = tally(shingles(Words.normalised(texts).hashes, settings.shingle_words))[0]
-        sizes = self.shingles.lengths()
+        words = Words.normalised(texts).hashes
+        lengths = words.lengths()
+        self.short = {}
+        for length in np.unique(lengths[(lengths > 0) & (lengths < settings.shingle_words)]).tolist():
+            items, whole = np.flatnonzero(lengths == length), shingles(words, length)
+            hashes = whole.values[whole.offsets[items]]
+            self.short[length] = np.sort(hashes), items[np.argsort(hashes)]
+        self.shingles = tally(shingles(words, settings.shingle_words))[0]
+        sizes = np.where(lengths < settings.shingle_words, 0, self.shingles.lengths())
         widths = 1 << np.ceil(np.log2(np.maximum(sizes, _NARROWEST_WINDOW))).astype(np.int64)
         self.partitions = [
             self._partition(int(width), np.flatnonzero((widths == width) & (sizes > 0)))
@@ -118,18 +125,29 @@ class _Index:
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it contains."""
-        stream = shingles(Words.normalised(texts).hashes, self.settings.shingle_words)
-        pairs = np.unique(np.concatenate([np.empty(0, np.int64), *self._candidates(stream)]))
+        words = Words.normalised(texts).hashes
+        stream = shingles(words, self.settings.shingle_words)
+        quoted = np.concatenate([np.empty(0, np.int64), *self._quoted(words)])
+        pairs = np.unique(np.concatenate([quoted, *self._candidates(stream)]))
         rows, items = np.divmod(pairs, max(len(self.ids), 1))
         bounds, containment = np.searchsorted(rows, np.arange(len(texts) + 1)), np.zeros(len(pairs))
         for row in np.unique(rows):
             own = slice(bounds[row], bounds[row + 1])
             containment[own] = self._containment(items[own], np.sort(stream[row]))
+        containment[pairs.searchsorted(quoted)] = 1
         found = containment >= self.settings.threshold
         columns = [self.ids.take(items[found]), containment[found]]
         leaks = pa.StructArray.from_arrays(columns, ["item_id", "containment"])
         return pa.ListArray.from_arrays(np.searchsorted(rows[found], np.arange(len(texts) + 1)).astype(np.int32), leaks)
 
+    def _quoted(self, words: Ragged) -> Iterator[np.ndarray]:
+        """Pairs of text and short item, each as one number, where the text has the item's words in a row."""
+        for length, (hashes, items) in self.short.items():
+            held = tally(shingles(words, length))[0]
+            firsts = hashes.searchsorted(held.values)
+            counts = hashes.searchsorted(held.values, "right") - firsts
+            yield held.owners().repeat(counts) * len(self.ids) + items[ranges(firsts, counts)]
+
     def _candidates(self, stream: Ragged) -> Iterator[np.ndarray]:
         """Pairs of text and item, each as one number, where a window and the item have the same minimum of a hash.
 

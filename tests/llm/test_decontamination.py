@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallywick.llm.decontamination import BenchmarkSearch
-from tests.llm.texts import edited, plain_shingles, prose, table, tuples, with_clashes
+from tests.llm.texts import edited, plain_shingles, plain_words, prose, table, tuples, with_clashes
 
 ITEMS = "item_id long, text string"
 
@@ -33,12 +33,28 @@ def test_search_finds_what_comparing_all_pairs_finds(spark, shard_bytes):
     assert 41 < sum(bool(leaks) for _, leaks in expected) < 100
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
+def test_short_items_are_found_inside_longer_documents(spark, shard_bytes):
+    items = [prose(number, size) for number, size in enumerate([1, 2, 3, 4, 5] * 2)] + ["red fox", "Red, fox!"]
+    texts = [f"{prose(100 + number, 9 * number)} {item.upper()}, {prose(200, 9)}" for number, item in enumerate(items)]
+    texts += ["ends in red", "fox begins", "red", "", "red foxes", "fox red", "red fox " * 3, *items]
+    wanted = [tuple(plain_words(item)) for item in items]
+    expected = [
+        (doc_id, [(number, 1.0) for number, item in enumerate(wanted) if item in plain_shingles(text, len(item))])
+        for doc_id, text in enumerate(texts)
+    ]
+    search = BenchmarkSearch(shard_bytes=shard_bytes)
+    marked = search.mark(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS))
+    assert [(doc_id, list(map(tuple, leaks))) for doc_id, leaks in tuples(marked, "doc_id", "leaks")] == expected
+
+
 def test_dropping_leaks_leaves_odd_rows_alone(spark):
     item = prose(1, 20)
     items = table(spark, [(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "ba ce")], ITEMS)
     head, tail = item[:40], item[40:]
-    clean = [(None, "di ba ce fo gu ki"), (1, None), (2, ""), (3, head), (3, head), (4, tail)]
-    docs = with_clashes(table(spark, [*clean, (None, item), (3, f"so {item}"), (5, "Ba, ce!")]), "leaks", "_leaks")
+    clean = [(None, "di ba fo ce gu ki"), (1, None), (2, ""), (3, head), (3, head), (4, tail)]
+    leaking = [(None, item), (3, f"so {item}"), (5, "Ba, ce!"), (None, "di ba ce fo gu ki")]
+    docs = with_clashes(table(spark, [*clean, *leaking]), "leaks", "_leaks")
     kept = BenchmarkSearch().drop(docs, items)
     assert kept.columns == docs.columns and tuples(kept) == [(*row, "leaks", "_leaks") for row in clean]
 
