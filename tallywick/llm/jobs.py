@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 from tallywick.llm.chat import format_conversations
 from tallywick.llm.decontamination import BenchmarkSearch
 from tallywick.llm.extraction import extract_main_text
+from tallywick.llm.filter_audit import (
+    LaterCopy,
+    RemovalGame,
+    has_few_distinct_words,
+    has_few_words,
+    has_many_capitals,
+    has_symbols,
+)
+from tallywick.llm.hard_negatives import HardNegativeMiner
 from tallywick.llm.lines import drop_repeated_lines, strip_host_boilerplate
 from tallywick.llm.near_duplicates import NearDuplicates
 from tallywick.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from tallywick.llm.quality import CompressionClassifier
+from tallywick.llm.substrings import RepeatedPassages
 from tallywick.llm.tables import read_corpus_table
 from tallywick.llm.text_measures import MEASURES, is_short_or_repetitive, with_text_measures
 from tallywick.llm.toxicity import ToxicSpanTagger
@@ -24,7 +34,9 @@ from tallywick.session import new_folder, stored
 
 __all__ = [
     "benchmark_leaks",
+    "filter_order_audit",
     "formatted_conversations",
+    "hard_negative_triples",
     "near_duplicate_classes",
     "packed_piece_places",
     "packed_sequences",
@@ -33,9 +45,11 @@ __all__ = [
     "quality_rule_verdicts",
     "quality_scores",
     "repeated_line_removal",
+    "repeated_passage_removal",
     "toxicity_scores",
 ]
 
+ANCHORS = "vec_id % 100 = 0"
 END_OF_DOCUMENT_ID = 2
 # The number of folds, and the fold whose labels are never learned from.
 QUALITY_HOLDOUT = 3, 1
@@ -126,6 +140,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_spans")
 
 
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each source what five filters remove in each of their 120 orders, and each filter's share of it.
+
+    A rejects short texts, B repetitive ones, C those with many capitals, D those with symbols and E later copies.
+    """
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    filters = {
+        "A": has_few_words("text"),
+        "B": has_few_distinct_words("text"),
+        "C": has_many_capitals("text"),
+        "D": has_symbols("text"),
+        "E": LaterCopy("text"),
+    }
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return RemovalGame.of(docs, filters, "source", labels, marks).steps(separator="")
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str, anchors: str = ANCHORS) -> DataFrame:
+    """For each anchor and its five best positives, find the five negatives that score closest below the positive.
+
+    ``anchors`` is the SQL condition that picks the anchors. All rows are searched.
+    """
+    return HardNegativeMiner().mine(read_corpus_table(spark, data_dir, "embeddings"), F.expr(anchors))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of twenty or more words that has occurred before; give counts and a digest of the rest."""
+    cleaned = RepeatedPassages().remove(read_corpus_table(spark, data_dir, "documents"))
+    kept = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def fit_quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
     """The classifier for ``docs`` from those labels in the data folder that are not held out."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")

@@ -30,10 +30,22 @@ def rough_dir(data_dir, tmp_path_factory):
         rows.loc[::3, text] = rows[text][7]
         rows.loc[1::40, text], rows.loc[2::40, text], rows.loc[::11, other] = None, "", None
         pq.write_table(pa.Table.from_pandas(rows), folder / f"{name}.parquet")
+    for name in ("embeddings", "labels"):
+        (folder / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
     return folder
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_line_removal, jobs.page_archive_audit, jobs.quality_rule_verdicts])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.filter_order_audit,
+        jobs.hard_negative_triples,
+        jobs.page_archive_audit,
+        jobs.quality_rule_verdicts,
+        jobs.repeated_line_removal,
+        jobs.repeated_passage_removal,
+    ],
+)
 def test_jobs_agree_with_their_sql(spark, rough_dir, job):
     assert_same_rows(job(spark, rough_dir).toArrow(), run_duckdb(rough_dir, jobs.equivalent_sql(job.__name__)))
 
