@@ -11,7 +11,7 @@ from typing import Any
 
 from tallywick.jobs import all_jobs
 from tallywick.session import build_session
-from tallywick.sources.outputs import JobOutput
+from tallywick.sources.outputs import RESULT, JobOutput
 
 
 def _option(text: str) -> tuple[str, Any]:
@@ -62,7 +62,7 @@ def main(
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallywick").setLevel(logging.INFO)
     spark = build_session(options.job, options.master)
-    JobOutput(spark, options.job, options.output).table("result", job(spark, options.input, **parameters))
+    JobOutput(spark, options.job, options.output).table(RESULT, job(spark, options.input, **parameters))
 
 
 if __name__ == "__main__":

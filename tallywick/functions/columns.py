@@ -36,6 +36,11 @@ def double_sql(value: float | None) -> str:
     return f"double('{float(value)!r}')"
 
 
+def text_sql(text: str) -> str:
+    """SQL text for exactly this string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double_array(values: Iterable[float | None]) -> Column:
     """A literal array of doubles."""
     return F.expr(f"cast(array({', '.join(map(double_sql, values))}) AS array<double>)")

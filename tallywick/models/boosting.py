@@ -1,24 +1,28 @@
 """Gradient-boosted trees on the log loss, with penalised leaves and row sampling.
 
 Splits and leaves use first and second derivatives (Chen and Guestrin, 2016); sampling by gradient follows Ke et
-al. (2017). Boosting is sequential, so the number of passes decides its speed. A pass therefore gathers joint
-histograms of the features that a path through the next levels could test, which settles two or three levels of
-the tree at once and gives the same tree as a pass per level.
+al. (2017). Boosting is sequential, so on a small table the number of passes decides its speed. There a pass gathers
+joint histograms of the features that a path through the next levels could test, which settles two or three levels at
+once. Large and wide tables, and trees that grow best leaf first, take the linear histograms of ``leafwise``. Both
+ways give the same trees.
 
-The binned features are written once. Each row's margin is a cached column that Spark derives from them and the
-trees so far, so there is no state to save and none to lose.
+The binned features are written once. Each row's margin is a checkpointed column to which only the newest trees are
+added, so the work on margins is linear in the number of trees.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import product
 from string import ascii_lowercase
 
 import numpy as np
 
+from tallywick.models.bundling import BundledBinning, Layout
+from tallywick.models.leafwise import LeafGrower, occupied_cells
 from tallywick.models.newton import RowWeights
 from tallywick.models.trees import Binning, Tree
 from tallywick.operators.blocks import Block, Blocks, row_uniforms
@@ -26,10 +30,14 @@ from tallywick.operators.blocks import Block, Blocks, row_uniforms
 # Derivatives are whole multiples of this. Sums over billions of rows are then exact, whatever their order.
 _GRAIN = 2.0**-20
 
-# The cached margins are derived anew after this many trees. Until then, each pass applies the newer trees itself.
+# The saved margins take in the newest trees once these are so many. Until then, each pass applies them itself.
 _REPLAYED_TREES = 8
 _GRADIENT_BINS = 4_096
 
+# Beyond so many joint histograms per node, or so many updates of them per pass, saving passes no longer pays.
+_MOST_JOINTS = 128
+_MOST_JOINT_UPDATES = 20_000_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -37,12 +45,14 @@ class Boosting:
 
     Each tree sees about ``row_share`` of the ``rows``, drawn at random. With ``top_share`` it also sees that share
     with the largest gradients; the drawn rows then come from the others and are weighted up to stand for them.
-    ``levels_per_pass`` does not change the trees. Set it to 1 for tables with more than a few dozen features.
+    With ``max_leaves``, a tree keeps splitting whichever leaf gains most until it has so many; ``max_depth`` may then
+    be ``None``. ``levels_per_pass`` is an upper limit that does not change the trees.
     """
 
     stages: int = 100
     rate: float = 0.1
-    max_depth: int = 6
+    max_depth: int | None = 6
+    max_leaves: int | None = None
     l1: float = 0.0
     l2: float = 0.0
     min_hessian: float = 1.0
@@ -53,6 +63,22 @@ class Boosting:
     seed: int = 42
     levels_per_pass: int = 2
 
+    def leaf_value(self, sums: np.ndarray) -> np.ndarray:
+        """Here and in ``gains``, the last axis holds the summed first and second derivative."""
+        return -self.rate * self._pull(sums) / np.maximum(sums[..., 1] + self.l2, _GRAIN)
+
+    def gains(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What each split into these two sides gains; 0 if that is nothing or a side is too light."""
+        gains = self._score(left) + self._score(right) - self._score(left + right)
+        allowed = np.minimum(left[..., 1], right[..., 1]) >= max(self.min_hessian, _GRAIN)
+        return np.where(allowed & (gains > _GRAIN), gains, 0.0)
+
+    def _pull(self, sums: np.ndarray) -> np.ndarray:
+        return np.sign(sums[..., 0]) * np.maximum(np.abs(sums[..., 0]) - self.l1, 0)
+
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        return self._pull(sums) ** 2 / np.maximum(sums[..., 1] + self.l2, _GRAIN)
+
 
 def _logistic(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
@@ -60,7 +86,7 @@ def _logistic(margin: np.ndarray) -> np.ndarray:
 
 @dataclass(eq=False)
 class BoostedTrees:
-    binning: Binning
+    binning: Binning | BundledBinning
     start: float
     trees: list[Tree] = field(default_factory=list)
 
@@ -78,7 +104,7 @@ class BoostedTrees:
         return _logistic(self.margins(self.binning.apply(x)))
 
 
-def boost(blocks: Blocks, binning: Binning, settings: Sequence[Boosting]) -> list[BoostedTrees]:
+def boost(blocks: Blocks, binning: Binning | BundledBinning, settings: Sequence[Boosting]) -> list[BoostedTrees]:
     """Fit all models in shared passes over the rows of ``binning.blocks`` with the fields ``key`` and ``y``."""
 
     def label_counts(block: Block) -> np.ndarray:
@@ -86,14 +112,22 @@ def boost(blocks: Blocks, binning: Binning, settings: Sequence[Boosting]) -> lis
 
     odds = np.maximum(blocks.reduce(label_counts), 0.5)
     models = [BoostedTrees(binning, float(np.log(positive / negative))) for negative, positive in odds]
-    cached = 0
+    is_bundled = isinstance(binning, BundledBinning)
+    layout = binning.layout if is_bundled else Layout.plain(binning.sizes)
+    predict = layout.predict if is_bundled else Tree.predict
+    by_joints = [not is_bundled and _joints_pay(each, len(binning.sizes), odds.sum()) for each in settings]
+    cells, saved = None if all(by_joints) else occupied_cells(blocks, layout), 0
     for number in range(max(each.stages for each in settings)):
-        if number - cached == _REPLAYED_TREES:
-            blocks.derive("margins", lambda bins: np.column_stack([model.margins(bins) for model in models]))
-            cached = number
+        if number - saved == _REPLAYED_TREES:
+            newest = [model.trees[saved:] for model in models]
+            blocks.accumulate("margins", partial(_summed, predict, newest), restart=not saved)
+            saved = number
         active = [index for index, each in enumerate(settings) if number < each.stages]
-        stages = [Stage(settings[index], number, _margins(models[index], index, cached)) for index in active]
-        growers = [_Grower(stage, binning.sizes) for stage in with_cutoffs(blocks, stages)]
+        stages = [Stage(settings[index], number, _margins(predict, models[index], index, saved)) for index in active]
+        growers = [
+            _Grower(stage, binning.sizes) if by_joints[index] else LeafGrower(stage, layout, cells)
+            for index, stage in zip(active, with_cutoffs(blocks, stages))
+        ]
         while unfinished := [grower for grower in growers if grower.open]:
             kernels = [grower.kernel() for grower in unfinished]
             totals = blocks.reduce(lambda block, kernels=kernels: [kernel(block) for kernel in kernels])
@@ -104,13 +138,24 @@ def boost(blocks: Blocks, binning: Binning, settings: Sequence[Boosting]) -> lis
     return models
 
 
-def _margins(model: BoostedTrees, index: int, cached: int) -> Callable[[Block], np.ndarray]:
-    """The current margins of a block whose cached ones cover the first ``cached`` trees."""
-    start, newer = model.start, model.trees[cached:]
+def _joints_pay(settings: Boosting, width: int, rows: float) -> bool:
+    if settings.max_leaves or settings.max_depth is None or settings.levels_per_pass == 1:
+        return False
+    levels = min(settings.levels_per_pass, width)
+    joints = min(math.comb(width, levels), (2 * (settings.features_per_split or width)) ** levels)
+    return joints <= width or (joints <= _MOST_JOINTS and joints * rows <= _MOST_JOINT_UPDATES)
+
+
+def _summed(predict: Callable, ensembles: Sequence[Sequence[Tree]], x: np.ndarray) -> np.ndarray:
+    return np.column_stack([sum((predict(tree, x) for tree in trees), np.zeros(len(x))) for trees in ensembles])
+
+
+def _margins(predict: Callable, model: BoostedTrees, index: int, saved: int) -> Callable[[Block], np.ndarray]:
+    """The current margins of a block whose saved ones cover the first ``saved`` trees."""
+    start, newer = model.start, model.trees[saved:]
 
     def margins(block: Block) -> np.ndarray:
-        base = block.margins[:, index] if cached else np.full(len(block.y), start)
-        return sum((tree.predict(block.x) for tree in newer), base)
+        return start + (block.margins[:, index] if saved else 0.0) + _summed(predict, [newer], block.x)[:, 0]
 
     return margins
 
@@ -137,6 +182,13 @@ class Stage:
         weighted = (np.array([probability - block.y, probability * (1 - probability)]) * weights).take(seen, axis=1)
         return seen, np.rint(weighted / _GRAIN) * _GRAIN
 
+    def candidates(self, node: int, width: int) -> tuple[int, ...]:
+        """The features that a node may test. The root is 1, and node ``i`` has the children ``2i``, ``2i + 1``."""
+        if not self.settings.features_per_split:
+            return tuple(range(width))
+        lots = np.random.Generator(np.random.PCG64([self.settings.seed, self.number]).advance(node * width % 2**128))
+        return tuple(sorted(lots.random(width).argsort()[: self.settings.features_per_split].tolist()))
+
     def hardness_counts(self, block: Block) -> np.ndarray:
         bins = self._hardness(block, _logistic(self.margins(block))).astype(np.intp)
         return np.bincount(bins, self.settings.rows(block) if self.settings.rows else None, _GRADIENT_BINS + 2)
@@ -208,9 +260,7 @@ class _Grower:
     def __init__(self, stage: Stage, sizes: Sequence[int]):
         self.stage, self.settings, self.sizes = stage, stage.settings, sizes
         self.tree, self.places, self.open, self.level = Tree(), {1: 0}, [1], 0
-        settings = stage.settings
-        lots = np.random.default_rng([settings.seed, stage.number]).random((1 << settings.max_depth, len(sizes)))
-        self.candidates = list(map(tuple, np.sort(lots.argsort(axis=1)[:, : settings.features_per_split]).tolist()))
+        self.candidates = [stage.candidates(node, len(sizes)) for node in range(1 << self.settings.max_depth)]
 
     @property
     def _levels(self) -> int:
@@ -264,15 +314,14 @@ class _Grower:
         total = running[sizes[0] - 1]
         left = running - owner[:, None] * total
         right = total - left
-        self.tree.value[self.places[node]] = self._leaf_value(total)
+        self.tree.value[self.places[node]] = self.settings.leaf_value(total)
 
-        allowed = np.minimum(left[:, 1], right[:, 1]) >= max(self.settings.min_hessian, _GRAIN)
-        gains = np.where(allowed, self._score(left) + self._score(right) - self._score(total), 0.0)
+        gains = self.settings.gains(left, right)
         best = gains.argmax()
-        if gains[best] <= _GRAIN:
+        if not gains[best]:
             return
         feature, cut = features[owner[best]], best - sum(sizes[: owner[best]])
-        values = [self._leaf_value(left[best]), self._leaf_value(right[best])]
+        values = self.settings.leaf_value(np.array([left[best], right[best]]))
         children = self.tree.split([self.places[node]], node.bit_length() - 1, [feature], [cut], values)
         self.places[2 * node], self.places[2 * node + 1] = children
 
@@ -284,12 +333,3 @@ class _Grower:
                 self._grow(child, joints.where(feature, kept), levels - 1)
             else:
                 self.open.append(child)
-
-    def _pull(self, sums: np.ndarray) -> np.ndarray:
-        return np.sign(sums[..., 0]) * np.maximum(np.abs(sums[..., 0]) - self.settings.l1, 0)
-
-    def _score(self, sums: np.ndarray) -> np.ndarray:
-        return self._pull(sums) ** 2 / np.maximum(sums[..., 1] + self.settings.l2, _GRAIN)
-
-    def _leaf_value(self, sums: np.ndarray) -> float:
-        return -self.settings.rate * self._pull(sums) / max(sums[1] + self.settings.l2, _GRAIN)

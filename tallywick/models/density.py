@@ -3,8 +3,8 @@
 The grid's cells are so small that all points of a cell are neighbours (Gan and Tao, 2015). A cell with enough
 points to make them core is *dense* and acts as a single node, however many points it holds. Only the few points
 of sparse cells are compared with the points around them, so the work grows linearly with the rows even when more
-data only makes the clusters denser. The cells around a cell multiply with the dimension, which suits up to about
-four features.
+data only makes the clusters denser. The cells around a cell multiply with the dimension, which suits up to
+three features. For more, ``dbscan`` takes its neighbours from the k-d regions of ``halos``.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import double_array, double_sql, quoted
+from tallywick.models.halos import REGION_POINTS, neighbour_graph
 from tallywick.operators.components import connected_components
 from tallywick.operators.joins import lookup_join
 from tallywick.operators.ranking import competition_rank
@@ -31,6 +32,7 @@ _SLICES = 4
 _FEW_POINTS = 32
 
 _PATCHES_PER_RADIUS = 4
+_MOST_GRID_AXES = 3
 
 
 @dataclass(frozen=True)
@@ -82,16 +84,17 @@ def density_clusters(
         df.sparkSession, lambda: checkpoint(_contacts(members, grid)), lambda: _dense_links(members, dense_cells, grid)
     )
     counts = contacts.groupBy("radius", F.col("a").alias("node")).agg(F.sum("count").alias("neighbours"))
-    nodes = checkpoint(counts.union(dense_cells.select("radius", "node", "size")))
+    nodes = counts.union(dense_cells.select("radius", "node", "size"))
     links = contacts.select("radius", "a", "b").union(dense_links)
-    for end in ("a", "b"):
-        links = lookup_join(links, nodes.toDF("radius", end, f"{end}_neighbours"), ["radius", end])
-
-    return DensityClusters(members, _node_labels(nodes, checkpoint(links), min_samples), grid.each("x{i}"))
+    return DensityClusters(members, _node_labels(nodes, links, min_samples), grid.each("x{i}"))
 
 
 def _node_labels(nodes: DataFrame, links: DataFrame, min_samples: Sequence[int]) -> DataFrame:
     """Label the core nodes by the components of their links, and every other node by the core nodes it links to."""
+    nodes = checkpoint(nodes.select("radius", "node", "neighbours"))
+    for end in ("a", "b"):
+        links = lookup_join(links, nodes.toDF("radius", end, f"{end}_neighbours"), ["radius", end])
+    links = checkpoint(links)
     by, setting = ["radius", "min_samples"], F.explode(F.lit(list(min_samples))).alias("min_samples")
     nodes = nodes.select("*", setting).withColumn("is_core", F.expr("neighbours >= min_samples"))
     to_core = links.select("*", setting).where("a != b AND b_neighbours >= min_samples")
@@ -106,9 +109,24 @@ def _node_labels(nodes: DataFrame, links: DataFrame, min_samples: Sequence[int])
     return checkpoint(cores.union(others.select(cores.columns)))
 
 
-def dbscan(df: DataFrame, features: Sequence[str], key: str, radius: float, min_samples: int) -> DataFrame:
-    """Each row's ``key``, ``is_core`` and ``cluster``: -1 for noise, else counted from 0 by lowest core key."""
-    found = density_clusters(df, features, key, [radius], [min_samples])
+def dbscan(
+    df: DataFrame,
+    features: Sequence[str],
+    key: str,
+    radius: float,
+    min_samples: int,
+    region_points: int = REGION_POINTS,
+) -> DataFrame:
+    """Each row's ``key``, ``is_core`` and ``cluster``: -1 for noise, else counted from 0 by lowest core key.
+
+    More than three features are clustered in regions of about ``region_points`` points, which changes no result.
+    """
+    if len(features) > _MOST_GRID_AXES:
+        graph = neighbour_graph(df, features, key, radius, min_samples, region_points)
+        members, nodes, links = (part.withColumn("radius", F.lit(float(radius))) for part in graph)
+        found = DensityClusters(members, _node_labels(nodes, links, [min_samples]), _Grid(len(features)).each("x{i}"))
+    else:
+        found = density_clusters(df, features, key, [radius], [min_samples])
     firsts = found.labels.where("is_core AND node = label").select("label")
     numbered = lookup_join(found.labels, competition_rank(firsts, ["label"], "place"), ["label"], "left")
     clusters = numbered.select("node", F.coalesce(F.col("place") - 1, F.lit(NOISE)).alias("cluster"), "is_core")

@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructField, StructType
 
 from tallywick.functions.columns import ColumnOrName, as_column, double_vector, quoted
-from tallywick.session import ship_package, stored
+from tallywick.session import checkpoint, ship_package, stored
 
 # A block has the feature matrix ``x`` and one more array per named field, all with a row per table row.
 Block = SimpleNamespace
 Features = Sequence[str] | Column
 Kernel = Callable[[Block], Any]
 Merge = Callable[[Any, Any], Any]
+Emitter = Callable[[Block], Iterable[pa.RecordBatch]]
 
 _BLOCK_ROWS = 32_768
+_BLOCK_BYTES = 32 << 20
 _MERGE_FAN_IN = 32
 _PAYLOAD = StructType([StructField("payload", BinaryType())])
 
@@ -67,14 +69,29 @@ def matrix_column(function: Callable[[np.ndarray], np.ndarray], features: Featur
     ship_package()
 
     def apply(rows: pa.Array) -> pa.Array:
-        values = np.asarray(function(_matrix(rows)), dtype=float)
-        if not vector:
-            return pa.array(values)
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+        return _doubles(function(_matrix(rows)))
 
     return F.arrow_udf(apply, ArrayType(DoubleType()) if vector else DoubleType())(_as_array(features))
 
 
+def score_column(function: Callable[[np.ndarray], np.ndarray], features: Features, vector: bool = False) -> Column:
+    """Like ``matrix_column``, but null for a row with a feature that is null or not finite."""
+    ship_package()
+
+    def apply(rows: pa.Array) -> pa.Array:
+        x = _matrix(rows)
+        is_sound = np.isfinite(x).all(axis=1)
+        scores = _doubles(function(np.where(is_sound[:, None], x, 0.0)))
+        return scores.take(pa.array(np.arange(len(x)), mask=~is_sound))
+
+    return F.arrow_udf(apply, ArrayType(DoubleType()) if vector else DoubleType())(_as_array(features))
+
+
+def flat_map_blocks(df: DataFrame, features: Features, emit: Emitter, schema: str, **fields: ColumnOrName) -> DataFrame:
+    """The rows that ``emit`` gives for the blocks of ``df``, for results that grow with the table."""
+    return _flat_map(_numeric(df, features, fields), list(fields), emit, schema)
+
+
 class Blocks:
     """The columns that a fit passes over many times. Use it in a ``with`` statement.
 
@@ -84,9 +101,10 @@ class Blocks:
 
     def __init__(self, df: DataFrame, features: Features, as_type: str = "double", **fields: ColumnOrName):
         self._fields = list(fields)
-        self._table = stored(_numeric(df, features, fields, as_type), "training-rows")
-        self._tasks = self._table.rdd.getNumPartitions()
-        self._cached = self._table.persist()
+        table = stored(_numeric(df, features, fields, as_type), "training-rows")
+        self._features = F.col("_x") if isinstance(features, Column) else table.drop(*fields).columns
+        self._tasks = table.rdd.getNumPartitions()
+        self._cached = table.persist()
 
     def __enter__(self) -> Blocks:
         return self
@@ -108,15 +126,22 @@ class Blocks:
             raise ValueError("there are no rows to fit on")
         return total
 
-    def derive(self, name: str, function: Callable[[np.ndarray], np.ndarray]) -> None:
-        """Cache the matrix that ``function`` gives for the features as the field ``name``, in place of an earlier one.
+    def flat_map(self, emit: Emitter, schema: str) -> DataFrame:
+        """The rows that ``emit`` gives for all blocks, for results that are too large to merge."""
+        return _flat_map(self._cached, self._fields, emit, schema)
+
+    def accumulate(self, name: str, function: Callable[[np.ndarray], np.ndarray], restart: bool = False) -> None:
+        """Add the matrix that ``function`` gives for the features to the field ``name``, or with ``restart`` to zero.
 
-        Nothing is written. Spark computes a lost part again from the stored features.
+        The sums are checkpointed, so earlier terms are never computed again, not even after the loss of an executor.
         """
-        features = self._table.drop(*self._fields).columns
-        self._cached.unpersist()
-        self._cached = self._table.withColumn(name, matrix_column(function, features, vector=True)).persist()
-        self._fields = self._cached.columns[len(features) :]
+        earlier, term = self._cached, matrix_column(function, self._features, vector=True)
+        if name in self._fields and not restart:
+            rows = earlier.withColumn("_term", term).withColumn(name, F.zip_with(name, "_term", lambda a, b: a + b))
+        else:
+            rows, self._fields = earlier.withColumn(name, term), list(dict.fromkeys([*self._fields, name]))
+        self._cached = checkpoint(rows.drop("_term")).persist()
+        earlier.unpersist()
 
 
 def _as_array(features: Features) -> Column:
@@ -136,8 +161,19 @@ def _matrix(rows: pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
-def _values(column: pa.ChunkedArray) -> np.ndarray:
-    return _matrix(column.combine_chunks()) if pa.types.is_list(column.type) else column.to_numpy()
+def _doubles(values: np.ndarray) -> pa.Array:
+    values = np.asarray(values, dtype=float)
+    if values.ndim == 1:
+        return pa.array(values)
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+
+
+def _values(column: pa.ChunkedArray) -> np.ndarray | pa.Array:
+    """Lists of numbers become a matrix. Lists of records may differ in length and stay as they are."""
+    if not pa.types.is_list(column.type):
+        return column.to_numpy()
+    lists = column.combine_chunks()
+    return lists if pa.types.is_struct(column.type.value_type) else _matrix(lists)
 
 
 def _block(table: pa.Table, names: Sequence[str]) -> Block:
@@ -158,6 +194,17 @@ def _reduce(
     return reduce(merge, (_load(row.payload) for row in partials)) if partials else None
 
 
+def _flat_map(rows: DataFrame, names: Sequence[str], emit: Emitter, schema: str) -> DataFrame:
+    ship_package()
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
+        for block in _gather(batches, names):
+            yield from emit(block)
+
+    return rows.mapInArrow(task, schema)
+
+
 def _kernel_results(kernel: Kernel, names: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return map(kernel, _gather(batches, names))
 
@@ -167,7 +214,7 @@ def _gather(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
-        if rows + batch.num_rows > _BLOCK_ROWS:
+        if rows + batch.num_rows > _BLOCK_ROWS or sum(each.nbytes for each in held) > _BLOCK_BYTES:
             yield _block(pa.Table.from_batches(held), names)
             held, rows = [], 0
     if rows:

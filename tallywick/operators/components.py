@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, by: Sequence[str], edges_per_task: in
         edges = checkpoint(moved.selectExpr(*by, "least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     def solve(graph: pa.Table) -> pa.Table:
-        nodes, lowest = _lowest_connected(graph["a"].to_numpy(), graph["b"].to_numpy())
+        nodes, lowest = lowest_connected(graph["a"].to_numpy(), graph["b"].to_numpy())
         keys = graph.select(by).take(np.zeros(len(nodes), dtype=np.int64))
         return keys.append_column("node", pa.array(nodes)).append_column("merged", pa.array(lowest))
 
@@ -57,8 +57,11 @@ def _relabel(df: DataFrame, column: str, merges: DataFrame, by: Sequence[str]) -
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hook the higher root of every edge under the lower one and flatten the trees, until no edge joins two."""
+def lowest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a graph that fits in memory, each with the lowest node connected to it.
+
+    The higher root of every edge is hooked under the lower one and the trees are flattened, until no edge joins two.
+    """
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))

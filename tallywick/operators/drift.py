@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -89,27 +90,8 @@ def drift_report(
     Each of ``flags`` holds a condition per feature, and counts the production rows that meet it.
     Without rows on both sides the measures are null.
     """
-    rising = accumulate(edges, lambda last, cuts: np.where(cuts > last, cuts, last + _EDGE_STEP))
-    first, *inner, last = (number_at(cuts, "feature") for cuts in rising)
-    value = F.col("value")
-    position = F.when(value.between(first, last), sum(((value >= edge).cast("int") for edge in inner), F.lit(0)))
-    cells = [
-        F.struct(as_column(name).cast("double").alias("value"), *[each[i].alias(flag) for flag, each in flags.items()])
-        for i, name in enumerate(features)
-    ]
-    sides = (
-        rows.select(is_production.alias("production"), F.posexplode(F.array(cells)).alias("feature", "cell"))
-        .select("production", "feature", "cell.*")
-        .withColumn("bin", position)
-        .groupBy("feature", "production")
-        .agg(
-            F.avg("value").alias("mean"),
-            F.stddev_pop("value").alias("deviation"),
-            F.expr(f"array({', '.join(f'count_if(bin = {i})' for i in range(len(edges) - 1))}) AS counts"),
-            F.count_if(F.isnull("bin")).alias("unbinned"),
-            *[F.count_if(flag).alias(flag) for flag in flags],
-        )
-    )
+    cells = _binned_cells(rows, features, edges, is_production.alias("production"), flags)
+    sides = cells.groupBy("feature", "production").agg(*_distribution(len(edges) - 1, flags))
     found = {(side.feature, side.production): side for side in sides.collect()}
 
     def compared(train: Row | None, production: Row | None) -> tuple:
@@ -129,6 +111,84 @@ def drift_report(
     return local_frame(rows.sparkSession, report, ", ".join([schema, *(f"{flag} bigint" for flag in flags)]))
 
 
+@dataclass(frozen=True)
+class DriftBaseline:
+    """What ``drift_report`` needs of the training rows, fixed so that any later rows can be compared with it.
+
+    ``edges`` and ``shares`` have a list per edge and bin, with an entry per feature. Without training rows the
+    statistics are ``None``, and so are the measures.
+    """
+
+    mean: Sequence[float | None]
+    deviation: Sequence[float | None]
+    edges: Sequence[Sequence[float]]
+    shares: Sequence[Sequence[float | None]]
+    floor: float = 1e-6
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: Sequence[str], edges: np.ndarray, floor: float = 1e-6) -> DriftBaseline:
+        cells = _binned_cells(train, features, edges, F.lit(0), {})
+        found = sorted(cells.groupBy("feature").agg(*_distribution(len(edges) - 1)).collect())
+        if not found:
+            unknown = [None] * len(features)
+            return cls(unknown, unknown, edges.tolist(), [unknown] * (len(edges) - 1), floor)
+        _, mean, deviation, counts, _ = map(np.array, zip(*found))
+        shares = np.maximum(counts.T / np.maximum(counts.sum(axis=1), 1), floor)
+        return cls(mean.tolist(), usable_divisor(deviation).tolist(), edges.tolist(), shares.tolist(), floor)
+
+    def compare(
+        self, df: DataFrame, features: Sequence[str], by: str, z_threshold: float = 3.0, **flags: Sequence[Column]
+    ) -> DataFrame:
+        """For each value of ``by`` and each feature, the number of rows ``n`` and the measures of ``drift_report``.
+
+        ``df`` may be a stream, since this is a single aggregate.
+        """
+        cells = _binned_cells(df, features, np.array(self.edges), as_column(by), flags)
+        found = cells.groupBy(as_column(by), "feature").agg(*_distribution(len(self.shares), flags))
+        binned, deviation = F.expr("aggregate(counts, 0L, (a, b) -> a + b)"), number_at(self.deviation, "feature")
+        mean_z, terms = (F.col("mean") - number_at(self.mean, "feature")) / deviation, []
+        for position, shares in enumerate(self.shares):
+            p = F.greatest(F.try_divide(F.col("counts")[position], binned), F.lit(self.floor))
+            terms.append((p - number_at(shares, "feature")) * F.log(p / number_at(shares, "feature")))
+        return found.select(
+            as_column(by),
+            "feature",
+            (binned + F.col("unbinned")).alias("n"),
+            *flags,
+            mean_z.alias("mean_z"),
+            (F.col("deviation") / deviation).alias("std_ratio"),
+            (F.abs(mean_z) >= z_threshold).alias("shifted"),
+            sum(terms).alias("psi"),
+            "unbinned",
+        )
+
+
+def _binned_cells(
+    rows: DataFrame, features: Sequence[str], edges: np.ndarray, group: Column, flags: Mapping[str, Sequence[Column]]
+) -> DataFrame:
+    """A row per row and ``feature``, with the group, the ``value``, its ``bin`` and the flags."""
+    rising = accumulate(edges, lambda last, cuts: np.where(cuts > last, cuts, last + _EDGE_STEP))
+    first, *inner, last = (number_at(cuts, "feature") for cuts in rising)
+    value = F.col("value")
+    position = F.when(value.between(first, last), sum(((value >= edge).cast("int") for edge in inner), F.lit(0)))
+    cells = [
+        F.struct(as_column(name).cast("double").alias("value"), *[each[i].alias(flag) for flag, each in flags.items()])
+        for i, name in enumerate(features)
+    ]
+    exploded = rows.select(group, F.posexplode(F.array(cells)).alias("feature", "cell"))
+    return exploded.select("*", "cell.*").withColumn("bin", position)
+
+
+def _distribution(bins: int, flags: Iterable[str] = ()) -> list[Column]:
+    return [
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("deviation"),
+        F.expr(f"array({', '.join(f'count_if(bin = {i})' for i in range(bins))}) AS counts"),
+        F.count_if(F.isnull("bin")).alias("unbinned"),
+        *[F.count_if(flag).alias(flag) for flag in flags],
+    ]
+
+
 def percentile_drift(train: np.ndarray, production: np.ndarray) -> float:
     """The mean absolute difference between two results of ``quantiles`` for the same features."""
     return float(np.abs(train - production).mean())

@@ -50,11 +50,16 @@ class OrdinalEncoder:
             ranked = competition_rank(_distinct_levels(df, columns), ["value"], "_place", by=["feature"])
             return cls(columns, codes=checkpoint(ranked))
 
-    def transform(self, df: DataFrame, refuse_unseen: bool = False) -> DataFrame:
-        """Encode the columns in place. With ``refuse_unseen``, text that was not fitted fails the job."""
+    def transform(self, df: DataFrame, refuse_unseen: bool = False, keep_null: bool = False) -> DataFrame:
+        """Encode the columns in place.
+
+        With ``refuse_unseen``, text that was not fitted fails the job. With ``keep_null``, null stays null.
+        """
 
         def code(name: str, place: Column) -> Column:
             position = (F.coalesce(place, F.lit(0)) - 1).cast("int")
+            if keep_null:
+                position = F.when(as_column(name).isNotNull(), position)
             if not refuse_unseen:
                 return position
             unseen = (position < 0) & as_column(name).isNotNull()

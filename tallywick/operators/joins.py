@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -19,6 +19,11 @@ _MOST_HOT_KEYS = 10_000
 _VARIABLE_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may measure and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 def overall(df: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of ``df`` as a scalar subquery, to compare or divide any row by."""
     return df.agg(aggregate).scalar()
@@ -46,8 +51,7 @@ def lookup_join(
     """
     _require_equal_types(facts, lookup, on)
     lookup = checkpoint(lookup)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    if _measured_bytes(lookup) <= limit:
+    if _measured_bytes(lookup) <= broadcast_limit(facts.sparkSession):
         return join_on(facts, F.broadcast(lookup), on, how, null_safe)
     facts, lookup = _with_key_hash(facts, on), _with_key_hash(lookup, on)
     hot = _hot_keys(facts)

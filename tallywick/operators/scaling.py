@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
-from functools import reduce
 from typing import Any, ClassVar
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import double_sql, quoted
@@ -135,6 +135,34 @@ class MinMaxScaler(Step):
         return {name: f"nvl2({quoted(name)}, least(greatest({sql}, 0D), 1D), NULL)" for name, sql in scaled.items()}
 
 
+class ClipCounter:
+    """Counts the values outside the training range in the pass that computes the scaled rows, at no extra scan.
+
+    Counts add up over all DataFrames that were watched. Read them only after each of those has been written or
+    otherwise computed in full, because reading waits for that.
+    """
+
+    def __init__(self) -> None:
+        self._observations: list[Observation] = []
+
+    def watch(self, df: DataFrame, scaler: MinMaxScaler, columns: Sequence[str]) -> DataFrame:
+        """``df`` as it is, about to be scaled by ``scaler``."""
+        self._observations.append(Observation())
+        counts = [F.count_if(flag == 1).alias(name) for name, flag in zip(columns, scaler.outside(columns))]
+        return df.observe(self._observations[-1], *counts)
+
+    @property
+    def by_column(self) -> dict[str, int]:
+        totals = Counter()
+        for observation in self._observations:
+            totals.update(observation.get)
+        return dict(totals)
+
+    @property
+    def total(self) -> int:
+        return sum(self.by_column.values())
+
+
 @dataclass(frozen=True, kw_only=True)
 class Log1p(Step):
     """``ln(1 + x)`` of the features at the positions ``columns``, by default all. A negative input is an error.
@@ -194,9 +222,15 @@ class TransformChain:
             rows = fitted[-1].transform(rows, self.columns)
         return replace(self, steps=fitted)
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Transform the columns in place."""
-        return reduce(lambda rows, step: step.transform(rows, self.columns), self.steps, self._guarded(df))
+    def transform(self, df: DataFrame, clips: ClipCounter | None = None) -> DataFrame:
+        """Transform the columns in place. ``clips`` watches every step that clips."""
+        rows = self._guarded(df)
+        for step in self.steps:
+            step.check(len(self.columns))
+            if clips and isinstance(step, MinMaxScaler) and step.clip:
+                rows = clips.watch(rows, step, self.columns)
+            rows = step.transform(rows, self.columns)
+        return rows
 
     def to_dict(self) -> dict[str, Any]:
         tags = {step_type: tag for tag, step_type in _STEP_TAGS.items()}

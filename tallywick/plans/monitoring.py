@@ -1,4 +1,4 @@
-"""Checking and transforming logged features, and watching them for drift. Only stage 'train' is ever fitted on."""
+"""Checking and transforming logged features, and watching them for drift. Transforms are fitted on stage 'train'."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.models.density import dbscan
 from tallywick.operators.cleaning import matrix_problems
 from tallywick.operators.drift import drift_report, feature_stats
 from tallywick.operators.quantiles import quantiles
 from tallywick.operators.scaling import (
+    ClipCounter,
     Log1p,
     MinMaxScaler,
     RobustScaler,
@@ -20,19 +22,20 @@ from tallywick.operators.scaling import (
     TransformChain,
     usable_divisor,
 )
-from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, WIDTH, in_stage, sound_rows
-from tallywick.sources.outputs import JobOutput
+from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, WIDTH, in_stage, sound_rows, with_features
+from tallywick.sources.outputs import RESULT, JobOutput
 from tallywick.sources.tables import read_table
 
 __all__ = [
     "drift_monitoring_run",
     "feature_baseline_stats",
     "feature_matrix_validation",
+    "input_anomaly_detection",
     "log_standardize_features",
     "robust_minmax_features",
 ]
 
-_DECILES = [i / 10 for i in range(11)]
+INNER_DECILES = [i / 10 for i in range(1, 10)]
 
 
 def _reloaded(out: JobOutput, chain: TransformChain) -> TransformChain:
@@ -41,7 +44,7 @@ def _reloaded(out: JobOutput, chain: TransformChain) -> TransformChain:
     return TransformChain.load(out.spark, out.path("chain.json"), FEATURES)
 
 
-def _robust_then_unit(rows: DataFrame, between: Sequence[float] = ()) -> tuple[TransformChain, np.ndarray]:
+def robust_then_unit(rows: DataFrame, between: Sequence[float] = ()) -> tuple[TransformChain, np.ndarray]:
     """Robust and then clipped min-max scaling, and the scaled training quantiles from 0 by way of ``between`` to 1.
 
     Both steps keep the order of the values, so one search for quantiles of the raw features fits them both.
@@ -74,29 +77,51 @@ def feature_baseline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_stats(sound_rows(spark, data_dir), FEATURES, by=["stage"])
 
 
+def input_anomaly_detection(spark: SparkSession, data_dir: str, radius: float = 0.6, min_samples: int = 6) -> DataFrame:
+    """Group the sound rows of both stages by dense regions of all eight features; anomalies get cluster -1.
+
+    The features are standardised over all these rows. A core row has ``min_samples`` rows within ``radius``, itself
+    included, and an anomaly has no core row within it. The clusters are exact.
+    """
+    rows = sound_rows(spark, data_dir)
+    scaled = StandardScaler().fit(rows, FEATURES).transform(rows, FEATURES)
+    clusters = dbscan(scaled, FEATURES, "row_id", radius, min_samples)
+    return rows.select("row_id", "stage", "feed").join(clusters, "row_id")
+
+
 def log_standardize_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the log of the skewed first feature and standardise all features, through a saved and reloaded chain.
 
-    Reports how many rows were rejected as unsound or for a negative first feature.
+    Reports how many rows were rejected as unsound or for a negative first feature, as counted while writing.
     """
     out = JobOutput(spark, "log_standardize_features", output_dir)
-    rows = sound_rows(spark, data_dir).where(F.col(FEATURES[0]) >= 0)
-    out.report(rejected_rows=read_table(spark, data_dir, "feature_log").count() - rows.count())
-    chain = _reloaded(out, TransformChain(FEATURES, [Log1p(columns=[0]), StandardScaler()]).fit(in_stage(rows, TRAIN)))
-    return chain.transform(rows).selectExpr("row_id", "stage", *_renamed("z"))
+    is_usable, offered, accepted = F.col(FEATURES[0]) >= 0, Observation(), Observation()
+    train = in_stage(sound_rows(spark, data_dir), TRAIN).where(is_usable)
+    chain = _reloaded(out, TransformChain(FEATURES, [Log1p(columns=[0]), StandardScaler()]).fit(train))
+    log = read_table(spark, data_dir, "feature_log").observe(offered, F.count("*").alias("rows"))
+    rows = with_features(log).where(is_usable).observe(accepted, F.count("*").alias("rows"))
+    written = out.table(RESULT, chain.transform(rows).selectExpr("row_id", "stage", *_renamed("z")))
+    out.report(rejected_rows=offered.get["rows"] - accepted.get["rows"])
+    return written
 
 
 def robust_minmax_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale the features by median and quartiles (``r``) and then into [0, 1] (``m``), through a reloaded chain.
 
-    ``clipped_cells`` counts the row's values that fell outside the training range.
+    ``clipped_cells`` counts the row's values that fell outside the training range. With an ``output_dir`` the rows
+    are stored there, and the same pass counts the clipped values of each feature for the report.
     """
-    rows = sound_rows(spark, data_dir)
-    chain = _reloaded(JobOutput(spark, "robust_minmax_features", output_dir), _robust_then_unit(rows)[0])
-    robust, unit = chain.steps
-    halfway = robust.transform(rows, FEATURES).selectExpr("*", *_renamed("r"))
+    out, rows = JobOutput(spark, "robust_minmax_features", output_dir), sound_rows(spark, data_dir)
+    robust, unit = _reloaded(out, robust_then_unit(rows)[0]).steps
+    halfway, clips = robust.transform(rows, FEATURES).selectExpr("*", *_renamed("r")), ClipCounter()
+    if out.is_named:
+        halfway = clips.watch(halfway, unit, FEATURES)
     scaled = unit.transform(halfway.withColumn("clipped_cells", sum(unit.outside(FEATURES))), FEATURES)
-    return scaled.selectExpr("row_id", "stage", *[f"r{i}" for i in range(WIDTH)], *_renamed("m"), "clipped_cells")
+    result = scaled.selectExpr("row_id", "stage", *[f"r{i}" for i in range(WIDTH)], *_renamed("m"), "clipped_cells")
+    if out.is_named:
+        result = out.table(RESULT, result)
+        out.report(clipped=clips.by_column, clipped_total=clips.total)
+    return result
 
 
 def drift_monitoring_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +131,7 @@ def drift_monitoring_run(spark: SparkSession, data_dir: str, output_dir: str | N
     The chain is saved, and the job fails unless the saved chain gives the same values.
     """
     rows = sound_rows(spark, data_dir).where(F.col("stage").isin(TRAIN, PROD))
-    chain, edges = _robust_then_unit(rows, _DECILES[1:-1])
+    chain, edges = robust_then_unit(rows, INNER_DECILES)
     again, halfway = ([f"{prefix}{i}" for i in range(WIDTH)] for prefix in "ar")
     reloaded = replace(_reloaded(JobOutput(spark, "drift_monitoring_run", output_dir), chain), columns=again)
     robust, unit = chain.steps

@@ -10,12 +10,12 @@ from tallywick.functions.numeric import all_finite, finite, steady_mean
 from tallywick.functions.recode import Band, band_label
 from tallywick.operators.cleaning import finite_or_null
 from tallywick.operators.joins import join_on, lookup_join, overall, with_group_aggregates
-from tallywick.operators.merging import last_by_key, upsert
+from tallywick.operators.merging import last_by_key
 from tallywick.operators.ranking import is_first, second_largest
 from tallywick.session import checkpoint
-from tallywick.sources.catalog import CatalogTable
+from tallywick.sources.catalog import Buckets, CatalogTable, table_name
 from tallywick.sources.outputs import JobOutput
-from tallywick.sources.tables import read_table
+from tallywick.sources.tables import read_table, stored_bytes
 
 __all__ = [
     "department_pay_bands",
@@ -34,6 +34,10 @@ def _latest_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_by_key(records, ["emp_id"], ["recorded_at", "serial_no"], ["salary", "serial_no"])
 
 
+def _by_person(spark: SparkSession, data_dir: str) -> Buckets:
+    return Buckets.for_size("emp_id", stored_bytes(spark, data_dir, "employees"))
+
+
 def _distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "salary_records")
     return records.select("serial_no", "emp_id", finite("salary").alias("recorded_salary")).distinct()
@@ -48,7 +52,7 @@ def employee_table_lifecycle(
     """
     out = JobOutput(spark, "employee_table_lifecycle", output_dir)
     employees = read_table(spark, data_dir, "employees").drop("salary")
-    table = CatalogTable.create(spark, name, employees.schema, out.path("staff"))
+    table = CatalogTable.create(spark, name, employees.schema, out.path("staff"), buckets=_by_person(spark, data_dir))
     table.insert(employees, employees.columns)
     table.add_column("salary", "double")
     table.update(_latest_salaries(spark, data_dir).drop("serial_no"), key="emp_id")
@@ -61,16 +65,19 @@ def salary_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Merge each person's latest pay record into a stored pay table, replacing known ids and adding new ones.
 
     The table is started from the employees unless ``output_dir`` already holds it. A merge is published whole or
-    not at all and changes nothing when repeated, so the job can simply be run again after a stop.
+    not at all and changes nothing when repeated, so the job can simply be run again after a stop. The table is
+    bucketed by id, so a merge shuffles only the updates. Reports its name in the catalog.
     """
     out = JobOutput(spark, "salary_upsert", output_dir)
-    stored = out.versions("pay")
+    path = out.path("pay")
+    name = table_name(spark, "pay", path)
     base = read_table(spark, data_dir, "employees")
     base = base.selectExpr("emp_id", "emp_name", "dept", "salary", "bigint(NULL) AS source_serial_no")
-    if stored.latest() is None:
-        out.table("pay", base)
-    updates = _latest_salaries(spark, data_dir).withColumnRenamed("serial_no", "source_serial_no")
-    return out.table("pay", upsert(stored.read(base.schema), updates, "emp_id"))
+    table = CatalogTable.open(spark, name, base.schema, path)
+    table = table or CatalogTable.create(spark, name, base.schema, path, base, _by_person(spark, data_dir))
+    table.upsert(_latest_salaries(spark, data_dir).withColumnRenamed("serial_no", "source_serial_no"), "emp_id")
+    out.report(table=name, buckets=table.buckets and table.buckets.count)
+    return table.read()
 
 
 def department_pay_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,106 @@
-"""Typed tables in the session catalog."""
+"""Typed Parquet tables in the session catalog.
+
+They are external, and a change writes new files and then points the catalog at them. No file is ever removed, so a
+run that stops halfway does no harm.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import math
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywick.functions.columns import as_columns, quoted
-from tallywick.operators.bounded import local_frame
-from tallywick.operators.merging import update_by_key
+from tallywick.functions.columns import as_column, as_columns, is_among, quoted, text_sql
+from tallywick.operators.bounded import collect_bounded, local_frame
+from tallywick.operators.merging import update_by_key, upsert
+from tallywick.sources.files import exists, matching_paths, qualified, read_json, write_json
 from tallywick.sources.versions import VersionedFolder
 
 _DESCRIPTION = "A versioned table kept by tallywick"
+_BUCKETS_FILE = "_buckets.json"
+_BUCKET_BYTES = 128 << 20
+_FEWEST_BUCKETS = 8
+
+
+def table_name(spark: SparkSession, stem: str, path: str) -> str:
+    """A name for the table in ``path`` that is the same in every run and that no other folder's table has."""
+    return f"{stem}_{hashlib.sha256(qualified(spark, path).encode()).hexdigest()[:12]}"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Rows are stored in ``count`` buckets by a hash of ``key``, and sorted by it within each."""
+
+    key: str
+    count: int
+
+    @classmethod
+    def for_size(cls, key: str, table_bytes: int) -> Buckets:
+        return cls(key, max(_FEWEST_BUCKETS, math.ceil(table_bytes / _BUCKET_BYTES)))
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with a partition for each bucket."""
+        return rows.repartition(self.count, as_column(self.key))
 
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An external Parquet table. An update writes a new version and then points the table at it."""
+    """A table whose every update is a new version. With ``buckets``, a change by their key shuffles only the change.
+
+    Each task then merges one stored bucket with its share of the change and writes that bucket anew.
+    """
 
     name: str
     folder: VersionedFolder
+    buckets: Buckets | None = None
 
     @classmethod
     def create(
-        cls, spark: SparkSession, name: str, schema: StructType, path: str, rows: Sequence[Sequence] = ()
+        cls,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        path: str,
+        rows: Sequence[Sequence] | DataFrame = (),
+        buckets: Buckets | None = None,
     ) -> CatalogTable:
-        """Create the table under ``path``, empty or holding a few literal ``rows``.
+        """Create the table under ``path``, empty or holding ``rows``.
 
         If an earlier call made a table of this name, the name passes to the new table and the old files stay.
         Any other table of this name is an error.
         """
-        if spark.catalog.tableExists(quoted(name)):
-            earlier = spark.catalog.getTable(quoted(name))
-            if (earlier.description, earlier.tableType) != (_DESCRIPTION, "EXTERNAL"):
-                raise FileExistsError(f"the catalog holds another table named {name}")
-            spark.sql(f"DROP TABLE {quoted(name)}")
+        _release(spark, name)
+        table = cls(name, VersionedFolder(spark, path), buckets)
+        first = rows.to(schema) if isinstance(rows, DataFrame) else local_frame(spark, rows, schema)
+        _declare(spark, name, schema, table._write(table._dealt(first)), _clustering(buckets))
+        return table
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, schema: StructType, path: str) -> CatalogTable | None:
+        """The table that an earlier run left under ``path``, if any, even if this session's catalog lacks it."""
         folder = VersionedFolder(spark, path)
-        location = folder.publish(local_frame(spark, rows, schema).write.format("parquet"))
-        spark.catalog.createTable(quoted(name), location, "parquet", schema, _DESCRIPTION)
-        return cls(name, folder)
+        if (location := folder.latest()) is None:
+            return None
+        saved = f"{location}/{_BUCKETS_FILE}"
+        buckets = Buckets(**read_json(spark, saved)) if exists(spark, saved) else None
+        _release(spark, name)
+        _declare(spark, name, schema, location, _clustering(buckets))
+        return cls(name, folder, buckets)
 
     def read(self) -> DataFrame:
         return self.folder.spark.table(quoted(self.name))
 
     def insert(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Append ``rows`` by position, or the listed ``columns`` of them by name, leaving the others null."""
-        listed = f"({', '.join(map(quoted, columns))})" if columns else ""
-        source = rows.select(as_columns(columns)) if columns else rows
-        self.folder.spark.sql(f"INSERT INTO {quoted(self.name)} {listed} SELECT * FROM {{source}}", source=source)
+        source = rows.select(as_columns(columns)) if columns else rows.toDF(*self.read().columns)
+        listed = ", ".join(map(quoted, source.columns))
+        statement = f"INSERT INTO {quoted(self.name)} ({listed}) SELECT * FROM {{source}}"
+        self.folder.spark.sql(statement, source=self._dealt(source))
 
     def add_column(self, column: str, data_type: str) -> None:
         """Add a column without rewriting any file. Existing rows read it as null."""
@@ -57,6 +108,115 @@ class CatalogTable:
 
     def update(self, values: DataFrame, key: str) -> None:
         """Set the columns of ``values`` by ``key``. Rows whose key is not listed get null."""
-        location = self.folder.publish(update_by_key(self.read(), values, key).write.format("parquet"))
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-        self.folder.spark.sql(f"ALTER TABLE {quoted(self.name)} SET LOCATION '{escaped}'")
+        self._replace(update_by_key(self.read(), self._aligned(values, key), key))
+
+    def upsert(self, updates: DataFrame, key: str) -> None:
+        """Apply ``updates``, one row per key: known keys take its columns and keep the others, new keys are added."""
+        self._replace(upsert(self.read(), self._aligned(updates, key), key))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Without this, every task would write a file for every bucket."""
+        return self.buckets.dealt(rows) if self.buckets and self.buckets.key in rows.columns else rows
+
+    def _aligned(self, change: DataFrame, key: str) -> DataFrame:
+        """The change, partitioned like the stored rows. A key of another type would hash to other buckets."""
+        if not self.buckets or key != self.buckets.key:
+            return change
+        typed = change.withColumn(key, as_column(key).cast(self.read().schema[key].dataType))
+        return self.buckets.dealt(typed).hint("merge")
+
+    def _replace(self, rows: DataFrame) -> None:
+        location = qualified(self.folder.spark, self._write(rows))
+        self.folder.spark.sql(f"ALTER TABLE {quoted(self.name)} SET LOCATION {text_sql(location)}")
+
+    def _write(self, rows: DataFrame) -> str:
+        if not self.buckets:
+            return self.folder.publish(rows.write.format("parquet"))
+
+        def note_buckets(target: str) -> None:
+            write_json(self.folder.spark, f"{target}/{_BUCKETS_FILE}", asdict(self.buckets))
+
+        return self.folder.publish(_BucketWriter(rows, self.buckets), complete=note_buckets)
+
+
+@dataclass(frozen=True)
+class _BucketWriter:
+    """Spark writes buckets only into a table, so the files get one for as long as that takes."""
+
+    rows: DataFrame
+    buckets: Buckets
+
+    def save(self, path: str) -> None:
+        spark, name = self.rows.sparkSession, f"writing_{uuid.uuid4().hex}"
+        writer = self.rows.write.format("parquet").bucketBy(self.buckets.count, self.buckets.key)
+        writer.sortBy(self.buckets.key).option("path", qualified(spark, path)).saveAsTable(name)
+        spark.sql(f"DROP TABLE {name}")
+
+
+@dataclass(frozen=True)
+class PartitionedCatalogTable:
+    """A table that is partitioned by whole numbers. A change writes some partitions anew and leaves the others.
+
+    The catalog holds the partitions' locations, and Spark prunes them for any query on the table.
+    """
+
+    name: str
+    folder: VersionedFolder
+    partition_by: Sequence[str]
+
+    @classmethod
+    def open(
+        cls, name: str, folder: VersionedFolder, schema: str, partition_by: Sequence[str]
+    ) -> PartitionedCatalogTable:
+        """Declare the table, and recover the partitions that earlier runs have published in ``folder``."""
+        _release(folder.spark, name)
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
+        _declare(folder.spark, name, StructType.fromDDL(schema), folder.path, partitioning)
+        table, published = cls(name, folder, partition_by), set(folder.published())
+        found = table._partitions_in(f"{folder.path}/*")
+        table._attach([path for path in found if path.rsplit("/", len(partition_by))[0] in published])
+        return table
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that share their first partition column with a row of ``like``."""
+        rows, column = self.folder.spark.table(quoted(self.name)), self.partition_by[0]
+        if like is None:
+            return rows
+        wanted = collect_bounded(like.select(as_column(column)).distinct(), "partitions")
+        return rows.where(is_among(column, [value for (value,) in wanted]))
+
+    def replace_partitions(self, rows: DataFrame, number: int) -> None:
+        """Publish ``rows`` as version ``number``. They take the place of the partitions that they fall in."""
+        writer = rows.hint("rebalance", *self.partition_by).write.format("parquet").partitionBy(*self.partition_by)
+        self._attach(self._partitions_in(self.folder.publish(writer, number)))
+
+    def _partitions_in(self, versions: str) -> list[str]:
+        return matching_paths(self.folder.spark, "/".join([versions, *(f"{name}=*" for name in self.partition_by)]))
+
+    def _attach(self, paths: Sequence[str]) -> None:
+        """Point each partition at the last of these folders that holds it."""
+        places = {f"PARTITION ({', '.join(path.split('/')[-len(self.partition_by) :])})": path for path in paths}
+        if places:
+            located = " ".join(f"{partition} LOCATION {text_sql(path)}" for partition, path in places.items())
+            self.folder.spark.sql(f"ALTER TABLE {quoted(self.name)} DROP IF EXISTS {', '.join(places)}")
+            self.folder.spark.sql(f"ALTER TABLE {quoted(self.name)} ADD {located}")
+
+
+def _release(spark: SparkSession, name: str) -> None:
+    """Free a name that a table of this library holds. Its files stay."""
+    if spark.catalog.tableExists(quoted(name)):
+        earlier = spark.catalog.getTable(quoted(name))
+        if (earlier.description, earlier.tableType) != (_DESCRIPTION, "EXTERNAL"):
+            raise FileExistsError(f"the catalog holds another table named {name}")
+        spark.sql(f"DROP TABLE {quoted(name)}")
+
+
+def _clustering(buckets: Buckets | None) -> str:
+    if not buckets:
+        return ""
+    return f"CLUSTERED BY ({quoted(buckets.key)}) SORTED BY ({quoted(buckets.key)}) INTO {buckets.count} BUCKETS"
+
+
+def _declare(spark: SparkSession, name: str, schema: StructType, location: str, layout: str) -> None:
+    place = f"LOCATION {text_sql(qualified(spark, location))} COMMENT {text_sql(_DESCRIPTION)}"
+    spark.sql(f"CREATE TABLE {quoted(name)} ({schema.toNullable().toDDL()}) USING parquet {layout} {place}")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+import time
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -67,6 +68,15 @@ def file_state(spark: SparkSession, path: str) -> dict[str, int]:
     return {"bytes": size, "modified": status.getModificationTime()}
 
 
+def stamp_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files rising times of change from now on, since that is the order in which a stream takes them."""
+    for moment, path in enumerate(paths, start=time.time_ns() // 10**6):
+        system, location = _resolve(spark, path)
+        system.setTimes(location, moment, -1)
+        if system.getFileStatus(location).getModificationTime() != moment:
+            raise OSError(f"the file system of {path} cannot set the time of a file")
+
+
 def plain(value: Any) -> Any:
     """``value`` in JSON's own types. Numbers that are not finite become null."""
     if isinstance(value, Row):

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallywick.operators.bounded import collect_bounded
@@ -16,6 +17,10 @@ from tallywick.sources.csv import write_csv
 from tallywick.sources.files import plain, write_json
 from tallywick.sources.versions import VersionedFolder
 
+RESULT = "result"
+
+_STORED_MARK = "_tallywick_stored_in"
+
 logger = logging.getLogger("tallywick")
 
 
@@ -25,6 +30,7 @@ class JobOutput:
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
         self.job = job
+        self.is_named = bool(folder)
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, job)
 
     def path(self, name: str) -> str:
@@ -53,8 +59,21 @@ class JobOutput:
         logger.info("%s: wrote %s", self.job, location)
         return location
 
+    def model(self, name: str, model: MLWritable) -> str:
+        """Publish a fitted pipeline or stage as the newest version in the folder ``name``, and return its path."""
+        location = self.versions(name).publish(model.write().session(self.spark))
+        logger.info("%s: saved %s", self.job, location)
+        return location
+
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``df`` as Parquet and return the stored rows, so that they are not computed again."""
+        """Store ``df`` as Parquet and return the stored rows, so that they are not computed again.
+
+        Rows that this call has returned are not written a second time to the same place.
+        """
+        if vars(df).get(_STORED_MARK) == self.path(name):
+            return df
         location = self.versions(name).publish(df.write.format("parquet").partitionBy(*partition_by))
         logger.info("%s: wrote %s", self.job, location)
-        return self.spark.read.schema(df.schema).parquet(location).select(df.columns)
+        written = self.spark.read.schema(df.schema).parquet(location).select(df.columns)
+        setattr(written, _STORED_MARK, self.path(name))
+        return written

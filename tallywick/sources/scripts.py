@@ -9,6 +9,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywick.functions.columns import text_sql
 from tallywick.session import checkpoint, new_folder
 
 # Raw and ordinary strings, quoted names and line comments, in which a semicolon or comment mark means nothing.
@@ -67,8 +68,7 @@ def _own_views(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def _own_database(spark: SparkSession) -> Iterator[None]:
     name = f"script_{uuid.uuid4().hex}"
-    location = new_folder(spark, "script").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {text_sql(new_folder(spark, 'script'))}")
     with ExitStack() as cleanup:
         cleanup.callback(spark.sql, f"DROP DATABASE {name} CASCADE")
         cleanup.callback(spark.catalog.setCurrentDatabase, spark.catalog.currentDatabase())

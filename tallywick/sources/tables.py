@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.sources.csv import read_csv
-from tallywick.sources.files import exists
+from tallywick.sources.files import exists, file_state
 
 SCHEMAS = {
     "ads": "ad_id bigint, campaign string, clicks bigint, impressions bigint, cost bigint",
@@ -68,6 +68,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    return file_state(spark, stored_path(spark, data_dir, name))["bytes"]
+
+
 def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path that ``read_table`` reads."""
     path, sheet = table_path(data_dir, name), table_path(data_dir, name, "csv")

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywick.operators.bounded import collect_bounded, local_frame
-from tallywick.sources.files import matching_paths, read_json, write_bytes, write_json
+from tallywick.sources.files import matching_paths, write_bytes
 
 _MARKER = "_PUBLISHED"
-_LISTING = "_parts.json"
+
+
+class Writer(Protocol):
+    def save(self, path: str) -> None:
+        """Write a table or model to a folder that does not exist yet."""
 
 
 @dataclass(frozen=True)
@@ -28,28 +32,24 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def version(self, number: int) -> str | None:
-        """The path of this version if it was published."""
-        return self._newest(f"{number:08d}")
+    def published(self) -> list[str]:
+        """The paths of all published versions, oldest first."""
+        return [marker.rpartition("/")[0] for marker in matching_paths(self.spark, f"{self.path}/v*-*/{_MARKER}")]
 
     def latest(self) -> str | None:
         """The path of the newest published version."""
-        return self._newest("*")
+        return max(self.published(), default=None)
 
-    def published(self) -> list[str]:
-        """The paths of all published versions, oldest first."""
-        return self._matching("*")
+    def next_number(self) -> int:
+        latest = self.latest()
+        return int(latest.rpartition("/v")[2].partition("-")[0]) + 1 if latest else 0
 
-    def publish(
-        self, writer: DataFrameWriter, number: int | None = None, complete: Callable[[str], None] | None = None
-    ) -> str:
+    def publish(self, writer: Writer, number: int | None = None, complete: Callable[[str], None] | None = None) -> str:
         """Write version ``number``, by default the next one, and return its path.
 
         ``complete`` is called with that path before the version counts, to add files of its own.
         """
-        if number is None:
-            latest = self.latest()
-            number = int(latest.rpartition("/v")[2].partition("-")[0]) + 1 if latest else 0
+        number = self.next_number() if number is None else number
         target = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         writer.save(target)
         if complete:
@@ -63,51 +63,3 @@ class VersionedFolder:
         if latest is None:
             raise FileNotFoundError(f"{self.path} holds no published version")
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(latest)
-
-    def _matching(self, number: str) -> list[str]:
-        markers = matching_paths(self.spark, f"{self.path}/v{number}-*/{_MARKER}")
-        return [marker.rpartition("/")[0] for marker in markers]
-
-    def _newest(self, number: str) -> str | None:
-        return max(self._matching(number), default=None)
-
-
-@dataclass(frozen=True, eq=False)
-class PartitionedTable:
-    """A Parquet table that is cut by the whole number ``part``. A version writes only the parts that change.
-
-    Each version lists the folders that make up every part, so reading some parts opens no other file.
-    """
-
-    folder: VersionedFolder
-    schema: str
-    part: Column
-
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        return [row[0] for row in collect_bounded(rows.select(self.part).distinct(), "parts")]
-
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """The current rows of these parts, by default of all."""
-        listing, spark = self._listing(), self.folder.spark
-        names = listing if parts is None else [f"part={part}" for part in parts]
-        paths = [f"{self.folder.path}/{version}/{name}" for name in names for version in listing.get(name, ())]
-        if not paths:
-            return local_frame(spark, [], self.schema)
-        return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def publish(self, rows: DataFrame, number: int, replace: bool) -> None:
-        """Add ``rows`` as version ``number``. With ``replace``, they take the place of the parts that they fall in."""
-        listing, spark = self._listing(), self.folder.spark
-
-        def list_parts(target: str) -> None:
-            for path in matching_paths(spark, f"{target}/part=*"):
-                *_, version, name = path.split("/")
-                listing[name] = [version] if replace else [*listing.get(name, ()), version]
-            write_json(spark, f"{target}/{_LISTING}", listing)
-
-        gathered = rows.withColumn("part", self.part).hint("rebalance", "part")
-        self.folder.publish(gathered.write.format("parquet").partitionBy("part"), number, list_parts)
-
-    def _listing(self) -> dict[str, list[str]]:
-        latest = self.folder.latest()
-        return read_json(self.folder.spark, f"{latest}/{_LISTING}") if latest else {}

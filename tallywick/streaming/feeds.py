@@ -7,14 +7,16 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallywick.sources.files import file_state, matching_paths, read_json, write_json
+from tallywick.sources.files import file_state, matching_paths, read_json, stamp_in_order, write_json
 from tallywick.sources.outputs import JobOutput
-from tallywick.sources.tables import SCHEMAS, read_table, stored_path, table_path
+from tallywick.sources.tables import SCHEMAS, read_table, stored_bytes, stored_path, table_path
 from tallywick.sources.versions import VersionedFolder
 
 BATCH_BYTES = 1 << 30
 _FEWEST_LANDED_FILES = 3
+_FEWEST_REPLAYED_FILES = 6
 _SOURCE_STATE = "_source.json"
 
 # State of a few rows gains nothing from a store per shuffle partition, and every store costs time in each batch.
@@ -22,7 +24,7 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 class ChangedInput(ValueError):
-    """A table that a stream has taken in whole is no longer what it was."""
+    """What a stream has taken in, or how it does so, is no longer what it was."""
 
 
 def read_feed(out: JobOutput, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -48,6 +50,33 @@ def read_feed(out: JobOutput, data_dir: str, table: str, batch_bytes: int = BATC
     return reader.option("maxFilesPerTrigger", 1).parquet(landed)
 
 
+def replay_in_order(out: JobOutput, data_dir: str, table: str, order: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The table as a stream whose batches are consecutive ranges of ``order``, whatever the layout of its files.
+
+    ``order`` must rise as rows are added. Each run deals the rows beyond those of the run before to files in the
+    output folder, so a table that has grown is continued.
+    """
+    spark, landing = out.spark, out.versions("landing")
+    rows = new = read_table(spark, data_dir, table)
+    highest = landing.read(rows.schema).agg(F.max(order)).first()[0] if landing.latest() else None
+    if highest is not None:
+        new = rows.where(F.col(order) > highest)
+    if (count := new.count()) or not landing.latest():
+        new_bytes = stored_bytes(spark, data_dir, table) * count / max(rows.count(), 1)
+        ranges = new.repartitionByRange(max(_FEWEST_REPLAYED_FILES, math.ceil(new_bytes / batch_bytes)), order)
+        landing.publish(
+            ranges.write.format("parquet"),
+            complete=lambda target: stamp_in_order(spark, _in_task_order(matching_paths(spark, f"{target}/part-*"))),
+        )
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1)
+    versions = ",".join(path.rpartition("/")[2] for path in landing.published())
+    return reader.parquet(f"{landing.path}/{{{versions}}}")
+
+
+def _in_task_order(paths: list[str]) -> list[str]:
+    return sorted(paths, key=lambda path: int(path.rpartition("/")[2].split("-")[1]))
+
+
 def run_batches(
     out: JobOutput,
     stream: DataFrame,
@@ -61,9 +90,10 @@ def run_batches(
     A batch that Spark replays after a stop finds its version published and leaves it alone, so each batch takes
     effect exactly once.
     """
+    unpublished = folder.next_number()
 
     def publish_once(batch: DataFrame, number: int) -> None:
-        if folder.version(number):
+        if number < unpublished:
             # A replayed batch must still be computed, or the stream's state would not move past it.
             batch.write.format("noop").mode("append").save()
         else:

@@ -1,35 +1,47 @@
 """Scoring, totals and drift on data that keeps arriving.
 
-No job sets a watermark: a row counts however late it comes. Batch boundaries, arrival order and restarts do not
+A row counts however late it comes, except in ``stream_window_drift``, which closes its windows. Restarts do not
 change a result. To resume, run a job again with the same ``output_dir``.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.numeric import CENTS, all_finite, cents, sigmoid
 from tallywick.models.artifacts import InvalidArtifact, ServedModel, ThresholdPolicy
 from tallywick.models.serving import apply_policies, score_requests
-from tallywick.operators.drift import mean_shift, range_violations
+from tallywick.operators.drift import DriftBaseline, mean_shift, range_violations
 from tallywick.operators.merging import merge_sum
 from tallywick.operators.scaling import MinMaxScaler, StandardScaler, Step, TransformChain
-from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, in_stage, sound_rows, with_features
+from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, WIDTH, in_stage, sound_rows, with_features
+from tallywick.plans.monitoring import INNER_DECILES, robust_then_unit
 from tallywick.plans.serving import LOGISTIC_MODEL, POLICIES, served_file
 from tallywick.session import checkpoint
-from tallywick.sources.files import exists, matching_paths
+from tallywick.sources.catalog import PartitionedCatalogTable, table_name
+from tallywick.sources.files import exists, matching_paths, read_json, write_json
 from tallywick.sources.outputs import JobOutput
-from tallywick.sources.versions import PartitionedTable
-from tallywick.streaming.feeds import BATCH_BYTES, SMALL_STATE, read_feed, run_batches
+from tallywick.streaming.feeds import BATCH_BYTES, SMALL_STATE, read_feed, replay_in_order, run_batches
+from tallywick.streaming.windows import TumblingWindows
 
-__all__ = ["stream_clip_counter", "stream_customer_totals", "stream_daily_drift", "stream_request_scoring"]
+__all__ = [
+    "stream_clip_counter",
+    "stream_customer_totals",
+    "stream_daily_drift",
+    "stream_request_scoring",
+    "stream_window_drift",
+]
 
 # Neighbouring ids share a bucket, since customers who joined at the same time tend to be active at the same time.
-_CUSTOMER_BUCKET = "pmod(customer_id DIV 4096, 1024)"
+_CUSTOMER_BUCKET = "pmod(customer_id DIV 4096, 1024) AS bucket"
+_TOTALS = f"customer_id bigint, lines bigint, cents {CENTS}, bucket bigint"
 _ANSWERS = (
     "request_id bigint, received_at timestamp_ntz, accepted boolean, probability double, label int, "
-    "threshold_version string"
+    "threshold_version string, day int, batch bigint"
 )
 
 
@@ -76,23 +88,78 @@ def stream_daily_drift(
     return _keep_current(out, "daily_drift", mean_shift(dated, FEATURES, baseline, by=["day"]))
 
 
+def _scaled_baseline(out: JobOutput, data_dir: str) -> tuple[TransformChain, DriftBaseline]:
+    """The scaling and the scaled training distribution, fitted by the job's first run and loaded by later ones."""
+    path = out.path("baseline.json")
+    if not exists(out.spark, path):
+        train = in_stage(sound_rows(out.spark, data_dir), TRAIN)
+        chain, edges = robust_then_unit(train, INNER_DECILES)
+        baseline = DriftBaseline.fit(chain.transform(train), FEATURES, edges)
+        write_json(out.spark, path, {"chain": chain.to_dict(), "distribution": asdict(baseline)})
+    saved = read_json(out.spark, path)
+    return TransformChain.from_dict(saved["chain"], FEATURES), DriftBaseline(**saved["distribution"])
+
+
+def stream_window_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window_hours: float = 6,
+    lateness_hours: float = 24,
+    batch_bytes: int = BATCH_BYTES,
+    follow_files: bool = False,
+) -> DataFrame:
+    """Scale the production stream, and publish each time window's drift and clipped values once, when it closes.
+
+    A window closes when a row arrives that was observed ``lateness_hours`` after its end. ``late_rows`` counts those
+    of its ``total_rows`` that came too late to be measured, and the measures are null if all did. Windows that are
+    still open are not listed. Rows arrive in the order of ``row_id``. If the log is a folder whose files already come
+    in that order, ``follow_files`` reads it where it lies.
+    """
+    out = JobOutput(spark, "stream_window_drift", output_dir)
+    windows = TumblingWindows("observed_at", timedelta(hours=window_hours), timedelta(hours=lateness_hours))
+    chain, baseline = _scaled_baseline(out, data_dir)
+    robust, unit = chain.steps
+
+    def measure(rows: DataFrame) -> DataFrame:
+        halfway = robust.transform(rows, FEATURES).withColumn("outside", F.array(unit.outside(FEATURES)))
+        clipped = [F.col("outside")[i] == 1 for i in range(WIDTH)]
+        return baseline.compare(unit.transform(halfway, FEATURES), FEATURES, "window", clipped=clipped)
+
+    if follow_files:
+        log = read_feed(out, data_dir, "feature_log", batch_bytes)
+    else:
+        log = replay_in_order(out, data_dir, "feature_log", "row_id", batch_bytes)
+    closed = windows.run(out, in_stage(with_features(log), PROD), measure)
+    key, measures = ["window_start", "window_end", "feature"], ["clipped", "mean_z", "std_ratio", "shifted", "psi"]
+    listed = closed.arrivals.withColumn("feature", F.explode(F.lit(list(range(WIDTH)))))
+    rows = listed.join(closed.summaries, key, "left")
+    return rows.selectExpr(*key, "total_rows", "total_rows - coalesce(n, 0) AS late_rows", *measures)
+
+
+def _partitioned_table(out: JobOutput, name: str, schema: str, *partition_by: str) -> PartitionedCatalogTable:
+    """The job's table in the folder ``name``. Its name in the catalog is reported."""
+    listed = table_name(out.spark, name, out.path(name))
+    out.report(table=listed)
+    return PartitionedCatalogTable.open(listed, out.versions(name), schema, partition_by)
+
+
 def stream_customer_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a stored table of each customer's lines and sales, merging in the totals of every arriving batch.
 
-    A batch reads and rewrites only the buckets of its own customers.
+    The table is in the catalog, partitioned by buckets of customers. A batch reads and rewrites only its own buckets.
     """
     out = JobOutput(spark, "stream_customer_totals", output_dir)
-    schema = f"customer_id bigint, lines bigint, cents {CENTS}"
-    totals = PartitionedTable(out.versions("totals"), schema, F.expr(_CUSTOMER_BUCKET))
+    totals, key = _partitioned_table(out, "totals", _TOTALS, "bucket"), ["customer_id", "bucket"]
     lines = read_feed(out, data_dir, "retail_lines", batch_bytes)
     priced = lines.where(F.isnotnull("customer_id") & all_finite(["unit_price"]))
-    amounts = priced.select("customer_id", cents("unit_price").alias("cents"))
+    amounts = priced.select("customer_id", F.expr(_CUSTOMER_BUCKET), cents("unit_price").alias("cents"))
 
     def merge(batch: DataFrame, number: int) -> None:
-        added = checkpoint(batch.groupBy("customer_id").agg(F.count("*").alias("lines"), F.sum("cents").alias("cents")))
-        totals.publish(merge_sum(added, totals.read(totals.parts_of(added)), ["customer_id"]), number, replace=True)
+        added = checkpoint(batch.groupBy(key).agg(F.count("*").alias("lines"), F.sum("cents").alias("cents")))
+        totals.replace_partitions(merge_sum(added, totals.read(like=added), key), number)
 
     run_batches(out, amounts, totals.folder, merge)
     return totals.read().selectExpr("customer_id", "lines", "double(cents) / 100 AS total_sales")
@@ -107,12 +174,12 @@ def _policies(spark: SparkSession, policy_dir: str | None) -> list[ThresholdPoli
     return [ThresholdPolicy.load(spark, path) for path in paths]
 
 
-def _unanswered(batch: DataFrame, answers: PartitionedTable) -> DataFrame:
+def _unanswered(batch: DataFrame, answers: PartitionedCatalogTable) -> DataFrame:
     """The distinct requests of a batch that have no answer yet. Copies of a request share its day of receipt."""
-    requests = checkpoint(batch.distinct())
+    requests = checkpoint(batch.distinct().withColumn("day", F.expr("unix_date(date(received_at))")))
     # Within those days, the range of the batch's ids lets the scan skip most files by their statistics.
     lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    known = answers.read(answers.parts_of(requests)).where(F.col("request_id").between(lowest, highest))
+    known = answers.read(like=requests).where(F.col("request_id").between(lowest, highest))
     return requests.join(known, "request_id", "left_anti")
 
 
@@ -127,18 +194,19 @@ def stream_request_scoring(
     """Answer each request to the logistic service once, under the policy that was in effect when it was received.
 
     The policy files are read and checked anew for every batch, so a new one takes effect without a restart.
-    Answers are stored by day of receipt. A batch looks up only its own days to leave out what was answered before,
-    so the stream itself keeps no state.
+    Answers go to a catalog table that is partitioned by day of receipt and batch. A batch looks up only its own
+    days to leave out what was answered before, so the stream itself keeps no state.
     """
     out = JobOutput(spark, "stream_request_scoring", output_dir)
     served = ServedModel.parse(served_file(spark, model_path, LOGISTIC_MODEL))
     requests = read_feed(out, data_dir, "score_requests", batch_bytes).where("service = 'logistic'")
-    answers = PartitionedTable(out.versions("answers"), _ANSWERS, F.expr("unix_date(date(received_at))"))
+    answers = _partitioned_table(out, "answers", _ANSWERS, "day", "batch")
 
     def answer(batch: DataFrame, number: int) -> None:
         scored = score_requests(_unanswered(batch, answers), "body", served)
-        scored = scored.select("request_id", "received_at", "accepted", sigmoid("margin").alias("probability"))
-        answers.publish(apply_policies(scored, _policies(spark, policy_dir)), number, replace=False)
+        scored = scored.select("request_id", "received_at", "day", "accepted", sigmoid("margin").alias("probability"))
+        labelled = apply_policies(scored, _policies(spark, policy_dir))
+        answers.replace_partitions(labelled.withColumn("batch", F.lit(number)), number)
 
     run_batches(out, requests, answers.folder, answer)
-    return answers.read()
+    return answers.read().drop("day", "batch")

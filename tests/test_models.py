@@ -122,7 +122,8 @@ def test_gradients_and_hessians_agree_with_finite_differences(terms):
 def test_blocks_outlive_their_cache_and_their_source(spark, tmp_path):
     table(spark).write.parquet(f"{tmp_path}/rows")
     with Blocks(spark.read.parquet(f"{tmp_path}/rows"), NAMES, y="y") as packed:
-        packed.derive("twice", lambda x: 2 * x)
+        packed.accumulate("twice", lambda x: 3 * x)
+        packed.accumulate("twice", lambda x: -x)
         spark.catalog.clearCache()
         for path in tmp_path.glob("rows/*.parquet"):
             path.write_bytes(b"")
@@ -222,7 +223,7 @@ def test_boosting_gives_the_same_trees_at_any_number_of_levels_per_pass(binned,
     stochastic = Boosting(stages=6, rate=0.5, max_depth=3, features_per_split=1, row_share=0.9)
     setups = [stochastic, replace(stochastic, features_per_split=2, top_share=0.2, row_share=0.3)]
     together = boost(packed, binning, [replace(each, levels_per_pass=3) for each in setups])
-    # The second fit also caches its margins twice on the way.
+    # The second fit takes linear histograms, and saves its margins twice on the way.
     monkeypatch.setattr(boosting, "_REPLAYED_TREES", 2)
     for one, other in zip(together, boost(packed, binning, [replace(each, levels_per_pass=1) for each in setups])):
         assert one.probabilities(X).tolist() == other.probabilities(X).tolist()

@@ -13,10 +13,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywick.jobs import equivalent_sql
-from tallywick.sources.versions import PartitionedTable, VersionedFolder
+from tallywick.sources.catalog import PartitionedCatalogTable
+from tallywick.sources.versions import VersionedFolder
 from tallywick.streaming import jobs
 from tallywick.streaming.feeds import ChangedInput
-from tests.tables import assert_same_rows, frame, run_duckdb, write_rows
+from tests.tables import assert_same_rows, frame, report, run_duckdb, write_rows
 
 
 def deliver(folder: Path, name: str, table, part: str) -> None:
@@ -105,14 +106,15 @@ def test_a_batch_reads_only_the_parts_that_it_touches(spark, data_dir, tmp_path,
         line, request = (number, "A", "a", 1, day, 1.5, 10_000 * day.day, "X"), (day.day, day, "logistic", "{}")
         folder = write_rows(tmp_path / "row", name, [line if name == "retail_lines" else request], like=data_dir)
         deliver(tmp_path / "in", name, pq.read_table(f"{folder}/{name}.parquet"), f"{number:02d}")
-    read, files_read = PartitionedTable.read, []
+    read, files_read = PartitionedCatalogTable.read, []
 
-    def counting_read(self, parts=None):
-        rows = read(self, parts)
+    def counting_read(self, like=None):
+        rows = read(self, like)
         files_read.append(len(rows.inputFiles()))
         return rows
 
-    monkeypatch.setattr(PartitionedTable, "read", counting_read)
+    monkeypatch.setattr(PartitionedCatalogTable, "read", counting_read)
     result = job(spark, tmp_path / "in", tmp_path / "out", batch_bytes=1)
     assert sorted(files_read) == [0] * (batches // 2) + [1] * (batches // 2) + [batches // 2]
+    assert spark.sql(f"SHOW PARTITIONS {report(tmp_path / 'out')['table']}").count() == batches // 2
     assert_same_rows(result.toArrow(), run_duckdb(tmp_path / "in", equivalent_sql()[job.__name__]))
