@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.columns import double_sql, sort_key
 from tallywick.functions.containers import entries_above, top_entries
 from tallywick.functions.numeric import all_finite, cents, finite
+from tallywick.models.effects import fit_effects
 from tallywick.operators.cleaning import Fences, count_copies, finite_or_null, has_missing, missing_columns
 from tallywick.operators.merging import last_by_key
 from tallywick.operators.ranking import is_first, top_k
@@ -25,6 +26,7 @@ __all__ = [
     "approximate_outlier_capping",
     "customer_price_maps",
     "retail_country_report",
+    "retail_price_effects",
     "retail_quality_audit",
     "retail_top_customers",
 ]
@@ -97,6 +99,23 @@ def retail_top_customers(spark: SparkSession, data_dir: str, count: int = 15, am
     return best(customers, "customer").union(best(pairs, "customer_country"))
 
 
+def retail_price_effects(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    factors: Sequence[str] = ("stock_code", "customer_id", "country"),
+) -> DataFrame:
+    """Separate the effects of product, customer and country on the unit price, by one linear model of all levels.
+
+    Every line with a finite price and all three levels counts, and no level is pooled. A line's fitted price is the
+    ``intercept`` plus the ``weight`` of each of its levels. Reports the fit's R2 and RMSE.
+    """
+    fit = fit_effects(read_table(spark, data_dir, "retail_lines"), factors, "unit_price")
+    JobOutput(spark, "retail_price_effects", output_dir).report(r2=fit.r2, rmse=fit.rmse, passes=fit.passes)
+    weights = fit.weights.withColumnsRenamed({"rows": "lines", "mean": "mean_price"})
+    return weights.withColumn("intercept", F.expr(double_sql(fit.intercept)))
+
+
 def retail_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct lines that are incomplete or repeated, so they can be inspected before they are dropped."""
     lines = read_table(spark, data_dir, "retail_lines")
