@@ -7,6 +7,7 @@ row enters the fit but no pair of rows is ever formed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -79,7 +80,9 @@ class KernelModel:
     bias: float
 
     def margins(self, x: np.ndarray) -> np.ndarray:
-        return (self.features.similarities(x) * (self.features.basis @ self.weights)).sum(axis=1) + self.bias
+        # Exact sums do not depend on how the basis lies in memory, which differs once a model is reloaded.
+        by_landmark = np.array([math.fsum(terms) for terms in self.features.basis * self.weights])
+        return (self.features.similarities(x) * by_landmark).sum(axis=1) + self.bias
 
 
 class Margin(NamedTuple):

@@ -1,6 +1,6 @@
 """Classification trees by the hundred, for searches, grown from histograms of binned features.
 
-All trees advance one level per pass, whichever candidate, fold or forest they belong to. Random draws are functions
+All trees advance one level per pass, whichever candidate or fold they belong to. Random draws are functions
 of a row's ``key``, so the trees do not depend on how the table is partitioned.
 """
 
@@ -221,33 +221,12 @@ def _split(frontier: _Frontier, histogram: np.ndarray) -> np.ndarray:
     return children[counts.all(axis=0)]
 
 
-def forest_settings(
-    trees: int,
-    max_depth: int,
-    features_per_split: int,
-    row_share: float,
-    among: RowWeights | None = None,
-    seed: int = 42,
-) -> list[TreeSettings]:
-    """A random forest: each tree has its own bootstrap draw and its own random features at every split."""
-    return [
-        TreeSettings(
-            max_depth,
-            features_per_split=features_per_split,
-            rows=bootstrap(row_share, seed, member, among=among),
-            seed=seed * 1_000_003 + member,
-        )
-        for member in range(trees)
-    ]
-
-
 @dataclass(frozen=True, eq=False)
-class Forest:
-    trees: Sequence[Tree]
+class BinnedTree:
+    """A tree with the thresholds that its cuts stand for, so that it can score raw features."""
 
-    def staged_scores(self, bins: np.ndarray) -> Iterator[np.ndarray]:
-        """The mean leaf share of the first tree, the first two, and so on."""
-        total = 0.0
-        for count, tree in enumerate(self.trees, start=1):
-            total = total + tree.predict(bins)
-            yield total / count
+    binning: Binning
+    tree: Tree
+
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
+        return self.tree.predict(self.binning.apply(x))

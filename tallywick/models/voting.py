@@ -21,7 +21,8 @@ _MEMBER_TOLERANCE = 1e-5
 
 def _member_margins(members: Sequence[LinearModel], x: np.ndarray) -> Iterator[np.ndarray]:
     scaled = members[0].scaling.apply(x) if members else None
-    return (scaled @ member.weights + member.bias for member in members)
+    # Unlike a matrix product, this rounds every row alike, so equal rows get exactly equal margins.
+    return (np.einsum("ij,j->i", scaled, member.weights) + member.bias for member in members)
 
 
 @dataclass(frozen=True)

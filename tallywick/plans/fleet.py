@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tallywick.functions.columns import number_at
 from tallywick.functions.numeric import all_finite
 from tallywick.models.density import dbscan, density_clusters
 from tallywick.models.kmeans import Segmentation, fit_kmeans, with_clusters
-from tallywick.models.linear import Scaling
+from tallywick.models.linear import LinearModel, Scaling
 from tallywick.models.logistic import block_moments
 from tallywick.models.silhouette import mean_silhouette
 from tallywick.models.svm import LANDMARKS, Kernel, KernelFeatures, KernelModel, Margin, draw_landmarks, fit_margins
@@ -25,7 +26,8 @@ from tallywick.operators.evaluation import accuracy, predicted
 from tallywick.operators.reshaping import stack_variants
 from tallywick.operators.scaling import MinMaxScaler, StandardScaler
 from tallywick.operators.splits import TEST, TRAIN, rows_of, with_holdout, with_holdout_and_folds
-from tallywick.plans.predictions import predict_and_report
+from tallywick.pipelines.classifiers import FittedClassifier, MarginClassifier, SeparatingMargin
+from tallywick.plans.predictions import keep_model, predict_and_report
 from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.tables import read_table
@@ -43,6 +45,7 @@ __all__ = [
 
 KEY = "driver_id"
 HABITS = ["mean_dist_day", "mean_over_speed_perc"]
+RADIAL = Kernel("rbf", 0.5)
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,19 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _points(spark, data_dir).where("flagged IN (0, 1)").withColumnRenamed("flagged", "label")
 
 
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those with finite habits and a flag of 0 or 1, which is their ``label``, in a stratified ``split``."""
+    return with_holdout(_labelled(spark, data_dir), [KEY], label="label")
+
+
+def radial_pipeline() -> Pipeline:
+    return Pipeline(stages=[MarginClassifier(features=HABITS, key=KEY, kernel=RADIAL.name, gamma=RADIAL.gamma)])
+
+
+def _keep(out: JobOutput, model: LinearModel | KernelModel, name: str = "model") -> None:
+    keep_model(out, FittedClassifier(SeparatingMargin(model), HABITS), name=name)
+
+
 def _segments(spark: SparkSession, data_dir: str, counts: Sequence[int]) -> tuple[dict[int, Segmentation], DataFrame]:
     """The segments for each ``k``, and every point once per ``k`` with its ``cluster`` and ``squared_distance``."""
     with Blocks(_points(spark, data_dir), HABITS, key=KEY) as blocks:
@@ -127,11 +143,12 @@ def density_parameter_search(
 
 def linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None, c: float = 1.0) -> DataFrame:
     """Train a linear maximum-margin classifier of the flag and score everyone who has one."""
-    rows = with_holdout(_labelled(spark, data_dir), [KEY], label="label")
+    out, rows = JobOutput(spark, "linear_svm", output_dir), labelled_rows(spark, data_dir)
     with Blocks(rows_of(rows, TRAIN), HABITS, y="label") as blocks:
         (model,) = fit_margins(blocks, [Margin(Scaling.standard(*block_moments(blocks)), c)])
+    _keep(out, model)
     scored = rows.select(KEY, "label", "split", model.margin(HABITS).alias("margin"))
-    return predict_and_report(JobOutput(spark, "linear_svm", output_dir), scored, "margin", above=0.0)
+    return predict_and_report(out, scored, "margin", above=0.0)
 
 
 def _fit_kernels(train: DataFrame, kernels: Sequence[Kernel], landmark_count: int) -> list[KernelModel]:
@@ -148,20 +165,27 @@ def kernel_svm_comparison(
 
     Every training row enters the fit. More ``landmarks`` approximate the kernels more closely.
     """
-    kernels = [Kernel("poly", 0.5), Kernel("rbf", 0.5), Kernel("sigmoid", 0.06)]
-    rows = with_holdout(_labelled(spark, data_dir), [KEY], label="label")
+    kernels = [Kernel("poly", 0.5), RADIAL, Kernel("sigmoid", 0.06)]
+    out, rows = JobOutput(spark, "kernel_svm_comparison", output_dir), labelled_rows(spark, data_dir)
     models = _fit_kernels(rows_of(rows, TRAIN), kernels, landmarks)
+    for kernel, model in zip(kernels, models):
+        _keep(out, model, f"models/{kernel.name}")
     margins = {kernel.name: matrix_column(model.margins, HABITS) for kernel, model in zip(kernels, models)}
     scored = stack_variants(rows.withColumns(margins), {name: F.col(name) for name in margins}, "kernel", "margin")
     scored = scored.select("kernel", KEY, "label", "split", "margin")
     scored = scored.withColumn("prediction", predicted("margin", 0.0, strict=True))
     shares = accuracy(rows_of(scored, TEST), "label", "prediction", by=["kernel"])
-    JobOutput(spark, "kernel_svm_comparison", output_dir).report(test_accuracy=dict(shares.collect()))
+    out.report(test_accuracy=dict(shares.collect()))
     return scored
 
 
 def svm_grid_search(
-    spark: SparkSession, data_dir: str, gamma: float = 0.06, fold_count: int = 5, landmarks: int = LANDMARKS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gamma: float = 0.06,
+    fold_count: int = 5,
+    landmarks: int = LANDMARKS,
 ) -> DataFrame:
     """Choose among four kernels and ten penalties by cross-validation, and test the refitted winner."""
     names, penalties = ["linear", "poly", "rbf", "sigmoid"], range(1, 11)
@@ -169,17 +193,23 @@ def svm_grid_search(
     rows = with_holdout_and_folds(_labelled(spark, data_dir), [KEY], "label", fold_count)
     drawn = draw_landmarks(rows_of(rows, TRAIN), HABITS, KEY, landmarks)
 
-    def tested(runs: Sequence[tuple[str, int, int]]) -> np.ndarray:
+    def tested(runs: Sequence[tuple[str, int, int]]) -> tuple[list[KernelModel], np.ndarray]:
         models = fit_margins(blocks, [Margin(mappings[name], c, outside_fold(fold)) for name, c, fold in runs])
-        return accuracies(blocks, [(model, in_fold(fold)) for model, (*_, fold) in zip(models, runs)], strict=True)[1]
+        trials = [(model, in_fold(fold)) for model, (*_, fold) in zip(models, runs)]
+        return models, accuracies(blocks, trials, strict=True)[1]
+
+    def refit(winner: int) -> float:
+        (model,), share = tested([(*candidates[winner], HELD_OUT)])
+        _keep(JobOutput(spark, "svm_grid_search", output_dir), model)
+        return share.item()
 
     with Blocks(rows, HABITS, y="label", fold="fold") as blocks:
         scaling = Scaling.standard(*block_moments(blocks, outside_fold(HELD_OUT)))
         mappings = {name: KernelFeatures.around(Kernel(name, gamma), scaling, drawn) for name in names}
-        shares = tested(list(product(names, penalties, range(fold_count))))
+        _, shares = tested(list(product(names, penalties, range(fold_count))))
         # One row per candidate, in the order of preference on ties, and one column per fold.
         shares = shares.reshape(len(names), len(penalties), -1).transpose(1, 0, 2).reshape(-1, fold_count)
-        results = search_results(candidates, shares, lambda winner: tested([(*candidates[winner], HELD_OUT)]).item())
+        results = search_results(candidates, shares, refit)
     schema = "kernel string, c int, mean_accuracy double, chosen boolean, test_accuracy double"
     return local_frame(spark, results, schema)
 
@@ -189,7 +219,7 @@ def decision_region_grid(
 ) -> DataFrame:
     """Map a radial-kernel classifier's decision on a fine grid that reaches one deviation beyond the data."""
     rows = _labelled(spark, data_dir)
-    (model,) = _fit_kernels(rows, [Kernel("rbf", 0.5)], landmarks)
+    (model,) = _fit_kernels(rows, [RADIAL], landmarks)
     scaling, extent = model.features.scaling, MinMaxScaler().fit(rows, HABITS)
     low, high = scaling.apply(np.array(extent.min)) - 1, scaling.apply(np.array(extent.max)) + 1
     columns, lines = (math.ceil(length / step) + 1 for length in high - low)

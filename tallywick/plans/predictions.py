@@ -1,16 +1,31 @@
-"""The last step that the classifier jobs share."""
+"""The last steps that the classifier jobs share."""
 
 from __future__ import annotations
 
 from typing import Any
 
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
 from tallywick.operators.evaluation import overall_accuracy, predicted
-from tallywick.operators.splits import TEST, rows_of
+from tallywick.operators.splits import TEST, TRAIN, rows_of
 from tallywick.sources.outputs import JobOutput
 
 
+def keep_model(out: JobOutput, *stages: Transformer, name: str = "model") -> None:
+    """Save the stages as one pipeline that scores raw rows, if the caller has named a folder to find it in."""
+    if out.is_named:
+        out.model(name, PipelineModel(list(stages)))
+
+
+def train_and_score(out: JobOutput, pipeline: Pipeline, rows: DataFrame, key: str) -> DataFrame:
+    """Fit the pipeline on the training rows, keep it, and give all rows its ``probability`` and ``prediction``."""
+    model = pipeline.fit(rows_of(rows, TRAIN))
+    keep_model(out, *model.stages)
+    scored = model.transform(rows).selectExpr(key, "label", "split", "score AS probability")
+    return predict_and_report(out, scored, "probability")
+
+
 def predict_and_report(out: JobOutput, scored: DataFrame, score: str, above: float = 0.5, **facts: Any) -> DataFrame:
     """Add ``prediction``, 1 for a score strictly ``above`` the cut, and report its accuracy on the test rows."""
     rows = scored.withColumn("prediction", predicted(score, above, strict=True))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.functions.columns import number_at
-from tallywick.functions.numeric import finite, steady_mean
+from tallywick.functions.columns import double_sql, number_at
+from tallywick.functions.numeric import all_finite, finite, steady_mean
 from tallywick.functions.recode import replace_values
 from tallywick.functions.text import clean_text, keyword_category, parse_number
+from tallywick.models.boosting import Boosting
 from tallywick.models.linear import LinearModel, Scaling
 from tallywick.models.regression import features_of, least_squares, mean_squared_error, r_squared, ridge
 from tallywick.operators.cleaning import (
@@ -25,14 +27,18 @@ from tallywick.operators.cleaning import (
 )
 from tallywick.operators.encoding import DUMMY_LEVELS, OneHotEncoder
 from tallywick.operators.moments import moments_by
+from tallywick.operators.quantiles import quantiles
 from tallywick.operators.ranking import competition_rank, top_k
 from tallywick.operators.reshaping import columns_of_kind
 from tallywick.operators.splits import TEST, TRAIN, with_holdout
+from tallywick.pipelines.classifiers import BoostedTreesClassifier
+from tallywick.plans.predictions import train_and_score
 from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.tables import read_table
 
 __all__ = [
+    "high_pay_classification",
     "job_title_categories",
     "numeric_text_audit",
     "numeric_text_conversion",
@@ -44,6 +50,7 @@ __all__ = [
 NUMBERS = ["age", "years_experience", "salary"]
 TEXTS = ["gender", "education_level", "job_title"]
 _FILLS = {**dict.fromkeys(NUMBERS, "mean"), **dict.fromkeys(TEXTS, "mode")}
+LEAF_WISE = Boosting(max_depth=None, max_leaves=31, l1=10, l2=10, min_hessian=2, top_share=0.2, row_share=0.3)
 
 # The job categories and the keywords that put a title in them. The first match wins.
 JOB_CATEGORIES = {
@@ -190,3 +197,27 @@ def salary_model_comparison(
         line.margin(measures[:1]).alias("line_prediction"),
         prediction(shrunk).alias("ridge_prediction"),
     )
+
+
+def high_pay_classification(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = LEAF_WISE.stages,
+    rate: float = LEAF_WISE.rate,
+    max_leaves: int = LEAF_WISE.max_leaves,
+) -> DataFrame:
+    """Predict pay above the median from experience and a dummy for every job title, degree and gender.
+
+    Uses the distinct records with a finite salary and experience. The boosted trees keep the hardest 20% of the
+    rows, sample the rest, and grow best leaf first. The dummies are bundled and never become columns.
+    """
+    records = read_table(spark, data_dir, "salary_records").where(all_finite(["salary", "years_experience"]))
+    records = checkpoint(records.select("serial_no", "salary", "years_experience", *TEXTS).distinct())
+    is_high = F.expr(f"int(salary > {double_sql(quantiles(records, ['salary'], [0.5]).item())})")
+    rows = with_holdout(records.withColumn("label", is_high), ["serial_no"], label="label")
+    shape = {"stages": trees, "rate": rate, "max_leaves": max_leaves, "bins": 10}
+    columns = {"features": ["years_experience"], "texts": TEXTS, "key": "serial_no"}
+    booster = BoostedTreesClassifier.like(LEAF_WISE, **columns, **shape)
+    out = JobOutput(spark, "high_pay_classification", output_dir)
+    return train_and_score(out, Pipeline(stages=[booster]), rows, "serial_no")
