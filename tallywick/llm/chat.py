@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from tallywick.llm.frames import in_batches, map_rows, text_of, type_of
 from tallywick.llm.tokens import Encoder, read_tokenizer
 from tallywick.operators.joins import lookup_join
+from tallywick.operators.ranking import running_totals
 from tallywick.session import shuffle_width, stored
 
 _OPEN, _CLOSE = "<turn>", "\n</turn>\n"
@@ -92,21 +93,23 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``is_whole``, ``n_turns``, ``text``, ``input_ids`` and ``loss_mask``. A conversation
     is one row unless it has more than ``max_part_chars`` characters. Then it is cut between turns into parts,
-    whose numbers rise with gaps, and ranges of its turn numbers go to different tasks.
+    whose numbers rise with gaps, and which go to different tasks whatever its turn numbers are.
 
     Null roles and texts are empty, and the null ``conv_id`` is a conversation of its own. Null turns come last,
-    rows with the same turn are ordered by role and text, and repeated rows stay. Other columns are left out.
+    rows with the same turn are ordered by role and text, and repeated rows stay. Other columns are left out, and
+    an empty table gives no rows.
     """
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
-    chars = F.sum(F.length("role") + F.length("text") + _TURN_OVERHEAD)
-    sizes = rows.groupBy("conv_id").agg(
-        F.ceil(chars / max_part_chars).alias("sections"), F.min("turn").alias("low"), F.max("turn").alias("high")
-    )
-    sized = lookup_join(rows, sizes.where("sections > 1"), ["conv_id"], "left", null_safe=True)
-    section = "coalesce(floor((double(turn) - low) / (double(high) - low + 1) * sections), sections, 0) AS section"
+    rows = rows.withColumn("chars", F.length("role").cast("long") + F.length("text") + _TURN_OVERHEAD)
+    sizes = rows.groupBy("conv_id").agg((F.sum("chars") > max_part_chars).alias("is_long"))
+    long = stored(sizes.where("is_long"), "long-conversations")
+    sized = lookup_join(rows, long, ["conv_id"], "left", null_safe=True)
+    whole = ["conv_id", "0L AS section", "true AS is_whole", "turn", "role", "text", "1L AS copies"]
+    sections = sized.where("is_long IS NULL").selectExpr(*whole)
+    if not long.isEmpty():
+        sections = sections.union(_in_sections(sized.where("is_long"), max_part_chars))
     ordered = (
-        sized.selectExpr("conv_id", section, "sections IS NULL AS is_whole", "turn", "role", "text")
-        .repartition(shuffle_width(turns.sparkSession), "conv_id", "section")
+        sections.repartition(shuffle_width(turns.sparkSession), "conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
         .drop("turn")
     )
@@ -139,6 +142,21 @@ def audit_conversations(formatted: DataFrame, tokenizer_path: str | None = None)
     return digests.withColumnsRenamed({"said": "turns_sha256", "taught": "loss_sha256"})
 
 
+def _in_sections(turns: DataFrame, section_chars: int) -> DataFrame:
+    """Each distinct turn once per section in which ``copies`` of it start, by the characters that come before them."""
+    distinct = turns.groupBy("conv_id", "turn", "role", "text", "chars").agg(F.count("*").alias("copies"))
+    order = [F.isnull("turn"), "turn", "role", "text"]
+    placed = running_totals(distinct, order, {"size": F.expr("chars * copies")}, by=["conv_id"])
+    first, last = (f"(size_before + {copy} * chars) DIV {section_chars}" for copy in ("0", "(copies - 1)"))
+
+    def starting_before(section: str) -> str:
+        return f"least(greatest(({section} * {section_chars} - size_before + chars - 1) DIV chars, 0), copies)"
+
+    copies = f"{starting_before('(section + 1)')} - {starting_before('section')} AS copies"
+    dealt = placed.withColumn("section", F.expr(f"explode(sequence({first}, {last}))"))
+    return dealt.selectExpr("conv_id", "section", "false", "turn", "role", "text", copies).where("copies > 0")
+
+
 def _read_back(definition: str, rows: Iterator[tuple]) -> Iterator[tuple]:
     """What each part says and teaches: as digests if it is a whole conversation, and otherwise as text."""
     tokenizer = None
@@ -165,12 +183,13 @@ def _digest_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
 def _format(definition: str, loss_roles: frozenset[str], max_part_chars: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     def parts() -> Iterator[tuple]:
         for (conv_id, section, is_whole), group in groupby(rows, itemgetter(0, 1, 2)):
-            for number, turns in enumerate(in_batches((row[3:] for row in group), _turn_chars, max_part_chars)):
+            said = ((role, text) for *_, role, text, copies in group for _ in range(copies))
+            for number, turns in enumerate(in_batches(said, _turn_chars, max_part_chars)):
                 yield (conv_id, section * _PARTS_PER_SECTION + number, is_whole, len(turns)), *render(turns, loss_roles)
 
     encoder = None
     for batch in in_batches(parts(), lambda part: len(part[1]), _ENCODE_CHARS):
-        encoder = encoder or Encoder(definition)
+        encoder = encoder or Encoder(definition, literal_specials=True)
         ids = encoder.encode(pa.array([text for _, text, _ in batch], pa.large_binary()))
         for row, (identity, text, spans) in enumerate(batch):
             yield *identity, text, ids[row].astype(np.int32), loss_mask(encoder.byte_offsets(ids[row]), spans)

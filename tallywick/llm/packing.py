@@ -28,13 +28,15 @@ def tokenize_pieces(
     tokenizer_path: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
+    literal_specials: bool = False,
 ) -> DataFrame:
     """Tokenize each text, append ``end_id`` and cut the ids only if they exceed ``capacity``.
 
     Returns the id column, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit numbers). All pieces of a document but the first have ``capacity`` ids.
-    A null or empty text is one piece that holds ``end_id``. Each row is a document, whatever its id, and other
-    columns are left out.
+    A null or empty text is one piece that holds ``end_id``. Each row is a document, whatever its id, other
+    columns are left out, and an empty table gives no pieces. The string of a special token becomes that token, as
+    the tokenizer has it. Set ``literal_specials`` to encode it as ordinary text.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -45,7 +47,7 @@ def tokenize_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or Encoder(definition, literal_specials)
             for part in slices(batch["text"], ENCODE_BYTES):
                 ids = encoder.encode(batch["text"][part])
                 totals = ids.lengths() + 1

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallywick.llm.frames import in_batches
@@ -42,15 +44,18 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts. The strings of special tokens are ordinary text.
+    """Gives the ids that the tokenizer gives for whole texts.
 
+    The string of a special token becomes that token, or with ``literal_specials`` is encoded as ordinary text.
     Texts are cut into words where a byte-level tokenizer starts anew in any case, and only the words that this
     encoder has not met yet go through the tokenizer.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, literal_specials: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = literal_specials
+        specials = [] if literal_specials else self.tokenizer.get_added_tokens_decoder().values()
+        self._specials = "|".join(re.escape(token.content) for token in specials)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         vocabulary = self.tokenizer.get_vocab()
@@ -63,23 +68,27 @@ class Encoder:
         """The ids of each text."""
         text = Ragged.from_bytes(texts)
         cuts = _word_bounds(text)
+        # A special token changes how the white space around it is split, so a text that holds one stays in one piece.
+        if len(uncut := np.flatnonzero(pc.match_substring_regex(texts, self._specials) if self._specials else [])):
+            cuts = np.union1d(cuts[~np.isin(text.offsets.searchsorted(cuts, "right") - 1, uncut)], text.offsets)
         words = Ragged(text.values, cuts).to_binary().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = Ragged.from_bytes(pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices), ID_TYPE)
+        encoded = self._ids_of(distinct, {text[row].tobytes() for row in uncut})
+        ids = Ragged.from_bytes(pa.array(encoded, pa.large_binary()).take(words.indices), ID_TYPE)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, text.offsets)])
 
     def byte_offsets(self, ids: np.ndarray) -> np.ndarray:
         """Where each token starts in the UTF-8 form of its text, followed by where the last one ends."""
         return offsets_of(self._token_bytes[ids])
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+    def _ids_of(self, words: list[bytes], uncut: set[bytes]) -> list[bytes]:
         if self._known_bytes > _CACHED_BYTES:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, words))
         new = [place for place, ids in enumerate(found) if ids is None]
         joinable = []
         for word in map(words.__getitem__, new):
-            if len(word) > 1 and word.startswith((b" ", b"\n")) and not _MAY_BEGIN_SPACE[word[1]]:
+            if len(word) > 1 and word.startswith((b" ", b"\n")) and not _MAY_BEGIN_SPACE[word[1]] and word not in uncut:
                 joinable.append(word)
             else:
                 self._learn([word])

@@ -9,11 +9,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallywick.llm.chat import audit_conversations, format_conversations, learned_texts, loss_mask, parse, render
 from tallywick.llm.tables import SCHEMAS
 from tallywick.llm.tokens import Encoder, read_tokenizer
 from tests.llm.texts import prose, table, tuples, with_clashes
+from tests.tables import frame
 
 PARTS = ["<turn>", "</turn>", "<|endoftext|>", "<", "turn>", "/", "\\", "\n", " ", "\xa0", "%0A", "%", "a", ".", "😀"]
 HOSTILE = st.lists(st.sampled_from(PARTS), max_size=8).map("".join)
@@ -73,5 +75,16 @@ def test_huge_conversations_are_cut_between_turns_and_lose_nothing(spark):
     ]
 
 
+def test_outlying_tied_and_null_turns_spread_over_tasks_and_encode_as_one_text(spark, encoder):
+    rows = [(1, turn, "assistant", prose(seed, 5)) for seed, turn in enumerate([*range(400), 10**15])]
+    rows += [(2, 7, "user", prose(seed, 5)) for seed in range(400)] + [(3, None, "user", "again")] * 800
+    formatted = format_conversations(turns_table(spark, rows), max_part_chars=1500)
+    parts = frame(formatted.withColumn("task", F.spark_partition_id()), "conv_id", "part")
+    for conv_id, own in parts.groupby("conv_id"):
+        expected = [row[2:] for row in sorted((row for row in rows if row[0] == conv_id), key=lambda row: row[1:])]
+        assert parse("".join(own.text)) == expected and own.groupby("task").n_turns.sum().max() < len(expected) / 2
+        assert np.concatenate(own.input_ids.tolist()).tolist() == encoder.tokenizer.encode("".join(own.text)).ids
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(format_conversations(turns_table(spark, []))).collect() == []
