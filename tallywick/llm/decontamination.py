@@ -38,6 +38,8 @@ class BenchmarkSearch:
 
     Null and empty items and documents match nothing. An item of fewer than ``shingle_words`` words is one shingle
     of its own length, and is found wherever a document has all its words in a row. Repeated items are reported once.
+    Items of fewer than ``min_item_words`` words are left out. Texts of any length are searched whole, and an empty
+    table of documents gives an empty result.
     """
 
     threshold: float = 0.8
@@ -46,13 +48,17 @@ class BenchmarkSearch:
     shard_bytes: int = 8 << 20
     id_column: str = "doc_id"
     text_column: str = "text"
+    min_item_words: int = 1
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
 
     def mark(self, docs: DataFrame, items: DataFrame, name: str = "leaks") -> DataFrame:
-        """Add a sorted array of the ``item_id`` and ``containment`` of each leak. ``items`` has item_id and text."""
+        """Add a sorted array of the ``item_id`` and ``containment`` of each leak. ``items`` has item_id and text.
+
+        It replaces any input column of its ``name``, and all others pass through.
+        """
         returns = f"array<struct<item_id: {type_of(items, 'item_id')}, containment: double>>"
         items = stored(items.select("item_id", text_of("text").alias("text")).distinct(), "items")
         total = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).first()[0] or 1
@@ -75,7 +81,10 @@ class BenchmarkSearch:
         return attach(docs, key, merged, found).withColumn(name, listed).drop(found)
 
     def drop(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """The rows of ``docs`` that leak no item, unchanged."""
+        """The rows of ``docs`` that leak no item, unchanged.
+
+        An item such as "Yes." is in countless clean documents by chance, so raise ``min_item_words`` for this.
+        """
         name = spare_name(docs, "leaks")
         return self.mark(docs, items, name).where(F.size(as_column(name)) == 0).drop(name)
 
@@ -96,7 +105,7 @@ class _Index:
     def __init__(self, ids: pa.Array, texts: pa.Array, settings: BenchmarkSearch):
         self.ids, self.settings = ids, settings
         words = Words.normalised(texts).hashes
-        lengths = words.lengths()
+        lengths = np.where(words.lengths() < settings.min_item_words, 0, words.lengths())
         self.short = {}
         for length in np.unique(lengths[(lengths > 0) & (lengths < settings.shingle_words)]).tolist():
             items, whole = np.flatnonzero(lengths == length), shingles(words, length)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from dataclasses import dataclass
 
@@ -20,6 +21,10 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _LONG_WORD_BYTES = 64
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, kana and the Han ideographs.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -48,23 +53,29 @@ class Words:
 
     @classmethod
     def normalised(cls, texts: pa.Array) -> Words:
-        """Runs of letters, marks and digits of any script, in lower case. Punctuation only separates them."""
+        """Runs of letters, marks and digits of any script, in lower case. Punctuation only separates them.
+
+        In scripts that are written without spaces, every character is a word.
+        """
         text = Ragged.from_bytes(pc.utf8_lower(texts))
         data = text.values
         inside = _between(data, "a", "z") | _between(data, "0", "9") | (data >= 0x80)
         leads = np.flatnonzero(data >= 0xC0)
         widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
         characters = Ragged(data[ranges(leads, widths)], offsets_of(widths)).to_binary().dictionary_encode()
-        kinds = [unicodedata.category(character.decode())[0] for character in characters.dictionary.to_pylist()]
+        met = [character.decode() for character in characters.dictionary.to_pylist()]
+        kinds = [unicodedata.category(character)[0] for character in met]
         separates = np.array([kind not in "LMN" for kind in kinds], dtype=bool)[characters.indices.to_numpy()]
         inside[ranges(leads[separates], widths[separates])] = False
-        return cls._of_runs(text, inside)
+        is_unspaced = [_UNSPACED.match(character) is not None for character in met]
+        alone = np.array(is_unspaced, dtype=bool)[characters.indices.to_numpy()]
+        return cls._of_runs(text, inside, leads[alone], (leads + widths)[alone])
 
     @classmethod
-    def _of_runs(cls, text: Ragged, inside: np.ndarray) -> Words:
+    def _of_runs(cls, text: Ragged, inside: np.ndarray, *breaks: np.ndarray) -> Words:
         continues = np.zeros(len(inside) + 1, dtype=bool)
         continues[1:-1] = inside[:-1] & inside[1:]
-        continues[text.offsets] = False
+        continues[np.concatenate([text.offsets, *breaks])] = False
         starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
         hashes = _hash_ranges(text.values, starts, ends - starts)
         return cls(text, starts, ends, Ragged(hashes, np.searchsorted(starts, text.offsets)))

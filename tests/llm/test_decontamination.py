@@ -63,3 +63,11 @@ def test_empty_tables_leak_nothing(spark):
     docs, items = table(spark, [(1, prose(1))]), table(spark, [(1, prose(1))], ITEMS)
     assert tuples(BenchmarkSearch().mark(docs, items.limit(0)), "leaks") == [([],)]
     assert BenchmarkSearch().mark(docs.limit(0), items).collect() == []
+
+
+def test_quotes_are_found_in_unspaced_scripts_and_short_items_can_be_left_out(spark):
+    # A made-up question, quoted in the middle of a sentence.
+    items = table(spark, [(0, "哪一条河流经这座城市"), (1, "Yes.")], ITEMS)
+    docs = table(spark, [(0, "老师问我们哪一条河流经这座城市的北部"), (1, "这座城市没有河"), (2, f"{prose(1)} yes")])
+    assert tuples(BenchmarkSearch().mark(docs, items), "doc_id", "leaks.item_id") == [(0, [0]), (1, []), (2, [1])]
+    assert tuples(BenchmarkSearch(min_item_words=5).drop(docs, items), "doc_id") == [(1,), (2,)]

@@ -10,19 +10,23 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tallywick.llm.frames import slices
 from tallywick.llm.tokens import Encoder, read_tokenizer
 from tallywick.llm.words import Words, shingles, tally
 from tests.llm.texts import plain_shingles
 
-PARTS = [*"aB é,.\n\t\r'9_«—😀語Ж\x00\x1c\x85\xa0 　", "'s", "  ", "w" * 9, "w" * 70, "<|endoftext|>"]
+PARTS = [*"aB é,.\n\t\r'9_«—😀語かก。한Ж\x00\x1c\x85\xa0 　", "'s", "  ", "w" * 9, "w" * 70, "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), max_size=6)
 
 
-@pytest.fixture(scope="module")
-def encoder():
-    return Encoder(read_tokenizer())
+@pytest.fixture(scope="module", params=[False, True], ids=["special tokens", "literal specials"])
+def encoders(request):
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    if request.param:
+        tokenizer.encode_special_tokens = True
+    return Encoder(read_tokenizer(), request.param), tokenizer
 
 
 @given(TEXTS, st.integers(1, 5))
@@ -40,10 +44,11 @@ def test_shingle_hashes_are_equal_exactly_where_shingles_are(texts, size):
 
 @given(TEXTS)
 @settings(deadline=None, database=None, max_examples=400)
-def test_the_encoder_gives_the_tokenizers_ids(encoder, texts):
+def test_the_encoder_gives_the_tokenizers_ids(encoders, texts):
+    (encoder, tokenizer), texts = encoders, [*texts, "a\n\n<|endoftext|> b", " c\n", "\n<|endoftext|>"]
     ids = encoder.encode(pa.array(texts, pa.string()))
     for row, text in enumerate(texts):
-        assert ids[row].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids[row].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.byte_offsets(ids[row])[-1] == len(text.encode())
 
 

@@ -30,7 +30,8 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def plain_words(text: str | None) -> list[str]:
-    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \g<0> ", (text or "").lower())
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced)
 
 
 def plain_shingles(text: str | None, size: int = 5) -> list[tuple[str, ...]]:
