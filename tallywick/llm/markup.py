@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
 
 # Elements by the part that they play in HTML.
@@ -15,7 +16,7 @@ _BLOCKS = frozenset(
     "td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _UNSHOWN = _RAW_TEXT | frozenset("audio canvas object svg template video".split())
 _DOCUMENT = frozenset("body head html".split())
@@ -28,12 +29,20 @@ _CLOSED_BY_SIBLING = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words by which classes, ids and roles commonly name what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus foot footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply search share sharing side sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+# Words by which classes, ids and roles commonly name what surrounds an article. The first kind means that wherever it
+# stands in a name. The second is ordinary English as well, and counts only beside its like and the layout words.
+_PLAIN_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary contentinfo disqus "
+    "footer masthead nav navbar newsletter pagination popup sidebar sponsored toolbar widget".split()
+)
+_FURNITURE_WORDS = _PLAIN_FURNITURE_WORDS | frozenset(
+    "alert banner consent cookie cookies dialog foot header menu modal navigation notice promo related replies reply "
+    "search share sharing side social sponsor subscribe".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box btn button buttons col column container content form gdpr global icons "
+    "inner item items js left link links list main mobile outer overlay page panel posts primary right secondary "
+    "section site slot sticky stories title tools top wrap wrapper".split()
 )
 
 _TOKEN = re.compile(
@@ -41,8 +50,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
 _TAGS_OF = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])([^<>]*)>?", re.IGNORECASE) for tag in _UNSHOWN}
-# A class such as has-sidebar tells what is beside an element, not what it is.
-_LAYOUT_FLAG = re.compile(r"\b(?:has|no|with)[-_]\S*")
+# A class such as has-sidebar or category-ads tells what is beside an element or what it is about, not what it is.
+_LAYOUT_FLAG = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 # A class such as entry-header names the article's own title, not the head of the site.
 _OWN_HEADER = re.compile(r"\b(article|entry|post|story)[-_]*header\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -59,13 +68,23 @@ class Text:
     link_chars: int
 
 
+class Furniture(IntEnum):
+    """How surely the markup says that an element only surrounds an article."""
+
+    NO = 0
+    # One word of a longer name says so, as in related-work.
+    PERHAPS = 1
+    BY_NAME = 2
+    BY_TAG = 3
+
+
 @dataclass(slots=True)
 class Element:
-    """``label`` is the tag with the first word of the class or id. Furniture is what surrounds an article."""
+    """``label`` is the tag with the first word of the class or id."""
 
     tag: str
     label: str
-    is_furniture: bool = False
+    furniture: Furniture = Furniture.NO
     children: list[Element | Text] = field(default_factory=list)
 
     def walk(self) -> Iterator[Element | Text]:
@@ -141,15 +160,15 @@ class _Builder:
             self._pending.append(" " if tag in ("br", "hr") else "")
             return
         self._in_link |= tag == "a" and "href" in attributes.lower()
-        name, is_furniture = _describe(tag, attributes) if attributes else ("", False)
+        name, furniture = _describe(tag, attributes) if attributes else ("", Furniture.NO)
         # Within preformatted text, a class such as comment only colours source code.
-        if tag not in _BLOCKS and (not is_furniture or self.path[-1].tag == "pre"):
+        if tag not in _BLOCKS and (furniture < Furniture.BY_NAME or self.path[-1].tag == "pre"):
             return
         self.end_text()
         while (tag in _BLOCKS and self.path[-1].tag == "p") or self.path[-1].tag in _CLOSED_BY_SIBLING.get(tag, ()):
             self._pop()
-        is_furniture |= tag in _FURNITURE_TAGS
-        element = Element(tag, f"{'!' * is_furniture}{tag}.{name}", is_furniture)
+        furniture = Furniture.BY_TAG if tag in _FURNITURE_TAGS else furniture
+        element = Element(tag, f"{'!' * furniture}{tag}.{name}", furniture)
         self.path[-1].children.append(element)
         self.path.append(element)
         self._open[tag] += 1
@@ -169,14 +188,22 @@ class _Builder:
         self._open[self.path.pop().tag] -= 1
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, Furniture]:
     """The first word of the class, id or role, and whether the attributes mark the element as furniture or hide it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # A heading's id is an anchor made of its own words, such as side-effects.
-    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = _OWN_HEADER.sub(r"\1", _LAYOUT_FLAG.sub("", " ".join(values.get(name, "") for name in naming)))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if tag in _HEADINGS:
-        words.discard("header")
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
-    return _FIRST_NAME.search(names)[0], is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
+        return _FIRST_NAME.search(names)[0], Furniture.BY_TAG
+    # Of an article's classes only the first says what it is. The others list its topics.
+    judged = names.split()[: 1 if tag in ("article", "main") else None]
+    return _FIRST_NAME.search(names)[0], max((_judge_name(tag, name) for name in judged), default=Furniture.NO)
+
+
+def _judge_name(tag: str, name: str) -> Furniture:
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - ({"header"} if tag in HEADINGS else set())
+    if words.isdisjoint(_FURNITURE_WORDS):
+        return Furniture.NO
+    is_plain = words & _PLAIN_FURNITURE_WORDS or words - _FURNITURE_WORDS <= _LAYOUT_WORDS
+    return Furniture.BY_NAME if is_plain else Furniture.PERHAPS

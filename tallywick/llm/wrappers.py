@@ -8,17 +8,17 @@ Broken pages nest to any depth, so trees are walked with stacks and not by recur
 from __future__ import annotations
 
 import json
+import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from tallywick.llm.markup import Element, Text
+from tallywick.llm.markup import Element, Furniture, Text
 
 _TEXT, _GROUP = "#text", "#group"
-_LONGEST_GROUP = 4
-_LOOKAHEAD = 64
 _MIN_CONSTANT_PAGES = 3
 # Layouts use these tags for anything, so neighbours count as repeats only if they are built alike as well.
 _GENERIC = frozenset("div section table tbody td tr".split())
@@ -60,7 +60,7 @@ class Term:
     label: str
     body: Sequence[Term] = ()
     texts: Texts | None = None
-    is_furniture: bool = False
+    furniture: int = Furniture.NO
     is_optional: bool = False
     is_repeated: bool = False
     blocks: list[int] | None = None
@@ -103,19 +103,26 @@ def take_last(stack: list, count: int) -> list:
     return taken
 
 
-def page_expression(page: Element) -> tuple[Term, list[str]]:
-    """The expression that fits only this page and others with more or fewer repeats, and the page's texts."""
+def page_expression(page: Element, pages: int = 1) -> tuple[Term, list[str]]:
+    """The expression that fits only this page and others with more or fewer repeats, and the page's texts.
+
+    Its texts count as seen on so many ``pages``: 0 where it is to be aligned with a wrapper that has seen it already.
+    """
     blocks: list[str] = []
     built: list[Term] = []
-    page_hash = xxh3_64_intdigest("\n".join(_own_texts(page)).encode())
+    # Pages that differ only in digits, such as those of a date or a counter, are copies.
+    page_hash = xxh3_64_intdigest("\n".join(_own_texts(page)).encode().translate(None, b"0123456789"))
     for node in reversed(list(page.walk())):
         if isinstance(node, Element):
             body = _fold(take_last(built, len(node.children)))
-            built.append(Term(node.tag, node.label, body, None, node.is_furniture))
+            built.append(Term(node.tag, node.label, body, None, node.furniture))
         else:
-            texts = Texts(1, len(node.text), node.link_chars, xxh3_64_intdigest(node.text.encode()), page_hash)
+            texts = Texts(pages, len(node.text), node.link_chars, xxh3_64_intdigest(node.text.encode()), page_hash)
             built.append(Term(_TEXT, _TEXT, texts=texts, blocks=[len(blocks)]))
             blocks.append(node.text)
+    for term in built[0].walk():
+        if term.texts and term.texts.count > pages:
+            term.texts = term.texts._replace(count=pages)
     return built[0], blocks
 
 
@@ -159,7 +166,7 @@ def _merge(left: Term, right: Term, unaligned: list[tuple[Term, Term, Term]]) ->
         left.label,
         (),
         left.texts and left.texts.plus(right.texts),
-        left.is_furniture,
+        left.furniture,
         left.is_optional or right.is_optional,
         left.is_repeated or right.is_repeated,
         blocks,
@@ -171,6 +178,7 @@ def _merge(left: Term, right: Term, unaligned: list[tuple[Term, Term, Term]]) ->
 
 def _align(left: Sequence[Term], right: Sequence[Term], unaligned: list[tuple[Term, Term, Term]]) -> list[Term]:
     result, i, j = [], 0, 0
+    left_places, right_places = {}, {}
     while i < len(left) and j < len(right):
         if left[i].label == right[j].label:
             result.append(_merge(left[i], right[j], unaligned))
@@ -181,7 +189,7 @@ def _align(left: Sequence[Term], right: Sequence[Term], unaligned: list[tuple[Te
         elif once := _one_round(right[j], left, i):
             result.append(_merge(once, right[j], unaligned))
             i, j = i + len(once.body), j + 1
-        elif _distance(left, i, right[j]) <= _distance(right, j, left[i]):
+        elif _distance(left, left_places, i, right[j]) <= _distance(right, right_places, j, left[i]):
             result.append(_optional(left[i]))
             i += 1
         else:
@@ -194,40 +202,55 @@ def _align(left: Sequence[Term], right: Sequence[Term], unaligned: list[tuple[Te
 
 def _one_round(group: Term, terms: Sequence[Term], start: int) -> Term | None:
     """The terms from ``start`` as a single occurrence of the repeated ``group``, if they are one."""
-    if group.tag == _GROUP:
-        for size in range(2, _LONGEST_GROUP + 1):
-            if (candidate := _group(terms[start : start + size])).label == group.label:
-                return candidate
+    if group.tag == _GROUP and terms[start].label == group.body[0].label:
+        if (candidate := _group(terms[start : start + len(group.body)])).label == group.label:
+            return candidate
     return None
 
 
-def _distance(terms: Sequence[Term], start: int, wanted: Term) -> int:
-    """How many terms would have to be optional for ``wanted`` to find its match."""
-    ahead = terms[start : start + _LOOKAHEAD]
-    return next((skipped for skipped, term in enumerate(ahead) if term.label == wanted.label), _LOOKAHEAD)
+def _distance(terms: Sequence[Term], places: dict[str, list[int]], start: int, wanted: Term) -> float:
+    """How many terms would have to be optional for ``wanted`` to find its match. ``places`` indexes their labels."""
+    if not places:
+        for place, term in enumerate(terms):
+            places.setdefault(term.label, []).append(place)
+    own = places.get(wanted.label, ())
+    return own[ahead] - start if (ahead := bisect_left(own, start)) < len(own) else math.inf
 
 
 def _fold(terms: list[Term]) -> list[Term]:
-    """Replace each run of equal neighbours, or of equal short sequences of them, by one repeated term."""
-    for size in range(1, _LONGEST_GROUP + 1):
-        if len(terms) < 2 * size:
-            break
-        shapes = [(term.label, term.tag in _GENERIC and list(map(_build, term.body))) for term in terms]
-        folded, start = [], 0
-        while start < len(terms):
-            end, body = start + size, terms[start : start + size]
-            while shapes[end : end + size] == shapes[start : start + size]:
-                body, end = list(map(generalise, body, terms[end : end + size])), end + size
-            if end == start + size:
-                folded.append(terms[start])
-                start += 1
-            else:
-                folded.append(body[0] if size == 1 else _group(body))
-                folded[-1].is_repeated, start = True, end
-        terms = folded
+    """Replace each run of equal neighbours, or of equal sequences of any length, by one repeated term."""
+    size, shapes = 0, None
+    while 2 * (size := size + 1) <= len(terms):
+        shapes = shapes or [(term.label, term.tag in _GENERIC and list(map(_build, term.body))) for term in terms]
+        folded, done = [], 0
+        for start, end in _runs(shapes, size):
+            body = terms[start : start + size]
+            for again in range(start + size, end, size):
+                body = list(map(generalise, body, terms[again : again + size]))
+            folded += [*terms[done:start], body[0] if size == 1 else _group(body)]
+            folded[-1].is_repeated, done = True, end
+        if folded:
+            terms, shapes = folded + terms[done:], None
     return terms
 
 
+def _runs(shapes: Sequence, size: int) -> Iterator[tuple[int, int]]:
+    """The ranges in which ``size`` shapes come twice or more in a row, from left to right.
+
+    The first round of a run holds one of any places that lie ``size`` apart, so only those have to be probed.
+    """
+    probe, done = size - 1, 0
+    while probe + size < len(shapes):
+        start = end = probe
+        while end + size < len(shapes) and shapes[end] == shapes[end + size]:
+            end += 1
+        while done < start and probe < end and shapes[start - 1] == shapes[start - 1 + size]:
+            start -= 1
+        if end - start >= size:
+            yield start, (done := end + size - (end - start) % size)
+        probe = max(probe, done - 1) + size
+
+
 def _build(term: Term) -> tuple:
     return term.label, term.texts and term.texts.is_links
 
@@ -237,11 +260,11 @@ def _group(body: Sequence[Term]) -> Term:
 
 
 def _optional(term: Term) -> Term:
-    return Term(term.tag, term.label, term.body, term.texts, term.is_furniture, True, term.is_repeated, term.blocks)
+    return Term(term.tag, term.label, term.body, term.texts, term.furniture, True, term.is_repeated, term.blocks)
 
 
 def _fields(term: Term) -> list:
-    return [term.tag, term.label, len(term.body), term.texts, term.is_furniture, term.is_optional, term.is_repeated]
+    return [term.tag, term.label, len(term.body), term.texts, term.furniture, term.is_optional, term.is_repeated]
 
 
 def _own_texts(page: Element) -> Iterator[str]:
@@ -249,6 +272,6 @@ def _own_texts(page: Element) -> Iterator[str]:
     pending: list[Element | Text] = [page]
     while pending:
         if isinstance(node := pending.pop(), Element):
-            pending.extend(() if node.is_furniture else reversed(node.children))
+            pending.extend(() if node.furniture >= Furniture.BY_NAME else reversed(node.children))
         elif 2 * node.link_chars <= len(node.text):
             yield node.text
