@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``, ``labels``
 and ``benchmark``. All stages but the last return the columns that they were given. A null text counts as an empty
-one, ids may be null or repeated, and an empty table passes through as an empty table.
+one, ids may be null or repeated, and an empty table passes through as an empty table. Every stage reads every text
+to its end, however long, and extra columns of any name pass through all but the last.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from tallywick.session import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier scores below 0.5. Without any labels, all stay."""
+    """Drop the documents that the compression classifier scores below 0.5. Without any labels, all stay.
+
+    Null and empty texts favour neither dictionary. They get one score, so that they all stay or all go.
+    """
     scored = fit_quality_classifier(docs, sf_dir).score(_with_row(docs))
     return _restored(scored.where("predicted = 1"), docs)
 
@@ -37,8 +41,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Empty texts and repeated clean rows stay."""
-    return BenchmarkSearch().drop(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item. Empty texts and repeated clean rows stay.
+
+    Items of fewer than five words, which clean documents hold by chance, drop nothing.
+    """
+    return BenchmarkSearch(min_item_words=5).drop(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
