@@ -15,21 +15,24 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import double_array, double_sql, quoted
 from tallywick.models.halos import REGION_POINTS, neighbour_graph
+from tallywick.models.regions import neighbourhoods
 from tallywick.operators.components import connected_components
 from tallywick.operators.joins import lookup_join
 from tallywick.operators.ranking import competition_rank
-from tallywick.session import checkpoint, concurrently
+from tallywick.session import checkpoint, concurrently, ship_package, stored
 
 NOISE = -1
 
-# An undecided box is cut into this many slices per axis, or into its points if it has no more than this many.
+# Two undecided boxes try about so many points each. If that leaves doubt, they are cut into so many slices per axis.
+_TRIED_POINTS = 512
 _SLICES = 4
-_FEW_POINTS = 32
 
 _PATCHES_PER_RADIUS = 4
 _MOST_GRID_AXES = 3
@@ -76,8 +79,8 @@ def density_clusters(
     cells = checkpoint(points.groupBy(grid.cell).agg(F.min("key").alias("node"), *grid.box_aggregates()))
     is_dense = F.col("size") >= max(min_samples)
     members = lookup_join(points, cells.select(*grid.cell, "node", is_dense.alias("dense")), grid.cell)
-    # This has a row per point and radius. It is cheaper to derive from the points again than to store.
-    members = members.withColumn("node", F.expr("if(dense, node, key)"))
+    assigned = members.selectExpr("radius", "key", "if(dense, node, key) AS node", "dense", *grid.each("x{i}"))
+    members = stored(assigned, "members").withColumns(grid.cell_columns())
     dense_cells = cells.where(is_dense)
 
     contacts, dense_links = concurrently(
@@ -183,6 +186,13 @@ class _Grid:
         facing = self.each("least(abs(a.high{i} - b.low{i}), abs(b.high{i} - a.low{i}))")
         return " OR ".join(self.within([*farthest[:i], facing[i], *farthest[i + 1 :]]) for i in range(self.width))
 
+    def touch(self, a: np.ndarray | None, b: np.ndarray | None, radius: float) -> bool:
+        """Whether a point in one flat list of coordinates lies within the radius of a point in the other."""
+        if a is None or b is None:
+            return False
+        boxes = neighbourhoods(a.reshape(-1, self.width), b.reshape(-1, self.width), radius)
+        return any(touches.any() for *_, touches in boxes)
+
 
 def _contacts(members: DataFrame, grid: _Grid) -> DataFrame:
     """For each sparse point ``a`` and node ``b``, the ``count`` of the node's points within the radius."""
@@ -194,36 +204,50 @@ def _contacts(members: DataFrame, grid: _Grid) -> DataFrame:
 def _dense_links(members: DataFrame, dense_cells: DataFrame, grid: _Grid) -> DataFrame:
     """The pairs of dense nodes that have two points within the radius of each other.
 
-    The bounding boxes of their points decide most pairs. For the others, the boxes are cut into smaller ones
-    until two certainly touch or none can.
+    The bounding boxes of their points decide most pairs. The others compare their points: all of them if they are
+    few, and else some, which can only prove a link. Boxes that are still in doubt are cut into smaller ones.
     """
+    ship_package()
+
+    def any_neighbours(a: pa.Array, b: pa.Array, radii: pa.Array) -> pa.Array:
+        return pa.array(map(grid.touch, *(each.to_numpy(zero_copy_only=False) for each in (a, b, radii))), pa.bool_())
+
     left = grid.moved_to_neighbours(dense_cells.select(*grid.cell, grid.box().alias("a")), one_way=True)
     pairs = left.join(dense_cells.select(*grid.cell, grid.box().alias("b")), grid.cell).select("radius", "a", "b")
-    links = []
+    links, nodes = [], ["radius", "a_node", "b_node"]
+    points = members.select("radius", "node", "key", *grid.each("x{i}"))
     while True:
         near = checkpoint(pairs.where(grid.may_touch()).selectExpr("*", "a.node AS a_node", "b.node AS b_node"))
+        doubtful = near.where(f"NOT ({grid.must_touch()})")
+        drawn = _inside(points, doubtful, grid).where(f"pmod(xxhash64(key), ceil(parent.size / {_TRIED_POINTS})) = 0")
+        coordinates = F.flatten(F.collect_list(F.array(grid.each("x{i}"))))
+        drawn = drawn.groupBy("radius", "parent").agg(coordinates).hint("shuffle_hash")
+        for end in ("a", "b"):
+            doubtful = doubtful.join(drawn.toDF("radius", end, f"{end}_points"), ["radius", end], "left")
+        touches = F.arrow_udf(any_neighbours, "boolean")("a_points", "b_points", "radius")
+        tried = checkpoint(doubtful.select(*nodes, "a", "b", touches.alias("touches")))
+        links.append(near.where(grid.must_touch()).select(nodes).union(tried.where("touches").select(nodes)))
+        undecided = tried.where(f"NOT touches AND greatest(a.size, b.size) > {_TRIED_POINTS}")
+        if undecided.isEmpty():
+            return reduce(DataFrame.union, links).toDF("radius", "a", "b").distinct()
+
         # Two nodes can have very many pairs of boxes, so these are never brought together in one task.
-        linked = near.where(grid.must_touch()).select("radius", "a_node", "b_node").distinct()
-        links.append(linked.toDF("radius", "a", "b"))
-        judged = lookup_join(near, linked.withColumn("linked", F.lit(True)), linked.columns, "left")
+        judged = lookup_join(undecided, links[-1].distinct().withColumn("linked", F.lit(True)), nodes, "left")
         undecided = judged.where("linked IS NULL")
-        if not undecided.count():
-            return reduce(DataFrame.union, links).distinct()
-        boxes = undecided.selectExpr("radius", "explode(array(a, b)) AS parent").distinct()
-        if len(links) == 1:
-            # Only the points of undecided nodes go on, so later rounds do not read the table again.
-            open_nodes = boxes.select("radius", "parent.node").distinct()
-            points = members.select("radius", "node", *grid.each("x{i}"))
-            members = checkpoint(lookup_join(points, open_nodes, ["radius", "node"]))
-        inside = lookup_join(members, boxes.withColumn("node", F.col("parent.node")), ["radius", "node"])
-        inside = inside.where(" AND ".join(grid.each("x{i} BETWEEN parent.low{i} AND parent.high{i}")))
+        inside = checkpoint(_inside(points, undecided, grid))
         slices = grid.each(
-            f"if(parent.size <= {_FEW_POINTS}, x{{i}}, "
-            f"floor({_SLICES - 1e-9}D * try_divide(x{{i}} - parent.low{{i}}, parent.high{{i}} - parent.low{{i}})))"
+            f"floor({_SLICES - 1e-9}D * try_divide(x{{i}} - parent.low{{i}}, parent.high{{i}} - parent.low{{i}}))"
         )
         parts = inside.groupBy("radius", "node", "parent", *map(F.expr, slices)).agg(*grid.box_aggregates())
-        parts = checkpoint(parts.select("radius", "parent", grid.box()))
+        parts, points = parts.select("radius", "parent", grid.box()), inside.drop("parent")
         pairs = undecided.select("radius", F.col("a").alias("a_parent"), F.col("b").alias("b_parent"))
         for end in ("a", "b"):
             pairs = pairs.join(parts.toDF("radius", f"{end}_parent", end), ["radius", f"{end}_parent"])
         pairs = pairs.select("radius", "a", "b")
+
+
+def _inside(points: DataFrame, pairs: DataFrame, grid: _Grid) -> DataFrame:
+    """The points that lie in a box of one of these pairs, with that box as their ``parent``."""
+    boxes = pairs.selectExpr("radius", "explode(array(a, b)) AS parent").distinct()
+    joined = lookup_join(points, boxes.withColumn("node", F.col("parent.node")), ["radius", "node"])
+    return joined.where(" AND ".join(grid.each("x{i} BETWEEN parent.low{i} AND parent.high{i}")))

@@ -70,9 +70,9 @@ class Regions:
             nodes[moving], may_cross[moving[crosses]] = self.left[at] + ((value > self.cut[at]) != crosses), False
         return nodes
 
-    def within_reach(self, x: np.ndarray, radius: float) -> Iterator[tuple[int, np.ndarray]]:
-        """Each region with the points that lie in it or in its halo, the shell of width ``radius`` around it."""
-        waiting = [(0, np.arange(len(x)), np.zeros(x.shape))]
+    def within_reach(self, x: np.ndarray, radius: float | np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each region with the points that lie in it or in its halo: within ``radius``, which may differ by point."""
+        waiting, reach = [(0, np.arange(len(x)), np.zeros(x.shape))], np.broadcast_to(_SLACK * radius**2, len(x))
         while waiting:
             node, rows, gaps = waiting.pop()
             if not self.left[node]:
@@ -82,7 +82,7 @@ class Regions:
             for child, direction in ((self.left[node], 1), (self.left[node] + 1, -1)):
                 wider = gaps.copy()
                 wider[:, axis] = np.maximum(gaps[:, axis], direction * (x[rows, axis] - self.cut[node]))
-                if (is_near := _squared_lengths(wider) <= _SLACK * radius**2).any():
+                if (is_near := _squared_lengths(wider) <= reach[rows]).any():
                     waiting.append((child, rows[is_near], wider[is_near]))
 
 

@@ -3,11 +3,15 @@
 Each cluster is summarised by patches: the weight, centre and spread of its rows in the cells of a grid that is
 finest at the cluster's centre. The number of patches does not grow with the rows, and mean distances are computed
 between patches. In a few dimensions the result is within about 0.005 of the pairwise value.
+
+A mean distance to a cluster is at least the distance to its centre, and at most the root mean square distance. These
+bounds rule out all but a few clusters as a patch's nearest, without changing any value, so the work is close to linear
+in the number of clusters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import quoted
+from tallywick.models.regions import Regions
+from tallywick.operators.blocks import matrix_column
 from tallywick.operators.joins import lookup_join
-from tallywick.session import checkpoint, ship_package
+from tallywick.session import checkpoint, ship_package, shuffle_width
 
 # A cell's side is this share of the half-width of the square around the centre whose outer shell it lies in.
 _CELL_SHARE = 0.25
 _INNERMOST_SHELL = 1 / 16
-_PATCHES_PER_TILE = 8_000
+_CLUSTERS_PER_TILE = 512
+_PROBES_AT_ONCE = 64
+_SLACK = 1 + 1e-9
 
 
 def mean_silhouette(
@@ -76,41 +84,81 @@ def _patches(rows: DataFrame, axes: Sequence[str], by: Sequence[str]) -> DataFra
         "weight",
         "spread",
         *[f"{axis} + cluster_{axis} AS {axis}" for axis in axes],
+        *[f"cluster_{axis}" for axis in axes],
     )
 
 
 def _mean_distances(patches: DataFrame, axes: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each patch's mean distance to its ``own`` cluster and to the nearest ``other`` one, per tile of clusters.
 
-    A labelling is one tile unless it has too many patches for one task.
+    A labelling is one tile unless it has very many clusters. Then a tile holds those whose centres share a region.
+    A patch is measured in its own tile, and then only in the regions that are nearer than what it has found there.
     """
+    residents = patches.selectExpr("*", "0 AS tile", "true AS is_probe", "true AS is_target")
+    counts = patches.groupBy(*by).agg(F.approx_count_distinct("cluster").alias("clusters"))
+    if counts.where(F.col("clusters") > _CLUSTERS_PER_TILE).isEmpty():
+        return _measured(residents, axes, by)
+    centres = [f"cluster_{axis}" for axis in axes]
+    regions = Regions.fit(checkpoint(patches.select(centres).distinct()), centres, _CLUSTERS_PER_TILE)
+    at_home = _measured(residents.withColumn("tile", matrix_column(regions.home, centres).cast("int")), axes, by)
+    at_home = checkpoint(at_home)
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, home = np.column_stack([batch[axis].to_numpy() for axis in axes]), batch["tile"].to_numpy()
+            for region, rows in regions.within_reach(x, batch["other"].fill_null(np.inf).to_numpy()):
+                away = batch.take(rows[home[rows] != region])
+                tile = pa.array(np.full(len(away), region, np.int32))
+                yield away.set_column(away.schema.get_field_index("tile"), "tile", tile)
+
+    visitors = at_home.mapInArrow(visit, at_home.schema).withColumn("is_target", F.lit(False))
+    meetings = visitors.union(at_home.withColumn("is_probe", F.lit(False))).drop("own", "other")
+    return at_home.union(_measured(meetings, axes, by))
+
+
+def _measured(tiles: DataFrame, axes: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The probes of each tile, with their mean distances to its targets."""
     ship_package()
-    tiles = 1 + (patches.groupBy(*by).count().agg(F.max("count")).first()[0] or 0) // _PATCHES_PER_TILE
-    tile = f"pmod(cluster, {tiles})"
-    # Every two tiles, and every tile with itself, meet in one task.
-    meetings = patches.selectExpr("*", f"explode(sequence(0L, {tiles - 1}L)) AS met").selectExpr(
-        "* EXCEPT (met)", f"{tile} AS tile", f"least({tile}, met) AS low_tile", f"greatest({tile}, met) AS high_tile"
-    )
 
     def measure(table: pa.Table) -> pa.Table:
-        table = table.sort_by("cluster")
-        tile, cluster, weight, spread = (table[name].to_numpy() for name in ("tile", "cluster", "weight", "spread"))
+        table = table.sort_by([("cluster", "ascending"), (axes[0], "ascending")])
+        cluster, weight, spread = (table[name].to_numpy() for name in ("cluster", "weight", "spread"))
+        probes, targets = (np.flatnonzero(table[name].to_numpy()) for name in ("is_probe", "is_target"))
         centre = np.column_stack([table[axis].to_numpy() for axis in axes])
-        own, other = np.full((2, len(tile)), np.nan)
-        low, high = table["low_tile"][0].as_py(), table["high_tile"][0].as_py()
-        for near, far in {(low, high), (high, low)}:
-            probes, targets = np.flatnonzero(tile == near), np.flatnonzero(tile == far)
-            for chunk in np.array_split(probes, 1 + len(probes) // 64) if targets.size else ():
-                own[chunk], other[chunk] = _distances_to_clusters(chunk, targets, cluster, centre, weight, spread)
-        found = table.select([*by, "patch", "weight"])
+        own, other = np.full((2, len(cluster)), np.nan)
+        for chunk, near in _candidates(probes, targets, cluster, centre, weight, spread):
+            own[chunk], other[chunk] = _distances_to_clusters(chunk, near, cluster, centre, weight, spread)
         for name, values in (("own", own), ("other", other)):
-            found = found.append_column(name, pa.array(values, mask=~np.isfinite(values)))
-        return found
+            table = table.append_column(name, pa.array(values, mask=~np.isfinite(values)))
+        return table.take(probes)
+
+    schema = tiles.selectExpr("*", "weight AS own", "weight AS other").schema.toNullable()
+    spread_out = tiles.repartition(shuffle_width(tiles.sparkSession), *by, "tile")
+    return spread_out.groupBy(*by, "tile").applyInArrow(measure, schema)
 
-    schema = patches.selectExpr(*by, "patch", "weight", "weight AS own", "weight AS other").schema.toNullable()
-    groups = [*by, "low_tile", "high_tile"]
-    spread_out = meetings.repartition(patches.sparkSession.sparkContext.defaultParallelism, *groups)
-    return spread_out.groupBy(groups).applyInArrow(measure, schema)
+
+def _candidates(
+    probes: np.ndarray,
+    targets: np.ndarray,
+    cluster: np.ndarray,
+    centre: np.ndarray,
+    weight: np.ndarray,
+    spread: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few probes at a time, with the targets in their own clusters and in those that can be nearest to one."""
+    names, member = np.unique(cluster[targets], return_inverse=True)
+
+    def cluster_means(values: np.ndarray) -> np.ndarray:
+        return np.bincount(member, weight[targets] * values) / np.bincount(member, weight[targets])
+
+    middles = np.column_stack([cluster_means(values) for values in centre[targets].T])
+    spreads = cluster_means(spread[targets] + ((centre[targets] - middles[member]) ** 2).sum(axis=1))
+    for start in range(0, len(probes) if len(targets) else 0, _PROBES_AT_ONCE):
+        chunk = probes[start : start + _PROBES_AT_ONCE]
+        least = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(centre[chunk].T, middles.T))
+        is_own = cluster[chunk, None] == names
+        most = np.where(is_own, np.inf, least + spreads + spread[chunk, None]).min(axis=1, keepdims=True)
+        yield chunk, targets[(is_own | (least <= _SLACK * most)).any(axis=0)[member]]
 
 
 def _distances_to_clusters(

@@ -314,7 +314,8 @@ def test_components_of_graphs_too_large_for_one_task(spark):
     assert result.set_index(["graph", "node"]).component.to_dict() == expected
 
 
-def test_density_clusters_that_almost_touch(spark):
+def test_density_clusters_that_almost_touch(spark, monkeypatch):
+    monkeypatch.setattr("tallywick.models.density._TRIED_POINTS", 32)
     along = np.linspace(0, 3, 250)
     lines = [np.column_stack([along - gap, along + gap]) / np.sqrt(2) for gap in (0, 1.0001, 2.0, 3.9)]
     between_two_clusters = [[-2.95 / np.sqrt(2) - 0.21, 2.95 / np.sqrt(2) - 0.21]]
@@ -334,7 +335,7 @@ def test_density_clusters_in_other_dimensions(spark, width, radius):
 
 
 def test_silhouettes_of_awkward_clusterings_across_several_tiles(spark, monkeypatch):
-    monkeypatch.setattr(silhouette, "_PATCHES_PER_TILE", 150)
+    monkeypatch.setattr(silhouette, "_CLUSTERS_PER_TILE", 3)
     x = X[:, :2] * 1e-3 + np.where(KEYS < 3, 1e3, 0)[:, None] + np.where(KEYS % 2, 4e-3, 0)[:, None]
     labellings = [KEYS % 2, np.where(KEYS < 9, KEYS + 2, KEYS % 2), KEYS % 7, np.zeros(len(x), int)]
     rows = columns_frame(
@@ -342,3 +343,15 @@ def test_silhouettes_of_awkward_clusterings_across_several_tiles(spark, monkeypa
     )
     result = frame(silhouette.mean_silhouette(rows, ["a", "b"], "label", ["run"]), "run")
     assert_allclose(result.silhouette, [*(slow.silhouette(x, labels) for labels in labellings[:3]), np.nan], atol=0.005)
+
+
+def test_bounds_leave_each_patch_a_few_of_many_clusters_and_change_no_distance():
+    random = np.random.default_rng(9)
+    cluster, everyone = np.repeat(np.arange(400), 16), np.arange(6_400)
+    centre = random.normal(random.uniform(0, 60, (400, 2))[cluster], random.random((400, 1))[cluster])
+    patches, compared = (cluster, centre, random.uniform(1, 9, 6_400), random.random(6_400) / 9), 0
+    for chunk, near in silhouette._candidates(everyone[:1_280], everyone, *patches):
+        pruned, full = (silhouette._distances_to_clusters(chunk, targets, *patches) for targets in (near, everyone))
+        assert_allclose(pruned, full, rtol=1e-12)
+        compared += len(chunk) * len(near)
+    assert compared < 1_280 * 6_400 / 15
