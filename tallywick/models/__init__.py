@@ -1,6 +1,6 @@
 """Model fitting and serving.
 
-Every pass over the rows is a Spark job, and the application holds only parameters. A single tree or forest is left
+Every pass over the rows is a Spark job, and the application holds only parameters. A single shallow tree is left
 to MLlib. The fits here are those that MLlib lacks, that must reach the optimum in few passes, or that come by the
 hundred: they take lists of models, so that all folds, grid points and ensemble members of a job share each pass
 instead of scanning the table in turn.

@@ -18,6 +18,7 @@ from tallywick.models.bundling import MOST_DUMMIES, BundledBinning, Layout
 from tallywick.models.forest import TASK_ROWS, Forest, ForestSettings, grow_forest
 from tallywick.models.linear import LinearModel, Scaling
 from tallywick.models.logistic import MultinomialModel, block_moments, fit_logistic, fit_multinomial
+from tallywick.models.pca import PrincipalComponents
 from tallywick.models.svm import LANDMARKS, Kernel, KernelFeatures, KernelModel, Margin, draw_landmarks, fit_margins
 from tallywick.models.trees import BinnedTree, Binning, Tree, TreeSettings, grow_trees
 from tallywick.models.voting import BaggedModel, Bagging, WeightedVote, fit_adaboost, fit_bagged
@@ -47,8 +48,8 @@ class DummyTrees:
 
 
 _MODELS = BaggedModel, BinnedTree, BoostedTrees, Forest, LinearModel, MultinomialModel, WeightedVote
-_WRAPPED = DummyTrees, SeparatingMargin
-_PARTS = Binning, BundledBinning, Kernel, KernelFeatures, KernelModel, Layout, OneHotEncoder, Scaling, Tree
+_PARTS = DummyTrees, Kernel, KernelModel, Layout, SeparatingMargin, Tree
+_INPUTS = Binning, BundledBinning, KernelFeatures, OneHotEncoder, PrincipalComponents, Scaling
 
 
 class FittedClassifier(FittedStage):
@@ -58,7 +59,7 @@ class FittedClassifier(FittedStage):
     array with the probability of each class, and its prediction is the likeliest class.
     """
 
-    state_types = (*_MODELS, *_WRAPPED, *_PARTS)
+    state_types = (*_MODELS, *_PARTS, *_INPUTS)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         self._require_columns(df)

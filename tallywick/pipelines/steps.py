@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from types import SimpleNamespace
 from typing import Any
 
 from pyspark.ml import Estimator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
+from tallywick.functions.columns import quoted
 from tallywick.operators.cleaning import Fences, Imputer
 from tallywick.operators.encoding import DUMMY_LEVELS, OneHotEncoder, OrdinalEncoder
 from tallywick.operators.scaling import Log1p, MinMaxScaler, RobustScaler, StandardScaler
@@ -67,6 +70,15 @@ class FittedStep(FittedStage):
         return self.fitted.transform(df, self.columns)
 
 
+def spread_vector(column: str, names: Sequence[str]) -> SQLTransformer:
+    """A stage that gives each entry of an array a column. All are null for an array of another length."""
+    entries = [
+        f"if(array_size({quoted(column)}) = {len(names)}, get({quoted(column)}, {i}), NULL) AS {quoted(name)}"
+        for i, name in enumerate(names)
+    ]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(entries)} FROM __THIS__")
+
+
 class FillGaps(Trainable):
     """Fill null, NaN and infinite values."""
 

@@ -38,7 +38,10 @@ from tallywick.operators.moments import Moments, moments
 from tallywick.operators.quantiles import quantiles
 from tallywick.operators.reshaping import stack_variants
 from tallywick.operators.scaling import usable_divisor
+from tallywick.pipelines.classifiers import FittedClassifier
+from tallywick.pipelines.steps import spread_vector
 from tallywick.plans.feature_log import FEATURES, PROD, TRAIN, WIDTH, in_stage, labelled_rows, sound_rows
+from tallywick.plans.predictions import keep_model
 from tallywick.session import checkpoint, concurrently
 from tallywick.sources.outputs import JobOutput
 
@@ -147,7 +150,9 @@ def minibatch_logistic_model(
         (optimum,) = fit_logistic_models(blocks, [logistic_problem(scaling, descent.penalty)], [model])
     scored = rows.select("row_id", "stage", "y_true", model.probability(FEATURES).alias("probability"))
     scored = scored.withColumn("prediction", predicted("probability"))
-    JobOutput(spark, "minibatch_logistic_model", output_dir).report(
+    out = JobOutput(spark, "minibatch_logistic_model", output_dir)
+    keep_model(out, spread_vector("features", FEATURES), FittedClassifier(model, FEATURES))
+    out.report(
         epochs=_epoch_table(spark, history),
         prod_accuracy=lambda: overall_accuracy(in_stage(scored, PROD), "y_true", "prediction"),
         prod_roc_auc=lambda: roc_area(in_stage(scored, PROD), "y_true", "probability"),
@@ -267,7 +272,9 @@ def multiclass_logistic_model(spark: SparkSession, data_dir: str, output_dir: st
     confusion = checkpoint(confusion_matrix(labelled, "y_class", model.likeliest("chances")))
     of_truth = model.probability_of("chances", "y_class")
     macro = class_report(confusion, model.classes.tolist()).where("item = 'macro'").first()
-    JobOutput(spark, "multiclass_logistic_model", output_dir).report(
+    out = JobOutput(spark, "multiclass_logistic_model", output_dir)
+    keep_model(out, spread_vector("features", FEATURES), FittedClassifier(model, FEATURES))
+    out.report(
         prod_accuracy=macro.accuracy,
         prod_macro_f1=macro.f1,
         prod_log_loss=lambda: labelled.agg(F.avg(-F.ln(F.greatest(of_truth, F.lit(1e-15))))).first()[0],

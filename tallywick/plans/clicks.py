@@ -22,6 +22,9 @@ from tallywick.operators.evaluation import class_report, confusion_matrix, predi
 from tallywick.operators.quantiles import quantiles_of_subsets
 from tallywick.operators.selection import anova_f
 from tallywick.operators.splits import SEED, TEST, TRAIN, folds, holdout, rows_of, shuffled, with_holdout, with_parts
+from tallywick.pipelines.classifiers import FittedClassifier
+from tallywick.pipelines.steps import CapOutliers
+from tallywick.plans.predictions import keep_model
 from tallywick.plans.visits import BEHAVIOUR
 from tallywick.session import checkpoint
 from tallywick.sources.outputs import JobOutput
@@ -57,13 +60,16 @@ def click_model_training(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Reports the coefficients, and the quality on the training rows and on a held-out fifth.
     """
+    out = JobOutput(spark, "click_model_training", output_dir)
     visits = with_holdout(_labelled_visits(spark, data_dir), ["row_no"], TEST_SHARE)
-    visits = Fences.fit(rows_of(visits, TRAIN), BEHAVIOUR).cap(visits)
+    capping = CapOutliers(columns=BEHAVIOUR).fit(rows_of(visits, TRAIN))
+    visits = capping.transform(visits)
     with Blocks(rows_of(visits, TRAIN), BEHAVIOUR, y="label") as blocks:
         (model,) = fit_logistic_models(blocks, [logistic_problem(Scaling.standard(*block_moments(blocks)))])
+    keep_model(out, capping, FittedClassifier(model, BEHAVIOUR))
     scored = visits.select("row_no", "label", "split", model.probability(BEHAVIOUR).alias("probability"))
     scored = scored.withColumn("prediction", predicted("probability"))
-    JobOutput(spark, "click_model_training", output_dir).report(
+    out.report(
         coefficients=model.coefficients(BEHAVIOUR),
         quality=score_summary(scored, "label", "probability", ["split"]).orderBy("split"),
         test_classes=class_report(confusion_matrix(rows_of(scored, TEST), "label", "prediction"), [0, 1]),
@@ -177,6 +183,7 @@ def logistic_penalty_selection(
     chosen = best_position(means)
     if chosen is not None:
         out = JobOutput(spark, "logistic_penalty_selection", output_dir)
+        keep_model(out, FittedClassifier(refits[chosen], BEHAVIOUR))
         out.report(c=strengths[chosen], coefficients=refits[chosen].coefficients(BEHAVIOUR))
     rows = [(step, c, mean, step == chosen) for step, (c, mean) in enumerate(zip(strengths, means))]
     return local_frame(spark, rows, "step int, c double, mean_accuracy double, chosen boolean")

@@ -13,6 +13,9 @@ from tallywick.operators.blocks import matrix_column
 from tallywick.operators.evaluation import overall_accuracy
 from tallywick.operators.moments import moments
 from tallywick.operators.splits import TEST, TRAIN, rows_of, with_holdout
+from tallywick.pipelines.classifiers import FittedClassifier
+from tallywick.pipelines.steps import spread_vector
+from tallywick.plans.predictions import keep_model
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.tables import read_table
 
@@ -56,7 +59,9 @@ def pca_multiclass_model(
         model.likeliest("chances").alias("prediction"),
         F.array_max("chances").alias("probability"),
     )
-    JobOutput(spark, "pca_multiclass_model", output_dir).report(
+    out, entries = JobOutput(spark, "pca_multiclass_model", output_dir), [f"e{i}" for i in range(WIDTH)]
+    keep_model(out, spread_vector("embedding", entries), FittedClassifier(model, entries))
+    out.report(
         test_accuracy=overall_accuracy(rows_of(scored, TEST), "label", "prediction"),
         explained_ratio=pca.explained_ratio,
     )
