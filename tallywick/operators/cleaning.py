@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.columns import as_column, as_columns, double_sql, holds, quoted, sort_key, text_at
+from tallywick.functions.columns import as_column, as_columns, double_sql, holds, quoted, sort_key
 from tallywick.functions.numeric import finite, is_finite
 from tallywick.functions.text import parse_double
 from tallywick.operators.quantiles import quantiles
@@ -135,29 +135,37 @@ class Imputer:
         return df.withColumns(filled)
 
 
+def _unreadable(name: str) -> Column:
+    """The text if it is neither missing nor a number, and otherwise null."""
+    return F.when((as_column(name).cast("string") != "") & parse_double(name).isNull(), as_column(name).cast("string"))
+
+
 def parse_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: how many values are ``present``, how many of them are ``not_numeric``, and the first such.
 
     The empty string is missing, like null.
     """
-    cells = melt(df, columns, as_type="string").withColumn("value", F.expr("nullif(value, '')"))
-    distinct = cells.groupBy("feature", "value").count()
-    counts = distinct.withColumn("bad", F.when(parse_double("value").isNull(), F.col("value"))).groupBy("feature")
-    counts = counts.agg(
-        F.expr("sum(nvl2(value, count, 0)) AS present"),
-        F.expr("sum(nvl2(bad, count, 0)) AS not_numeric"),
-        F.expr("min(bad) AS example"),
-    )
-    return counts.select(text_at(columns, "feature").alias("column_name"), "present", "not_numeric", "example")
+    counts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(as_column(name).cast("string") != "").alias("present"),
+            F.count(_unreadable(name)).alias("not_numeric"),
+            F.min(_unreadable(name)).alias("example"),
+        )
+        for name in columns
+    ]
+    listed = "array<struct<column_name: string, present: bigint, not_numeric: bigint, example: string>>"
+    return df.agg(F.array(counts).cast(listed).alias("counts")).select(F.inline("counts"))
 
 
 def to_numeric(df: DataFrame, columns: Sequence[str], errors: Literal["coerce", "ignore"] = "coerce") -> DataFrame:
     """Convert columns to doubles: ``coerce`` makes bad values null, ``ignore`` leaves their whole column alone."""
     if errors not in ("coerce", "ignore"):
         raise ValueError(f"unknown way to treat errors: {errors!r}")
-    spared = parse_counts(df, columns).where("not_numeric > 0").collect() if errors == "ignore" else []
-    converted = set(columns) - {row.column_name for row in spared}
-    return df.withColumns({name: parse_double(name) for name in converted})
+    if errors == "ignore" and columns:
+        lost = df.agg(*[F.count(_unreadable(name)) for name in columns]).first()
+        columns = [name for name, count in zip(columns, lost) if not count]
+    return df.withColumns({name: parse_double(name) for name in columns})
 
 
 @dataclass(frozen=True)

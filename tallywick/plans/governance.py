@@ -53,7 +53,7 @@ def ad_hoc_sql(
     The default script lists the campaigns, departments and employees that stand above the mean of their kind.
     """
     script = read_bytes(spark, script_path).decode() if script_path else _bundled("above_their_peers.sql")
-    return _answers(spark, data_dir, script, tables)[-1]
+    return _answers(spark, data_dir, script, tables, last_only=True)[0]
 
 
 def sql_script_answers(
@@ -78,8 +78,10 @@ def _bundled(name: str) -> str:
     return files(__package__).joinpath("scripts", name).read_text(encoding="utf-8")
 
 
-def _answers(spark: SparkSession, data_dir: str, script: str, tables: Sequence[str]) -> list[DataFrame]:
-    answers = run_script(spark, script, {name: read_table(spark, data_dir, name) for name in tables})
+def _answers(
+    spark: SparkSession, data_dir: str, script: str, tables: Sequence[str], last_only: bool = False
+) -> list[DataFrame]:
+    answers = run_script(spark, script, {name: read_table(spark, data_dir, name) for name in tables}, last_only)
     if not answers:
         raise ValueError("the script holds no query")
     return answers

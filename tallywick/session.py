@@ -50,13 +50,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor must be able to reach.
 
     Without the setting it is a folder in the warehouse, unless the session is local and the caller names another
-    in the environment variable ``TALLYWICK_LOCAL_FOLDER``.
+    in the environment variable ``TALLYWICK_LOCAL_FOLDER``. A cluster whose warehouse is on a local disk is refused.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder and context.master.partition("[")[0] == "local":
-        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
-    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallywick-shared"
+    if not folder:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tallywick-shared"
+        if context.master.partition("[")[0] == "local":
+            folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or folder
+        elif folder.startswith("file:"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

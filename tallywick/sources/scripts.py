@@ -6,7 +6,9 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from itertools import pairwise
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywick.functions.columns import text_sql
@@ -33,9 +35,12 @@ def split_statements(script: str) -> list[str]:
     return statements + [script[start:]] * has_code
 
 
-def run_script(spark: SparkSession, script: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+def run_script(
+    spark: SparkSession, script: str, tables: Mapping[str, DataFrame], last_only: bool = False
+) -> list[DataFrame]:
     """Run the statements in order and return the result of each one that has columns.
 
+    With ``last_only``, a result is not computed if a query follows it at once, and only the last one is returned.
     A result is saved before the next statement runs, so it reflects only what came before it. The script knows
     ``tables`` by name and starts in a database of its own. That database and the script's temporary views end with
     it, so a rerun starts afresh. To keep a table, a script names its database.
@@ -43,8 +48,19 @@ def run_script(spark: SparkSession, script: str, tables: Mapping[str, DataFrame]
     with _own_views(spark), _own_database(spark):
         for name, table in tables.items():
             table.createOrReplaceTempView(name)
-        results = (spark.sql(statement) for statement in split_statements(script))
-        return [checkpoint(result) for result in results if result.columns]
+        answers = []
+        for statement, following in pairwise([*split_statements(script), ""]):
+            if (result := spark.sql(statement)).columns and not (last_only and _is_query(spark, following)):
+                answers.append(checkpoint(result))
+        return answers[-1:] if last_only else answers
+
+
+def _is_query(spark: SparkSession, statement: str) -> bool:
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+    except ParseException:
+        return False
+    return True
 
 
 @contextmanager

@@ -185,3 +185,11 @@ def test_a_cluster_never_gets_a_local_folder(spark, monkeypatch):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
         session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/warehouse"}, sparkContext=context)
         assert shared_folder(session) == expected
+    session.conf["spark.sql.warehouse.dir"], context.master = "file:/home/spark-warehouse", "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
+def test_results_that_nobody_asked_for_are_not_computed(spark):
+    script = "SELECT raise_error('unwanted'); WITH a AS (SELECT 1) SELECT * FROM a; CREATE TEMP VIEW b AS SELECT 2"
+    assert [answer.collect() for answer in run_script(spark, script, {}, last_only=True)] == [[(1,)]]
