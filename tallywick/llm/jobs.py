@@ -108,7 +108,10 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its class of exact and near copies. The document that names a class is the one to keep."""
+    """Give every document its class of exact and near copies. The document that names a class is the one to keep.
+
+    ``kept`` goes by id, so it is true for every repeat of that document's row. ``NearDuplicates.drop`` keeps one.
+    """
     classes = NearDuplicates().classes(read_corpus_table(spark, data_dir, "documents"))
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 

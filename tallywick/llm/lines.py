@@ -29,7 +29,8 @@ def drop_repeated_lines(
     shorter than ``min_chars`` code points always stay. Adds ``n_lines`` (before dropping) and ``n_dropped``.
 
     A null or empty text is one empty line, and a text that loses all lines becomes empty. Every row is returned,
-    but rows that share an id, null included, count as one document.
+    but rows that share an id, null included, count as one document. Texts of any length are read whole, and an empty
+    table stays empty. The added columns replace input columns of their names, and all others pass through.
     """
     key = row_key(id_column, text_column)
     lines = _hashed_lines(docs.select(key.alias("key"), text_of(text_column).alias("text")), _ascii_key, min_chars)
@@ -58,7 +59,9 @@ def strip_host_boilerplate(
     ``min_chars_left`` remain.
 
     A null or empty text is one empty line and is depleted. Blank lines stay. The null host is a host of its own.
-    Every row is returned, but rows that share an id, null included, count as one document.
+    Every row is returned, but rows that share an id, null included, count as one document. Texts of any length are
+    read whole, and an empty table stays empty. The added columns replace input columns of their names, and all others
+    pass through.
     """
     key = row_key(id_column, text_column, host_column, as_column(host_column).isNull())
     texts = docs.select(key.alias("key"), as_column(host_column).alias("host"), text_of(text_column).alias("text"))

@@ -39,7 +39,8 @@ class NearDuplicates:
     a similarity of 0.85. No pair below the threshold is ever linked, and no bucket is capped.
 
     A text without words is linked only to equal texts, null being empty. Rows are told apart by id and text
-    together, so ids may be null or repeated.
+    together, so ids may be null or repeated. Texts of any length are read whole, other columns of any name are left
+    alone, and an empty table gives an empty result.
     """
 
     threshold: float = 0.8

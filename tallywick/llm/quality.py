@@ -47,6 +47,7 @@ class CompressionClassifier:
 
         For the calibration, each text is measured with dictionaries that were built without it. If the labels
         lack a class, every text gets the smoothed share of label 1 as its score, and 0.5 if there are no labels.
+        A document that is labelled both 0 and 1 is an example of both classes.
         """
         sample = LabelledSample.draw(docs, labels, label_column, max_rows, max_bytes, id_column, text_column)
         return cls.from_sample(sample, dictionary_bytes)
@@ -69,6 +70,8 @@ class CompressionClassifier:
 
         The gain is the share of the text's size that the good dictionary saves over the bad one. A null or empty
         text has gain 0 and the score that the calibration gives to the shortest texts. Equal texts score equally.
+        Texts of any length are read whole, and an empty table stays empty. The added columns replace input columns of
+        their names, and all others pass through.
         """
         scored = with_fields(docs, map_texts(text_column, self._score, "compression_gain double, score double"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -44,6 +44,7 @@ class ToxicSpanTagger:
         labelled toxic if it or its stem goes with toxic documents by a log-likelihood ratio of ``min_evidence``.
         More texts offer more words that could pass by chance, so for n texts the default is ln(1.5 n).
         If the labels lack a class, every text gets the smoothed share of label 1, and 0.5 if there are no labels.
+        A document that is labelled both 0 and 1 is an example of both classes.
         """
         sample = LabelledSample.draw(docs, labels, label_column, max_rows, max_bytes, id_column, text_column)
         return cls.from_sample(sample, min_evidence)
@@ -68,6 +69,8 @@ class ToxicSpanTagger:
         and the text's length, and ``predicted`` is 1 from a score of 0.5. The spans are the runs of words that are
         more likely toxic than not, as offsets in code points from ``start`` up to but not including ``end``.
         A null or empty text has no spans and the score of a text without toxic words. Equal texts score equally.
+        Texts of any length are read whole, and an empty table stays empty. The added columns replace input columns of
+        their names, and all others pass through.
         """
         tagged = with_fields(docs, map_texts(text_column, self._tag, _RESULT))
         return tagged.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

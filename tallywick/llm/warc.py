@@ -65,6 +65,7 @@ class WarcArchive:
 
         Null html is an empty payload, and white space and control characters in a URL are percent-encoded. A row
         with a null id is always a response. Rows equal in id and payload give records with the same identifier.
+        A payload of any size is stored whole, other columns are ignored, and an empty table gives an empty archive.
         """
         if exists(self.spark, f"{self.folder}/index"):
             raise FileExistsError(f"{self.folder} holds an archive already")

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
+import zstandard
 from numpy.testing import assert_allclose
 
 from tallywick.llm.chain import BinaryChain
 from tallywick.llm.quality import CompressionClassifier
 from tallywick.llm.ragged import Ragged, offsets_of
+from tallywick.llm.tables import read_corpus_table
 from tallywick.llm.toxicity import ToxicSpanTagger
 from tallywick.llm.training import Calibration, LabelledSample
+from tallywick.llm.words import Words
+from tests.brute_force import sigmoid
 from tests.llm.texts import edited, prose, table, tuples, with_clashes
+from tests.tables import frame
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -101,3 +108,55 @@ def test_toxic_spans_are_code_point_offsets_in_whole_texts(spark):
     ]
     assert [row[2] for row in found if row[0] != 2] == [1, 1, 0, 0, 0]
     assert model.tag(table(spark, [])).collect() == []
+
+
+def test_a_document_with_both_labels_is_an_example_of_both_classes(spark):
+    labels = table(spark, [(1, 0, 0), (1, 1, 0)], LABELS)
+    sample = LabelledSample.draw(table(spark, [(1, "tied")]), labels, "quality", max_rows=9, max_bytes=99)
+    assert sample.texts == ["tied", "tied"] and sorted(sample.labels) == [0, 1]
+
+
+@pytest.fixture(scope="module")
+def corpus(spark, data_dir):
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return with_clashes(docs, "score", "_fields", "label"), labels
+
+
+def test_quality_scores_are_those_of_compressing_each_text(corpus):
+    model = CompressionClassifier.fit(*corpus)
+    bad, good = (
+        zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(each), write_dict_id=False).compress
+        for each in model.dictionaries
+    )
+    scored = frame(model.score(corpus[0]), "doc_id")
+    for text, found_gain, score in scored[["text", "compression_gain", "score"]].to_numpy():
+        data = text.encode()
+        pieces, doubt = [data[start : start + 1024] for start in range(0, len(data), 1024)], 100 / (len(data) + 100)
+        gain = sum(len(bad(piece)) - len(good(piece)) for piece in pieces) / (len(data) + 100)
+        margin = model.calibration.slopes @ [(1 - doubt) * np.arcsinh(100 * gain), doubt] + model.calibration.intercept
+        assert (found_gain, score) == pytest.approx((gain, sigmoid(margin)))
+    assert set(scored["_fields"]) == {"_fields"} and set(scored.label) == {"label"}
+
+
+def test_toxicity_scores_and_spans_are_those_of_a_word_by_word_recursion(corpus):
+    model = ToxicSpanTagger.fit(*corpus)
+    *own, bias, transition = model.chain.weights
+    weights, link = dict(zip(model.chain.vocabulary.tolist(), own)), np.exp(transition)
+
+    def odds_from_one_side(odds: list[float]) -> list[float]:
+        passed = [1.0]
+        for each in odds[:-1]:
+            passed.append((1 + link * passed[-1] * each) / (1 + passed[-1] * each))
+        return passed[: len(odds)]
+
+    tagged = frame(model.tag(corpus[0]), "doc_id")
+    for text, score, spans in tagged[["text", "score", "toxic_spans"]].to_numpy():
+        words, places = Words.normalised(pa.array([text])), list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", text))
+        features = zip(words.hashes.values.tolist(), words.prefix_hashes(6).tolist(), places, strict=True)
+        odds = np.exp([bias + weights.get(word, 0) + weights.get(stem, 0) for word, stem, _ in features]).tolist()
+        total = np.prod([odds, odds_from_one_side(odds), odds_from_one_side(odds[::-1])[::-1]], axis=0)
+        measures = np.log1p([(total / (1 + total)).sum(), len(places) / 1000])
+        runs = [list(run) for toxic, run in groupby(range(len(places)), lambda word: total[word] > 1) if toxic]
+        assert score == pytest.approx(sigmoid(model.calibration.slopes @ measures + model.calibration.intercept))
+        assert list(spans) == [{"start": places[run[0]].start(), "end": places[run[-1]].end()} for run in runs]
+    assert tagged.toxic_spans.map(len).any() and set(tagged["_fields"]) == {"_fields"}

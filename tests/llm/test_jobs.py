@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -50,6 +52,53 @@ def test_jobs_agree_with_their_sql(spark, rough_dir, job):
     assert_same_rows(job(spark, rough_dir).toArrow(), run_duckdb(rough_dir, jobs.equivalent_sql(job.__name__)))
 
 
+def sorted_rows(folder, name: str, *columns: str) -> list[tuple]:
+    return sorted(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def test_line_removal_is_that_of_plain_python(spark, rough_dir):
+    rows = sorted_rows(rough_dir, "documents", "doc_id", "text")
+    docs = {key: (text or "").encode().split(b"\n") for key, text in rows}
+    holders = Counter(line for lines in docs.values() for line in {line.strip().lower() for line in lines} - {b""})
+    expected = []
+    for key, lines in docs.items():
+        kept = [line for line in lines if holders[line.strip().lower()] < 10]
+        expected.append((key, len(lines), len(lines) - len(kept), sha256(b"\n".join(kept)).hexdigest()))
+    assert tuples(jobs.repeated_line_removal(spark, rough_dir)) == expected
+
+
+def test_the_archive_audit_is_that_of_plain_python(spark, rough_dir):
+    first, expected = {}, []
+    for key, page in sorted_rows(rough_dir, "pages", "page_id", "html"):
+        payload = (page or "").encode()
+        original = first.setdefault(payload, key) if len(payload) >= 100 else key
+        kind = ("response", None) if original == key else ("revisit", original)
+        expected.append((key, len(payload), sha256(payload).hexdigest(), *kind))
+    assert tuples(jobs.page_archive_audit(spark, rough_dir)) == expected
+
+
+def test_rule_verdicts_are_those_of_plain_python(spark, rough_dir):
+    def words_of(text: str) -> list[str]:
+        return re.findall(r"[^\x20\x09-\x0D]+", text)
+
+    def line_key(line: str) -> str:
+        return re.sub("[0-9]+", "0", " ".join(words_of(line))).lower()
+
+    rows, expected = sorted_rows(rough_dir, "documents", "doc_id", "source", "text"), []
+    docs = [(key, host, text or "", (text or "").split("\n")) for key, host, text in rows]
+    holders = Counter((host, line) for _, host, _, lines in docs for line in set(map(line_key, lines)) - {""})
+    for key, host, text, lines in docs:
+        words, worded = words_of(text), list(filter(words_of, lines))
+        triples = list(zip(words, words[1:], words[2:]))
+        seen = Counter(triples)
+        repeats = len({start + step for start, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)})
+        base = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(worded) - len(set(worded))
+        failed = len(words) < 50 or 2 * repeats > len(words)
+        lost = min(len(text), sum(len(line) + 1 for line in lines if holders[host, line_key(line)] > 5))
+        expected.append((key, *base, repeats, failed, not failed and 2 * lost <= len(text) and len(text) - lost >= 50))
+    assert tuples(jobs.quality_rule_verdicts(spark, rough_dir).drop("n_dropped", "dropped_chars")) == expected
+
+
 @pytest.mark.parametrize(
     ("job", "label", "holdout", "least_accuracy", "least_area"),
     [(jobs.quality_scores, "quality", (3, 1), 0.97, 0.95), (jobs.toxicity_scores, "toxic", (5, 0), 0.93, 0.7)],
