@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +22,10 @@ from tallywick.llm.ragged import Ragged, offsets_of, ranges
 from tallywick.llm.suffix_groups import PrefixPartition, Windows
 from tallywick.llm.suffix_tree import repeated_stretches
 from tallywick.llm.words import Words
-from tallywick.session import shuffle_width, stored
+from tallywick.session import stored
 
 # Suffixes are gathered up to this size, and those of one group are then compressed together for the shuffle.
 _GATHERED_BYTES = 32 << 20
-_GROUPS_PER_TASK = 4
 _SPANS = "array<struct<start: long, end: long>>"
 _CUT = f"text string, n_words long, n_removed long, removed_spans {_SPANS}"
 
@@ -78,18 +77,19 @@ class RepeatedPassages:
             parts = (batch[part] for batch in map(_distinct_rows, batches) for part in slices(batch["text"]))
             suffixes = (_suffixes(part, size, shared.value, layout) for part in parts)
             for gathered in in_batches(suffixes, lambda batch: batch.nbytes, _GATHERED_BYTES):
-                yield _parcels(pa.concat_batches(gathered))
+                whole = pa.concat_batches(gathered)
+                gathered.clear()
+                yield _parcels(whole)
 
         def search(parcels: pa.Table) -> pa.Table:
             opened = (zstandard.decompress(parcel.as_buffer()) for parcel in parcels["parcel"])
-            suffixes = [pa.ipc.read_record_batch(content, layout) for content in opened]
-            return _search_group(pa.Table.from_batches(suffixes), size)
+            suffixes = (pa.ipc.read_record_batch(content, layout) for content in opened)
+            return _search_group(_in_corpus_order(pa.Table.from_batches(suffixes)), size)
 
         salted = texts.selectExpr("key.*", "xxhash64(key) AS salt", "text")
-        parcels = salted.mapInArrow(deal, "group long, parcel binary")
-        tasks = max(shuffle_width(spark), partition.groups // _GROUPS_PER_TASK)
+        parcels = salted.mapInArrow(deal, "group int, parcel binary").repartitionById(partition.groups, "group")
         schema = fields.selectExpr("id", "content", "0L AS start", "0L AS end", "words AS claim").schema.toNullable()
-        found = stored(parcels.repartition(tasks, "group").groupBy("group").applyInArrow(search, schema), "repeats")
+        found = stored(parcels.groupBy("group").applyInArrow(search, schema), "repeats")
 
         # A window that was spread over several groups has a first occurrence in each, and only one of them stays.
         in_order = Window.partitionBy("claim").orderBy(F.asc_nulls_last("id"), "content", "start")
@@ -113,7 +113,7 @@ def _suffixes(rows: pa.RecordBatch, size: int, partition: PrefixPartition, layou
     """Each suffix with its ``group`` and the ``words`` of its windows, of which ``lead`` come before its ``start``."""
     windows = Windows.of(rows["text"], size)
     if not len(windows.first):
-        return pa.RecordBatch.from_pylist([], layout.append(pa.field("group", pa.int64())))
+        return pa.RecordBatch.from_pylist([], layout.append(pa.field("group", pa.int32())))
     groups, is_spread = partition.place(windows, rows["salt"].to_numpy())
     changes = (np.diff(windows.anchor) != 0) | (np.diff(groups) != 0) | is_spread[1:] | is_spread[:-1]
     bounds = np.flatnonzero(np.concatenate([[True], changes, [True]]))
@@ -130,17 +130,23 @@ def _suffixes(rows: pa.RecordBatch, size: int, partition: PrefixPartition, layou
 
 
 def _parcels(suffixes: pa.RecordBatch) -> pa.RecordBatch:
-    ordered, compressor = suffixes.sort_by("group"), zstandard.ZstdCompressor(level=3)
-    groups, starts = np.unique(ordered["group"], return_index=True)
-    contents, bounds = ordered.drop_columns("group"), pairwise([*starts, len(ordered)])
-    parcels = [compressor.compress(contents[start:stop].serialize()) for start, stop in bounds]
+    order, compressor = np.argsort(suffixes["group"].to_numpy(), kind="stable"), zstandard.ZstdCompressor(level=3)
+    groups, starts = np.unique(suffixes["group"].to_numpy()[order], return_index=True)
+    contents = suffixes.drop_columns("group")
+    parcels = [compressor.compress(contents.take(rows).serialize()) for rows in np.split(order, starts)[1:]]
     return pa.record_batch({"group": groups, "parcel": pa.array(parcels, pa.binary())})
 
 
+def _in_corpus_order(suffixes: pa.Table) -> pa.Table:
+    """Copies of a row have the same suffixes, of which one stays."""
+    places = suffixes.select(["id", "content", "start", "lead"])
+    distinct = _first_of_each(places, places.column_names)
+    order = pc.sort_indices(places.take(distinct), [(name, "ascending") for name in places.column_names])
+    return suffixes.take(distinct[order.to_numpy()])
+
+
 def _search_group(suffixes: pa.Table, size: int) -> pa.Table:
     """The repeated stretches of one group, and as a ``claim`` its first occurrence of each window that is spread."""
-    place = ["id", "content", "start", "lead"]
-    suffixes = suffixes.take(_first_of_each(suffixes, place)).sort_by([(name, "ascending") for name in place])
     text = Ragged.from_bytes(suffixes["words"].combine_chunks())
     word_bounds = np.concatenate([[0], np.flatnonzero(text.values == ord(" ")) + 1])
     bounds, leads = np.searchsorted(word_bounds, text.offsets), suffixes["lead"].to_numpy()

@@ -140,7 +140,7 @@ class PrefixPartition:
         places = (windows.first[parted] - windows.words.hashes.offsets[text] + salts[text]).view(np.uint64)
         shares, is_spread = self._share(whole), np.zeros(len(suffix), dtype=bool)
         groups[parted], is_spread[parted] = (whole + mix(places) % shares) % np.uint64(self.groups), shares > 1
-        return groups.astype(np.int64), is_spread
+        return groups.astype(np.int32), is_spread
 
     def _share(self, prefixes: np.ndarray) -> np.ndarray:
         if not len(self.crowded):
