@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywick.llm.frames import map_rows
 from tallywick.operators.joins import lookup_join, salted_join
-from tallywick.session import shuffle_width, stored
+from tallywick.session import checkpoint, shuffle_width, stored
 
 # Takes the payloads of a tile. The function it returns picks, among some positions, those that a position links to.
 Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
@@ -20,9 +20,15 @@ Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 BLOCK_MEMBERS = 1024
 _BLOCK_BYTES = 8 << 20
 _MEMBERS_PER_ANCHOR = 64
+_FEW_BLOCKS = 2
 
 
-def link_within_groups(members: DataFrame, matcher: Matcher, block_members: int = BLOCK_MEMBERS) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    matcher: Matcher,
+    block_members: int = BLOCK_MEMBERS,
+    link_diverse: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Edges (``node``, ``root``) that connect exactly what comparing all pairs within each group would connect.
 
     ``members`` has ``group``, ``node`` and ``payload``. Members are compared in tiles of bounded size, and a tile
@@ -31,6 +37,8 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_members: int
     A larger group is dealt into blocks, and a few of its members, the anchors, join every block. Whatever reaches
     the most popular anchor is connected already, so a huge group of near copies costs linear work. Only the
     remaining members are then compared with all blocks of the group, which costs their number times its size.
+    Where they fill more than two blocks, the members of the group go to ``link_diverse`` instead, if it is given, and
+    its edges are returned. A node that names its group is always an anchor.
     """
     load = F.greatest(F.lit(1 / block_members), F.octet_length("payload") / _BLOCK_BYTES)
     members = stored(members, "members")
@@ -39,7 +47,7 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_members: int
         return _link_tiles(members.withColumn("tile", F.lit(0)), matcher).select("node", "root")
 
     own_block = _block_among("blocks")
-    is_anchor = F.pmod(F.hash("node"), F.col("blocks") * _MEMBERS_PER_ANCHOR) == 0
+    is_anchor = F.expr(f"node = group OR pmod(hash(node), blocks * {_MEMBERS_PER_ANCHOR}) = 0")
     tiles = F.when(is_anchor, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block))
     dealt = lookup_join(members, crowded, ["group"], "left").fillna({"blocks": 1}).withColumn("tile", F.explode(tiles))
     goes_on = (F.col("blocks") > 1) & (F.col("tile") == own_block)
@@ -52,8 +60,16 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_members: int
         F.ceil(F.sum("load") - F.max("load")).alias("loose_blocks"),
         F.ceil(F.max("load")).alias("settled_blocks"),
     )
-    second_pass = _link_tiles(_pair_blocks(lookup_join(crowd, layout.where("loose_blocks > 0"), ["group"])), matcher)
-    return first_pass.union(second_pass).select("node", "root")
+    layout, is_diverse = checkpoint(layout.where("loose_blocks > 0")), F.col("loose_blocks") > _FEW_BLOCKS
+    crowd, edges = lookup_join(crowd, layout, ["group"]), first_pass.select("node", "root")
+    if link_diverse and layout.where(is_diverse).count():
+        crowd, edges = crowd.where(~is_diverse), edges.union(link_diverse(crowd.where(is_diverse)))
+    return edges.union(_link_tiles(_pair_blocks(crowd), matcher).select("node", "root"))
+
+
+def link_all(crowd: DataFrame) -> DataFrame:
+    """A ``link_diverse`` that connects whole groups unseen, for links that are only candidates."""
+    return crowd.selectExpr("node", "popular AS root")
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:

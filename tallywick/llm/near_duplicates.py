@@ -3,6 +3,9 @@
 1. One pass sketches every text. Copies collapse to one node by a partial aggregate, however many they are.
 2. Nodes that share a band of their signatures are compared by whole signature, which gives small families.
 3. The texts of those families are read again and compared exactly. Only these links make the classes.
+
+Very many texts that share a passage and little else meet in the same bands. They become one family without being
+compared, and a prefix filter then splits that family, so the work on them stays linear.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.llm.frames import co_partitioned, map_texts, row_key, spare_name, text_of, with_fields
-from tallywick.llm.linking import BLOCK_MEMBERS, link_within_groups, lowest_connected
+from tallywick.llm.linking import BLOCK_MEMBERS, link_all, link_within_groups, lowest_connected
+from tallywick.llm.prefix_filter import regroup_by_rare_elements
 from tallywick.llm.probminhash import fewest_agreements, probability_jaccard, shared_weight, signatures
 from tallywick.llm.ragged import Ragged, offsets_of
 from tallywick.llm.words import SHINGLE_WORDS, Words, mix, shingles, tally
@@ -87,7 +91,9 @@ class NearDuplicates:
         wanted = stored(copies.join(co_partitioned(families), "node").select("group", "node", "lowest.key"), "families")
         payload = map_texts("text", self._shingles, "binary").alias("payload")
         members = texts.join(co_partitioned(wanted), "key").dropDuplicates(["key"]).select("group", "node", payload)
-        roots = lowest_connected(link_within_groups(members, self._exact_matcher, self.block_members))
+        link = partial(link_within_groups, matcher=self._exact_matcher, block_members=self.block_members)
+        regroup = partial(regroup_by_rare_elements, weigh=_weighted, threshold=self.threshold)
+        roots = lowest_connected(link(members, link_diverse=lambda crowd: link(regroup(crowd))))
         rooted = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         return rows.select("key", "digest"), rooted
 
@@ -99,7 +105,8 @@ class NearDuplicates:
         colliding = salted_join(entries, co_partitioned(shared), ["group"])
         members = nodes.selectExpr("node", "signature AS payload").join(co_partitioned(colliding), "node")
         needed = fewest_agreements(self.bands * self.band_rows, self.threshold, _FILTER_MISS_CHANCE)
-        roots = lowest_connected(link_within_groups(members, partial(_signature_matcher, needed), self.block_members))
+        matcher = partial(_signature_matcher, needed)
+        roots = lowest_connected(link_within_groups(members, matcher, self.block_members, link_diverse=link_all))
         return roots.selectExpr("root AS group", "explode(array(node, root)) AS node").distinct()
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
@@ -122,8 +129,8 @@ class NearDuplicates:
         return shingles(Words.normalised(texts).hashes, self.shingle_words).to_binary()
 
     def _exact_matcher(self, payloads: Sequence[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
-        elements, counts = tally(Ragged.from_bytes(pa.array(payloads, pa.large_binary()), np.uint64))
-        weights = Ragged(_weights(counts), elements.offsets)
+        elements, flat_weights = _weighted(pa.array(payloads, pa.large_binary()))
+        weights = Ragged(flat_weights, elements.offsets)
         shares = shared_weight(elements, weights.values) if len(payloads) > _FEW_MEMBERS else None
 
         def partners(member: int, others: np.ndarray) -> np.ndarray:
@@ -142,5 +149,10 @@ def _signature_matcher(needed: int, payloads: Sequence[bytes]) -> Callable[[int,
     return lambda member, others: others[(table[others] == table[member]).sum(axis=1, dtype=np.int16) >= needed]
 
 
+def _weighted(payloads: pa.Array) -> tuple[Ragged, np.ndarray]:
+    elements, counts = tally(Ragged.from_bytes(payloads, np.uint64))
+    return elements, _weights(counts)
+
+
 def _weights(counts: np.ndarray) -> np.ndarray:
     return 1 + np.log(counts)

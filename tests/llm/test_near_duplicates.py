@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallywick.llm import linking
 from tallywick.llm.linking import link_within_groups, lowest_connected
 from tallywick.llm.near_duplicates import NearDuplicates
 from tallywick.llm.probminhash import probability_jaccard, shared_weight, signatures
@@ -94,6 +95,22 @@ def test_a_huge_group_of_alike_members_is_linked_in_bounded_tiles_with_linear_ou
     assert tuples(lowest_connected(edges)) == [(node, 0) for node in range(1, 5000)]
 
 
+def test_texts_that_share_most_of_their_words_cost_linear_work(spark, monkeypatch):
+    compared, link_tiles = [], linking._link_tiles
+
+    def counting(members, *arguments, **options):
+        compared.append(members.count())
+        return link_tiles(members, *arguments, **options)
+
+    monkeypatch.setattr(linking, "_link_tiles", counting)
+    texts = [f"{prose(0, 170)} {prose(seed, 30 if seed % 2 else 70)}" for seed in range(1, 1_201)]
+    texts += [f"{text} more" for text in texts[:5]]
+    found = NearDuplicates(block_members=16).classes(table(spark, enumerate(texts)))
+    assert tuples(found.where("doc_id != class_id"), "doc_id", "class_id") == [(1_200 + n, n) for n in range(5)]
+    # Every block against every other would be 75 copies of each text in each of its buckets and in its family.
+    assert sum(compared) < 40 * len(texts)
+
+
 def test_components_of_paths_in_random_order(spark):
     nodes = random.Random(3).sample(range(-30, 30), 60)
     edges = [(a, b) for place, (a, b) in enumerate(zip(nodes, nodes[1:])) if place % 20]
