@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.session import session_settings
 from tallywick.sources.files import file_state, matching_paths, read_json, stamp_in_order, write_json
 from tallywick.sources.outputs import JobOutput
 from tallywick.sources.tables import SCHEMAS, read_table, stored_bytes, stored_path, table_path
@@ -100,22 +100,7 @@ def run_batches(
             publish(batch, number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish_once).trigger(availableNow=True)
-    with _session_settings(out.spark, settings or {}):
+    # A stream copies the session's settings when it starts, so they need to hold only for that moment.
+    with session_settings(out.spark, settings or {}):
         query = writer.option("checkpointLocation", out.path("checkpoint")).start()
     query.awaitTermination()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
