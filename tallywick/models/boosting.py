@@ -1,10 +1,10 @@
 """Gradient-boosted trees on the log loss, with penalised leaves and row sampling.
 
 Splits and leaves use first and second derivatives (Chen and Guestrin, 2016); sampling by gradient follows Ke et
-al. (2017). Boosting is sequential, so on a small table the number of passes decides its speed. There a pass gathers
-joint histograms of the features that a path through the next levels could test, which settles two or three levels at
-once. Large and wide tables, and trees that grow best leaf first, take the linear histograms of ``leafwise``. Both
-ways give the same trees.
+al. (2017). Boosting is sequential, so the number of passes weighs as much as their cost. Where a split tries so few
+features that it takes no more histograms than there are features, a pass gathers joint histograms of those that a
+path through the next levels could test, which settles two or three levels at once. All other trees are grown by
+``leafwise``. Both ways give the same trees.
 
 The binned features are written once. Each row's margin is a checkpointed column to which only the newest trees are
 added, so the work on margins is linear in the number of trees.
@@ -34,10 +34,6 @@ _GRAIN = 2.0**-20
 _REPLAYED_TREES = 8
 _GRADIENT_BINS = 4_096
 
-# Beyond so many joint histograms per node, or so many updates of them per pass, saving passes no longer pays.
-_MOST_JOINTS = 128
-_MOST_JOINT_UPDATES = 20_000_000
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -115,7 +111,7 @@ def boost(blocks: Blocks, binning: Binning | BundledBinning, settings: Sequence[
     is_bundled = isinstance(binning, BundledBinning)
     layout = binning.layout if is_bundled else Layout.plain(binning.sizes)
     predict = layout.predict if is_bundled else Tree.predict
-    by_joints = [not is_bundled and _joints_pay(each, len(binning.sizes), odds.sum()) for each in settings]
+    by_joints = [not is_bundled and _joints_pay(each, len(binning.sizes)) for each in settings]
     cells, saved = None if all(by_joints) else occupied_cells(blocks, layout), 0
     for number in range(max(each.stages for each in settings)):
         if number - saved == _REPLAYED_TREES:
@@ -138,12 +134,11 @@ def boost(blocks: Blocks, binning: Binning | BundledBinning, settings: Sequence[
     return models
 
 
-def _joints_pay(settings: Boosting, width: int, rows: float) -> bool:
+def _joints_pay(settings: Boosting, width: int) -> bool:
     if settings.max_leaves or settings.max_depth is None or settings.levels_per_pass == 1:
         return False
     levels = min(settings.levels_per_pass, width)
-    joints = min(math.comb(width, levels), (2 * (settings.features_per_split or width)) ** levels)
-    return joints <= width or (joints <= _MOST_JOINTS and joints * rows <= _MOST_JOINT_UPDATES)
+    return min(math.comb(width, levels), (2 * (settings.features_per_split or width)) ** levels) <= width
 
 
 def _summed(predict: Callable, ensembles: Sequence[Sequence[Tree]], x: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from tallywick.models.trees import Binning, bootstrap
 from tallywick.models.tuning import outside_fold
 from tallywick.operators.blocks import Block, Blocks, flat_map_blocks, score_column
 from tallywick.operators.joins import broadcast_limit, lookup_join
-from tallywick.session import shuffle_width, stored
+from tallywick.session import checkpoint, shuffle_width, stored
 
 TASK_ROWS = 400_000
 
@@ -99,9 +99,15 @@ class Forest:
             block = _opened(parcels, width)
             return pa.table({"_point": block.key, "votes": Rules.from_nodes(nodes.sort_by("node")).votes(block.x)})
 
-        subtrees = self.nodes.withColumn("stump", F.col("node") % (1 << _STUMP_BITS)).groupBy("tree", "stump")
-        parcels = flat_map_blocks(points, features, deal, _PARCELS, key="_point").groupBy("tree", "stump")
-        votes = parcels.cogroup(subtrees).applyInArrow(vote, "_point bigint, votes bigint")
+        # The rows of a busy stump are cut into chunks, each with a copy of the subtree. The crowns bound this list.
+        parcels, key = flat_map_blocks(points, features, deal, _PARCELS, key="_point"), ["tree", "stump"]
+        needed = F.ceil(F.sum(F.length("rows")) / (TASK_ROWS * _record_type(width).itemsize))
+        chunks = F.broadcast(checkpoint(parcels.groupBy(key).agg(needed.alias("chunks"))))
+        parcels = parcels.join(chunks, key).selectExpr(*key, "rows", "pmod(xxhash64(rows), chunks) AS chunk")
+        subtrees = self.nodes.withColumn("stump", F.col("node") % (1 << _STUMP_BITS)).join(chunks, key)
+        subtrees = subtrees.selectExpr("* EXCEPT (chunks)", "explode(sequence(0L, chunks - 1)) AS chunk")
+        meetings = parcels.groupBy(*key, "chunk").cogroup(subtrees.groupBy(*key, "chunk"))
+        votes = meetings.applyInArrow(vote, "_point bigint, votes bigint")
         means = votes.groupBy("_point").agg((F.sum("votes") / (F.count("*") * float(FULL_VOTE))).alias(name))
         return points.join(means, "_point").drop("_point")
 

@@ -19,6 +19,7 @@ from tallywick.models.trees import bootstrap
 from tallywick.operators.blocks import Block
 from tallywick.operators.joins import BROADCAST_SETTING
 from tallywick.plans import stores
+from tallywick.session import session_settings
 from tests import brute_force as slow
 from tests.tables import columns_frame, frame, load, report
 
@@ -99,11 +100,9 @@ def test_large_nodes_take_passes_and_small_ones_a_task(spark, awkward, monkeypat
     holed = rows.withColumn("a", F.expr("CASE key WHEN 0 THEN NULL WHEN 1 THEN double('NaN') ELSE a END"))
     broadcast = frame(forest.score(holed, NAMES), "key")
     assert_allclose(broadcast.probability, [np.nan, np.nan, *mean_leaf_share(nodes, x)[2:]], atol=1e-12)
-    spark.conf.set(BROADCAST_SETTING, "0")
-    try:
+    monkeypatch.setattr("tallywick.models.forest.TASK_ROWS", 100)
+    with session_settings(spark, {BROADCAST_SETTING: "0"}):
         assert frame(forest.score(holed, NAMES), "key").equals(broadcast)
-    finally:
-        spark.conf.unset(BROADCAST_SETTING)
 
 
 def test_a_depth_limit_holds_across_crown_and_subtrees(awkward):

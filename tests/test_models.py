@@ -218,12 +218,14 @@ def test_boosted_trees_equal_those_grown_by_trying_every_split(binned):
     assert_allclose(boost(packed, binning, [setup])[0].probabilities(X), slow.sigmoid(margin), atol=1e-5)
 
 
-def test_boosting_gives_the_same_trees_at_any_number_of_levels_per_pass(binned, monkeypatch):
+@pytest.mark.parametrize("joint_cells", [0, 1 << 17])
+def test_boosting_gives_the_same_trees_at_any_number_of_levels_per_pass(binned, monkeypatch, joint_cells):
     packed, binning = binned
+    monkeypatch.setattr("tallywick.models.leafwise._MOST_JOINT_CELLS", joint_cells)
     stochastic = Boosting(stages=6, rate=0.5, max_depth=3, features_per_split=1, row_share=0.9)
     setups = [stochastic, replace(stochastic, features_per_split=2, top_share=0.2, row_share=0.3)]
     together = boost(packed, binning, [replace(each, levels_per_pass=3) for each in setups])
-    # The second fit takes linear histograms, and saves its margins twice on the way.
+    # The second fit grows leaf by leaf, and saves its margins twice on the way.
     monkeypatch.setattr(boosting, "_REPLAYED_TREES", 2)
     for one, other in zip(together, boost(packed, binning, [replace(each, levels_per_pass=1) for each in setups])):
         assert one.probabilities(X).tolist() == other.probabilities(X).tolist()
