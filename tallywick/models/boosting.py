@@ -22,7 +22,7 @@ from string import ascii_lowercase
 import numpy as np
 
 from tallywick.models.bundling import BundledBinning, Layout
-from tallywick.models.leafwise import LeafGrower, occupied_cells
+from tallywick.models.leafwise import Cells, LeafGrower
 from tallywick.models.newton import RowWeights
 from tallywick.models.trees import Binning, Tree
 from tallywick.operators.blocks import Block, Blocks, row_uniforms
@@ -34,6 +34,8 @@ _GRAIN = 2.0**-20
 _REPLAYED_TREES = 8
 _GRADIENT_BINS = 4_096
 
+Predict = Callable[[Tree, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -112,17 +114,13 @@ def boost(blocks: Blocks, binning: Binning | BundledBinning, settings: Sequence[
     layout = binning.layout if is_bundled else Layout.plain(binning.sizes)
     predict = layout.predict if is_bundled else Tree.predict
     by_joints = [not is_bundled and _joints_pay(each, len(binning.sizes)) for each in settings]
-    cells, saved = None if all(by_joints) else occupied_cells(blocks, layout), 0
+    cells = None if all(by_joints) else Cells.of(blocks, layout)
+    margins = _CellMargins(blocks, predict, models, settings, cells) if cells else _RowMargins(blocks, predict, models)
     for number in range(max(each.stages for each in settings)):
-        if number - saved == _REPLAYED_TREES:
-            newest = [model.trees[saved:] for model in models]
-            blocks.accumulate("margins", partial(_summed, predict, newest), restart=not saved)
-            saved = number
-        active = [index for index, each in enumerate(settings) if number < each.stages]
-        stages = [Stage(settings[index], number, _margins(predict, models[index], index, saved)) for index in active]
+        active = {index: each for index, each in enumerate(settings) if number < each.stages}
         growers = [
             _Grower(stage, binning.sizes) if by_joints[index] else LeafGrower(stage, layout, cells)
-            for index, stage in zip(active, with_cutoffs(blocks, stages))
+            for index, stage in zip(active, margins.stages(active, number))
         ]
         while unfinished := [grower for grower in growers if grower.open]:
             kernels = [grower.kernel() for grower in unfinished]
@@ -141,18 +139,64 @@ def _joints_pay(settings: Boosting, width: int) -> bool:
     return min(math.comb(width, levels), (2 * (settings.features_per_split or width)) ** levels) <= width
 
 
-def _summed(predict: Callable, ensembles: Sequence[Sequence[Tree]], x: np.ndarray) -> np.ndarray:
+class _RowMargins:
+    """Margins in a field of the blocks that covers the first ``saved`` trees."""
+
+    def __init__(self, blocks: Blocks, predict: Predict, models: Sequence[BoostedTrees]):
+        self.blocks, self.predict, self.models, self.saved = blocks, predict, models, 0
+
+    def stages(self, active: Mapping[int, Boosting], number: int) -> Sequence[Stage]:
+        if number - self.saved == _REPLAYED_TREES:
+            newest = [model.trees[self.saved :] for model in self.models]
+            self.blocks.accumulate("margins", partial(_summed, self.predict, newest), restart=not self.saved)
+            self.saved = number
+        return with_cutoffs(self.blocks, [Stage(each, number, self._current(index)) for index, each in active.items()])
+
+    def _current(self, index: int) -> Callable[[Block], np.ndarray]:
+        predict, saved, model = self.predict, self.saved, self.models[index]
+        start, newer = model.start, model.trees[saved:]
+
+        def margins(block: Block) -> np.ndarray:
+            return start + (block.margins[:, index] if saved else 0.0) + _summed(predict, [newer], block.x)[:, 0]
+
+        return margins
+
+
+class _CellMargins:
+    """Rows in the same bins have the same margin, so a few cells need no field, and their cutoffs need no pass."""
+
+    def __init__(
+        self, blocks: Blocks, predict: Predict, models: Sequence[BoostedTrees], setups: Sequence[Boosting], cells: Cells
+    ):
+        def by_label(block: Block) -> dict[int, np.ndarray]:
+            weights = {i: each.rows(block) if each.rows else 1 for i, each in enumerate(setups) if each.top_share}
+            return {i: cells.sums(block.x, [own * (1 - block.y), own * block.y]) for i, own in weights.items()}
+
+        self.predict, self.models, self.cells, self.bins = predict, models, cells, cells.bins()
+        self.values = [np.full(len(self.bins), model.start) for model in models]
+        self.rows = blocks.reduce(by_label)
+
+    def stages(self, active: Mapping[int, Boosting], number: int) -> Iterator[Stage]:
+        for index, settings in active.items():
+            if number:
+                self.values[index] = self.values[index] + self.predict(self.models[index].trees[-1], self.bins)
+            stage = Stage(settings, number, partial(_looked_up, self.cells, self.values[index]))
+            if settings.top_share:
+                bins = _gradient_bins(_logistic(self.values[index]), np.array([[0], [1]]))
+                stage = stage.with_cutoff(np.bincount(bins.ravel(), self.rows[index].ravel()))
+            yield stage
+
+
+def _summed(predict: Predict, ensembles: Sequence[Sequence[Tree]], x: np.ndarray) -> np.ndarray:
     return np.column_stack([sum((predict(tree, x) for tree in trees), np.zeros(len(x))) for trees in ensembles])
 
 
-def _margins(predict: Callable, model: BoostedTrees, index: int, saved: int) -> Callable[[Block], np.ndarray]:
-    """The current margins of a block whose saved ones cover the first ``saved`` trees."""
-    start, newer = model.start, model.trees[saved:]
+def _looked_up(cells: Cells, values: np.ndarray, block: Block) -> np.ndarray:
+    return values.take(cells.find(block.x))
 
-    def margins(block: Block) -> np.ndarray:
-        return start + (block.margins[:, index] if saved else 0.0) + _summed(predict, [newer], block.x)[:, 0]
 
-    return margins
+def _gradient_bins(probability: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return (np.abs(probability - y) * _GRADIENT_BINS).astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -185,25 +229,27 @@ class Stage:
         return tuple(sorted(lots.random(width).argsort()[: self.settings.features_per_split].tolist()))
 
     def hardness_counts(self, block: Block) -> np.ndarray:
-        bins = self._hardness(block, _logistic(self.margins(block))).astype(np.intp)
+        bins = _gradient_bins(_logistic(self.margins(block)), block.y)
         return np.bincount(bins, self.settings.rows(block) if self.settings.rows else None, _GRADIENT_BINS + 2)
 
+    def with_cutoff(self, hardness_counts: np.ndarray) -> Stage:
+        """This stage with the hardness that its ``top_share`` of all rows reaches."""
+        below = np.append(0, hardness_counts.cumsum())
+        cutoff = np.interp((1 - self.settings.top_share) * below[-1], below, np.arange(len(below)))
+        return replace(self, cutoff=float(cutoff))
+
     def _hardness(self, block: Block, probability: np.ndarray) -> np.ndarray:
         """The bin of the gradient's size. A random fraction breaks the many ties evenly."""
         lots = row_uniforms(block.key, self.settings.seed, self.number, 1)
-        return np.floor(np.abs(probability - block.y) * _GRADIENT_BINS) + lots
+        return _gradient_bins(probability, block.y) + lots
 
 
 def with_cutoffs(blocks: Blocks, stages: Sequence[Stage]) -> Sequence[Stage]:
-    """The stages with the hardness that their ``top_share`` of all rows reaches, from a summed histogram."""
+    """The stages with their cutoffs, from one pass for a histogram of the gradients."""
     if not any(stage.settings.top_share for stage in stages):
         return stages
-    found = []
-    for stage, counts in zip(stages, blocks.reduce(lambda block: [stage.hardness_counts(block) for stage in stages])):
-        below = np.append(0, counts.cumsum())
-        cutoff = np.interp((1 - stage.settings.top_share) * below[-1], below, np.arange(len(below)))
-        found.append(replace(stage, cutoff=float(cutoff)))
-    return found
+    histograms = blocks.reduce(lambda block: [stage.hardness_counts(block) for stage in stages])
+    return [stage.with_cutoff(counts) for stage, counts in zip(stages, histograms)]
 
 
 @lru_cache(maxsize=64)

@@ -99,6 +99,7 @@ def test_each_tree_is_added_to_the_saved_margins_once(bundled, monkeypatch):
         accumulate(self, name, function, restart)
 
     monkeypatch.setattr(boosting, "_REPLAYED_TREES", 2)
+    monkeypatch.setattr(leafwise, "_MOST_JOINT_CELLS", 0)
     monkeypatch.setattr(Blocks, "accumulate", counting)
     (model,) = boost(*bundled, [replace(SETUP, stages=7)])
     assert added == model.trees[:6]
