@@ -22,10 +22,13 @@ from tallywick.llm.ragged import Ragged, offsets_of, ranges
 from tallywick.llm.suffix_groups import PrefixPartition, Windows
 from tallywick.llm.suffix_tree import repeated_stretches
 from tallywick.llm.words import Words
-from tallywick.session import stored
+from tallywick.session import session_settings, shuffle_width, stored
 
 # Suffixes are gathered up to this size, and those of one group are then compressed together for the shuffle.
 _GATHERED_BYTES = 32 << 20
+_MOST_TASKS = 1 << 14
+# The shuffled suffixes are larger than the corpus, so Spark is to free them before the texts are shuffled in turn.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SPANS = "array<struct<start: long, end: long>>"
 _CUT = f"text string, n_words long, n_removed long, removed_spans {_SPANS}"
 
@@ -87,9 +90,11 @@ class RepeatedPassages:
             return _search_group(_in_corpus_order(pa.Table.from_batches(suffixes)), size)
 
         salted = texts.selectExpr("key.*", "xxhash64(key) AS salt", "text")
-        parcels = salted.mapInArrow(deal, "group int, parcel binary").repartitionById(partition.groups, "group")
+        tasks = min(partition.groups, max(_MOST_TASKS, shuffle_width(spark)))
+        parcels = salted.mapInArrow(deal, "group int, parcel binary").repartitionById(tasks, "group")
         schema = fields.selectExpr("id", "content", "0L AS start", "0L AS end", "words AS claim").schema.toNullable()
-        found = stored(parcels.groupBy("group").applyInArrow(search, schema), "repeats")
+        with session_settings(spark, _FREE_SHUFFLES):
+            found = stored(parcels.groupBy("group").applyInArrow(search, schema), "repeats")
 
         # A window that was spread over several groups has a first occurrence in each, and only one of them stays.
         in_order = Window.partitionBy("claim").orderBy(F.asc_nulls_last("id"), "content", "start")
