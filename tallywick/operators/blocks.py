@@ -11,6 +11,7 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache, cached_property, partial, reduce
 from types import SimpleNamespace
 from typing import Any
@@ -35,6 +36,7 @@ Emitter = Callable[[Block], Iterable[pa.RecordBatch]]
 _BLOCK_ROWS = 32_768
 _BLOCK_BYTES = 32 << 20
 _MERGE_FAN_IN = 32
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PAYLOAD = StructType([StructField("payload", BinaryType())])
 
 
@@ -186,14 +188,30 @@ def _block(table: pa.Table, names: Sequence[str]) -> Block:
 def _reduce(
     rows: DataFrame, tasks: int, names: Sequence[str], kernel: Kernel, merge: Merge, finish: Callable | None = None
 ) -> Any:
-    results = partial(_kernel_results, kernel, names)
+    results, batching = partial(_kernel_results, kernel, names), _batches_by_rows_alone(rows)
     while tasks > (1 if finish else _MERGE_FAN_IN):
         tasks = math.ceil(tasks / _MERGE_FAN_IN)
         rows, results = _merged(rows, results, merge).repartitionById(tasks, F.spark_partition_id()), _unpack
-    partials = _merged(rows, results, merge, finish).collect()
+    with batching:
+        partials = _merged(rows, results, merge, finish).collect()
     return reduce(merge, (_load(row.payload) for row in partials)) if partials else None
 
 
+@contextmanager
+def _batches_by_rows_alone(rows: DataFrame) -> Iterator[None]:
+    """Spark measures an Arrow batch after every row, which takes longer than converting the row.
+
+    Rows of a fixed size need no limit in bytes, so it is lifted for this thread's jobs, unless the session sets one.
+    """
+    context, types = rows.sparkSession.sparkContext, [kind for _, kind in rows.dtypes]
+    before = context.getLocalProperty(_BATCH_BYTES)
+    context.setLocalProperty(_BATCH_BYTES, before if any("struct" in kind for kind in types) else str(2**31 - 1))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BATCH_BYTES, before)
+
+
 def _flat_map(rows: DataFrame, names: Sequence[str], emit: Emitter, schema: str) -> DataFrame:
     ship_package()
 
