@@ -202,7 +202,7 @@ def _contacts(members: DataFrame, grid: _Grid) -> DataFrame:
 
 
 def _dense_links(members: DataFrame, dense_cells: DataFrame, grid: _Grid) -> DataFrame:
-    """The pairs of dense nodes that have two points within the radius of each other.
+    """Links that connect the dense nodes just as all pairs with two points within the radius of each other would.
 
     The bounding boxes of their points decide most pairs. The others compare their points: all of them if they are
     few, and else some, which can only prove a link. Boxes that are still in doubt are cut into smaller ones.
@@ -228,12 +228,9 @@ def _dense_links(members: DataFrame, dense_cells: DataFrame, grid: _Grid) -> Dat
         tried = checkpoint(doubtful.select(*nodes, "a", "b", touches.alias("touches")))
         links.append(near.where(grid.must_touch()).select(nodes).union(tried.where("touches").select(nodes)))
         undecided = tried.where(f"NOT touches AND greatest(a.size, b.size) > {_TRIED_POINTS}")
-        if undecided.isEmpty():
-            return reduce(DataFrame.union, links).toDF("radius", "a", "b").distinct()
-
-        # Two nodes can have very many pairs of boxes, so these are never brought together in one task.
-        judged = lookup_join(undecided, links[-1].distinct().withColumn("linked", F.lit(True)), nodes, "left")
-        undecided = judged.where("linked IS NULL")
+        linked = reduce(DataFrame.union, links).distinct()
+        if undecided.isEmpty() or (undecided := checkpoint(_unconnected(undecided, linked))).isEmpty():
+            return linked.toDF("radius", "a", "b")
         inside = checkpoint(_inside(points, undecided, grid))
         slices = grid.each(
             f"floor({_SLICES - 1e-9}D * try_divide(x{{i}} - parent.low{{i}}, parent.high{{i}} - parent.low{{i}}))"
@@ -246,6 +243,16 @@ def _dense_links(members: DataFrame, dense_cells: DataFrame, grid: _Grid) -> Dat
         pairs = pairs.select("radius", "a", "b")
 
 
+def _unconnected(pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """The pairs of boxes whose nodes are neither linked nor linked to the same node. A node has few links."""
+    steps = linked.selectExpr("radius", "stack(3, a_node, a_node, a_node, b_node, b_node, a_node) AS (via, node)")
+    ends = [steps.distinct().toDF("radius", "via", end) for end in ("a_node", "b_node")]
+    connected = ends[0].join(ends[1], ["radius", "via"]).select(linked.columns).distinct()
+    # Two nodes can have very many pairs of boxes, so these are never brought together in one task.
+    judged = lookup_join(pairs, connected.withColumn("connected", F.lit(True)), linked.columns, "left")
+    return judged.where("connected IS NULL")
+
+
 def _inside(points: DataFrame, pairs: DataFrame, grid: _Grid) -> DataFrame:
     """The points that lie in a box of one of these pairs, with that box as their ``parent``."""
     boxes = pairs.selectExpr("radius", "explode(array(a, b)) AS parent").distinct()

@@ -29,6 +29,8 @@ from tallywick.session import shuffle_width, stored
 REGION_POINTS = 8_192
 
 _TILES_PER_TASK = 8
+_FIRST_TARGETS = slice(None, None, 8)
+_LARGE_PIECE = 128
 
 
 class NeighbourGraph(NamedTuple):
@@ -91,20 +93,42 @@ def _with_pieces(
 def _local_pieces(
     keys: np.ndarray, x: np.ndarray, weights: np.ndarray, radius: float, min_samples: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the points that are core among these alone, each with the lowest such key connected to it."""
-    is_core = np.zeros(len(x), dtype=bool)
-    for rows, near, touches in neighbourhoods(x, x, radius):
-        is_core[rows] = np.einsum("ij,j->i", touches, weights[near]) >= min_samples
-    keys, x, edges = keys[is_core], x[is_core], [np.zeros((2, 0), np.int64)]
-    for rows, near, touches in neighbourhoods(x, x, radius):
+    """The keys of the points that are core among these alone, each with the lowest such key connected to it.
+
+    All points are first compared with a few, which settles a dense region. The rest are compared where that matters.
+    """
+
+    def is_core_among(queries: np.ndarray, targets: slice) -> np.ndarray:
+        counts = np.zeros(len(queries), np.int64)
+        for rows, near, touches in neighbourhoods(queries, x[targets], radius):
+            counts[rows] = np.einsum("ij,j->i", touches, weights[targets][near])
+        return counts >= min_samples
+
+    is_core = is_core_among(x, _FIRST_TARGETS)
+    is_core[~is_core] = is_core_among(x[~is_core], slice(None))
+    cores = np.flatnonzero(is_core)[keys[is_core].argsort()]
+    x, later = x[cores], np.arange(len(cores))
+    pieces = lowest_connected(*np.hstack([[later, later], *_spanning_edges(x, later, later[_FIRST_TARGETS], radius)]))
+    edges, (names, sizes) = [pieces], np.unique(pieces[1], return_counts=True)
+    for name in names[sizes > _LARGE_PIECE]:
+        own, later = later[pieces[1][later] == name], later[pieces[1][later] != name]
+        edges += _spanning_edges(x, own, later, radius)
+    edges += _spanning_edges(x, later, later, radius)
+    return keys[cores], keys[cores][lowest_connected(*np.hstack(edges))[1]]
+
+
+def _spanning_edges(x: np.ndarray, queries: np.ndarray, targets: np.ndarray, radius: float) -> Iterator[np.ndarray]:
+    """Few edges that connect the same points as all pairs of a query and a neighbouring target would."""
+    for rows, near, touches in neighbourhoods(x[queries], x[targets], radius):
         # Each target is tied to its first query only, and the other queries that it touches are tied to that one.
         touched = np.flatnonzero(touches.any(axis=0))
-        first = touches.argmax(axis=0)[touched]
+        own, touches = queries[rows], touches.T[touched]
+        first = touches.argmax(axis=1)
         order = first.argsort()
         firsts, starts = np.unique(first[order], return_index=True)
-        query, other = np.nonzero(np.logical_or.reduceat(touches[:, touched[order]], starts, axis=1))
-        edges += [np.array([near[touched], rows[first]]), np.array([rows[query], rows[firsts[other]]])]
-    return lowest_connected(*keys[np.hstack(edges)])
+        leader, query = np.nonzero(np.logical_or.reduceat(touches[order], starts))
+        yield np.array([targets[near[touched]], own[first]])
+        yield np.array([own[query], own[firsts[leader]]])
 
 
 def _contacts(

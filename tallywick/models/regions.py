@@ -106,12 +106,14 @@ def _are_neighbours(x: np.ndarray, others: np.ndarray, radius: float) -> np.ndar
     """A matrix product decides all pairs but those within its rounding error of the radius."""
     a, b = x - x[0], others - x[0]
     a_squared, b_squared = _squared_lengths(a), _squared_lengths(b)
-    excess = a @ (-2 * b.T) + a_squared[:, None] + (b_squared - radius**2)
-    decided = excess <= 0
-    rows, columns = np.nonzero(np.abs(excess) <= 1e-12 * (a_squared.max() + b_squared.max()))
-    # Summing the squares in order of size gives the same answer for any order of the axes.
-    decided[rows, columns] = np.sqrt(np.sort((x[rows] - others[columns]) ** 2, axis=1).sum(axis=1)) <= radius
-    return decided
+    squared = np.column_stack([a, a_squared, np.ones(len(a))]) @ np.vstack([-2 * b.T, np.ones(len(b)), b_squared])
+    error = 1e-12 * (a_squared.max() + b_squared.max())
+    surely, perhaps = squared < radius**2 - error, squared <= radius**2 + error
+    if np.count_nonzero(perhaps) > np.count_nonzero(surely):
+        rows, columns = np.nonzero(perhaps & ~surely)
+        # Summing the squares in order of size gives the same answer for any order of the axes.
+        surely[rows, columns] = np.sqrt(np.sort((x[rows] - others[columns]) ** 2, axis=1).sum(axis=1)) <= radius
+    return surely
 
 
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:

@@ -36,6 +36,14 @@ def test_boxes_find_every_pair_of_neighbours(awkward):
     assert (found == (slow.distances(awkward[:700], awkward) <= 1.0)).all()
 
 
+@pytest.mark.parametrize(("radius", "min_samples"), [(0.5, 1), (0.7, 3), (1.0, 6), (3.0, 40), (0.1, 999)])
+def test_one_region_by_itself_is_clustered_exactly(awkward, radius, min_samples):
+    cluster, core = slow.dbscan(slow.neighbour_lists(awkward, radius), min_samples)
+    x, keys, weights = np.unique(awkward, axis=0, return_index=True, return_counts=True)
+    found = dict(zip(*halos._local_pieces(keys, x, weights, radius, min_samples)))
+    assert found == {key: np.flatnonzero(core & (cluster == cluster[key]))[0] for key in keys if core[key]}
+
+
 def test_regions_are_even_and_their_halos_hold_all_neighbours(spark, awkward):
     x = np.unique(awkward, axis=0)
     regions = Regions.fit(table(spark, x), AXES, 100)
