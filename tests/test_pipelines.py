@@ -18,8 +18,10 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from tallywick.models.artifacts import InvalidArtifact
 from tallywick.operators.encoding import OrdinalEncoder
 from tallywick.pipelines import classifiers
+from tallywick.pipelines.persistence import load_model
 from tallywick.pipelines.steps import CapOutliers, CodeDummies, CodeLevels, FillGaps, FittedStep, Scale
-from tallywick.plans import deployment, fleet, stores
+from tallywick.plans import clicks, deployment, embeddings, fleet, stores
+from tallywick.sources.tables import read_table
 from tests import brute_force as slow
 from tests.tables import columns_frame, frame, load, rows_frame
 
@@ -115,6 +117,22 @@ def test_mistakes_and_foreign_files_are_refused(train, preparation, tmp_path):
         FittedStep.load(str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column", "score"),
+    [
+        (clicks.click_model_training, "ad_visits", "probability", "score"),
+        (embeddings.pca_multiclass_model, "embeddings", "probability", "array_max(score)"),
+        (fleet.linear_svm, "drivers", "margin", "score"),
+        (stores.store_decision_tree, "stores", "probability", "score"),
+    ],
+)
+def test_a_training_job_leaves_a_model_that_gives_its_scores(spark, data_root, tmp_path, job, table, column, score):
+    raw = read_table(spark, data_root / "sf0.001", table)
+    trained = frame(job(spark, data_root / "sf0.001", tmp_path))
+    reloaded = load_model(spark, tmp_path / "model").transform(raw).selectExpr(raw.columns[0], f"{score} AS reloaded")
+    assert trained.merge(frame(reloaded), how="left").reloaded.tolist() == pytest.approx(trained[column].tolist())
+
+
 @pytest.fixture(scope="module")
 def deployed(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("deployed")
