@@ -31,7 +31,7 @@ from tallywick.session import checkpoint, concurrently, ship_package, stored
 NOISE = -1
 
 # Two undecided boxes try about so many points each. If that leaves doubt, they are cut into so many slices per axis.
-_TRIED_POINTS = 512
+_TRIED_POINTS = 4_096
 _SLICES = 4
 
 _PATCHES_PER_RADIUS = 4
