@@ -7,20 +7,20 @@ partition, containment implies a known least resemblance to the windows, which f
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.functions.columns import as_column
-from tallywick.llm.frames import attach, map_texts, row_key, spare_name, text_of, type_of
+from tallywick.llm.bloom import attach_few
+from tallywick.llm.containment_join import ContainmentJoin, hash_count, hash_factors
+from tallywick.llm.frames import map_texts, row_key, spare_name, text_of, type_of
 from tallywick.llm.ragged import Ragged, offsets_of, ranges
-from tallywick.llm.words import SHINGLE_WORDS, Words, mix, shingles, tally
+from tallywick.llm.words import SHINGLE_WORDS, Words, shingles, tally
 from tallywick.session import stored
 
 _NARROWEST_WINDOW = 16
@@ -33,8 +33,9 @@ class BenchmarkSearch:
     Words are compared without case and punctuation. A leak, whether quoted in one piece or scattered, is
     overlooked with a chance of at most ``miss_chance``. Every candidate is verified exactly against the whole text.
 
-    The items travel to the documents, which are not shuffled. A benchmark of more than ``shard_bytes`` of text is
-    measured first and split into shards of about that size, each of which takes one pass over the documents.
+    The benchmark is measured first. Up to ``index_bytes`` of text, its index travels to the documents, which are read
+    once and not shuffled. A larger one meets them in a ``ContainmentJoin``: whatever its size, the documents are
+    split into words once, and scanned twice more to attach the findings.
 
     Null and empty items and documents match nothing. An item of fewer than ``shingle_words`` words is one shingle
     of its own length, and is found wherever a document has all its words in a row. Repeated items are reported once.
@@ -45,7 +46,7 @@ class BenchmarkSearch:
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     miss_chance: float = 1e-6
-    shard_bytes: int = 8 << 20
+    index_bytes: int = 8 << 20
     id_column: str = "doc_id"
     text_column: str = "text"
     min_item_words: int = 1
@@ -61,24 +62,17 @@ class BenchmarkSearch:
         """
         returns = f"array<struct<item_id: {type_of(items, 'item_id')}, containment: double>>"
         items = stored(items.select("item_id", text_of("text").alias("text")).distinct(), "items")
-        total = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).first()[0] or 1
-        shards = -(-total // self.shard_bytes)
-
-        def leaks(shard: int) -> Column:
-            table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
+        total = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(256)))).first()[0] or 0
+        if total <= self.index_bytes:
+            table = items.toArrow()
             index = _Index(table["item_id"].combine_chunks(), table["text"].combine_chunks(), self)
-            return map_texts(self.text_column, index.search, returns)
+            return docs.withColumn(name, F.sort_array(map_texts(self.text_column, index.search, returns)))
 
-        if shards == 1:
-            return docs.withColumn(name, F.sort_array(leaks(0)))
         key, found = row_key(self.id_column, self.text_column), spare_name(docs.withColumn(name, F.lit(0)), "found")
-        passes = [
-            stored(docs.select(key.alias("key"), leaks(shard).alias("leaks")).where("size(leaks) > 0"), "leaks")
-            for shard in range(shards)
-        ]
-        merged = reduce(DataFrame.union, passes).groupBy("key").agg(F.flatten(F.collect_set("leaks")).alias("leaks"))
-        listed = F.sort_array(F.coalesce(F.col(found)["leaks"], F.array().cast(returns)))
-        return attach(docs, key, merged, found).withColumn(name, listed).drop(found)
+        join = ContainmentJoin(self.threshold, self.shingle_words, self.miss_chance, self.min_item_words)
+        texts = docs.select(key.alias("key"), as_column(self.text_column).alias("text"))
+        marked = attach_few(docs, key, stored(join.leaks(texts, items), "leaks"), found)
+        return marked.withColumn(name, F.sort_array(F.coalesce(F.col(found)["leaks"], F.array()))).drop(found)
 
     def drop(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """The rows of ``docs`` that leak no item, unchanged.
@@ -100,7 +94,7 @@ class _Partition:
 
 
 class _Index:
-    """The size partitions of one shard of items. Items shorter than a shingle are looked up exactly, by length."""
+    """The size partitions of the items. Items shorter than a shingle are looked up exactly, by length."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, settings: BenchmarkSearch):
         self.ids, self.settings = ids, settings
@@ -123,10 +117,10 @@ class _Index:
         sizes = self.shingles.lengths()[items]
         # A hash reveals a leak if a shared shingle is the least of the item's and of its window's shingles together.
         resemblance = self.settings.threshold * sizes.min() / (sizes.min() + width - 1)
-        count = math.ceil(math.log(self.settings.miss_chance) / math.log1p(-resemblance))
+        count = hash_count(resemblance, self.settings.miss_chance)
         values = self.shingles.values[ranges(self.shingles.offsets[items], sizes)].astype(np.uint32)
         starts = offsets_of(sizes)[:-1]
-        minima = np.stack([np.minimum.reduceat(values * factor, starts) for factor in _factors(count)])
+        minima = np.stack([np.minimum.reduceat(values * factor, starts) for factor in hash_factors(count)])
         order = np.argsort(minima, axis=1)
         may_hold = np.zeros(1 << min((128 * minima.size).bit_length(), 24), dtype=bool)
         may_hold[minima & (len(may_hold) - 1)] = True
@@ -167,7 +161,7 @@ class _Index:
         values = stream.values.astype(np.uint32)
         values = np.pad(values, (0, -len(values) % self.partitions[-1].width), "edge")
         by_window = np.ascontiguousarray(values.reshape(-1, _NARROWEST_WINDOW).T)
-        for number, factor in enumerate(_factors(max(len(part.minima) for part in self.partitions))):
+        for number, factor in enumerate(hash_factors(max(len(part.minima) for part in self.partitions))):
             width, minima = _NARROWEST_WINDOW, (by_window * factor).min(axis=0)
             for part in (part for part in self.partitions if number < len(part.minima)):
                 while width < part.width:
@@ -190,8 +184,3 @@ class _Index:
         wanted = self.shingles.values[ranges(starts, sizes)]
         is_held = held[np.minimum(held.searchsorted(wanted), len(held) - 1)] == wanted
         return np.add.reduceat(is_held, offsets_of(sizes)[:-1], dtype=np.int64) / sizes
-
-
-def _factors(count: int) -> np.ndarray:
-    """Odd numbers. Multiplying by one permutes the 32-bit shingle hashes."""
-    return mix(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallywick.llm import containment_join
 from tallywick.llm.decontamination import BenchmarkSearch
+from tallywick.session import stored
 from tests.llm.texts import edited, plain_shingles, plain_words, prose, table, tuples, with_clashes
 
 ITEMS = "item_id long, text string"
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 12_000])
-def test_search_finds_what_comparing_all_pairs_finds(spark, shard_bytes):
+@pytest.mark.parametrize("index_bytes", [1 << 20, 12_000])
+def test_search_finds_what_comparing_all_pairs_finds(spark, index_bytes):
     items = [(number, prose(number, size)) for number, size in enumerate([5, 6, 9, 20, 21, 36, 37, 70, 130, 600] * 4)]
     texts = [
         f"{prose(1000 + number, 37 * number)} {edited(text, number, edits).upper()}, {prose(2000 + number, 5 * edits)}"
@@ -28,13 +31,13 @@ def test_search_finds_what_comparing_all_pairs_finds(spark, shard_bytes):
     for doc_id, held in enumerate(set(plain_shingles(text)) for text in texts):
         shares = {number: len(shingles & held) / len(shingles) for number, shingles in wanted.items()}
         expected.append((doc_id, [pair for pair in shares.items() if pair[1] >= 0.8]))
-    marked = BenchmarkSearch(shard_bytes=shard_bytes).mark(table(spark, enumerate(texts)), table(spark, items, ITEMS))
+    marked = BenchmarkSearch(index_bytes=index_bytes).mark(table(spark, enumerate(texts)), table(spark, items, ITEMS))
     assert [(doc_id, list(map(tuple, leaks))) for doc_id, leaks in tuples(marked, "doc_id", "leaks")] == expected
     assert 41 < sum(bool(leaks) for _, leaks in expected) < 100
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
-def test_short_items_are_found_inside_longer_documents(spark, shard_bytes):
+@pytest.mark.parametrize("index_bytes", [1 << 20, 2000])
+def test_short_items_are_found_inside_longer_documents(spark, index_bytes):
     items = [prose(number, size) for number, size in enumerate([1, 2, 3, 4, 5] * 2)] + ["red fox", "Red, fox!"]
     texts = [f"{prose(100 + number, 9 * number)} {item.upper()}, {prose(200, 9)}" for number, item in enumerate(items)]
     texts += ["ends in red", "fox begins", "red", "", "red foxes", "fox red", "red fox " * 3, *items]
@@ -43,19 +46,20 @@ def test_short_items_are_found_inside_longer_documents(spark, shard_bytes):
         (doc_id, [(number, 1.0) for number, item in enumerate(wanted) if item in plain_shingles(text, len(item))])
         for doc_id, text in enumerate(texts)
     ]
-    search = BenchmarkSearch(shard_bytes=shard_bytes)
+    search = BenchmarkSearch(index_bytes=index_bytes)
     marked = search.mark(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS))
     assert [(doc_id, list(map(tuple, leaks))) for doc_id, leaks in tuples(marked, "doc_id", "leaks")] == expected
 
 
-def test_dropping_leaks_leaves_odd_rows_alone(spark):
+@pytest.mark.parametrize("index_bytes", [1 << 20, 0])
+def test_dropping_leaks_leaves_odd_rows_alone(spark, index_bytes):
     item = prose(1, 20)
     items = table(spark, [(None, item), (1, item), (1, item), (2, None), (3, ""), (4, "ba ce")], ITEMS)
     head, tail = item[:40], item[40:]
     clean = [(None, "di ba fo ce gu ki"), (1, None), (2, ""), (3, head), (3, head), (4, tail)]
     leaking = [(None, item), (3, f"so {item}"), (5, "Ba, ce!"), (None, "di ba ce fo gu ki")]
     docs = with_clashes(table(spark, [*clean, *leaking]), "leaks", "_leaks")
-    kept = BenchmarkSearch().drop(docs, items)
+    kept = BenchmarkSearch(index_bytes=index_bytes).drop(docs, items)
     assert kept.columns == docs.columns and tuples(kept) == [(*row, "leaks", "_leaks") for row in clean]
 
 
@@ -63,6 +67,9 @@ def test_empty_tables_leak_nothing(spark):
     docs, items = table(spark, [(1, prose(1))]), table(spark, [(1, prose(1))], ITEMS)
     assert tuples(BenchmarkSearch().mark(docs, items.limit(0)), "leaks") == [([],)]
     assert BenchmarkSearch().mark(docs.limit(0), items).collect() == []
+    joined = BenchmarkSearch(index_bytes=0)
+    assert tuples(joined.mark(docs, table(spark, [(1, None), (2, "?")], ITEMS)), "leaks") == [([],)]
+    assert joined.mark(docs.limit(0), items).collect() == []
 
 
 def test_quotes_are_found_in_unspaced_scripts_and_short_items_can_be_left_out(spark):
@@ -71,3 +78,35 @@ def test_quotes_are_found_in_unspaced_scripts_and_short_items_can_be_left_out(sp
     docs = table(spark, [(0, "老师问我们哪一条河流经这座城市的北部"), (1, "这座城市没有河"), (2, f"{prose(1)} yes")])
     assert tuples(BenchmarkSearch().mark(docs, items), "doc_id", "leaks.item_id") == [(0, [0]), (1, []), (2, [1])]
     assert tuples(BenchmarkSearch(min_item_words=5).drop(docs, items), "doc_id") == [(1,), (2,)]
+
+
+def test_a_larger_benchmark_takes_no_more_passes_over_the_documents(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = table(spark, [(number, f"{prose(9000 + number, 50)} {prose(10 * number, 30)}") for number in range(20)])
+    docs, passes = docs.mapInArrow(counted, docs.schema), []
+    for count in (20, 2000):
+        items, before = table(spark, [(number, prose(number, 30)) for number in range(count)], ITEMS), reads.value
+        found = tuples(BenchmarkSearch(index_bytes=1000).mark(docs, items), "doc_id", "leaks.item_id")
+        assert found == [(number, [10 * number] if 10 * number < count else []) for number in range(20)]
+        passes.append((reads.value - before) / 20)
+    assert passes[0] == passes[1] <= 3
+
+
+@pytest.mark.parametrize("template_words", [20, 70])
+def test_a_shared_template_does_not_pair_every_document_with_every_item(
+    spark, monkeypatch, nothing_fits_a_broadcast, template_words
+):
+    saved = {}
+    monkeypatch.setattr(containment_join, "stored", lambda df, label: saved.setdefault(label, stored(df, label)))
+    template = prose(1, template_words)
+    items = table(spark, [(number, f"{template} {prose(100 + number, 25)}") for number in range(300)], ITEMS)
+    texts = [f"{prose(2000 + number, 40)} {template} {prose(100 + 30 * number, 25)}" for number in range(60)]
+    marked = BenchmarkSearch(index_bytes=0).mark(table(spark, enumerate(texts)), items)
+    assert tuples(marked.where(F.size("leaks") > 0), "doc_id", "leaks.item_id") == [(n, [30 * n]) for n in range(10)]
+    assert saved["candidates"].count() < 3 * len(texts)
