@@ -2,7 +2,8 @@
 
 1. One pass sketches every text. Copies collapse to one node by a partial aggregate, however many they are.
 2. Nodes that share a band of their signatures are compared by whole signature, which gives small families.
-3. The texts of those families are read again and compared exactly. Only these links make the classes.
+3. The texts of those families are read again and compared exactly. Only these links make the classes. A Bloom
+   filter keeps most other texts out of that shuffle.
 
 Very many texts that share a passage and little else meet in the same bands. They become one family without being
 compared, and a prefix filter then splits that family, so the work on them stays linear.
@@ -20,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.llm.bloom import split_by_keys
 from tallywick.llm.frames import co_partitioned, map_texts, row_key, spare_name, text_of, with_fields
 from tallywick.llm.linking import BLOCK_MEMBERS, link_all, link_within_groups, lowest_connected
 from tallywick.llm.prefix_filter import regroup_by_rare_elements
@@ -71,10 +73,15 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, unchanged: that with the lowest id, null last."""
-        key = spare_name(docs, "key")
-        keepers = self._classify(docs)[1].groupBy("root").agg(F.min("lowest")["key"].alias(key)).select(key)
-        keyed = docs.withColumn(key, row_key(self.id_column, self.text_column))
-        return keyed.join(co_partitioned(keepers), key, "semi").dropDuplicates([key]).drop(key)
+        key, name = row_key(self.id_column, self.text_column), spare_name(docs, "key")
+        rows, copies = self._classify(docs)
+        keepers = stored(copies.groupBy("root").agg(F.min("lowest")["key"].alias(name)).select(name), "keepers")
+        # A keeper whose row is repeated is among the surplus too, so that its copies meet.
+        balance = rows.select("key", F.lit(1).alias("rows")).union(keepers.withColumn("rows", F.lit(-1)))
+        surplus = balance.groupBy("key").agg(F.sum("rows").alias("rows")).where("rows > 0").select("key")
+        contested, unique = split_by_keys(docs, key, stored(surplus, "surplus"))
+        winners = contested.withColumn(name, key).join(co_partitioned(keepers), name, "semi")
+        return unique.union(winners.dropDuplicates([name]).drop(name))
 
     def _classify(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The ``key`` and ``digest`` of each row, and per digest its ``copies``, their ``lowest`` and a ``root``."""
@@ -90,7 +97,8 @@ class NearDuplicates:
         families = self._families(rows.join(co_partitioned(copies.select("node")), "node", "semi"))
         wanted = stored(copies.join(co_partitioned(families), "node").select("group", "node", "lowest.key"), "families")
         payload = map_texts("text", self._shingles, "binary").alias("payload")
-        members = texts.join(co_partitioned(wanted), "key").dropDuplicates(["key"]).select("group", "node", payload)
+        likely = split_by_keys(texts, F.col("key"), wanted)[0]
+        members = likely.join(co_partitioned(wanted), "key").dropDuplicates(["key"]).select("group", "node", payload)
         link = partial(link_within_groups, matcher=self._exact_matcher, block_members=self.block_members)
         regroup = partial(regroup_by_rare_elements, weigh=_weighted, threshold=self.threshold)
         roots = lowest_connected(link(members, link_diverse=lambda crowd: link(regroup(crowd))))
