@@ -16,6 +16,8 @@ from tallywick.llm.near_duplicates import NearDuplicates
 from tallywick.llm.probminhash import probability_jaccard, shared_weight, signatures
 from tallywick.llm.ragged import Ragged, offsets_of
 from tallywick.llm.words import mix
+from tallywick.operators.joins import BROADCAST_SETTING
+from tallywick.session import session_settings
 from tests.llm.texts import edited, plain_shingles, prose, table, tuples, with_clashes
 
 
@@ -116,3 +118,11 @@ def test_components_of_paths_in_random_order(spark):
     edges = [(a, b) for place, (a, b) in enumerate(zip(nodes, nodes[1:])) if place % 20]
     expected = sorted(pair for pair in lowest_of_components(nodes, edges).items() if pair[0] != pair[1])
     assert tuples(lowest_connected(table(spark, [*edges, (5, 5)], "node long, root long"))) == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 128])
+def test_the_same_rows_stay_with_a_full_bloom_filter_and_without_one(spark, broadcast_bytes):
+    originals = [(number, prose(number, 200)) for number in range(200)]
+    copies = [(1000 + number, edited(text, number, number % 2)) for number, text in originals[:60]]
+    with session_settings(spark, {BROADCAST_SETTING: str(broadcast_bytes)}):
+        assert tuples(NearDuplicates().drop(table(spark, [*copies, *originals, *originals[-5:]]))) == originals
