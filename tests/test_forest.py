@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from tallywick.models import crowns
+from tallywick.models import cart, crowns
 from tallywick.models.cart import RankedRows
 from tallywick.models.forest import ForestSettings, forest_accuracies, grow_forest
 from tallywick.models.trees import bootstrap
@@ -76,6 +76,23 @@ def test_a_subtree_is_pure_and_takes_the_best_cuts(seed, count, features_per_spl
             assert gini_cost(y[rows], own <= node.threshold) == pytest.approx(best)
 
 
+def test_only_cuts_between_different_labels_are_weighed(monkeypatch):
+    weighed, cost = [], cart._gini_cost
+    monkeypatch.setattr(cart, "_gini_cost", lambda tallies: weighed.append(len(tallies)) or cost(tallies))
+    x = np.arange(5_000.0)[:, None]
+    rules = RankedRows(x, (x[:, 0] >= 1_200).astype(int)).grow(np.ones(len(x), int), 1, math.inf, 0)
+    assert rules.threshold[0] == 1_199.5 and weighed == [1, 1]
+
+
+def test_a_subtree_of_many_distinct_values_and_large_draws_is_pure():
+    random = np.random.default_rng(8)
+    x, y, draws = random.normal(size=(40_000, 2)), random.integers(2, size=40_000), random.integers(1, 48, 40_000)
+    rules = RankedRows(x, y).grow(draws, 1, math.inf, 0)
+    assert (rules.votes(x) == y * cart.FULL_VOTE).all()
+    is_leaf = rules.feature == cart.LEAF
+    assert (np.bincount(rules.route(x), draws) == rules.counts.sum(axis=0) * is_leaf).all()
+
+
 @pytest.fixture(scope="module")
 def awkward(spark):
     """A third of the rows are one point with both labels, but for a few that differ inside a single bin."""

@@ -105,6 +105,22 @@ def test_each_tree_is_added_to_the_saved_margins_once(bundled, monkeypatch):
     assert added == model.trees[:6]
 
 
+def test_the_passes_of_a_tree_share_its_derivatives(spark, bundled, monkeypatch):
+    weighed = spark.sparkContext.accumulator(0)
+
+    def all_rows(block):
+        weighed.add(len(block.y))
+        return np.ones(len(block.y), bool)
+
+    monkeypatch.setattr(leafwise, "_MOST_JOINT_CELLS", 0)
+    (model,) = boost(*bundled, [replace(SETUP, stages=1, rows=all_rows)])
+    assert model.trees[0].depth > 4 and weighed.value == 2 * ROWS
+
+    (tree,), bins = model.trees, bundled[1].apply(X)
+    for levels in (None, 3):
+        assert (tree.route(np.asfortranarray(bins), levels) == tree.route(np.ascontiguousarray(bins), levels)).all()
+
+
 def test_high_pay_is_predicted_from_titles_and_degrees(spark, data_dir, tmp_path):
     result = frame(salaries.high_pay_classification(spark, data_dir, tmp_path), "serial_no")
     records = slow.finite_rows(load(data_dir, "salary_records"), ["salary", "years_experience"])
