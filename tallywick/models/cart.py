@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,19 +64,32 @@ class Rules:
 
     def route(self, x: np.ndarray) -> np.ndarray:
         """The leaf of each row."""
-        is_leaf, flat = self.feature == LEAF, x.ravel()
+        is_leaf, flat = self.feature == LEAF, x.ravel("A")
+        row_step, feature_step = (1, len(x)) if x.flags.f_contiguous else (x.shape[1], 1)
         # A leaf is its own child, so rows that have arrived need not be taken out after every step.
         children = np.where(is_leaf, np.arange(len(is_leaf)), [self.right, self.left]).T.ravel()
-        feature, leaves = np.where(is_leaf, 0, self.feature).astype(np.intp), np.zeros(len(x), np.intp)
+        feature, leaves = np.where(is_leaf, 0, self.feature).astype(np.intp) * feature_step, np.zeros(len(x), np.intp)
         rows, at = np.arange(len(x)), leaves
         while len(moving := np.flatnonzero(~is_leaf.take(at))):
             rows, at = rows.take(moving), at.take(moving)
-            starts = rows * x.shape[1]
+            starts = rows * row_step
             for _ in range(_STEPS_BETWEEN_CHECKS):
                 at = children.take(2 * at + (flat.take(starts + feature.take(at)) <= self.threshold.take(at)))
             leaves[rows] = at
         return leaves
 
+    def partition(self, x: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf that any of these ``rows`` reach, with those that do. For small trees and ``x`` in column order."""
+        waiting = [(0, rows)] if len(rows) else []
+        while waiting:
+            node, rows = waiting.pop()
+            if self.feature[node] == LEAF:
+                yield int(node), rows
+            else:
+                is_left = x[:, self.feature[node]].take(rows) <= self.threshold[node]
+                sides = (self.right[node], rows.compress(~is_left)), (self.left[node], rows.compress(is_left))
+                waiting += [side for side in sides if len(side[1])]
+
     def votes(self, x: np.ndarray) -> np.ndarray:
         negatives, positives = self.counts.take(self.route(x), axis=1)
         return np.rint(positives / (negatives + positives) * FULL_VOTE).astype(np.int64)

@@ -3,18 +3,20 @@
 Passes over the table split only the nodes that are too large for a task. One shuffle then brings together the rows
 of each smaller node, and a task grows its whole subtree (Panda, Herbach, Basu and Bayardo, 2009). Such a forest
 grows with its training rows, so it stays a table. Draws are functions of a row's key and a node's number, so the
-trees do not depend on how the rows are partitioned.
+trees do not depend on how the rows are partitioned. A shuffle carries a row once for every tree, so rows travel as
+``RowCodes``, many to a parcel.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ from tallywick.functions.numeric import all_finite
 from tallywick.models.cart import FULL_VOTE, NODES, RankedRows, Rules
 from tallywick.models.crowns import Crown, TreePlan, bare_crown, grow_crowns
 from tallywick.models.newton import RowWeights
+from tallywick.models.row_codes import RowCodes
 from tallywick.models.trees import Binning, bootstrap
 from tallywick.models.tuning import outside_fold
-from tallywick.operators.blocks import Block, Blocks, flat_map_blocks, score_column
+from tallywick.operators.blocks import Block, Blocks, flat_map_blocks, score_column, summarise
 from tallywick.operators.joins import broadcast_limit, lookup_join
-from tallywick.session import checkpoint, shuffle_width, stored
+from tallywick.session import shuffle_width, stored
 
 TASK_ROWS = 400_000
 
@@ -35,7 +38,13 @@ TASK_ROWS = 400_000
 _STUMP_BITS = 32
 _NODE_BYTES = 36
 _CROWN_BINS = 64
+_DEALT_ROWS = 1 << 17
+# A task that writes or reads no more than this of a shuffle need not spill.
+_TASK_BYTES = 64 << 20
+# Rows to score are numbered within pages, so that two bytes tell where a vote belongs.
+_PAGE_BITS = 16
 _PARCELS = "tree int, stump bigint, rows binary"
+_PARCEL_NAMES = ["tree", "stump", "rows"]
 _VOTES = "trial bigint, stage bigint, key bigint, y bigint, votes bigint"
 
 
@@ -89,27 +98,61 @@ class Forest:
     def _scores_by_shuffle(self, df: DataFrame, features: Sequence[str], name: str) -> DataFrame:
         points = df.select(as_columns(features)).where(holds(all_finite(features))).distinct()
         points = stored(points.withColumn("_point", F.monotonically_increasing_id()), "points")
-        crowns, width = _collected(self.nodes.where(F.col("node") < 1 << _STUMP_BITS)), len(features)
+        crowns = _collected(self.nodes.where(F.col("node") < 1 << _STUMP_BITS))
+
+        def survey(block: Block) -> tuple[RowCodes, dict[tuple[int, int], int]]:
+            x, rows = np.asfortranarray(block.x), np.arange(len(block.x))
+            visits = {(tree, at): len(own) for tree, rules in crowns.items() for at, own in rules.partition(x, rows)}
+            return RowCodes.of(x), visits
+
+        if (surveyed := summarise(points, features, survey)) is None:
+            return points.drop("_point").withColumn(name, F.lit(None).cast("double"))
+        votes = self._votes(points, features, crowns, *surveyed)
+        mean = F.coalesce("_votes", F.lit(0)) / (len(crowns) * float(FULL_VOTE))
+        return points.join(votes, "_point", "left").withColumn(name, mean).drop("_point", "_votes")
+
+    def _votes(
+        self,
+        points: DataFrame,
+        features: Sequence[str],
+        crowns: dict[int, Rules],
+        codes: RowCodes,
+        visits: dict[tuple[int, int], int],
+    ) -> DataFrame:
+        """The summed ``_votes`` of each ``_point`` that gets any. ``visits`` counts the points by tree and stump."""
+        spark, record = points.sparkSession, np.dtype([("x", codes.dtype), ("place", "<u2")])
+        tasks = math.ceil(sum(visits.values()) * record.itemsize / _TASK_BYTES)
+        tasks = max(tasks, spark.sparkContext.defaultParallelism)
 
         def deal(block: Block) -> Iterator[pa.RecordBatch]:
-            records = _records(block)
-            return (_parcels(tree, records, rules.route(block.x)) for tree, rules in crowns.items())
-
-        def vote(parcels: pa.Table, nodes: pa.Table) -> pa.Table:
-            block = _opened(parcels, width)
-            return pa.table({"_point": block.key, "votes": Rules.from_nodes(nodes.sort_by("node")).votes(block.x)})
+            x, pages = np.asfortranarray(block.x), block.key >> _PAGE_BITS
+            records = _records(record, x=codes.encode(x), place=block.key % (1 << _PAGE_BITS))
+            for page, rows in _positions_by_value(pages):
+                for tree, rules in crowns.items():
+                    parcels = _parcels(tree, records, rules.partition(x, rows))
+                    yield pa.record_batch([*parcels.columns, np.full(len(parcels), page)], [*_PARCEL_NAMES, "page"])
+
+        def vote(parcels: pa.Table, subtree: pa.Table) -> pa.Table:
+            records, sizes = _opened(parcels["rows"], record), pc.binary_length(parcels["rows"]).to_numpy()
+            nodes = pa.concat_tables(pa.ipc.open_stream(part).read_all() for part in subtree["nodes"].to_pylist())
+            votes = Rules.from_nodes(nodes.sort_by("node")).votes(codes.decode(records["x"]))
+            cast = np.flatnonzero(votes > 0)
+            by_parcel = np.split(cast, cast.searchsorted(sizes.cumsum() // record.itemsize))[:-1]
+            answers = (_binary(values, by_parcel) for values in (records["place"].copy(), votes))
+            return pa.table([parcels["page"], *answers], names=["page", "places", "votes"])
 
         # The rows of a busy stump are cut into chunks, each with a copy of the subtree. The crowns bound this list.
-        parcels, key = flat_map_blocks(points, features, deal, _PARCELS, key="_point"), ["tree", "stump"]
-        needed = F.ceil(F.sum(F.length("rows")) / (TASK_ROWS * _record_type(width).itemsize))
-        chunks = F.broadcast(checkpoint(parcels.groupBy(key).agg(needed.alias("chunks"))))
-        parcels = parcels.join(chunks, key).selectExpr(*key, "rows", "pmod(xxhash64(rows), chunks) AS chunk")
-        subtrees = self.nodes.withColumn("stump", F.col("node") % (1 << _STUMP_BITS)).join(chunks, key)
-        subtrees = subtrees.selectExpr("* EXCEPT (chunks)", "explode(sequence(0L, chunks - 1)) AS chunk")
-        meetings = parcels.groupBy(*key, "chunk").cogroup(subtrees.groupBy(*key, "chunk"))
-        votes = meetings.applyInArrow(vote, "_point bigint, votes bigint")
-        means = votes.groupBy("_point").agg((F.sum("votes") / (F.count("*") * float(FULL_VOTE))).alias(name))
-        return points.join(means, "_point").drop("_point")
+        key = ["tree", "stump"]
+        needed = pa.table([*zip(*visits), [math.ceil(rows / TASK_ROWS) for rows in visits.values()]], [*key, "chunks"])
+        chunks = F.broadcast(spark.createDataFrame(needed, "tree int, stump bigint, chunks bigint"))
+        dealt = points.repartition(tasks, F.shiftright("_point", _PAGE_BITS - 1)).sortWithinPartitions("_point")
+        parcels = flat_map_blocks(dealt, features, deal, f"{_PARCELS}, page bigint", key="_point").join(chunks, key)
+        parcels = parcels.selectExpr(*key, "rows", "page", "pmod(xxhash64(rows), chunks) AS chunk")
+        subtrees = self.nodes.mapInArrow(_subtree_parts, "tree int, stump bigint, nodes binary").join(chunks, key)
+        subtrees = subtrees.selectExpr(*key, "nodes", "explode(sequence(0L, chunks - 1)) AS chunk")
+        left, right = (side.repartition(tasks, *key, "chunk").groupBy(*key, "chunk") for side in (parcels, subtrees))
+        votes = left.cogroup(right).applyInArrow(vote, "page bigint, places binary, votes binary")
+        return votes.repartition(tasks, "page").groupBy("page").applyInArrow(_tally, "_point bigint, _votes bigint")
 
 
 def grow_forest(
@@ -161,7 +204,8 @@ def forest_accuracies(
             for tree, rules, block in nursery.subtrees(parcels):
                 trial, member = members[tree]
                 stage = np.searchsorted(stages, member, side="right")
-                totals[trial, stage, folds[tree]] += 2 * rules.votes(block.x[block.fold == folds[tree]]) - FULL_VOTE
+                tested = block.x.T.compress(block.fold == folds[tree], axis=1).T
+                totals[trial, stage, folds[tree]] += 2 * rules.votes(tested) - FULL_VOTE
             for (trial, stage, fold), votes in totals.items():
                 tested = block.fold == fold
                 columns.append(np.broadcast_arrays(trial, stage, block.key[tested], block.y[tested], votes))
@@ -184,7 +228,8 @@ class _Nursery:
     plans: Sequence[TreePlan]
     crowns: Sequence[Crown]
     bundle: int
-    width: int
+    rows: int
+    codes: RowCodes
     folds: Sequence[int] | None
 
     @classmethod
@@ -197,62 +242,108 @@ class _Nursery:
         task_rows: int,
         folds: Sequence[int] | None = None,
     ) -> _Nursery:
-        rows, labelled = blocks.reduce(lambda block: [len(block.y), np.count_nonzero(np.isin(block.y, (0, 1)))])
+        def survey(block: Block) -> tuple[int, int, RowCodes]:
+            return len(block.y), np.count_nonzero(np.isin(block.y, (0, 1))), RowCodes.of(_labelled(block))
+
+        rows, labelled, codes = blocks.reduce(survey)
         if labelled < rows:
             raise ValueError("labels must be 0 or 1")
         if rows <= task_rows:
             bundle = math.ceil(len(plans) / (4 * shuffle_width(train.sparkSession)))
-            return cls(plans, [bare_crown()] * len(plans), min(bundle, 8 * task_rows // rows), len(features), folds)
+            return cls(plans, [bare_crown()] * len(plans), min(bundle, 8 * task_rows // rows), rows, codes, folds)
         crowns = grow_crowns(blocks, Binning.fit(train, features, _CROWN_BINS), plans, task_rows)
-        return cls(plans, crowns, 1, len(features), folds)
+        return cls(plans, crowns, 1, rows, codes, folds)
 
     def completed(self, blocks: Blocks, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """What ``task`` makes of the parcels of rows that reach each stump."""
-        stumps = sum(np.count_nonzero(crown.is_stump) for crown in self.crowns[:: self.bundle])
-        parcels = blocks.flat_map(self._deal, _PARCELS).repartition(1 + int(stumps), "tree", "stump")
-        return parcels.groupBy("tree", "stump").applyInArrow(task, schema)
+        senders = self.crowns[:: self.bundle]
+        stumps = sum(np.count_nonzero(crown.is_stump) for crown in senders)
+        tasks = math.ceil(self.rows * len(senders) * self._record.itemsize / _TASK_BYTES)
+        parcels = blocks.flat_map(self._deal, _PARCELS, tasks, _DEALT_ROWS)
+        return parcels.repartition(1 + int(stumps), "tree", "stump").groupBy("tree", "stump").applyInArrow(task, schema)
 
     def subtrees(self, parcels: pa.Table) -> Iterator[tuple[int, Rules, Block]]:
         """Each tree of a bundle with its subtree on these rows, and the rows."""
-        first, stump, block = parcels["tree"][0].as_py(), parcels["stump"][0].as_py(), _opened(parcels, self.width)
+        first, stump = parcels["tree"][0].as_py(), parcels["stump"][0].as_py()
+        records = _opened(parcels["rows"], self._record)
+        columns, key = self.codes.decode(records["x"]), records["key"].copy() if self._sends_keys else None
+        block = Block(x=columns[:, :-2], y=columns[:, -2].astype(np.int32), fold=columns[:, -1], key=key)
         ranked = RankedRows(block.x, block.y)
         for tree, plan in enumerate(self.plans[first : first + self.bundle], start=first):
-            if (draws := plan.draws(block)).any():
+            if (draws := plan.draws(block) if self._sends_keys else records["draws"]).any():
                 levels = plan.max_depth - self.crowns[tree].depth[stump]
                 yield tree, ranked.grow(draws, plan.features_per_split, levels, *plan.seed, stump), block
 
+    @property
+    def _sends_keys(self) -> bool:
+        """A row that serves a single tree and gets no vote needs only the number of its draws."""
+        return self.bundle > 1 or bool(self.folds)
+
+    @property
+    def _record(self) -> np.dtype:
+        return np.dtype([("x", self.codes.dtype), ("key", "<i8") if self._sends_keys else ("draws", "u1")])
+
     def _deal(self, block: Block) -> Iterator[pa.RecordBatch]:
-        records = _records(block)
+        x, keys = np.asfortranarray(block.x), {"key": block.key} if self._sends_keys else {}
+        records = _records(self._record, x=self.codes.encode(_labelled(block)), **keys)
         for tree in range(0, len(self.plans), self.bundle):
-            wanted = self.plans[tree].draws(block) > 0 if self.bundle == 1 else np.ones(len(records), bool)
-            rows = np.flatnonzero(wanted | (block.fold == self.folds[tree]) if self.folds else wanted)
-            leaves = self.crowns[tree].rules.route(block.x[rows])
-            goes_on = self.crowns[tree].is_stump[leaves]
-            yield _parcels(tree, records[rows[goes_on]], leaves[goes_on])
+            crown, draws = self.crowns[tree], self.plans[tree].draws(block) if self.bundle == 1 else np.ones(len(x))
+            if not self._sends_keys:
+                records["draws"] = draws
+            rows = np.flatnonzero((draws > 0) | (block.fold == self.folds[tree]) if self.folds else draws > 0)
+            yield _parcels(tree, records, (each for each in crown.rules.partition(x, rows) if crown.is_stump[each[0]]))
 
 
-def _record_type(width: int) -> np.dtype:
-    return np.dtype([("key", "<i8"), ("y", "<i4"), ("fold", "<i4"), ("x", "<f8", (width,))])
+def _labelled(block: Block) -> np.ndarray:
+    """The features, the label and the fold."""
+    return np.column_stack([block.x, block.y, getattr(block, "fold", np.zeros(len(block.y)))])
 
 
-def _records(block: Block) -> np.ndarray:
-    records = np.zeros(len(block.x), _record_type(block.x.shape[1]))
-    for name, values in vars(block).items():
+def _records(record: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    records = np.zeros(len(fields["x"]), record)
+    for name, values in fields.items():
         records[name] = values
     return records
 
 
-def _parcels(tree: int, records: np.ndarray, stumps: np.ndarray) -> pa.RecordBatch:
+def _parcels(tree: int, records: np.ndarray, rows_by_stump: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
     """The rows of a block that go to one stump are shuffled as one value, which spares Spark sorting each of them."""
-    order = np.argsort(stumps, kind="stable")
-    reached, starts = np.unique(stumps[order], return_index=True)
-    rows = pa.array([part.tobytes() for part in np.split(records[order], starts)[1:]], pa.binary())
-    return pa.record_batch({"tree": np.full(len(reached), tree, np.int32), "stump": reached, "rows": rows})
+    rows = dict(rows_by_stump)
+    places = np.full(len(rows), tree, np.int32), np.fromiter(rows, np.int64)
+    return pa.record_batch([*places, _binary(records, rows.values())], _PARCEL_NAMES)
+
+
+def _binary(values: np.ndarray, groups: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array([values.take(rows).tobytes() for rows in groups], pa.binary())
+
+
+def _opened(parcels: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels.to_pylist()), dtype)
+
+
+def _positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values.take(order), return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def _subtree_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of a batch that belong to one subtree, as one compressed value."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for nodes in batches:
+        stumps = nodes["node"].to_numpy() % (1 << _STUMP_BITS)
+        for subtree, rows in _positions_by_value(nodes["tree"].to_numpy().astype(np.int64) << _STUMP_BITS | stumps):
+            with pa.ipc.new_stream(part := pa.BufferOutputStream(), nodes.schema, options=options) as writer:
+                writer.write(nodes.take(rows))
+            tree, stump = divmod(subtree, 1 << _STUMP_BITS)
+            yield pa.record_batch({"tree": np.int32([tree]), "stump": [stump], "nodes": [part.getvalue().to_pybytes()]})
 
 
-def _opened(parcels: pa.Table, width: int) -> Block:
-    records = np.frombuffer(b"".join(parcels["rows"].to_pylist()), _record_type(width))
-    return Block(**{name: np.ascontiguousarray(records[name]) for name in records.dtype.names})
+def _tally(page: pa.Table) -> pa.Table:
+    totals = np.zeros(1 << _PAGE_BITS, np.int64)
+    np.add.at(totals, _opened(page["places"], "<u2").astype(np.intp), _opened(page["votes"], "<i8"))
+    places = np.flatnonzero(totals)
+    return pa.table({"_point": page["page"][0].as_py() << _PAGE_BITS | places, "_votes": totals[places]})
 
 
 def _collected(nodes: DataFrame) -> dict[int, Rules]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallywick.models import cart, crowns
 from tallywick.models.cart import RankedRows
 from tallywick.models.forest import ForestSettings, forest_accuracies, grow_forest
+from tallywick.models.row_codes import RowCodes
 from tallywick.models.trees import bootstrap
 from tallywick.operators.blocks import Block
 from tallywick.operators.joins import BROADCAST_SETTING
@@ -139,6 +140,25 @@ def test_trials_that_share_passes_score_like_forests_of_their_own(awkward, task_
     assert_allclose(found[1], expected, atol=allowed)
 
 
+def test_coded_rows_are_short_and_lose_nothing():
+    random = np.random.default_rng(2)
+    few = random.integers(0, [1, 2, 200, 1_000], (70_000, 4)) / 7
+    for x, size in ((few, 3), (np.column_stack([few, random.normal(size=70_000), few]), 19)):
+        codes = RowCodes.of(x[:30_000]) + RowCodes.of(x[30_000:])
+        assert codes.dtype.itemsize == size and (codes.decode(codes.encode(x)) == x).all()
+
+
+def test_scores_by_shuffle_cover_several_pages_and_a_table_without_sound_rows(spark, awkward):
+    forest = grow_forest(awkward[2], NAMES, "y", "key", ForestSettings(3, 3))
+    rows = spark.range(70_000, numPartitions=1).selectExpr("id", "sin(id) AS a", "cos(id % 99) AS b")
+    rows = rows.withColumns({"constant": F.lit(1.0), "rare": F.lit(0.0)})
+    broadcast = frame(forest.score(rows, NAMES), "id")
+    with session_settings(spark, {BROADCAST_SETTING: "0"}):
+        assert frame(forest.score(rows, NAMES), "id")[broadcast.columns].equals(broadcast)
+        unsound = forest.score(rows.where("id < 3").withColumn("a", F.lit(math.nan)), NAMES)
+        assert [row.probability for row in unsound.collect()] == [None] * 3
+
+
 def test_bad_labels_and_settings_are_refused(awkward):
     with pytest.raises(ValueError, match="labels must be 0 or 1"):
         grow_forest(awkward[2], NAMES, "key", "key", ForestSettings())
