@@ -121,6 +121,20 @@ def test_the_passes_of_a_tree_share_its_derivatives(spark, bundled, monkeypatch)
         assert (tree.route(np.asfortranarray(bins), levels) == tree.route(np.ascontiguousarray(bins), levels)).all()
 
 
+def test_a_table_with_many_rows_per_cell_keeps_one_pass_per_tree(spark, monkeypatch):
+    rows = columns_frame(spark, key=np.arange(ROWS), y=Y, number=X[:, 0], title=TITLES % 20).coalesce(2)
+    binning = BundledBinning.fit(rows, ["number"], ["title"], 20, bins=10)
+    passes, advance, setup = [], LeafGrower.advance, replace(SETUP, top_share=0.2, row_share=0.3)
+    monkeypatch.setattr(LeafGrower, "advance", lambda self, sums: passes.append(1) or advance(self, sums))
+    with binning.blocks(rows, ["number", "title"], key="key", y="y") as blocks:
+        monkeypatch.setattr(leafwise, "_MOST_JOINT_CELLS", 100)
+        (joint,) = boost(blocks, binning, [setup])
+        assert len(passes) == setup.stages
+        monkeypatch.setattr(leafwise, "_MOST_JOINT_CELLS", 0)
+        (by_level,), x = boost(blocks, binning, [setup]), np.column_stack([X[:, 0], TITLES % 20])
+    assert_allclose(joint.probabilities(x), by_level.probabilities(x), rtol=1e-12)
+
+
 def test_high_pay_is_predicted_from_titles_and_degrees(spark, data_dir, tmp_path):
     result = frame(salaries.high_pay_classification(spark, data_dir, tmp_path), "serial_no")
     records = slow.finite_rows(load(data_dir, "salary_records"), ["salary", "years_experience"])
