@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,7 +15,7 @@ from tallywick.functions.columns import as_column, quoted
 from tallywick.llm.articles import article_blocks
 from tallywick.llm.frames import in_batches, map_rows, text_of, type_of
 from tallywick.llm.markup import parse_page
-from tallywick.llm.wrappers import Term, Texts, generalise, page_expression, text_places
+from tallywick.llm.wrappers import Term, align_page, generalise, page_expression
 from tallywick.operators.joins import lookup_join
 from tallywick.session import stored
 
@@ -34,21 +33,17 @@ def infer_wrappers(
     No page is shuffled. Pages of the same shape are merged where they are read, and a host's shapes are merged in
     two levels, so a host with a third of all pages is no bottleneck.
 
-    Every host has one row whose ``place`` is null. A wrapper of more than ``max_terms`` is too large to travel with
-    each page, so it is null there and split into one row per ``place`` of a text, counted over all the host's pages.
+    A wrapper of more than ``max_terms`` is marked ``is_large``. It is as whole as any other, but is sent once to
+    many pages instead of with each of them, so the limit changes no text.
     """
     rows = pages.select(_host(url_column), text_of(html_column).alias("html"))
     shapes = stored(map_rows(rows, _merge_equal_shapes, "host string, salt long, shape long, wrapper string"), "shapes")
-    merge = partial(_merge_in_order, max_terms)
     salted = shapes.repartition("host", "salt").sortWithinPartitions("host", "salt", "shape")
-    partials = map_rows(salted, merge, "host string, shape long, wrapper string")
+    partials = map_rows(salted, _merge_in_order, "host string, shape long, wrapper string")
     by_host = partials.repartition("host").sortWithinPartitions("host", "shape")
-    merged = map_rows(by_host.select("host", F.lit(0), "shape", "wrapper"), merge, partials.schema.toDDL())
-    hosts = stored(merged.selectExpr("host", "bigint(NULL) AS place", "wrapper"), "wrappers")
-    split = hosts.where("wrapper IS NULL").select("host")
-    if split.isEmpty():
-        return hosts
-    return stored(hosts.union(_counts_by_place(lookup_join(shapes, split, ["host"]))), "wrappers")
+    merged = map_rows(by_host.select("host", F.lit(0), "shape", "wrapper"), _merge_in_order, partials.schema.toDDL())
+    is_large = f"json_array_length(wrapper) > {max_terms} AS is_large"
+    return stored(merged.selectExpr("host", "wrapper", is_large), "wrappers")
 
 
 def extract_main_text(
@@ -78,23 +73,19 @@ def extract_main_text(
         _host(url_column),
     )
     schema = f"{quoted(id_column)} {type_of(pages, id_column)}, {quoted(url_column)} string, text string"
-    hosts = wrappers.where("place IS NULL").selectExpr("host", "wrapper", "wrapper IS NULL AS is_split")
+    hosts = wrappers.selectExpr("host", "if(is_large, NULL, wrapper) AS wrapper", "is_large")
     joined = lookup_join(rows, hosts, ["host"], "left")
-    texts = map_rows(joined.where("is_split IS NOT TRUE").drop("host", "is_split"), _extract, schema)
-    split = hosts.where("is_split").select("host")
-    if split.isEmpty():
+    texts = map_rows(joined.where("is_large IS NOT TRUE").drop("host", "is_large"), _extract, schema)
+    large = wrappers.where("is_large").select("host", "wrapper")
+    if large.isEmpty():
         return texts
-    counted = _with_counts(lookup_join(rows, split, ["host"]), wrappers.where("place IS NOT NULL"))
-    return texts.union(map_rows(counted, _extract_by_place, schema))
+    return texts.union(map_rows(_behind_wrappers(rows, large), _extract_behind_wrappers, schema))
 
 
 def main_text(html: str, wrapper: Term | None = None) -> str:
     """The article of one page."""
     expression, blocks = page_expression(parse_page(html), pages=0)
-    return _article(generalise(wrapper, expression) if wrapper else expression, blocks)
-
-
-def _article(aligned: Term, blocks: list[str]) -> str:
+    aligned = align_page(wrapper, expression) if wrapper else expression
     return " ".join(blocks[number] for number in sorted(article_blocks(aligned, blocks)))
 
 
@@ -114,64 +105,34 @@ def _merge_equal_shapes(rows: Iterator[tuple]) -> Iterator[tuple]:
             yield host, shape % _SALTS, shape, expression.to_json()
 
 
-def _merge_in_order(max_terms: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """One wrapper for each value of the first two columns, from rows sorted by the first three.
+def _merge_in_order(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """One wrapper for each value of the first two columns, from rows sorted by the first three."""
+    for key, group in groupby(rows, itemgetter(0, 1)):
+        by_shape = ((Term.from_json(row[3]) for row in equal) for _, equal in groupby(group, itemgetter(2)))
+        yield *key, reduce(generalise, (reduce(generalise, equal) for equal in by_shape)).to_json()
+
+
+def _behind_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The pages of these wrappers' hosts in parts, each behind a row that holds only its host's wrapper.
 
-    It is null if it has to be split: if it passes ``max_terms``, or if one of the wrappers in it did.
+    A host has one part, and one more for every wrapper's size of pages, so the copies grow no faster than the pages.
     """
-    for key, group in groupby(rows, itemgetter(0, 1)):
-        yield *key, _whole_wrapper(max_terms, group)
-
-
-def _whole_wrapper(max_terms: int, rows: Iterator[tuple]) -> str | None:
-    wrapper = None
-    for (_, is_split), equal in groupby(rows, lambda row: (row[2], row[3] is None)):
-        if is_split:
-            return None
-        shape = reduce(generalise, (Term.from_json(row[3]) for row in equal))
-        wrapper = generalise(wrapper, shape) if wrapper else shape
-        if sum(1 for _ in wrapper.walk()) > max_terms:
-            return None
-    return wrapper.to_json()
-
-
-def _counts_by_place(shapes: DataFrame) -> DataFrame:
-    """``Texts.plus`` over all shapes of a host that have a place, as a JSON array."""
-    schema = "host string, place long, n long, chars long, link_chars long, text decimal(20), page decimal(20)"
-    seen = map_rows(shapes.select("host", "wrapper"), _place_rows, schema)
-    hashes = [f"if(count({h}) = count(*) AND min({h}) = max({h}), min({h}), NULL)" for h in ("text", "page")]
-    total = F.expr(f"to_json(array(sum(n), sum(chars), sum(link_chars), {', '.join(hashes)}))")
-    return seen.groupBy("host", "place").agg(total.alias("wrapper"))
-
-
-def _place_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for host, shape in rows:
-        for place, term in text_places(Term.from_json(shape)):
-            yield host, place, *term.texts
-
-
-def _with_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each page with its host's counts at its own places. They are gathered once for pages with the same places."""
-    placed = map_rows(rows, _with_places, f"{rows.schema.toDDL()}, places array<long>")
-    placed = stored(placed.withColumn("layout", F.xxhash64("places")), "placed-pages")
-    wanted = placed.select("host", "layout", F.explode("places").alias("place")).distinct()
-    gathered = F.to_json(F.map_from_entries(F.collect_list(F.struct("place", "wrapper")))).alias("counts")
-    layouts = lookup_join(wanted, counts, ["host", "place"]).groupBy("host", "layout").agg(gathered)
-    return lookup_join(placed, layouts, ["host", "layout"], "left").select("id", "url", "html", "counts")
-
-
-def _with_places(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for page_id, url, html, host in rows:
-        yield page_id, url, html, host, [place for place, _ in text_places(page_expression(parse_page(html))[0])]
-
-
-def _extract_by_place(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for page_id, url, html, counts in rows:
-        (expression, blocks), known = page_expression(parse_page(html), pages=0), json.loads(counts or "{}")
-        for place, term in text_places(expression):
-            if seen := known.get(str(place)):
-                term.texts = Texts(*json.loads(seen)).plus(term.texts)
-        yield page_id, url, _article(expression, blocks)
+    sized = lookup_join(rows, wrappers.selectExpr("host", "length(wrapper) AS size"), ["host"])
+    needed = F.expr(f"1 + sum(octet_length(html)) DIV greatest(max(size), {_BATCH_CHARS}) AS parts")
+    parts = stored(sized.groupBy("host").agg(needed), "host-parts")
+    dealt = lookup_join(rows, parts, ["host"]).withColumn("part", F.expr("pmod(xxhash64(id, url, html), parts)"))
+    copies = wrappers.join(parts, "host").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    both = dealt.unionByName(copies, allowMissingColumns=True).repartition("host", "part")
+    return both.sortWithinPartitions("host", "part", F.isnull("wrapper")).select("id", "url", "html", "wrapper")
+
+
+def _extract_behind_wrappers(rows: Iterator[tuple]) -> Iterator[tuple]:
+    current = None
+    for page_id, url, html, wrapper in rows:
+        if wrapper:
+            current = Term.from_json(wrapper)
+        else:
+            yield page_id, url, main_text(html, current)
 
 
 def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -11,7 +11,8 @@ import json
 import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -54,7 +55,10 @@ class Texts(NamedTuple):
 
 @dataclass(slots=True)
 class Term:
-    """An element, a group of neighbours or a text. ``blocks`` lists the texts that the page at hand has here."""
+    """An element, a group of neighbours or a text. ``blocks`` lists the texts that the page at hand has here.
+
+    A term ``has_twin`` if some page has another one of its label in the same element.
+    """
 
     tag: str
     label: str
@@ -63,7 +67,9 @@ class Term:
     furniture: int = Furniture.NO
     is_optional: bool = False
     is_repeated: bool = False
+    has_twin: bool = False
     blocks: list[int] | None = None
+    index: _BodyIndex | None = field(default=None, compare=False, repr=False)
 
     def __str__(self) -> str:
         written: list[str] = []
@@ -114,7 +120,7 @@ def page_expression(page: Element, pages: int = 1) -> tuple[Term, list[str]]:
     page_hash = xxh3_64_intdigest("\n".join(_own_texts(page)).encode().translate(None, b"0123456789"))
     for node in reversed(list(page.walk())):
         if isinstance(node, Element):
-            body = _fold(take_last(built, len(node.children)))
+            body = _fold(_with_twins_marked(take_last(built, len(node.children))))
             built.append(Term(node.tag, node.label, body, None, node.furniture))
         else:
             texts = Texts(pages, len(node.text), node.link_chars, xxh3_64_intdigest(node.text.encode()), page_hash)
@@ -136,24 +142,43 @@ def generalise(left: Term, right: Term) -> Term:
     return result
 
 
-def text_places(expression: Term) -> Iterator[tuple[int, Term]]:
-    """Each text term with a hash of its place, by which pages are matched without a wrapper that covers them all.
+def align_page(wrapper: Term, page: Term) -> Term:
+    """The page's terms, merged with those of the wrapper that they match. The wrapper's others are jumped over."""
+    unaligned: list[tuple[Term, Term, Term]] = []
+    result = _merge(wrapper, page, unaligned)
+    while unaligned:
+        merged, left, right = unaligned.pop()
+        left.index = left.index or _BodyIndex(left.body)
+        merged.body = _align(left.index.body, right.body, unaligned, left.index)
+    return result
+
+
+class _BodyIndex:
+    """The ``places`` of each label in a body, and the ``groups`` there that start with each label.
 
-    A place is the path of labels from the root, each with its rank among the neighbours of that label. Groups are
-    no part of it, so a sequence has the same places whether or not a page repeats it.
+    Where layouts were merged in different orders, a named element that no page has twice stands at several places,
+    each with a part of its pages. In ``body``, all those places have what was seen at any of them.
     """
-    pending = [(0, expression)]
-    while pending:
-        place, term = pending.pop()
-        if term.texts:
-            yield place, term
-        inside, ranks = list(reversed(term.body)), {}
-        while inside:
-            if (inner := inside.pop()).tag == _GROUP:
-                inside.extend(reversed(inner.body))
-            else:
-                rank = ranks[inner.label] = ranks.get(inner.label, 0) + 1
-                pending.append((xxh3_64_intdigest(f"{place} {rank} {inner.label}".encode()) >> 1, inner))
+
+    def __init__(self, body: Sequence[Term]):
+        self.body, self.places, self.groups = list(body), {}, {}
+        for place, term in enumerate(body):
+            self.places.setdefault(term.label, []).append(place)
+            if term.tag == _GROUP:
+                self.groups.setdefault(term.body[0].label, []).append(place)
+        for label, places in self.places.items():
+            terms = [body[place] for place in places]
+            is_named = terms[0].tag not in (label.removesuffix("."), _GROUP)
+            if is_named and not any(term.has_twin for term in terms):
+                united = reduce(generalise, terms)
+                for place in places:
+                    self.body[place] = united
+
+    def stops(self, others: Sequence[Term]) -> list[int]:
+        """The places at which a match with any of ``others`` could start, and the end."""
+        labels = {term.label for term in others} | {term.body[0].label for term in others if term.tag == _GROUP}
+        found = (place for label in labels for known in (self.places, self.groups) for place in known.get(label, ()))
+        return [*sorted(found), len(self.body)]
 
 
 def _merge(left: Term, right: Term, unaligned: list[tuple[Term, Term, Term]]) -> Term:
@@ -169,6 +194,7 @@ def _merge(left: Term, right: Term, unaligned: list[tuple[Term, Term, Term]]) ->
         left.furniture,
         left.is_optional or right.is_optional,
         left.is_repeated or right.is_repeated,
+        left.has_twin or right.has_twin,
         blocks,
     )
     if not left.texts:
@@ -176,9 +202,15 @@ def _merge(left: Term, right: Term, unaligned: list[tuple[Term, Term, Term]]) ->
     return merged
 
 
-def _align(left: Sequence[Term], right: Sequence[Term], unaligned: list[tuple[Term, Term, Term]]) -> list[Term]:
+def _align(
+    left: Sequence[Term],
+    right: Sequence[Term],
+    unaligned: list[tuple[Term, Term, Term]],
+    index: _BodyIndex | None = None,
+) -> list[Term]:
+    """With an ``index`` of ``left``, its terms without a match are jumped over and left out."""
     result, i, j = [], 0, 0
-    left_places, right_places = {}, {}
+    left_places, right_places, stops = index.places if index else {}, {}, None
     while i < len(left) and j < len(right):
         if left[i].label == right[j].label:
             result.append(_merge(left[i], right[j], unaligned))
@@ -190,13 +222,17 @@ def _align(left: Sequence[Term], right: Sequence[Term], unaligned: list[tuple[Te
             result.append(_merge(once, right[j], unaligned))
             i, j = i + len(once.body), j + 1
         elif _distance(left, left_places, i, right[j]) <= _distance(right, right_places, j, left[i]):
-            result.append(_optional(left[i]))
-            i += 1
+            if index:
+                stops = stops or index.stops(right)
+                i = stops[bisect_left(stops, i + 1)]
+            else:
+                result.append(_optional(left[i]))
+                i += 1
         else:
             result.append(_optional(right[j]))
             j += 1
     if i < len(left) or j < len(right):
-        result += map(_optional, [*left[i:], *right[j:]])
+        result += map(_optional, right[j:] if index else [*left[i:], *right[j:]])
     return result
 
 
@@ -217,6 +253,14 @@ def _distance(terms: Sequence[Term], places: dict[str, list[int]], start: int, w
     return own[ahead] - start if (ahead := bisect_left(own, start)) < len(own) else math.inf
 
 
+def _with_twins_marked(terms: list[Term]) -> list[Term]:
+    firsts: dict[str, Term] = {}
+    for term in terms:
+        if (first := firsts.setdefault(term.label, term)) is not term:
+            first.has_twin = term.has_twin = True
+    return terms
+
+
 def _fold(terms: list[Term]) -> list[Term]:
     """Replace each run of equal neighbours, or of equal sequences of any length, by one repeated term."""
     size, shapes = 0, None
@@ -260,11 +304,15 @@ def _group(body: Sequence[Term]) -> Term:
 
 
 def _optional(term: Term) -> Term:
-    return Term(term.tag, term.label, term.body, term.texts, term.furniture, True, term.is_repeated, term.blocks)
+    if term.is_optional:
+        return term
+    flags = term.furniture, True, term.is_repeated, term.has_twin
+    return Term(term.tag, term.label, term.body, term.texts, *flags, term.blocks)
 
 
 def _fields(term: Term) -> list:
-    return [term.tag, term.label, len(term.body), term.texts, term.furniture, term.is_optional, term.is_repeated]
+    flags = term.furniture, term.is_optional, term.is_repeated, term.has_twin
+    return [term.tag, term.label, len(term.body), term.texts, *flags]
 
 
 def _own_texts(page: Element) -> Iterator[str]:

@@ -195,6 +195,29 @@ def test_a_low_term_limit_gives_the_same_texts(spark, nothing_fits_a_broadcast,
     assert tuples(texts, "page_id", "text") == [*expected, (24, ""), (25, "a"), (25, "a")]
 
 
+def test_the_term_limit_changes_no_text_where_an_optional_block_shifts_the_others(spark):
+    rows, expected = [], []
+    for n in range(12):
+        lead, (title, subtitle, body) = [prose(-n - 1, 9)] * (n % 2), (prose(10 * n + part, 9) for part in range(3))
+        html = f"<h1>{title}</h1><h2>{subtitle}</h2><p>{body}</p><h3>More</h3><p>Tell your friends</p>"
+        rows.append((n, "//example.org", "".join(f"<p>{text}</p>" for text in lead) + html))
+        expected.append((n, " ".join([*lead, title, subtitle, body])))
+    pages = table(spark, rows, PAGES)
+    for max_terms in (2000, 1):
+        assert tuples(extract_main_text(pages, infer_wrappers(pages, max_terms)), "page_id", "text") == expected
+
+
+@given(st.lists(st.lists(st.sampled_from([*MARKUP, "<div>", "</div>"]), max_size=40).map("".join), max_size=6))
+@settings(deadline=None, database=None, max_examples=300)
+def test_jumping_over_a_wrapper_matches_the_texts_that_a_full_alignment_matches(pages):
+    def matched(align, html: str) -> list:
+        aligned = align(wrapper, page_expression(parse_page(html), pages=0)[0])
+        return [(term.blocks, term.texts) for term in aligned.walk() if term.blocks]
+
+    wrapper = wrapper_of("", *pages[1:])
+    assert all(matched(wrappers.align_page, html) == matched(generalise, html) for html in pages)
+
+
 def test_the_template_is_found_among_more_layouts_than_one_wrapper_holds(spark):
     def page(number: int) -> str:
         name = "".join(chr(ord("a") + int(digit)) for digit in str(number))
