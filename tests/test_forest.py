@@ -123,6 +123,14 @@ def test_large_nodes_take_passes_and_small_ones_a_task(spark, awkward, monkeypat
         assert frame(forest.score(holed, NAMES), "key").equals(broadcast)
 
 
+def test_a_task_sums_the_cells_of_its_blocks_before_it_emits_them(spark, monkeypatch):
+    emitted, best_cuts = [], crowns._best_cuts
+    monkeypatch.setattr(crowns, "_best_cuts", lambda cells: emitted.append(cells.count()) or best_cuts(cells))
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "id % 10 AS a", "int(id % 10 > 6) AS y")
+    nodes = frame(grow_forest(rows, ["a"], "y", "id", ForestSettings(1), task_rows=1_000).nodes, "node")
+    assert emitted == [10] and nodes.threshold[0] == 6.5
+
+
 def test_a_depth_limit_holds_across_crown_and_subtrees(awkward):
     x, y, rows = awkward
     nodes = frame(grow_forest(rows, NAMES, "y", "key", ForestSettings(1, 4, max_depth=3), task_rows=1_500).nodes)
