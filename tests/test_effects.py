@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from tallywick.models import effects
 from tallywick.models.effects import fit_effects
 from tallywick.models.newton import NotConverged
 from tallywick.plans import retail
@@ -56,6 +57,13 @@ def test_a_hundred_thousand_levels_take_a_few_passes(spark):
     assert_optimal(rows.astype({"a": str, "b": str}), "y", weights, fit.intercept)
 
 
+def test_a_block_holds_a_bounded_number_of_cells_however_many_each_level_has(spark):
+    columns = ["id % 100 AS value", "1L AS n", "0D AS mean", "0 AS place0", "int(1 + id DIV 100) AS place1"]
+    with effects._grouped(spark.range(400_000, numPartitions=1).selectExpr(*columns), 2, 0) as blocks:
+        sizes = blocks.reduce(lambda block: np.array([len(effects._Cells.of(block).n)]), np.append)
+    assert sizes.sum() == 400_000 and sizes.max() <= 2**16 + 4_000
+
+
 def test_unusable_rows_are_left_out_and_a_constant_target_is_its_intercept(spark):
     values = [("a", 1, 0.1), ("b", 1, 0.1), ("b", 2, 0.1), (None, 1, 5.0), ("c", 1, np.nan), ("d", 1, None)]
     rows = rows_frame(spark, values, "x string, z int, y double")
